@@ -36,7 +36,7 @@ def k_means(rows: DataFrame, row_id: str, features: Sequence[str], k: int, unset
     }
     points = saved.withColumns(axes)
 
-    ranked = number_rows(points, [features[0], row_id], "_order", row_count)
+    ranked = number_rows(points, [features[0], row_id], "_order", row_count=row_count)
     band = _band(F.col("_order") - 1, row_count, k)
     centres, _ = _means(ranked, list(axes), band, band)
     previous = None

@@ -50,7 +50,8 @@ def assign_surrogate_keys(
 ) -> DataFrame:
     """Give the new rows the keys that follow the greatest existing one, without gaps, by ascending ``order_by``."""
     greatest = existing.agg(F.coalesce(F.max(surrogate), F.lit(0))).scalar()
-    return number_rows(new, order_by, surrogate, row_count).withColumn(surrogate, F.col(surrogate) + greatest)
+    numbered = number_rows(new, order_by, surrogate, row_count=row_count)
+    return numbered.withColumn(surrogate, F.col(surrogate) + greatest)
 
 
 @dataclass(frozen=True)
@@ -65,9 +66,9 @@ class Type1:
     surrogate: str
     overwritten: Sequence[str] | None = None
 
-    def first_load(self, load: DataFrame) -> DataFrame:
-        """The dimension after a single load into an empty table."""
-        numbered = number_rows(load, [self.key], self.surrogate)
+    def first_load(self, load: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """The dimension after a single load into an empty table. ``keys`` is as in ``number_rows``."""
+        numbered = number_rows(load, [self.key], self.surrogate, keys)
         return numbered.withColumn(FIRST_LOADED, F.col(LOAD_DATE)).withColumnRenamed(LOAD_DATE, LAST_LOADED)
 
     def merge(self, stored: DataFrame, loads: DataFrame) -> DataFrame:
@@ -108,9 +109,9 @@ class Type2:
     surrogate: str
     tracked: Sequence[str]
 
-    def first_load(self, load: DataFrame) -> DataFrame:
-        """The dimension after a single load into an empty table."""
-        numbered = number_rows(load, [self.key], self.surrogate)
+    def first_load(self, load: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """The dimension after a single load into an empty table. ``keys`` is as in ``number_rows``."""
+        numbered = number_rows(load, [self.key], self.surrogate, keys)
         return numbered.withColumns(validity(F.col(LOAD_DATE), F.lit(None))).drop(LOAD_DATE)
 
     def merge(self, stored: DataFrame, loads: DataFrame) -> DataFrame:

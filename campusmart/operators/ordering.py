@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
 from math import ceil
-from operator import or_
+from operator import and_, or_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -23,6 +23,9 @@ MIN_RANGE_ROWS = 25_000
 MAX_RANGE_ROWS = 100_000_000
 SAMPLES_PER_RANGE = 60
 
+# Keys that take less space than this form one range without being counted first.
+SMALL_KEY_BYTES = 64 * 1024
+
 
 @dataclass(frozen=True)
 class KeyRanges:
@@ -37,7 +40,10 @@ class KeyRanges:
     @classmethod
     def balanced(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> Self:
         """Ranges of about equal size, however the keys are spread, from a few sampled keys per range."""
-        row_count = rows.count() if row_count is None else row_count
+        if row_count is None:
+            if _estimated_bytes(rows.select(*keys)) < SMALL_KEY_BYTES:
+                return cls(keys, [])
+            row_count = rows.count()
         tasks = max(shuffle_partitions(rows.sparkSession), ceil(row_count / MAX_RANGE_ROWS))
         wanted = min(tasks, ceil(row_count / MIN_RANGE_ROWS))
         if wanted <= 1:
@@ -49,10 +55,13 @@ class KeyRanges:
         return len(self.starts) + 1
 
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the number of each row's range, from 0, by a binary search with one projection per step."""
+        """Add the number of each row's range, from 0, by a binary search with one projection per step.
+
+        The column must not be nullable, or Spark would infer a filter from it and inline all steps into that.
+        """
         key = F.struct(*self.keys)
-        has_null = reduce(or_, map(F.isnull, self.keys))
-        rows = rows.withColumn(name, F.when(has_null, F.raise_error(f"Null in the key {self.keys}")).otherwise(0))
+        null_error = F.when(reduce(or_, map(F.isnull, self.keys)), F.raise_error(f"Null in the key {self.keys}"))
+        rows = rows.withColumn(name, F.coalesce(null_error, F.lit(0)))
         if not self.starts:
             return rows
         key_type = rows.select(*self.keys).schema.simpleString()
@@ -63,20 +72,27 @@ class KeyRanges:
         return rows
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, row_count: int | None = None) -> DataFrame:
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark would decide on a broadcast. It comes from file sizes, and is very high after a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def number_rows(
+    rows: DataFrame, order_by: Sequence[str], name: str, keys: DataFrame | None = None, row_count: int | None = None
+) -> DataFrame:
     """Number the rows from 1 without gaps by ascending ``order_by``. A null or repeated key raises an error.
 
-    The input is read more than once, so save an expensive one first and pass its ``row_count``.
+    The keys are counted, sampled and counted per range beforehand. If the rows are expensive to compute, either
+    save them first or pass a cheaper frame that holds exactly the same ``keys``.
     """
-    ranges = KeyRanges.balanced(rows, order_by, row_count)
-    ranged = ranges.assign(rows, "_range")
-    sizes = dict(ranged.groupBy("_range").count().collect()) if ranges.starts else {}
+    keys = rows if keys is None else keys
+    ranges = KeyRanges.balanced(keys, order_by, row_count)
+    sizes = dict(ranges.assign(keys, "_range").groupBy("_range").count().collect()) if ranges.starts else {}
     rows_before = list(accumulate((sizes.get(number, 0) for number in range(len(ranges) - 1)), initial=0))
 
     in_range = Window.partitionBy("_range").orderBy(*order_by)
-    placed = ranged.repartitionById(len(ranges), "_range").withColumns(
-        {"_place": F.row_number().over(in_range), "_rank": F.rank().over(in_range)}
-    )
+    ranged = ranges.assign(rows, "_range").repartitionById(len(ranges), "_range")
+    placed = ranged.withColumns({"_place": F.row_number().over(in_range), "_rank": F.rank().over(in_range)})
     number = F.get(F.lit(rows_before).cast("array<long>"), F.col("_range")) + F.col("_place")
     checked = F.when(F.col("_rank") == F.col("_place"), number).otherwise(duplicate_key_error(order_by))
     return placed.withColumn(name, checked).drop("_range", "_place", "_rank")
@@ -102,7 +118,9 @@ def running_sums(
     """
     *groups, row_id = order_by
     block = [*groups, "_range"]
-    blocks = ranges.assign(rows, "_range").repartition(*block)
+    # Both uses below share this shuffle only if the join has no null filters of its own to push into one of them.
+    complete = rows.where(reduce(and_, map(F.isnotnull, groups)))
+    blocks = ranges.assign(complete, "_range").repartition(*block)
 
     totals = blocks.groupBy(*block).agg(F.min(row_id).alias(row_id), *(F.sum(v).alias(v) for v in values))
     carried = {}

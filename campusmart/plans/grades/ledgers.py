@@ -1,5 +1,7 @@
 """Stored tables that take grades and enrolments batch by batch, writing only what a batch changes."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,24 +36,34 @@ class FinalGrades:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = StoredTable(spark, path, schema(_GRADE, id_ta=LONG), partition_by="id_ta")
 
-    def merge(self, grades: DataFrame, enrollments: DataFrame) -> None:
-        """Store the grades that are an enrolment's first or are later than its stored one.
+    def load(self, grades: DataFrame, enrollments: DataFrame) -> int:
+        """Replace the table by the final grades among ``grades``. Returns their number."""
+        return self.table.full_refresh(_final_by_term(grades, enrollments).hint("rebalance", "id_ta"))
+
+    def merge(self, grades: DataFrame, enrollments: DataFrame) -> DataFrame:
+        """Store the grades that are an enrolment's first or later than its stored one, and return them with ``is_new``.
 
-        Only the terms with such a grade are rewritten, so merging the same grades again writes nothing.
+        Only the terms of the offered grades are read, and only those that change are rewritten. Merging the same
+        grades again therefore writes nothing.
         """
-        offered = graded(final_grades(grades, *_MARKS), enrollments.select("id_krs", "id_ta"))
-        if not self.table.versions():
-            self.table.replace_partitions(offered.hint("rebalance", "id_ta"))
-            return
-
-        stored, entered = self.table.read(), F.struct(*ENTRY_ORDER)
-        compared = offered.join(stored.select("id_krs", entered.alias("stored")), "id_krs", "left")
-        later = compared.where(F.isnull("stored") | (entered > F.col("stored"))).drop("stored")
+        offered = save(_final_by_term(grades, enrollments), "offered-grades", terms=F.collect_set("id_ta"))
+        entered = F.struct(*ENTRY_ORDER)
+        stored = self._terms(offered.totals["terms"]).select("id_krs", entered.alias("stored"))
+        compared = offered.rows.join(stored, "id_krs", "left").withColumn("is_new", F.isnull("stored"))
+        later = compared.where(F.col("is_new") | (entered > F.col("stored"))).drop("stored")
+
         winners = save(later, "later-grades", terms=F.collect_set("id_ta"))
         if winners.row_count:
-            changed_terms = stored.where(F.col("id_ta").isin(list(winners.totals["terms"])))
-            rewritten = new_members(changed_terms, winners.rows, "id_krs").unionByName(winners.rows)
-            self.table.replace_partitions(rewritten.hint("rebalance", "id_ta"))
+            kept = new_members(self._terms(winners.totals["terms"]), winners.rows, "id_krs")
+            self.table.replace_partitions(kept.unionByName(winners.rows.drop("is_new")).hint("rebalance", "id_ta"))
+        return winners.rows
+
+    def _terms(self, term_ids: Collection[int]) -> DataFrame:
+        return self.table.read().where(F.col("id_ta").isin(list(term_ids)))
+
+
+def _final_by_term(grades: DataFrame, enrollments: DataFrame) -> DataFrame:
+    return graded(final_grades(grades, *_MARKS), enrollments.select("id_krs", "id_ta"))
 
 
 class EnrollmentKeys:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from campusmart.functions.numbers import exact_sum
 from campusmart.operators.aggregates import summarize, union_all
+from campusmart.operators.joins import lookup
 from campusmart.operators.ordering import preview
 from campusmart.plans.changes import MASTERS_DATE
 from campusmart.plans.grades import marks
@@ -75,18 +76,14 @@ def merge_late_grades(
     sources = Sources(spark, source_dir)
     grades, is_earlier = sources["nilai_mahasiswa"], F.col("tgl_input") < cutoff
     ledger = FinalGrades(spark, output_dir or scratch_folder(spark, "final-grades"))
-    ledger.merge(grades.where(is_earlier), sources["krs"])
-    before = ledger.table.read().select("id_krs", F.col("id_nilai").alias("earlier"))
-    ledger.merge(grades.where(~is_earlier), sources["krs"])
-    return summarize(
-        ledger.table.read().join(before, "id_krs", "left"),
-        ["id_ta"],
-        rows_before=F.count("earlier"),
-        inserted=F.count_if(F.isnull("earlier")),
-        replaced=F.count_if(F.col("earlier") != F.col("id_nilai")),
-        rows_after=F.count("*"),
-        score_sum=exact_sum("nilai_angka", 2),
-    )
+    ledger.load(grades.where(is_earlier), sources["krs"])
+    merged = ledger.merge(grades.where(~is_earlier), sources["krs"])
+
+    changes = summarize(merged, ["id_ta"], inserted=F.count_if("is_new"), replaced=F.count_if(~F.col("is_new")))
+    totals = summarize(ledger.table.read(), ["id_ta"], rows_after=F.count("*"), score_sum=exact_sum("nilai_angka", 2))
+    report = lookup(totals, changes, "id_ta", {"inserted": 0, "replaced": 0})
+    rows_before = (F.col("rows_after") - F.col("inserted")).alias("rows_before")
+    return report.select("id_ta", rows_before, "inserted", "replaced", "rows_after", "score_sum")
 
 
 def assign_surrogate_keys(

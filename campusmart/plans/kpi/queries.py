@@ -16,7 +16,8 @@ from campusmart.sources.scratch import save, scratch_folder
 
 
 def _computed(kpi: Kpi, spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpi.compute(UnstoredStar(FullExtract(Sources(spark, source_dir)), kpi.grade_context))
+    keys_only = () if kpi is GPA_BY_SCHOOL else ("dim_mahasiswa",)
+    return kpi.compute(UnstoredStar(FullExtract(Sources(spark, source_dir)), kpi.grade_context, keys_only))
 
 
 def _exported(kpi: Kpi, spark: SparkSession, source_dir: str, output_dir: str | None) -> DataFrame:

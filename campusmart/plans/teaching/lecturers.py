@@ -7,6 +7,7 @@ from campusmart.functions.numbers import in_units
 from campusmart.operators.aggregates import distinct_per_group, summarize
 from campusmart.operators.joins import join_many_to_one
 from campusmart.plans.records import approved, final_grades, scores, with_credits
+from campusmart.sources.scratch import save
 
 _LECTURER_TERM = ["id_dosen", "id_ta"]
 
@@ -34,10 +35,10 @@ def workload(enrollments: DataFrame, lecturers: DataFrame, courses: DataFrame) -
     taught = approved(enrollments)
     classes = with_credits(distinct_per_group(taught, [*_LECTURER_TERM, "id_mk"], "id_mhs", "seats"), courses)
     loads = summarize(classes, _LECTURER_TERM, courses=F.count("*"), student_credits=F.sum(F.col("seats") * F.col("sks")))
-    loads = join_many_to_one(loads, lecturers.select("id_dosen", "id_prodi"), "id_dosen")
+    loads = loads.join(distinct_per_group(taught, _LECTURER_TERM, "id_mhs", "students"), _LECTURER_TERM)
+    loads = save(join_many_to_one(loads, lecturers.select("id_dosen", "id_prodi"), "id_dosen"), "loads").rows
     medians = summarize(loads, ["id_prodi", "id_ta"], program_median=F.median("student_credits"))
-    counted = loads.join(distinct_per_group(taught, _LECTURER_TERM, "id_mhs", "students"), _LECTURER_TERM)
-    return join_many_to_one(counted, medians, ["id_prodi", "id_ta"]).select(
+    return join_many_to_one(loads, medians, ["id_prodi", "id_ta"]).select(
         *_LECTURER_TERM, "id_prodi", "courses", "students", "student_credits", "program_median"
     )
 

@@ -12,8 +12,8 @@ from campusmart.operators.joins import denormalize, enrich_external, lookup
 from campusmart.operators.merges import FIRST_LOADED, IS_CURRENT, LOAD_DATE, VALID_FROM, VALID_TO
 from campusmart.operators.projections import conform, fill_defaults
 from campusmart.plans.records import WAGE_YEAR, with_school_rating
-from campusmart.plans.warehouse.extracts import Extract
-from campusmart.plans.warehouse.model import DIMENSIONS, FALLBACK_KEY, Star
+from campusmart.plans.warehouse.extracts import Extract, FullExtract
+from campusmart.plans.warehouse.model import DIMENSIONS, FALLBACK_KEY, MASTER_TABLES, Star
 from campusmart.schemas import DATE, WAREHOUSE_SCHEMAS, schema
 
 DEFAULT_PROGRAM_RATING = "B"
@@ -99,6 +99,12 @@ def offered_rows(name: str, extract: Extract, star: Star) -> DataFrame:
     raise KeyError(name)
 
 
+def member_ids(name: str, extract: FullExtract) -> DataFrame:
+    """The same members that ``offered_rows`` gives, with their load date but without attributes, and so without joins."""
+    master = extract.sources[MASTER_TABLES[name]]
+    return master.select(F.col(master.columns[0]).alias(DIMENSIONS[name].key), F.lit(extract.load_date).alias(LOAD_DATE))
+
+
 def _with_program_key(members: DataFrame, dim_prodi: DataFrame, missing: int | None) -> DataFrame:
     """Add ``sk_prodi`` as it could be looked up on each row's load date, when later programmes were not yet there."""
     programs = dim_prodi.select(F.col("id_prodi_sumber").alias("id_prodi"), "sk_prodi", FIRST_LOADED)

@@ -6,9 +6,10 @@ table is joined once for each of its four ids and never more.
 """
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from campusmart.plans.records import terms_enrolled
 from campusmart.plans.warehouse.extracts import Extract
 from campusmart.plans.warehouse.model import DIMENSIONS, FALLBACK_KEY, Star
 from campusmart.schemas import POINTS, WAREHOUSE_SCHEMAS
+from campusmart.sources.scratch import save
 
 # The columns that each fact takes from an enrolment's term, student, course and lecturer.
 ENROLLMENT_CONTEXT = ("sk_waktu", "sk_mahasiswa", "sk_mk", "sk_dosen", "sk_prodi", "sks_mk")
@@ -61,6 +63,12 @@ class Facts:
     fallback_key: int | None = FALLBACK_KEY
     default_credits: int = DEFAULT_CREDITS
     on_time_terms: int = ON_TIME_TERMS
+    saved_enrollments: DataFrame | None = None
+
+    def with_saved_enrollments(self) -> Self:
+        """Key the enrolments now, so that several facts, or many batches of grades, share that work."""
+        keyed = self._keyed_enrollments(GRADE_CONTEXT).select("id_krs", "status_krs", *GRADE_CONTEXT)
+        return replace(self, saved_enrollments=save(keyed, "keyed-enrollments").rows)
 
     def table(self, name: str, run_time: datetime) -> DataFrame:
         """A whole fact table by its name."""
@@ -104,6 +112,8 @@ class Facts:
         return self._keyed_enrollments(context).select("id_krs", *context)
 
     def _keyed_enrollments(self, context: Collection[str]) -> DataFrame:
+        if self.saved_enrollments is not None:
+            return self.saved_enrollments
         providers: dict[str, dict[tuple[str, ...], Callable[[], DataFrame]]] = {
             "id_ta": {("sk_waktu",): self._terms},
             "id_dosen": {("sk_dosen",): self._lecturers},

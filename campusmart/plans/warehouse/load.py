@@ -1,13 +1,14 @@
 """The warehouse load: merge the dimensions, then rebuild the facts against them."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from campusmart.plans.warehouse.dimensions import offered_rows
+from campusmart.plans.warehouse.dimensions import member_ids, offered_rows
 from campusmart.plans.warehouse.extracts import Extract, FullExtract
 from campusmart.plans.warehouse.facts import GRADE_CONTEXT, Facts
 from campusmart.plans.warehouse.model import DIMENSIONS, Warehouse
@@ -15,12 +16,12 @@ from campusmart.schemas import WAREHOUSE_SCHEMAS
 from campusmart.session import run_together
 from campusmart.sources.retry import with_retries
 
-# The tables of a stage need keys only from earlier stages, so they are loaded side by side.
-STAGES = (
+# Students, lecturers and courses need the programmes' keys. The tables of one stage are loaded side by side.
+DIMENSION_STAGES = (
     ("dim_waktu", "dim_prodi", "dim_demografi_ekonomi"),
     ("dim_mahasiswa", "dim_dosen", "dim_mata_kuliah"),
-    ("fact_pendaftaran", "fact_krs", "fact_kelulusan"),
 )
+FACT_STAGE = ("fact_pendaftaran", "fact_krs", "fact_kelulusan")
 
 _log = logging.getLogger(__name__)
 
@@ -37,47 +38,55 @@ def build_warehouse(
     if unknown := set(tables) - set(WAREHOUSE_SCHEMAS):
         raise ValueError(f"Not warehouse tables: {sorted(unknown)}")
     label = f"{extract.label}-at-{run_time:%Y%m%dT%H%M%S%f}"
-
-    def load(name: str) -> int:
-        written = with_retries(lambda: _load_table(name, extract, warehouse, run_time, label), f"Loading {name}")
-        _log.info("%s: %s", name, f"{written} rows written" if written else "unchanged")
-        return written
-
-    written: dict[str, int] = {}
-    for stage in STAGES:
-        written |= run_together(warehouse.spark, load, [name for name in stage if name in tables])
+    written = dict.fromkeys(tables, 0)
+    unfinished = {name for name in tables if not warehouse.table(name).has_label(label)}
+
+    def run_stage(stage: Collection[str], next_state: Callable[[str], DataFrame | None]) -> None:
+        def load(name: str) -> None:
+            rows = next_state(name)
+            written[name] = 0 if rows is None else warehouse.table(name).full_refresh(rows, label)
+            _log.info("%s: %s", name, f"{written[name]} rows written" if written[name] else "unchanged")
+
+        names = unfinished.intersection(stage)
+        run_together(warehouse.spark, lambda name: with_retries(partial(load, name), f"Loading {name}"), names)
+
+    for stage in DIMENSION_STAGES:
+        run_stage(stage, lambda name: _merged_dimension(name, extract, warehouse))
+    facts = Facts(extract, warehouse)
+    if {"fact_krs", "fact_kelulusan"} <= unfinished:
+        facts = with_retries(facts.with_saved_enrollments, "Keying the enrolments")
+    run_stage(FACT_STAGE, lambda name: facts.table(name, run_time))
     return written
 
 
-def _load_table(name: str, extract: Extract, warehouse: Warehouse, run_time: datetime, label: str) -> int:
-    table = warehouse.table(name)
-    if table.has_label(label):
-        return 0
-    if name not in DIMENSIONS:
-        return table.full_refresh(Facts(extract, warehouse).table(name, run_time), label)
-
+def _merged_dimension(name: str, extract: Extract, warehouse: Warehouse) -> DataFrame | None:
+    """The dimension after the extract, or None if the extract leaves it as it is."""
     offered = offered_rows(name, extract, warehouse)
-    if isinstance(extract, FullExtract) and not table.versions():
-        return table.full_refresh(DIMENSIONS[name].first_load(offered), label)
-    stored = table.read()
+    if isinstance(extract, FullExtract) and not warehouse.table(name).versions():
+        return DIMENSIONS[name].first_load(offered, member_ids(name, extract))
+    stored = warehouse[name]
     merged = DIMENSIONS[name].merge(stored, offered)
-    return 0 if merged is stored else table.full_refresh(merged, label)
+    return None if merged is stored else merged
 
 
 @dataclass(frozen=True)
 class UnstoredStar:
     """The dimensions and the grade fact of a first load as lazy plans, for one-off questions.
 
-    Nothing is written, and only what is asked for is computed. The fact has the keys named in ``grade_context``.
+    Nothing is written, and only what is asked for is computed: the fact has the columns in ``grade_context``
+    besides its marks, and the dimensions in ``keys_only`` have no attributes.
     """
 
     extract: FullExtract
     grade_context: Collection[str] = GRADE_CONTEXT
+    keys_only: Collection[str] = ()
     _planned: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name == "fact_kelulusan":
             return Facts(self.extract, self).grades(self.grade_context)
         if name not in self._planned:
-            self._planned[name] = DIMENSIONS[name].first_load(offered_rows(name, self.extract, self))
+            members = member_ids(name, self.extract)
+            offered = members if name in self.keys_only else offered_rows(name, self.extract, self)
+            self._planned[name] = DIMENSIONS[name].first_load(offered, members)
         return self._planned[name]

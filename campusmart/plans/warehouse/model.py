@@ -27,6 +27,16 @@ DIMENSIONS: dict[str, Type1 | Type2] = {
     "dim_mata_kuliah": Type1("id_mk_sumber", "sk_mk", ("nama_mk", "sks", "semester_ke")),
 }
 
+# The source table that lists each dimension's members, with their id in its first column.
+MASTER_TABLES = {
+    "dim_waktu": "tahun_akademik",
+    "dim_prodi": "program_studi",
+    "dim_demografi_ekonomi": "provinsi",
+    "dim_mahasiswa": "mahasiswa",
+    "dim_dosen": "dosen",
+    "dim_mata_kuliah": "mata_kuliah",
+}
+
 
 class Star(Protocol):
     """Anything that gives the warehouse's tables by name, a plain dictionary included."""
@@ -61,13 +71,16 @@ class Warehouse:
             self.published(name).createOrReplaceTempView(name)
 
     def control_totals(self) -> DataFrame:
-        """Each table's ``row_count`` and ``key_sum``, the sum of all its surrogate keys, to compare loads by."""
+        """Each table's ``row_count`` and ``key_sum``, the sum of all its surrogate keys, to compare loads by.
+
+        The sum is null where it no longer fits in 64 bits.
+        """
 
-        def keys_added_up(name: str) -> DataFrame:
-            keys = [F.coalesce(key, F.lit(0)) for key in WAREHOUSE_SCHEMAS[name].names if key.startswith("sk_")]
-            return summarize(
-                self[name], [], table_name=F.lit(name), row_count=F.count("*"), key_sum=F.try_sum(sum(keys))
-            )
+        def contributions(name: str) -> DataFrame:
+            keys = " + ".join(f"coalesce({key}, 0)" for key in WAREHOUSE_SCHEMAS[name].names if key.startswith("sk_"))
+            return self[name].selectExpr(f"'{name}' AS table_name", "1L AS rows", f"{keys} AS keys")
 
-        totals = union_all(map(keys_added_up, WAREHOUSE_SCHEMAS))
-        return totals.withColumn("key_sum", F.when(F.col("row_count") == 0, 0).otherwise(F.col("key_sum")))
+        names = self.spark.tvf.explode(F.lit(list(WAREHOUSE_SCHEMAS)))
+        even_if_empty = names.selectExpr("col AS table_name", "0L AS rows", "0L AS keys")
+        everything = union_all([even_if_empty, *map(contributions, WAREHOUSE_SCHEMAS)])
+        return summarize(everything, ["table_name"], row_count=F.sum("rows"), key_sum=F.try_sum("keys"))

@@ -6,21 +6,22 @@ from campusmart.operators.joins import star_join
 from campusmart.plans.warehouse.model import DIMENSIONS, Star
 from campusmart.sources.stored import StoredTable
 
+# The dimensions that grow come first, so that their shuffles do not carry the names from the small ones.
 _SHOWN = {
-    "dim_waktu": ("tahun_akademik", "semester"),
     "dim_mahasiswa": ("nim",),
     "dim_mata_kuliah": ("nama_mk",),
     "dim_dosen": ("nama_dosen",),
     "dim_prodi": ("nama_prodi",),
     "dim_demografi_ekonomi": ("nama_provinsi",),
+    "dim_waktu": ("tahun_akademik", "semester"),
 }
-STAR_KEYS = tuple(DIMENSIONS[name].surrogate for name in _SHOWN)
+STAR_KEYS = {DIMENSIONS[name].surrogate: name for name in _SHOWN}
 
 
 def wide_grades(star: Star) -> DataFrame:
     """One row per grade with the names of its members in place of their keys."""
-    dimensions = {key: star[name].select(key, *shown) for key, (name, shown) in zip(STAR_KEYS, _SHOWN.items(), strict=True)}
-    names = [column for shown in _SHOWN.values() for column in shown]
+    dimensions = {key: star[name].select(key, *_SHOWN[name]) for key, name in STAR_KEYS.items()}
+    names = ["tahun_akademik", "semester", "nim", "nama_mk", "nama_dosen", "nama_prodi", "nama_provinsi"]
     return star_join(star["fact_kelulusan"], dimensions).select("id_nilai_sumber", *names, "nilai_angka", "lulus_flag")
 
 

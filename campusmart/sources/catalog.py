@@ -1,6 +1,6 @@
 """The operational tables and external files that every job starts from."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +8,28 @@ from pyspark.sql import functions as F
 
 from campusmart.operators.ordering import number_rows
 from campusmart.operators.projections import conform
-from campusmart.schemas import SOURCE_SCHEMAS, TEXT, member_schema, schema
+from campusmart.schemas import LONG, SOURCE_SCHEMAS, TEXT, member_schema, schema
 from campusmart.sources import files
 from campusmart.sources.csv_files import read_csv
+from campusmart.sources.database import Database, extract_table
 from campusmart.sources.scratch import save
 from campusmart.sources.stored import StoredTable
 from campusmart.sources.workbooks import read_workbooks
 
+# The tables of the registrar's database. Wages and school ratings come from files.
+DATABASE_TABLES = (
+    "provinsi",
+    "fakultas",
+    "program_studi",
+    "tahun_akademik",
+    "dosen",
+    "mata_kuliah",
+    "mahasiswa",
+    "pendaftaran",
+    "krs",
+    "nilai_mahasiswa",
+)
+
 # The headings of the ministry's school workbooks, and the columns they fill.
 SCHOOL_HEADINGS = {"Nama Sekolah": "nama_sekolah", "Akreditasi": "akreditasi"}
 
@@ -85,6 +100,16 @@ def _combine_lists(lists: Mapping[str, DataFrame]) -> DataFrame:
     return first.unionByName(second)
 
 
+def stage_database(
+    spark: SparkSession, database: Database, folder: str, tables: Iterable[str] = DATABASE_TABLES
+) -> None:
+    """Extract database tables into a folder that ``Sources`` can read, each split over many readers by its id."""
+    for name in tables:
+        columns = SOURCE_SCHEMAS[name]
+        split_by = columns[0].name if columns[0].dataType == LONG else None
+        extract_table(spark, database, name, f"{folder}/{name}", columns, split_by=split_by)
+
+
 def read_school_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """The school ratings of all workbooks at a path, with each row's file (``berkas``) and ``row_no``."""
     rows = read_workbooks(spark, path, schema(**dict.fromkeys(SCHOOL_HEADINGS, TEXT)))
@@ -106,4 +131,4 @@ def read_wage_lines(spark: SparkSession, path: str) -> DataFrame:
 def _numbered_lines(lines: DataFrame, order_by: list[str], table: str) -> DataFrame:
     """External files list a member again to correct it, so the order of their lines has to be kept."""
     saved = save(lines, table)
-    return conform(number_rows(saved.rows, order_by, "no_baris", saved.row_count), SOURCE_SCHEMAS[table])
+    return conform(number_rows(saved.rows, order_by, "no_baris", row_count=saved.row_count), SOURCE_SCHEMAS[table])

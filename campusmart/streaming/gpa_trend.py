@@ -30,11 +30,15 @@ class GpaTrendFeed:
     spark: SparkSession
     folder: str
 
-    def start(self, grades: DataFrame, facts: Facts, every: str | None = None) -> StreamingQuery:
-        """Start or resume the feed."""
+    @staticmethod
+    def prepare(facts: Facts) -> DataFrame:
+        """Give the enrolments their student key and term labels once, so that a batch needs a single join."""
         terms = facts.star["dim_waktu"].select("sk_waktu", *PERIOD)
         dated = star_join(facts.enrollment_context(GPA_TREND.grade_context), {"sk_waktu": terms})
-        enrollments = save(dated, "enrollment-context").rows
+        return save(dated, "enrollment-context").rows
+
+    def start(self, grades: DataFrame, enrollments: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume the feed against prepared enrolments."""
         writer = feeds.for_each_batch(grades, lambda batch, label: self.add(grade_rows(batch, enrollments), label))
         return feeds.start(writer, self.folder, every)
 

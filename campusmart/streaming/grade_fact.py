@@ -22,9 +22,13 @@ class GradeFactFeed:
     spark: SparkSession
     folder: str
 
-    def start(self, grades: DataFrame, facts: Facts, every: str | None = None) -> StreamingQuery:
-        """Start or resume the feed. Enrolments get their keys once per start, so a batch needs a single join."""
-        enrollments = save(facts.enrollment_context(), "enrollment-context").rows
+    @staticmethod
+    def prepare(facts: Facts) -> DataFrame:
+        """Give the enrolments their keys once, so that a batch needs a single join."""
+        return save(facts.enrollment_context(), "enrollment-context").rows
+
+    def start(self, grades: DataFrame, enrollments: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume the feed against prepared enrolments."""
         rows = conform(grade_rows(grades, enrollments).withColumn("tgl_load", F.localtimestamp()), _COLUMNS)
         return feeds.start(rows.writeStream.format("parquet").option("path", self._path), self.folder, every)
 

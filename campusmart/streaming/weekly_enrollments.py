@@ -58,18 +58,18 @@ class WeeklyEnrollmentsFeed:
             # Spark commits a batch's state only when its rows are consumed, which a replay has to do as well.
             submissions.write.format("noop").mode("append").save()
             return
-        monday = F.date_sub("tanggal_krs", F.weekday("tanggal_krs"))
-        is_approved = F.col("status_krs") == APPROVED
-        added = summarize(
-            with_credits(submissions, courses, "id_prodi").withColumn("week_start", monday),
-            _GROUP.names,
+        # Stateful streams run without adaptive skew handling, so a popular course is counted before it is joined.
+        per_course = summarize(
+            submissions.withColumn("week_start", F.date_sub("tanggal_krs", F.weekday("tanggal_krs"))),
+            ["week_start", "id_ta", "id_mk"],
             submissions=F.count("*"),
-            approved=F.count_if(is_approved),
+            approved=F.count_if(F.col("status_krs") == APPROVED),
             cancelled=F.count_if(F.col("status_krs") == CANCELLED),
-            approved_credits=F.sum(F.when(is_approved, F.col("sks")).otherwise(0)),
         )
+        added = with_credits(per_course, courses, "id_prodi").withColumn("approved_credits", F.expr("approved * sks"))
+        combined = added.select(self._table.schema.names).unionByName(self._table.read())
         sums = {name: F.sum(name) for name in _COUNTS.names}
-        self._table.full_refresh(summarize(added.unionByName(self._table.read()), _GROUP.names, **sums), label)
+        self._table.full_refresh(summarize(combined, _GROUP.names, **sums), label)
 
     def result(self) -> DataFrame:
         """The counts over all finished batches."""

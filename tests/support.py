@@ -1,5 +1,6 @@
 """Building small source tables, and comparing results with DuckDB."""
 
+import csv
 import math
 from collections.abc import Iterable, Mapping
 from pathlib import Path
@@ -40,6 +41,13 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=_sort_key)
 
 
+def csv_lines(folder: str) -> list[list[str]]:
+    """The lines of the single CSV file in an exported folder, as Python's own reader sees them."""
+    (path,) = Path(folder.removeprefix("file:")).glob("*.csv")
+    with path.open(newline="", encoding="utf-8") as file:
+        return list(csv.reader(file))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The result has the names, types and rows of the SQL's result; doubles agree to nine digits."""
     with duck(folder) as connection:
@@ -47,9 +55,9 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         assert result.dtypes == [(name, _spark_type(str(kind))) for name, kind in zip(expected.columns, expected.types)]
         expected_rows = sorted(expected.fetchall(), key=_sort_key)
     actual_rows = tuples(result)
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows instead of {len(expected_rows)}"
+    assert len(actual_rows) == len(expected_rows), f"{folder}: {len(actual_rows)} rows, not {len(expected_rows)}"
     for actual, wanted in zip(actual_rows, expected_rows, strict=True):
-        assert all(map(_same, actual, wanted)), f"{actual} instead of {wanted}"
+        assert all(map(_same, actual, wanted)), f"{folder}: {actual} instead of {wanted}"
 
 
 def _spark_type(duck_type: str) -> str:
