@@ -71,7 +71,8 @@ def _means(points: DataFrame, axes: Sequence[str], segment: Column, previous: Co
     """The mean of each segment that has rows, and how many rows are not in their previous segment."""
     assigned = points.withColumns({"_segment": segment, "_previous": previous})
     moved = F.count_if(F.col("_segment") != F.col("_previous"))
-    segments = assigned.groupBy("_segment").agg(moved, *(F.round(F.avg(axis), _CENTRE_DIGITS) for axis in axes)).collect()
+    means = (F.round(F.avg(axis), _CENTRE_DIGITS) for axis in axes)
+    segments = assigned.groupBy("_segment").agg(moved, *means).collect()
     return {number: centre for number, _, *centre in segments}, sum(count for _, count, *_ in segments)
 
 

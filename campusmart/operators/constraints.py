@@ -48,7 +48,8 @@ def audit_types(rows: DataFrame, table: str, limits: Mapping[str, int | tuple[in
     def finding(column: str, limit: int | tuple[int, int]) -> Column:
         is_range = isinstance(limit, tuple)
         broken = ~F.col(column).between(*limit) if is_range else F.length(column) > limit
-        return F.struct(*_check(table, column, "range" if is_range else "length"), F.count_if(broken).alias("violations"))
+        check = _check(table, column, "range" if is_range else "length")
+        return F.struct(*check, F.count_if(broken).alias("violations"))
 
     findings = F.array(*(finding(column, limit) for column, limit in limits.items()))
     return rows.agg(findings.alias("findings")).select(F.inline("findings"))

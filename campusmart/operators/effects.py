@@ -30,7 +30,7 @@ def column_effects(
     cells = summarize(renamed, ["row", "column"], n=F.count("*"), total=F.sum("value"))
     cells = save(cells, "cells", mean=F.try_divide(F.sum("total"), F.sum("n")))
     mean = cells.totals["mean"] or 0.0
-    rows, columns = (save(_levels(cells, factor, mean, penalty), f"{factor}-levels").rows for factor in ("row", "column"))
+    rows, columns = (save(_levels(cells, factor, mean, penalty), "levels").rows for factor in ("row", "column"))
 
     sliced = join_many_to_one(join_many_to_one(cells.rows, rows, "row"), columns, "column")
     by_column = _partitioned(sliced, "column", "row", "row_weight", "row_slices").persist()
@@ -63,12 +63,14 @@ def _levels(cells: Saved, factor: str, mean: float, penalty: float) -> DataFrame
 def _partitioned(cells: DataFrame, factor: str, other: str, *kept: str) -> DataFrame:
     slice_no = F.pmod(F.xxhash64(other), F.col(f"{factor}_slices"))
     placed = cells.select(factor, slice_no.alias("slice"), "n", other, *kept)
-    return placed.repartition(shuffle_partitions(cells.sparkSession), factor, "slice").sortWithinPartitions(factor, "slice")
+    tasks = shuffle_partitions(cells.sparkSession)
+    return placed.repartition(tasks, factor, "slice").sortWithinPartitions(factor, "slice")
 
 
 def _spread(vector: DataFrame, factor: str, cells: DataFrame) -> DataFrame:
     """The matrix of cell counts times a vector over ``factor``: a vector over the other factor."""
-    copies = vector.select(factor, "value", F.explode(F.sequence(F.lit(0), F.col(f"{factor}_slices") - 1)).alias("slice"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.col(f"{factor}_slices") - 1))
+    copies = vector.select(factor, "value", every_slice.alias("slice"))
     other = cells.drop(factor, "slice", "n").columns
     return summarize(cells.join(copies, [factor, "slice"]), other, value=F.sum(F.col("n") * F.col("value")))
 
@@ -80,7 +82,7 @@ def _solve(by_column: DataFrame, by_row: DataFrame, rows: DataFrame, columns: Da
     weight, residual, direction, image = map(F.col, ("column_weight", "residual", "direction", "image"))
     fixed = ["column", "column_weight", "column_slices"]
     state = columns.join(absorbed_by_rows(rows.withColumn("value", F.col("row_excess"))), "column")
-    state = state.select(*fixed, F.lit(0.0).alias("effect"), (F.col("column_excess") - F.col("value")).alias("residual"))
+    state = state.selectExpr(*fixed, "0D AS effect", "column_excess - value AS residual")
     state = save(state.withColumn("direction", residual / weight), "effects").rows
 
     for _ in range(MAX_PASSES):

@@ -14,6 +14,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from campusmart.functions.draws import uniform_draw
 from campusmart.session import shuffle_partitions
@@ -55,21 +56,20 @@ class KeyRanges:
         return len(self.starts) + 1
 
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the number of each row's range, from 0, by a binary search with one projection per step.
-
-        The column must not be nullable, or Spark would infer a filter from it and inline all steps into that.
-        """
-        key = F.struct(*self.keys)
+        """Add the number of each row's range, from 0, found by binary search. A null in the key raises an error."""
         null_error = F.when(reduce(or_, map(F.isnull, self.keys)), F.raise_error(f"Null in the key {self.keys}"))
-        rows = rows.withColumn(name, F.coalesce(null_error, F.lit(0)))
-        if not self.starts:
-            return rows
-        key_type = rows.select(*self.keys).schema.simpleString()
-        starts = F.array(*(F.struct(*map(F.lit, start)) for start in self.starts)).cast(f"array<{key_type}>")
-        for power in reversed(range(len(self.starts).bit_length())):
-            further = F.col(name) + 2**power
-            rows = rows.withColumn(name, F.when(key >= F.get(starts, further - 1), further).otherwise(F.col(name)))
-        return rows
+        searched = [self._search(rows.select(*self.keys).schema)] if self.starts else []
+        return rows.withColumn(name, F.coalesce(null_error, *searched, F.lit(0)))
+
+    def _search(self, key_type: StructType) -> Column:
+        starts = F.array(*(F.struct(*map(F.lit, start)) for start in self.starts)).cast(ArrayType(key_type))
+        strides = F.lit([2**power for power in reversed(range(len(self.starts).bit_length()))])
+
+        def step(reached: Column, stride: Column) -> Column:
+            is_beyond = F.struct(*self.keys) >= F.get(starts, reached + stride - 1)
+            return F.when(is_beyond, reached + stride).otherwise(reached)
+
+        return F.aggregate(strides, F.lit(0), step)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -16,7 +16,8 @@ def least_squares(rows: DataFrame, features: Mapping[str, Column], target: Colum
     solved in fractions, so that a fit which is not unique is recognised for certain. In that case, or with no more
     rows than features, the estimates are null.
     """
-    values = [value.cast("decimal(16,6)").alias(f"v{place}") for place, value in enumerate([*features.values(), target])]
+    variables = [*features.values(), target]
+    values = [value.cast("decimal(16,6)").alias(f"v{place}") for place, value in enumerate(variables)]
     places = range(len(values))
     products = {(i, j): F.sum(F.col(f"v{i}") * F.col(f"v{j}")) for i, j in combinations_with_replacement(places, 2)}
     observations, *totals = rows.select(*values).dropna().agg(F.count("*"), *products.values()).first()

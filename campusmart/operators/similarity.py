@@ -61,7 +61,9 @@ def _unedited_patterns() -> list[tuple[int, int, int, int]]:
 
 def _edit_patterns() -> list[tuple[int, int, int, int]]:
     one_edit_each = [
-        (first, second, *growth) for first, second, _, _ in _unedited_patterns() for growth in product((-1, 0, 1), repeat=2)
+        (*segments, *growth)
+        for segments in combinations(range(_SEGMENTS), 2)
+        for growth in product((-1, 0, 1), repeat=2)
     ]
     both_in_first = [(first, first + 1, growth, 0) for first in range(_SEGMENTS - 1) for growth in (-2, 2)]
     both_in_last = [(_SEGMENTS - 2, _SEGMENTS - 1, 0, growth) for growth in (-2, 2)]

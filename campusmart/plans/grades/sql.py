@@ -10,8 +10,10 @@ def _running(window: str) -> str:
 RUNNING_GPA = f"""
 SELECT id_nilai, id_mhs, id_ta, {_running("term")} AS term_gpa, {_running("career")} AS cumulative_gpa
 FROM (
-    SELECT id_nilai, id_mhs, id_ta, tahun_mulai, semester, coalesce(bobot_nilai, 0) AS points, coalesce(sks, 3) AS credits
-    FROM nilai_mahasiswa JOIN krs USING (id_krs) LEFT JOIN mata_kuliah USING (id_mk) LEFT JOIN tahun_akademik USING (id_ta)
+    SELECT id_nilai, id_mhs, id_ta, tahun_mulai, semester, coalesce(bobot_nilai, 0) AS points,
+           coalesce(sks, 3) AS credits
+    FROM nilai_mahasiswa JOIN krs USING (id_krs)
+    LEFT JOIN mata_kuliah USING (id_mk) LEFT JOIN tahun_akademik USING (id_ta)
 )
 WINDOW term AS (PARTITION BY id_mhs, id_ta ORDER BY id_nilai),
        career AS (PARTITION BY id_mhs ORDER BY tahun_mulai NULLS LAST, semester, id_ta, id_nilai)

@@ -92,7 +92,8 @@ def _charted(gpa_by_school: DataFrame) -> DataFrame:
 def gpa_matrix(gpa_by_school: DataFrame) -> DataFrame:
     """One row per cell of the matrix of ratings and programmes; a cell without grades is null."""
     by_program = _charted(gpa_by_school).groupBy("nama_prodi").pivot("akreditasi_sma", list(RATING_LABELS))
-    cells = by_program.avg("rata_rata_ipk").unpivot("nama_prodi", list(RATING_LABELS), "akreditasi_sma", "rata_rata_ipk")
+    matrix = by_program.avg("rata_rata_ipk")
+    cells = matrix.unpivot("nama_prodi", list(RATING_LABELS), "akreditasi_sma", "rata_rata_ipk")
     return cells.select(
         F.array_position(F.lit(list(RATING_LABELS)), F.col("akreditasi_sma")).cast("int").alias("position"),
         "akreditasi_sma",

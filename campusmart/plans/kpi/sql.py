@@ -35,7 +35,8 @@ by_school AS (
 
 _REPORTS = f"""{AFTER_FIRST_LOAD}, {KPI_TABLES},
 ratings (position, akreditasi_sma, label) AS (
-    VALUES (1, 'A', 'Akreditasi A'), (2, 'B', 'Akreditasi B'), (3, 'C', 'Akreditasi C'), (4, 'TT', 'Tidak Terakreditasi')
+    VALUES (1, 'A', 'Akreditasi A'), (2, 'B', 'Akreditasi B'), (3, 'C', 'Akreditasi C'),
+           (4, 'TT', 'Tidak Terakreditasi')
 ),
 tiers (position, kategori_ekonomi) AS (VALUES (1, 'Tinggi'), (2, 'Menengah'), (3, 'Rendah')),
 ratio_by_program AS (
@@ -53,7 +54,8 @@ wage_correlation AS (SELECT count(*) AS provinces, {line_fit("ump_juta", "rata_r
 wage_trend_line AS (
     SELECT n::INT AS point_no, low + (high - low) * n / 99 AS ump_juta, intercept + slope * ump_juta AS fitted_ipk
     FROM (
-        SELECT slope, intercept, (SELECT min(ump_juta) FROM by_wage) AS low, (SELECT max(ump_juta) FROM by_wage) AS high,
+        SELECT slope, intercept,
+               (SELECT min(ump_juta) FROM by_wage) AS low, (SELECT max(ump_juta) FROM by_wage) AS high,
                unnest(range(100)) AS n
         FROM wage_correlation WHERE slope IS NOT NULL
     )
@@ -70,7 +72,8 @@ gpa_by_accreditation AS (
 gpa_matrix AS (
     SELECT position, akreditasi_sma, label, nama_prodi, rata_rata_ipk
     FROM (
-        SELECT *, unnest((SELECT list(DISTINCT nama_prodi) FROM by_school JOIN ratings USING (akreditasi_sma))) AS nama_prodi
+        SELECT *,
+               unnest((SELECT list(DISTINCT nama_prodi) FROM by_school JOIN ratings USING (akreditasi_sma))) nama_prodi
         FROM ratings
     )
     LEFT JOIN by_school USING (akreditasi_sma, nama_prodi)

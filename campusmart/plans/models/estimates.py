@@ -62,4 +62,5 @@ def score_quantiles(grades: DataFrame, enrollments: DataFrame, courses: DataFram
 def sampled_gpa_trend(grades: DataFrame, enrollments: DataFrame, share: float, seed: int) -> DataFrame:
     """Each term's mean cumulative GPA over a repeatable random share of the grades, drawn before the join."""
     drawn = grades.where((F.col("ipk_kumulatif") != 0) & (uniform_draw("id_nilai", seed, "gpa-trend") < share))
-    return summarize(graded(drawn, enrollments), ["id_ta"], sampled=F.count("*"), mean_gpa=exact_mean("ipk_kumulatif", 3))
+    mean = exact_mean("ipk_kumulatif", 3)
+    return summarize(graded(drawn, enrollments), ["id_ta"], sampled=F.count("*"), mean_gpa=mean)

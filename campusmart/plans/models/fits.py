@@ -35,7 +35,8 @@ def wage_fit_by_program(students: DataFrame, gpas: DataFrame, wage_lines: DataFr
 def gpa_regression(students: DataFrame, gpas: DataFrame, wage_lines: DataFrame, schools: DataFrame) -> DataFrame:
     """One least-squares model of students' GPA on both their home wage and their former school's rating."""
     points = with_school_rating(_with_wage_and_gpa(students, gpas, wage_lines), schools)
-    ratings = {f"rating_{rating.lower()}": F.col("akreditasi").eqNullSafe(rating).cast("int") for rating in MODELLED_RATINGS}
+    rating = F.col("akreditasi")
+    ratings = {f"rating_{name.lower()}": rating.eqNullSafe(name).cast("int") for name in MODELLED_RATINGS}
     fit = least_squares(points, {"intercept": F.lit(1), "wage": F.col("wage"), **ratings}, F.col("gpa"))
     return fit.withColumnRenamed("observations", "students")
 
@@ -53,7 +54,12 @@ def study_profiles(scores: DataFrame, segments: int) -> DataFrame:
     """
     units = in_units("nilai_angka", 2)
     totals = summarize(
-        scores, ["id_mhs"], n=F.count("*"), total=F.sum(units), squares=F.sum((units * units).cast("decimal(18,0)")), terms=F.count_distinct("id_ta")
+        scores,
+        ["id_mhs"],
+        n=F.count("*"),
+        total=F.sum(units),
+        squares=F.sum((units * units).cast("decimal(18,0)")),
+        terms=F.count_distinct("id_ta"),
     )
     n, total = F.col("n"), F.col("total").cast("decimal(18,0)")
     features = {

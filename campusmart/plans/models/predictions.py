@@ -45,7 +45,8 @@ def course_scores(grades: DataFrame, enrollments: DataFrame, cutoff: date) -> Da
     )
 
     hops = [(course_effects, "id_mk"), (student_effects, "id_mhs")]
-    current = lookup_chain(enrollments.where(F.col("tanggal_krs") >= cutoff), hops, {"course_effect": 0.0, "student_effect": 0.0})
+    no_effects = {"course_effect": 0.0, "student_effect": 0.0}
+    current = lookup_chain(enrollments.where(F.col("tanggal_krs") >= cutoff), hops, no_effects)
     score = F.col("course_effect") + F.col("student_effect") + mean
     on_scale = F.greatest(F.least(score, F.lit(float(MAX_SCORE))), F.lit(0.0))
     return current.select("id_krs", "id_mhs", "id_mk", on_scale.alias("predicted_score"))
@@ -98,7 +99,8 @@ def dropout_risk(students: DataFrame, profiles: DataFrame, last_training_year: i
     if 0 < dropouts < examples:
         training = VectorAssembler(inputCols=predictors, outputCol="features").transform(filled.where(is_example))
         model = LogisticRegression(regParam=DROPOUT_PENALTY).fit(training)
-        terms = (F.col(name) * float(weight) for name, weight in zip(predictors, model.coefficients.toArray(), strict=True))
+        weights = model.coefficients.toArray().tolist()
+        terms = (F.col(name) * weight for name, weight in zip(predictors, weights, strict=True))
         risk = 1 / (1 + F.exp(-sum(terms, start=F.lit(model.intercept))))
     return filled.where(~is_earlier).select("id_mhs", "tahun_masuk", risk.alias("risk"))
 
@@ -122,7 +124,8 @@ def course_demand(enrollments: DataFrame, courses: DataFrame, terms: DataFrame,
     trials = {f"trial_{place}": smoothed_before(year - 1, memory) for place, memory in enumerate(DEMAND_MEMORIES)}
     finals = {f"final_{place}": smoothed_before(year, memory) for place, memory in enumerate(DEMAND_MEMORIES)}
     known = courses.select("id_mk").join(yearly, "id_mk", "left")
-    per_course = summarize(known, ["id_mk"], last_demand=demand_in(year - 1), actual_demand=demand_in(year), **trials, **finals)
+    observed = {"last_demand": demand_in(year - 1), "actual_demand": demand_in(year)}
+    per_course = summarize(known, ["id_mk"], **observed, **trials, **finals)
     history = save(per_course, "demand", **{name: F.sum(name) for name in trials | finals})
 
     def forecast(kind: str, place: int) -> Column:

@@ -101,7 +101,9 @@ def unique_keys(sources: Sources) -> DataFrame:
         "business_key": BUSINESS_KEYS,
     }
     return union_all(
-        audit_unique(sources[table], table, columns, rule) for rule, keys in rules.items() for table, columns in keys.items()
+        audit_unique(sources[table], table, columns, rule)
+        for rule, keys in rules.items()
+        for table, columns in keys.items()
     )
 
 

@@ -39,5 +39,6 @@ def _differences(states: DataFrame, table: str, columns: Sequence[str], stored:
         )
         for name in columns
     )
-    compared = members.select(F.lit(table).alias("table_name"), F.col(key).alias("source_id"), F.inline(F.array(*pairs)))
+    member = F.lit(table).alias("table_name"), F.col(key).alias("source_id")
+    compared = members.select(*member, F.inline(F.array(*pairs)))
     return compared.where(~F.col("stored_value").eqNullSafe(F.col("latest_value")))

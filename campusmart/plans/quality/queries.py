@@ -38,7 +38,8 @@ def audit_value_limits(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_grades(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store sound and faulty grades apart, and list the faulty ones with all their reasons."""
     sources = Sources(spark, source_dir)
-    screened = screen_grades(sources["nilai_mahasiswa"], sources, output_dir or scratch_folder(spark, "screened-grades"))
+    folder = output_dir or scratch_folder(spark, "screened-grades")
+    screened = screen_grades(sources["nilai_mahasiswa"], sources, folder)
     return screened.quarantined.select("id_nilai", "id_krs", "reasons")
 
 

@@ -40,7 +40,8 @@ AUDIT_UNIQUE_KEYS = " UNION ALL ".join(
 )
 
 AUDIT_REQUIRED_COLUMNS = " UNION ALL ".join(
-    f"{_named(name, column, 'not_null')}, count(*) AS rows_checked, count(*) - count({column}) AS violations FROM {rows}"
+    f"""{_named(name, column, "not_null")}, count(*) AS rows_checked, count(*) - count({column}) AS violations
+        FROM {rows}"""
     for table, name, rows in [
         *((table, table, table) for table in audits.OPERATIONAL_TABLES),
         *((t, f"perubahan_master.{t}", f"perubahan_master WHERE nama_tabel = '{t}'") for t in audits.AUDITED_IN_LOG),

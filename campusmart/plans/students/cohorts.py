@@ -40,7 +40,10 @@ def retention(students: DataFrame, enrollments: DataFrame, terms: DataFrame) ->
     active = join_many_to_one(approved(enrollments), terms, "id_ta").select("id_mhs", year).distinct()
     active = active.withColumn("continues", F.lag(year).over(Window.partitionBy("id_mhs").orderBy(year)) == year - 1)
     counts = summarize(
-        active.join(students, "id_mhs"), [*COHORT, "tahun_mulai"], enrolled=F.count("*"), continued=F.count_if("continues")
+        active.join(students, "id_mhs"),
+        [*COHORT, "tahun_mulai"],
+        enrolled=F.count("*"),
+        continued=F.count_if("continues"),
     )
 
     all_years = terms.agg(F.collect_set(year)).scalar()
@@ -103,5 +106,6 @@ def feeder_schools(students: DataFrame, gpas: DataFrame, schools: DataFrame) ->
         "dropped_out": F.count_if(F.col("status") == DROPPED_OUT),
         "mean_gpa": exact_mean("gpa", 3),
     }
-    results = summarize(named.where(F.col("nama_sma_asal") != "").join(gpas, "id_mhs", "left"), ["nama_sma_asal"], **measures)
-    return with_school_rating(results, schools).select(F.col("nama_sma_asal").alias("school_name"), "akreditasi", *measures)
+    alumni = named.where(F.col("nama_sma_asal") != "").join(gpas, "id_mhs", "left")
+    rated = with_school_rating(summarize(alumni, ["nama_sma_asal"], **measures), schools)
+    return rated.select(F.col("nama_sma_asal").alias("school_name"), "akreditasi", *measures)

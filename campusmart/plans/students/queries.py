@@ -15,7 +15,8 @@ from campusmart.sources.stored import StoredTable
 
 
 def _states(sources: Sources, *more: str) -> DataFrame:
-    return member_states(sources["mahasiswa"], logged_states(sources["perubahan_master"], "mahasiswa", "status_mhs", *more))
+    logged = logged_states(sources["perubahan_master"], "mahasiswa", "status_mhs", *more)
+    return member_states(sources["mahasiswa"], logged)
 
 
 def student_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,7 +57,9 @@ def student_term_snapshot(spark: SparkSession, source_dir: str, output_dir: str
 def student_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every student's credits and GPA from their best attempts, and the courses still failed."""
     sources = Sources(spark, source_dir)
-    return progress.transcripts(sources["mahasiswa"], sources["krs"], sources["nilai_mahasiswa"], sources["mata_kuliah"])
+    return progress.transcripts(
+        sources["mahasiswa"], sources["krs"], sources["nilai_mahasiswa"], sources["mata_kuliah"]
+    )
 
 
 def course_retakes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,7 +127,9 @@ def nominal_registration_dates(spark: SparkSession, source_dir: str) -> DataFram
 def issue_standard_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Standard numbers for all students and lecturers, and standard codes and titles for all courses."""
     sources = Sources(spark, source_dir)
-    return registry.standard_codes(sources["mahasiswa"], sources["dosen"], sources["mata_kuliah"], sources["program_studi"])
+    return registry.standard_codes(
+        sources["mahasiswa"], sources["dosen"], sources["mata_kuliah"], sources["program_studi"]
+    )
 
 
 def sample_students_per_cohort(

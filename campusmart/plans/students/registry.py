@@ -26,8 +26,9 @@ RECENT_ENTRY_YEAR = 2022
 
 def entry_term(students: DataFrame, terms: DataFrame) -> DataFrame:
     """The odd term of each student's entry year, the lowest id if there are several, and null if there is none."""
-    odd_terms = terms.where(F.col("semester") == 1).select(F.col("tahun_mulai").alias("tahun_masuk"), "id_ta", "kode_ta")
-    return lookup(students.select("id_mhs", "tahun_masuk"), first_per_key(odd_terms, ["tahun_masuk"], ["id_ta"]), "tahun_masuk")
+    odd_terms = first_per_key(terms.where(F.col("semester") == 1), ["tahun_mulai"], ["id_ta"])
+    by_year = odd_terms.select(F.col("tahun_mulai").alias("tahun_masuk"), "id_ta", "kode_ta")
+    return lookup(students.select("id_mhs", "tahun_masuk"), by_year, "tahun_masuk")
 
 
 def planned_terms(status: Column) -> Column:
@@ -45,7 +46,7 @@ def first_eligible_terms(students: DataFrame, terms: DataFrame, n: Column | int)
     term_years = calendar.select(F.col("tahun_mulai").alias("tahun_masuk"), "term_seq")
     years = students.select("tahun_masuk").unionByName(term_years, allowMissingColumns=True)
     from_year_on = Window.orderBy(F.desc("tahun_masuk"))
-    starts = summarize(years, ["tahun_masuk"], first=F.min("term_seq")).withColumn("first", F.min("first").over(from_year_on))
+    starts = summarize(years, ["tahun_masuk"], first=F.min(F.min("term_seq")).over(from_year_on))
 
     planned = join_many_to_one(students.withColumn("wanted", F.lit(n)), starts.dropna(), "tahun_masuk")
     places = planned.where(F.col("wanted") > 0).withColumn("term_no", F.explode(F.sequence(F.lit(1), "wanted")))
@@ -82,7 +83,8 @@ def cohort_sample(students: DataFrame, per_cohort: int, seed: int) -> DataFrame:
     """A repeatable sample of each cohort's students, with the size of the cohort."""
     members = students.select("id_mhs", *COHORT)
     drawn = sample_per_group(members, COHORT, "id_mhs", per_cohort, seed)
-    return drawn.join(summarize(members, COHORT, group_size=F.count("*")), COHORT).select(*members.columns, "group_size")
+    sizes = summarize(members, COHORT, group_size=F.count("*"))
+    return drawn.join(sizes, COHORT).select(*members.columns, "group_size")
 
 
 def scenario_labels(students: DataFrame, seed: int) -> DataFrame:

@@ -63,7 +63,8 @@ QUALIFY row_number() OVER (PARTITION BY id_nilai ORDER BY version_no DESC) = 1
 STUDENT_TERM_SNAPSHOT = f"""
 SELECT id_mhs, id_ta, count(*) AS courses, sum({_CREDITS})::BIGINT AS credits_taken,
        {_CREDITS_PASSED} AS credits_passed, {_WEIGHTED_POINTS} AS term_gpa,
-       sum({_CREDITS_PASSED}) OVER (PARTITION BY id_mhs ORDER BY tahun_mulai, semester, id_ta)::BIGINT AS credits_to_date
+       sum({_CREDITS_PASSED}) OVER (PARTITION BY id_mhs ORDER BY tahun_mulai, semester, id_ta)::BIGINT
+           AS credits_to_date
 FROM {_COURSES_TAKEN} LEFT JOIN mata_kuliah USING (id_mk) GROUP BY id_mhs, id_ta, tahun_mulai, semester
 """
 
@@ -89,7 +90,8 @@ GROUP BY id_mhs, id_mk HAVING arg_min(points, n) < 1
 
 STUDY_BREAKS = f"""
 WITH regular AS (
-    SELECT id_ta, row_number() OVER (ORDER BY tahun_mulai, semester, id_ta) AS n FROM tahun_akademik WHERE semester IN (1, 2)
+    SELECT id_ta, row_number() OVER (ORDER BY tahun_mulai, semester, id_ta) AS n
+    FROM tahun_akademik WHERE semester IN (1, 2)
 ),
 attended AS (
     SELECT *, n - row_number() OVER (PARTITION BY id_mhs ORDER BY n) AS run
@@ -140,7 +142,8 @@ GROUP BY ALL
 """
 
 FEEDER_SCHOOL_RESULTS = f"""
-SELECT school_name, {SCHOOL_RATING} AS akreditasi, count(*) AS students, count(*) FILTER (status = 'lulus') AS graduated,
+SELECT school_name, {SCHOOL_RATING} AS akreditasi, count(*) AS students,
+       count(*) FILTER (status = 'lulus') AS graduated,
        count(*) FILTER (status = 'do') AS dropped_out, avg(gpa) AS mean_gpa
 FROM (SELECT id_mhs, {stripped("nama_sma_asal")} AS school_name, {_STATUS} AS status FROM mahasiswa)
 LEFT JOIN {LATEST_GPA} USING (id_mhs) LEFT JOIN {SCHOOLS} ON school = school_name

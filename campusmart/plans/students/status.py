@@ -37,7 +37,8 @@ def monthly_headcount(states: DataFrame, first: date, last: date) -> DataFrame:
         fold("status_mhs").alias("status"),
     )
     counted = summarize(periods, periods.columns, students=F.count("*"))
-    dated = counted.withColumn("snapshot_date", F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))))
+    months = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
+    dated = counted.withColumn("snapshot_date", F.explode(months))
     day = F.col("snapshot_date")
     standing = dated.where((F.isnull("since") | (F.col("since") <= day)) & (F.isnull("until") | (day < F.col("until"))))
     return summarize(standing, ["snapshot_date", "id_prodi", "status"], students=F.sum("students"))

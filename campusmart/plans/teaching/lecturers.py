@@ -34,7 +34,7 @@ def workload(enrollments: DataFrame, lecturers: DataFrame, courses: DataFrame) -
     """
     taught = approved(enrollments)
     classes = with_credits(distinct_per_group(taught, [*_LECTURER_TERM, "id_mk"], "id_mhs", "seats"), courses)
-    loads = summarize(classes, _LECTURER_TERM, courses=F.count("*"), student_credits=F.sum(F.col("seats") * F.col("sks")))
+    loads = summarize(classes, _LECTURER_TERM, courses=F.count("*"), student_credits=F.sum(F.expr("seats * sks")))
     loads = loads.join(distinct_per_group(taught, _LECTURER_TERM, "id_mhs", "students"), _LECTURER_TERM)
     loads = save(join_many_to_one(loads, lecturers.select("id_dosen", "id_prodi"), "id_dosen"), "loads").rows
     medians = summarize(loads, ["id_prodi", "id_ta"], program_median=F.median("student_credits"))

@@ -5,7 +5,9 @@ from campusmart.plans.sql import APPROVED, FINAL_GRADES
 GRADING_BACKLOG = f"""
 SELECT id_dosen, id_ta, count(*) AS enrollments, count(*) FILTER (waits) AS unmarked,
        count(DISTINCT id_mhs) FILTER (waits) AS students_waiting, min(tanggal_krs) FILTER (waits) AS oldest_filed
-FROM (SELECT *, id_krs NOT IN (SELECT id_krs FROM nilai_mahasiswa WHERE bobot_nilai IS NOT NULL) AS waits FROM {APPROVED})
+FROM (
+    SELECT *, id_krs NOT IN (SELECT id_krs FROM nilai_mahasiswa WHERE bobot_nilai IS NOT NULL) AS waits FROM {APPROVED}
+)
 GROUP BY id_dosen, id_ta HAVING unmarked > 0
 """
 
@@ -31,7 +33,8 @@ WHERE peers > 0 GROUP BY id_dosen
 """
 
 HARDEST_COURSES = f"""
-SELECT id_prodi, row_number() OVER (PARTITION BY id_prodi ORDER BY failed / graded DESC, graded DESC, id_mk)::INT AS place,
+SELECT id_prodi,
+       row_number() OVER (PARTITION BY id_prodi ORDER BY failed / graded DESC, graded DESC, id_mk)::INT AS place,
        id_mk, graded, failed, failed / graded AS fail_rate
 FROM (
     SELECT id_prodi, id_mk, count(bobot_nilai) AS graded, count(*) FILTER (bobot_nilai < 1) AS failed
@@ -75,13 +78,15 @@ ENROLLMENT_ROLLUP = """
 SELECT (3 - grouping(id_fakultas) - grouping(id_prodi) - grouping(tahun_mulai))::INT AS depth, id_fakultas, id_prodi,
        tahun_mulai AS tahun_akademik, count(*) AS enrollments, count(*) FILTER (status_krs = 'Dibatalkan') AS cancelled,
        sum(coalesce(sks, 3))::BIGINT AS credits, count(DISTINCT id_mhs) AS students
-FROM krs LEFT JOIN mata_kuliah USING (id_mk) LEFT JOIN program_studi USING (id_prodi) LEFT JOIN tahun_akademik USING (id_ta)
+FROM krs LEFT JOIN mata_kuliah USING (id_mk) LEFT JOIN program_studi USING (id_prodi)
+LEFT JOIN tahun_akademik USING (id_ta)
 GROUP BY ROLLUP (id_fakultas, id_prodi, tahun_mulai) HAVING count(*) > 0
 """
 
 COURSE_BUNDLES = f"""
 WITH items AS (SELECT DISTINCT id_mhs, id_ta, id_mk FROM {APPROVED}),
-singles AS (SELECT id_mk, count(*) / (SELECT count(DISTINCT (id_mhs, id_ta)) FROM items) AS share FROM items GROUP BY 1),
+everything AS (SELECT count(DISTINCT (id_mhs, id_ta)) FROM items),
+singles AS (SELECT id_mk, count(*) / (FROM everything) AS share FROM items GROUP BY 1),
 pairs AS (
     SELECT id_mhs, id_ta, a.id_mk AS course_1, b.id_mk AS course_2
     FROM items a JOIN items b USING (id_mhs, id_ta) WHERE a.id_mk < b.id_mk
@@ -92,7 +97,7 @@ bundles AS (
     FROM pairs JOIN items USING (id_mhs, id_ta) WHERE course_2 < id_mk GROUP BY 1, 2, 3
 )
 SELECT bundles.*,
-       baskets / (SELECT count(DISTINCT (id_mhs, id_ta)) FROM items) / (a.share * b.share * coalesce(c.share, 1)) AS lift
+       baskets / (FROM everything) / (a.share * b.share * coalesce(c.share, 1)) AS lift
 FROM bundles JOIN singles a ON a.id_mk = course_1 JOIN singles b ON b.id_mk = course_2
 LEFT JOIN singles c ON c.id_mk = course_3 WHERE baskets >= 20
 """
@@ -109,6 +114,7 @@ lowest (class, group_id) USING KEY (class) AS (
 grouped AS (SELECT * FROM seats JOIN lowest USING (class))
 SELECT DISTINCT id_ta, id_mk, id_dosen, group_id, group_classes, group_students
 FROM grouped JOIN (
-    SELECT group_id, count(DISTINCT class) AS group_classes, count(DISTINCT id_mhs) AS group_students FROM grouped GROUP BY 1
+    SELECT group_id, count(DISTINCT class) AS group_classes, count(DISTINCT id_mhs) AS group_students
+    FROM grouped GROUP BY 1
 ) USING (group_id)
 """

@@ -31,7 +31,8 @@ def dim_term(terms: DataFrame) -> DataFrame:
 
 def dim_program(programs: DataFrame, faculties: DataFrame) -> DataFrame:
     """Programmes with their faculty, and their rating without its padding."""
-    unpadded = denormalize(programs, faculties, "id_fakultas").withColumn("akreditasi_prodi", F.rtrim("akreditasi_prodi"))
+    with_faculty = denormalize(programs, faculties, "id_fakultas")
+    unpadded = with_faculty.withColumn("akreditasi_prodi", F.rtrim("akreditasi_prodi"))
     rated = fill_defaults(unpadded, {"akreditasi_prodi": DEFAULT_PROGRAM_RATING})
     return _offer(rated, "dim_prodi", id_prodi="id_prodi_sumber")
 
@@ -100,9 +101,9 @@ def offered_rows(name: str, extract: Extract, star: Star) -> DataFrame:
 
 
 def member_ids(name: str, extract: FullExtract) -> DataFrame:
-    """The same members that ``offered_rows`` gives, with their load date but without attributes, and so without joins."""
+    """The members that ``offered_rows`` gives, with their load date but without attributes, and so without joins."""
     master = extract.sources[MASTER_TABLES[name]]
-    return master.select(F.col(master.columns[0]).alias(DIMENSIONS[name].key), F.lit(extract.load_date).alias(LOAD_DATE))
+    return master.select(master.columns[0], F.lit(extract.load_date)).toDF(DIMENSIONS[name].key, LOAD_DATE)
 
 
 def _with_program_key(members: DataFrame, dim_prodi: DataFrame, missing: int | None) -> DataFrame:

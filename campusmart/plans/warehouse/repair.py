@@ -38,7 +38,9 @@ def find_stand_in_keys(fact: DataFrame, sources: Sources, star: Star) -> DataFra
     """One row per fact row and key that stands in for a missing member, with the key it should have now."""
     on_fallback = fact.where(F.lit(FALLBACK_KEY).isin(*map(F.col, REPAIRABLE)))
     traced = on_fallback.join(sources["krs"], F.col("id_krs") == F.col("id_krs_sumber"))
-    ids = {key: F.when(F.col(key) == FALLBACK_KEY, F.col(MASTER_KEYS[master])) for key, (_, master) in REPAIRABLE.items()}
+    ids = {
+        key: F.when(F.col(key) == FALLBACK_KEY, F.col(MASTER_KEYS[master])) for key, (_, master) in REPAIRABLE.items()
+    }
     suspects = traced.withColumns(ids).unpivot("id_krs_sumber", list(REPAIRABLE), *_MEMBER).dropna()
 
     owners, members = [], []

@@ -13,7 +13,9 @@ def _first_and_last(table: str, key: str, columns: str) -> str:
     )"""
 
 
-_PROGRAMS = _first_and_last("program_studi", "id_prodi", "kode_prodi, nama_prodi, jenjang, id_fakultas, akreditasi_prodi")
+_PROGRAMS = _first_and_last(
+    "program_studi", "id_prodi", "kode_prodi, nama_prodi, jenjang, id_fakultas, akreditasi_prodi"
+)
 _TERMS = _first_and_last("tahun_akademik", "id_ta", "kode_ta, tahun_mulai, semester")
 _COURSES = _first_and_last("mata_kuliah", "id_mk", "kode_mk, nama_mk, sks, semester_ke, id_prodi, jenis_mk")
 _LECTURERS = _first_and_last(

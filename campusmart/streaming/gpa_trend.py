@@ -58,7 +58,8 @@ class GpaTrendFeed:
             ipk_max=F.max(gpa).cast("double"),
         )
         counted = self._counted.read().withColumn("jumlah_mahasiswa", F.lit(0))
-        changes = save(join_many_to_one(per_student, counted, _COUNTED.names, "left").fillna({"jumlah_mahasiswa": 1}), "gpa-batch")
+        flagged = join_many_to_one(per_student, counted, _COUNTED.names, "left").fillna({"jumlah_mahasiswa": 1})
+        changes = save(flagged, "gpa-batch")
 
         totals = summarize(
             self._kpi.read().unionByName(changes.rows, allowMissingColumns=True),
@@ -77,7 +78,8 @@ class GpaTrendFeed:
 
     @property
     def _kpi(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{GPA_TREND.name}", schema(GPA_TREND.columns, gpa_units=LONG, gpas=LONG))
+        columns = schema(GPA_TREND.columns, gpa_units=LONG, gpas=LONG)
+        return StoredTable(self.spark, f"{self.folder}/{GPA_TREND.name}", columns)
 
     @property
     def _counted(self) -> StoredTable:

@@ -32,7 +32,8 @@ class GradeTurnaroundFeed:
 
     def start(self, enrollments: DataFrame, grades: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the feed. Both streams advance together, under one saved progress."""
-        both = enrollments.select(_ENROLLMENTS.names).unionByName(grades.select(_WAITING.names), allowMissingColumns=True)
+        filed, entered = enrollments.select(_ENROLLMENTS.names), grades.select(_WAITING.names)
+        both = filed.unionByName(entered, allowMissingColumns=True)
         return feeds.start(feeds.for_each_batch(both, self._match_batch), self.folder, every)
 
     def match(self, enrollments: DataFrame, grades: DataFrame, label: str) -> None:
@@ -45,7 +46,8 @@ class GradeTurnaroundFeed:
         looked_up = save(open_grades.join(known.read(), "id_krs", "left"), "turnaround-batch").rows
 
         timed = looked_up.withColumn("days_to_grade", F.datediff("tgl_input", "tanggal_krs"))
-        self._table("matches", _MATCHES).append_rows(timed.where(F.col("days_to_grade").between(0, self.max_days)), label)
+        in_time = timed.where(F.col("days_to_grade").between(0, self.max_days))
+        self._table("matches", _MATCHES).append_rows(in_time, label)
         waiting.full_refresh(looked_up.where(F.isnull("tanggal_krs")), label, allow_empty=True)
 
     def result(self) -> DataFrame:

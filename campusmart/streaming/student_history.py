@@ -42,8 +42,9 @@ class StudentHistoryFeed:
         if not self._states.has_label(label):
             return
         touched = arrived.select("id_mhs").distinct()
-        reworked = self._versions(*(rows.join(touched, "id_mhs", "left_semi") for rows in (students, self._states.read())))
-        self._history.full_refresh(self._history.read().join(touched, "id_mhs", "left_anti").unionByName(reworked), label)
+        theirs = (rows.join(touched, "id_mhs", "left_semi") for rows in (students, self._states.read()))
+        untouched = self._history.read().join(touched, "id_mhs", "left_anti")
+        self._history.full_refresh(untouched.unionByName(self._versions(*theirs)), label)
 
     def result(self) -> DataFrame:
         """The history after all finished batches."""

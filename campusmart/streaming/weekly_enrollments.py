@@ -48,7 +48,8 @@ class WeeklyEnrollmentsFeed:
 
     def start(self, enrollments: DataFrame, courses: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the feed."""
-        writer = feeds.for_each_batch(first_submissions(enrollments), lambda batch, label: self.add(batch, courses, label))
+        submissions = first_submissions(enrollments)
+        writer = feeds.for_each_batch(submissions, lambda batch, label: self.add(batch, courses, label))
         with temporary_settings(enrollments.sparkSession, _STATE_ON_DISK):
             return feeds.start(writer.outputMode("update"), self.folder, every)
 

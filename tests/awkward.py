@@ -17,7 +17,7 @@ ODD_TEXTS = [
     "line\nbreak\r\nand\rmore",
     "<a & b> _x000D_",
     "澄嵐 🎓 é",
-    "　padded\xa0",
+    "\u3000padded\xa0",
     "x" * 3000,
     "VALUES (1, 2);",
     "#007",
@@ -49,7 +49,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         return first + timedelta(rng.randrange(days))
 
     def mark(top: int, places: int) -> Decimal | None:
-        units = pick([0, -5, top * 10**places, top * 10**places + 1]) if rng.random() < 0.2 else rng.randrange(top * 10**places)
+        most = top * 10**places
+        units = pick([0, -5, most, most + 1]) if rng.random() < 0.2 else rng.randrange(most)
         return maybe(Decimal(units).scaleb(-places))
 
     def school() -> str | None:
@@ -168,7 +169,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     lists = [("fakultas", "F1", "Teknik"), ("fakultas", "11", "Hukum")]
     lists += [("provinsi", code, pick(["Barat", "Timur, Jauh", "Utara", "Selatan"])) for code in province_codes]
     return {
-        "referensi": [dict(zip(("id_ref", "jenis", "kode", "nama"), (n, *row))) for n, row in enumerate(lists, start=1)],
+        "referensi": [
+            {"id_ref": number, "jenis": kind, "kode": code, "nama": name}
+            for number, (kind, code, name) in enumerate(lists, start=1)
+        ],
         "program_studi": [program(member) for member in programs[:-2]],
         "tahun_akademik": [term(member) for member in terms[:-3]],
         "ump_provinsi": [{"no_baris": n} | wage(code) for n, code in enumerate([8, 11, 102, 9, 11, None, 404, 102])],

@@ -44,6 +44,7 @@ def test_planted_violations_are_counted(frame):
     assert tuples(constraints.audit_unique(rows, "t", ["id"])) == [("t", "id", "unique", 1, 2)]
     assert tuples(constraints.audit_unique(rows, "t", ["id", "code"])) == [("t", "id,code", "unique", 1, 1)]
     assert tuples(constraints.audit_not_null(rows, "t", ["code"])) == [("t", "code", "not_null", 6, 2)]
-    assert tuples(constraints.audit_foreign_keys(rows, "t", "id", frame("p int", (7,)))) == [("t", "id", "foreign_key", 3, 1)]
+    orphans = constraints.audit_foreign_keys(rows, "t", "id", frame("p int", (7,)))
+    assert tuples(orphans) == [("t", "id", "foreign_key", 3, 1)]
     limits = constraints.audit_types(rows, "t", {"code": 3, "id": (1, 6)})
     assert tuples(limits) == [("t", "code", "length", 0), ("t", "id", "range", 1)]

@@ -23,15 +23,11 @@ def run(command: str, *more: str) -> None:
     main([*command.split(), *more])
 
 
-def text_types(rows) -> str:
-    return ", ".join(f"{name} VARCHAR(8000)" for name, kind in rows.dtypes if kind == "string")
-
-
 def test_from_database_and_files_to_reports(spark, database, tmp_path):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     sources = Sources(spark, folder)
     for name in DATABASE_TABLES:
-        append_to_database(sources[name], database, name, text_types(sources[name]))
+        append_to_database(sources[name], database, name)
     write_csv(sources["ump_provinsi"].orderBy("no_baris").drop("no_baris"), f"{tmp_path}/wages")
     schools = [row[1:] for row in tuples(sources["akreditasi_sma"], "no_baris", "nama_sekolah", "akreditasi")]
     write_workbook(tmp_path / "schools.xlsx", inline_rows(["Nama Sekolah", "Akreditasi"], *schools))
@@ -75,7 +71,7 @@ def test_sql_over_the_warehouse_is_exported(spark, warehouse, tmp_path):
 
 def test_a_fact_reaches_the_database_with_all_columns(spark, warehouse, database):
     fact = warehouse["fact_pendaftaran"]
-    append_to_database(fact.limit(1), database, "fact_pendaftaran", text_types(fact))
+    append_to_database(fact.limit(1), database, "fact_pendaftaran", "jalur_masuk VARCHAR(30)")
     run(f"refresh-database --warehouse {warehouse.folder} --url {database.url} --tables fact_pendaftaran")
     assert tuples(read_jdbc(spark, database, "fact_pendaftaran")) == tuples(fact)
 
@@ -83,7 +79,8 @@ def test_a_fact_reaches_the_database_with_all_columns(spark, warehouse, database
 def test_a_query_stores_its_result(spark, awkward_dir, tmp_path):
     run(f"query append_grade_batches --source {awkward_dir} --output {tmp_path}")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 3
-    assert tuples(spark.read.parquet(f"{tmp_path}/work").drop("version")) == tuples(Sources(spark, awkward_dir)["nilai_mahasiswa"])
+    appended = spark.read.parquet(f"{tmp_path}/work").drop("version")
+    assert tuples(appended) == tuples(Sources(spark, awkward_dir)["nilai_mahasiswa"])
 
 
 def test_a_feed_catches_up_and_stops(spark, awkward_dir, tmp_path):

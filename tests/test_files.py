@@ -18,7 +18,7 @@ from tests.support import csv_lines, tuples
 from tests.workbooks import inline_rows, write_workbook
 
 SPARK_ERROR = PySparkException, Py4JJavaError
-PIECES = ["a", '"', "'", ",", "\\", " ", "\t", "#", "\0", "﻿", " ", "NULL", "true", "::", ");", "VALUES (", "🎓"]
+PIECES = ["a", '"', "'", ",", "\\", " ", "\t", "#", "\0", "\ufeff", "\u2028", "NULL", "true", "::", ");", "VALUES (", "🎓"]
 
 
 def odd_rows(pieces: list[str]) -> list[tuple]:
@@ -36,7 +36,7 @@ def test_csv_round_trip_keeps_any_text(spark, frame, tmp_path):
 
 
 def test_csv_from_other_tools(spark, tmp_path):
-    (tmp_path / "t.csv").write_bytes('﻿name,active,since\r\n"Ana, M.Sc.",True,2011-02-10\r\n'.encode())
+    (tmp_path / "t.csv").write_bytes('\ufeffname,active,since\r\n"Ana, M.Sc.",True,2011-02-10\r\n'.encode())
     rows = read_csv(spark, f"{tmp_path}/t.csv", schema(name=TEXT, active=BOOLEAN, since=DATE))
     assert tuples(rows) == [("Ana, M.Sc.", True, date(2011, 2, 10))]
 
@@ -88,7 +88,8 @@ def test_dump_round_trip_keeps_any_text(spark, frame, tmp_path):
         return "NULL" if text is None else "'" + text.replace("'", "''") + "'"
 
     columns, rows = schema(a=TEXT, id=LONG, b=TEXT), odd_rows(PIECES)
-    dump = write_dump(tmp_path, *(f"INSERT INTO public.t VALUES ({literal(a)}, {n}, {literal(b)});" for a, n, b in rows))
+    lines = (f"INSERT INTO public.t VALUES ({literal(a)}, {number}, {literal(b)});" for a, number, b in rows)
+    dump = write_dump(tmp_path, *lines)
     assert tuples(read_insert_dump(spark, dump, "t", columns)) == tuples(frame(columns, *rows))
 
 
@@ -110,10 +111,13 @@ def test_dump_values_casts_and_column_lists(spark, tmp_path):
     assert tuples(tables["t"].read()) == expected
 
 
-@pytest.mark.parametrize("values", ["(1);", "(1, 'a', 2);", "(1, 'cut off", "(1, 'a', 'cut off", "(1, 'a'), (2, 'b');", "('x', 'a');"])
+@pytest.mark.parametrize(
+    "values", ["(1);", "(1, 'a', 2);", "(1, 'cut off", "(1, 'a', 'cut off", "(1, 'a'), (2, 'b');", "('x', 'a');"]
+)
 def test_an_unreadable_insert_fails(spark, tmp_path, values):
     with pytest.raises(SPARK_ERROR):
-        read_insert_dump(spark, write_dump(tmp_path, f"INSERT INTO t VALUES {values}"), "t", schema(a=INT, b=TEXT)).collect()
+        dump = write_dump(tmp_path, f"INSERT INTO t VALUES {values}")
+        read_insert_dump(spark, dump, "t", schema(a=INT, b=TEXT)).collect()
 
 
 def test_a_missing_dump_is_named(spark, tmp_path):

@@ -25,8 +25,8 @@ def evaluate(spark):
 
 
 def test_strip_removes_only_outer_unicode_white_space(evaluate):
-    cases = "\t\xa0 a  b　\r\n", " \n", "​a", None
-    assert evaluate(text.strip, *cases) == ["a  b", "", "​a", None]
+    cases = "\t\xa0 a  b\u3000\r\n", " \n", "\u200ba", None
+    assert evaluate(text.strip, *cases) == ["a  b", "", "\u200ba", None]
 
 
 def test_strip_handles_long_inner_runs(evaluate):

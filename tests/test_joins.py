@@ -21,7 +21,8 @@ def test_lookup_chain_defaults_a_miss_at_either_hop(frame):
 
 
 def test_lookup_by_name_takes_the_last_listing_even_if_it_is_null(frame):
-    table = frame("name string, rating string, line int", ("One", "A", 1), ("\tOne ", "B", 2), ("Two", None, 3), (None, "C", 4))
+    listings = ("One", "A", 1), ("\tOne ", "B", 2), ("Two", None, 3), (None, "C", 4)
+    table = frame("name string, rating string, line int", *listings)
     rows = frame("name string", (" One",), ("Two",), ("one",), (None,))
     found = joins.lookup_by_name(rows, table, "name", "rating", "none", order_by="line")
     assert tuples(found) == [(None, "none"), ("One", "B"), ("Two", None), ("one", "none")]
@@ -50,7 +51,8 @@ def test_as_of_periods_are_half_open(frame):
     change = date(2026, 3, 1)
     versions = frame("k long, version int, since date, until date", (1, 1, None, change), (1, 2, change, None))
     rows = frame("k long, day date", (1, date(2026, 2, 28)), (1, change), (2, change))
-    assert tuples(joins.join_as_of(rows, versions, "k", "day", "since", "until"), "k", "version") == [(1, 1), (1, 2), (2, None)]
+    dated = joins.join_as_of(rows, versions, "k", "day", "since", "until")
+    assert tuples(dated, "k", "version") == [(1, 1), (1, 2), (2, None)]
 
 
 def test_reindex_fills_absent_and_drops_unlisted_categories(frame):

@@ -66,7 +66,7 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, folder):
     scores = truth(folder, f"SELECT id_prodi, id_ta, nilai_angka FROM {sql.SCORES} JOIN mata_kuliah USING (id_mk)")
     groups = {key: group.to_numpy() for key, group in scores.groupby(["id_prodi", "id_ta"]).nilai_angka}
     estimated = queries.approx_score_quantiles(spark, folder).collect()
-    assert {(row.id_prodi, row.id_ta): row.scores for row in estimated} == {key: len(group) for key, group in groups.items()}
+    assert {row[:2]: row.scores for row in estimated} == {key: len(group) for key, group in groups.items()}
     for program, term, n, *quantiles in estimated:
         for share, quantile in zip((0.1, 0.5, 0.9), quantiles, strict=True):
             below, up_to = (groups[program, term] < quantile).sum(), (groups[program, term] <= quantile).sum()
@@ -203,7 +203,8 @@ def test_predicted_scores_match_a_baseline_on_later_grades(spark, sample_dir):
     assert predicted.predicted_score.between(0, 100).all()
     both = held_out.merge(predicted)
     assert len(both) >= 1_000
-    assert np.linalg.norm(both.predicted_score - both.nilai_angka) <= 1.05 * np.linalg.norm(both.baseline - both.nilai_angka)
+    error, baseline_error = (np.linalg.norm(both[name] - both.nilai_angka) for name in ("predicted_score", "baseline"))
+    assert error <= 1.05 * baseline_error
 
 
 def test_dropout_risk_ranks_as_well_as_first_term_scores(spark, sample_dir):
@@ -226,7 +227,8 @@ def test_dropout_risk_ranks_as_well_as_first_term_scores(spark, sample_dir):
 def test_the_forecast_beats_last_year(spark, sample_dir):
     demand = truth(
         sample_dir,
-        f"""SELECT id_mk, count(*) FILTER (tahun_mulai = 2024) AS last_demand, count(*) FILTER (tahun_mulai = 2025) AS actual_demand
+        f"""SELECT id_mk, count(*) FILTER (tahun_mulai = 2024) AS last_demand,
+                   count(*) FILTER (tahun_mulai = 2025) AS actual_demand
             FROM mata_kuliah LEFT JOIN ({sql.APPROVED} JOIN tahun_akademik USING (id_ta)) USING (id_mk) GROUP BY 1""",
     )
     both = queries.forecast_course_demand(spark, sample_dir).toPandas().merge(demand)

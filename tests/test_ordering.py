@@ -21,7 +21,7 @@ def small_ranges(monkeypatch):
 def test_numbering_follows_a_composite_key_across_ranges(frame, small_ranges):
     rng = random.Random(1)
     ids = [-(2**63), 2**63 - 1, *range(2**62, 2**62 + 300), *rng.sample(range(-500, 500), 200)]
-    keys = [(rng.choice(["", "b", "Z", "é", "🎓", "￿"]), row_id) for row_id in ids]
+    keys = [(rng.choice(["", "b", "Z", "é", "🎓", "\uffff"]), row_id) for row_id in ids]
     numbered = ordering.number_rows(frame("a string, b long", *keys).repartition(5), ["a", "b"], "n")
     assert tuples(numbered) == [(*key, n) for n, key in enumerate(sorted(keys), start=1)]
 
@@ -49,7 +49,8 @@ def test_numbering_rejects_bad_keys(frame, ids, message):
 
 def test_running_sums_carry_over_between_ranges(frame, small_ranges):
     rng = random.Random(2)
-    rows = [(rng.choice([1, 1, 2, 3]), rng.randrange(3), row_id, rng.randint(-5, 9)) for row_id in rng.sample(range(9999), 500)]
+    ids = rng.sample(range(9999), 500)
+    rows = [(rng.choice([1, 1, 2, 3]), rng.randrange(3), row_id, rng.randint(-5, 9)) for row_id in ids]
     table = frame("a int, b int, id long, v long", *rows)
     ranges = ordering.KeyRanges.balanced(table, ["id"])
     sums = ordering.running_sums(table, ["a", "b", "id"], ranges, ["v"], {"inner": ["a", "b"], "outer": ["a"]})

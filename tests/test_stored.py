@@ -40,7 +40,8 @@ def test_refresh_replaces_unless_it_is_empty_or_fails(spark, tmp_path, rows):
 
 def test_a_label_is_written_once(spark, tmp_path, rows):
     table = StoredTable(spark, str(tmp_path), COLUMNS)
-    assert [table.append_rows(rows((n, 0)), label) for n, label in enumerate(["a.1", "a.1", "a.2", None, None])] == [1, 0, 1, 1, 1]
+    labels = ["a.1", "a.1", "a.2", None, None]
+    assert [table.append_rows(rows((number, 0)), label) for number, label in enumerate(labels)] == [1, 0, 1, 1, 1]
     assert tuples(table.read(), "id") == [(0,), (2,), (3,), (4,)]
 
 

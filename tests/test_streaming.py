@@ -102,7 +102,8 @@ def test_weekly_feed_counts_each_submission_once(spark, sources, arrivals, run_w
     programs = dict(tuples(sources["mata_kuliah"], "id_mk", "id_prodi"))
     submissions = set(sources["krs"].drop("id_krs").collect())
     expected = Counter(
-        (row.tanggal_krs - timedelta(row.tanggal_krs.weekday()), row.id_ta, programs.get(row.id_mk)) for row in submissions
+        (row.tanggal_krs - timedelta(row.tanggal_krs.weekday()), row.id_ta, programs.get(row.id_mk))
+        for row in submissions
     )
     assert len(submissions) < sources["krs"].count()
     assert {row[:3]: row.submissions for row in feed.result().collect()} == expected

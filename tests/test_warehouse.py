@@ -80,22 +80,31 @@ def test_a_failed_run_leaves_whole_tables_and_resumes(warehouse, sources, monkey
     assert files(warehouse) == finished
 
 
-def test_repaired_keys_equal_those_of_a_reload(warehouse, sources):
-    keys = "id_krs_sumber, sk_waktu, sk_mahasiswa, sk_mk, sk_dosen, sk_prodi"
+def test_a_repair_rekeys_late_members_and_nothing_else(warehouse, sources):
     measures = "id_krs_sumber", "sks_diambil", "status_krs", "jumlah_krs", "tgl_load"
     before = tuples(warehouse["fact_krs"], *measures)
-    counted = sum(students for (students,) in tuples(gpa_by_school(warehouse), "jumlah_mahasiswa"))
-
     build_warehouse(ChangeExtracts(sources), warehouse, RUN_TIME, DIMENSIONS)
-    assert sum(students for (students,) in tuples(gpa_by_school(warehouse), "jumlah_mahasiswa")) < counted
-
     assert repair_enrollment_keys(sources, warehouse).where("repaired").count() > 0
-    repaired = warehouse["fact_krs"]
-    assert_matches_sql(repaired.select(keys.split(", ")), f"{sql.AFTER_ALL_LOADS} SELECT {keys} FROM fact_krs", sources.folder)
-    assert tuples(repaired, *measures) == before
+
+    # The keys of a reload, except that students who were known all along stay on their first version.
+    expected = f"""{sql.AFTER_ALL_LOADS}
+        SELECT id_krs_sumber, sk_waktu, coalesce(first_key, sk_mahasiswa) AS sk_mahasiswa, sk_mk, sk_dosen, sk_prodi
+        FROM fact_krs JOIN krs ON id_krs = id_krs_sumber
+        LEFT JOIN (SELECT id_mhs, row_number() OVER (ORDER BY id_mhs) AS first_key FROM mahasiswa) USING (id_mhs)"""
+    assert_matches_sql(warehouse["fact_krs"].drop(*measures[1:]), expected, sources.folder)
+    assert tuples(warehouse["fact_krs"], *measures) == before
     assert repair_enrollment_keys(sources, warehouse).where("repaired").count() == 0
 
 
+def test_kpi_4_loses_students_whose_facts_point_at_a_closed_version(warehouse, sources):
+    def students_counted() -> int:
+        return sum(students for (students,) in tuples(gpa_by_school(warehouse), "jumlah_mahasiswa"))
+
+    before = students_counted()
+    build_warehouse(ChangeExtracts(sources), warehouse, RUN_TIME, ["dim_mahasiswa"])
+    assert students_counted() < before
+
+
 def test_a_new_star_export_replaces_the_old_one(warehouse, tmp_path):
     for _ in range(2):
         exported = export_wide_grades(warehouse, f"{tmp_path}/star")
