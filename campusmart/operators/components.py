@@ -15,6 +15,9 @@ from campusmart.operators.aggregates import summarize
 from campusmart.operators.joins import join_many_to_one, lookup
 from campusmart.sources.scratch import save
 
+# Under one hash the best leader keeps spreading, which finishes stars at once; a fresh one keeps chains shrinking.
+_PASSES_PER_HASH = 4
+
 
 def links_by_shared_value(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
     """Links (``a``, ``b``) that connect all nodes with equal ``shared`` values: each to the least, not all pairs."""
@@ -28,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes = []
     remaining = save(_simplified(links), "links")
     while remaining.row_count or not passes:
-        leaders = _leaders(remaining.rows, seed=len(passes))
+        leaders = _leaders(remaining.rows, seed=len(passes) // _PASSES_PER_HASH)
         passes.append(leaders)
         contracted = remaining.rows
         for end in ("a", "b"):

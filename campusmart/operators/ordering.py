@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
 from math import ceil
-from operator import and_, or_
+from operator import or_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -104,35 +104,29 @@ def duplicate_key_error(keys: Sequence[str]) -> Column:
 
 
 def running_sums(
-    rows: DataFrame,
-    order_by: Sequence[str],
-    ranges: KeyRanges,
-    values: Sequence[str],
-    scopes: Mapping[str, Sequence[str]],
+    rows: DataFrame, order_by: Sequence[str], values: Sequence[str], scopes: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """Replace each non-null value by ``<scope>_<value>``, its sum over the scope's rows up to and including this one.
+    """Add ``<scope>_<value>``: each non-null value's sum over the scope's rows up to and including this one.
 
-    ``order_by`` lists non-null grouping columns and ends with a unique id, which ``ranges`` cuts. Each scope is a
-    leading part of the grouping columns. A task sums a group's rows of one range only; the totals of these blocks
-    are then carried forward, so a group may be of any size.
+    ``order_by`` is non-null and unique, and each scope is a leading part of it. The rows are shuffled once, into
+    ranges of equal size, so a group of any size is summed piecewise. They are read three times: save them first.
     """
-    *groups, row_id = order_by
-    block = [*groups, "_range"]
-    # Both uses below share this shuffle only if the join has no null filters of its own to push into one of them.
-    complete = rows.where(reduce(and_, map(F.isnotnull, groups)))
-    blocks = ranges.assign(complete, "_range").repartition(*block)
-
-    totals = blocks.groupBy(*block).agg(F.min(row_id).alias(row_id), *(F.sum(v).alias(v) for v in values))
-    carried = {}
+    ranges = KeyRanges.balanced(rows, order_by)
+    ranged = ranges.assign(rows, "_range")
+    at_a_bound = ranged.where(F.col(order_by[0]).isin([start[0] for start in ranges.starts]))
+    summed = ranged.repartitionById(len(ranges), "_range")
     for scope, keys in scopes.items():
-        earlier = Window.partitionBy(*keys).orderBy(*order_by[len(keys) :]).rowsBetween(Window.unboundedPreceding, -1)
-        carried |= {f"{scope}_{v}": F.coalesce(F.sum(v).over(earlier), F.lit(0)) for v in values}
-
-    so_far = Window.partitionBy(*block).orderBy(row_id).rowsBetween(Window.unboundedPreceding, 0)
-    inside = blocks.withColumns({v: F.sum(v).over(so_far) for v in values})
-    sums = {f"{scope}_{v}": F.col(f"{scope}_{v}") + F.col(v) for scope in scopes for v in values}
-    joined = inside.join(totals.withColumns(carried).select(*block, *carried), block)
-    return joined.withColumns(sums).drop("_range", *values)
+        piece = ["_range", *keys]
+        so_far = Window.partitionBy(*piece).orderBy(*order_by[len(keys) :]).rowsBetween(Window.unboundedPreceding, 0)
+        earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        carried = F.struct(*(F.sum(F.sum(value)).over(earlier_ranges).alias(value) for value in values))
+        pieces = at_a_bound.groupBy(*piece).agg(carried.alias("_carried"))
+
+        # Only a range's first group can have begun in an earlier one, so there is at most one such row per range.
+        continued = F.broadcast(pieces.where(F.col("_carried")[values[0]].isNotNull()))
+        sums = {f"{scope}_{v}": F.sum(v).over(so_far) + F.coalesce(F.col("_carried")[v], F.lit(0)) for v in values}
+        summed = summed.join(continued, piece, "left").withColumns(sums).drop("_carried")
+    return summed.drop("_range")
 
 
 def top_per_group(

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from campusmart.functions.academic import grade_scale
 from campusmart.functions.numbers import in_units, round_quotient
 from campusmart.operators.joins import lookup
-from campusmart.operators.ordering import KeyRanges, running_sums
+from campusmart.operators.ordering import running_sums
 from campusmart.plans.records import TERM_ORDER, graded, with_credits
+from campusmart.sources.scratch import save
 
 # Later than any real year, so that unknown terms come last.
 _UNKNOWN_YEAR = 2**31
@@ -32,7 +33,7 @@ def running_gpas(grades: DataFrame, enrollments: DataFrame, courses: DataFrame,
     weighted = graded(grades, dated).select(*order, points.alias("points"), "sks")
 
     scopes = {"term": order[:-1], "cumulative": order[:1]}
-    sums = running_sums(weighted, order, KeyRanges.balanced(grades, ["id_nilai"]), ["points", "sks"], scopes)
+    sums = running_sums(save(weighted, "weighted-grades").rows, order, ["points", "sks"], scopes)
     gpas = (
         round_quotient(F.col(f"{scope}_points"), F.greatest(f"{scope}_sks", F.lit(1)), 2).alias(f"{scope}_gpa")
         for scope in scopes

@@ -54,6 +54,7 @@ def find_stand_in_keys(fact: DataFrame, sources: Sources, star: Star) -> DataFra
         current = current_keys(star, dimension, "source_id", *brings)
         members.append(current.select(kind, "source_id", F.col(key).alias("new_key"), program.alias("new_program_key")))
 
+    # One member of each dimension owns the fallback key, so this broadcast holds at most four rows.
     stand_ins = new_members(suspects, F.broadcast(union_all(owners)), _MEMBER)
     return join_many_to_one(stand_ins, union_all(members), _MEMBER, "left").select(
         "id_krs_sumber",

@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop-compatible file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,9 +30,24 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a fresh name in ``parent``. That folder alone is removed when the application ends."""
+def _make_fresh_folder(spark: SparkSession, parent: str, prefix: str):
     file_system, location = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
     file_system.mkdirs(location)
+    return file_system, location
+
+
+def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a fresh name in ``parent``. That folder alone is removed when the application ends."""
+    file_system, location = _make_fresh_folder(spark, parent, prefix)
     file_system.deleteOnExit(location)
     return location.toString()
+
+
+@contextmanager
+def folder_for_block(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a folder with a fresh name in ``parent``. That folder alone is removed when the block ends."""
+    file_system, location = _make_fresh_folder(spark, parent, prefix)
+    try:
+        yield location.toString()
+    finally:
+        file_system.delete(location, True)

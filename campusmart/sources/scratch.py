@@ -6,7 +6,8 @@ executor, and Spark knows their true size when it chooses how to join them.
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +17,9 @@ from campusmart.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The subfolder that this process has made for itself in each shared folder.
+_own_folders: dict[str, str] = {}
+
 
 class Saved(NamedTuple):
     """Rows read back from the shared folder, with the figures that were taken while they were written."""
@@ -37,14 +41,12 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    return files.make_transient_folder(spark, parent, "campusmart")
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    parent = shared_folder(spark)
+    if parent not in _own_folders:
+        _own_folders[parent] = files.folder_until_exit(spark, parent, "campusmart")
+    return f"{_own_folders[parent]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def write_measured(
@@ -60,7 +62,17 @@ def write_measured(
 
 def save(rows: DataFrame, purpose: str, **totals: Column) -> Saved:
     """Compute the rows once, so that later steps read them instead of repeating their plan."""
+    return _save_in(scratch_folder(rows.sparkSession, purpose), rows, **totals)
+
+
+@contextmanager
+def saved_for_block(rows: DataFrame, purpose: str) -> Iterator[Saved]:
+    """Like ``save``, but the copy is given up when the block ends, so that a long-running job does not pile them up."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
+    with files.folder_for_block(spark, shared_folder(spark), purpose) as folder:
+        yield _save_in(f"{folder}/rows", rows)
+
+
+def _save_in(folder: str, rows: DataFrame, **totals: Column) -> Saved:
     row_count, measured = write_measured(rows, folder, **totals)
-    return Saved(spark.read.schema(rows.schema).parquet(folder), row_count, measured)
+    return Saved(rows.sparkSession.read.schema(rows.schema).parquet(folder), row_count, measured)

@@ -12,13 +12,24 @@ from campusmart.operators.joins import join_many_to_one, star_join
 from campusmart.plans.kpi.indicators import GPA_TREND, PERIOD, filter_grades
 from campusmart.plans.warehouse.facts import Facts, grade_rows
 from campusmart.schemas import INT, LONG, TEXT, schema
-from campusmart.sources.scratch import save
+from campusmart.sources.scratch import save, saved_for_block
 from campusmart.sources.stored import StoredTable
 from campusmart.streaming import feeds
 
 _COUNTED = schema(tahun_akademik=INT, label_semester=TEXT, periode_label=TEXT, sk_mahasiswa=LONG)
 
 
+def _combined(kpi: DataFrame, changes: DataFrame) -> DataFrame:
+    totals = summarize(
+        kpi.unionByName(changes, allowMissingColumns=True),
+        PERIOD,
+        **{name: F.sum(name) for name in ("gpa_units", "gpas", "jumlah_mahasiswa")},
+        ipk_min=F.min("ipk_min"),
+        ipk_max=F.max("ipk_max"),
+    )
+    return totals.withColumn("rata_rata_ipk", round_quotient(F.col("gpa_units"), F.col("gpas"), 3))
+
+
 @dataclass(frozen=True)
 class GpaTrendFeed:
     """The KPI table below ``folder``, which also carries the exact sums behind its means.
@@ -59,18 +70,9 @@ class GpaTrendFeed:
         )
         counted = self._counted.read().withColumn("jumlah_mahasiswa", F.lit(0))
         flagged = join_many_to_one(per_student, counted, _COUNTED.names, "left").fillna({"jumlah_mahasiswa": 1})
-        changes = save(flagged, "gpa-batch")
-
-        totals = summarize(
-            self._kpi.read().unionByName(changes.rows, allowMissingColumns=True),
-            PERIOD,
-            **{name: F.sum(name) for name in ("gpa_units", "gpas", "jumlah_mahasiswa")},
-            ipk_min=F.min("ipk_min"),
-            ipk_max=F.max("ipk_max"),
-        )
-        mean = round_quotient(F.col("gpa_units"), F.col("gpas"), 3)
-        self._kpi.full_refresh(totals.withColumn("rata_rata_ipk", mean), label)
-        self._counted.append_rows(changes.rows.where(F.col("jumlah_mahasiswa") == 1), label)
+        with saved_for_block(flagged, "gpa-batch") as changes:
+            self._kpi.full_refresh(_combined(self._kpi.read(), changes.rows), label)
+            self._counted.append_rows(changes.rows.where(F.col("jumlah_mahasiswa") == 1), label)
 
     def result(self) -> DataFrame:
         """The KPI over all finished batches."""

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from campusmart.schemas import DATE, INT, LONG, schema
-from campusmart.sources.scratch import save
+from campusmart.sources.scratch import saved_for_block
 from campusmart.sources.stored import StoredTable
 from campusmart.streaming import feeds
 
@@ -43,12 +43,11 @@ class GradeTurnaroundFeed:
             return
         known.append_rows(enrollments, label)
         open_grades = grades.select(_WAITING.names).unionByName(waiting.read())
-        looked_up = save(open_grades.join(known.read(), "id_krs", "left"), "turnaround-batch").rows
-
-        timed = looked_up.withColumn("days_to_grade", F.datediff("tgl_input", "tanggal_krs"))
-        in_time = timed.where(F.col("days_to_grade").between(0, self.max_days))
-        self._table("matches", _MATCHES).append_rows(in_time, label)
-        waiting.full_refresh(looked_up.where(F.isnull("tanggal_krs")), label, allow_empty=True)
+        with saved_for_block(open_grades.join(known.read(), "id_krs", "left"), "turnaround-batch") as looked_up:
+            timed = looked_up.rows.withColumn("days_to_grade", F.datediff("tgl_input", "tanggal_krs"))
+            in_time = timed.where(F.col("days_to_grade").between(0, self.max_days))
+            self._table("matches", _MATCHES).append_rows(in_time, label)
+            waiting.full_refresh(timed.where(F.isnull("tanggal_krs")), label, allow_empty=True)
 
     def result(self) -> DataFrame:
         """The matches of all finished batches."""

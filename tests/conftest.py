@@ -4,7 +4,11 @@ import os
 import shutil
 import uuid
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from campusmart.plans.warehouse.model import Warehouse
 from campusmart.plans.warehouse.queries import load_warehouse
@@ -53,7 +57,13 @@ def warehouse(spark, loaded_once, tmp_path) -> Warehouse:
 @pytest.fixture
 def frame(spark):
     """Builds a DataFrame from a schema and row tuples."""
-    return lambda schema, *rows: spark.createDataFrame(list(rows), schema)
+
+    def build(schema: StructType | str, *rows: tuple) -> DataFrame:
+        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+    return build
 
 
 @pytest.fixture

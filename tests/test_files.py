@@ -18,7 +18,8 @@ from tests.support import csv_lines, tuples
 from tests.workbooks import inline_rows, write_workbook
 
 SPARK_ERROR = PySparkException, Py4JJavaError
-PIECES = ["a", '"', "'", ",", "\\", " ", "\t", "#", "\0", "\ufeff", "\u2028", "NULL", "true", "::", ");", "VALUES (", "🎓"]
+PIECES = ["a", '"', "'", ",", "\\", " ", "\t", "#", "\0", "\ufeff", "\u2028", "🎓"]
+PIECES += ["NULL", "true", "::", ");", "VALUES ("]
 
 
 def odd_rows(pieces: list[str]) -> list[tuple]:

@@ -52,14 +52,13 @@ def test_running_sums_carry_over_between_ranges(frame, small_ranges):
     ids = rng.sample(range(9999), 500)
     rows = [(rng.choice([1, 1, 2, 3]), rng.randrange(3), row_id, rng.randint(-5, 9)) for row_id in ids]
     table = frame("a int, b int, id long, v long", *rows)
-    ranges = ordering.KeyRanges.balanced(table, ["id"])
-    sums = ordering.running_sums(table, ["a", "b", "id"], ranges, ["v"], {"inner": ["a", "b"], "outer": ["a"]})
+    sums = ordering.running_sums(table, ["a", "b", "id"], ["v"], {"inner": ["a", "b"], "outer": ["a"]})
 
     totals, expected = Counter(), []
     for a, b, row_id, value in sorted(rows):
         totals.update({a: value, (a, b): value})
         expected.append((a, b, row_id, totals[a, b], totals[a]))
-    assert len(ranges) == 8
+    assert sums.select(F.spark_partition_id()).distinct().count() == 8
     assert tuples(sums, "a", "b", "id", "inner_v", "outer_v") == expected
 
 

@@ -52,8 +52,8 @@ def test_no_product_join_forced_broadcast_or_python(cluster_like, awkward_dir, q
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python", final_plan(query(cluster_like, awkward_dir)))
 
 
-def test_running_gpa_joins_its_inputs_once(cluster_like, sample_dir):
-    assert len(re.findall(r"FileScan parquet \[id_nilai", final_plan(running_gpa(cluster_like, sample_dir)))) == 1
+def test_running_gpa_sorts_the_grades_once(cluster_like, sample_dir):
+    assert len(re.findall(r"Sort \[.*id_nilai", final_plan(running_gpa(cluster_like, sample_dir)))) == 1
 
 
 @pytest.mark.parametrize("query", [students.sample_students_per_cohort, teaching.hardest_courses])
