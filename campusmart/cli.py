@@ -14,6 +14,7 @@ from campusmart.plans.kpi import jobs
 from campusmart.plans.listing import library_queries
 from campusmart.plans.warehouse.extracts import ChangeExtracts, Extract, FullExtract
 from campusmart.plans.warehouse.facts import Facts
+from campusmart.plans.warehouse.integrity import audit_star
 from campusmart.plans.warehouse.load import FACT_STAGE, build_warehouse
 from campusmart.plans.warehouse.model import Warehouse
 from campusmart.plans.warehouse.repair import repair_enrollment_keys
@@ -56,6 +57,13 @@ def load(spark: SparkSession, options: Options) -> DataFrame:
     return warehouse.control_totals()
 
 
+def check(spark: SparkSession, options: Options) -> None:
+    """Check the keys of a stored warehouse, and fail with a list of the broken rules if there are any."""
+    broken = audit_star(Warehouse(spark, options.warehouse)).where("violations > 0").collect()
+    if broken:
+        raise SystemExit("\n".join(f"{table}.{column} breaks {rule} {n} times" for table, column, rule, n in broken))
+
+
 def repair(spark: SparkSession, options: Options) -> DataFrame:
     """Re-key the enrolment facts of members that reached the dimensions late."""
     return repair_enrollment_keys(Sources(spark, options.source), Warehouse(spark, options.warehouse))
@@ -172,6 +180,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--wage-csv", help="file or folder of minimum wages")
     option("--school-workbooks", help="workbook or folder of school ratings")
 
+    command(check, "warehouse")
     command(repair, "source", "warehouse")
     command(kpis, "output")
     command(reports, "output")("--kpis", required=True, help="folder of the KPI exports")

@@ -1,20 +1,23 @@
 """Ridge regression on two crossed factors with any number of levels, such as students and courses.
 
 The model is ``value = mean + a[row] + b[column]``, with a penalty on all squared effects. Eliminating the row effects
-leaves a positive definite system in the column effects, which preconditioned conjugate gradients solve in a few
-dozen passes. All vectors stay distributed. The observations are partitioned once for each factor, so a pass moves
-only the vectors; a level with very many observations is cut into slices that lie in different tasks.
+leaves a positive definite system in the column effects, which conjugate gradients, scaled by the system's diagonal,
+solve in about twenty passes. All vectors stay distributed. The observations are partitioned once for each factor, so
+a pass moves only the vectors; a level with very many observations is cut into slices that lie in different tasks.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusmart.operators.aggregates import summarize
 from campusmart.operators.joins import join_many_to_one
-from campusmart.session import shuffle_partitions
-from campusmart.sources.scratch import Saved, save
+from campusmart.session import tasks_for
+from campusmart.sources.scratch import save
 
 MAX_PASSES = 1_000
+MIN_SLICE_CELLS = 1_000
 _SLICES_PER_TASK = 16
 
 
@@ -28,19 +31,28 @@ def column_effects(
     """
     renamed = observations.select(row, column, F.col(value).cast("double")).toDF("row", "column", "value")
     cells = summarize(renamed, ["row", "column"], n=F.count("*"), total=F.sum("value"))
-    cells = save(cells, "cells", mean=F.try_divide(F.sum("total"), F.sum("n")))
-    mean = cells.totals["mean"] or 0.0
-    rows, columns = (save(_levels(cells, factor, mean, penalty), "levels").rows for factor in ("row", "column"))
-
-    sliced = join_many_to_one(join_many_to_one(cells.rows, rows, "row"), columns, "column")
-    by_column = _partitioned(sliced, "column", "row", "row_weight", "row_slices").persist()
-    by_row = _partitioned(sliced, "row", "column").persist()
+    cells, cell_count, totals = save(cells, "cells", mean=F.try_divide(F.sum("total"), F.sum("n")))
+    mean, tasks = totals["mean"] or 0.0, tasks_for(cells.sparkSession, cell_count)
+
+    def levels(factor: str) -> DataFrame:
+        measures = {
+            "n": F.sum("n"),
+            "excess": F.sum("total") - mean * F.sum("n"),
+            "weight": F.sum("n") + float(penalty),
+            "slices": F.ceil(F.count("*") / max(MIN_SLICE_CELLS, cell_count // (tasks * _SLICES_PER_TASK))),
+        }
+        return save(summarize(cells, [factor], **{f"{factor}_{k}": v for k, v in measures.items()}), "levels").rows
+
+    rows, columns = levels("row"), levels("column")
+    described = join_many_to_one(join_many_to_one(cells, rows, "row"), columns, "column")
+    by_column = _Counts.partitioned(described, "column", ["row", "row_weight", "row_slices"], tasks)
+    by_row = _Counts.partitioned(described, "row", ["column"], tasks)
     try:
-        solution = _solve(by_column, by_row, rows, columns, tolerance)
+        effects = _solve(_reduced_system(described, columns), by_column, by_row, tolerance)
     finally:
-        by_column.unpersist()
-        by_row.unpersist()
-    return solution.join(columns, "column").select(
+        by_column.cells.unpersist()
+        by_row.cells.unpersist()
+    return effects.join(columns, "column").select(
         F.col("column").alias(column),
         F.col("column_n").alias("observations"),
         (mean + F.col("column_excess") / F.col("column_n")).alias("raw_mean"),
@@ -48,64 +60,75 @@ def column_effects(
     )
 
 
-def _levels(cells: Saved, factor: str, mean: float, penalty: float) -> DataFrame:
-    """Per level: its observations, their excess over the mean, its diagonal weight and its number of slices."""
-    slice_cells = max(1_000, cells.row_count // (_SLICES_PER_TASK * shuffle_partitions(cells.rows.sparkSession)))
-    measures = {
-        "n": F.sum("n"),
-        "excess": F.sum("total") - mean * F.sum("n"),
-        "weight": F.sum("n") + float(penalty),
-        "slices": F.ceil(F.count("*") / slice_cells),
-    }
-    return summarize(cells.rows, [factor], **{f"{factor}_{name}": measure for name, measure in measures.items()})
-
-
-def _partitioned(cells: DataFrame, factor: str, other: str, *kept: str) -> DataFrame:
-    slice_no = F.pmod(F.xxhash64(other), F.col(f"{factor}_slices"))
-    placed = cells.select(factor, slice_no.alias("slice"), "n", other, *kept)
-    tasks = shuffle_partitions(cells.sparkSession)
-    return placed.repartition(tasks, factor, "slice").sortWithinPartitions(factor, "slice")
-
-
-def _spread(vector: DataFrame, factor: str, cells: DataFrame) -> DataFrame:
-    """The matrix of cell counts times a vector over ``factor``: a vector over the other factor."""
-    every_slice = F.explode(F.sequence(F.lit(0), F.col(f"{factor}_slices") - 1))
-    copies = vector.select(factor, "value", every_slice.alias("slice"))
-    other = cells.drop(factor, "slice", "n").columns
-    return summarize(cells.join(copies, [factor, "slice"]), other, value=F.sum(F.col("n") * F.col("value")))
-
-
-def _solve(by_column: DataFrame, by_row: DataFrame, rows: DataFrame, columns: DataFrame, tolerance: float) -> DataFrame:
-    def absorbed_by_rows(row_vector: DataFrame) -> DataFrame:
-        return _spread(row_vector.withColumn("value", F.col("value") / F.col("row_weight")), "row", by_row)
+@dataclass(frozen=True)
+class _Counts:
+    """The matrix of observation counts, cached in slices of one factor's levels. A lost part is simply read again."""
+
+    cells: DataFrame
+    factor: str
+    other: list[str]
+
+    @classmethod
+    def partitioned(cls, cells: DataFrame, factor: str, other: list[str], tasks: int) -> "_Counts":
+        """``other`` names the second factor, followed by those of its columns that products should carry."""
+        slice_no = F.pmod(F.xxhash64(other[0]), F.col(f"{factor}_slices"))
+        sliced = cells.select(factor, slice_no.alias("slice"), "n", *other)
+        placed = sliced.repartition(tasks, factor, "slice").sortWithinPartitions(factor, "slice")
+        return cls(placed.persist(), factor, other)
+
+    def times(self, vector: DataFrame, value: str) -> DataFrame:
+        """The product with the expression ``value`` of a vector over the factor: a vector over the other factor."""
+        every_slice = f"explode(sequence(0, {self.factor}_slices - 1)) AS slice"
+        copies = vector.selectExpr(f"`{self.factor}`", f"{value} AS value", every_slice)
+        return summarize(self.cells.join(copies, [self.factor, "slice"]), self.other, value=F.expr("sum(n * value)"))
+
+
+def _reduced_system(cells: DataFrame, columns: DataFrame) -> DataFrame:
+    """The start of the search: no effects, so the ``residual`` is the right-hand side. Also the ``diagonal``."""
+    taken_by_rows = summarize(
+        cells,
+        ["column"],
+        excess=F.expr("sum(n * row_excess / row_weight)"),
+        weight=F.expr("sum(n / row_weight * n)"),
+    )
+    system = columns.join(taken_by_rows, "column").selectExpr(
+        "`column`",
+        "column_weight",
+        "column_slices",
+        "column_weight - weight AS diagonal",
+        "0D AS effect",
+        "column_excess - excess AS residual",
+    )
+    return save(system.withColumn("direction", F.expr("residual / diagonal")), "effects").rows
 
-    weight, residual, direction, image = map(F.col, ("column_weight", "residual", "direction", "image"))
-    fixed = ["column", "column_weight", "column_slices"]
-    state = columns.join(absorbed_by_rows(rows.withColumn("value", F.col("row_excess"))), "column")
-    state = state.selectExpr(*fixed, "0D AS effect", "column_excess - value AS residual")
-    state = save(state.withColumn("direction", residual / weight), "effects").rows
 
+def _solve(state: DataFrame, by_column: _Counts, by_row: _Counts, tolerance: float) -> DataFrame:
+    """Each pass applies the system to the search ``direction``, which gives its ``image``, and then takes a step."""
+    measures = {
+        "error": F.expr("sum(residual * residual / diagonal)"),
+        "curvature": F.expr("sum(direction * image)"),
+        "cross": F.expr("sum(residual * image / diagonal)"),
+        "image_norm": F.expr("sum(image * image / diagonal)"),
+        "correction": F.expr("max(abs(residual / diagonal))"),
+    }
     for _ in range(MAX_PASSES):
-        absorbed = absorbed_by_rows(_spread(state.withColumn("value", direction), "column", by_column))
-        state, _, sums = save(
-            state.join(absorbed, "column").withColumn("image", weight * direction - F.col("value")).drop("value"),
-            "effects",
-            error=F.sum(residual * residual / weight),
-            curvature=F.sum(direction * image),
-            cross=F.sum(residual * image / weight),
-            image_norm=F.sum(image * image / weight),
-            correction=F.max(F.abs(residual / weight)),
-        )
+        taken_by_rows = by_row.times(by_column.times(state, "direction"), "value / row_weight")
+        imaged = state.join(taken_by_rows, "column").withColumn("image", F.expr("column_weight * direction - value"))
+        state, _, sums = save(imaged.drop("value"), "effects", **measures)
         if not sums["curvature"]:
             return state.select("column", "effect")
-        step = sums["error"] / sums["curvature"]
-        effect = (F.col("effect") + step * direction).alias("effect")
-        if sums["correction"] <= tolerance:
-            return state.select("column", effect)
 
+        step = sums["error"] / sums["curvature"]
         # The next error follows from this pass's sums, which saves a pass over the vectors.
         shrinkage = 1 - step * (2 * sums["cross"] - step * sums["image_norm"]) / sums["error"]
-        remainder = residual - step * image
-        next_direction = remainder / weight + shrinkage * direction
-        state = state.select(*fixed, effect, remainder.alias("residual"), next_direction.alias("direction"))
+        residual = F.col("residual") - step * F.col("image")
+        state = state.withColumns(
+            {
+                "effect": F.col("effect") + step * F.col("direction"),
+                "residual": residual,
+                "direction": residual / F.col("diagonal") + shrinkage * F.col("direction"),
+            }
+        )
+        if sums["correction"] <= tolerance:
+            return state.select("column", "effect")
     raise RuntimeError(f"The effects did not settle within {MAX_PASSES} passes")

@@ -10,14 +10,15 @@ very large baskets from exploding that step, and neither changes a count:
 
 from collections.abc import Sequence
 from functools import reduce
+from math import prod
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusmart.operators.aggregates import summarize, union_all
 from campusmart.operators.joins import join_many_to_one
-from campusmart.session import shuffle_partitions
-from campusmart.sources.scratch import save
+from campusmart.session import tasks_for
+from campusmart.sources.scratch import Saved, save
 
 _MASK_BITS = 63
 
@@ -42,7 +43,7 @@ def frequent_itemsets(
     for count in range(2, max_items + 1):
         items = [f"item_{place}" for place in range(1, count + 1)]
         promising = join_many_to_one(occurrences, frequent.select(items[:-1]), items[:-1], "left_semi")
-        occurrences = _extended(save(promising, "occurrences").rows, basket, items)
+        occurrences = _extended(save(promising, "occurrences"), basket, items)
         frequent = save(_supported(occurrences, singles, items, min_baskets), "frequent-sets").rows
         lift = F.col("baskets") / sizes.row_count / F.col("expected_share")
         levels.append(frequent.select(F.array(*items).alias("items"), "baskets", lift.alias("lift")))
@@ -61,11 +62,11 @@ def _with_tiles_and_bit(
     return marked.withColumn("tiles", F.coalesce(F.ceil(F.col("size") / tile_items), F.lit(1))).drop("size")
 
 
-def _extended(occurrences: DataFrame, basket: Sequence[str], items: Sequence[str]) -> DataFrame:
+def _extended(shorter: Saved, basket: Sequence[str], items: Sequence[str]) -> DataFrame:
     """Lengthen each set by the greater last item of every set of its basket that starts alike."""
     *start, last, added = items
     meeting = [*basket, *start, "tile"]
-    tasks = shuffle_partitions(occurrences.sparkSession)
+    occurrences, tasks = shorter.rows, tasks_for(shorter.rows.sparkSession, shorter.row_count)
     in_own_tile = occurrences.withColumn("tile", F.pmod(F.xxhash64(last), F.col("tiles")))
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     in_every_tile = occurrences.select(*basket, *start, F.col(last).alias(added), every_tile.alias("tile"))
@@ -79,6 +80,6 @@ def _supported(occurrences: DataFrame, singles: DataFrame, items: Sequence[str],
     for item in items:
         sets = join_many_to_one(sets, singles.toDF(item, f"share_{item}", f"mask_{item}"), item)
     set_aside = F.bit_count(reduce(lambda a, b: a.bitwiseAND(b), (F.col(f"mask_{item}") for item in items)))
-    expected: Column = reduce(lambda a, b: a * b, (F.col(f"share_{item}") for item in items))
+    expected = prod(F.col(f"share_{item}") for item in items)
     complete = sets.select(*items, (F.col("baskets") + set_aside).alias("baskets"), expected.alias("expected_share"))
     return complete.where(F.col("baskets") >= min_baskets)

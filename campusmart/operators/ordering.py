@@ -8,7 +8,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
-from math import ceil
 from operator import or_
 from typing import Self
 
@@ -17,11 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from campusmart.functions.draws import uniform_draw
-from campusmart.session import shuffle_partitions
+from campusmart.session import tasks_for
 
-# A range is worth its own task from the first size on, and is cut further beyond the second.
-MIN_RANGE_ROWS = 25_000
-MAX_RANGE_ROWS = 100_000_000
 SAMPLES_PER_RANGE = 60
 
 # Keys that take less space than this form one range without being counted first.
@@ -45,12 +41,12 @@ class KeyRanges:
             if _estimated_bytes(rows.select(*keys)) < SMALL_KEY_BYTES:
                 return cls(keys, [])
             row_count = rows.count()
-        tasks = max(shuffle_partitions(rows.sparkSession), ceil(row_count / MAX_RANGE_ROWS))
-        wanted = min(tasks, ceil(row_count / MIN_RANGE_ROWS))
-        if wanted <= 1:
+        wanted = tasks_for(rows.sparkSession, row_count)
+        if wanted == 1:
             return cls(keys, [])
-        sample = sorted(rows.select(*keys).sample(min(1.0, wanted * SAMPLES_PER_RANGE / row_count), seed=0).collect())
-        return cls(keys, [sample[len(sample) * place // wanted] for place in range(1, wanted)])
+        share = min(1.0, wanted * SAMPLES_PER_RANGE / row_count)
+        sample = sorted(rows.select(*keys).dropna().sample(share, seed=0).collect())
+        return cls(keys, [sample[len(sample) * place // wanted] for place in range(1, wanted) if sample])
 
     def __len__(self) -> int:
         return len(self.starts) + 1

@@ -1,6 +1,7 @@
 """Predictions for advising and staffing. Each learns from the past only, so it can be checked on what came after."""
 
 from datetime import date
+from math import log, sqrt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -18,9 +19,6 @@ from campusmart.sources.scratch import save
 # A course's or student's effect is shrunk as if it had this many more scores that show no effect.
 PRIOR_SCORES = 2
 
-# The ridge penalty of the dropout model, on standardised predictors.
-DROPOUT_PENALTY = 0.01
-
 # How much of its weight a year of demand may keep for each year of age. With 0 only the last year counts.
 DEMAND_MEMORIES = (0.0, 0.3, 0.5, 0.7, 0.9)
 
@@ -98,7 +96,10 @@ def dropout_risk(students: DataFrame, profiles: DataFrame, last_training_year: i
     risk = F.lit((dropouts + 1) / (examples + 2))
     if 0 < dropouts < examples:
         training = VectorAssembler(inputCols=predictors, outputCol="features").transform(filled.where(is_example))
-        model = LogisticRegression(regParam=DROPOUT_PENALTY).fit(training)
+        # A lasso penalty at the level that pure noise would reach drops the predictors that few examples cannot back.
+        rate = dropouts / examples
+        noise_level = sqrt(2 * log(len(predictors)) * rate * (1 - rate) / examples)
+        model = LogisticRegression(regParam=noise_level, elasticNetParam=1.0).fit(training)
         weights = model.coefficients.toArray().tolist()
         terms = (F.col(name) * weight for name, weight in zip(predictors, weights, strict=True))
         risk = 1 / (1 + F.exp(-sum(terms, start=F.lit(model.intercept))))

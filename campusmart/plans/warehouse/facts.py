@@ -66,7 +66,7 @@ class Facts:
     saved_enrollments: DataFrame | None = None
 
     def with_saved_enrollments(self) -> Self:
-        """Key the enrolments now, so that several facts, or many batches of grades, share that work."""
+        """Key the enrolments now, so that the enrolment fact and the grade fact share that work."""
         keyed = self._keyed_enrollments(GRADE_CONTEXT).select("id_krs", "status_krs", *GRADE_CONTEXT)
         return replace(self, saved_enrollments=save(keyed, "keyed-enrollments").rows)
 

@@ -37,25 +37,29 @@ def build_warehouse(
     """
     if unknown := set(tables) - set(WAREHOUSE_SCHEMAS):
         raise ValueError(f"Not warehouse tables: {sorted(unknown)}")
-    label = f"{extract.label}-at-{run_time:%Y%m%dT%H%M%S%f}"
     written = dict.fromkeys(tables, 0)
-    unfinished = {name for name in tables if not warehouse.table(name).has_label(label)}
 
-    def run_stage(stage: Collection[str], next_state: Callable[[str], DataFrame | None]) -> None:
+    def unfinished(stage: Collection[str], label: str) -> set[str]:
+        return {name for name in stage if name in tables and not warehouse.table(name).has_label(label)}
+
+    def run_stage(names: Collection[str], label: str, next_state: Callable[[str], DataFrame | None]) -> None:
         def load(name: str) -> None:
             rows = next_state(name)
             written[name] = 0 if rows is None else warehouse.table(name).full_refresh(rows, label)
             _log.info("%s: %s", name, f"{written[name]} rows written" if written[name] else "unchanged")
 
-        names = unfinished.intersection(stage)
         run_together(warehouse.spark, lambda name: with_retries(partial(load, name), f"Loading {name}"), names)
 
+    run = f"{extract.label}-at-{run_time:%Y%m%dT%H%M%S%f}"
     for stage in DIMENSION_STAGES:
-        run_stage(stage, lambda name: _merged_dimension(name, extract, warehouse))
-    facts = Facts(extract, warehouse)
-    if {"fact_krs", "fact_kelulusan"} <= unfinished:
+        run_stage(unfinished(stage, run), run, lambda name: _merged_dimension(name, extract, warehouse))
+
+    # A fact is finished only if no dimension has been written since.
+    keyed_run = f"{run}-keys-{sum(len(warehouse.table(name).versions()) for name in DIMENSIONS)}"
+    facts, names = Facts(extract, warehouse), unfinished(FACT_STAGE, keyed_run)
+    if {"fact_krs", "fact_kelulusan"} <= names:
         facts = with_retries(facts.with_saved_enrollments, "Keying the enrolments")
-    run_stage(FACT_STAGE, lambda name: facts.table(name, run_time))
+    run_stage(names, keyed_run, lambda name: facts.table(name, run_time))
     return written
 
 

@@ -13,6 +13,7 @@ from campusmart.operators.aggregates import summarize
 from campusmart.operators.joins import lookup
 from campusmart.plans.changes import CLOSING_DATE
 from campusmart.plans.warehouse.extracts import ChangeExtracts, FullExtract
+from campusmart.plans.warehouse.integrity import audit_star
 from campusmart.plans.warehouse.load import UnstoredStar, build_warehouse
 from campusmart.plans.warehouse.model import DIMENSIONS, Warehouse
 from campusmart.plans.warehouse.repair import repair_enrollment_keys
@@ -61,6 +62,14 @@ def resume_warehouse_load(spark: SparkSession, source_dir: str, output_dir: str
     return lookup(versions, booked, "sk_mahasiswa", {"enrollments": 0})
 
 
+def audit_warehouse_keys(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the warehouse, let only the dimensions take the later extracts, and check all keys of the result."""
+    sources = Sources(spark, source_dir)
+    warehouse = _first_load(sources, output_dir, WAREHOUSE_SCHEMAS)
+    build_warehouse(ChangeExtracts(sources), warehouse, RUN_TIME, DIMENSIONS)
+    return audit_star(warehouse)
+
+
 def load_dim_term(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The term dimension after all extracts. Quarter and year span keep their first value."""
     return _all_loads(Sources(spark, source_dir), output_dir, ["dim_waktu"]).published("dim_waktu")

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -16,6 +17,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+MIN_TASK_ROWS = 25_000
+MAX_TASK_ROWS = 100_000_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
@@ -41,6 +45,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks to share rows among: as many as in a shuffle, unless they would get too few or too many."""
+    enough = max(shuffle_partitions(spark), ceil(row_count / MAX_TASK_ROWS))
+    return max(1, min(enough, ceil(row_count / MIN_TASK_ROWS)))
+
+
 def run_together[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -69,6 +69,13 @@ def test_sql_over_the_warehouse_is_exported(spark, warehouse, tmp_path):
     assert csv_lines(latest_export(spark, f"{tmp_path}/out")) == [["terms"], ["15"]]
 
 
+def test_the_check_fails_while_facts_are_older_than_the_students(warehouse, awkward_dir):
+    run(f"check --warehouse {warehouse.folder}")
+    run(f"load --source {awkward_dir} --warehouse {warehouse.folder} --changes each --tables dim_mahasiswa")
+    with pytest.raises(SystemExit, match="fact_krs.sk_mahasiswa breaks foreign_key"):
+        run(f"check --warehouse {warehouse.folder}")
+
+
 def test_a_fact_reaches_the_database_with_all_columns(spark, warehouse, database):
     fact = warehouse["fact_pendaftaran"]
     append_to_database(fact.limit(1), database, "fact_pendaftaran", "jalur_masuk VARCHAR(30)")

@@ -98,7 +98,7 @@ def test_dump_values_casts_and_column_lists(spark, tmp_path):
     dump = write_dump(
         tmp_path,
         "-- INSERT INTO public.t VALUES (0);",
-        "CREATE TABLE public.t (flag boolean);",
+        "CREATE TABLE public.t2 (flag boolean);",
         "INSERT INTO public.t2 VALUES (0);",
         "INSERT INTO public.t VALUES (true,-1.5::numeric(5,2), '2026-08-01 10:00:00'::timestamp without time zone);",
         """  INSERT INTO "t" (row_key, "at", flag) VALUES (9, NULL, false) ;""",
@@ -112,6 +112,23 @@ def test_dump_values_casts_and_column_lists(spark, tmp_path):
     assert tuples(tables["t"].read()) == expected
 
 
+def test_dump_columns_follow_the_create_statement(spark, tmp_path):
+    dump = write_dump(
+        tmp_path,
+        "-- Name: t; Type: TABLE; Schema: public",
+        "CREATE TABLE public.t (",
+        "    row_key integer NOT NULL,",
+        "    score numeric(5,2),",
+        '    "name" character varying(20),',
+        "    CONSTRAINT once UNIQUE (score, row_key)",
+        ");",
+        "INSERT INTO public.t VALUES (1, 80.5, 'Ana');",
+    )
+    assert tuples(read_insert_dump(spark, dump, "t", schema(name=TEXT, score=SCORE))) == [("Ana", Decimal("80.50"))]
+    with pytest.raises(ValueError, match="without .'other'"):
+        read_insert_dump(spark, dump, "t", schema(other=TEXT))
+
+
 @pytest.mark.parametrize(
     "values", ["(1);", "(1, 'a', 2);", "(1, 'cut off", "(1, 'a', 'cut off", "(1, 'a'), (2, 'b');", "('x', 'a');"]
 )

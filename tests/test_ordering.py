@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from campusmart import session
 from campusmart.operators import ordering
 from tests.support import tuples
 
@@ -14,7 +15,7 @@ from tests.support import tuples
 @pytest.fixture
 def small_ranges(monkeypatch):
     """Makes even a few hundred rows take the path of a large table."""
-    monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 10)
+    monkeypatch.setattr(session, "MIN_TASK_ROWS", 10)
     monkeypatch.setattr(ordering, "SMALL_KEY_BYTES", 0)
 
 
