@@ -3,7 +3,8 @@
 The model is ``value = mean + a[row] + b[column]``, with a penalty on all squared effects. Eliminating the row effects
 leaves a positive definite system in the column effects, which conjugate gradients, scaled by the system's diagonal,
 solve in about twenty passes. All vectors stay distributed. The observations are partitioned once for each factor, so
-a pass moves only the vectors; a level with very many observations is cut into slices that lie in different tasks.
+a pass shuffles only vectors and partial sums. A level with very many observations is cut into slices that lie in
+different tasks.
 """
 
 from dataclasses import dataclass

@@ -26,6 +26,9 @@ def join_many_to_one(
     the join's partitioning. A plain equi-join loses that as soon as an aggregate or window on the same key stands
     before or after it. Null-safe keys are hashed differently from plain ones, so this join always gets shuffles of
     its own. Two such joins in a row on one key would again share theirs: combine the small sides first.
+
+    Skew is measured in compressed bytes, and identical rows compress to almost nothing. Where ``many`` may consist
+    largely of copies, merge them first or keep a unique id among the columns that are used afterwards.
     """
     aliases = {key: f"_one_{key}" for key in ([on] if isinstance(on, str) else on)}
     conditions = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
@@ -43,6 +46,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, defaults: Mapping[str, An
     return fill_defaults(found, defaults) if defaults else found
 
 
+def lookup_in_history(batch: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left-join a batch to a far larger table that holds each key once. Null matches null.
+
+    A left join cannot broadcast its left side. So the history is first cut down to the batch's keys, which for a
+    small batch takes a scan but no shuffle. The rebalance keeps the two joins from sharing their shuffles.
+    """
+    relevant = join_many_to_one(history, batch.select(*on).distinct(), on, "left_semi")
+    return join_many_to_one(batch, relevant.hint("rebalance"), on, "left")
+
+
 def lookup_chain(
     rows: DataFrame, hops: Sequence[tuple[DataFrame, str]], defaults: Mapping[str, Any] | None = None
 ) -> DataFrame:

@@ -31,7 +31,7 @@ def student_sketches(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
     return summarize(
         _in_known_courses(enrollments, courses),
         _PROGRAM_TERM,
-        enrollments=F.count("*"),
+        enrollments=F.count("id_krs"),
         sketch=F.hll_sketch_agg("id_mhs", SKETCH_BITS),
     )
 

@@ -65,11 +65,12 @@ def first_term_profiles(
         score_level=exact_mean(score, 2),
         failed_share=F.avg((F.col("bobot_nilai") < PASSING_POINTS).cast("int")),
     )
+    per_course = summarize(first, ["id_mhs", "id_mk"], n=F.count("*"), open=F.count_if(F.col("status_krs") != APPROVED))
     load = summarize(
-        with_credits(first, courses),
+        with_credits(per_course, courses),
         ["id_mhs"],
         credits=F.sum("sks"),
-        unapproved_share=F.avg((F.col("status_krs") != APPROVED).cast("int")),
+        unapproved_share=F.sum("open") / F.sum("n"),
     )
     applied = summarize(applications, ["id_mhs"], rejected_share=F.avg((~F.col("status_diterima")).cast("int")))
     profiles = students.select("id_mhs").join(marks, "id_mhs", "left").join(load, "id_mhs", "left")
@@ -112,8 +113,7 @@ def course_demand(enrollments: DataFrame, courses: DataFrame, terms: DataFrame,
     One year of a small course is mostly noise. So a course gets its smoothed share of past demand, scaled to last
     year's total. How far back the smoothing looks is chosen by how well it would have forecast last year.
     """
-    dated = join_many_to_one(approved(enrollments), terms, "id_ta")
-    yearly = summarize(dated, ["id_mk", "tahun_mulai"], demand=F.count("*"))
+    per_term = summarize(approved(enrollments), ["id_mk", "id_ta"], demand=F.count("*"))
 
     def demand_in(wanted: int) -> Column:
         return F.sum(F.when(F.col("tahun_mulai") == wanted, F.col("demand")).otherwise(0))
@@ -124,7 +124,7 @@ def course_demand(enrollments: DataFrame, courses: DataFrame, terms: DataFrame,
 
     trials = {f"trial_{place}": smoothed_before(year - 1, memory) for place, memory in enumerate(DEMAND_MEMORIES)}
     finals = {f"final_{place}": smoothed_before(year, memory) for place, memory in enumerate(DEMAND_MEMORIES)}
-    known = courses.select("id_mk").join(yearly, "id_mk", "left")
+    known = courses.select("id_mk").join(join_many_to_one(per_term, terms, "id_ta"), "id_mk", "left")
     observed = {"last_demand": demand_in(year - 1), "actual_demand": demand_in(year)}
     per_course = summarize(known, ["id_mk"], **observed, **trials, **finals)
     history = save(per_course, "demand", **{name: F.sum(name) for name in trials | finals})

@@ -49,16 +49,16 @@ def with_reasons(grades: DataFrame, sources: Sources) -> DataFrame:
 
 
 def screen_grades(grades: DataFrame, sources: Sources, path: str) -> Screened:
-    """Store the grades as two tables, in the folders ``verdict=accepted`` and ``verdict=quarantined``.
+    """Store the grades as two tables, in the folders ``outcome=accepted`` and ``outcome=quarantined``.
 
     One pass writes both and one commit publishes both, so every grade is always in exactly one of them.
     """
-    verdict = F.when(F.size("reasons") == 0, "accepted").otherwise("quarantined")
-    judged = with_reasons(grades, sources).withColumn("verdict", verdict)
-    table = StoredTable(grades.sparkSession, path, judged.schema, partition_by="verdict")
-    table.full_refresh(judged, allow_empty=True)
+    outcome = F.when(F.size("reasons") == 0, "accepted").otherwise("quarantined")
+    screened = with_reasons(grades, sources).withColumn("outcome", outcome)
+    table = StoredTable(grades.sparkSession, path, screened.schema, partition_by="outcome")
+    table.full_refresh(screened, allow_empty=True)
     stored = table.read()
     return Screened(
-        accepted=stored.where(F.col("verdict") == "accepted").select(grades.columns),
-        quarantined=stored.where(F.col("verdict") == "quarantined").drop("verdict"),
+        accepted=stored.where(F.col("outcome") == "accepted").select(grades.columns),
+        quarantined=stored.where(F.col("outcome") == "quarantined").drop("outcome"),
     )

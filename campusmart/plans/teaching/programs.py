@@ -42,7 +42,7 @@ def enrollment_rollup(enrollments: DataFrame, courses: DataFrame, programs: Data
     """
     years = terms.select("id_ta", F.col("tahun_mulai").alias("tahun_akademik"))
     additive = {
-        "enrollments": F.count("*"),
+        "enrollments": F.count("id_krs"),
         "cancelled": F.count_if(F.col("status_krs") == CANCELLED),
         "credits": F.sum("sks"),
     }

@@ -27,8 +27,8 @@ def exam_groups(enrollments: DataFrame) -> DataFrame:
 
     A class, and likewise a group, is named by its lowest enrolment id.
     """
-    taken = approved(enrollments)
-    classes = save(summarize(taken, _CLASS, node=F.min("id_krs")), "classes").rows
+    taken = approved(enrollments).select(*_CLASS, "id_mhs").distinct()
+    classes = save(summarize(approved(enrollments), _CLASS, node=F.min("id_krs")), "classes").rows
     seats = save(join_many_to_one(taken, classes, _CLASS).select(*_TIMETABLE, "node"), "seats").rows
     components = connected_components(links_by_shared_value(seats, "node", _TIMETABLE))
 

@@ -1,22 +1,22 @@
 """Re-keying enrolment facts that were booked on the fallback key because their member arrived late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusmart.operators.aggregates import summarize, union_all
 from campusmart.operators.joins import join_many_to_one, new_members
-from campusmart.plans.warehouse.facts import current_keys
-from campusmart.plans.warehouse.model import DIMENSIONS, FALLBACK_KEY, Star, Warehouse
+from campusmart.operators.merges import current_rows
+from campusmart.plans.warehouse.model import DIMENSIONS, FALLBACK_KEY, MASTER_TABLES, Star, Warehouse
 from campusmart.schemas import MASTER_KEYS
 from campusmart.sources.catalog import Sources
 from campusmart.sources.scratch import save
 
-# The fact's repairable keys, each with its dimension and master table.
+# The fact's repairable keys and their dimensions.
 REPAIRABLE = {
-    "sk_mahasiswa": ("dim_mahasiswa", "mahasiswa"),
-    "sk_mk": ("dim_mata_kuliah", "mata_kuliah"),
-    "sk_dosen": ("dim_dosen", "dosen"),
-    "sk_waktu": ("dim_waktu", "tahun_akademik"),
+    "sk_mahasiswa": "dim_mahasiswa",
+    "sk_mk": "dim_mata_kuliah",
+    "sk_dosen": "dim_dosen",
+    "sk_waktu": "dim_waktu",
 }
 _MEMBER = ["key_column", "source_id"]
 
@@ -38,25 +38,13 @@ def find_stand_in_keys(fact: DataFrame, sources: Sources, star: Star) -> DataFra
     """One row per fact row and key that stands in for a missing member, with the key it should have now."""
     on_fallback = fact.where(F.lit(FALLBACK_KEY).isin(*map(F.col, REPAIRABLE)))
     traced = on_fallback.join(sources["krs"], F.col("id_krs") == F.col("id_krs_sumber"))
-    ids = {
-        key: F.when(F.col(key) == FALLBACK_KEY, F.col(MASTER_KEYS[master])) for key, (_, master) in REPAIRABLE.items()
-    }
+    ids = {key: F.when(F.col(key) == FALLBACK_KEY, _source_id(dimension)) for key, dimension in REPAIRABLE.items()}
     suspects = traced.withColumns(ids).unpivot("id_krs_sumber", list(REPAIRABLE), *_MEMBER).dropna()
 
-    owners, members = [], []
-    for key, (dimension, master) in REPAIRABLE.items():
-        kind = F.lit(key).alias("key_column")
-        owner = star[dimension].where(F.col(key) == FALLBACK_KEY)
-        owner = owner.select(kind, F.col(DIMENSIONS[dimension].key).alias("source_id"))
-        owners.append(owner.join(sources[master], F.col("source_id") == F.col(MASTER_KEYS[master])).select(_MEMBER))
-        brings = ["sk_prodi"] if key == "sk_mk" else []
-        program = F.col("sk_prodi") if brings else F.lit(None).cast("long")
-        current = current_keys(star, dimension, "source_id", *brings)
-        members.append(current.select(kind, "source_id", F.col(key).alias("new_key"), program.alias("new_program_key")))
-
     # One member of each dimension owns the fallback key, so this broadcast holds at most four rows.
-    stand_ins = new_members(suspects, F.broadcast(union_all(owners)), _MEMBER)
-    return join_many_to_one(stand_ins, union_all(members), _MEMBER, "left").select(
+    owners = F.broadcast(union_all(_rightful_owner(key, sources, star) for key in REPAIRABLE))
+    members = union_all(_current_members(key, star) for key in REPAIRABLE)
+    return join_many_to_one(new_members(suspects, owners, _MEMBER), members, _MEMBER, "left").select(
         "id_krs_sumber",
         *_MEMBER,
         F.col("new_key").isNotNull().alias("repaired"),
@@ -72,3 +60,22 @@ def apply_repairs(fact: DataFrame, stand_ins: DataFrame) -> DataFrame:
     per_row = summarize(stand_ins.where("repaired"), ["id_krs_sumber"], **{f"new_{k}": v for k, v in new_keys.items()})
     repaired = fact.join(per_row, "id_krs_sumber", "left")
     return repaired.withColumns({key: F.coalesce(f"new_{key}", key) for key in new_keys}).select(fact.columns)
+
+
+def _source_id(dimension: str) -> Column:
+    return F.col(MASTER_KEYS[MASTER_TABLES[dimension]])
+
+
+def _rightful_owner(key: str, sources: Sources, star: Star) -> DataFrame:
+    """The member of the master table whose own key is the fallback key."""
+    dimension = REPAIRABLE[key]
+    owner = star[dimension].where(F.col(key) == FALLBACK_KEY).select(F.lit(key), DIMENSIONS[dimension].key)
+    master = sources[MASTER_TABLES[dimension]]
+    return owner.toDF(*_MEMBER).join(master, F.col("source_id") == _source_id(dimension)).select(_MEMBER)
+
+
+def _current_members(key: str, star: Star) -> DataFrame:
+    """Each member's present key, and for a course that of its programme."""
+    program = F.col("sk_prodi") if key == "sk_mk" else F.lit(None).cast("long")
+    members = current_rows(star[REPAIRABLE[key]]).select(F.lit(key), DIMENSIONS[REPAIRABLE[key]].key, key, program)
+    return members.toDF(*_MEMBER, "new_key", "new_program_key")

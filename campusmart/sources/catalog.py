@@ -1,6 +1,6 @@
 """The operational tables and external files that every job starts from."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,22 +82,17 @@ class Sources:
         if name in _COMBINED_LISTS and (combined := self._open("referensi")) is not None:
             return conform(combined.where(F.col("jenis") == name), SOURCE_SCHEMAS[name], _COMBINED_LISTS[name])
         if name == "referensi":
-            return _combine_lists({kind: self[kind] for kind in _COMBINED_LISTS})
+            return _combine_lists(self["provinsi"], self["fakultas"])
         raise FileNotFoundError(f"There is no table {name} in {self.folder}")
 
 
-def _combine_lists(lists: Mapping[str, DataFrame]) -> DataFrame:
+def _combine_lists(provinces: DataFrame, faculties: DataFrame) -> DataFrame:
     """The two lists as one table. Provinces have no id of their own, so they get negative ones."""
-    provinces = lists["provinsi"].withColumn("id_ref", -1 - F.monotonically_increasing_id())
-    first, second = (
-        conform(
-            rows.withColumn("jenis", F.lit(kind)),
-            SOURCE_SCHEMAS["referensi"],
-            {own: combined for combined, own in _COMBINED_LISTS[kind].items()},
-        )
-        for kind, rows in {**lists, "provinsi": provinces}.items()
+    own_id = -1 - F.monotonically_increasing_id()
+    combined = faculties.select("id_fakultas", F.lit("fakultas"), "kode_fakultas", "nama_fakultas").union(
+        provinces.select(own_id, F.lit("provinsi"), "kode_provinsi", "nama_provinsi")
     )
-    return first.unionByName(second)
+    return combined.toDF(*SOURCE_SCHEMAS["referensi"].names)
 
 
 def stage_database(

@@ -105,7 +105,7 @@ class StoredTable:
         return self._write(rows, Mode.REPLACE, label, allow_empty)
 
     def append_rows(self, rows: DataFrame, label: str | None = None) -> int:
-        """Add rows without touching the earlier ones."""
+        """Add rows without touching the earlier ones. ``full_refresh(read())`` compacts many appends into one."""
         return self._write(rows, Mode.APPEND, label)
 
     def replace_partitions(self, rows: DataFrame, label: str | None = None) -> int:

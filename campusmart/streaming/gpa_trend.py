@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from campusmart.functions.numbers import in_units, round_quotient
 from campusmart.operators.aggregates import summarize
-from campusmart.operators.joins import join_many_to_one, star_join
+from campusmart.operators.joins import lookup_in_history, star_join
 from campusmart.plans.kpi.indicators import GPA_TREND, PERIOD, filter_grades
 from campusmart.plans.warehouse.facts import Facts, grade_rows
 from campusmart.schemas import INT, LONG, TEXT, schema
@@ -69,10 +69,10 @@ class GpaTrendFeed:
             ipk_max=F.max(gpa).cast("double"),
         )
         counted = self._counted.read().withColumn("jumlah_mahasiswa", F.lit(0))
-        flagged = join_many_to_one(per_student, counted, _COUNTED.names, "left").fillna({"jumlah_mahasiswa": 1})
-        with saved_for_block(flagged, "gpa-batch") as changes:
-            self._kpi.full_refresh(_combined(self._kpi.read(), changes.rows), label)
-            self._counted.append_rows(changes.rows.where(F.col("jumlah_mahasiswa") == 1), label)
+        with saved_for_block(per_student, "gpa-batch") as batch:
+            changes = lookup_in_history(batch.rows, counted, _COUNTED.names).fillna({"jumlah_mahasiswa": 1})
+            self._kpi.full_refresh(_combined(self._kpi.read(), changes), label)
+            self._counted.append_rows(changes.where(F.col("jumlah_mahasiswa") == 1), label)
 
     def result(self) -> DataFrame:
         """The KPI over all finished batches."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from campusmart.operators.joins import lookup_in_history
 from campusmart.schemas import DATE, INT, LONG, schema
 from campusmart.sources.scratch import saved_for_block
 from campusmart.sources.stored import StoredTable
@@ -43,7 +44,7 @@ class GradeTurnaroundFeed:
             return
         known.append_rows(enrollments, label)
         open_grades = grades.select(_WAITING.names).unionByName(waiting.read())
-        with saved_for_block(open_grades.join(known.read(), "id_krs", "left"), "turnaround-batch") as looked_up:
+        with saved_for_block(lookup_in_history(open_grades, known.read(), ["id_krs"]), "grade-batch") as looked_up:
             timed = looked_up.rows.withColumn("days_to_grade", F.datediff("tgl_input", "tanggal_krs"))
             in_time = timed.where(F.col("days_to_grade").between(0, self.max_days))
             self._table("matches", _MATCHES).append_rows(in_time, label)

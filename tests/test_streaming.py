@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,6 +13,7 @@ from campusmart.plans.changes import logged_states, member_states, status_histor
 from campusmart.plans.kpi.sql import KPI_GPA_TREND
 from campusmart.plans.warehouse.extracts import FullExtract
 from campusmart.plans.warehouse.facts import Facts
+from campusmart.schemas import SOURCE_SCHEMAS
 from campusmart.sources import stored
 from campusmart.sources.catalog import Sources
 from campusmart.streaming.feeds import read_arrivals
@@ -109,6 +110,16 @@ def test_weekly_feed_counts_each_submission_once(spark, sources, arrivals, run_w
     assert {row[:3]: row.submissions for row in feed.result().collect()} == expected
 
 
+@pytest.mark.parametrize(("max_delay", "counted"), [(None, 3), ("30 days", 2)])
+def test_weekly_feed_ignores_late_rows_only_if_told_to(spark, frame, sources, tmp_path, max_delay, counted):
+    feed = WeeklyEnrollmentsFeed(spark, f"{tmp_path}/feed", max_delay)
+    for row_id, filed in enumerate([date(2026, 6, 1), date(2026, 5, 20), date(2024, 1, 1)]):
+        arrived = frame(SOURCE_SCHEMAS["krs"], (row_id, 1, 1, 1, 1, filed, "Pending"))
+        arrived.write.parquet(f"{tmp_path}/inbox", mode="append")
+        feed.start(read_arrivals(spark, f"{tmp_path}/inbox", "krs"), sources["mata_kuliah"]).awaitTermination()
+    assert feed.result().count() == counted
+
+
 def test_turnaround_feed_matches_grades_that_arrive_first(spark, sources, arrivals, run_with_crashes, tmp_path):
     feed, streams = GradeTurnaroundFeed(spark, f"{tmp_path}/feed"), (arrivals("krs"), arrivals("nilai_mahasiswa"))
     run_with_crashes(lambda: feed.start(*streams))
