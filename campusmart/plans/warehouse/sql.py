@@ -64,19 +64,19 @@ dim_mahasiswa AS (
            lead(day, 1, DATE '9999-12-31') OVER w AS tgl_kadaluarsa, (lead(day) OVER w IS NULL)::INT AS is_current
     FROM student_states s
     LEFT JOIN {SCHOOLS} ON school = {stripped("s.nama_sma_asal")}
-    LEFT JOIN programs p ON p.id = s.id_prodi AND p.f.day <= s.day
+    LEFT JOIN programs p ON p.id = s.id_prodi AND (p.f.phase, p.f.day) <= (s.phase, s.day)
     WHERE opens WINDOW w AS (PARTITION BY id_mhs ORDER BY phase, day)
 ),
 dim_dosen AS (
     SELECT d.sk AS sk_dosen, d.id AS id_dosen_sumber, d.l.nidn, d.l.nama_dosen, d.l.jabatan_akademik,
            d.l.pendidikan_terakhir, coalesce(p.sk, 1) AS sk_prodi, coalesce(d.l.status_aktif::INT, 0) AS status_aktif,
            d.l.day AS tgl_update_dw
-    FROM {_LECTURERS} d LEFT JOIN programs p ON p.id = d.l.id_prodi AND p.f.day <= d.l.day
+    FROM {_LECTURERS} d LEFT JOIN programs p ON p.id = d.l.id_prodi AND (p.f.phase, p.f.day) <= (d.l.phase, d.l.day)
 ),
 dim_mata_kuliah AS (
     SELECT c.sk AS sk_mk, c.id AS id_mk_sumber, c.f.kode_mk, c.l.nama_mk, c.l.sks, c.l.semester_ke, c.f.jenis_mk,
            coalesce(p.sk, 1) AS sk_prodi
-    FROM courses c LEFT JOIN programs p ON p.id = c.f.id_prodi AND p.f.day <= c.f.day
+    FROM courses c LEFT JOIN programs p ON p.id = c.f.id_prodi AND (p.f.phase, p.f.day) <= (c.f.phase, c.f.day)
 ),
 students AS (
     SELECT s.id_mhs, sk_mahasiswa, coalesce(p.sk, 1) AS own_program, sk_demografi,

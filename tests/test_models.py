@@ -134,9 +134,9 @@ def test_a_fit_that_is_not_unique_or_too_small_is_null(spark, rows, third):
     assert tuples(fit) == [(name, None, None, rows) for name in "abc"]
 
 
-def test_course_difficulty_is_the_exact_minimum(spark, awkward_dir):
-    scores = truth(awkward_dir, f"SELECT id_mhs, id_mk, nilai_angka FROM {sql.SCORES}")
-    found = queries.adjusted_course_difficulty(spark, awkward_dir).toPandas().set_index("id_mk")
+def test_course_difficulty_is_the_exact_minimum(spark, folder):
+    scores = truth(folder, f"SELECT id_mhs, id_mk, nilai_angka FROM {sql.SCORES}")
+    found = queries.adjusted_course_difficulty(spark, folder).toPandas().set_index("id_mk")
     by_course = scores.groupby("id_mk").nilai_angka
     assert found.scores.to_dict() == by_course.size().to_dict()
     assert found.raw_mean.to_dict() == pytest.approx(by_course.mean().to_dict(), abs=1e-9)
