@@ -11,9 +11,10 @@ import numpy as np
 type Pattern = tuple[int, ...]
 
 # The search ends when the program's bins are within this share of a proven lower bound.
-RELATIVE_GAP = 1e-4
+RELATIVE_GAP = 2e-4
 
-_EPSILON = 1e-9
+_SMOOTHING = 0.8
+_LEAST_PIVOT = 1e-7
 
 
 def plan_patterns(demand: dict[int, int], capacity: int) -> dict[Pattern, int]:
@@ -41,36 +42,65 @@ def plan_patterns(demand: dict[int, int], capacity: int) -> dict[Pattern, int]:
 
 
 def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns, as rows of counts per size, and their fractional uses that meet the demand with the fewest bins."""
+    """Patterns, as rows of counts per falling size, and fractional uses that meet the demand with the fewest bins."""
     # A slightly uneven demand keeps the simplex method from cycling among equal solutions.
-    wanted = demand + np.random.default_rng(0).uniform(1e-6, 1e-5, len(sizes))
-    patterns = np.diag(capacity // sizes).astype(float)
-    inverse = np.diag(1 / (capacity // sizes))
-    uses = inverse @ wanted
-    lower_bound = wanted @ sizes / capacity
-    while True:
-        prices = inverse.sum(axis=0)
-        offered = _priced_patterns(sizes, prices, capacity)
-        lower_bound = max(lower_bound, uses.sum() / max((offered @ prices).max(), 1))
-        if uses.sum() <= max(lower_bound * (1 + RELATIVE_GAP), np.ceil(lower_bound)):
-            return patterns.astype(np.int64), uses
-        while (worth := offered @ prices).max() > 1 + RELATIVE_GAP / 2:
-            entering = offered[worth.argmax()]
-            direction = inverse[:, entering > 0] @ entering[entering > 0]
-            shrinking = np.flatnonzero(direction > _EPSILON * 100)
-            leaving = shrinking[np.argmin(uses[shrinking] / direction[shrinking])]
-            row, step = inverse[leaving] / direction[leaving], uses[leaving] / direction[leaving]
-            moved = np.flatnonzero(np.abs(direction) > _EPSILON**1.5)
-            inverse[moved] -= np.outer(direction[moved], row)
-            uses = np.maximum(uses - step * direction, 0)
-            patterns[leaving], inverse[leaving], uses[leaving] = entering, row, step
-            prices = prices + (1 - worth.max()) * row
+    wanted = demand + np.random.default_rng(0).uniform(1e-5, 1e-4, len(sizes))
+    basis = _Basis(sizes, wanted, capacity)
+    best_prices, lower_bound = sizes / capacity, wanted @ sizes / capacity
+    while basis.uses.sum() > max(lower_bound * (1 + RELATIVE_GAP), np.ceil(lower_bound)):
+        # The program's own prices swing widely, so the knapsack gets a blend with those of the best bound so far.
+        for pull in (_SMOOTHING, 0):
+            prices = pull * best_prices + (1 - pull) * np.maximum(basis.prices, 0)
+            offered = _priced_patterns(sizes, prices, capacity)
+            feasible = prices / (offered @ prices).max()
+            if feasible @ wanted > lower_bound:
+                best_prices, lower_bound = feasible, feasible @ wanted
+            if basis.improve(offered):
+                break
+        else:
+            break
+    return basis.patterns.astype(np.int64), basis.uses
+
+
+class _Basis:
+    """The revised simplex method: one pattern in use per size, the inverse of their matrix, and the dual prices."""
+
+    def __init__(self, sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> None:
+        """Start greedily: fill bins around the largest size that is left until some size runs out."""
+        self.patterns, self.uses = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes))
+        left, is_open = wanted.copy(), np.ones(len(sizes), bool)
+        for row, pattern in enumerate(self.patterns):
+            pattern[is_open] = _fullest_bin(sizes[is_open], capacity // sizes[is_open], capacity)
+            held = np.flatnonzero(pattern)
+            spent = held[np.argmin(left[held] / pattern[held])]
+            self.uses[row], is_open[spent] = max(left[spent], 0) / pattern[spent], False
+            left -= self.uses[row] * pattern
+        self._inverse = np.linalg.inv(self.patterns.T)
+        self.prices = self._inverse.sum(axis=0)
+
+    def improve(self, offered: np.ndarray) -> bool:
+        """Bring in offered patterns while one is worth more than its bin. Returns whether any was."""
+        improved = False
+        while (worth := offered @ self.prices).max(initial=0) > 1 + RELATIVE_GAP / 2:
+            self._pivot(offered[worth.argmax()], worth.max())
+            offered, improved = offered[worth > 1 + RELATIVE_GAP / 2], True
+        return improved
+
+    def _pivot(self, entering: np.ndarray, worth: float) -> None:
+        direction = self._inverse[:, entering > 0] @ entering[entering > 0]
+        shrinking = np.flatnonzero(direction > _LEAST_PIVOT)
+        leaving = shrinking[np.argmin(self.uses[shrinking] / direction[shrinking])]
+        row, step = self._inverse[leaving] / direction[leaving], self.uses[leaving] / direction[leaving]
+        self._inverse -= np.outer(direction, row)
+        self.uses = np.maximum(self.uses - step * direction, 0)
+        self.patterns[leaving], self._inverse[leaving], self.uses[leaving] = entering, row, step
+        self.prices = self.prices + (1 - worth) * row
 
 
 def _priced_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each size, the dearest pattern that holds an item of it. One unbounded knapsack table yields them all."""
     price_of = np.zeros(capacity + 1)
-    price_of[sizes] = np.maximum(prices, 0)
+    price_of[sizes] = prices
     best, taken = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
     for room in range(1, capacity + 1):
         worth = best[:room] + price_of[room:0:-1]
