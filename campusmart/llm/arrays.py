@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -46,6 +47,23 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Whether each value is one of the wanted, by a hash table."""
+    return pc.is_in(pa.array(values), pa.array(wanted)).to_numpy(zero_copy_only=False)
+
+
+def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each number below ``count``, the least one that the links between ``a[i]`` and ``b[i]`` lead to."""
+    roots = np.arange(count)
+    while len(a):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+        apart = roots[a] != roots[b]
+        a, b = roots[a[apart]], roots[b[apart]]
+    return roots
+
+
 def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary cell per run of values. Spark moves such a cell with a single copy, unlike an array."""
     offsets = pa.py_buffer(np.asarray(bounds, np.int64) * values.itemsize)

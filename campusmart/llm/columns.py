@@ -13,11 +13,6 @@ def id_or_last(row_id: Column | str) -> Column:
     return F.coalesce(row_id, F.lit(LAST_ID))
 
 
-def content_key(*values: Column | str) -> dict[str, Column]:
-    """Two independent hashes, 128 bits together, under which copies meet without being shuffled whole."""
-    return {"_content_a": F.xxhash64(*values), "_content_b": F.xxhash64(F.lit(1), *values)}
-
-
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Whole-number division, exact over the whole range of a long."""
     return F.call_function("div", dividend, F.lit(divisor))

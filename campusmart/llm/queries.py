@@ -1,20 +1,45 @@
 """The corpus operators with their production settings, each applied to a whole table of a source folder."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusmart.functions.text import map_labels
+from campusmart.llm.embeddings import CosineSearch, embedding_near_duplicates
 from campusmart.llm.line_chunks import remove_repeated_chunks
+from campusmart.llm.mixing import Level, Recipe, mix_sources
+from campusmart.llm.near_duplicates import near_duplicate_classes
 from campusmart.llm.packing import cut_into_pieces, place_pieces
 from campusmart.llm.quality import TEXT_FIGURES, apply_quality_rules
 from campusmart.llm.sharding import shuffle_into_shards
 from campusmart.llm.substrings import remove_repeated_passages
-from campusmart.llm.tokenizing import tokenizer_file
+from campusmart.llm.tokenizing import tokenizer_file, with_token_counts
+from campusmart.llm.warc import read_archives, resolve_revisits, write_archives
+from campusmart.sources.scratch import save, scratch_folder
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 1
 SHARDS = 16
 SEED = 42
 
+# The curated sources by domain. Every other source is part of the web.
+DOMAIN_SOURCES = {
+    "books": ("src1", "src2", "src3", "src4"),
+    "science": ("src5", "src6", "src7"),
+    "forums": ("src8", "src9", "src10", "src11", "src12"),
+}
+MIXTURE = Recipe(
+    levels=(
+        Level("domain", {"web": 40, "books": 25, "science": 20, "forums": 15}),
+        Level("lang", {"en": 55, "de": 15, "es": 15, "fr": 15}, default=5),
+        Level("source"),
+    ),
+    corpus_share=1.0,
+    max_epochs=2,
+    seed=SEED,
+)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a source folder."""
@@ -28,6 +53,20 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages and read them back: each one's payload size and SHA-1, and the page that it revisits."""
+    archives = write_archives(read_table(spark, folder, "pages"), scratch_folder(spark, "archives"), datetime.now(UTC))
+    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    records = read_archives(archives).withColumns(measures)
+    listed = save(records.select("page_id", "record_id", "record_type", "refers_to_record", *measures), "records").rows
+    return resolve_revisits(listed, ["page_id", *measures]).select(
+        "page_id",
+        *(F.coalesce(name, f"original.{name}").alias(name) for name in measures),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences, with a checksum of its ids."""
     return packing_manifest(read_table(spark, folder, "documents"))
@@ -40,6 +79,19 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return place_pieces(listed, SEQUENCE_LENGTH)
 
 
+def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of a mixture as large as the corpus, once for each epoch that takes them."""
+    docs = with_token_counts(read_table(spark, folder, "documents"), tokenizer_file())
+    return mixture_of(docs.select("doc_id", "lang", "source", "n_tokens"), MIXTURE)
+
+
+def mixture_of(counted: DataFrame, recipe: Recipe) -> DataFrame:
+    """Mix documents that have their ``n_tokens``, with the ``domain`` that ``DOMAIN_SOURCES`` gives their source."""
+    domains = {source: domain for domain, sources in DOMAIN_SOURCES.items() for source in sources}
+    docs = counted.withColumn("domain", F.coalesce(map_labels("source", domains), F.lit("web")))
+    return mix_sources(save(docs, "counted-documents").rows, recipe)
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the runs of lines that an earlier place has too, and which runs those were."""
     cut = remove_repeated_chunks(read_table(spark, folder, "documents"))
@@ -65,3 +117,14 @@ def feistel_sharding(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.98 within its label, its component, and whether it stands for that."""
+    linked = embedding_near_duplicates(read_table(spark, folder, "embeddings"), CosineSearch(threshold=0.98, seed=SEED))
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def order_minhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, named by its least id, and whether it is the one to keep."""
+    return near_duplicate_classes(read_table(spark, folder, "documents")).select("doc_id", "class_id", "kept")

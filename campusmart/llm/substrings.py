@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from campusmart.llm.arrays import bounds_of, from_binary, rolling_hashes, run_starts, to_binary
+from campusmart.llm.arrays import among, bounds_of, from_binary, rolling_hashes, run_starts, to_binary
 from campusmart.llm.rows import Carried, share_library_path
 from campusmart.llm.words import Words
 from campusmart.session import shuffle_partitions
@@ -139,7 +139,7 @@ class _Search:
         """The positions of the windows that have a hit where their first whole block could be."""
         keys, bounds = from_binary(hits["hits"], np.uint32)
         wanted = np.repeat(hits["bucket"].to_numpy().astype(np.uint64) << 32, np.diff(bounds)) | keys
-        is_hit = _among(self._addresses(rolling_hashes(hashes, self.block)), wanted)
+        is_hit = among(self._addresses(rolling_hashes(hashes, self.block)), wanted)
         hits_before = bounds_of(np.pad(is_hit, (0, self.block - 1)))
         has_hit = hits_before[self.block :] > hits_before[: -self.block]
         return np.flatnonzero(has_hit & shard.starts_window(self.window)).astype(np.uint32)
@@ -171,7 +171,7 @@ def _find_hits(bucket: pa.Table) -> pa.Table:
     probes, bounds = from_binary(bucket["probes"], np.uint32)
     ordered = np.sort(probes)
     repeated = ordered[~run_starts(ordered)]
-    is_hit = _among(probes, repeated[_among(repeated, from_binary(bucket["blocks"], np.uint32)[0])])
+    is_hit = among(probes, repeated[among(repeated, from_binary(bucket["blocks"], np.uint32)[0])])
     hit_bounds = bounds_of(is_hit)[bounds]
     answers = bucket.select(["shard", "bucket"]).append_column("hits", to_binary(probes[is_hit], hit_bounds))
     return answers.filter(np.diff(hit_bounds) > 0)
@@ -192,10 +192,6 @@ def _at_most(times: int, ordered: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:times], ordered[times:][ordered[times:] != ordered[:-times]]])
 
 
-def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return pc.is_in(pa.array(values), pa.array(wanted)).to_numpy(zero_copy_only=False)
-
-
 def _bucket_bounds(ordered: np.ndarray, buckets: np.ndarray) -> np.ndarray:
     return np.append(np.searchsorted(ordered, buckets), len(ordered))
 
