@@ -14,7 +14,8 @@ import numpy as np
 @lru_cache(maxsize=8)
 def _rotation(dimension: int, seed: int) -> np.ndarray:
     """Orthonormal rows, drawn uniformly, that lead into a space of whole 64-bit words."""
-    orthogonal, triangle = np.linalg.qr(np.random.default_rng(seed).normal(size=(64 * ceil(dimension / 64), dimension)))
+    random = np.random.default_rng([seed, dimension])
+    orthogonal, triangle = np.linalg.qr(random.normal(size=(64 * ceil(dimension / 64), dimension)))
     return (orthogonal * np.sign(np.diag(triangle))).T
 
 

@@ -73,9 +73,9 @@ def embedding_near_duplicates(embeddings: DataFrame, search: CosineSearch = Cosi
     rows = given.rows.withColumn("label", label).withColumn("vector", F.when(F.isnotnull("label"), vector))
 
     by_content = Salted(rows.withColumns(content_key("label", "vector")), CONTENT_KEY, spread_by=vec_id)
-    figures = {"label": F.first("label"), "vector": F.first("vector"), "copies": F.count("*"), "least_id": F.min(vec_id)}
-    distinct = by_content.groups(**figures).where(F.isnotnull("label")).withColumn("dimension", F.size("vector"))
-    nodes = saved_as_nodes(_with_codes(distinct, search))
+    content = {"label": F.first("label"), "vector": F.first("vector"), "dimension": F.first(F.size("vector"))}
+    distinct = by_content.groups(**content, copies=F.count("*"), least_id=F.min(vec_id))
+    nodes = saved_as_nodes(_with_codes(distinct.where(F.isnotnull("label")), search))
     found = save(_search_cells(nodes, search), "cosine-links").rows
 
     classes = with_class_ids(nodes.drop("label", "vector"), found.select("node", "root"))
@@ -108,10 +108,11 @@ def _with_codes(vectors: DataFrame, search: CosineSearch) -> DataFrame:
 def _encode(vectors: np.ndarray, planes: int, search: CosineSearch) -> pa.StructArray:
     rotated, rows = binary_codes.rotated_units(vectors, search.seed), np.arange(len(vectors) + 1, dtype=np.int32)
     codes, factors = binary_codes.encode(rotated)
-    random, tables = np.random.default_rng([search.seed, 1]), search.tables(planes)
+    random, tables = np.random.default_rng([search.seed, 0, planes]), search.tables(planes)
     sides = (rotated @ random.normal(size=(rotated.shape[1], planes)) > 0 for _ in range(tables))
     cells = np.column_stack([side @ (1 << np.arange(planes)) for side in sides])
-    columns = [to_binary(codes.ravel(), rows * codes.shape[1]), factors, pa.ListArray.from_arrays(rows * tables, cells.ravel())]
+    cell_lists = pa.ListArray.from_arrays(rows * tables, cells.ravel())
+    columns = [to_binary(codes.ravel(), rows * codes.shape[1]), factors, cell_lists]
     return pa.StructArray.from_arrays(columns, ["code", "factor", "cells"])
 
 
@@ -149,8 +150,8 @@ def _link_tiles(task: pa.Table, search: CosineSearch) -> pa.Table:
     a, b = a[is_link], b[is_link]
 
     linked = np.bincount(a, copies[b], len(task)) + np.bincount(b, copies[a], len(task))
-    found = pa.table({"node": nodes, "linked": linked.astype(np.int64), "root": nodes[least_connected(len(task), a, b)]})
-    return found.filter(linked > 0)
+    roots = nodes[least_connected(len(task), a, b)]
+    return pa.table({"node": nodes, "linked": linked.astype(np.int64), "root": roots}).filter(linked > 0)
 
 
 def _cosines(vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:

@@ -142,13 +142,13 @@ def _remaining_candidates(contested: DataFrame, words: DataFrame, sketch: OrderM
 
     # Only holders outside a word pair's largest class look for partners, so a large class is not matched with itself.
     sizes = summarize(holders, ["gram", "component"], holders=F.count("*"))
-    largest = summarize(sizes, ["gram"], largest=F.max(F.struct("holders", "component")).component, classes=F.count("*"))
-    is_outside = F.col("component") != F.col("largest")
-    seekers = join_many_to_one(holders, largest.where(F.col("classes") > 1), "gram", residual=is_outside)
+    largest = F.max_by("component", F.struct("holders", "component"))
+    mixed = summarize(sizes, ["gram"], largest=largest, classes=F.count("*")).where(F.col("classes") > 1)
+    seekers = join_many_to_one(holders, mixed, "gram", residual=F.col("component") != F.col("largest"))
     partners = holders.select("gram", F.struct("node", "component", "buckets").alias("partner"))
     once = (F.col("partner.component") == F.col("largest")) | (F.col("partner.component") < F.col("component"))
     pairs = join_many_to_one(partners, seekers, "gram", residual=once & F.arrays_overlap("buckets", "partner.buckets"))
-    return pairs.select("partner.node", "node")
+    return pairs.select("node", "partner.node")
 
 
 def _rarest_word_pairs(texts: DataFrame, sketch: OrderMinHash) -> DataFrame:

@@ -30,6 +30,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 _BUFFER_BYTES = 1 << 20
 _BATCH_BYTES = 4 << 20
 _ROW_BYTES = 512
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URL_ESCAPES = {code: f"%{code:02X}" for code in (*range(33), 127)}
 
 # The header fields that get a column of their own. ``Page-Id`` is an extension that the writer here adds.
@@ -131,7 +132,7 @@ def _record_id(page_id: int | None, payload_key: str) -> str:
 
 def _page_record(date: str, page_id: int | None, url: str, payload: bytes, key: str, response_id: int | None) -> bytes:
     is_revisit = response_id not in (None, page_id)
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = _HTTP_HEAD % len(payload)
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": _record_id(page_id, key),
