@@ -3,16 +3,19 @@
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each
 pass every node takes as its leader the node with the least hash among itself and its neighbours, and the links are
 rewritten between leaders. The links never grow in number, and the nodes shrink by a constant share, so even a long
-chain takes only logarithmically many passes. A node with very many links costs an aggregate and a lookup.
+chain takes only logarithmically many passes. A node with very many links costs an aggregate and a lookup. Once
+the links that remain are too few to share among tasks, one task finishes them by union-find.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusmart.operators.aggregates import summarize
 from campusmart.operators.joins import join_many_to_one, lookup
+from campusmart.session import MIN_TASK_ROWS
 from campusmart.sources.scratch import save
 
 # Under one hash the best leader keeps spreading, which finishes stars at once; a fresh one keeps chains shrinking.
@@ -26,11 +29,11 @@ def links_by_shared_value(rows: DataFrame, node: str, shared: Sequence[str]) ->
     return links.where(F.col("a") != F.col("b"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, one_task_links: int = MIN_TASK_ROWS) -> DataFrame:
     """Each ``node`` that is linked to another one, with its ``component``, which is named by one of its nodes."""
     passes = []
     remaining = save(_simplified(links), "links")
-    while remaining.row_count or not passes:
+    while remaining.row_count > one_task_links:
         leaders = _leaders(remaining.rows, seed=len(passes) // _PASSES_PER_HASH)
         passes.append(leaders)
         contracted = remaining.rows
@@ -38,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             contracted = lookup(contracted, leaders.toDF(end, f"leader_{end}"), end)
         remaining = save(_simplified(contracted.select("leader_a", "leader_b")), "links")
 
-    components = passes.pop()
+    components = _united(remaining.rows)
     for leaders in reversed(passes):
         resolved = lookup(leaders, components.toDF("component", "merged_into"), "component")
         components = resolved.select("node", F.coalesce("merged_into", "component").alias("component"))
@@ -51,6 +54,27 @@ def _simplified(links: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
+def _united(links: DataFrame) -> DataFrame:
+    """The components of a few links. The step is nested, so that executors need no copy of this package."""
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node: int) -> int:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = node = parents[parent]
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
+                least, other = sorted((root(a), root(b)))
+                parents[other] = least
+        ends = {"node": list(parents), "component": list(map(root, parents))}
+        yield pa.record_batch({name: pa.array(nodes, pa.int64()) for name, nodes in ends.items()})
+
+    return save(links.coalesce(1).mapInArrow(unite, "node long, component long"), "last-components").rows
+
+
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
     candidates = links.select(

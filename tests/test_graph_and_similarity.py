@@ -23,7 +23,8 @@ def edit_distance(one: str, other: str) -> int:
     return above[-1]
 
 
-def test_components_of_a_long_chain_a_star_and_noise(frame):
+@pytest.mark.parametrize("one_task_links", [0, 500, 5_000])
+def test_components_of_a_long_chain_a_star_and_noise(frame, one_task_links):
     rng = random.Random(3)
     links = [
         *pairwise(range(1_000)),
@@ -38,7 +39,7 @@ def test_components_of_a_long_chain_a_star_and_noise(frame):
             expected.update(dict.fromkeys(merged, merged))
 
     found = defaultdict(set)
-    for node, component in connected_components(frame("a long, b long", *links)).collect():
+    for node, component in connected_components(frame("a long, b long", *links), one_task_links).collect():
         found[component].add(node)
     assert {frozenset(nodes) for nodes in found.values()} == {frozenset(nodes) for nodes in expected.values()}
 
