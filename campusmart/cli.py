@@ -12,19 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campusmart.plans.kpi import jobs
 from campusmart.plans.listing import library_queries
+from campusmart.plans.warehouse.database_load import copy_to_database, load_into_database
 from campusmart.plans.warehouse.extracts import ChangeExtracts, Extract, FullExtract
 from campusmart.plans.warehouse.facts import Facts
+from campusmart.plans.warehouse.increments import load_increment, start_increments
 from campusmart.plans.warehouse.integrity import audit_star
-from campusmart.plans.warehouse.load import FACT_STAGE, build_warehouse
-from campusmart.plans.warehouse.model import Warehouse
+from campusmart.plans.warehouse.load import build_warehouse
+from campusmart.plans.warehouse.model import LoadRules, Warehouse
 from campusmart.plans.warehouse.repair import repair_enrollment_keys
-from campusmart.plans.warehouse.star_export import export_wide_grades
+from campusmart.plans.warehouse.star_export import export_wide_grades, wide_grades
 from campusmart.schemas import SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
 from campusmart.session import build_session
 from campusmart.sources.catalog import DATABASE_TABLES, Sources, stage_database
 from campusmart.sources.csv_files import export_csv
-from campusmart.sources.database import Database, refresh_database_table
+from campusmart.sources.database import CONNECTIONS, Database
+from campusmart.sources.sql_dump import restore_all_tables
 from campusmart.sources.stored import StoredTable
+from campusmart.sources.wages import store_wage_history
 from campusmart.streaming.feeds import read_arrivals
 from campusmart.streaming.gpa_trend import GpaTrendFeed
 from campusmart.streaming.grade_fact import GradeFactFeed
@@ -41,6 +45,14 @@ _SHARED_OPTIONS = {
     "url": "JDBC address of the database",
 }
 
+_RULE_OPTIONS = {
+    "fallback_key": "key on which the facts of an unknown member are booked",
+    "default_credits": "credits of an unknown course",
+    "unlisted_school": "rating of a school that is not listed",
+    "on_time_terms": "most terms in which a graduation is on time",
+    "wage_year": "year of the minimum wage that tiers go by",
+}
+
 type Options = argparse.Namespace
 
 
@@ -52,14 +64,37 @@ def extract(spark: SparkSession, options: Options) -> None:
 def load(spark: SparkSession, options: Options) -> DataFrame:
     """Load the warehouse, for the first time or again. Repeat a stopped load with the same run time to resume it."""
     warehouse = Warehouse(spark, options.warehouse)
-    sources = Sources(spark, options.source, options.wage_csv, options.school_workbooks)
-    build_warehouse(_extract(sources, options), warehouse, options.run_time, options.tables)
+    build_warehouse(_extract(spark, options), warehouse, options.run_time, options.tables, _rules(options))
     return warehouse.control_totals()
 
 
+def load_database(spark: SparkSession, options: Options) -> None:
+    """Load a warehouse that is kept in a database, for the first time or again."""
+    load_into_database(_extract(spark, options), _database(options), options.run_time, _rules(options))
+
+
+def increment(spark: SparkSession, options: Options) -> DataFrame:
+    """Update the warehouse from a folder of new transactions and log rows, and list the changed fact rows."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.start:
+        start_increments(_full_extract(spark, options), warehouse, options.run_time, _rules(options))
+        return warehouse.control_totals()
+    return load_increment(Sources(spark, options.source), warehouse, options.run_time, _rules(options))
+
+
+def restore(spark: SparkSession, options: Options) -> DataFrame:
+    """Restore every table of a SQL text dump by the dump's own definitions, and describe their columns."""
+    return restore_all_tables(spark, options.dump, options.output)
+
+
+def wages(spark: SparkSession, options: Options) -> DataFrame:
+    """Store the minimum wages by province and year from a folder of successive CSV releases."""
+    return store_wage_history(spark, options.releases, options.output)
+
+
 def check(spark: SparkSession, options: Options) -> None:
     """Check the keys of a stored warehouse, and fail with a list of the broken rules if there are any."""
-    broken = audit_star(Warehouse(spark, options.warehouse)).where("violations > 0").collect()
+    broken = audit_star(Warehouse(spark, options.warehouse).snapshot()).where("violations > 0").collect()
     if broken:
         raise SystemExit("\n".join(f"{table}.{column} breaks {rule} {n} times" for table, column, rule, n in broken))
 
@@ -83,13 +118,12 @@ def reports(spark: SparkSession, options: Options) -> DataFrame:
 
 def export_star(spark: SparkSession, options: Options) -> DataFrame:
     """Export the grades joined to all dimensions, with one folder per academic year."""
-    return export_wide_grades(Warehouse(spark, options.warehouse), options.output)
+    return export_wide_grades(wide_grades(Warehouse(spark, options.warehouse).snapshot()), options.output)
 
 
 def refresh_database(spark: SparkSession, options: Options) -> None:
-    """Replace the rows of fact tables in a database by those of the warehouse."""
-    for name in options.tables:
-        refresh_database_table(Warehouse(spark, options.warehouse).published(name), _database(options), name)
+    """Bring a database up to date with the warehouse in one transaction: upsert dimensions and replace facts."""
+    copy_to_database(Warehouse(spark, options.warehouse), _database(options), options.tables)
 
 
 def sql(spark: SparkSession, options: Options) -> DataFrame | None:
@@ -105,10 +139,11 @@ def sql(spark: SparkSession, options: Options) -> DataFrame | None:
 def query(spark: SparkSession, options: Options) -> DataFrame:
     """Run a ready-made query on source tables, and optionally store its result and whatever else it writes."""
     run = library_queries()[options.name]
+    folders = {"output_dir": options.output and f"{options.output}/work", "warehouse_dir": options.warehouse}
+    taken = {name: folder for name, folder in folders.items() if name in inspect.signature(run).parameters}
+    result = run(spark, options.source, **taken)
     if not options.output:
-        return run(spark, options.source)
-    writes = "output_dir" in inspect.signature(run).parameters
-    result = run(spark, options.source, output_dir=f"{options.output}/work") if writes else run(spark, options.source)
+        return result
     table = StoredTable(spark, f"{options.output}/result", result.schema)
     table.full_refresh(result, allow_empty=True)
     return table.read()
@@ -139,15 +174,26 @@ def stream(spark: SparkSession, options: Options) -> DataFrame:
     return job.result()
 
 
-def _extract(sources: Sources, options: Options) -> Extract:
-    run_date = options.run_time.date()
+def _full_extract(spark: SparkSession, options: Options) -> FullExtract:
+    sources = Sources(spark, options.source, options.wage_csv, options.school_workbooks)
+    return FullExtract(sources, options.masters_date or options.run_time.date())
+
+
+def _extract(spark: SparkSession, options: Options) -> Extract:
+    masters = _full_extract(spark, options)
     if options.changes is None:
-        return FullExtract(sources, run_date)
-    return ChangeExtracts(sources, options.first, options.last, run_date if options.changes == "latest" else None)
+        return masters
+    as_one_load_on = options.run_time.date() if options.changes == "latest" else None
+    return ChangeExtracts(masters.sources, options.first, options.last, as_one_load_on)
+
+
+def _rules(options: Options) -> LoadRules:
+    return LoadRules(**{name: getattr(options, name) for name in _RULE_OPTIONS})
 
 
 def _database(options: Options) -> Database:
-    return Database(options.url, json.loads(options.properties.read_text()) if options.properties else {})
+    properties = json.loads(options.properties.read_text()) if options.properties else {}
+    return Database(options.url, properties, options.connections)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -162,6 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{name}", required=True, help=_SHARED_OPTIONS[name])
         if "url" in required:
             added.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the user")
+            added.add_argument("--connections", type=int, default=CONNECTIONS, help="per table; default: %(default)s")
         if run is kpis:
             origin = added.add_mutually_exclusive_group(required=True)
             origin.add_argument("--warehouse", help=_SHARED_OPTIONS["warehouse"])
@@ -171,21 +218,33 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(extract, "url", "output")
     option("--tables", nargs="+", choices=SOURCE_SCHEMAS, default=DATABASE_TABLES, metavar="TABLE")
 
-    option = command(load, "source", "warehouse")
-    option("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
-    option("--tables", nargs="+", choices=WAREHOUSE_SCHEMAS, default=tuple(WAREHOUSE_SCHEMAS), metavar="TABLE")
-    option("--changes", choices=("each", "latest"), help="load the change log: each extract, or only latest rows")
-    option("--first", type=date.fromisoformat, help="with --changes: date of the first extract to load")
-    option("--last", type=date.fromisoformat, help="with --changes: date of the last extract to load")
-    option("--wage-csv", help="file or folder of minimum wages")
-    option("--school-workbooks", help="workbook or folder of school ratings")
-
+    def loading(run: Callable, *required: str) -> Callable:
+        option = command(run, "source", *required)
+        option("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
+        option("--masters-date", type=date.fromisoformat, help="day of the master tables; default: that of the run")
+        option("--wage-csv", help="file or folder of minimum wages")
+        option("--school-workbooks", help="workbook or folder of school ratings")
+        for name, meaning in _RULE_OPTIONS.items():
+            usual = getattr(LoadRules, name)
+            option(f"--{name.replace('_', '-')}", type=type(usual), default=usual, help=f"{meaning}; default: {usual}")
+        if run is not increment:
+            option("--changes", choices=("each", "latest"), help="load the change log: each extract, or latest rows")
+            option("--first", type=date.fromisoformat, help="with --changes: date of the first extract to load")
+            option("--last", type=date.fromisoformat, help="with --changes: date of the last extract to load")
+        return option
+
+    some_tables = {"nargs": "+", "choices": WAREHOUSE_SCHEMAS, "default": tuple(WAREHOUSE_SCHEMAS), "metavar": "TABLE"}
+    loading(load, "warehouse")("--tables", **some_tables)
+    loading(load_database, "url")
+    loading(increment, "warehouse")("--start", action="store_true", help="load in full, ready for later increments")
+    command(restore, "output")("--dump", required=True, help="file or folder of a SQL text dump")
+    command(wages, "output")("--releases", required=True, help="folder of CSV files, named in order of release")
     command(check, "warehouse")
     command(repair, "source", "warehouse")
     command(kpis, "output")
     command(reports, "output")("--kpis", required=True, help="folder of the KPI exports")
     command(export_star, "warehouse", "output")
-    command(refresh_database, "warehouse", "url")("--tables", nargs="+", choices=FACT_STAGE, default=FACT_STAGE)
+    command(refresh_database, "warehouse", "url")("--tables", **some_tables)
 
     option = command(sql, "warehouse")
     option("statement")
@@ -193,6 +252,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command(query, "source")
     option("name", choices=library_queries(), metavar="name", help="one of: %(choices)s")
+    option("--warehouse", help="warehouse that pending_student_versions compares with")
     option("--output", help=_SHARED_OPTIONS["output"])
 
     option = command(stream, "source", "output")

@@ -20,6 +20,22 @@ def uniform_draw(row_id: Column | str, seed: int, purpose: str) -> Column:
     return F.shiftrightunsigned(bits, 64 - _DOUBLE_BITS) / float(2**_DOUBLE_BITS)
 
 
+def whole_draw(row_id: Column | str, least: Column | int, most: Column | int, seed: int, purpose: str) -> Column:
+    """A whole number from ``least`` to ``most``, each equally likely."""
+    return least + F.floor(uniform_draw(row_id, seed, purpose) * (most - least + 1))
+
+
+def distinct_draws(row_id: Column | str, count: Column, size: Column, seed: int, purpose: str) -> Column:
+    """An ascending array of ``count`` different numbers below a positive ``size``, or of all, by Floyd's sampling."""
+
+    def with_one_more(chosen: Column, top: Column) -> Column:
+        drawn = whole_draw(F.struct(row_id, top.alias("top")), 0, top, seed, purpose)
+        return F.array_append(chosen, F.when(F.array_contains(chosen, drawn), top).otherwise(drawn))
+
+    tops = F.sequence(F.greatest(size - count, F.lit(0)), size - 1).cast("array<long>")
+    return F.sort_array(F.aggregate(tops, F.array().cast("array<long>"), with_one_more))
+
+
 def weighted_label(row_id: Column | str, weights: Mapping[str, float | Column], seed: int, purpose: str) -> Column:
     """One of the labels, drawn in proportion to its weight. A weight may be a column, and they need not sum to 1."""
     reached = list(accumulate(F.lit(weight) for weight in weights.values()))

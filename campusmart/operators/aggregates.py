@@ -1,6 +1,6 @@
 """Grouped summaries. Each is combined inside every task before the shuffle, so a hot group costs no extra."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,11 @@ def summarize(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataF
     return rows.groupBy(*keys).agg(*(measure.alias(name) for name, measure in measures.items()))
 
 
+def roll_up(rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+    """One row per group with each named column folded, by a function like sum that may be applied again later."""
+    return summarize(rows, keys, **{name: fold(name) for name, fold in folds.items()})
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order_by`` of each key."""
     return _one_per_key(rows, keys, order_by, F.max)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from campusmart.operators.aggregates import summarize
 from campusmart.operators.joins import join_many_to_one
 from campusmart.session import tasks_for
-from campusmart.sources.scratch import save
+from campusmart.sources.scratch import save, saved_passes
 
 MAX_PASSES = 1_000
 MIN_SLICE_CELLS = 1_000
@@ -112,24 +112,27 @@ def _solve(state: DataFrame, by_column: _Counts, by_row: _Counts, tolerance: flo
         "image_norm": F.expr("sum(image * image / diagonal)"),
         "correction": F.expr("max(abs(residual / diagonal))"),
     }
-    for _ in range(MAX_PASSES):
-        taken_by_rows = by_row.times(by_column.times(state, "direction"), "value / row_weight")
-        imaged = state.join(taken_by_rows, "column").withColumn("image", F.expr("column_weight * direction - value"))
-        state, _, sums = save(imaged.drop("value"), "effects", **measures)
-        if not sums["curvature"]:
-            return state.select("column", "effect")
-
-        step = sums["error"] / sums["curvature"]
-        # The next error follows from this pass's sums, which saves a pass over the vectors.
-        shrinkage = 1 - step * (2 * sums["cross"] - step * sums["image_norm"]) / sums["error"]
-        residual = F.col("residual") - step * F.col("image")
-        state = state.withColumns(
-            {
-                "effect": F.col("effect") + step * F.col("direction"),
-                "residual": residual,
-                "direction": residual / F.col("diagonal") + shrinkage * F.col("direction"),
-            }
-        )
-        if sums["correction"] <= tolerance:
-            return state.select("column", "effect")
+    with saved_passes("effects") as save_pass:
+        for _ in range(MAX_PASSES):
+            taken_by_rows = by_row.times(by_column.times(state, "direction"), "value / row_weight")
+            image = F.expr("column_weight * direction - value").alias("image")
+            imaged = state.join(taken_by_rows, "column").select(*state.drop("image").columns, image)
+            state, _, sums = save_pass(imaged, **measures)
+            state = _stepped(state, sums) if sums["curvature"] else state
+            if not sums["curvature"] or sums["correction"] <= tolerance:
+                return save(state.select("column", "effect"), "effects").rows
     raise RuntimeError(f"The effects did not settle within {MAX_PASSES} passes")
+
+
+def _stepped(state: DataFrame, sums: dict[str, float]) -> DataFrame:
+    step = sums["error"] / sums["curvature"]
+    # The next error follows from this pass's sums, which saves a pass over the vectors.
+    shrinkage = 1 - step * (2 * sums["cross"] - step * sums["image_norm"]) / sums["error"]
+    residual = F.col("residual") - step * F.col("image")
+    return state.withColumns(
+        {
+            "effect": F.col("effect") + step * F.col("direction"),
+            "residual": residual,
+            "direction": residual / F.col("diagonal") + shrinkage * F.col("direction"),
+        }
+    )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from functools import reduce
 from math import prod
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusmart.operators.aggregates import summarize, union_all
@@ -63,15 +63,29 @@ def _with_tiles_and_bit(
 
 
 def _extended(shorter: Saved, basket: Sequence[str], items: Sequence[str]) -> DataFrame:
-    """Lengthen each set by the greater last item of every set of its basket that starts alike."""
+    """Lengthen each set by the greater last item of every set of its basket that starts alike.
+
+    A longer set is kept only if the basket also has all its other subsets among the frequent ones. All these joins
+    run in the task that holds the tile, so a set that fails is never shuffled.
+    """
     *start, last, added = items
-    meeting = [*basket, *start, "tile"]
-    occurrences, tasks = shorter.rows, tasks_for(shorter.rows.sparkSession, shorter.row_count)
-    in_own_tile = occurrences.withColumn("tile", F.pmod(F.xxhash64(last), F.col("tiles")))
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    in_every_tile = occurrences.select(*basket, *start, F.col(last).alias(added), every_tile.alias("tile"))
-    met = in_own_tile.repartition(tasks, *meeting).join(in_every_tile.hint("merge"), meeting)
-    return met.where(F.col(last) < F.col(added)).drop("tile")
+    tasks, tile = tasks_for(shorter.rows.sparkSession, shorter.row_count), ["task", *basket, "tile"]
+
+    def dealt(tile_of: Column) -> DataFrame:
+        task = F.pmod(F.hash(*basket, "tile"), F.lit(tasks))
+        return shorter.rows.withColumn("tile", tile_of).withColumn("task", task).repartitionById(tasks, "task")
+
+    in_every_tile = dealt(F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(*tile, *start, last)
+
+    def subsets(names: Sequence[str]) -> DataFrame:
+        return in_every_tile.toDF(*tile, *names).hint("merge")
+
+    met = dealt(F.pmod(F.xxhash64(last), F.col("tiles"))).join(subsets([*start, added]), [*tile, *start])
+    met = met.where(F.col(last) < F.col(added))
+    for left_out in start:
+        others = [item for item in items if item != left_out]
+        met = met.join(subsets(others), [*tile, *others], "left_semi")
+    return met.drop("task", "tile")
 
 
 def _supported(occurrences: DataFrame, singles: DataFrame, items: Sequence[str], min_baskets: int) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A merge takes the stored dimension and ``loads``: one row per member and load, dated in the column ``LOAD_DATE``.
 It returns the next state of the dimension, in which no row is deleted or renumbered. Several loads merged at once
-give exactly what they would give one after the other, but the dimension is rewritten only once. A row dated before
-what is stored for its member is out of date and changes nothing, so any load may be offered again.
+give exactly what they would give one after the other, but the dimension is rewritten only once. Loads count in
+the order in which they are merged: a row is applied even if it is dated before what is stored for its member.
 """
 
 from collections.abc import Sequence
@@ -20,9 +20,8 @@ from campusmart.sources.scratch import save
 
 LOAD_DATE = "load_date"
 
-# Bookkeeping columns of a type 1 dimension: the dates of a member's first and latest load.
+# The bookkeeping column of a type 1 dimension: the date of a member's first load.
 FIRST_LOADED = "tgl_load_pertama"
-LAST_LOADED = "tgl_load_terakhir"
 
 # Validity columns of a type 2 dimension. A period includes its first day but not its last.
 VALID_FROM = "tgl_efektif"
@@ -69,7 +68,7 @@ class Type1:
     def first_load(self, load: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """The dimension after a single load into an empty table. ``keys`` is as in ``number_rows``."""
         numbered = number_rows(load, [self.key], self.surrogate, keys)
-        return numbered.withColumn(FIRST_LOADED, F.col(LOAD_DATE)).withColumnRenamed(LOAD_DATE, LAST_LOADED)
+        return numbered.withColumnRenamed(LOAD_DATE, FIRST_LOADED)
 
     def merge(self, stored: DataFrame, loads: DataFrame) -> DataFrame:
         """The dimension after the loads; ``stored`` itself if they are empty."""
@@ -78,7 +77,6 @@ class Type1:
         once_per_load = F.count("*") == F.size(F.collect_set(LOAD_DATE))
         net_effect = {name: (F.max_by if name in overwritten else F.min_by)(name, LOAD_DATE) for name in attributes}
         net_effect[FIRST_LOADED] = F.when(once_per_load, F.min(LOAD_DATE)).otherwise(duplicate_key_error([self.key]))
-        net_effect[LAST_LOADED] = F.max(LOAD_DATE)
 
         is_new = F.col(self.surrogate).isNull()
         known_keys = stored.select(self.key, self.surrogate)
@@ -90,10 +88,9 @@ class Type1:
         inserted = assign_surrogate_keys(
             offered.rows.where(is_new), stored, self.surrogate, [FIRST_LOADED, self.key], offered.totals["new"]
         )
-        updated = [*overwritten, LAST_LOADED]
-        updates = offered.rows.where(~is_new).select(self.key, F.struct(*updated).alias("_update"))
-        applies = F.col(f"_update.{LAST_LOADED}") >= F.col(LAST_LOADED)
-        values = {name: F.when(applies, F.col(f"_update.{name}")).otherwise(F.col(name)) for name in updated}
+        updates = offered.rows.where(~is_new).select(self.key, F.struct(*overwritten).alias("_update"))
+        is_offered = F.col("_update").isNotNull()
+        values = {name: F.when(is_offered, F.col(f"_update.{name}")).otherwise(F.col(name)) for name in overwritten}
         return stored.join(updates, self.key, "left").withColumns(values).select(stored.columns).unionByName(inserted)
 
 
@@ -128,14 +125,14 @@ class Type2:
 
     def _opened_versions(self, stored: DataFrame, loads: DataFrame) -> DataFrame:
         state = F.struct(*self.tracked)
-        current = current_rows(stored).select(self.key, state.alias("_stored"), F.col(VALID_FROM).alias("_since"))
-        timely = loads.join(current, self.key, "left").where(F.isnull("_since") | (F.col(LOAD_DATE) >= F.col("_since")))
+        current = current_rows(stored).select(self.key, state.alias("_stored"))
+        compared = loads.join(current, self.key, "left")
 
         in_order = Window.partitionBy(self.key).orderBy(LOAD_DATE)
         repeated = F.lag(LOAD_DATE).over(in_order) == F.col(LOAD_DATE)
         differs = ~state.eqNullSafe(F.coalesce(F.lag(state).over(in_order), "_stored"))
         opens = F.when(repeated, duplicate_key_error([self.key])).otherwise(differs)
-        opened = timely.withColumn("_opens", opens).where("_opens").select(loads.columns)
+        opened = compared.withColumn("_opens", opens).where("_opens").select(loads.columns)
         return opened.withColumns(validity(F.col(LOAD_DATE), F.lead(LOAD_DATE).over(in_order))).drop(LOAD_DATE)
 
 

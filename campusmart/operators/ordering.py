@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from campusmart.functions.draws import uniform_draw
-from campusmart.session import tasks_for
+from campusmart.session import estimated_bytes, tasks_for
 
 SAMPLES_PER_RANGE = 60
 
@@ -38,7 +38,7 @@ class KeyRanges:
     def balanced(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> Self:
         """Ranges of about equal size, however the keys are spread, from a few sampled keys per range."""
         if row_count is None:
-            if _estimated_bytes(rows.select(*keys)) < SMALL_KEY_BYTES:
+            if estimated_bytes(rows.select(*keys)) < SMALL_KEY_BYTES:
                 return cls(keys, [])
             row_count = rows.count()
         wanted = tasks_for(rows.sparkSession, row_count)
@@ -68,11 +68,6 @@ class KeyRanges:
         return F.aggregate(strides, F.lit(0), step)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size by which Spark would decide on a broadcast. It comes from file sizes, and is very high after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def number_rows(
     rows: DataFrame, order_by: Sequence[str], name: str, keys: DataFrame | None = None, row_count: int | None = None
 ) -> DataFrame:
@@ -100,14 +95,18 @@ def duplicate_key_error(keys: Sequence[str]) -> Column:
 
 
 def running_sums(
-    rows: DataFrame, order_by: Sequence[str], values: Sequence[str], scopes: Mapping[str, Sequence[str]]
+    rows: DataFrame,
+    order_by: Sequence[str],
+    values: Sequence[str],
+    scopes: Mapping[str, Sequence[str]],
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add ``<scope>_<value>``: each non-null value's sum over the scope's rows up to and including this one.
 
     ``order_by`` is non-null and unique, and each scope is a leading part of it. The rows are shuffled once, into
     ranges of equal size, so a group of any size is summed piecewise. They are read three times: save them first.
     """
-    ranges = KeyRanges.balanced(rows, order_by)
+    ranges = KeyRanges.balanced(rows, order_by, row_count)
     ranged = ranges.assign(rows, "_range")
     at_a_bound = ranged.where(F.col(order_by[0]).isin([start[0] for start in ranges.starts]))
     summed = ranged.repartitionById(len(ranges), "_range")

@@ -44,7 +44,7 @@ def last_logged(changes: DataFrame, table: str) -> DataFrame:
 def brought_up_to_date(master: DataFrame, changes: DataFrame, table: str) -> DataFrame:
     """The master table as it stands after all logged changes, new members included."""
     untouched = new_members(master, log_rows(changes, table).select(MASTER_KEYS[table]).distinct(), MASTER_KEYS[table])
-    return untouched.unionByName(last_logged(changes, table))
+    return untouched.unionByName(last_logged(changes, table), allowMissingColumns=True)
 
 
 def member_states(master: DataFrame, logged: DataFrame, masters_date: date = MASTERS_DATE) -> DataFrame:

@@ -33,7 +33,8 @@ def running_gpas(grades: DataFrame, enrollments: DataFrame, courses: DataFrame,
     weighted = graded(grades, dated).select(*order, points.alias("points"), "sks")
 
     scopes = {"term": order[:-1], "cumulative": order[:1]}
-    sums = running_sums(save(weighted, "weighted-grades").rows, order, ["points", "sks"], scopes)
+    saved = save(weighted, "weighted-grades")
+    sums = running_sums(saved.rows, order, ["points", "sks"], scopes, saved.row_count)
     gpas = (
         round_quotient(F.col(f"{scope}_points"), F.greatest(f"{scope}_sks", F.lit(1)), 2).alias(f"{scope}_gpa")
         for scope in scopes

@@ -1,10 +1,12 @@
 """The four KPIs, each computed from the grade fact and its dimensions.
 
-Means are over grades, so a student with more courses weighs more. All rounding is exact and half up.
+Means are over grades, so a student with more courses weighs more. All rounding is exact and half up. The fact is
+totalled per student before any dimension is joined.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,9 @@ from campusmart.operators.aggregates import distinct_ratio, summarize
 from campusmart.operators.joins import star_join
 from campusmart.operators.merges import current_rows
 from campusmart.plans.warehouse.model import Star
+from campusmart.plans.warehouse.unstored import grade_totals
 from campusmart.schemas import DOUBLE, INT, LONG, TEXT, schema
-from campusmart.sources.csv_files import export_csv, latest_export, read_csv
+from campusmart.sources.csv_files import read_export, write_csv_file
 
 PERIOD = ("tahun_akademik", "label_semester", "periode_label")
 
@@ -28,8 +31,20 @@ def filter_grades(fact: DataFrame, passed: bool = False, has_gpa: bool = False)
     return fact.where(F.col("ipk_kumulatif").isNotNull()) if has_gpa else fact
 
 
-def _rounded_mean(mark: str, places: int) -> Column:
-    return round_quotient(F.sum(in_units(mark, places)), F.count(mark), places)
+def _measured_gpas(grades: DataFrame) -> DataFrame:
+    """The grades that report a GPA, with their marks in units of the last digit, and a count of 1 for each."""
+    gpa, score = in_units("ipk_kumulatif", 3), in_units("nilai_angka", 2)
+    marks = {"gpa_units": gpa, "least_gpa": gpa, "greatest_gpa": gpa, "score_units": score}
+    counts = {"gpas": F.lit(1), "scores": score.isNotNull().cast("int")}
+    return filter_grades(grades, has_gpa=True).withColumns(marks | counts)
+
+
+def _gpa_totals(star: Star, grain: Sequence[str], **folds: Callable[[str], Column]) -> DataFrame:
+    return grade_totals(star, grain, _measured_gpas, {"gpa_units": F.sum, "gpas": F.sum, **folds})
+
+
+def _mean_gpa() -> Column:
+    return round_quotient(F.sum("gpa_units"), F.sum("gpas"), 3)
 
 
 def on_time_ratio(star: Star) -> DataFrame:
@@ -41,8 +56,9 @@ def on_time_ratio(star: Star) -> DataFrame:
         "sk_prodi": star["dim_prodi"].select("sk_prodi", "nama_prodi", "jenjang"),
         "sk_waktu": star["dim_waktu"].select("sk_waktu", "tahun_akademik"),
     }
-    passed = star_join(filter_grades(star["fact_kelulusan"], passed=True), dimensions)
-    groups = ["nama_prodi", "jenjang", "tahun_akademik"]
+    grain = [*dimensions, "sk_mahasiswa", "tepat_waktu_flag"]
+    totals = grade_totals(star, grain, partial(filter_grades, passed=True), {"lulus_flag": F.sum})
+    passed, groups = star_join(totals, dimensions), ["nama_prodi", "jenjang", "tahun_akademik"]
     return distinct_ratio(passed, groups, "sk_mahasiswa", F.col("tepat_waktu_flag") == 1).withColumnsRenamed(
         {"entities": "total_mahasiswa_lulus", "matching": "lulus_tepat_waktu", "percentage": "rasio_tepat_waktu_pct"}
     )
@@ -50,13 +66,13 @@ def on_time_ratio(star: Star) -> DataFrame:
 
 def gpa_trend(star: Star) -> DataFrame:
     """Mean, lowest and highest cumulative GPA and the head count of each term, with its ``semester`` to sort by."""
-    terms = star["dim_waktu"].select("sk_waktu", "semester", *PERIOD)
+    totals = _gpa_totals(star, ["sk_waktu", "sk_mahasiswa"], least_gpa=F.min, greatest_gpa=F.max)
     return summarize(
-        star_join(filter_grades(star["fact_kelulusan"], has_gpa=True), {"sk_waktu": terms}),
+        star_join(totals, {"sk_waktu": star["dim_waktu"].select("sk_waktu", "semester", *PERIOD)}),
         PERIOD,
-        rata_rata_ipk=_rounded_mean("ipk_kumulatif", 3),
-        ipk_min=F.min("ipk_kumulatif").cast("double"),
-        ipk_max=F.max("ipk_kumulatif").cast("double"),
+        rata_rata_ipk=_mean_gpa(),
+        ipk_min=F.min("least_gpa") / 1000,
+        ipk_max=F.max("greatest_gpa") / 1000,
         jumlah_mahasiswa=F.count_distinct("sk_mahasiswa"),
         semester=F.min("semester"),
     )
@@ -67,9 +83,9 @@ def gpa_by_wage(star: Star) -> DataFrame:
     province = ["nama_provinsi", "kategori_ekonomi", "ump_terbaru"]
     regions = star["dim_demografi_ekonomi"].select("sk_demografi", *province)
     return summarize(
-        star_join(filter_grades(star["fact_kelulusan"], has_gpa=True), {"sk_demografi": regions}),
+        star_join(_gpa_totals(star, ["sk_demografi", "sk_mahasiswa"]), {"sk_demografi": regions}),
         province,
-        rata_rata_ipk=_rounded_mean("ipk_kumulatif", 3),
+        rata_rata_ipk=_mean_gpa(),
         jumlah_mahasiswa=F.count_distinct("sk_mahasiswa"),
     ).withColumn("ump_juta", round_quotient(F.col("ump_terbaru"), F.lit(10_000), 2))
 
@@ -84,18 +100,10 @@ def gpa_by_school(star: Star) -> DataFrame:
         "sk_mahasiswa": current_rows(star["dim_mahasiswa"]).select("sk_mahasiswa", rating),
         "sk_prodi": star["dim_prodi"].select("sk_prodi", "nama_prodi"),
     }
-    per_student = summarize(
-        filter_grades(star["fact_kelulusan"], has_gpa=True),
-        list(dimensions),
-        gpa_units=F.sum(in_units("ipk_kumulatif", 3)),
-        gpas=F.count("*"),
-        score_units=F.sum(in_units("nilai_angka", 2)),
-        scores=F.count("nilai_angka"),
-    )
     return summarize(
-        star_join(per_student, dimensions),
+        star_join(_gpa_totals(star, list(dimensions), score_units=F.sum, scores=F.sum), dimensions),
         ["akreditasi_sma", "nama_prodi"],
-        rata_rata_ipk=round_quotient(F.sum("gpa_units"), F.sum("gpas"), 3),
+        rata_rata_ipk=_mean_gpa(),
         rata_rata_nilai=round_quotient(F.sum("score_units"), F.sum("scores"), 2),
         jumlah_mahasiswa=F.count_distinct("sk_mahasiswa"),
     )
@@ -103,32 +111,32 @@ def gpa_by_school(star: Star) -> DataFrame:
 
 @dataclass(frozen=True)
 class Kpi:
-    """A KPI with the fact columns it needs besides the marks, and the layout of its CSV export.
+    """A KPI with the name and layout of its CSV file.
 
     In ``order_by`` a leading minus means descending; the last columns only break ties.
     """
 
     name: str
     compute: Callable[[Star], DataFrame]
-    grade_context: tuple[str, ...]
+    file_name: str
     columns: StructType
     order_by: tuple[str, ...]
 
-    def export(self, rows: DataFrame, folder: str) -> str:
-        """Publish the computed rows as a sorted, headed CSV below ``folder``, and return where it lies."""
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Write the computed rows as a new, sorted and headed CSV file in ``folder``."""
         order = [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in self.order_by]
         hidden = [name for name in rows.columns if name not in self.columns.names]
-        return export_csv(rows.select(*self.columns.names, *hidden), f"{folder}/{self.name}", order, hidden)
+        write_csv_file(rows.select(*self.columns.names, *hidden), f"{folder}/{self.file_name}", order, hidden)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The latest export below ``folder``."""
-        return read_csv(spark, latest_export(spark, f"{folder}/{self.name}"), self.columns, keep_empty_text=True)
+        """The file that was last published in ``folder``."""
+        return read_export(spark, f"{folder}/{self.file_name}", self.columns)
 
 
 ON_TIME_RATIO = Kpi(
     "kpi_on_time_ratio",
     on_time_ratio,
-    grade_context=("sk_waktu", "sk_mahasiswa", "sk_prodi", "tepat_waktu_flag"),
+    file_name="kpi1_rasio_kelulusan.csv",
     columns=schema(
         nama_prodi=TEXT,
         jenjang=TEXT,
@@ -142,7 +150,7 @@ ON_TIME_RATIO = Kpi(
 GPA_TREND = Kpi(
     "kpi_gpa_trend",
     gpa_trend,
-    grade_context=("sk_waktu", "sk_mahasiswa"),
+    file_name="kpi2_tren_ipk.csv",
     columns=schema(
         tahun_akademik=INT,
         label_semester=TEXT,
@@ -157,7 +165,7 @@ GPA_TREND = Kpi(
 GPA_BY_WAGE = Kpi(
     "kpi_gpa_by_wage",
     gpa_by_wage,
-    grade_context=("sk_mahasiswa", "sk_demografi"),
+    file_name="kpi3_korelasi_ump_ipk.csv",
     columns=schema(
         nama_provinsi=TEXT, kategori_ekonomi=TEXT, ump_juta=DOUBLE, rata_rata_ipk=DOUBLE, jumlah_mahasiswa=LONG
     ),
@@ -166,7 +174,7 @@ GPA_BY_WAGE = Kpi(
 GPA_BY_SCHOOL = Kpi(
     "kpi_gpa_by_school",
     gpa_by_school,
-    grade_context=("sk_mahasiswa", "sk_prodi"),
+    file_name="kpi4_korelasi_akreditasi_ipk.csv",
     columns=schema(
         akreditasi_sma=TEXT, nama_prodi=TEXT, rata_rata_ipk=DOUBLE, rata_rata_nilai=DOUBLE, jumlah_mahasiswa=LONG
     ),

@@ -7,22 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campusmart.plans.kpi import jobs, reports
 from campusmart.plans.kpi.indicators import GPA_BY_SCHOOL, GPA_BY_WAGE, GPA_TREND, ON_TIME_RATIO, Kpi
-from campusmart.plans.warehouse.extracts import FullExtract
-from campusmart.plans.warehouse.load import UnstoredStar, build_warehouse
+from campusmart.plans.warehouse.extracts import ChangeExtracts, FullExtract
+from campusmart.plans.warehouse.load import build_warehouse
 from campusmart.plans.warehouse.model import DIMENSIONS, Warehouse
 from campusmart.plans.warehouse.queries import RUN_TIME
+from campusmart.plans.warehouse.unstored import UnstoredStar
 from campusmart.sources.catalog import Sources
+from campusmart.sources.publishing import publication
 from campusmart.sources.scratch import save, scratch_folder
 
 
 def _computed(kpi: Kpi, spark: SparkSession, source_dir: str) -> DataFrame:
     keys_only = () if kpi is GPA_BY_SCHOOL else ("dim_mahasiswa",)
-    return kpi.compute(UnstoredStar(FullExtract(Sources(spark, source_dir)), kpi.grade_context, keys_only))
+    return kpi.compute(UnstoredStar(FullExtract(Sources(spark, source_dir)), keys_only))
 
 
 def _exported(kpi: Kpi, spark: SparkSession, source_dir: str, output_dir: str | None) -> DataFrame:
     folder = output_dir or scratch_folder(spark, "kpi")
-    kpi.export(_computed(kpi, spark, source_dir), folder)
+    with publication(spark, folder) as staging:
+        kpi.write(_computed(kpi, spark, source_dir), staging)
     return kpi.read(spark, folder)
 
 
@@ -100,3 +103,13 @@ def publish_kpi_reports(spark: SparkSession, source_dir: str, output_dir: str |
     build_warehouse(FullExtract(Sources(spark, source_dir)), warehouse, RUN_TIME, [*DIMENSIONS, "fact_kelulusan"])
     jobs.export_kpis(spark, warehouse, f"{folder}/kpi")
     return jobs.report_overview(jobs.publish_reports(spark, f"{folder}/kpi", f"{folder}/reports"))
+
+
+def restate_kpi_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the KPI files after a first load and again after a reload, and list how each of their rows changed."""
+    folder, sources = output_dir or scratch_folder(spark, "restatement"), Sources(spark, source_dir)
+    warehouse, publications = Warehouse(spark, f"{folder}/warehouse"), []
+    for extract in (FullExtract(sources), ChangeExtracts(sources)):
+        build_warehouse(extract, warehouse, RUN_TIME)
+        publications.append(jobs.export_kpis(spark, warehouse, f"{folder}/kpi"))
+    return jobs.kpi_restatement(*publications)

@@ -1,7 +1,7 @@
 """The KPIs and reports stated in DuckDB SQL."""
 
 from campusmart.plans.sql import half_up, line_fit
-from campusmart.plans.warehouse.sql import AFTER_FIRST_LOAD
+from campusmart.plans.warehouse.sql import AFTER_ALL_LOADS, AFTER_FIRST_LOAD
 
 _MEAN_GPA = f"{half_up('sum(ipk_kumulatif)', 'count(*)', 3)} AS rata_rata_ipk"
 _STUDENTS = "count(DISTINCT sk_mahasiswa)"
@@ -33,6 +33,31 @@ by_school AS (
 )
 """
 
+# The end of a statement that lists the rows of all four.
+KPI_OVERVIEW = f"""{KPI_TABLES}
+    SELECT 1 AS kpi, nama_prodi AS group_1, jenjang AS group_2, tahun_akademik::VARCHAR AS group_3,
+           rasio_tepat_waktu_pct AS measure, total_mahasiswa_lulus AS students
+    FROM on_time
+    UNION ALL SELECT 2, tahun_akademik::VARCHAR, label_semester, periode_label, rata_rata_ipk, jumlah_mahasiswa
+    FROM trend
+    UNION ALL SELECT 3, nama_provinsi, kategori_ekonomi, ump_terbaru::VARCHAR, rata_rata_ipk, jumlah_mahasiswa
+    FROM by_wage
+    UNION ALL SELECT 4, akreditasi_sma, nama_prodi, NULL, rata_rata_ipk, jumlah_mahasiswa FROM by_school
+"""
+
+RESTATE_KPI_FILES = f"""
+SELECT kpi, group_1, group_2, group_3, max(measure) FILTER (NOT reloaded) AS measure_before,
+       max(students) FILTER (NOT reloaded) AS students_before, max(measure) FILTER (reloaded) AS measure_after,
+       max(students) FILTER (reloaded) AS students_after,
+       CASE WHEN bool_and(reloaded) THEN 'added' WHEN NOT bool_or(reloaded) THEN 'removed'
+            WHEN count(DISTINCT (measure, students)) > 1 THEN 'changed' ELSE 'same' END AS change
+FROM (
+    SELECT *, false AS reloaded FROM ({AFTER_FIRST_LOAD}, {KPI_OVERVIEW})
+    UNION ALL SELECT *, true FROM ({AFTER_ALL_LOADS}, {KPI_OVERVIEW})
+)
+GROUP BY 1, 2, 3, 4
+"""
+
 _REPORTS = f"""{AFTER_FIRST_LOAD}, {KPI_TABLES},
 ratings (position, akreditasi_sma, label) AS (
     VALUES (1, 'A', 'Akreditasi A'), (2, 'B', 'Akreditasi B'), (3, 'C', 'Akreditasi C'),

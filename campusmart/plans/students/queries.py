@@ -1,18 +1,23 @@
 """Student analyses run on a folder of source tables."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusmart.functions.draws import DEFAULT_SEED
+from campusmart.operators.merges import current_rows
 from campusmart.plans.changes import CLOSING_DATE, MASTERS_DATE, last_logged, logged_states, member_states
-from campusmart.plans.records import latest_gpa
-from campusmart.plans.students import cohorts, progress, registry, status
+from campusmart.plans.records import graded, latest_gpa
+from campusmart.plans.students import cohorts, generation, progress, registry, status
+from campusmart.plans.warehouse.model import Warehouse
 from campusmart.sources.catalog import Sources
 from campusmart.sources.scratch import scratch_folder
 from campusmart.sources.stored import StoredTable
 
+_log = logging.getLogger(__name__)
+
 
 def _states(sources: Sources, *more: str) -> DataFrame:
     logged = logged_states(sources["perubahan_master"], "mahasiswa", "status_mhs", *more)
@@ -24,10 +29,15 @@ def student_status_transitions(spark: SparkSession, source_dir: str) -> DataFram
     return status.transitions(_states(Sources(spark, source_dir)))
 
 
-def pending_student_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A dry run of the student load: whose latest logged row would open a version over the master table."""
+def pending_student_versions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """A dry run of the student load: whose latest logged row would open a version in a warehouse, or in a new one."""
     sources = Sources(spark, source_dir)
-    return status.pending_versions(last_logged(sources["perubahan_master"], "mahasiswa"), sources["mahasiswa"])
+    if warehouse_dir is None:
+        loaded = sources["mahasiswa"]
+    else:
+        versions = current_rows(Warehouse(spark, warehouse_dir)["dim_mahasiswa"])
+        loaded = versions.withColumnRenamed("id_mhs_sumber", "id_mhs")
+    return status.pending_versions(last_logged(sources["perubahan_master"], "mahasiswa"), loaded)
 
 
 def student_headcount_by_month(
@@ -142,3 +152,19 @@ def sample_students_per_cohort(
 def assign_weighted_labels(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Repeatable random routes and statuses for all students, for scenarios or masked copies."""
     return registry.scenario_labels(Sources(spark, source_dir)["mahasiswa"], seed)
+
+
+def generate_study_records(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    run_date: date = CLOSING_DATE,
+) -> DataFrame:
+    """Invent and store enrolments and grades for all students, and return each enrolment with its marks as stored."""
+    stored = Sources(spark, output_dir or scratch_folder(spark, "study-records"))
+    row_counts = generation.store_study_records(Sources(spark, source_dir), seed, run_date, stored.folder)
+    for name, row_count in row_counts.items():
+        _log.info("%s: %d rows stored", name, row_count)
+    marks = "nilai_angka", "nilai_huruf", "bobot_nilai", "ip_semester", "ipk_kumulatif"
+    return graded(stored["nilai_mahasiswa"], stored["krs"]).select("id_mhs", "id_ta", "id_mk", "id_dosen", *marks)

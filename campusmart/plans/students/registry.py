@@ -36,11 +36,11 @@ def planned_terms(status: Column) -> Column:
     return F.coalesce(map_labels(status, PLANNED_TERMS), F.lit(DEFAULT_PLANNED_TERMS))
 
 
-def first_eligible_terms(students: DataFrame, terms: DataFrame, n: Column | int) -> DataFrame:
+def first_eligible_terms(students: DataFrame, terms: DataFrame, n: Column | int, *more: str) -> DataFrame:
     """Each student's first ``n`` terms that start in or after the entry year, numbered in calendar order.
 
     The terms are numbered once, and each year is given the number of its first eligible term. A student's terms
-    then follow by counting on, so students are never compared with all terms.
+    then follow by counting on, so students are never compared with all terms. ``more`` columns of either are kept.
     """
     calendar = number_rows(terms, TERM_ORDER, "term_seq")
     term_years = calendar.select(F.col("tahun_mulai").alias("tahun_masuk"), "term_seq")
@@ -51,7 +51,7 @@ def first_eligible_terms(students: DataFrame, terms: DataFrame, n: Column | int)
     planned = join_many_to_one(students.withColumn("wanted", F.lit(n)), starts.dropna(), "tahun_masuk")
     places = planned.where(F.col("wanted") > 0).withColumn("term_no", F.explode(F.sequence(F.lit(1), "wanted")))
     numbered = places.withColumn("term_seq", F.col("first") + F.col("term_no") - 1)
-    return join_many_to_one(numbered, calendar, "term_seq").select("id_mhs", "id_ta", "term_no")
+    return join_many_to_one(numbered, calendar, "term_seq").select("id_mhs", "id_ta", "term_no", *more)
 
 
 def nominal_dates(enrollments: DataFrame, terms: DataFrame) -> DataFrame:

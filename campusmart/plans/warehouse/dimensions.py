@@ -13,7 +13,7 @@ from campusmart.operators.merges import FIRST_LOADED, IS_CURRENT, LOAD_DATE, VAL
 from campusmart.operators.projections import conform, fill_defaults
 from campusmart.plans.records import WAGE_YEAR, with_school_rating
 from campusmart.plans.warehouse.extracts import Extract, FullExtract
-from campusmart.plans.warehouse.model import DIMENSIONS, FALLBACK_KEY, MASTER_TABLES, Star
+from campusmart.plans.warehouse.model import DIMENSIONS, FALLBACK_KEY, MASTER_TABLES, LoadRules, Star
 from campusmart.schemas import DATE, WAREHOUSE_SCHEMAS, schema
 
 DEFAULT_PROGRAM_RATING = "B"
@@ -68,20 +68,20 @@ def dim_student(
     return _offer(keyed, "dim_mahasiswa", id_mhs="id_mhs_sumber", akreditasi="akreditasi_sma_asal")
 
 
-def dim_lecturer(lecturers: DataFrame, dim_prodi: DataFrame) -> DataFrame:
+def dim_lecturer(lecturers: DataFrame, dim_prodi: DataFrame, fallback_key: int | None = FALLBACK_KEY) -> DataFrame:
     """Lecturers with their programme's key, an active flag and the date of the load."""
-    flagged = _with_program_key(lecturers, dim_prodi, missing=FALLBACK_KEY).withColumns(
+    flagged = _with_program_key(lecturers, dim_prodi, missing=fallback_key).withColumns(
         {"status_aktif": to_flag(F.col("status_aktif"), ACTIVE_SPELLINGS), "tgl_update_dw": F.col(LOAD_DATE)}
     )
     return _offer(flagged, "dim_dosen", id_dosen="id_dosen_sumber")
 
 
-def dim_course(courses: DataFrame, dim_prodi: DataFrame) -> DataFrame:
+def dim_course(courses: DataFrame, dim_prodi: DataFrame, fallback_key: int | None = FALLBACK_KEY) -> DataFrame:
     """Courses with the key of the programme that owns them."""
-    return _offer(_with_program_key(courses, dim_prodi, missing=FALLBACK_KEY), "dim_mata_kuliah", id_mk="id_mk_sumber")
+    return _offer(_with_program_key(courses, dim_prodi, missing=fallback_key), "dim_mata_kuliah", id_mk="id_mk_sumber")
 
 
-def offered_rows(name: str, extract: Extract, star: Star) -> DataFrame:
+def offered_rows(name: str, extract: Extract, star: Star, rules: LoadRules = LoadRules()) -> DataFrame:
     """What the extract offers to a dimension, with programme keys taken from ``star``."""
     sources = extract.sources
     match name:
@@ -90,13 +90,15 @@ def offered_rows(name: str, extract: Extract, star: Star) -> DataFrame:
         case "dim_prodi":
             return dim_program(extract.loads("program_studi"), sources["fakultas"])
         case "dim_demografi_ekonomi":
-            return dim_region_economy(sources["provinsi"], extract.latest("ump_provinsi"), extract.wage_load_date())
+            wages = extract.latest("ump_provinsi")
+            return dim_region_economy(sources["provinsi"], wages, extract.wage_load_date(), rules.wage_year)
         case "dim_mahasiswa":
-            return dim_student(extract.loads("mahasiswa"), sources["akreditasi_sma"], star["dim_prodi"])
+            students = extract.loads("mahasiswa")
+            return dim_student(students, sources["akreditasi_sma"], star["dim_prodi"], rules.unlisted_school)
         case "dim_dosen":
-            return dim_lecturer(extract.loads("dosen"), star["dim_prodi"])
+            return dim_lecturer(extract.loads("dosen"), star["dim_prodi"], rules.fallback_key)
         case "dim_mata_kuliah":
-            return dim_course(extract.loads("mata_kuliah"), star["dim_prodi"])
+            return dim_course(extract.loads("mata_kuliah"), star["dim_prodi"], rules.fallback_key)
     raise KeyError(name)
 
 
@@ -107,9 +109,13 @@ def member_ids(name: str, extract: FullExtract) -> DataFrame:
 
 
 def _with_program_key(members: DataFrame, dim_prodi: DataFrame, missing: int | None) -> DataFrame:
-    """Add ``sk_prodi`` as it could be looked up on each row's load date, when later programmes were not yet there."""
+    """Add ``sk_prodi`` as it could be looked up on each row's load date, when later programmes were not yet there.
+
+    A programme without a date was there before all of these loads.
+    """
     programs = dim_prodi.select(F.col("id_prodi_sumber").alias("id_prodi"), "sk_prodi", FIRST_LOADED)
-    key = F.when(F.col(FIRST_LOADED) <= F.col(LOAD_DATE), F.col("sk_prodi")).otherwise(missing)
+    was_there = F.isnull(FIRST_LOADED) | (F.col(FIRST_LOADED) <= F.col(LOAD_DATE))
+    key = F.coalesce(F.when(was_there, F.col("sk_prodi")), F.lit(missing))
     return lookup(members, programs, "id_prodi").withColumn("sk_prodi", key)
 
 

@@ -1,16 +1,22 @@
 """What a load is offered: the master tables as they are, or the later extracts in the change log."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campusmart.operators.joins import new_members
 from campusmart.operators.merges import LOAD_DATE
 from campusmart.plans import changes
 from campusmart.plans.records import wages_by_province
+from campusmart.schemas import LONG, member_schema, schema
 from campusmart.sources.catalog import Sources
 
+# What is kept of a loaded row of the change log, to recognise it when it is offered again.
+RECEIPT = schema(id_perubahan=LONG, row_hash=LONG)
+
 
 def _master(sources: Sources, table: str) -> DataFrame:
     return wages_by_province(sources[table]) if table == "ump_provinsi" else sources[table]
@@ -46,13 +52,15 @@ class ChangeExtracts:
     """The extracts in the change log from ``first`` to ``last``, both optional and included.
 
     Each extract is a load of its own date. With ``as_one_load_on``, only each member's latest row is loaded, on
-    that day, so that the states in between leave no trace.
+    that day, so that the states in between leave no trace. Rows whose receipt is among a table's ``loaded`` ones are
+    not offered again; every other row is, whatever its date.
     """
 
     sources: Sources
     first: date | None = None
     last: date | None = None
     as_one_load_on: date | None = None
+    loaded: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @property
     def label(self) -> str:
@@ -63,8 +71,8 @@ class ChangeExtracts:
     def loads(self, table: str) -> DataFrame:
         """One dated row per member and load."""
         if self.as_one_load_on:
-            return changes.last_logged(self._log(self.first), table).withColumn(LOAD_DATE, F.lit(self.as_one_load_on))
-        states = changes.logged_states(self._log(self.first), table)
+            return changes.last_logged(self.new_rows(table), table).withColumn(LOAD_DATE, F.lit(self.as_one_load_on))
+        states = changes.logged_states(self.new_rows(table), table)
         return states.drop("id_perubahan").withColumnRenamed("tgl_ekstrak", LOAD_DATE)
 
     def latest(self, table: str) -> DataFrame:
@@ -73,9 +81,15 @@ class ChangeExtracts:
 
     def wage_load_date(self) -> date | None:
         """The day of the last wage revision, on which all provinces are loaded again; None if there is none."""
-        (revised,) = changes.log_rows(self._log(self.first), "ump_provinsi").agg(F.max("tgl_ekstrak")).first()
+        (revised,) = changes.log_rows(self.new_rows("ump_provinsi"), "ump_provinsi").agg(F.max("tgl_ekstrak")).first()
         return revised and (self.as_one_load_on or revised)
 
+    def new_rows(self, table: str) -> DataFrame:
+        """The log's rows for a table that have not been loaded yet, with the columns of their receipt."""
+        content = F.to_json(F.struct("tgl_ekstrak", *member_schema(table).names))
+        rows = self._log(self.first).where(F.col("nama_tabel") == table).withColumn("row_hash", F.xxhash64(content))
+        return new_members(rows, self.loaded[table], RECEIPT.names) if table in self.loaded else rows
+
     def _log(self, since: date | None) -> DataFrame:
         log = self.sources["perubahan_master"]
         if since:

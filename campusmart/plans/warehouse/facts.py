@@ -5,24 +5,25 @@ may be ahead of the dimensions. Everything about one kind of member is put toget
 table is joined once for each of its four ids and never more.
 """
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusmart.functions.academic import DEFAULT_CREDITS, ON_TIME_TERMS, on_time_flag, pass_flag
+from campusmart.functions.academic import on_time_flag, pass_flag
 from campusmart.functions.numbers import nan_to_null, zero_to_null
 from campusmart.functions.text import to_flag
+from campusmart.operators.aggregates import roll_up
 from campusmart.operators.joins import join_many_to_one, join_transactions, lookup, lookup_chain
 from campusmart.operators.merges import current_rows
 from campusmart.operators.projections import conform, stamp_load
 from campusmart.plans.records import terms_enrolled
 from campusmart.plans.warehouse.extracts import Extract
-from campusmart.plans.warehouse.model import DIMENSIONS, FALLBACK_KEY, Star
+from campusmart.plans.warehouse.model import DIMENSIONS, FACT_PARTITION, LoadRules, Star
 from campusmart.schemas import POINTS, WAREHOUSE_SCHEMAS
 from campusmart.sources.scratch import save
 
@@ -30,6 +31,10 @@ from campusmart.sources.scratch import save
 ENROLLMENT_CONTEXT = ("sk_waktu", "sk_mahasiswa", "sk_mk", "sk_dosen", "sk_prodi", "sks_mk")
 GRADE_CONTEXT = (*ENROLLMENT_CONTEXT, "sk_demografi", "tepat_waktu_flag")
 
+# What to total over grades: a step that picks grades and adds their measures, and how each measure is folded.
+type Measured = Callable[[DataFrame], DataFrame]
+type Folds = Mapping[str, Callable[[str], Column]]
+
 
 def current_keys(star: Star, dimension: str, source_id: str, *more: str) -> DataFrame:
     """Each member's id, named ``source_id``, with its current surrogate key and any further columns."""
@@ -37,13 +42,21 @@ def current_keys(star: Star, dimension: str, source_id: str, *more: str) -> Data
     return current_rows(star[dimension]).select(F.col(kind.key).alias(source_id), kind.surrogate, *more)
 
 
+def rows_of_terms(fact: DataFrame, changes: DataFrame, *columns: str) -> tuple[list[int | None], DataFrame]:
+    """The term keys that occur in some columns of ``changes``, and the fact's rows in their folders."""
+    terms = [term for (term,) in changes.select(F.explode(F.array(*columns))).distinct().collect()]
+    return terms, fact.where(F.col(FACT_PARTITION).isin(terms) | (F.isnull(FACT_PARTITION) & F.lit(None in terms)))
+
+
 def grade_rows(grades: DataFrame, enrollments: DataFrame) -> DataFrame:
-    """Each grade of a known enrolment, with cleaned marks, its pass flag and the columns of ``enrollments``.
+    """Each grade of a known enrolment, with cleaned marks, its pass flag and the columns of ``enrollments``."""
+    return join_transactions(cleaned_grades(grades), enrollments, "id_krs").drop("id_krs")
 
-    The grades may be a stream.
-    """
+
+def cleaned_grades(grades: DataFrame) -> DataFrame:
+    """Each grade with its ``id_krs``, and with its marks and pass flag as the fact has them."""
     points = F.coalesce(nan_to_null(F.col("bobot_nilai")), F.lit(0)).cast(POINTS)
-    cleaned = grades.select(
+    return grades.select(
         F.col("id_nilai").alias("id_nilai_sumber"),
         "id_krs",
         *(zero_to_null(F.col(mark)).alias(mark) for mark in ("nilai_angka", "ip_semester", "ipk_kumulatif")),
@@ -51,18 +64,19 @@ def grade_rows(grades: DataFrame, enrollments: DataFrame) -> DataFrame:
         points.alias("bobot_nilai"),
         pass_flag(F.col("bobot_nilai")).alias("lulus_flag"),
     )
-    return join_transactions(cleaned, enrollments, "id_krs").drop("id_krs")
 
 
 @dataclass(frozen=True)
 class Facts:
-    """The facts of an extract's transactions, keyed against the dimensions of ``star``."""
+    """The facts of an extract's transactions, keyed against the dimensions of ``star``.
+
+    ``only`` narrows transaction tables to some of their rows, and the facts with them.
+    """
 
     extract: Extract
     star: Star
-    fallback_key: int | None = FALLBACK_KEY
-    default_credits: int = DEFAULT_CREDITS
-    on_time_terms: int = ON_TIME_TERMS
+    rules: LoadRules = LoadRules()
+    only: Mapping[str, DataFrame] = field(default_factory=dict)
     saved_enrollments: DataFrame | None = None
 
     def with_saved_enrollments(self) -> Self:
@@ -81,14 +95,7 @@ class Facts:
 
     def fact_admission(self, run_time: datetime) -> DataFrame:
         """One row per application of a known student, booked on the student's own programme."""
-        hops = [
-            (current_keys(self.star, "dim_mahasiswa", "id_mhs"), "id_mhs"),
-            (current_keys(self.star, "dim_prodi", "id_prodi"), "id_prodi"),
-            (current_keys(self.star, "dim_demografi_ekonomi", "kode_provinsi_asal"), "kode_provinsi_asal"),
-        ]
-        student_keys = self._defaults("sk_mahasiswa", "sk_prodi", "sk_demografi")
-        students = lookup_chain(self.extract.latest("mahasiswa"), hops, student_keys).select("id_mhs", *student_keys)
-        applications = join_many_to_one(self.extract.sources["pendaftaran"], students, "id_mhs")
+        applications = join_many_to_one(self._transactions("pendaftaran"), self.applicants(), "id_mhs")
         keyed = lookup(applications, self._terms(), "id_ta", self._defaults("sk_waktu"))
         flagged = keyed.withColumn("status_diterima", to_flag(F.col("status_diterima")))
         stamped = stamp_load(flagged, "tgl_load", run_time, jumlah_pendaftar=1)
@@ -105,15 +112,40 @@ class Facts:
 
     def grades(self, context: Collection[str] = GRADE_CONTEXT) -> DataFrame:
         """The rows of the grade fact with only some of its keys, which spares the joins for the others."""
-        return grade_rows(self.extract.sources["nilai_mahasiswa"], self.enrollment_context(context))
+        return grade_rows(self._transactions("nilai_mahasiswa"), self.enrollment_context(context))
 
     def enrollment_context(self, context: Collection[str] = GRADE_CONTEXT) -> DataFrame:
         """Each ``id_krs`` with the columns that its grades inherit."""
         return self._keyed_enrollments(context).select("id_krs", *context)
 
-    def _keyed_enrollments(self, context: Collection[str]) -> DataFrame:
-        if self.saved_enrollments is not None:
-            return self.saved_enrollments
+    def grade_totals(self, grain: Sequence[str], measured: Measured, folds: Folds) -> DataFrame:
+        """Partial totals of the grade fact, which add up to its totals by the keys in ``grain``.
+
+        Grades are folded per enrolment before their first join, so that none of the joins meets a hot key's rows,
+        and again as soon as the course has given its programme.
+        """
+        per_enrollment = roll_up(measured(cleaned_grades(self._transactions("nilai_mahasiswa"))), ["id_krs"], folds)
+        rows = join_transactions(per_enrollment, self._transactions("krs"), "id_krs")
+        members = self.members(grain)
+        if "id_mk" in members:
+            rows = self._with_member(rows, "id_mk", members.pop("id_mk"))
+        rows = roll_up(rows, [*members, *(key for key in grain if key in rows.columns)], folds)
+        for member_id, columns in members.items():
+            rows = self._with_member(rows, member_id, columns)
+        return rows.select(*grain, *folds)
+
+    def applicants(self) -> DataFrame:
+        """Each known ``id_mhs`` with the keys that the student's applications get."""
+        hops = [
+            (current_keys(self.star, "dim_mahasiswa", "id_mhs"), "id_mhs"),
+            (current_keys(self.star, "dim_prodi", "id_prodi"), "id_prodi"),
+            (current_keys(self.star, "dim_demografi_ekonomi", "kode_provinsi_asal"), "kode_provinsi_asal"),
+        ]
+        student_keys = self._defaults("sk_mahasiswa", "sk_prodi", "sk_demografi")
+        return lookup_chain(self.extract.latest("mahasiswa"), hops, student_keys).select("id_mhs", *student_keys)
+
+    def members(self, context: Collection[str] = GRADE_CONTEXT) -> dict[str, DataFrame]:
+        """For each id of an enrolment that ``context`` needs, the known members with the columns they provide."""
         providers: dict[str, dict[tuple[str, ...], Callable[[], DataFrame]]] = {
             "id_ta": {("sk_waktu",): self._terms},
             "id_dosen": {("sk_dosen",): self._lecturers},
@@ -124,18 +156,30 @@ class Facts:
                 ("tepat_waktu_flag",): self._on_time_graduates,
             },
         }
-        enrollments = self.extract.sources["krs"]
+        members = {}
         for member_id, available in providers.items():
             needed = [provide() for columns, provide in available.items() if not set(columns).isdisjoint(context)]
             if needed:
-                members = reduce(lambda left, right: left.join(right, member_id, "full"), needed)
-                defaults = self._defaults(*members.drop(member_id).columns)
-                enrollments = lookup(enrollments, members, member_id, defaults)
+                members[member_id] = reduce(lambda left, right: left.join(right, member_id, "full"), needed)
+        return members
+
+    def _transactions(self, table: str) -> DataFrame:
+        return self.only[table] if table in self.only else self.extract.sources[table]
+
+    def _keyed_enrollments(self, context: Collection[str]) -> DataFrame:
+        if self.saved_enrollments is not None:
+            return self.saved_enrollments
+        enrollments = self._transactions("krs")
+        for member_id, columns in self.members(context).items():
+            enrollments = self._with_member(enrollments, member_id, columns)
         return enrollments
 
+    def _with_member(self, rows: DataFrame, member_id: str, members: DataFrame) -> DataFrame:
+        return lookup(rows, members, member_id, self._defaults(*members.drop(member_id).columns))
+
     def _defaults(self, *columns: str) -> dict[str, int | None]:
-        measures = {"sks_mk": self.default_credits, "tepat_waktu_flag": 0}
-        return {column: measures.get(column, self.fallback_key) for column in columns}
+        measures = {"sks_mk": self.rules.default_credits, "tepat_waktu_flag": 0}
+        return {column: measures.get(column, self.rules.fallback_key) for column in columns}
 
     def _terms(self) -> DataFrame:
         return current_keys(self.star, "dim_waktu", "id_ta")
@@ -159,5 +203,5 @@ class Facts:
     def _on_time_graduates(self) -> DataFrame:
         """The flag belongs to the student, so a graduate carries it in every year of study."""
         students = self.extract.latest("mahasiswa").join(terms_enrolled(self.extract.sources["krs"]), "id_mhs")
-        flag = on_time_flag(F.col("terms"), F.col("status_mhs"), self.on_time_terms)
+        flag = on_time_flag(F.col("terms"), F.col("status_mhs"), self.rules.on_time_terms)
         return students.select("id_mhs", flag.alias("tepat_waktu_flag"))

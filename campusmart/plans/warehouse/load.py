@@ -1,96 +1,148 @@
-"""The warehouse load: merge the dimensions, then rebuild the facts against them."""
+"""The warehouse load: merge the dimensions, rebuild the facts against them, and publish all of it at once."""
 
+import hashlib
 import logging
-from collections.abc import Callable, Collection
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from campusmart.operators.merges import FIRST_LOADED
 from campusmart.plans.warehouse.dimensions import member_ids, offered_rows
-from campusmart.plans.warehouse.extracts import Extract, FullExtract
-from campusmart.plans.warehouse.facts import GRADE_CONTEXT, Facts
-from campusmart.plans.warehouse.model import DIMENSIONS, Warehouse
+from campusmart.plans.warehouse.extracts import ChangeExtracts, Extract, FullExtract
+from campusmart.plans.warehouse.facts import Facts
+from campusmart.plans.warehouse.model import DIMENSIONS, FACTS, LOGGED_TABLES, LoadRules, Warehouse
 from campusmart.schemas import WAREHOUSE_SCHEMAS
 from campusmart.session import run_together
 from campusmart.sources.retry import with_retries
+from campusmart.sources.stored import StoredTable
 
 # Students, lecturers and courses need the programmes' keys. The tables of one stage are loaded side by side.
 DIMENSION_STAGES = (
     ("dim_waktu", "dim_prodi", "dim_demografi_ekonomi"),
     ("dim_mahasiswa", "dim_dosen", "dim_mata_kuliah"),
 )
-FACT_STAGE = ("fact_pendaftaran", "fact_krs", "fact_kelulusan")
+
+# Writes to a table under a label, and returns the number of rows.
+type Step = Callable[[StoredTable, str], int]
 
 _log = logging.getLogger(__name__)
 
 
 def build_warehouse(
-    extract: Extract, warehouse: Warehouse, run_time: datetime, tables: Collection[str] = tuple(WAREHOUSE_SCHEMAS)
+    extract: Extract,
+    warehouse: Warehouse,
+    run_time: datetime,
+    tables: Collection[str] = tuple(WAREHOUSE_SCHEMAS),
+    rules: LoadRules = LoadRules(),
 ) -> dict[str, int]:
     """Load an extract into an empty or existing warehouse, all tables or some. Returns the rows written to each.
 
     A table whose input is empty stays as it is. A step that still fails after its retries ends the run with an
-    error and leaves every table whole. The extract and the run time identify the run: started again with the same
-    ones, it skips the tables that it has finished and does the rest.
-    """
-    if unknown := set(tables) - set(WAREHOUSE_SCHEMAS):
-        raise ValueError(f"Not warehouse tables: {sorted(unknown)}")
-    written = dict.fromkeys(tables, 0)
-
-    def unfinished(stage: Collection[str], label: str) -> set[str]:
-        return {name for name in stage if name in tables and not warehouse.table(name).has_label(label)}
-
-    def run_stage(names: Collection[str], label: str, next_state: Callable[[str], DataFrame | None]) -> None:
-        def load(name: str) -> None:
-            rows = next_state(name)
-            written[name] = 0 if rows is None else warehouse.table(name).full_refresh(rows, label)
-            _log.info("%s: %s", name, f"{written[name]} rows written" if written[name] else "unchanged")
-
-        run_together(warehouse.spark, lambda name: with_retries(partial(load, name), f"Loading {name}"), names)
-
-    run = f"{extract.label}-at-{run_time:%Y%m%dT%H%M%S%f}"
-    for stage in DIMENSION_STAGES:
-        run_stage(unfinished(stage, run), run, lambda name: _merged_dimension(name, extract, warehouse))
-
-    # A fact is finished only if no dimension has been written since.
-    keyed_run = f"{run}-keys-{sum(len(warehouse.table(name).versions()) for name in DIMENSIONS)}"
-    facts, names = Facts(extract, warehouse), unfinished(FACT_STAGE, keyed_run)
-    if {"fact_krs", "fact_kelulusan"} <= names:
-        facts = with_retries(facts.with_saved_enrollments, "Keying the enrolments")
-    run_stage(names, keyed_run, lambda name: facts.table(name, run_time))
-    return written
-
-
-def _merged_dimension(name: str, extract: Extract, warehouse: Warehouse) -> DataFrame | None:
-    """The dimension after the extract, or None if the extract leaves it as it is."""
-    offered = offered_rows(name, extract, warehouse)
-    if isinstance(extract, FullExtract) and not warehouse.table(name).versions():
-        return DIMENSIONS[name].first_load(offered, member_ids(name, extract))
-    stored = warehouse[name]
-    merged = DIMENSIONS[name].merge(stored, offered)
-    return None if merged is stored else merged
-
-
-@dataclass(frozen=True)
-class UnstoredStar:
-    """The dimensions and the grade fact of a first load as lazy plans, for one-off questions.
-
-    Nothing is written, and only what is asked for is computed: the fact has the columns in ``grade_context``
-    besides its marks, and the dimensions in ``keys_only`` have no attributes.
+    error, and readers go on seeing the run before. The arguments and the state of the source files identify the run:
+    started again with the same ones, it takes over the tables that it has written and does the rest.
     """
-
-    extract: FullExtract
-    grade_context: Collection[str] = GRADE_CONTEXT
-    keys_only: Collection[str] = ()
-    _planned: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name == "fact_kelulusan":
-            return Facts(self.extract, self).grades(self.grade_context)
-        if name not in self._planned:
-            members = member_ids(name, self.extract)
-            offered = members if name in self.keys_only else offered_rows(name, self.extract, self)
-            self._planned[name] = DIMENSIONS[name].first_load(offered, members)
-        return self._planned[name]
+    load = Load(extract, warehouse, run_time, tables, rules)
+    if load.is_finished:
+        _log.info("This load has finished before, from the same source files")
+    else:
+        load.merge_dimensions()
+        load.rebuild_facts()
+        load.publish()
+    return {name: load.written.get(name, 0) for name in tables}
+
+
+def replacing(rows: Callable[[], DataFrame | None]) -> Step:
+    """A step that replaces a table's rows, unless there are none."""
+    return lambda table, label: 0 if (found := rows()) is None else table.full_refresh(found, label)
+
+
+def appending(rows: DataFrame) -> Step:
+    """A step that adds rows to a table."""
+    return lambda table, label: table.append_rows(rows, label)
+
+
+class Load:
+    """One run of ``build_warehouse``, phase by phase. It works on a ``draft`` that others see only once published."""
+
+    def __init__(
+        self,
+        extract: Extract,
+        warehouse: Warehouse,
+        run_time: datetime,
+        tables: Collection[str] = tuple(WAREHOUSE_SCHEMAS),
+        rules: LoadRules = LoadRules(),
+        kind: str = "load",
+    ) -> None:
+        if unknown := set(tables) - set(WAREHOUSE_SCHEMAS):
+            raise ValueError(f"Not warehouse tables: {sorted(unknown)}")
+        source = with_retries(extract.sources.fingerprint, "Listing the source files")
+        identity = hashlib.sha256(repr((extract.label, source, run_time, sorted(tables), rules)).encode()).hexdigest()
+        self.name = f"{kind}-{run_time:%Y%m%dT%H%M%S}-{identity[:16]}"
+        self.before, self.draft = warehouse.snapshot(), warehouse.snapshot()
+        self.written: dict[str, int] = {}
+        self.spark, self._run_time, self._tables, self._rules = warehouse.spark, run_time, tables, rules
+        if isinstance(extract, ChangeExtracts):
+            receipts = {table: f"receipts/{name}" for name, table in LOGGED_TABLES.items()}
+            extract = replace(extract, loaded={of: self.before[at] for of, at in receipts.items() if at in self.before})
+        self.extract = extract
+
+    @property
+    def is_finished(self) -> bool:
+        """Whether this very run has been published before."""
+        return self.name in self.before.runs
+
+    def merge_dimensions(self) -> None:
+        """Merge the extract into the dimensions, and keep a receipt for each row of the change log."""
+        for stage in DIMENSION_STAGES:
+            names = [name for name in stage if name in self._tables]
+            steps = {name: replacing(partial(self._merged, name)) for name in names}
+            for name in names:
+                if isinstance(self.extract, ChangeExtracts):
+                    steps[f"receipts/{name}"] = appending(self.extract.new_rows(LOGGED_TABLES[name]))
+                elif f"receipts/{name}" in self.draft and not member_ids(name, self.extract).isEmpty():
+                    # The masters undo what the log has changed, so its rows may be loaded on top of them again.
+                    self.draft.forget(f"receipts/{name}")
+            self.write(steps)
+
+    def rebuild_facts(self) -> None:
+        """Replace the facts by those of all transactions, keyed against the draft's dimensions."""
+        facts, names = Facts(self.extract, self.draft, self._rules), [name for name in FACTS if name in self._tables]
+        if {"fact_krs", "fact_kelulusan"} <= {name for name in names if not self.draft.has_written(name, self.name)}:
+            facts = with_retries(facts.with_saved_enrollments, "Keying the enrolments")
+        self.write({name: replacing(partial(facts.table, name, self._run_time)) for name in names})
+
+    def write(self, steps: Mapping[str, Step]) -> None:
+        """Run a step on each of some tables of the draft, side by side and with retries."""
+
+        def run(name: str) -> int:
+            row_count = with_retries(partial(self.draft.write, name, self.name, steps[name]), f"Loading {name}")
+            _log.info("%s: %d rows written", name, row_count)
+            return row_count
+
+        self.written |= run_together(self.spark, run, steps)
+
+    def publish(self) -> None:
+        """Let readers see the draft."""
+        self.draft.publish(self.name)
+
+    def _merged(self, name: str) -> DataFrame | None:
+        """The dimension after the extract, or None if the extract leaves it as it is."""
+        star = {} if name in DIMENSION_STAGES[0] else {"dim_prodi": self._programs()}
+        offered = offered_rows(name, self.extract, star, self._rules)
+        if isinstance(self.extract, FullExtract) and name not in self.before:
+            return DIMENSIONS[name].first_load(offered, member_ids(name, self.extract))
+        stored = self.before[name]
+        merged = DIMENSIONS[name].merge(stored, offered)
+        return None if merged is stored else merged
+
+    def _programs(self) -> DataFrame:
+        """The programmes, dated only if this run has added them. Earlier runs came first, whatever their dates."""
+        programs = self.draft["dim_prodi"]
+        if "dim_prodi" not in self.before:
+            return programs
+        is_new = F.col("sk_prodi") > self.before["dim_prodi"].agg(F.max("sk_prodi")).scalar()
+        return programs.withColumn(FIRST_LOADED, F.when(is_new, F.col(FIRST_LOADED)))

@@ -1,15 +1,22 @@
 """The star schema: how each dimension changes, and where the tables are stored."""
 
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
+from posixpath import basename
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusmart.functions.academic import DEFAULT_CREDITS, ON_TIME_TERMS, UNRATED_SCHOOL
 from campusmart.operators.aggregates import summarize, union_all
-from campusmart.operators.merges import FIRST_LOADED, LAST_LOADED, Type1, Type2
-from campusmart.schemas import DATE, WAREHOUSE_SCHEMAS, schema
-from campusmart.sources.stored import StoredTable
+from campusmart.operators.merges import FIRST_LOADED, Type1, Type2
+from campusmart.plans.records import WAGE_YEAR
+from campusmart.plans.warehouse.extracts import RECEIPT
+from campusmart.schemas import DATE, FACT_CHANGES, SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS, schema
+from campusmart.sources import files
+from campusmart.sources.stored import StoredTable, Version, since_last_refresh
 
 # There is no "unknown" member: a fact whose member is missing is booked on the first real one.
 FALLBACK_KEY = 1
@@ -37,6 +44,37 @@ MASTER_TABLES = {
     "dim_mata_kuliah": "mata_kuliah",
 }
 
+# The table of the change log that each dimension follows.
+LOGGED_TABLES = MASTER_TABLES | {"dim_demografi_ekonomi": "ump_provinsi"}
+
+# Each fact and the transactions that it is made from. Facts are stored with one folder per term.
+FACTS = {"fact_pendaftaran": "pendaftaran", "fact_krs": "krs", "fact_kelulusan": "nilai_mahasiswa"}
+FACT_PARTITION = "sk_waktu"
+
+# Besides the star, a warehouse keeps receipts of the log rows that it has loaded, and what increments need.
+_STORED_SCHEMAS = {
+    **WAREHOUSE_SCHEMAS,
+    **{
+        name: schema(WAREHOUSE_SCHEMAS[name], **{FIRST_LOADED: DATE})
+        for name, kind in DIMENSIONS.items()
+        if isinstance(kind, Type1)
+    },
+    **{f"receipts/{name}": RECEIPT for name in DIMENSIONS},
+    **{f"sources/{name}": columns for name, columns in SOURCE_SCHEMAS.items()},
+    "fact_changes": FACT_CHANGES,
+}
+
+
+@dataclass(frozen=True)
+class LoadRules:
+    """The university's choices: what stands in for a missing member, and how graduates and provinces are classed."""
+
+    fallback_key: int | None = FALLBACK_KEY
+    default_credits: int = DEFAULT_CREDITS
+    unlisted_school: str = UNRATED_SCHOOL
+    on_time_terms: int = ON_TIME_TERMS
+    wage_year: int = WAGE_YEAR
+
 
 class Star(Protocol):
     """Anything that gives the warehouse's tables by name, a plain dictionary included."""
@@ -46,41 +84,103 @@ class Star(Protocol):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The nine stored tables in a folder: ``warehouse["dim_waktu"]``. One that was never loaded is empty."""
+    """The stored tables in a folder, as the last finished run left them: ``warehouse["dim_waktu"]``.
+
+    A run writes new versions of some tables, and then one file below ``runs`` that names the versions of all tables.
+    Readers go by that file alone, so they never see part of a run. A table that was never loaded is empty.
+    """
 
     spark: SparkSession
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        return self.snapshot()[name]
+
+    def snapshot(self) -> "Snapshot":
+        """All tables of one run. Read through it whatever must fit together while other runs finish."""
+        return Snapshot(self)
 
     def table(self, name: str) -> StoredTable:
-        """The stored table, which for a type 1 dimension also holds the dates that its merge needs."""
-        columns = WAREHOUSE_SCHEMAS[name]
-        if isinstance(DIMENSIONS.get(name), Type1):
-            columns = schema(columns, **{FIRST_LOADED: DATE, LAST_LOADED: DATE})
-        return StoredTable(self.spark, f"{self.folder}/{name}", columns)
+        """Where a table's versions are, also those of runs that did not finish."""
+        partition = FACT_PARTITION if name in FACTS else None
+        return StoredTable(self.spark, f"{self.folder}/{name}", _STORED_SCHEMAS[name], partition)
 
     def published(self, name: str) -> DataFrame:
         """A table without its bookkeeping columns."""
-        return self[name].select(WAREHOUSE_SCHEMAS[name].names)
+        return self.snapshot().published(name)
 
     def register_views(self) -> None:
         """Make all tables available to ``spark.sql`` under their names."""
+        snapshot = self.snapshot()
         for name in WAREHOUSE_SCHEMAS:
-            self.published(name).createOrReplaceTempView(name)
+            snapshot.published(name).createOrReplaceTempView(name)
 
     def control_totals(self) -> DataFrame:
-        """Each table's ``row_count`` and ``key_sum``, the sum of all its surrogate keys, to compare loads by.
-
-        The sum is null where it no longer fits in 64 bits.
-        """
+        """Each table's ``row_count`` and ``key_sum``, the sum of all its surrogate keys, to compare loads by."""
+        snapshot = self.snapshot()
 
         def contributions(name: str) -> DataFrame:
             keys = " + ".join(f"coalesce({key}, 0)" for key in WAREHOUSE_SCHEMAS[name].names if key.startswith("sk_"))
-            return self[name].selectExpr(f"'{name}' AS table_name", "1L AS rows", f"{keys} AS keys")
+            return snapshot[name].selectExpr(f"'{name}' AS table_name", "1L AS rows", f"{keys} AS keys")
 
         names = self.spark.tvf.explode(F.lit(list(WAREHOUSE_SCHEMAS)))
         even_if_empty = names.selectExpr("col AS table_name", "0L AS rows", "0L AS keys")
         everything = union_all([even_if_empty, *map(contributions, WAREHOUSE_SCHEMAS)])
-        return summarize(everything, ["table_name"], row_count=F.sum("rows"), key_sum=F.try_sum("keys"))
+        key_sum = F.sum(F.col("keys").cast("decimal(38,0)"))
+        return summarize(everything, ["table_name"], row_count=F.sum("rows"), key_sum=key_sum)
+
+
+class Snapshot:
+    """The tables of one finished run. It is also the draft of the next: writes show only here until ``publish``."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._warehouse = warehouse
+        runs = files.glob(warehouse.spark, f"{warehouse.folder}/runs/*.json")
+        self.runs = [basename(path).split(".")[1] for path in runs]
+        self._number = int(basename(runs[-1]).split(".")[0]) if runs else 0
+        self._listed = json.loads(files.read_text(warehouse.spark, runs[-1])) if runs else {}
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._listed
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._warehouse.table(name).read(self._versions(name))
+
+    def published(self, name: str) -> DataFrame:
+        """A table without its bookkeeping columns."""
+        return self[name].select(WAREHOUSE_SCHEMAS[name].names)
+
+    def folders(self, name: str) -> list[str]:
+        """The Parquet folders that hold a table's rows, for other tools."""
+        return self._warehouse.table(name).live_folders(self._versions(name))
+
+    def has_written(self, name: str, run: str) -> bool:
+        """Whether the same run, started from the same snapshot, has written a version of the table before."""
+        return self._warehouse.table(name).has_label(self._label(run))
+
+    def write(self, name: str, run: str, step: Callable[[StoredTable, str], int]) -> int:
+        """Let ``step`` write to a table under the label it is given, or take over the run's earlier write."""
+        table, label = self._warehouse.table(name), self._label(run)
+        row_count = 0 if self.has_written(name, run) else step(table, label)
+        if (version := table.labelled(label)) and label not in (own.label for own in self._versions(name)):
+            versions = since_last_refresh([*self._versions(name), version])
+            self._listed[name] = [(basename(folder), *rest) for folder, *rest in versions]
+        return row_count
+
+    def forget(self, name: str) -> None:
+        """Make a table empty. Its files stay."""
+        self._listed.pop(name, None)
+
+    def publish(self, run: str) -> None:
+        """Make all writes visible at once. It fails if another run has finished since the snapshot was taken."""
+        spark, stem = self._warehouse.spark, f"{self._warehouse.folder}/runs/{self._number + 1:08d}"
+        if files.glob(spark, f"{stem}.*.json"):
+            raise RuntimeError(f"Another run has changed {self._warehouse.folder}; start this one again")
+        files.write_text(spark, f"{stem}.{run}.json", json.dumps(self._listed, indent=1, sort_keys=True))
+
+    def _label(self, run: str) -> str:
+        return f"{run}-after-{self._number}"
+
+    def _versions(self, name: str) -> list[Version]:
+        path = f"{self._warehouse.folder}/{name}"
+        return [Version(f"{path}/{folder}", *rest) for folder, *rest in self._listed.get(name, ())]

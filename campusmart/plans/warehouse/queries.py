@@ -14,10 +14,10 @@ from campusmart.operators.joins import lookup
 from campusmart.plans.changes import CLOSING_DATE
 from campusmart.plans.warehouse.extracts import ChangeExtracts, FullExtract
 from campusmart.plans.warehouse.integrity import audit_star
-from campusmart.plans.warehouse.load import UnstoredStar, build_warehouse
+from campusmart.plans.warehouse.load import Load, build_warehouse
 from campusmart.plans.warehouse.model import DIMENSIONS, Warehouse
 from campusmart.plans.warehouse.repair import repair_enrollment_keys
-from campusmart.plans.warehouse.star_export import STAR_KEYS, export_wide_grades
+from campusmart.plans.warehouse.star_export import export_wide_grades, wide_grades_from_sources
 from campusmart.schemas import WAREHOUSE_SCHEMAS
 from campusmart.sources.catalog import Sources
 from campusmart.sources.scratch import scratch_folder
@@ -39,14 +39,20 @@ def _all_loads(sources: Sources, output_dir: str | None, tables: Collection[str]
     return warehouse
 
 
+def _control_totals(warehouse: Warehouse) -> DataFrame:
+    """The totals with ``key_sum`` as a long. One that does not fit raises an error, whatever the session's mode."""
+    too_large = F.raise_error("key_sum does not fit in a long: use Warehouse.control_totals")
+    return warehouse.control_totals().withColumn("key_sum", F.coalesce(F.col("key_sum").try_cast("long"), too_large))
+
+
 def load_warehouse(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all nine tables from the masters and transactions, and return their control totals."""
-    return _first_load(Sources(spark, source_dir), output_dir, WAREHOUSE_SCHEMAS).control_totals()
+    return _control_totals(_first_load(Sources(spark, source_dir), output_dir, WAREHOUSE_SCHEMAS))
 
 
 def reload_warehouse(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the warehouse, load it again with all later extracts, and return the control totals."""
-    return _all_loads(Sources(spark, source_dir), output_dir, WAREHOUSE_SCHEMAS).control_totals()
+    return _control_totals(_all_loads(Sources(spark, source_dir), output_dir, WAREHOUSE_SCHEMAS))
 
 
 def resume_warehouse_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,7 +60,7 @@ def resume_warehouse_load(spark: SparkSession, source_dir: str, output_dir: str
     sources = Sources(spark, source_dir)
     warehouse = _first_load(sources, output_dir, WAREHOUSE_SCHEMAS)
     latest = ChangeExtracts(sources, as_one_load_on=CLOSING_DATE)
-    build_warehouse(latest, warehouse, RUN_TIME, tables=DIMENSIONS)
+    Load(latest, warehouse, RUN_TIME).merge_dimensions()
     build_warehouse(latest, warehouse, RUN_TIME)
 
     versions = warehouse["dim_mahasiswa"].select("sk_mahasiswa", "id_mhs_sumber", "tgl_efektif", "is_current")
@@ -67,7 +73,7 @@ def audit_warehouse_keys(spark: SparkSession, source_dir: str, output_dir: str |
     sources = Sources(spark, source_dir)
     warehouse = _first_load(sources, output_dir, WAREHOUSE_SCHEMAS)
     build_warehouse(ChangeExtracts(sources), warehouse, RUN_TIME, DIMENSIONS)
-    return audit_star(warehouse)
+    return audit_star(warehouse.snapshot())
 
 
 def load_dim_term(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -128,5 +134,5 @@ def repair_late_member_keys(spark: SparkSession, source_dir: str, output_dir: st
 
 def export_grade_star(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every grade with the names of its term, student, course, lecturer, programme and province."""
-    star = UnstoredStar(FullExtract(Sources(spark, source_dir)), STAR_KEYS)
-    return export_wide_grades(star, output_dir or scratch_folder(spark, "grade-star"))
+    rows = wide_grades_from_sources(Sources(spark, source_dir))
+    return export_wide_grades(rows, output_dir or scratch_folder(spark, "grade-star"))

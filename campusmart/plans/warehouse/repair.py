@@ -1,12 +1,17 @@
 """Re-keying enrolment facts that were booked on the fallback key because their member arrived late."""
 
+import uuid
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusmart.operators.aggregates import summarize, union_all
 from campusmart.operators.joins import join_many_to_one, new_members
 from campusmart.operators.merges import current_rows
-from campusmart.plans.warehouse.model import DIMENSIONS, FALLBACK_KEY, MASTER_TABLES, Star, Warehouse
+from campusmart.plans.warehouse.facts import rows_of_terms
+from campusmart.plans.warehouse.model import DIMENSIONS, FACT_PARTITION, FALLBACK_KEY, MASTER_TABLES, Star, Warehouse
 from campusmart.schemas import MASTER_KEYS
 from campusmart.sources.catalog import Sources
 from campusmart.sources.scratch import save
@@ -24,20 +29,25 @@ _MEMBER = ["key_column", "source_id"]
 def repair_enrollment_keys(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """Store ``fact_krs`` with the keys of the members that have arrived since, and list all stand-in keys found.
 
-    Only the few rows that hold the fallback key are looked up again, so this is much cheaper than a reload.
+    Only the few rows that hold the fallback key are looked up again, and only the terms in which one of them changes
+    are rewritten, so this is much cheaper than a reload.
     """
-    table = warehouse.table("fact_krs")
-    fact = table.read()
-    found = save(find_stand_in_keys(fact, sources, warehouse), "stand-in-keys", repaired=F.count_if("repaired"))
+    draft = warehouse.snapshot()
+    fact = draft["fact_krs"]
+    suspects = save(fact.where(_is_on_fallback()), "rows-on-fallback").rows
+    found = save(find_stand_in_keys(suspects, sources, draft), "stand-in-keys", repaired=F.count_if("repaired"))
     if found.totals["repaired"]:
-        table.full_refresh(apply_repairs(fact, found.rows))
+        moved = suspects.join(found.rows.where("repaired"), "id_krs_sumber", "left_semi")
+        terms, in_terms = rows_of_terms(fact, moved.unionByName(apply_repairs(moved, found.rows)), FACT_PARTITION)
+        rows, run = apply_repairs(in_terms, found.rows), f"repair-{uuid.uuid4().hex}"
+        draft.write("fact_krs", run, lambda table, label: table.replace_partitions(rows, label, terms))
+        draft.publish(run)
     return found.rows.drop("new_program_key")
 
 
 def find_stand_in_keys(fact: DataFrame, sources: Sources, star: Star) -> DataFrame:
     """One row per fact row and key that stands in for a missing member, with the key it should have now."""
-    on_fallback = fact.where(F.lit(FALLBACK_KEY).isin(*map(F.col, REPAIRABLE)))
-    traced = on_fallback.join(sources["krs"], F.col("id_krs") == F.col("id_krs_sumber"))
+    traced = fact.where(_is_on_fallback()).join(sources["krs"], F.col("id_krs") == F.col("id_krs_sumber"))
     ids = {key: F.when(F.col(key) == FALLBACK_KEY, _source_id(dimension)) for key, dimension in REPAIRABLE.items()}
     suspects = traced.withColumns(ids).unpivot("id_krs_sumber", list(REPAIRABLE), *_MEMBER).dropna()
 
@@ -58,8 +68,13 @@ def apply_repairs(fact: DataFrame, stand_ins: DataFrame) -> DataFrame:
     new_keys = {key: F.max(F.when(F.col("key_column") == key, F.col("new_key"))) for key in REPAIRABLE}
     new_keys["sk_prodi"] = F.max("new_program_key")
     per_row = summarize(stand_ins.where("repaired"), ["id_krs_sumber"], **{f"new_{k}": v for k, v in new_keys.items()})
-    repaired = fact.join(per_row, "id_krs_sumber", "left")
-    return repaired.withColumns({key: F.coalesce(f"new_{key}", key) for key in new_keys}).select(fact.columns)
+    joined = fact.where(_is_on_fallback()).join(per_row, "id_krs_sumber", "left")
+    repaired = joined.withColumns({key: F.coalesce(f"new_{key}", key) for key in new_keys}).select(fact.columns)
+    return fact.where(~_is_on_fallback()).unionByName(repaired)
+
+
+def _is_on_fallback() -> Column:
+    return reduce(or_, (F.col(key).eqNullSafe(FALLBACK_KEY) for key in REPAIRABLE))
 
 
 def _source_id(dimension: str) -> Column:

@@ -1,10 +1,13 @@
-"""The grade fact joined to all six dimensions, as one wide table for reporting tools."""
+"""The grades with the names of all their members, as one wide table for reporting tools."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from campusmart.operators.joins import star_join
-from campusmart.plans.warehouse.model import DIMENSIONS, Star
-from campusmart.sources.stored import StoredTable
+from campusmart.operators.joins import lookup, star_join
+from campusmart.plans.warehouse.facts import grade_rows
+from campusmart.plans.warehouse.model import DIMENSIONS, MASTER_TABLES, Star
+from campusmart.sources.catalog import Sources
+from campusmart.sources.publishing import publication
 
 # The dimensions that grow come first, so that their shuffles do not carry the names from the small ones.
 _SHOWN = {
@@ -15,19 +18,47 @@ _SHOWN = {
     "dim_demografi_ekonomi": ("nama_provinsi",),
     "dim_waktu": ("tahun_akademik", "semester"),
 }
-STAR_KEYS = {DIMENSIONS[name].surrogate: name for name in _SHOWN}
+_NAMES = ("tahun_akademik", "semester", "nim", "nama_mk", "nama_dosen", "nama_prodi", "nama_provinsi")
+_COLUMNS = ("id_nilai_sumber", *_NAMES, "nilai_angka", "lulus_flag")
 
 
 def wide_grades(star: Star) -> DataFrame:
-    """One row per grade with the names of its members in place of their keys."""
-    dimensions = {key: star[name].select(key, *_SHOWN[name]) for key, name in STAR_KEYS.items()}
-    names = ["tahun_akademik", "semester", "nim", "nama_mk", "nama_dosen", "nama_prodi", "nama_provinsi"]
-    return star_join(star["fact_kelulusan"], dimensions).select("id_nilai_sumber", *names, "nilai_angka", "lulus_flag")
-
-
-def export_wide_grades(star: Star, path: str) -> DataFrame:
-    """Replace the export at ``path``, with one folder per academic year, and return it as stored."""
-    rows = wide_grades(star)
-    export = StoredTable(rows.sparkSession, path, rows.schema, partition_by="tahun_akademik")
-    export.full_refresh(rows, allow_empty=True)
-    return export.read()
+    """One row per row of a stored grade fact, with the names of its members in place of their keys."""
+    keys = {name: DIMENSIONS[name].surrogate for name in _SHOWN}
+    dimensions = {key: star[name].select(key, *_SHOWN[name]) for name, key in keys.items()}
+    return star_join(star["fact_kelulusan"], dimensions).select(*_COLUMNS)
+
+
+def wide_grades_from_sources(sources: Sources) -> DataFrame:
+    """The same rows as after a first load, without building keys: each member is looked up once, by its own id.
+
+    An unknown member is shown as the one with the lowest id, which would have had the fallback key.
+    """
+
+    def named(dimension: str) -> DataFrame:
+        master = sources[MASTER_TABLES[dimension]].withColumnRenamed("tahun_mulai", "tahun_akademik")
+        return master.withColumn(dimension, F.struct(*_SHOWN[dimension]))
+
+    regions = named("dim_demografi_ekonomi").withColumnRenamed("kode_provinsi", "kode_provinsi_asal")
+    members = {
+        "id_mhs": lookup(named("dim_mahasiswa"), regions, "kode_provinsi_asal"),
+        "id_mk": lookup(named("dim_mata_kuliah"), named("dim_prodi"), "id_prodi"),
+        "id_dosen": named("dim_dosen"),
+        "id_ta": named("dim_waktu"),
+    }
+    rows = grade_rows(sources["nilai_mahasiswa"], sources["krs"])
+    for member_id, known in members.items():
+        rows = lookup(rows, known.select(member_id, *(name for name in _SHOWN if name in known.columns)), member_id)
+
+    masters = {name: named(name) for name in _SHOWN}
+    lowest = {name: master.agg(F.min_by(name, master.columns[0])).scalar() for name, master in masters.items()}
+    shown = rows.withColumns({name: F.coalesce(name, lowest[name]) for name in _SHOWN})
+    return shown.select("*", *(f"{name}.*" for name in _SHOWN)).select(*_COLUMNS)
+
+
+def export_wide_grades(rows: DataFrame, folder: str) -> DataFrame:
+    """Publish the rows as ``<folder>/current`` in place of the last export, with one folder per academic year."""
+    spark = rows.sparkSession
+    with publication(spark, folder) as staging:
+        rows.hint("rebalance", "tahun_akademik").write.parquet(f"{staging}/current", partitionBy="tahun_akademik")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/current").select(rows.columns)

@@ -212,3 +212,14 @@ WAREHOUSE_SCHEMAS = {
         tgl_load=TIMESTAMP,
     ),
 }
+
+# The fact rows that an increment has inserted or updated.
+FACT_CHANGES = schema(
+    table_name=TEXT,
+    source_id=LONG,
+    action=TEXT,
+    changed_columns=T.ArrayType(TEXT),
+    sk_waktu=LONG,
+    sk_mahasiswa=LONG,
+    sk_prodi=LONG,
+)

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from math import ceil
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -52,6 +52,16 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     return max(1, min(enough, ceil(row_count / MIN_TASK_ROWS)))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark would decide on a broadcast. It comes from file sizes, and is very high after a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are below the session's broadcast threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def run_together[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from campusmart.operators.ordering import number_rows
 from campusmart.operators.projections import conform
-from campusmart.schemas import LONG, SOURCE_SCHEMAS, TEXT, member_schema, schema
+from campusmart.schemas import LONG, SOURCE_SCHEMAS, TEXT, schema
 from campusmart.sources import files
 from campusmart.sources.csv_files import read_csv
 from campusmart.sources.database import Database, extract_table
 from campusmart.sources.scratch import save
 from campusmart.sources.stored import StoredTable
+from campusmart.sources.wages import LINE_ORDER, wages_by_heading
 from campusmart.sources.workbooks import read_workbooks
 
 # The tables of the registrar's database. Wages and school ratings come from files.
@@ -63,6 +64,13 @@ class Sources:
             self._opened[name] = table
         return self._opened[name]
 
+    def fingerprint(self) -> str:
+        """Changes whenever a source file is added, removed or written. No file's content is read."""
+        tables = f"{self.folder}/{{{','.join(SOURCE_SCHEMAS)}}}*"
+        paths = [tables, *filter(None, (self.wage_csv, self.school_workbooks))]
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        return str(listed.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
     def _open(self, name: str) -> DataFrame | None:
         spark, path, declared = self.spark, f"{self.folder}/{name}", SOURCE_SCHEMAS[name]
         if name == "ump_provinsi" and self.wage_csv:
@@ -112,18 +120,18 @@ def read_school_workbooks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_school_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The workbooks as the table ``akreditasi_sma``, numbered by file name and then by row."""
-    return _numbered_lines(read_school_workbooks(spark, path), ["berkas", "row_no"], "akreditasi_sma")
-
+    """The workbooks as the table ``akreditasi_sma``, numbered by file name and then by row.
 
-def read_wage_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The minimum-wage CSV as the table ``ump_provinsi``, numbered by file name and then by line."""
-    lines = read_csv(spark, path, member_schema("ump_provinsi"))
-    placed = lines.withColumns({"file": F.input_file_name(), "place": F.monotonically_increasing_id()})
-    return _numbered_lines(placed, ["file", "place"], "ump_provinsi")
+    External files list a member again to correct it, so the order of their lines has to be kept.
+    """
+    saved = save(read_school_workbooks(spark, path), "school-lines")
+    numbered = number_rows(saved.rows, ["berkas", "row_no"], "no_baris", row_count=saved.row_count)
+    return conform(numbered, SOURCE_SCHEMAS["akreditasi_sma"])
 
 
-def _numbered_lines(lines: DataFrame, order_by: list[str], table: str) -> DataFrame:
-    """External files list a member again to correct it, so the order of their lines has to be kept."""
-    saved = save(lines, table)
-    return conform(number_rows(saved.rows, order_by, "no_baris", row_count=saved.row_count), SOURCE_SCHEMAS[table])
+def read_wage_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The minimum-wage files as the table ``ump_provinsi``, numbered likewise, with any further years they have."""
+    lines = number_rows(wages_by_heading(spark, path), LINE_ORDER, "no_baris").drop(*LINE_ORDER)
+    declared = SOURCE_SCHEMAS["ump_provinsi"]
+    absent = {name: F.lit(None) for name in declared.names if name not in lines.columns}
+    return conform(lines.withColumns(absent), schema(declared, lines.schema))

@@ -1,13 +1,20 @@
 """Headed, comma-separated UTF-8 files, with fields in double quotes where needed and inner quotes doubled."""
 
+import csv
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from posixpath import dirname
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from campusmart.operators.aggregates import union_all
 from campusmart.operators.ordering import order_report
-from campusmart.sources import stored
+from campusmart.sources import files, stored
 
 _DIALECT = {
     "header": True,
@@ -18,18 +25,59 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_READING = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
+_INFERRED_TYPES = ("long", "double", "string")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, keep_empty_text: bool = False) -> DataFrame:
-    """Read a file or a folder of files. A wrong header or a value that does not fit its type raises an error.
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a file or a folder of files, each by its own header, with an empty field as null.
 
-    An empty field is null; with ``keep_empty_text``, a quoted empty field is empty text. Values may span lines,
-    so each file is read by one task: deliver a large table as many files.
+    The schema's columns are found by heading, and others are ignored. A missing heading, or a value that does not fit
+    its type, raises an error. Without a schema all columns are read and numbers are recognised. Values may span
+    lines, so each file is read by one task: deliver a large table as many files.
     """
-    options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    if keep_empty_text:
-        options["nullValue"] = uuid.uuid4().hex
-    return spark.read.schema(schema).options(**options).csv(path)
+    layouts = files_by_headings(spark, path)
+    if schema is not None:
+        return union_all(read_layout(spark, *layout, schema).select(schema.names) for layout in layouts.items())
+    as_text = {headings: StructType([StructField(name, StringType()) for name in headings]) for headings in layouts}
+    parts = (read_layout(spark, headings, paths, as_text[headings]) for headings, paths in layouts.items())
+    return _with_inferred_types(reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts))
+
+
+def _with_inferred_types(texts: DataFrame) -> DataFrame:
+    """Give each column the first of ``_INFERRED_TYPES`` that all its values fit, in whichever file they are."""
+    columns = [texts[place] for place in range(len(texts.columns))]
+    fitting = (
+        F.coalesce(*(F.when(F.count(own.try_cast(kind)) == F.count(own), kind) for kind in _INFERRED_TYPES))
+        for own in columns
+    )
+    return texts.select(*(own.cast(kind) for own, kind in zip(columns, texts.agg(*fitting).first(), strict=True)))
+
+
+def files_by_headings(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files at a path, grouped by the headings in their first line."""
+    first_blocks = spark.read.text(path).where("_metadata.file_block_start = 0")
+    lines = first_blocks.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+    layouts = defaultdict(list)
+    for file, header in sorted(lines.groupBy("file_path").agg(F.min_by("value", "place")).collect()):
+        layouts[tuple(next(csv.reader([header.removeprefix("\ufeff")])))].append(unquote(file))
+    if not layouts:
+        raise FileNotFoundError(f"There is no CSV file with a header at {path}")
+    return layouts
+
+
+def read_layout(spark: SparkSession, headings: Sequence[str], paths: Sequence[str], wanted: StructType) -> DataFrame:
+    """One scan of files that have the same headings. Columns that are not wanted are text, under made-up names."""
+    if missing := [name for name in wanted.names if name not in headings]:
+        raise ValueError(f"{paths[0]} lacks the headings {missing}")
+    placed = {headings.index(field.name): field for field in wanted}
+    fields = [placed.get(place, StructField(f"_unused_{place}", StringType())) for place in range(len(headings))]
+    return spark.read.schema(StructType(fields)).options(**_READING).csv(list(map(files.literal, paths)))
+
+
+def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back what was written here with exactly these columns. Unlike ``read_csv``, it keeps empty text."""
+    return spark.read.schema(schema).options(**_READING, enforceSchema=False, nullValue=uuid.uuid4().hex).csv(path)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -37,6 +85,15 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT).csv(folder)
 
 
+def write_csv_file(rows: DataFrame, path: str, order_by: Sequence[Column | str], hidden: Sequence[str] = ()) -> None:
+    """Write a report, which one task can hold, as a single new file. ``hidden`` columns only sort."""
+    spark = rows.sparkSession
+    with files.folder_for_block(spark, dirname(path), "_writing") as folder:
+        write_csv(rows.repartition(1).sortWithinPartitions(*order_by).drop(*hidden), f"{folder}/rows")
+        (written,) = files.glob(spark, f"{folder}/rows/*.csv")
+        files.rename(spark, written, path)
+
+
 def export_csv(rows: DataFrame, path: str, order_by: Sequence[Column | str] = (), hidden: Sequence[str] = ()) -> str:
     """Publish sorted rows as the next version below ``path``, and return that version's folder.
 

@@ -1,8 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop-compatible file system."""
 
+import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full, with the scheme of the file system that Spark would use for it."""
     file_system, location = _locate(spark, path)
@@ -36,6 +43,47 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def literal(path: str) -> str:
+    """A pattern that matches this path alone, whatever characters it holds."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Move a file or folder to a path that is free, in one step where the file system can."""
+    file_system, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(_locate(spark, path)[1], destination):
+        raise OSError(f"Could not move {path} to {target}")
+
+
+def copy(spark: SparkSession, path: str, target: str) -> None:
+    """Copy a file, also to another file system."""
+    ends = *_locate(spark, path), *_locate(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all, failing if it exists."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    rename(spark, draft, path)
+
+
 def _make_fresh_folder(spark: SparkSession, parent: str, prefix: str):
     file_system, location = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
     file_system.mkdirs(location)

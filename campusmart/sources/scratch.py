@@ -6,8 +6,8 @@ executor, and Spark knows their true size when it chooses how to join them.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -35,9 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="campusmart-"))
+    context.setCheckpointDir(files.folder_until_exit(spark, tempfile.gettempdir(), "campusmart"))
     return context.getCheckpointDir()
 
 
@@ -66,11 +66,23 @@ def save(rows: DataFrame, purpose: str, **totals: Column) -> Saved:
 
 
 @contextmanager
-def saved_for_block(rows: DataFrame, purpose: str) -> Iterator[Saved]:
+def saved_for_block(rows: DataFrame, purpose: str, **totals: Column) -> Iterator[Saved]:
     """Like ``save``, but the copy is given up when the block ends, so that a long-running job does not pile them up."""
     spark = rows.sparkSession
     with files.folder_for_block(spark, shared_folder(spark), purpose) as folder:
-        yield _save_in(f"{folder}/rows", rows)
+        yield _save_in(f"{folder}/rows", rows, **totals)
+
+
+@contextmanager
+def saved_passes(purpose: str) -> Iterator[Callable[..., Saved]]:
+    """A ``save`` for a loop. Each copy is given up once the next is written, and the last when the block ends."""
+    with ExitStack() as held:
+
+        def save_pass(rows: DataFrame, **totals: Column) -> Saved:
+            with held.pop_all():
+                return held.enter_context(saved_for_block(rows, purpose, **totals))
+
+        yield save_pass
 
 
 def _save_in(folder: str, rows: DataFrame, **totals: Column) -> Saved:

@@ -10,6 +10,7 @@ numbered folder, and counts only once an empty marker file has been put in it::
 Nothing is ever deleted, so a reader keeps a whole table while a load runs. A table has one writer at a time.
 """
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from posixpath import basename, dirname
@@ -24,6 +25,7 @@ from campusmart.sources import files
 from campusmart.sources.scratch import write_measured
 
 _MARKER = "_COMMITTED"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Mode(StrEnum):
@@ -48,6 +50,12 @@ def committed_versions(spark: SparkSession, path: str) -> list[Version]:
     return [Version(dirname(marker), *basename(marker).split(".", 2)[1:]) for marker in markers]
 
 
+def since_last_refresh(versions: Sequence[Version]) -> list[Version]:
+    """The versions that still count: the last one that replaced all rows, and those after it."""
+    start = max((place for place, version in enumerate(versions) if version.mode == Mode.REPLACE), default=0)
+    return list(versions[start:])
+
+
 def next_version_folder(spark: SparkSession, path: str) -> str:
     """An unused folder numbered after all earlier ones, finished or not."""
     numbers = [int(folder.rpartition("=")[2]) for folder in files.glob(spark, f"{path}/version=*")]
@@ -76,24 +84,29 @@ class StoredTable:
         """The committed writes, oldest first."""
         return committed_versions(self.spark, self.path)
 
+    def labelled(self, label: str) -> Version | None:
+        """The committed write with this label, if there is one."""
+        return next((version for version in self.versions() if version.label == label), None)
+
     def has_label(self, label: str) -> bool:
         """Whether a write with this label has been committed."""
-        return any(version.label == label for version in self.versions())
+        return self.labelled(label) is not None
 
-    def live_folders(self) -> list[str]:
-        """The folders that hold the table's present rows. All others are history and may be expired."""
-        versions = self.versions()
-        start = max((place for place, version in enumerate(versions) if version.mode == Mode.REPLACE), default=0)
+    def live_folders(self, versions: Sequence[Version] | None = None) -> list[str]:
+        """The folders that hold the rows after all writes, or after the given ones. Others may be expired."""
+        versions = since_last_refresh(self.versions() if versions is None else versions)
+        if all(version.mode != Mode.REPLACE_PARTITIONS for version in versions):
+            return [version.folder for version in versions]
         live: dict[str, list[str]] = {}
-        for version in versions[start:]:
-            for partition, folder in self._partitions(version.folder).items():
-                kept = live.get(partition, []) if version.mode == Mode.APPEND else []
-                live[partition] = [*kept, folder]
+        for version in versions:
+            for folder in files.glob(self.spark, f"{version.folder}/{self.partition_by}=*"):
+                kept = live.get(basename(folder), []) if version.mode == Mode.APPEND else []
+                live[basename(folder)] = [*kept, folder]
         return [folder for folders in live.values() for folder in folders]
 
-    def read(self) -> DataFrame:
-        """The table as it stands now; later writes do not change the returned rows."""
-        folders = self.live_folders()
+    def read(self, versions: Sequence[Version] | None = None) -> DataFrame:
+        """The table as it stands now, or after the given writes; later ones do not change the returned rows."""
+        folders = self.live_folders(versions)
         if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(1).select(*nulls).where(F.lit(False))
@@ -108,20 +121,22 @@ class StoredTable:
         """Add rows without touching the earlier ones. ``full_refresh(read())`` compacts many appends into one."""
         return self._write(rows, Mode.APPEND, label)
 
-    def replace_partitions(self, rows: DataFrame, label: str | None = None) -> int:
-        """Replace the partitions that occur in ``rows``, leaving the files of all others as they are."""
-        return self._write(rows, Mode.REPLACE_PARTITIONS, label)
-
-    def _partitions(self, folder: str) -> dict[str, str]:
-        if self.partition_by is None:
-            return {"": folder}
-        return {basename(path): path for path in files.glob(self.spark, f"{folder}/{self.partition_by}=*")}
+    def replace_partitions(self, rows: DataFrame, label: str | None = None, also: Collection[int | None] = ()) -> int:
+        """Replace the partitions that occur in ``rows`` or ``also``, leaving the files of all others as they are."""
+        return self._write(rows, Mode.REPLACE_PARTITIONS, label, bool(also), also)
 
-    def _write(self, rows: DataFrame, mode: Mode, label: str | None, allow_empty: bool = False) -> int:
+    def _write(
+        self, rows: DataFrame, mode: Mode, label: str | None, allow_empty: bool = False, partitions: Collection = ()
+    ) -> int:
         if label is not None and self.has_label(label):
             return 0
-        folder = next_version_folder(self.spark, self.path)
-        row_count, _ = write_measured(conform(rows, self.schema), folder, self.partition_by)
+        folder, rows = next_version_folder(self.spark, self.path), conform(rows, self.schema)
+        if self.partition_by:
+            # Otherwise every task would write a small file into every partition.
+            rows = rows.hint("rebalance", self.partition_by)
+        row_count, _ = write_measured(rows, folder, self.partition_by)
+        for value in partitions:
+            files.make_folder(self.spark, f"{folder}/{self.partition_by}={_NULL_PARTITION if value is None else value}")
         if row_count or allow_empty:
             commit(self.spark, folder, mode, label)
         return row_count

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from campusmart.sources.whole_files import scan_files
+
 _BATCH_ROWS = 10_000
 
 # How the format spells a character that XML cannot hold, such as _x000D_ for a carriage return.
@@ -40,13 +42,12 @@ def read_workbooks(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file, content in zip(batch["path"], batch["content"], strict=True):
-                rows = _table_rows(posixpath.basename(file.as_py()), content.as_py(), headings)
+            for name, content in zip(batch["name"], batch["content"], strict=True):
+                rows = _table_rows(name.as_py(), content.as_py(), headings)
                 for chunk in batched(rows, _BATCH_ROWS):
                     yield pa.RecordBatch.from_pylist(list(chunk), row_type)
 
-    workbooks = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
-    rows = workbooks.select("path", "content").mapInArrow(unpack, "workbook string, row_no int, cells array<string>")
+    rows = scan_files(spark, path, ".xlsx").mapInArrow(unpack, "workbook string, row_no int, cells array<string>")
     values = (F.col("cells")[place].cast(field.dataType).alias(field.name) for place, field in enumerate(schema))
     return rows.select("workbook", "row_no", *values)
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
-Records can reach the registrar more than a year late, so by default no job has a watermark or drops a row. Each job
+Records can reach the registrar more than a year late, so no job has a watermark or drops a row. Each job
 keeps its tables and its progress below one folder, and resumes from there without losing or doubling a row: a
 replayed batch carries the same label as before, and a stored table skips a label that it has committed.
 """

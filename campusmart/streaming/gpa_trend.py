@@ -10,11 +10,13 @@ from campusmart.functions.numbers import in_units, round_quotient
 from campusmart.operators.aggregates import summarize
 from campusmart.operators.joins import lookup_in_history, star_join
 from campusmart.plans.kpi.indicators import GPA_TREND, PERIOD, filter_grades
-from campusmart.plans.warehouse.facts import Facts, grade_rows
+from campusmart.plans.warehouse.facts import Facts
 from campusmart.schemas import INT, LONG, TEXT, schema
-from campusmart.sources.scratch import save, saved_for_block
+from campusmart.sources.scratch import saved_for_block
 from campusmart.sources.stored import StoredTable
 from campusmart.streaming import feeds
+from campusmart.streaming.grade_fact import batch_grade_rows, prepared_enrollments
+from campusmart.streaming.state import in_key_order, touched_ranges
 
 _COUNTED = schema(tahun_akademik=INT, label_semester=TEXT, periode_label=TEXT, sk_mahasiswa=LONG)
 
@@ -45,12 +47,12 @@ class GpaTrendFeed:
     def prepare(facts: Facts) -> DataFrame:
         """Give the enrolments their student key and term labels once, so that a batch needs a single join."""
         terms = facts.star["dim_waktu"].select("sk_waktu", *PERIOD)
-        dated = star_join(facts.enrollment_context(GPA_TREND.grade_context), {"sk_waktu": terms})
-        return save(dated, "enrollment-context").rows
+        dated = star_join(facts.enrollment_context(["sk_waktu", "sk_mahasiswa"]), {"sk_waktu": terms})
+        return prepared_enrollments(dated)
 
     def start(self, grades: DataFrame, enrollments: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the feed against prepared enrolments."""
-        writer = feeds.for_each_batch(grades, lambda batch, label: self.add(grade_rows(batch, enrollments), label))
+        writer = feeds.for_each_batch(grades, lambda new, label: self.add(batch_grade_rows(new, enrollments), label))
         return feeds.start(writer, self.folder, every)
 
     def add(self, fact_rows: DataFrame, label: str) -> None:
@@ -70,9 +72,11 @@ class GpaTrendFeed:
         )
         counted = self._counted.read().withColumn("jumlah_mahasiswa", F.lit(0))
         with saved_for_block(per_student, "gpa-batch") as batch:
-            changes = lookup_in_history(batch.rows, counted, _COUNTED.names).fillna({"jumlah_mahasiswa": 1})
+            nearby = counted.where(touched_ranges(batch.rows, "sk_mahasiswa") | F.isnull("sk_mahasiswa"))
+            changes = lookup_in_history(batch.rows, nearby, _COUNTED.names).fillna({"jumlah_mahasiswa": 1})
             self._kpi.full_refresh(_combined(self._kpi.read(), changes), label)
-            self._counted.append_rows(changes.where(F.col("jumlah_mahasiswa") == 1), label)
+            uncounted = changes.where(F.col("jumlah_mahasiswa") == 1)
+            self._counted.append_rows(in_key_order(uncounted, "sk_mahasiswa"), label)
 
     def result(self) -> DataFrame:
         """The KPI over all finished batches."""

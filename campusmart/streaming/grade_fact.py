@@ -6,18 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from campusmart.operators.projections import conform
 from campusmart.plans.warehouse.facts import Facts, grade_rows
 from campusmart.schemas import WAREHOUSE_SCHEMAS
 from campusmart.sources.scratch import save
+from campusmart.sources.stored import StoredTable
 from campusmart.streaming import feeds
+from campusmart.streaming.state import in_key_order, touched_ranges
 
-_COLUMNS = WAREHOUSE_SCHEMAS["fact_kelulusan"]
+
+def prepared_enrollments(context: DataFrame) -> DataFrame:
+    """Store enrolments with the columns that their grades inherit, ready for ``batch_grade_rows``."""
+    return save(in_key_order(context, "id_krs"), "enrollment-context").rows
+
+
+def batch_grade_rows(grades: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """The fact rows of a batch of grades. Only the stretches of prepared enrolments that it refers to are read."""
+    return grade_rows(grades, enrollments.where(touched_ranges(grades, "id_krs")))
 
 
 @dataclass(frozen=True)
 class GradeFactFeed:
-    """A grade fact below ``folder`` that grows by each batch. It holds no state but Spark's file sink log."""
+    """A grade fact below ``folder`` that grows by each batch."""
 
     spark: SparkSession
     folder: str
@@ -25,17 +34,21 @@ class GradeFactFeed:
     @staticmethod
     def prepare(facts: Facts) -> DataFrame:
         """Give the enrolments their keys once, so that a batch needs a single join."""
-        return save(facts.enrollment_context(), "enrollment-context").rows
+        return prepared_enrollments(facts.enrollment_context())
 
     def start(self, grades: DataFrame, enrollments: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the feed against prepared enrolments."""
-        rows = conform(grade_rows(grades, enrollments).withColumn("tgl_load", F.localtimestamp()), _COLUMNS)
-        return feeds.start(rows.writeStream.format("parquet").option("path", self._path), self.folder, every)
+
+        def append(batch: DataFrame, label: str) -> None:
+            rows = batch_grade_rows(batch, enrollments)
+            self._fact.append_rows(rows.withColumn("tgl_load", F.localtimestamp()), label)
+
+        return feeds.start(feeds.for_each_batch(grades, append), self.folder, every)
 
     def result(self) -> DataFrame:
         """The fact rows of all finished batches; ``tgl_load`` is the time of the batch."""
-        return self.spark.read.schema(_COLUMNS).parquet(self._path)
+        return self._fact.read()
 
     @property
-    def _path(self) -> str:
-        return f"{self.folder}/fact_kelulusan"
+    def _fact(self) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/fact_kelulusan", WAREHOUSE_SCHEMAS["fact_kelulusan"])

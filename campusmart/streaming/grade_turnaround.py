@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from campusmart.operators.joins import lookup_in_history
+from campusmart.operators.joins import join_many_to_one, lookup_in_history
 from campusmart.schemas import DATE, INT, LONG, schema
 from campusmart.sources.scratch import saved_for_block
 from campusmart.sources.stored import StoredTable
 from campusmart.streaming import feeds
+from campusmart.streaming.state import in_key_order, touched_ranges
 
 _ENROLLMENTS = schema(id_krs=LONG, id_mhs=LONG, id_dosen=LONG, tanggal_krs=DATE)
 _WAITING = schema(id_nilai=LONG, id_krs=LONG, tgl_input=DATE)
@@ -24,7 +25,7 @@ class GradeTurnaroundFeed:
 
     Either may arrive first, by any margin. Spark's stream-to-stream join would then keep every row of both streams
     in its state for ever, and could not split an enrolment with very many grades. As a grade has one enrolment, it
-    is enough to store the enrolments, and only those grades that are still waiting for theirs.
+    is enough to store the enrolments, and only those grades that arrived before theirs.
     """
 
     spark: SparkSession
@@ -38,17 +39,22 @@ class GradeTurnaroundFeed:
         return feeds.start(feeds.for_each_batch(both, self._match_batch), self.folder, every)
 
     def match(self, enrollments: DataFrame, grades: DataFrame, label: str) -> None:
-        """Match one batch. The waiting grades are replaced last, so a replay after any stop sees the same input."""
+        """Match one batch: its grades to all enrolments, and its enrolments to the grades that were waiting.
+
+        All three tables only grow, by no more than the batch and the grades that it releases. The waiting grades are
+        added last, so a replay after any stop sees the same input.
+        """
         known, waiting = self._table("enrollments", _ENROLLMENTS), self._table("waiting_grades", _WAITING)
-        if waiting.has_label(label):
-            return
-        known.append_rows(enrollments, label)
-        open_grades = grades.select(_WAITING.names).unionByName(waiting.read())
-        with saved_for_block(lookup_in_history(open_grades, known.read(), ["id_krs"]), "grade-batch") as looked_up:
-            timed = looked_up.rows.withColumn("days_to_grade", F.datediff("tgl_input", "tanggal_krs"))
-            in_time = timed.where(F.col("days_to_grade").between(0, self.max_days))
-            self._table("matches", _MATCHES).append_rows(in_time, label)
-            waiting.full_refresh(timed.where(F.isnull("tanggal_krs")), label, allow_empty=True)
+        enrollments, grades = enrollments.select(_ENROLLMENTS.names), grades.select(_WAITING.names)
+        known.append_rows(in_key_order(enrollments, "id_krs"), label)
+        released = join_many_to_one(waiting.read().where(touched_ranges(enrollments, "id_krs")), enrollments, "id_krs")
+        nearby = known.read().where(touched_ranges(grades, "id_krs"))
+        with saved_for_block(lookup_in_history(grades, nearby, ["id_krs"]), "grade-batch") as looked_up:
+            days = F.datediff("tgl_input", "tanggal_krs")
+            in_time = looked_up.rows.unionByName(released).where(days.between(0, self.max_days))
+            self._table("matches", _MATCHES).append_rows(in_time.withColumn("days_to_grade", days), label)
+            early = looked_up.rows.where(F.isnull("tanggal_krs"))
+            waiting.append_rows(in_key_order(early, "id_krs", "id_nilai"), label)
 
     def result(self) -> DataFrame:
         """The matches of all finished batches."""

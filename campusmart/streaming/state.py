@@ -1,0 +1,29 @@
+"""Stored state that a small batch can use without reading all of it.
+
+State is written in key order, so each Parquet file and page covers a narrow range of keys. A batch reads it through a
+filter on the ranges that it touches, and the scan skips the rest by the files' statistics.
+"""
+
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from campusmart.operators.aggregates import summarize
+
+MAX_RANGES = 32
+
+
+def in_key_order(rows: DataFrame, key: str, *spread_by: str) -> DataFrame:
+    """The rows as state should be written. Further columns spread a key that has very many rows over several tasks."""
+    return rows.repartitionByRange(key, *spread_by).sortWithinPartitions(key)
+
+
+def touched_ranges(batch: DataFrame, key: str) -> Column:
+    """A filter of at most ``MAX_RANGES`` ranges that lets through every non-null, whole-number key of the batch."""
+    keys = batch.select(key).dropna()
+    low, high = (keys.agg(bound(key).cast("double")).scalar() for bound in (F.min, F.max))
+    part = F.least(F.floor((F.col(key) - low) / (high - low + 1) * MAX_RANGES), F.lit(MAX_RANGES - 1))
+    spans = summarize(keys.withColumn("_part", part), ["_part"], first=F.min(key), last=F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(first, last) for _, first, last in spans), F.lit(False))

@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from campusmart.operators.aggregates import last_per_key
@@ -12,6 +13,7 @@ from campusmart.plans.changes import MASTERS_DATE, logged_states, member_states,
 from campusmart.schemas import DATE, INT, LONG, TEXT, schema
 from campusmart.sources.stored import StoredTable
 from campusmart.streaming import feeds
+from campusmart.streaming.state import in_key_order, touched_ranges
 
 _STATES = schema(id_mhs=LONG, tgl_ekstrak=DATE, id_perubahan=LONG, status_mhs=TEXT)
 _HISTORY = schema(id_mhs=LONG, version_no=INT, status_mhs=TEXT, **{VALID_FROM: DATE, VALID_TO: DATE, IS_CURRENT: INT})
@@ -22,7 +24,8 @@ class StudentHistoryFeed:
     """A table of student versions below ``folder`` that does not depend on the order in which changes arrive.
 
     A late row can split a version, or make one that seemed to change nothing matter after all. So all delivered
-    states are kept too, and the versions of the students in a batch are worked out again from theirs.
+    states are kept too, and the versions of the students in a batch are worked out again from theirs. A batch
+    writes no row for any other student.
     """
 
     spark: SparkSession
@@ -31,24 +34,30 @@ class StudentHistoryFeed:
 
     def start(self, changes: DataFrame, students: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the feed. The first start gives every student of the master table a first version."""
-        self._history.full_refresh(self._versions(students, self._states.read()), label="masters")
+        first_versions = self._versions(students, self._states.read()).withColumn("revision", F.lit(0))
+        self._history.full_refresh(first_versions, label="masters")
         writer = feeds.for_each_batch(changes, lambda batch, label: self.merge(batch, students, label))
         return feeds.start(writer, self.folder, every)
 
     def merge(self, changes: DataFrame, students: DataFrame, label: str) -> None:
-        """Merge one batch of change log rows into the history."""
+        """Merge one batch of change log rows, by appending a new revision of its students' versions."""
         arrived = logged_states(changes, "mahasiswa", "status_mhs")
-        self._states.append_rows(arrived, label)
+        self._states.append_rows(in_key_order(arrived, "id_mhs"), label)
         if not self._states.has_label(label):
             return
-        touched = arrived.select("id_mhs").distinct()
-        theirs = (rows.join(touched, "id_mhs", "left_semi") for rows in (students, self._states.read()))
-        untouched = self._history.read().join(touched, "id_mhs", "left_anti")
-        self._history.full_refresh(untouched.unionByName(self._versions(*theirs)), label)
+        touched, nearby = arrived.select("id_mhs").distinct(), touched_ranges(changes, "id_mhs")
+        theirs = (rows.where(nearby).join(touched, "id_mhs", "left_semi") for rows in (students, self._states.read()))
+        revision = F.lit(len(self._states.versions()))
+        self._history.append_rows(self._versions(*theirs).withColumn("revision", revision), label)
 
     def result(self) -> DataFrame:
-        """The history after all finished batches."""
-        return self._history.read()
+        """The history after all finished batches: each student's latest revision."""
+        latest = F.max("revision").over(Window.partitionBy("id_mhs"))
+        return self._history.read().withColumn("latest", latest).where("revision = latest").select(_HISTORY.names)
+
+    def compact(self) -> None:
+        """Rewrite the history without its superseded revisions. Call it now and then, while the feed is stopped."""
+        self._history.full_refresh(self.result().withColumn("revision", F.lit(0)))
 
     def _versions(self, students: DataFrame, delivered: DataFrame) -> DataFrame:
         logged = last_per_key(delivered, ["id_mhs", "tgl_ekstrak"], ["id_perubahan"])
@@ -60,4 +69,4 @@ class StudentHistoryFeed:
 
     @property
     def _history(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/student_history", _HISTORY)
+        return StoredTable(self.spark, f"{self.folder}/student_history", schema(_HISTORY, revision=INT))

@@ -27,35 +27,28 @@ _STATE_ON_DISK = {
 }
 
 
-def first_submissions(enrollments: DataFrame, max_delay: str | None = None) -> DataFrame:
+def first_submissions(enrollments: DataFrame) -> DataFrame:
     """In update mode: each submission once, in the batch where it first appears, whatever ids its copies carry.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before the shuffle, and
     a submission is new exactly if the first and the last batch that held it are the same.
     """
     submission = enrollments.drop("id_krs")
-    if max_delay:
-        submission = submission.withColumn("filed", F.to_timestamp("tanggal_krs")).withWatermark("filed", max_delay)
     timed = submission.withColumn("batch_time", F.current_timestamp())
     seen = summarize(timed, submission.columns, is_new=F.min("batch_time") == F.max("batch_time"))
-    return seen.where("is_new").drop("is_new", "filed")
+    return seen.where("is_new").drop("is_new")
 
 
 @dataclass(frozen=True)
 class WeeklyEnrollmentsFeed:
-    """A table below ``folder`` of submissions per week, term and the course's programme.
-
-    By default every submission is remembered. Where rows are known never to be later than some ``max_delay``, like
-    '600 days', giving it keeps the state bounded; a row that is later after all is then ignored.
-    """
+    """A table below ``folder`` of submissions per week, term and the course's programme. No row is too late."""
 
     spark: SparkSession
     folder: str
-    max_delay: str | None = None
 
     def start(self, enrollments: DataFrame, courses: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the feed."""
-        submissions = first_submissions(enrollments, self.max_delay)
+        submissions = first_submissions(enrollments)
         writer = feeds.for_each_batch(submissions, lambda batch, label: self.add(batch, courses, label))
         with temporary_settings(enrollments.sparkSession, _STATE_ON_DISK):
             return feeds.start(writer.outputMode("update"), self.folder, every)

@@ -24,7 +24,7 @@ ODD_TEXTS = [
 ]
 STATUSES = ["Aktif", "Lulus", "Lulus", "DO", "DO", "Cuti", " LULUS\t", "lulus", "do\xa0", "", "Lulus x"]
 SCHOOLS = ["SMA Satu", "SMA Dua", "SMK Tiga 澄", "MA Empat", "sma satu", "SMA Lima", "SMA Enam", "ab"]
-EXTRACT_DATES = [date(2026, 1, 1), date(2026, 2, 1), date(2026, 2, 15), date(2026, 5, 1), date(2026, 7, 31)]
+EXTRACT_DATES = [date(2025, 12, 31), date(2026, 1, 1), date(2026, 2, 1), date(2026, 5, 1), date(2026, 7, 31)]
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:

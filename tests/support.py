@@ -30,9 +30,8 @@ def write_sources(folder: Path, **tables: Iterable[Mapping]) -> str:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the folder's source tables as views."""
     connection = duckdb.connect()
-    for name in SOURCE_TABLES:
-        path = Path(folder, f"{name}.parquet")
-        connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
     return connection
 
 
@@ -41,9 +40,10 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=_sort_key)
 
 
-def csv_lines(folder: str) -> list[list[str]]:
-    """The lines of the single CSV file in an exported folder, as Python's own reader sees them."""
-    (path,) = Path(folder.removeprefix("file:")).glob("*.csv")
+def csv_lines(export: str) -> list[list[str]]:
+    """The lines of a CSV file, or of the single one in a folder, as Python's own reader sees them."""
+    given = Path(export.removeprefix("file:"))
+    (path,) = given.glob("*.csv") if given.is_dir() else [given]
     with path.open(newline="", encoding="utf-8") as file:
         return list(csv.reader(file))
 

@@ -9,13 +9,14 @@ from campusmart.plans.kpi import jobs
 from campusmart.plans.kpi.sql import PUBLISH_KPI_REPORTS
 from campusmart.plans.quality import queries as quality
 from campusmart.plans.quality.sql import AUDIT_UNIQUE_KEYS
+from campusmart.plans.students.queries import pending_student_versions
 from campusmart.plans.warehouse.model import Warehouse
-from campusmart.plans.warehouse.sql import LOAD_DIM_TERM, LOAD_WAREHOUSE
+from campusmart.plans.warehouse.sql import LOAD_DIM_STUDENT, LOAD_DIM_TERM, LOAD_WAREHOUSE
 from campusmart.sources.catalog import DATABASE_TABLES, Sources
 from campusmart.sources.csv_files import latest_export, write_csv
 from campusmart.sources.database import append_to_database, read_jdbc
 from campusmart.streaming.weekly_enrollments import WeeklyEnrollmentsFeed
-from tests.support import assert_matches_sql, csv_lines, tuples
+from tests.support import assert_matches_sql, csv_lines, tuples, write_sources
 from tests.workbooks import inline_rows, write_workbook
 
 
@@ -38,7 +39,8 @@ def test_from_database_and_files_to_reports(spark, database, tmp_path):
     run(f"kpis --warehouse {tmp_path}/dw --output {tmp_path}/kpi")
     run(f"reports --kpis {tmp_path}/kpi --output {tmp_path}/reports")
 
-    assert_matches_sql(Warehouse(spark, f"{tmp_path}/dw").control_totals(), LOAD_WAREHOUSE, folder)
+    totals = Warehouse(spark, f"{tmp_path}/dw").control_totals()
+    assert_matches_sql(totals.withColumn("key_sum", totals.key_sum.cast("long")), LOAD_WAREHOUSE, folder)
     published = {name: spark.read.parquet(f"{tmp_path}/reports/{name}") for name in jobs.REPORTS}
     assert_matches_sql(jobs.report_overview(published), PUBLISH_KPI_REPORTS, folder)
 
@@ -64,6 +66,34 @@ def test_one_dimension_is_loaded_alone_extract_by_extract(spark, awkward_dir, tm
     assert_matches_sql(Warehouse(spark, str(tmp_path)).published("dim_waktu"), LOAD_DIM_TERM, awkward_dir)
 
 
+def test_extracts_older_than_the_first_run_are_applied_once(spark, sample_dir, tmp_path):
+    load = f"load --source {sample_dir} --warehouse {tmp_path} --tables dim_prodi dim_mahasiswa"
+    undated = f"SELECT * EXCLUDE (tgl_efektif) FROM ({LOAD_DIM_STUDENT})"
+    run(load)
+    assert pending_student_versions(spark, sample_dir, str(tmp_path)).count() > 0
+    for _ in range(2):
+        run(f"{load} --changes each")
+        assert_matches_sql(Warehouse(spark, str(tmp_path))["dim_mahasiswa"].drop("tgl_efektif"), undated, sample_dir)
+    assert pending_student_versions(spark, sample_dir, str(tmp_path)).count() == 0
+
+
+def test_the_rules_of_a_load_can_be_set(spark, tmp_path):
+    source = write_sources(
+        tmp_path / "source",
+        referensi=[{"id_ref": 1, "jenis": "provinsi", "kode": "11"}],
+        mahasiswa=[{"id_mhs": 5, "status_mhs": "Lulus"}],
+        krs=[{"id_krs": term, "id_mhs": 5, "id_ta": term} for term in range(9)],
+        nilai_mahasiswa=[{"id_nilai": 1, "id_krs": 1}],
+    )
+    (tmp_path / "wages.csv").write_text("ump_2027,kode_provinsi\n3600000,11\n")
+    rules = "--fallback-key -1 --default-credits 2 --unlisted-school TT --on-time-terms 9 --wage-year 2027"
+    run(f"load --source {source} --warehouse {tmp_path}/dw --wage-csv {tmp_path}/wages.csv {rules}")
+    loaded = Warehouse(spark, f"{tmp_path}/dw")
+    assert tuples(loaded["fact_kelulusan"], "sk_waktu", "sks_mk", "tepat_waktu_flag") == [(-1, 2, 1)]
+    assert tuples(loaded["dim_mahasiswa"], "akreditasi_sma_asal") == [("TT",)]
+    assert tuples(loaded["dim_demografi_ekonomi"], "tahun_ump_terbaru", "kategori_ekonomi") == [(2027, "Tinggi")]
+
+
 def test_sql_over_the_warehouse_is_exported(spark, warehouse, tmp_path):
     run(f"sql --warehouse {warehouse.folder} --output {tmp_path}/out", "SELECT count(*) AS terms FROM dim_waktu")
     assert csv_lines(latest_export(spark, f"{tmp_path}/out")) == [["terms"], ["15"]]
@@ -76,10 +106,11 @@ def test_the_check_fails_while_facts_are_older_than_the_students(warehouse, awkw
         run(f"check --warehouse {warehouse.folder}")
 
 
-def test_a_fact_reaches_the_database_with_all_columns(spark, warehouse, database):
+def test_facts_and_dimensions_reach_the_database_with_all_columns(spark, warehouse, database):
     fact = warehouse["fact_pendaftaran"]
     append_to_database(fact.limit(1), database, "fact_pendaftaran", "jalur_masuk VARCHAR(30)")
-    run(f"refresh-database --warehouse {warehouse.folder} --url {database.url} --tables fact_pendaftaran")
+    run(f"refresh-database --warehouse {warehouse.folder} --url {database.url} --tables fact_pendaftaran dim_dosen")
+    assert tuples(read_jdbc(spark, database, "dim_dosen")) == tuples(warehouse.published("dim_dosen"))
     assert tuples(read_jdbc(spark, database, "fact_pendaftaran")) == tuples(fact)
 
 

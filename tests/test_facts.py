@@ -7,8 +7,9 @@ import pytest
 from campusmart.plans.kpi.indicators import on_time_ratio
 from campusmart.plans.warehouse.extracts import FullExtract
 from campusmart.plans.warehouse.facts import Facts
-from campusmart.plans.warehouse.load import UnstoredStar
+from campusmart.plans.warehouse.model import LoadRules
 from campusmart.plans.warehouse.queries import RUN_TIME
+from campusmart.plans.warehouse.unstored import UnstoredStar
 from campusmart.sources.catalog import Sources
 from tests.support import tuples, write_sources
 
@@ -48,7 +49,7 @@ def star(spark, tmp_path_factory) -> UnstoredStar:
 def test_a_cancelled_ninth_term_makes_a_graduate_late(star):
     flags = dict(tuples(star["fact_kelulusan"], "id_nilai_sumber", "tepat_waktu_flag"))
     assert flags == {ON_TIME: 1, ONE_TERM_OVER: 0, ACTIVE: 0, FAILING: 1}
-    lenient = Facts(star.extract, star, on_time_terms=9).fact_grade(RUN_TIME)
+    lenient = Facts(star.extract, star, LoadRules(on_time_terms=9)).fact_grade(RUN_TIME)
     assert dict(tuples(lenient, "id_nilai_sumber", "tepat_waktu_flag"))[ONE_TERM_OVER] == 1
 
 

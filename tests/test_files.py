@@ -10,9 +10,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from campusmart.schemas import BOOLEAN, DATE, INT, LONG, SCORE, TEXT, TIMESTAMP, schema
-from campusmart.sources.csv_files import export_csv, latest_export, read_csv, write_csv
-from campusmart.sources.sql_dump import read_insert_dump, restore_dump
+from campusmart.sources.catalog import read_wage_lines
+from campusmart.sources.csv_files import export_csv, latest_export, read_csv, read_export, write_csv
+from campusmart.sources.sql_dump import read_insert_dump, restore_all_tables, restore_dump
 from campusmart.sources.stored import StoredTable
+from campusmart.sources.wages import store_wage_history
 from campusmart.sources.workbooks import read_workbooks
 from tests.support import csv_lines, tuples
 from tests.workbooks import inline_rows, write_workbook
@@ -32,7 +34,7 @@ def test_csv_round_trip_keeps_any_text(spark, frame, tmp_path):
     columns = schema(a=TEXT, id=LONG, b=TEXT)
     rows = frame(columns, *odd_rows([*PIECES, "\n", "\r", "\r\n"]))
     write_csv(rows, f"{tmp_path}/out")
-    assert tuples(read_csv(spark, f"{tmp_path}/out", columns, keep_empty_text=True)) == tuples(rows)
+    assert tuples(read_export(spark, f"{tmp_path}/out", columns)) == tuples(rows)
     assert tuples(read_csv(spark, f"{tmp_path}/out", columns)) == tuples(rows.replace("", None))
 
 
@@ -42,13 +44,33 @@ def test_csv_from_other_tools(spark, tmp_path):
     assert tuples(rows) == [("Ana, M.Sc.", True, date(2011, 2, 10))]
 
 
-@pytest.mark.parametrize("content", ["b,a\n1,2\n", "a,b\n1,x\n"])
-def test_csv_with_a_wrong_header_or_value_fails(spark, tmp_path, content):
+def test_each_csv_file_is_read_by_its_own_headings(spark, tmp_path):
+    (tmp_path / "one [1].csv").write_text("a,b\n1,2\n")
+    (tmp_path / "two.csv").write_text('b,"a remark",a\n4,x,3\n')
+    assert tuples(read_csv(spark, str(tmp_path), schema(a=INT, b=INT))) == [(1, 2), (3, 4)]
+    assert tuples(read_csv(spark, str(tmp_path))) == [(1, 2, None), (3, 4, "x")]
+
+
+@pytest.mark.parametrize(("content", "error"), [("a,c\n1,2\n", ValueError), ("a,b\n1,x\n", SPARK_ERROR)])
+def test_csv_with_a_missing_heading_or_wrong_value_fails(spark, tmp_path, content, error):
     (tmp_path / "t.csv").write_text(content)
-    with pytest.raises(SPARK_ERROR):
+    with pytest.raises(error):
         read_csv(spark, f"{tmp_path}/t.csv", schema(a=INT, b=INT)).collect()
 
 
+def test_wage_releases_may_add_drop_and_move_columns(spark, tmp_path):
+    (releases := tmp_path / "releases").mkdir()
+    (releases / "9.csv").write_text("kode_provinsi,nama_provinsi,ump_2025,ump_2026\n11,A,1,2\n11,A,3,4\n,Note,,\n")
+    (releases / "10.csv").write_text("ump_2027,catatan,kode_provinsi,ump_2026\n7,x,11,\n")
+    history = store_wage_history(spark, str(releases), f"{tmp_path}/wages")
+    assert tuples(history) == [("11", 2025, 0, 3, 3), ("11", 2026, 1, None, 4), ("11", 2027, 1, 7, 7)]
+    assert tuples(read_wage_lines(spark, str(releases)))[-1] == (4, 11, None, None, None, 3, None, 7)
+
+    (releases / "11.csv").write_text("kode,ump_2028\n11,8\n")
+    with pytest.raises(ValueError, match="11.csv lacks the headings .'kode_provinsi'"):
+        store_wage_history(spark, str(releases), f"{tmp_path}/wages")
+
+
 def test_export_is_sorted_and_a_new_one_takes_over(spark, tmp_path):
     first = export_csv(spark.range(3).selectExpr("id", "-id AS back"), str(tmp_path), ["back"], hidden=["back"])
     second = export_csv(spark.range(0), str(tmp_path), ["id"])
@@ -73,6 +95,13 @@ def test_workbooks_with_shared_inline_and_formatted_text(spark, tmp_path):
     ]
 
 
+def test_every_workbook_is_read_whatever_its_name(spark, tmp_path):
+    names = sorted(["a b.xlsx", "_c.xlsx", "D.XLSX", ".e.xlsx", "f[1]%20.xlsx"])
+    for name in names:
+        write_workbook(tmp_path / name, inline_rows(["Name"], [name]))
+    assert tuples(read_workbooks(spark, str(tmp_path), schema(Name=TEXT))) == [(name, 2, name) for name in names]
+
+
 def test_a_workbook_without_a_heading_fails(spark, tmp_path):
     write_workbook(tmp_path / "one.xlsx", inline_rows(["Other"], ["x"]))
     with pytest.raises(SPARK_ERROR, match="one.xlsx lacks the headings"):
@@ -108,7 +137,7 @@ def test_dump_values_casts_and_column_lists(spark, tmp_path):
     assert tuples(read_insert_dump(spark, dump, "t", columns)) == expected
 
     tables = {name: StoredTable(spark, f"{tmp_path}/{name}", columns) for name in ("t", "absent")}
-    assert list(restore_dump(spark, dump, tables).items()) == [("absent", 0), ("t", 2)]
+    assert list(restore_dump(spark, dump, tables).items()) == [("absent", (0, 0)), ("t", (2, 0))]
     assert tuples(tables["t"].read()) == expected
 
 
@@ -138,6 +167,60 @@ def test_an_unreadable_insert_fails(spark, tmp_path, values):
         read_insert_dump(spark, dump, "t", schema(a=INT, b=TEXT)).collect()
 
 
+def test_a_repeated_create_hides_no_other_and_quoted_text_is_no_statement(spark, tmp_path):
+    dump = write_dump(
+        tmp_path,
+        *["CREATE TABLE a (x text, y int);"] * 2,
+        "INSERT INTO a VALUES ('x;CREATE TABLE b (z int)', 1);",
+        "CREATE TABLE b (y int, x text);",
+        "INSERT INTO b VALUES (20, 10);",
+    )
+    tables = {name: StoredTable(spark, f"{tmp_path}/{name}", schema(x=TEXT, y=INT)) for name in "ab"}
+    restore_dump(spark, dump, tables)
+    assert [tuples(table.read()) for table in tables.values()] == [[("x;CREATE TABLE b (z int)", 1)], [("10", 20)]]
+
+
+def test_a_dump_is_restored_by_its_own_definitions(spark, tmp_path):
+    dump = write_dump(
+        tmp_path,
+        "INSERT INTO public.t VALUES ('', NULL, true);",
+        "CREATE TABLE public.t (",
+        "    name character varying(9) DEFAULT 'a, (b' NOT NULL,",
+        "    -- was: mark integer NOT NULL;",
+        "    score numeric(5, 2) CHECK (score IS NOT NULL OR active),",
+        "    active boolean,",
+        "    UNIQUE (name, score)",
+        ");",
+        "ALTER TABLE ONLY public.t",
+        "    ADD CONSTRAINT later UNIQUE (name, active);",
+        "CREATE TABLE unused (day date PRIMARY KEY);",
+        "INSERT INTO public.t VALUES (NULL, 1, true);",
+        "INSERT INTO public.t VALUES ('NULL', 80.5, false);",
+    )
+    assert tuples(restore_all_tables(spark, dump, f"{tmp_path}/out")) == [
+        ("t", "active", 3, False, 2, 1, 2),
+        ("t", "name", 1, True, 2, 1, 2),
+        ("t", "score", 2, False, 2, 1, 1),
+        ("unused", "day", 1, True, 0, 0, 0),
+    ]
+    restored = spark.read.parquet(f"{tmp_path}/out/t").drop("version")
+    assert restored.schema == schema(name=TEXT, score=SCORE, active=INT)
+    assert tuples(restored) == [("", None, 1), ("NULL", Decimal("80.50"), 0)]
+
+
+@pytest.mark.parametrize(
+    ("line", "message"),
+    [
+        ("CREATE TABLE t (b int);", "twice"),
+        ("COPY public.t (a) FROM stdin;", "by COPY"),
+        ("INSERT INTO other VALUES (1);", "no CREATE TABLE statement for .'other'"),
+    ],
+)
+def test_a_dump_that_cannot_be_restored_whole_fails(spark, tmp_path, line, message):
+    with pytest.raises(ValueError, match=message):
+        restore_all_tables(spark, write_dump(tmp_path, "CREATE TABLE t (a int);", line), f"{tmp_path}/out")
+
+
 def test_a_missing_dump_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no SQL dump at .*gone.sql"):
         read_insert_dump(spark, f"{tmp_path}/gone.sql", "t", schema(a=INT))

@@ -5,7 +5,7 @@ import pytest
 from campusmart.plans.kpi import jobs, reports
 from campusmart.plans.kpi.indicators import GPA_BY_SCHOOL, GPA_BY_WAGE, GPA_TREND, KPIS, ON_TIME_RATIO
 from campusmart.plans.warehouse.model import Warehouse
-from campusmart.sources.csv_files import latest_export
+from campusmart.schemas import WAREHOUSE_SCHEMAS
 from tests.support import csv_lines, tuples
 
 
@@ -18,7 +18,7 @@ def test_kpi_files_are_headed_and_sorted(spark, warehouse, tmp_path):
         GPA_BY_SCHOOL.name: lambda line: (line[0], -float(line[2]) if line[0] else 0),
     }
     for kpi in KPIS:
-        header, *lines = csv_lines(latest_export(spark, f"{tmp_path}/kpi/{kpi.name}"))
+        header, *lines = csv_lines(f"{tmp_path}/kpi/{kpi.file_name}")
         assert header == kpi.columns.names
         assert len(lines) > 1
         assert lines == sorted(lines, key=orders[kpi.name])
@@ -27,7 +27,42 @@ def test_kpi_files_are_headed_and_sorted(spark, warehouse, tmp_path):
 def test_an_empty_warehouse_still_gives_headers(spark, tmp_path):
     jobs.export_kpis(spark, Warehouse(spark, f"{tmp_path}/none"), str(tmp_path))
     for kpi in KPIS:
-        assert csv_lines(latest_export(spark, f"{tmp_path}/{kpi.name}")) == [kpi.columns.names]
+        assert csv_lines(f"{tmp_path}/{kpi.file_name}") == [kpi.columns.names]
+
+
+def test_the_four_files_are_replaced_together_or_not_at_all(spark, warehouse, tmp_path):
+    folder = tmp_path / "kpi"
+
+    def published() -> dict[str, int]:
+        return {str(path.relative_to(folder)): len(csv_lines(str(path))) for path in folder.rglob("*.csv")}
+
+    jobs.export_kpis(spark, Warehouse(spark, f"{tmp_path}/none"), str(folder))
+    lacking = {name: warehouse[name] for name in WAREHOUSE_SCHEMAS if name != "dim_mahasiswa"}
+    with pytest.raises(KeyError):
+        jobs.export_kpis(spark, lacking, str(folder))
+    assert published() == {kpi.file_name: 1 for kpi in KPIS}
+    rows = jobs.export_kpis(spark, warehouse, str(folder))
+    assert published() == {kpi.file_name: rows[kpi.name].count() + 1 for kpi in KPIS}
+
+
+def test_kpis_from_a_dump_worked_out_by_hand(spark, tmp_path):
+    grade = "sk_waktu, sk_prodi, sk_demografi, lulus_flag, sk_mahasiswa, ipk_kumulatif, tepat_waktu_flag"
+    student = "dim_mahasiswa (sk_mahasiswa, akreditasi_sma_asal, is_current)"
+    inserts = [
+        "dim_waktu (sk_waktu, tahun_akademik, label_semester) VALUES (1, 2020, 'Genap')",
+        "dim_prodi (sk_prodi, nama_prodi, jenjang) VALUES (1, 'Seni; Rupa', 'S1')",
+        "dim_demografi_ekonomi (sk_demografi, nama_provinsi, ump_terbaru) VALUES (1, 'Bali', 3000000)",
+        *(f"{student} VALUES ({key}, 'A', true)" for key in (1, 2)),
+        *(f"fact_kelulusan ({grade}) VALUES (1, 1, 1, 1, {own})" for own in ("1, 3.0, 1", "1, 3.5, 1", "2, 2.0, 0")),
+    ]
+    (tmp_path / "dump.sql").write_text("".join(f"INSERT INTO public.{insert};\n" for insert in inserts))
+    kpis = jobs.export_kpis_from_dump(spark, f"{tmp_path}/dump.sql", f"{tmp_path}/kpi")
+    assert tuples(jobs.kpi_overview(kpis)) == [
+        (1, "Seni; Rupa", "S1", "2020", 50.0, 2),
+        (2, "2020", "Genap", None, 2.833, 2),
+        (3, "Bali", None, "3000000", 2.833, 2),
+        (4, "A", "Seni; Rupa", None, 2.833, 2),
+    ]
 
 
 def test_yearly_figures_are_plain_means_and_sums(frame):

@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from campusmart.operators.merges import OPEN_END, Type1, Type2, insert_or_ignore
+from campusmart.operators.merges import OPEN_END, Type1, Type2, current_rows, insert_or_ignore
 from campusmart.sources.scratch import save
 from tests.support import tuples
 
@@ -52,14 +52,19 @@ def test_only_a_tracked_change_opens_a_version(loads, loaded):
 
 
 @pytest.mark.parametrize("kind", [OVERWRITING, PARTIAL, VERSIONED])
-def test_repeated_and_outdated_loads_change_nothing(loads, loaded, kind):
-    later = loads((30, "b", "x", FEB), (30, "c", "z", MAR), (40, "a", "n", FEB))
+def test_a_repeated_or_empty_load_changes_nothing(loads, loaded, kind):
+    later = loads((30, "c", "z", MAR), (40, "a", "n", MAR))
     merged = save(kind.merge(loaded(kind), later), "dimension").rows
     assert tuples(kind.merge(merged, later)) == tuples(merged)
-    assert tuples(kind.merge(merged, later.where(f"load_date = '{FEB}'"))) == tuples(merged)
     assert kind.merge(merged, loads()) is merged
 
 
+@pytest.mark.parametrize("kind", [OVERWRITING, PARTIAL, VERSIONED])
+def test_a_row_dated_before_the_stored_one_is_applied(loads, loaded, kind):
+    merged = kind.merge(loaded(kind), loads((30, "b", "x", date(2025, 12, 31))))
+    assert tuples(current_rows(merged), "id", "status") == [(10, "a"), (30, "b")]
+
+
 @pytest.mark.parametrize("kind", [OVERWRITING, VERSIONED])
 def test_a_member_may_occur_only_once_in_a_load(loads, loaded, kind):
     with pytest.raises((PySparkException, Py4JJavaError), match="Duplicate key"):

@@ -6,12 +6,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campusmart.operators import itemsets
 from campusmart.operators.joins import lookup
 from campusmart.plans.grades.queries import running_gpa
 from campusmart.plans.kpi import queries as kpi
-from campusmart.plans.kpi.indicators import gpa_trend
+from campusmart.plans.kpi.indicators import KPIS, gpa_trend
 from campusmart.plans.students import queries as students
 from campusmart.plans.teaching import queries as teaching
+from campusmart.plans.warehouse.extracts import FullExtract
+from campusmart.plans.warehouse.star_export import wide_grades_from_sources
+from campusmart.plans.warehouse.unstored import UnstoredStar
+from campusmart.sources.catalog import Sources
+from campusmart.sources.scratch import save
 
 
 @pytest.fixture
@@ -64,4 +70,42 @@ def test_top_rows_are_cut_before_the_shuffle(spark, awkward_dir, query):
 def test_a_kpi_reads_only_its_rows_and_columns(warehouse):
     scan = next(line for line in final_plan(gpa_trend(warehouse)).splitlines() if re.search("FileScan.*ipk_kum", line))
     assert "PushedFilters: [IsNotNull(ipk_kumulatif)]" in scan
-    assert "ReadSchema: struct<sk_waktu:bigint,sk_mahasiswa:bigint,ipk_kumulatif:decimal(4,3)>" in scan
+    assert "ReadSchema: struct<sk_mahasiswa:bigint,ipk_kumulatif:decimal(4,3)>" in scan
+
+
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The columns that each shuffle of the initial plan carries."""
+    shuffles, waiting = [], [rows._jdf.queryExecution().executedPlan().initialPlan()]
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            shuffles.append(set(node.schema().fieldNames()))
+    return shuffles
+
+
+@pytest.mark.parametrize("indicator", KPIS, ids=lambda indicator: indicator.name)
+def test_grades_are_folded_per_enrolment_before_their_first_shuffle(cluster_like, sample_dir, indicator):
+    rows = indicator.compute(UnstoredStar(FullExtract(Sources(cluster_like, sample_dir))))
+    above_grades = rows._jdf.queryExecution().executedPlan().toString().partition("nilai_mahasiswa")[0]
+    assert re.search(r"Aggregate\(keys=\[id_krs#\d+L\], functions=\[(partial_|\])", above_grades.split("Exchange")[-1])
+    assert not [columns for columns in shuffled_columns(rows) if "id_krs" in columns and "sk_" in "".join(columns)]
+
+
+def test_the_star_export_shuffles_grades_once_per_member_and_builds_no_key(cluster_like, sample_dir):
+    shuffles = shuffled_columns(wide_grades_from_sources(Sources(cluster_like, sample_dir)))
+    assert sum("id_nilai_sumber" in columns for columns in shuffles) == 5
+    assert not any(name.startswith("sk_") for columns in shuffles for name in columns)
+
+
+def test_a_term_filter_prunes_the_folders_of_a_fact(warehouse):
+    plan = final_plan(warehouse["fact_krs"].where("sk_waktu = 2").groupBy("sk_prodi").count())
+    assert re.search(r"PartitionFilters: \[.*sk_waktu#\d+L = 2", plan)
+
+
+def test_a_triple_with_a_rare_pair_is_dropped_without_a_shuffle(cluster_like):
+    values = "VALUES (7, 2L, 1, 2), (7, 2L, 1, 3), (7, 2L, 1, 4), (7, 2L, 2, 3) AS t (basket, tiles, item_1, item_2)"
+    pairs = save(cluster_like.sql(values), "pairs")._replace(row_count=100_000)
+    triples = itemsets._extended(pairs, ["basket"], ["item_1", "item_2", "item_3"])
+    assert not any({"item_1", "item_2", "item_3"} <= columns for columns in shuffled_columns(triples))
+    assert [row.item_3 for row in triples.collect()] == [3]

@@ -8,8 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from campusmart.schemas import LONG, schema
+from campusmart.sources import files
+from campusmart.sources.publishing import publication
 from campusmart.sources.retry import with_retries
-from campusmart.sources.scratch import save, shared_folder
+from campusmart.sources.scratch import save, saved_passes, shared_folder
 from campusmart.sources.stored import StoredTable
 from tests.support import tuples
 
@@ -55,6 +57,41 @@ def test_other_partitions_keep_their_files(spark, tmp_path, rows):
     assert {file for file in before if "part=-1" not in file} <= set(table.read().inputFiles())
 
 
+def test_a_named_partition_is_emptied_if_no_row_is_left_for_it(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path), COLUMNS, partition_by="part")
+    table.full_refresh(rows((1, 1), (2, 2), (3, None)))
+    table.replace_partitions(rows((1, 5)), also=[1, None])
+    assert tuples(table.read()) == [(1, 5), (2, 2)]
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    numbers = spark.range(3)
+    with saved_passes("doubling") as save_pass:
+        for _ in range(3):
+            numbers = save_pass(numbers.withColumn("id", F.col("id") * 2)).rows
+            assert len(files.glob(spark, f"{shared_folder(spark)}/doubling-*")) == 1
+        assert tuples(numbers) == [(0,), (8,), (16,)]
+    assert not files.glob(spark, f"{shared_folder(spark)}/doubling-*")
+
+
+def test_a_publication_that_fails_halfway_is_taken_back(spark, tmp_path, monkeypatch):
+    def publish(text: str) -> None:
+        with publication(spark, str(tmp_path)) as staging:
+            for name in ("a.txt", "b.txt"):
+                Path(staging, name).write_text(text)
+
+    def rename_or_fail(spark, path: str, target: str, rename=files.rename) -> None:
+        if "_staging" in path and path.endswith("b.txt"):
+            raise OSError("made-up outage")
+        rename(spark, path, target)
+
+    publish("old")
+    monkeypatch.setattr(files, "rename", rename_or_fail)
+    with pytest.raises(OSError, match="made-up outage"):
+        publish("new")
+    assert [path.read_text() for path in tmp_path.glob("*.txt")] == ["old", "old"]
+
+
 def test_saved_rows_lie_in_the_shared_folder(spark):
     saved = save(spark.range(4), "numbers", top=F.max("id"))
     assert (saved.row_count, saved.totals, saved.rows.count()) == (4, {"top": 3}, 4)

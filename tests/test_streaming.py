@@ -16,10 +16,12 @@ from campusmart.plans.warehouse.facts import Facts
 from campusmart.schemas import SOURCE_SCHEMAS
 from campusmart.sources import stored
 from campusmart.sources.catalog import Sources
+from campusmart.sources.scratch import save
 from campusmart.streaming.feeds import read_arrivals
 from campusmart.streaming.gpa_trend import GpaTrendFeed
 from campusmart.streaming.grade_fact import GradeFactFeed
 from campusmart.streaming.grade_turnaround import GradeTurnaroundFeed
+from campusmart.streaming.state import in_key_order, touched_ranges
 from campusmart.streaming.student_history import StudentHistoryFeed
 from campusmart.streaming.weekly_enrollments import WeeklyEnrollmentsFeed
 from tests.support import assert_matches_sql, tuples
@@ -110,14 +112,13 @@ def test_weekly_feed_counts_each_submission_once(spark, sources, arrivals, run_w
     assert {row[:3]: row.submissions for row in feed.result().collect()} == expected
 
 
-@pytest.mark.parametrize(("max_delay", "counted"), [(None, 3), ("30 days", 2)])
-def test_weekly_feed_ignores_late_rows_only_if_told_to(spark, frame, sources, tmp_path, max_delay, counted):
-    feed = WeeklyEnrollmentsFeed(spark, f"{tmp_path}/feed", max_delay)
+def test_weekly_feed_counts_rows_however_late(spark, frame, sources, tmp_path):
+    feed = WeeklyEnrollmentsFeed(spark, f"{tmp_path}/feed")
     for row_id, filed in enumerate([date(2026, 6, 1), date(2026, 5, 20), date(2024, 1, 1)]):
         arrived = frame(SOURCE_SCHEMAS["krs"], (row_id, 1, 1, 1, 1, filed, "Pending"))
         arrived.write.parquet(f"{tmp_path}/inbox", mode="append")
         feed.start(read_arrivals(spark, f"{tmp_path}/inbox", "krs"), sources["mata_kuliah"]).awaitTermination()
-    assert feed.result().count() == counted
+    assert feed.result().count() == 3
 
 
 def test_turnaround_feed_matches_grades_that_arrive_first(spark, sources, arrivals, run_with_crashes, tmp_path):
@@ -128,3 +129,40 @@ def test_turnaround_feed_matches_grades_that_arrive_first(spark, sources, arriva
     entered = tuples(sources["nilai_mahasiswa"], "id_nilai", "id_krs", "tgl_input")
     waits = [(grade, (day - filed[enrollment]).days) for grade, enrollment, day in entered if enrollment in filed]
     assert tuples(feed.result(), "id_nilai", "days_to_grade") == [wait for wait in waits if 0 <= wait[1] <= 180]
+
+
+def rows_on_disk(folder: str) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
+def test_a_history_batch_writes_only_its_own_students(spark, frame, sources, tmp_path):
+    feed, log, written = StudentHistoryFeed(spark, str(tmp_path)), SOURCE_SCHEMAS["perubahan_master"], []
+    blank = dict.fromkeys(log.names) | {"nama_tabel": "mahasiswa", "tgl_ekstrak": date(2026, 3, 1)}
+    for batch, student in enumerate([-1, -2, -3, -4, -5, -1]):
+        change = blank | {"id_perubahan": batch, "id_mhs": student * 10**15, "status_mhs": str(batch)}
+        feed.merge(frame(log, change.values()), sources["mahasiswa"], f"batch-{batch}")
+        written.append(rows_on_disk(feed.folder))
+    assert written == [2, 4, 6, 8, 10, 12]
+
+    history = tuples(feed.result())
+    feed.compact()
+    assert tuples(feed.result()) == history and [status for _, _, status, *_ in history] == list("43215")
+
+
+def test_a_turnaround_batch_does_not_rewrite_the_waiting_grades(spark, frame, tmp_path):
+    feed, day, written = GradeTurnaroundFeed(spark, str(tmp_path)), date(2026, 3, 1), []
+    for batch in range(5):
+        grades = frame("id_nilai long, id_krs long, tgl_input date", (batch, batch, day))
+        feed.match(frame(SOURCE_SCHEMAS["krs"]), grades, f"batch-{batch}")
+        written.append(rows_on_disk(feed.folder))
+    assert written == [1, 2, 3, 4, 5]
+    feed.match(frame(SOURCE_SCHEMAS["krs"], (2, 1, 1, 1, 1, day, "Pending")), grades.limit(0), "last")
+    assert tuples(feed.result(), "id_nilai", "days_to_grade") == [(2, 0)]
+
+
+def test_a_batch_reads_only_the_state_near_its_keys(spark, frame):
+    state = save(in_key_order(spark.range(2_000_000), "id"), "state").rows
+    nearby = state.where(touched_ranges(frame("id long", (5,), (7,), (None,), (1_999_000,)), "id"))
+    assert tuples(nearby) == [(5,), (6,), (7,), (1_999_000,)]
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000

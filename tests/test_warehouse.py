@@ -4,20 +4,21 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from campusmart.plans.kpi.indicators import gpa_by_school
 from campusmart.plans.warehouse import sql
 from campusmart.plans.warehouse.extracts import ChangeExtracts, FullExtract
-from campusmart.plans.warehouse.facts import Facts
-from campusmart.plans.warehouse.load import build_warehouse
+from campusmart.plans.warehouse.load import build_warehouse, replacing
 from campusmart.plans.warehouse.model import DIMENSIONS, Warehouse
-from campusmart.plans.warehouse.queries import RUN_TIME
+from campusmart.plans.warehouse.queries import RUN_TIME, load_dim_term
 from campusmart.plans.warehouse.repair import repair_enrollment_keys
-from campusmart.plans.warehouse.star_export import export_wide_grades
+from campusmart.plans.warehouse.star_export import export_wide_grades, wide_grades
 from campusmart.schemas import WAREHOUSE_SCHEMAS
+from campusmart.sources import stored
 from campusmart.sources.catalog import Sources
 from tests.awkward import EXTRACT_DATES
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, tuples, write_sources
 
 LATER = datetime(2026, 9, 1)
 
@@ -58,18 +59,25 @@ def test_empty_inputs_carry_all_tables_forward(spark, warehouse, sources, empty_
     assert_tables(warehouse, sql.AFTER_FIRST_LOAD, sources.folder)
 
 
-def test_a_failed_run_leaves_whole_tables_and_resumes(warehouse, sources, monkeypatch):
-    attempts = []
+def test_a_run_that_fails_at_any_stage_shows_nothing_and_resumes(warehouse, sources, monkeypatch):
+    def state() -> list:
+        return [tuples(rows) for rows in (*map(warehouse.published, WAREHOUSE_SCHEMAS), gpa_by_school(warehouse))]
 
-    def unreachable(*_):
-        attempts.append("grades")
-        raise OSError("the grades are unreachable")
+    before, commit = state(), stored.commit
+    for failing in ("dim_prodi", "dim_dosen", "fact_kelulusan"):
+        attempts = []
 
-    with monkeypatch.context() as patched, pytest.raises(OSError, match="unreachable"):
-        patched.setattr(Facts, "fact_grade", unreachable)
-        build_warehouse(ChangeExtracts(sources), warehouse, RUN_TIME)
-    assert len(attempts) == 3
-    assert_tables(warehouse, sql.AFTER_FIRST_LOAD, sources.folder, ["fact_kelulusan"])
+        def commit_or_fail(spark, folder, *more, failing=failing, attempts=attempts):
+            if folder.startswith(f"{warehouse.folder}/{failing}/"):
+                attempts.append(folder)
+                raise OSError("made-up outage")
+            commit(spark, folder, *more)
+
+        with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up outage"):
+            patched.setattr(stored, "commit", commit_or_fail)
+            build_warehouse(ChangeExtracts(sources), warehouse, RUN_TIME)
+        assert len(attempts) == 3
+        assert state() == before
 
     written = build_warehouse(ChangeExtracts(sources), warehouse, RUN_TIME)
     assert [name for name, rows in written.items() if rows] == ["fact_kelulusan"]
@@ -80,6 +88,28 @@ def test_a_failed_run_leaves_whole_tables_and_resumes(warehouse, sources, monkey
     assert files(warehouse) == finished
 
 
+def test_a_changed_source_is_loaded_although_the_run_looks_the_same(spark, tmp_path):
+    for terms in (1, 3):
+        folder = write_sources(tmp_path / "source", tahun_akademik=[{"id_ta": term} for term in range(terms)])
+        assert load_dim_term(spark, folder, f"{tmp_path}/warehouse").count() == terms
+
+
+def test_of_two_runs_from_one_snapshot_only_the_first_is_published(spark, tmp_path):
+    one, other = (Warehouse(spark, str(tmp_path)).snapshot() for _ in range(2))
+    one.publish("one")
+    with pytest.raises(RuntimeError, match="Another run"):
+        other.publish("other")
+
+
+def test_the_key_sum_holds_more_than_a_long(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    draft, blank = warehouse.snapshot(), dict.fromkeys(warehouse["dim_waktu"].columns, F.lit(None))
+    terms = spark.range(4).withColumns(blank | {"sk_waktu": F.lit(2**62)})
+    draft.write("dim_waktu", "large", replacing(lambda: terms))
+    draft.publish("large")
+    assert dict(tuples(warehouse.control_totals(), "table_name", "key_sum"))["dim_waktu"] == 2**64
+
+
 def test_a_repair_rekeys_late_members_and_nothing_else(warehouse, sources):
     measures = "id_krs_sumber", "sks_diambil", "status_krs", "jumlah_krs", "tgl_load"
     before = tuples(warehouse["fact_krs"], *measures)
@@ -105,11 +135,12 @@ def test_kpi_4_loses_students_whose_facts_point_at_a_closed_version(warehouse, s
     assert students_counted() < before
 
 
-def test_a_new_star_export_replaces_the_old_one(warehouse, tmp_path):
+def test_a_new_star_export_replaces_the_old_one_for_any_reader(spark, warehouse, sources, tmp_path):
     for _ in range(2):
-        exported = export_wide_grades(warehouse, f"{tmp_path}/star")
-    assert exported.count() == warehouse["fact_kelulusan"].count()
-    assert all("/tahun_akademik=" in file for file in exported.inputFiles())
+        exported = export_wide_grades(wide_grades(warehouse), f"{tmp_path}/star")
+    assert_matches_sql(exported, sql.EXPORT_GRADE_STAR, sources.folder)
+    assert spark.read.parquet(f"{tmp_path}/star").count() == exported.count()
+    assert all("/current/tahun_akademik=" in file for file in exported.inputFiles())
 
 
 def test_unknown_tables_are_refused(spark, sources, tmp_path):
