@@ -49,7 +49,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's words in repeats of 20 words or more, and the SHA-256 of the others, joined by spaces."""
     cut = remove_repeated_passages(read_table(spark, folder, "documents"), min_words=20)
-    kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
