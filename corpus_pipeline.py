@@ -4,6 +4,7 @@ Each stage takes a session, the documents that the stage before kept, and the so
 documents again, with ``n_chars`` counted anew where the text was cut.
 """
 
+import argparse
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from campusmart.llm.near_duplicates import drop_near_duplicates
 from campusmart.llm.quality import apply_quality_rules
 from campusmart.llm.queries import MIXTURE, mixture_of, packing_manifest, read_table
 from campusmart.llm.tokenizing import tokenizer_file, with_token_counts
+from campusmart.session import build_session
 from campusmart.sources.scratch import save
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -84,5 +86,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Clean, mix and pack a corpus.")
+    parser.add_argument("source", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the list of packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.source).write.parquet(options.output)
+
+
 def _documents(rows: DataFrame) -> DataFrame:
     return rows.select(DOCUMENT_COLUMNS).withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
