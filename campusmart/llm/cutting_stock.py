@@ -13,31 +13,41 @@ type Pattern = tuple[int, ...]
 # The search ends when the program's bins are within this share of a proven lower bound.
 RELATIVE_GAP = 2e-4
 
+# Before there are dual prices, an item is worth a little more than its size, so that large ones are placed first.
+_FIRST_PRICE_POWER = 1.0001
+
 _SMOOTHING = 0.8
 _LEAST_PIVOT = 1e-7
+_NEGLIGIBLE = 1e-13
 
 
 def plan_patterns(demand: dict[int, int], capacity: int) -> dict[Pattern, int]:
     """How many bins to fill by each pattern, a falling tuple of sizes, to hold exactly ``demand[size]`` items.
 
-    The program's solution is rounded down, and then up wherever the items are still there. What that leaves is
-    solved again in the same way.
+    The program's solution is rounded, and up only where the items are still there. That leaves less than one bin per
+    pattern, and those are filled one by one.
     """
     if any(not 0 < size <= capacity for size in demand):
         raise ValueError(f"Sizes must be from 1 to {capacity}")
+    if not demand:
+        return {}
     plan: Counter[Pattern] = Counter()
     sizes = np.array(sorted(demand, reverse=True), np.int64)
     left = np.array([demand[size] for size in sizes], np.int64)
-    while left.any():
-        sizes, left = sizes[left > 0], left[left > 0]
-        patterns, uses = solve_relaxation(sizes, left, capacity)
-        for pattern, bins in _rounded(patterns, uses, left):
+
+    def take(pattern: np.ndarray, wanted_bins: int) -> None:
+        if bins := min(wanted_bins, int((left[pattern > 0] // pattern[pattern > 0]).min())):
             plan[tuple(np.repeat(sizes, pattern).tolist())] += bins
-            left = left - bins * pattern
-        if left.any():
-            pattern = _fullest_bin(sizes, left, capacity)
-            plan[tuple(np.repeat(sizes, pattern).tolist())] += 1
-            left = left - pattern
+            left[:] -= bins * pattern
+
+    patterns, uses = solve_relaxation(sizes, left, capacity)
+    for pattern, use in zip(patterns, uses, strict=True):
+        take(pattern, int(use))
+    for row in np.argsort(-(uses % 1), kind="stable"):
+        if uses[row] % 1 >= 0.5:
+            take(patterns[row], 1)
+    while left.any():
+        take(_fullest_bin(sizes, left, capacity), 1)
     return dict(sorted(plan.items(), reverse=True))
 
 
@@ -46,31 +56,29 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
     # A slightly uneven demand keeps the simplex method from cycling among equal solutions.
     wanted = demand + np.random.default_rng(0).uniform(1e-5, 1e-4, len(sizes))
     basis = _Basis(sizes, wanted, capacity)
-    best_prices, lower_bound = sizes / capacity, wanted @ sizes / capacity
-    while basis.uses.sum() > max(lower_bound * (1 + RELATIVE_GAP), np.ceil(lower_bound)):
-        # The program's own prices swing widely, so the knapsack gets a blend with those of the best bound so far.
-        for pull in (_SMOOTHING, 0):
-            prices = pull * best_prices + (1 - pull) * np.maximum(basis.prices, 0)
-            offered = _priced_patterns(sizes, prices, capacity)
-            feasible = prices / (offered @ prices).max()
-            if feasible @ wanted > lower_bound:
-                best_prices, lower_bound = feasible, feasible @ wanted
-            if basis.improve(offered):
-                break
-        else:
-            break
-    return basis.patterns.astype(np.int64), basis.uses
+    best_prices, lower_bound, pull = sizes / capacity, wanted @ sizes / capacity, 0.0
+    while True:
+        prices = pull * best_prices + (1 - pull) * np.maximum(basis.prices, 0)
+        offered = _priced_patterns(sizes, prices, capacity)
+        feasible = prices / (offered @ prices).max()
+        if feasible @ wanted > lower_bound:
+            best_prices, lower_bound = feasible, feasible @ wanted
+        improved = basis.improve(offered)
+        if not (improved or pull) or basis.uses.sum() <= max(lower_bound * (1 + RELATIVE_GAP), np.ceil(lower_bound)):
+            return basis.patterns.astype(np.int64), basis.uses
+        # The program's own prices swing widely, so while it helps they are pulled towards those of the best bound.
+        pull = _SMOOTHING if improved else 0.0
 
 
 class _Basis:
     """The revised simplex method: one pattern in use per size, the inverse of their matrix, and the dual prices."""
 
     def __init__(self, sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> None:
-        """Start greedily: fill bins around the largest size that is left until some size runs out."""
+        """Start with a triangular basis: use the best pattern for the largest size left until some size runs out."""
         self.patterns, self.uses = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes))
         left, is_open = wanted.copy(), np.ones(len(sizes), bool)
         for row, pattern in enumerate(self.patterns):
-            pattern[is_open] = _fullest_bin(sizes[is_open], capacity // sizes[is_open], capacity)
+            pattern[is_open] = _priced_patterns(sizes[is_open], sizes[is_open] ** _FIRST_PRICE_POWER, capacity, 1)[0]
             held = np.flatnonzero(pattern)
             spent = held[np.argmin(left[held] / pattern[held])]
             self.uses[row], is_open[spent] = max(left[spent], 0) / pattern[spent], False
@@ -91,45 +99,33 @@ class _Basis:
         shrinking = np.flatnonzero(direction > _LEAST_PIVOT)
         leaving = shrinking[np.argmin(self.uses[shrinking] / direction[shrinking])]
         row, step = self._inverse[leaving] / direction[leaving], self.uses[leaving] / direction[leaving]
-        self._inverse -= np.outer(direction, row)
+        moved = np.flatnonzero(np.abs(direction) > _NEGLIGIBLE)
+        self._inverse[moved] -= np.outer(direction[moved], row)
         self.uses = np.maximum(self.uses - step * direction, 0)
         self.patterns[leaving], self._inverse[leaving], self.uses[leaving] = entering, row, step
         self.prices = self.prices + (1 - worth) * row
 
 
-def _priced_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """For each size, the dearest pattern that holds an item of it. One unbounded knapsack table yields them all."""
+def _priced_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int, most: int | None = None) -> np.ndarray:
+    """For each size, or the first ``most``, the dearest pattern with an item of it, from one unbounded knapsack."""
+    room = capacity - sizes[:most]
     price_of = np.zeros(capacity + 1)
     price_of[sizes] = prices
     best, taken = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    for room in range(1, capacity + 1):
-        worth = best[:room] + price_of[room:0:-1]
+    for space in range(1, room.max() + 1):
+        worth = best[:space] + price_of[space:0:-1]
         rest = worth.argmax()
-        best[room], taken[room] = worth[rest], room - rest
+        best[space], taken[space] = worth[rest], space - rest
 
-    counts = np.zeros((len(sizes), capacity + 1))
-    room = capacity - sizes
+    counts = np.zeros((len(room), capacity + 1))
     while room.any():
-        counts[np.arange(len(sizes)), taken[room]] += price_of[taken[room]] > 0
+        counts[np.arange(len(room)), taken[room]] += price_of[taken[room]] > 0
         room = room - taken[room]
-    return counts[:, sizes] + np.eye(len(sizes))
-
-
-def _rounded(patterns: np.ndarray, uses: np.ndarray, demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
-    """Whole numbers of bins near the fractional ones that together take no more items than there are."""
-    whole = [(row, int(use)) for row, use in enumerate(uses) if use >= 1]
-    one_more = [(row, 1) for row in np.argsort(-(uses % 1), kind="stable") if uses[row] % 1 > 0.01]
-    chosen = []
-    for row, wanted in whole + one_more:
-        pattern = patterns[row]
-        if bins := min(wanted, int((demand[pattern > 0] // pattern[pattern > 0]).min())):
-            chosen.append((pattern, bins))
-            demand = demand - bins * pattern
-    return chosen
+    return counts[:, sizes] + np.eye(len(room), len(sizes))
 
 
 def _fullest_bin(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """The largest item with those that fill its bin best. It ensures progress when no pattern can be rounded up."""
+    """The largest item with those that fill its bin best, by a subset sum over bit sets."""
     first, *others = np.repeat(np.arange(len(sizes)), np.minimum(demand, capacity // sizes)).tolist()
     reachable = [1 << int(sizes[first])]
     for item in others:
