@@ -7,9 +7,14 @@ import numpy as np
 _LEAST_BLOCK = 128
 
 
-def allowed_edits(length: int, similarity: float) -> int:
+def allowed_edits(length: np.ndarray | int, similarity: float) -> np.ndarray:
     """The most edits that leave ``1 - edits / length`` at or above the similarity."""
-    return int(length * (1 - similarity) + 1e-9)
+    return np.int64(length * (1 - similarity) + 1e-9)
+
+
+def is_similar(one: np.ndarray, other: np.ndarray, similarity: float) -> bool:
+    """Whether one less the edit distance, as a share of the longer sequence, reaches the similarity."""
+    return within_distance(one, other, int(allowed_edits(max(len(one), len(other)), similarity)))
 
 
 def within_distance(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
@@ -21,6 +26,9 @@ def within_distance(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
     surplus = len(long) - len(short)
     if surplus > limit:
         return False
+    head = _common_length(short, long)
+    tail = _common_length(short[head:][::-1], long[::-1])
+    short, long = short[head : len(short) - tail], long[head : len(long) - tail]
     if any(np.count_nonzero(short != long[shift : shift + len(short)]) + surplus <= limit for shift in (0, surplus)):
         return True
 
@@ -33,6 +41,10 @@ def within_distance(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
     return True
 
 
+def _common_length(short: np.ndarray, long: np.ndarray) -> int:
+    return int(np.append(short != long[: len(short)], True).argmax())
+
+
 def _fits_band(rows: list[int], columns: list[int], margin: int, limit: int) -> bool:
     """Align within ``margin`` diagonals of those between the corners, one block of columns at a time.
 

@@ -64,6 +64,11 @@ def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
 def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary cell per run of values. Spark moves such a cell with a single copy, unlike an array."""
     offsets = pa.py_buffer(np.asarray(bounds, np.int64) * values.itemsize)

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusmart.llm.rows import Salted
-from campusmart.operators.components import connected_components
 from campusmart.sources.scratch import save
 
 CONTENT_KEY = ["_content_a", "_content_b"]
@@ -20,9 +19,9 @@ def saved_as_nodes(distinct: DataFrame) -> DataFrame:
     return save(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes").rows
 
 
-def with_class_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``class_id``: the least ``least_id`` of the nodes that links (two node columns) lead to, itself included."""
-    linked = save(connected_components(links).join(nodes.select("node", "least_id"), "node"), "components").rows
+def with_class_ids(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Add ``class_id``: the least ``least_id`` in a node's ``component``, or its own if it is in none."""
+    linked = save(components.join(nodes.select("node", "least_id"), "node"), "components").rows
     by_component = Salted(linked, ["component"], spread_by="node")
     named = by_component.join(by_component.groups(class_id=F.min("least_id"))).select("node", "class_id")
     return nodes.join(named, "node", "left").withColumn("class_id", F.coalesce("class_id", "least_id"))

@@ -13,15 +13,15 @@ from math import acos, ceil, log, pi
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusmart.llm import binary_codes
-from campusmart.llm.arrays import from_binary, least_connected, to_binary
+from campusmart.llm.arrays import as_matrix, from_binary, least_connected, to_binary
 from campusmart.llm.classes import CONTENT_KEY, content_key, saved_as_nodes, with_class_ids
 from campusmart.llm.rows import Carried, Salted, share_library_path
 from campusmart.operators.aggregates import summarize
+from campusmart.operators.components import connected_components
 from campusmart.operators.joins import join_many_to_one
 from campusmart.session import shuffle_partitions
 from campusmart.sources.scratch import save
@@ -78,7 +78,7 @@ def embedding_near_duplicates(embeddings: DataFrame, search: CosineSearch = Cosi
     nodes = saved_as_nodes(_with_codes(distinct.where(F.isnotnull("label")), search))
     found = save(_search_cells(nodes, search), "cosine-links").rows
 
-    classes = with_class_ids(nodes.drop("label", "vector"), found.select("node", "root"))
+    classes = with_class_ids(nodes.drop("label", "vector"), connected_components(found.select("node", "root")))
     counted = classes.join(summarize(found, ["node"], linked=F.sum("linked")), "node", "left")
     component_id = F.coalesce("class_id", vec_id)
     return given.restore(
@@ -96,7 +96,7 @@ def _with_codes(vectors: DataFrame, search: CosineSearch) -> DataFrame:
     def coded(values: pa.Array, planes: pa.Array) -> pa.Array:
         kinds = np.column_stack([values.value_lengths().to_numpy(), planes.to_numpy()])
         groups = [np.flatnonzero((kinds == kind).all(axis=1)) for kind in np.unique(kinds, axis=0)]
-        parts = [_encode(_matrix(values.take(rows)), int(kinds[rows[0], 1]), search) for rows in groups]
+        parts = [_encode(as_matrix(values.take(rows)), int(kinds[rows[0], 1]), search) for rows in groups]
         return pa.concat_arrays(parts).take(np.argsort(np.concatenate(groups)))
 
     halvings = F.ceil(F.log2(F.count("*") / search.tile_size))
@@ -133,7 +133,7 @@ def _search_cells(nodes: DataFrame, search: CosineSearch) -> DataFrame:
 def _link_tiles(task: pa.Table, search: CosineSearch) -> pa.Table:
     tile, copies, nodes = (task[name].to_numpy() for name in ("tile", "copies", "node"))
     left, right = (np.flatnonzero(tile == task[side][0].as_py()) for side in ("left_tile", "right_tile"))
-    vectors = binary_codes.rescaled(_matrix(task["vector"]))
+    vectors = binary_codes.rescaled(as_matrix(task["vector"]))
     codes, factors = from_binary(task["code"], np.uint8)[0].reshape(len(task), -1), task["factor"].to_numpy()
 
     rotated = binary_codes.rotated_units(vectors[right], search.seed)
@@ -143,7 +143,7 @@ def _link_tiles(task: pa.Table, search: CosineSearch) -> pa.Table:
     a, b = left[rows], right[columns]
 
     # A pair that shares several cells belongs to the first of them.
-    for earlier_cell in _matrix(task["cells"]).T:
+    for earlier_cell in as_matrix(task["cells"]).T:
         apart = earlier_cell[a] != earlier_cell[b]
         a, b = a[apart], b[apart]
     is_link = np.concatenate([*_cosines(vectors, a, b), []]) >= search.threshold
@@ -159,8 +159,3 @@ def _cosines(vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> Iterator[np.n
     for first in range(0, len(a), step):
         one, other = a[first : first + step], b[first : first + step]
         yield np.einsum("ij,ij->i", vectors[one], vectors[other]) / (norms[one] * norms[other])
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Lists of one length as the rows of a matrix."""
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)

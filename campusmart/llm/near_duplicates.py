@@ -1,32 +1,26 @@
 """Classes of near-duplicate texts: Order MinHash proposes, and banded alignment decides.
 
 The classes are exactly those that aligning every pair of texts in a common bucket would give, but no step lists the
-pairs of a bucket:
-
-1. Exact copies become one node, and every node is aligned with one pivot in each of its buckets. That settles a bucket
-   of near copies, however large, in linear time.
-2. A bucket is contested if, its pivot aside, it still holds several classes. An edit spoils at most two pairs of
-   adjacent words, so similar texts must share one of their rarest pairs. Only contested texts that do, and are in
-   different classes, are aligned. Texts that merely share a common passage never meet.
+pairs of a bucket. Exact copies become one node, and every node is aligned with one pivot in each of its buckets. That
+settles a bucket of near copies, however large, in linear time. ``contested`` finds the few links that it leaves.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusmart.llm.alignment import allowed_edits, within_distance
-from campusmart.llm.arrays import from_binary, to_binary
+from campusmart.llm.alignment import is_similar
+from campusmart.llm.arrays import to_binary
 from campusmart.llm.classes import CONTENT_KEY, content_key, saved_as_nodes, with_class_ids
 from campusmart.llm.columns import id_or_last
+from campusmart.llm.contested import links_between_classes
 from campusmart.llm.rows import Carried, Salted, map_texts
-from campusmart.llm.sketches import OrderMinHash, labelled_kmers, word_ids
-from campusmart.operators.aggregates import summarize
+from campusmart.llm.sketches import OrderMinHash, word_ids
 from campusmart.operators.components import connected_components
-from campusmart.operators.joins import join_many_to_one
+from campusmart.operators.joins import lookup
 from campusmart.operators.ordering import top_per_group
 from campusmart.session import shuffle_partitions
 from campusmart.sources.scratch import save
@@ -63,7 +57,7 @@ def _keyed(given: Carried) -> DataFrame:
 def _first_rows(rows: DataFrame, nodes: DataFrame, tie_break: Column) -> DataFrame:
     """For each ``node``, one row that has its text and its least id. The id in the key spreads a group of copies."""
     key = ["_id", *CONTENT_KEY]
-    wanted = nodes.select("node", id_or_last("least_id").alias("_id"), *CONTENT_KEY).hint("shuffle_hash")
+    wanted = nodes.withColumn("_id", id_or_last("least_id")).hint("shuffle_hash")
     return top_per_group(rows.withColumn("_id", id_or_last("_id")).join(wanted, key), key, [tie_break], 1, "_place")
 
 
@@ -74,10 +68,13 @@ def _classified_nodes(rows: DataFrame, sketch: OrderMinHash) -> DataFrame:
     members = save(_bucket_members(nodes), "bucket-members").rows
     words = save(_words_of(nodes.join(members, "node", "left_semi"), texts), "candidate-words").rows
     followers = members.where(F.col("node") != F.col("pivot"))
-    first_links = _aligned(followers.select("pivot", "node"), words, sketch)
-    first_classes = save(connected_components(first_links), "pivot-classes").rows
-    more_links = _aligned(_remaining_candidates(_contested(followers, first_classes), words, sketch), words, sketch)
-    return with_class_ids(nodes.drop("buckets"), first_classes.union(more_links))
+    classes = save(connected_components(_links_to_pivots(followers, words, sketch)), "pivot-classes").rows
+    merged = connected_components(links_between_classes(followers, classes, words, sketch.similarity))
+
+    others = lookup(classes.where(F.col("node") != F.col("component")), merged.toDF("component", "into"), "component")
+    leaders = classes.where(F.col("node") == F.col("component")).join(merged.toDF("node", "into"), "node", "full")
+    components = others.unionByName(leaders).select("node", F.coalesce("into", "component").alias("component"))
+    return with_class_ids(nodes.drop("buckets"), components)
 
 
 def _sketched_nodes(texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
@@ -100,74 +97,28 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 
 def _words_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each ``node`` with the hashed ``words`` of its first document."""
+    """Each ``node`` with its ``buckets`` and the hashed ``words`` of its first document."""
 
     def hashed(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch({"node": batch["node"], "words": to_binary(*word_ids(batch["text"]))})
-
-    return map_texts(_first_rows(texts, nodes, F.col("node")).select("node", "text"), hashed, "node long, words binary")
-
-
-def _aligned(pairs: DataFrame, words: DataFrame, sketch: OrderMinHash) -> DataFrame:
-    """Those pairs of nodes, as ``a`` and ``b``, whose words are similar enough. The first node may be in very many."""
-    by_first = Salted(pairs.toDF("a", "b").distinct(), ["a"], spread_by="b")
-    with_first = by_first.join(by_first.groups().join(words.toDF("a", "words_a"), "a"))
-    dealt = with_first.repartition(shuffle_partitions(pairs.sparkSession), "b").join(words.toDF("b", "words_b"), "b")
-    return save(dealt.mapInArrow(partial(_similar_pairs, sketch.similarity), "a long, b long"), "aligned-pairs").rows
-
+        return batch.drop_columns("text").append_column("words", to_binary(*word_ids(batch["text"])))
 
-def _similar_pairs(similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def is_similar(*cells: pa.BinaryScalar) -> bool:
-        one, other = (np.frombuffer(cell.as_py(), np.uint32) for cell in cells)
-        return within_distance(one, other, allowed_edits(max(len(one), len(other)), similarity))
+    found = _first_rows(texts, nodes, F.col("node")).select("node", "buckets", "text")
+    return map_texts(found, hashed, "node long, buckets array<long>, words binary")
 
-    for batch in batches:
-        yield batch.select(["a", "b"]).filter(pa.array(map(is_similar, batch["words_a"], batch["words_b"]), pa.bool_()))
 
+def _links_to_pivots(followers: DataFrame, words: DataFrame, sketch: OrderMinHash) -> DataFrame:
+    """Each ``node`` and ``pivot`` of a common bucket that are similar enough."""
 
-def _contested(followers: DataFrame, classes: DataFrame) -> DataFrame:
-    """Each ``node`` that shares ``buckets`` with another class, and its own class, ``component``."""
-    known = followers.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    by_bucket = Salted(known, ["bucket"], spread_by="node")
-    mixed = by_bucket.groups(mixed=F.min("component") < F.max("component")).where("mixed")
-    contested = by_bucket.join(mixed, "left_semi")
-    return summarize(contested, ["node"], component=F.min("component"), buckets=F.collect_list("bucket"))
+    def is_link(*cells: pa.BinaryScalar) -> bool:
+        return is_similar(*(np.frombuffer(cell.as_py(), np.uint32) for cell in cells), sketch.similarity)
 
+    def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = pa.array(map(is_link, batch["words"], batch["pivot_words"]), pa.bool_())
+            yield batch.select(["node", "pivot"]).filter(linked)
 
-def _remaining_candidates(contested: DataFrame, words: DataFrame, sketch: OrderMinHash) -> DataFrame:
-    """Pairs of nodes from different classes that share a bucket and one of their rarest word pairs."""
-    contested = save(contested.join(words, "node"), "contested-texts").rows
-    rarest = save(_rarest_word_pairs(contested, sketch).join(contested.drop("words"), "node"), "rare-word-pairs").rows
-    holders = rarest.select("node", "component", "buckets", F.explode("grams").alias("gram"))
-
-    # Only holders outside a word pair's largest class look for partners, so a large class is not matched with itself.
-    sizes = summarize(holders, ["gram", "component"], holders=F.count("*"))
-    largest = F.max_by("component", F.struct("holders", "component"))
-    mixed = summarize(sizes, ["gram"], largest=largest, classes=F.count("*")).where(F.col("classes") > 1)
-    seekers = join_many_to_one(holders, mixed, "gram", residual=F.col("component") != F.col("largest"))
-    partners = holders.select("gram", F.struct("node", "component", "buckets").alias("partner"))
-    once = (F.col("partner.component") == F.col("largest")) | (F.col("partner.component") < F.col("component"))
-    pairs = join_many_to_one(partners, seekers, "gram", residual=once & F.arrays_overlap("buckets", "partner.buckets"))
-    return pairs.select("node", "partner.node")
-
-
-def _rarest_word_pairs(texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
-    """Each ``node`` with the ``grams`` that it shares among its rarest labelled pairs of adjacent words.
-
-    A similar text lacks no more than ``2 * (1 - similarity) * words`` of a text's pairs. If both take one pair more
-    than that, rarest first, they have one in common.
-    """
-
-    def with_grams(batch: pa.RecordBatch) -> pa.RecordBatch:
-        grams, bounds = labelled_kmers(*from_binary(batch["text"], np.uint32), width=2, edges=1)
-        lists = pa.ListArray.from_arrays(bounds.astype(np.int32), grams.view(np.int64))
-        return pa.record_batch({"node": batch["node"], "grams": lists})
-
-    listed = map_texts(texts.select("node", F.col("words").alias("text")), with_grams, "node long, grams array<long>")
-    spare = F.size("grams") - F.floor(2 * (1 - sketch.similarity) * (F.size("grams") - 1) + 1e-6) - 1
-    grams = listed.select("node", spare.cast("int").alias("spare"), "grams")
-    by_gram = Salted(grams.select("node", "spare", F.explode("grams").alias("gram")), ["gram"], spread_by="node")
-    shared = by_gram.join(by_gram.groups(texts=F.count("*")).where(F.col("texts") > 1))
-    ranked = summarize(shared, ["node", "spare"], ranked=F.sort_array(F.collect_list(F.struct("texts", "gram"))))
-    taken = F.size("ranked") - F.col("spare")
-    return ranked.where(taken > 0).select("node", F.slice("ranked.gram", 1, taken).alias("grams"))
+    words = words.select("node", "words")
+    by_pivot = Salted(followers.select("node", "pivot").distinct(), ["pivot"], spread_by="node")
+    pairs = by_pivot.join(by_pivot.groups().join(words.toDF("pivot", "pivot_words"), "pivot"))
+    dealt = pairs.repartition(shuffle_partitions(words.sparkSession), "node").join(words, "node")
+    return dealt.mapInArrow(confirmed, "node long, pivot long")

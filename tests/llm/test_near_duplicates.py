@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from campusmart.llm import contested
 from campusmart.llm.alignment import within_distance
 from campusmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from campusmart.llm.sketches import OrderMinHash, word_ids
@@ -50,7 +51,9 @@ def test_sketches_notice_order_and_repeats():
 
 
 @pytest.mark.parametrize("sketch", [OrderMinHash(), OrderMinHash(minima=1, tables=2)], ids=["default", "mixed buckets"])
-def test_no_link_within_a_bucket_is_lost(frame, sketch):
+def test_no_link_within_a_bucket_is_lost(frame, monkeypatch, sketch):
+    monkeypatch.setattr(contested, "TILE_TEXTS", 16)
+    monkeypatch.setattr(contested, "_PART_GRAMS", 1000)
     rng = random.Random(1)
     passage = prose(rng, 30)
     texts = [passage + prose(rng, rng.randint(5, 40)) for _ in range(60)] + [prose(rng, 40, 3) for _ in range(10)]
