@@ -79,7 +79,7 @@ class Load:
     ) -> None:
         if unknown := set(tables) - set(WAREHOUSE_SCHEMAS):
             raise ValueError(f"Not warehouse tables: {sorted(unknown)}")
-        source = with_retries(extract.sources.fingerprint, "Listing the source files")
+        source = with_retries(lambda: extract.sources.fingerprint, "Listing the source files")
         identity = hashlib.sha256(repr((extract.label, source, run_time, sorted(tables), rules)).encode()).hexdigest()
         self.name = f"{kind}-{run_time:%Y%m%dT%H%M%S}-{identity[:16]}"
         self.before, self.draft = warehouse.snapshot(), warehouse.snapshot()

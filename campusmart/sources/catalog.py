@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,8 @@ class Sources:
 
     A table is ``<name>.parquet``, ``<name>.csv`` or a staged database extract ``<name>``; the school ratings may
     also be ``akreditasi_sma.xlsx``. Provinces and faculties are two tables or the combined ``referensi``.
-    ``wage_csv`` and ``school_workbooks`` name external files, or folders of them, that lie elsewhere.
+    ``wage_csv`` and ``school_workbooks`` name external files, or folders of them, that lie elsewhere. Files are
+    listed once, so make a new ``Sources`` after they have changed.
     """
 
     spark: SparkSession
@@ -64,12 +66,14 @@ class Sources:
             self._opened[name] = table
         return self._opened[name]
 
+    @cached_property
     def fingerprint(self) -> str:
-        """Changes whenever a source file is added, removed or written. No file's content is read."""
+        """Differs from an earlier one if a source file has been added, removed or written. No content is read."""
         tables = f"{self.folder}/{{{','.join(SOURCE_SCHEMAS)}}}*"
         paths = [tables, *filter(None, (self.wage_csv, self.school_workbooks))]
         listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-        return str(listed.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+        combined = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return str(listed.coalesce(self.spark.sparkContext.defaultParallelism).agg(combined).first()[0])
 
     def _open(self, name: str) -> DataFrame | None:
         spark, path, declared = self.spark, f"{self.folder}/{name}", SOURCE_SCHEMAS[name]
