@@ -27,7 +27,7 @@ from campusmart.sources.scratch import save
 
 
 def near_duplicate_classes(docs: DataFrame, sketch: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """Add ``class_id``, the least ``doc_id`` that links between near duplicates lead to, and ``kept``: it is the own.
+    """Add ``class_id``, the least ``doc_id`` that near-duplicate links lead to, and ``kept``, true for that document.
 
     Words are compared in lower case, whatever white space is between them. Null, empty and blank texts are all copies
     of each other, a text shorter than a k-mer matches only the same words, and a long one is aligned whole. Repeated

@@ -38,7 +38,7 @@ class QualityRules:
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
-    """Remove boilerplate lines from ``text``, and add each document's figures and the verdict ``kept``.
+    """Remove boilerplate lines from ``text``, and add each document's figures and whether it is ``kept``.
 
     Of the text as it came: ``n_words``; ``word_chars``, the code points in words; ``n_symbols``; ``n_dup_lines``, the
     lines with a word that equal an earlier line; ``n_repeat_words``; and ``base_failed``. Of the cleaning:
