@@ -35,15 +35,25 @@ def encode(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.packbits(rotated > 0, axis=1), np.abs(rotated).sum(axis=1) / sqrt(rotated.shape[1])
 
 
+def quantise(rotated: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row as bytes and the size of their step. Rounding is randomised, so estimates from it stay unbiased."""
+    steps = np.abs(rotated).max(axis=1) / 126
+    dither = np.random.default_rng(seed).random(rotated.shape[1])
+    return np.floor(rotated / steps[:, None] + dither).astype(np.int8), steps
+
+
 def estimate_cosines(codes: np.ndarray, factors: np.ndarray, rotated: np.ndarray) -> np.ndarray:
     """The estimated cosine of each coded vector, by row, with each rotated one, by column."""
     signs = np.unpackbits(codes, axis=1) * 2.0 - 1
     return (signs / (factors[:, None] * sqrt(signs.shape[1]))).astype(np.float32) @ rotated.T.astype(np.float32)
 
 
-def least_estimates(factors: np.ndarray, bits: int, cosine: float, miss_rate: float) -> np.ndarray:
-    """For each code, the estimate below which a pair of that cosine or more falls with at most ``miss_rate``."""
+def least_estimates(factors: np.ndarray, bits: int, cosine: float, miss_rate: float, step: float = 0) -> np.ndarray:
+    """For each code, the estimate below which a pair of that cosine or more falls with at most ``miss_rate``.
+
+    It allows for the other vector having been quantised in steps of up to ``step``.
+    """
     coordinate = min(1.0, sqrt(2 * log(1 / miss_rate) / (bits - 1)))
     spread = np.sqrt(np.maximum(1 - factors**2, 0)) / factors
-    rounding = bits * np.finfo(np.float32).eps
+    rounding = bits * np.finfo(np.float32).eps + step * sqrt(bits) / factors
     return cosine - spread * sqrt(1 - cosine**2) * coordinate - rounding

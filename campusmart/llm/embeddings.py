@@ -2,12 +2,12 @@
 
 Each distinct vector gets a randomised-rotation code and its correction factor, which are stored. So that the work does
 not grow with the square of a label's size, random hyperplanes cut each label into cells of bounded expected size, often
-enough over that a close pair shares a cell. Within a cell the codes estimate all cosines, and only pairs whose
-confidence bound reaches the threshold are recomputed. A crowded cell is split into tiles, and no task holds more than
-two. A task returns counts and a spanning forest, never the pairs.
+enough over that a close pair shares a cell. Only codes and quantised directions go to the cells to estimate all
+cosines. Full vectors are fetched for the pairs whose confidence bound reaches the threshold. A crowded cell is split
+into tiles, and no task holds more than two. A task returns counts and a spanning forest, never the pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import acos, ceil, log, pi
 
@@ -26,8 +26,10 @@ from campusmart.operators.joins import join_many_to_one
 from campusmart.session import shuffle_partitions
 from campusmart.sources.scratch import save
 
-_CODED = "code binary, factor double, cells array<long>"
-_TASK = ["label", "dimension", "table", "cell", "left_tile", "right_tile"]
+_CODED = "code binary, factor double, levels binary, step double, cells array<long>"
+_SCREENED = "node long, table int, tile long, left_tile long, right_tile long"
+_CELL = ["label", "dimension", "table", "cell"]
+_TASK = [*_CELL, "left_tile", "right_tile"]
 _RECOMPUTED_VALUES = 1 << 18
 
 
@@ -90,7 +92,7 @@ def embedding_near_duplicates(embeddings: DataFrame, search: CosineSearch = Cosi
 
 
 def _with_codes(vectors: DataFrame, search: CosineSearch) -> DataFrame:
-    """Add each vector's ``code``, its ``factor``, and its ``cells``: one for each cut of its label."""
+    """Add each vector's ``code``, its ``factor``, its quantised direction, and a cell for each cut of its label."""
 
     @F.arrow_udf(_CODED)
     def coded(values: pa.Array, planes: pa.Array) -> pa.Array:
@@ -111,44 +113,71 @@ def _encode(vectors: np.ndarray, planes: int, search: CosineSearch) -> pa.Struct
     random, tables = np.random.default_rng([search.seed, 0, planes]), search.tables(planes)
     sides = (rotated @ random.normal(size=(rotated.shape[1], planes)) > 0 for _ in range(tables))
     cells = np.column_stack([side @ (1 << np.arange(planes)) for side in sides])
-    cell_lists = pa.ListArray.from_arrays(rows * tables, cells.ravel())
-    columns = [to_binary(codes.ravel(), rows * codes.shape[1]), factors, cell_lists]
-    return pa.StructArray.from_arrays(columns, ["code", "factor", "cells"])
+    levels, steps = binary_codes.quantise(rotated, search.seed)
+    columns = {
+        "code": to_binary(codes.ravel(), rows * codes.shape[1]),
+        "factor": factors,
+        "levels": to_binary(levels.ravel(), rows * levels.shape[1]),
+        "step": steps,
+        "cells": pa.ListArray.from_arrays(rows * tables, cells.ravel()),
+    }
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
 def _search_cells(nodes: DataFrame, search: CosineSearch) -> DataFrame:
     """For each task and ``node`` with links there: the rows ``linked`` to it, and the ``root`` of its component."""
-    columns = ["node", "label", "dimension", "copies", "vector", "code", "factor", "cells"]
-    placed = nodes.select(*columns, F.posexplode("cells").alias("table", "cell"))
-    by_cell = Salted(placed.withColumn("cells", F.slice("cells", 1, F.col("table"))), _TASK[:4], spread_by="node")
+
+    def per_task(rows: DataFrame, step: Callable[[pa.Table, CosineSearch], pa.Table], schema: str) -> DataFrame:
+        dealt = rows.repartition(shuffle_partitions(nodes.sparkSession), *_TASK).groupBy(*_TASK)
+        return dealt.applyInArrow(lambda task: step(task.sort_by("node"), search), schema)
+
+    coded = nodes.select("node", "label", "dimension", "code", "factor", "levels", "step", "cells", "copies", "vector")
+    placed = coded.select("*", F.posexplode("cells").alias("table", "cell")).drop("cells", "copies", "vector")
+    doubtful = per_task(_in_tile_pairs(placed, search), _screen_tiles, _SCREENED).join(coded, "node")
+    cells = {"cell": F.get("cells", "table"), "cells": F.slice("cells", 1, F.col("table"))}
+    return per_task(doubtful.withColumns(cells), _link_tiles, "node long, linked long, root long")
+
+
+def _in_tile_pairs(placed: DataFrame, search: CosineSearch) -> DataFrame:
+    """Give each row a ``tile`` of its cell, and repeat it for each pair of tiles that this one is part of."""
+    by_cell = Salted(placed, _CELL, spread_by="node")
     crowded = by_cell.groups(tiles=F.ceil(F.count("*") / search.tile_size)).where(F.col("tiles") > 2)
     tiled = by_cell.join(save(crowded, "crowded-cells").rows, "left").fillna({"tiles": 1})
     tiled = tiled.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
     paired = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    tasks = paired.withColumns({"left_tile": F.least("tile", "other"), "right_tile": F.greatest("tile", "other")})
-    dealt = tasks.repartition(shuffle_partitions(nodes.sparkSession), *_TASK).groupBy(*_TASK)
-    return dealt.applyInArrow(lambda task: _link_tiles(task, search), "node long, linked long, root long")
+    return paired.withColumns({"left_tile": F.least("tile", "other"), "right_tile": F.greatest("tile", "other")})
 
 
-def _link_tiles(task: pa.Table, search: CosineSearch) -> pa.Table:
-    tile, copies, nodes = (task[name].to_numpy() for name in ("tile", "copies", "node"))
+def _doubtful_pairs(task: pa.Table, search: CosineSearch) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the pairs between the task's two tiles that the codes cannot rule out."""
+    tile, factors, steps = (task[name].to_numpy() for name in ("tile", "factor", "step"))
     left, right = (np.flatnonzero(tile == task[side][0].as_py()) for side in ("left_tile", "right_tile"))
-    vectors = binary_codes.rescaled(as_matrix(task["vector"]))
-    codes, factors = from_binary(task["code"], np.uint8)[0].reshape(len(task), -1), task["factor"].to_numpy()
+    codes = from_binary(task["code"], np.uint8)[0].reshape(len(task), -1)
+    directions = from_binary(task["levels"], np.int8)[0].reshape(len(task), -1) * steps[:, None]
 
-    rotated = binary_codes.rotated_units(vectors[right], search.seed)
-    least = binary_codes.least_estimates(factors[left], rotated.shape[1], search.threshold, search.miss_rate)
-    doubtful = binary_codes.estimate_cosines(codes[left], factors[left], rotated) >= least[:, None]
+    bits = directions.shape[1]
+    least = binary_codes.least_estimates(factors[left], bits, search.threshold, search.miss_rate, steps.max())
+    doubtful = binary_codes.estimate_cosines(codes[left], factors[left], directions[right]) >= least[:, None]
     rows, columns = np.nonzero(np.triu(doubtful, 1) if task["left_tile"][0] == task["right_tile"][0] else doubtful)
-    a, b = left[rows], right[columns]
+    return left[rows], right[columns]
 
+
+def _screen_tiles(task: pa.Table, search: CosineSearch) -> pa.Table:
+    is_doubtful = np.bincount(np.concatenate(_doubtful_pairs(task, search)), minlength=len(task)) > 0
+    return task.select(["node", "table", "tile", "left_tile", "right_tile"]).filter(is_doubtful)
+
+
+def _link_tiles(task: pa.Table, search: CosineSearch) -> pa.Table:
+    a, b = _doubtful_pairs(task, search)
     # A pair that shares several cells belongs to the first of them.
     for earlier_cell in as_matrix(task["cells"]).T:
         apart = earlier_cell[a] != earlier_cell[b]
         a, b = a[apart], b[apart]
+    vectors = binary_codes.rescaled(as_matrix(task["vector"]))
     is_link = np.concatenate([*_cosines(vectors, a, b), []]) >= search.threshold
     a, b = a[is_link], b[is_link]
 
+    copies, nodes = task["copies"].to_numpy(), task["node"].to_numpy()
     linked = np.bincount(a, copies[b], len(task)) + np.bincount(b, copies[a], len(task))
     roots = nodes[least_connected(len(task), a, b)]
     return pa.table({"node": nodes, "linked": linked.astype(np.int64), "root": roots}).filter(linked > 0)
