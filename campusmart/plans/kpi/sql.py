@@ -29,7 +29,7 @@ by_school AS (
     SELECT akreditasi_sma_asal AS akreditasi_sma, nama_prodi, {_MEAN_GPA},
            {half_up("sum(nilai_angka)", "count(nilai_angka)", 2)} AS rata_rata_nilai, {_STUDENTS} AS jumlah_mahasiswa
     FROM fact_kelulusan JOIN dim_prodi USING (sk_prodi) JOIN dim_mahasiswa USING (sk_mahasiswa)
-    WHERE ipk_kumulatif IS NOT NULL GROUP BY ALL
+    WHERE ipk_kumulatif IS NOT NULL AND is_current = 1 GROUP BY ALL
 )
 """
 
