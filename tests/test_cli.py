@@ -114,6 +114,26 @@ def test_facts_and_dimensions_reach_the_database_with_all_columns(spark, warehou
     assert tuples(read_jdbc(spark, database, "fact_pendaftaran")) == tuples(fact)
 
 
+def test_an_increment_brings_in_a_waiting_grade(spark, tmp_path):
+    first = write_sources(tmp_path / "first", nilai_mahasiswa=[{"id_nilai": 4, "id_krs": 1}])
+    later = write_sources(tmp_path / "later", krs=[{"id_krs": 1}])
+    run(f"increment --source {first} --warehouse {tmp_path}/dw --start")
+    run(f"increment --source {later} --warehouse {tmp_path}/dw")
+    folders = Warehouse(spark, f"{tmp_path}/dw").snapshot().folders("fact_kelulusan")
+    assert tuples(spark.read.parquet(*folders), "id_nilai_sumber") == [(4,)]
+
+
+def test_a_database_a_dump_and_wage_files_are_loaded(spark, database, tmp_path):
+    (tmp_path / "dump.sql").write_text("CREATE TABLE t (a int);\nINSERT INTO t VALUES (3);\n")
+    (tmp_path / "wages.csv").write_text("kode_provinsi,ump_2030\n11,9\n")
+    run(f"load-database --source {write_sources(tmp_path / 'source', dosen=[{'id_dosen': 7}])} --url {database.url}")
+    run(f"restore --dump {tmp_path}/dump.sql --output {tmp_path}/restored")
+    run(f"wages --releases {tmp_path}/wages.csv --output {tmp_path}/wages")
+    assert tuples(read_jdbc(spark, database, "dim_dosen"), "sk_dosen", "id_dosen_sumber") == [(1, 7)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/restored/t"), "a") == [(3,)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/wages"), "wage_year", "wage") == [(2030, 9)]
+
+
 def test_a_query_stores_its_result(spark, awkward_dir, tmp_path):
     run(f"query append_grade_batches --source {awkward_dir} --output {tmp_path}")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 3
