@@ -5,6 +5,9 @@ not grow with the square of a label's size, random hyperplanes cut each label in
 enough over that a close pair shares a cell. Only codes and quantised directions go to the cells to estimate all
 cosines. Full vectors are fetched for the pairs whose confidence bound reaches the threshold. A crowded cell is split
 into tiles, and no task holds more than two. A task returns counts and a spanning forest, never the pairs.
+
+Exact copies become one node first. Near-identical vectors that crowd a cell form a clique, whose links are counted
+without comparing it with itself.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,12 +16,14 @@ from math import acos, ceil, log, pi
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusmart.llm import binary_codes
 from campusmart.llm.arrays import as_matrix, from_binary, least_connected, to_binary
 from campusmart.llm.classes import CONTENT_KEY, content_key, saved_as_nodes, with_class_ids
+from campusmart.llm.cliques import cliques_around_centres
 from campusmart.llm.rows import Carried, Salted, share_library_path
 from campusmart.operators.aggregates import summarize
 from campusmart.operators.components import connected_components
@@ -78,7 +83,7 @@ def embedding_near_duplicates(embeddings: DataFrame, search: CosineSearch = Cosi
     content = {"label": F.first("label"), "vector": F.first("vector"), "dimension": F.first(F.size("vector"))}
     distinct = by_content.groups(**content, copies=F.count("*"), least_id=F.min(vec_id))
     nodes = saved_as_nodes(_with_codes(distinct.where(F.isnotnull("label")), search))
-    found = save(_search_cells(nodes, search), "cosine-links").rows
+    found = save(_find_links(nodes, search), "cosine-links").rows
 
     classes = with_class_ids(nodes.drop("label", "vector"), connected_components(found.select("node", "root")))
     counted = classes.join(summarize(found, ["node"], linked=F.sum("linked")), "node", "left")
@@ -124,32 +129,64 @@ def _encode(vectors: np.ndarray, planes: int, search: CosineSearch) -> pa.Struct
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
-def _search_cells(nodes: DataFrame, search: CosineSearch) -> DataFrame:
-    """For each task and ``node`` with links there: the rows ``linked`` to it, and the ``root`` of its component."""
+def _by_cell(nodes: DataFrame, *columns: str) -> Salted:
+    """Each node once for every cut of its label, with the ``table`` and ``cell`` and some of its columns."""
+    placed = nodes.select("node", "label", "dimension", *columns, F.posexplode("cells").alias("table", "cell"))
+    return Salted(placed, _CELL, spread_by="node")
+
+
+def _find_links(nodes: DataFrame, search: CosineSearch) -> DataFrame:
+    """For each clique or task in which a ``node`` has links: the rows ``linked`` to it, and a ``root`` they lead to."""
+    by_cell = _by_cell(nodes)
+    sizes = by_cell.groups(size=F.count("*")).where(F.col("size") > 2 * search.tile_size)
+    crowded = save(sizes.withColumn("crowd", F.monotonically_increasing_id()), "crowded-cells").rows
+
+    # A cut may run through a tight group. The fullest of a node's cells is the likeliest to hold all of its group.
+    homes = summarize(by_cell.join(crowded), ["node"], crowd=F.max_by("crowd", F.struct("size", "table")))
+    cliques = cliques_around_centres(nodes.join(homes, "node"), search.threshold)
+    between = _search_cells(nodes.join(cliques.drop("linked"), "node", "left"), crowded, search)
+    return between.unionByName(cliques.withColumnRenamed("clique", "root"))
+
+
+def _search_cells(nodes: DataFrame, crowded: DataFrame, search: CosineSearch) -> DataFrame:
+    """The links between nodes that share a cell but no ``clique``."""
 
     def per_task(rows: DataFrame, step: Callable[[pa.Table, CosineSearch], pa.Table], schema: str) -> DataFrame:
         dealt = rows.repartition(shuffle_partitions(nodes.sparkSession), *_TASK).groupBy(*_TASK)
         return dealt.applyInArrow(lambda task: step(task.sort_by("node"), search), schema)
 
-    coded = nodes.select("node", "label", "dimension", "code", "factor", "levels", "step", "cells", "copies", "vector")
-    placed = coded.select("*", F.posexplode("cells").alias("table", "cell")).drop("cells", "copies", "vector")
-    doubtful = per_task(_in_tile_pairs(placed, search), _screen_tiles, _SCREENED).join(coded, "node")
+    screening = ("code", "factor", "levels", "step", "clique")
+    tiled = _in_tile_pairs(_by_cell(nodes, *screening).join(_tilings(nodes, crowded, search), "left"))
+    coded = nodes.select("node", "label", "dimension", *screening, "cells", "copies", "vector")
+    doubtful = per_task(tiled, _screen_tiles, _SCREENED).join(coded, "node")
     cells = {"cell": F.get("cells", "table"), "cells": F.slice("cells", 1, F.col("table"))}
     return per_task(doubtful.withColumns(cells), _link_tiles, "node long, linked long, root long")
 
 
-def _in_tile_pairs(placed: DataFrame, search: CosineSearch) -> DataFrame:
-    """Give each row a ``tile`` of its cell, and repeat it for each pair of tiles that this one is part of."""
-    by_cell = Salted(placed, _CELL, spread_by="node")
-    crowded = by_cell.groups(tiles=F.ceil(F.count("*") / search.tile_size)).where(F.col("tiles") > 2)
-    tiled = by_cell.join(save(crowded, "crowded-cells").rows, "left").fillna({"tiles": 1})
-    tiled = tiled.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
-    paired = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    return paired.withColumns({"left_tile": F.least("tile", "other"), "right_tile": F.greatest("tile", "other")})
+def _tilings(nodes: DataFrame, crowded: DataFrame, search: CosineSearch) -> DataFrame:
+    """Each crowded cell's ``core``, which is its largest clique, and how many tiles that and the loose rest need."""
+    members = nodes.where(F.isnotnull("clique")).select("*", F.posexplode("cells").alias("table", "cell"))
+    shares = summarize(members, [*_CELL, "clique"], members=F.count("*"))
+    cores = summarize(shares, _CELL, core=F.max_by("clique", "members"), core_size=F.max("members"))
+    cells = join_many_to_one(crowded, cores, _CELL, "left").fillna({"core_size": 0})
+    sizes = {"core_tiles": F.col("core_size"), "loose_tiles": F.col("size") - F.col("core_size")}
+    tilings = cells.withColumns({name: F.ceil(size / search.tile_size) for name, size in sizes.items()})
+    return save(tilings.drop("crowd", "size", "core_size"), "tilings").rows
+
+
+def _in_tile_pairs(placed: DataFrame) -> DataFrame:
+    """Give each row a ``tile`` of its cell, and repeat it for each tile it meets. The core meets loose tiles only."""
+    loose, core = F.coalesce("loose_tiles", F.lit(1)), F.coalesce("core_tiles", F.lit(0))
+    in_core, draw = F.col("clique") == F.col("core"), F.xxhash64("node")
+    tile = F.when(in_core, loose + F.pmod(draw, core)).otherwise(F.pmod(draw, loose))
+    met = F.sequence(F.lit(0), F.when(in_core, loose).otherwise(loose + core) - 1)
+    paired = placed.where(loose > 0).select("*", tile.alias("tile"), F.explode(met).alias("other"))
+    sides = {"left_tile": F.least("tile", "other"), "right_tile": F.greatest("tile", "other")}
+    return paired.withColumns(sides).drop("other", "core", "core_tiles", "loose_tiles")
 
 
 def _doubtful_pairs(task: pa.Table, search: CosineSearch) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of the pairs between the task's two tiles that the codes cannot rule out."""
+    """The rows of the pairs between the task's two tiles that no clique has settled and the codes cannot rule out."""
     tile, factors, steps = (task[name].to_numpy() for name in ("tile", "factor", "step"))
     left, right = (np.flatnonzero(tile == task[side][0].as_py()) for side in ("left_tile", "right_tile"))
     codes = from_binary(task["code"], np.uint8)[0].reshape(len(task), -1)
@@ -158,6 +195,8 @@ def _doubtful_pairs(task: pa.Table, search: CosineSearch) -> tuple[np.ndarray, n
     bits = directions.shape[1]
     least = binary_codes.least_estimates(factors[left], bits, search.threshold, search.miss_rate, steps.max())
     doubtful = binary_codes.estimate_cosines(codes[left], factors[left], directions[right]) >= least[:, None]
+    cliques = pc.coalesce(task["clique"], task["node"]).to_numpy()
+    doubtful &= cliques[left, None] != cliques[right]
     rows, columns = np.nonzero(np.triu(doubtful, 1) if task["left_tile"][0] == task["right_tile"][0] else doubtful)
     return left[rows], right[columns]
 

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from campusmart.llm import binary_codes
+from campusmart.llm import binary_codes, embeddings
+from campusmart.llm.cliques import cliques_around_centres
 from campusmart.llm.embeddings import CosineSearch, embedding_near_duplicates
 from tests.llm.corpus import least_reachable, with_clashing_columns
 from tests.support import tuples
@@ -32,6 +33,38 @@ def test_matches_all_pairs_with_cells_and_tiles(frame, dimension, tile_size):
     assert tuples(result, *RESULT) == all_pairs(vectors, labels)
 
 
+def test_tight_groups_with_a_fringe_match_all_pairs(frame):
+    rng = np.random.default_rng(5)
+    centre = rng.normal(size=64)
+    beside = centre + rng.normal(size=64) * 0.19
+    groups = [(centre, 500, 0.01), (beside, 150, 0.03), (centre, 100, 0.1), (centre, 100, 0.2), (0, 350, 1)]
+    vectors = np.concatenate([middle + rng.normal(size=(count, 64)) * noise for middle, count, noise in groups])
+    vectors[rng.choice(1200, 60)] = vectors[0]
+    labels = rng.choice(2, size=1200, p=[0.7, 0.3])
+    rows = frame(VECTORS, *zip(range(1200), vectors.tolist(), labels.tolist()))
+    assert tuples(embedding_near_duplicates(rows, CosineSearch(tile_size=60)), *RESULT) == all_pairs(vectors, labels)
+
+
+def test_a_tight_group_is_not_compared_with_itself(frame, monkeypatch):
+    rng, dealt, in_tile_pairs = np.random.default_rng(6), [], embeddings._in_tile_pairs
+    monkeypatch.setattr(embeddings, "_in_tile_pairs", lambda rows: dealt.append(in_tile_pairs(rows)) or dealt[-1])
+    vectors = rng.normal(size=(4000, 64))
+    vectors[:3000] = vectors[0] + vectors[:3000] * 1e-3
+    rows = frame(VECTORS, *((vec_id, vector, 1) for vec_id, vector in enumerate(vectors.tolist())))
+    result = embedding_near_duplicates(rows, CosineSearch(tile_size=100))
+    assert tuples(result.where("n_links > 0"), "n_links", "component_id") == [(2999, 0)] * 3000
+    assert dealt[0].where("clique IS NOT NULL").groupBy("node", "table").count().where("count > 2").isEmpty()
+
+
+def test_a_clique_ends_at_half_the_angle_and_needs_a_centre(frame):
+    half = np.arccos(0.98) / 2
+    turns = [(0, 1e200), (0.999, 1e-200), (-0.999, 1), (1.001, 1), (-1.001, 1)]
+    fan = [(node, 2, 0, [np.cos(t * half) * size, np.sin(t * half) * size]) for node, (t, size) in enumerate(turns)]
+    opposed = [(5, 1, 1, [1.0, 0.0]), (6, 1, 1, [-1.0, 0.0])]
+    crowds = frame("node long, copies long, crowd long, vector array<double>", *fan, *opposed)
+    assert tuples(cliques_around_centres(crowds, 0.98)) == [(0, 0, 4), (1, 0, 4), (2, 0, 4)]
+
+
 def test_estimates_are_unbiased_and_the_bound_screens_out_strangers():
     pair = np.array([[1.0, 0, 0, 0], [0.6, 0.8, 0, 0]])
     rotations = [binary_codes.rotated_units(pair, seed) for seed in range(1000)]
