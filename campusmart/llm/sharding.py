@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from campusmart.llm.columns import id_or_last, let, quotient
 from campusmart.llm.rows import Carried
 from campusmart.operators.ordering import KeyRanges
+from campusmart.sources.scratch import save
 
 _ROUNDS = 6
 
@@ -71,7 +72,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     No column but the id is looked into, so null, empty and long texts are rows like any other. Rows without an id
     are numbered last, and rows that share one by a hash of their values; each repeated row gets a slot of its own.
-    Columns with a result's name are replaced, all others are kept, and no rows give no rows.
+    However many rows share an id, they are spread over the tasks. Columns with a result's name are replaced, all
+    others are kept, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -84,13 +86,17 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
 
 def _number_rows(given: Carried) -> tuple[DataFrame, int]:
     """Number rows within balanced ranges of ids, and add the sizes of the ranges before."""
-    rows = given.rows.withColumn("_id", id_or_last(given["doc_id"]))
+    rows = given.rows.withColumns({"_id": id_or_last(given["doc_id"]), "_row": given.fingerprint()})
     id_ranges = KeyRanges.balanced(rows, ["_id"])
+    if len(set(id_ranges.starts)) < len(id_ranges.starts):
+        # One id fills whole ranges, so these must cut through it. A stored number tells even equal rows apart.
+        saved = save(rows.withColumn("_copy", F.monotonically_increasing_id()), "rows-to-number")
+        rows, id_ranges = saved.rows, KeyRanges.balanced(saved.rows, ["_id", "_row", "_copy"], saved.row_count)
     ranged = id_ranges.assign(rows, "_range")
     sizes = dict(ranged.groupBy("_range").count().collect())
     rows_before = list(accumulate((sizes.get(number, 0) for number in range(len(id_ranges))), initial=0))
 
-    in_range = F.row_number().over(Window.partitionBy("_range").orderBy("_id", given.fingerprint())) - 1
+    in_range = F.row_number().over(Window.partitionBy("_range").orderBy("_id", "_row")) - 1
     number = F.get(F.lit(rows_before).cast("array<long>"), F.col("_range")) + in_range
     return ranged.repartitionById(len(id_ranges), "_range").withColumn("row_number", number), rows_before[-1]
 

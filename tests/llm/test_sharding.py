@@ -38,6 +38,18 @@ def test_shards_are_even_mixed_and_reproducible(spark):
     assert not re.search("Python|Arrow|Pandas|SinglePartition", final_plan(sharded))
 
 
+@pytest.mark.parametrize(("hot_id", "hot_text"), [("NULL", "string(id)"), ("7", "'copy'")])
+def test_half_of_the_rows_under_one_id_are_numbered_in_several_tasks(spark, hot_id, hot_text):
+    columns = f"if(id % 2 = 0, {hot_id}, id) AS doc_id", f"if(id % 2 = 0, {hot_text}, 'other') AS text"
+    docs = spark.range(200_000).selectExpr(*columns)
+    sharded = shuffle_into_shards(docs, 16)
+    placed = sharded.withColumn("task", F.spark_partition_id()).toArrow().sort_by("row_number")
+    assert placed["row_number"].to_pylist() == list(range(200_000))
+    assert (np.diff(placed["doc_id"].fill_null(200_000)) >= 0).all()
+    assert np.bincount(placed["task"]).max() < 50_000
+    assert sharded.exceptAll(shuffle_into_shards(docs.repartition(5), 16)).isEmpty()
+
+
 def test_odd_and_repeated_rows_each_get_a_slot(frame):
     docs = frame(TEXTS, *enumerate(ODD_TEXTS), (1, "x" * 10**6), (7, "twin"), (7, "twin"), (None, "last"))
     sharded = shuffle_into_shards(with_clashing_columns(docs), 4)
