@@ -14,12 +14,13 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campusmart.llm.columns import id_or_last, let, quotient
+from campusmart.llm.columns import id_or_last, quotient
 from campusmart.llm.rows import Carried
 from campusmart.operators.ordering import KeyRanges
 from campusmart.sources.scratch import save
 
 _ROUNDS = 6
+_SHORT_WALK = 2
 
 
 @dataclass(frozen=True)
@@ -52,16 +53,16 @@ class FeistelPermutation:
         return point[0] * width + point[1]
 
     def _walk(self, start: Column, step: Callable[[Column], Column]) -> Column:
-        """No walk meets a spare cell twice, so their number, which is below the root of the size, bounds its length."""
-        spare_cells = F.array_repeat(F.lit(0), self._grid[0] * self._grid[1] - self.size)
+        """Nearly all walks are short. None meets a spare cell twice, so the number of those bounds the others."""
+        spare_cells = self._grid[0] * self._grid[1] - self.size
 
         def onward(cell: Column, _: Column) -> Column:
             return F.when(cell < self.size, cell).otherwise(step(cell))
 
-        def settle(cell: Column) -> Column:
-            return F.when(cell < self.size, cell).otherwise(F.aggregate(spare_cells, cell, onward))
+        def settle(cell: Column, steps: Column) -> Column:
+            return F.when(cell < self.size, cell).otherwise(F.aggregate(F.array_repeat(cell, steps), cell, onward))
 
-        return let(step(start.cast("long")), settle)
+        return F.aggregate(F.lit([_SHORT_WALK, spare_cells]), step(start.cast("long")), settle)
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:

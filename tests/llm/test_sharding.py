@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from campusmart.llm import sharding
 from campusmart.llm.sharding import FeistelPermutation, shuffle_into_shards, write_shards
 from tests.llm.corpus import ODD_TEXTS, TEXTS, final_plan, with_clashing_columns
 from tests.support import tuples
@@ -20,6 +21,13 @@ def test_every_size_is_permuted_and_undone(spark, size):
     assert sorted(places) == list(range(size)) and undone == numbers
 
 
+def test_long_walks_end_where_short_ones_would(spark, monkeypatch):
+    permutation = FeistelPermutation(10_001, seed=3)
+    usual = permutation.forward(F.col("id"))
+    monkeypatch.setattr(sharding, "_SHORT_WALK", 0)
+    assert spark.range(10_001).where(usual != permutation.forward(F.col("id"))).isEmpty()
+
+
 def test_a_trillion_rows_need_no_table(spark):
     permutation = FeistelPermutation(10**12 + 1, seed=3)
     placed = spark.range(0, 10**12, 10**9).withColumn("place", permutation.forward(F.col("id")))
