@@ -5,6 +5,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from itertools import starmap
 from posixpath import dirname
 from urllib.parse import unquote
 
@@ -12,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from campusmart.operators.aggregates import union_all
 from campusmart.operators.ordering import order_report
+from campusmart.session import split_bytes
 from campusmart.sources import files, stored
 
 _DIALECT = {
@@ -27,21 +28,38 @@ _DIALECT = {
 }
 _READING = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
 _INFERRED_TYPES = ("long", "double", "string")
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_RECORD = rf"\A(?:{_FIELD}(?:,{_FIELD})++)?\z"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a file or a folder of files, each by its own header, with an empty field as null.
 
     The schema's columns are found by heading, and others are ignored. A missing heading, or a value that does not fit
-    its type, raises an error. Without a schema all columns are read and numbers are recognised. Values may span
-    lines, so each file is read by one task: deliver a large table as many files.
+    its type, raises an error. Without a schema all columns are read and numbers are recognised. A large file is
+    shared among tasks, unless one of its values spans lines: deliver a large table of that kind as many files.
     """
-    layouts = files_by_headings(spark, path)
-    if schema is not None:
-        return union_all(read_layout(spark, *layout, schema).select(schema.names) for layout in layouts.items())
-    as_text = {headings: StructType([StructField(name, StringType()) for name in headings]) for headings in layouts}
-    parts = (read_layout(spark, headings, paths, as_text[headings]) for headings, paths in layouts.items())
-    return _with_inferred_types(reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts))
+    splittable, scans = _splittable_files(spark, path), defaultdict(list)
+    for headings, paths in files_by_headings(spark, path).items():
+        for file in paths:
+            scans[headings, file in splittable].append(file)
+
+    def scan(headings: Sequence[str], split: bool) -> DataFrame:
+        wanted = schema or StructType([StructField(name, StringType()) for name in headings])
+        rows = read_layout(spark, headings, scans[headings, split], wanted, split)
+        return rows.select(schema.names) if schema else rows
+
+    united = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), starmap(scan, scans))
+    return united if schema else _with_inferred_types(united)
+
+
+def _splittable_files(spark: SparkSession, path: str) -> set[str]:
+    """The files beyond one task's share in which every line is a whole record. Smaller files are not opened."""
+    lines = spark.read.text(path).where(F.col("_metadata.file_size") > split_bytes(spark))
+    line = F.col("value")
+    is_record = (line.contains(",") & ~line.contains('"')) | line.rlike(_WHOLE_RECORD)
+    checked = lines.groupBy("_metadata.file_path").agg(F.bool_and(is_record))
+    return {unquote(file) for file, all_whole in checked.collect() if all_whole}
 
 
 def _with_inferred_types(texts: DataFrame) -> DataFrame:
@@ -66,13 +84,19 @@ def files_by_headings(spark: SparkSession, path: str) -> dict[tuple[str, ...], l
     return layouts
 
 
-def read_layout(spark: SparkSession, headings: Sequence[str], paths: Sequence[str], wanted: StructType) -> DataFrame:
-    """One scan of files that have the same headings. Columns that are not wanted are text, under made-up names."""
+def read_layout(
+    spark: SparkSession, headings: Sequence[str], paths: Sequence[str], wanted: StructType, split: bool = False
+) -> DataFrame:
+    """One scan of files that have the same headings. Columns that are not wanted are text, under made-up names.
+
+    With ``split`` the files are cut at any line, so none of their values may span lines.
+    """
     if missing := [name for name in wanted.names if name not in headings]:
         raise ValueError(f"{paths[0]} lacks the headings {missing}")
     placed = {headings.index(field.name): field for field in wanted}
     fields = [placed.get(place, StructField(f"_unused_{place}", StringType())) for place in range(len(headings))]
-    return spark.read.schema(StructType(fields)).options(**_READING).csv(list(map(files.literal, paths)))
+    reader = spark.read.schema(StructType(fields)).options(**_READING).option("multiLine", not split)
+    return reader.csv(list(map(files.literal, paths)))
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

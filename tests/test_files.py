@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from campusmart.schemas import BOOLEAN, DATE, INT, LONG, SCORE, TEXT, TIMESTAMP, schema
 from campusmart.sources.catalog import read_wage_lines
@@ -38,6 +39,18 @@ def test_csv_round_trip_keeps_any_text(spark, frame, tmp_path):
     assert tuples(read_csv(spark, f"{tmp_path}/out", columns)) == tuples(rows.replace("", None))
 
 
+@pytest.mark.parametrize("breaks", [[], ["\n"], ["\r"]], ids=["one line each", "line feeds", "carriage returns"])
+def test_a_large_csv_file_is_shared_among_tasks_unless_values_span_lines(spark, frame, tmp_path, breaks):
+    columns = schema(a=TEXT, id=LONG, b=TEXT)
+    rows = frame(columns, *odd_rows([*PIECES, *breaks]))
+    write_csv(rows.coalesce(1), f"{tmp_path}/out")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    read = read_csv(session, f"{tmp_path}/out", columns)
+    assert tuples(read) == tuples(rows.replace("", None))
+    assert (read.select(F.spark_partition_id()).distinct().count() > 1) == (not breaks)
+
+
 def test_csv_from_other_tools(spark, tmp_path):
     (tmp_path / "t.csv").write_bytes('\ufeffname,active,since\r\n"Ana, M.Sc.",True,2011-02-10\r\n'.encode())
     rows = read_csv(spark, f"{tmp_path}/t.csv", schema(name=TEXT, active=BOOLEAN, since=DATE))
