@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from campusmart.functions.text import strip
 from campusmart.operators.aggregates import last_per_key
 from campusmart.operators.projections import fill_defaults
+from campusmart.session import fits_broadcast, shuffle_partitions, tasks_for
+
+_ROWS_PER_SAMPLED_KEY = 1000
 
 
 def join_many_to_one(
@@ -92,9 +95,33 @@ def enrich_external(master: DataFrame, external: DataFrame, on: str) -> DataFram
     return denormalize(master.withColumn(on, as_text), external.withColumn(on, as_text), on)
 
 
-def join_transactions(detail: DataFrame, header: DataFrame, on: str) -> DataFrame:
-    """Attach each detail row to its header. Details without a header are left out."""
-    return detail.join(header, on)
+def join_transactions(detail: DataFrame, header: DataFrame, on: str, spread_by: str | None = None) -> DataFrame:
+    """Attach each detail row to its header. Details without a header are left out.
+
+    Where one header may have very many details, name their own id in ``spread_by``. They are then dealt to several
+    tasks by it and the header is repeated for each, whatever the session's adaptive settings are.
+    """
+    hot = _tasks_of_hot_keys(detail.select(on)) if spread_by else {}
+    if not hot:
+        return detail.join(header, on)
+    tasks_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    tasks = F.when(F.col(on).isin(*hot), F.element_at(tasks_by_key, F.col(on))).otherwise(1)
+    dealt = detail.withColumn("_salt", F.pmod(F.hash(spread_by), tasks))
+    repeated = header.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    return dealt.join(repeated, [on, "_salt"]).drop("_salt")
+
+
+def _tasks_of_hot_keys(keys: DataFrame) -> dict[Any, int]:
+    """The keys with rows for more than one task, as estimated from a sample that decides the plan and nothing else.
+
+    At most one key per shuffle partition is fetched, as any rarer one holds less than a task's even share.
+    """
+    spark = keys.sparkSession
+    if fits_broadcast(keys):
+        return {}
+    sampled = keys.dropna().sample(1 / _ROWS_PER_SAMPLED_KEY, seed=0).toDF("key")
+    frequent = sampled.groupBy("key").count().orderBy(F.desc("count")).take(shuffle_partitions(spark))
+    return {key: tasks for key, count in frequent if (tasks := tasks_for(spark, count * _ROWS_PER_SAMPLED_KEY)) > 1}
 
 
 def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from campusmart.operators.joins import new_members
 from campusmart.operators.merges import assign_surrogate_keys, insert_or_ignore
-from campusmart.plans.records import ENTRY_ORDER, final_grades, graded
+from campusmart.plans.records import ENTRY_ORDER, finally_graded
 from campusmart.schemas import INT, LONG, SOURCE_SCHEMAS, schema
 from campusmart.sources.scratch import save
 from campusmart.sources.stored import StoredTable
@@ -63,7 +63,7 @@ class FinalGrades:
 
 
 def _final_by_term(grades: DataFrame, enrollments: DataFrame) -> DataFrame:
-    return graded(final_grades(grades, *_MARKS), enrollments.select("id_krs", "id_ta"))
+    return finally_graded(grades, enrollments.select("id_krs", "id_ta"), *_MARKS)
 
 
 class EnrollmentKeys:

@@ -22,7 +22,7 @@ def approved(enrollments: DataFrame) -> DataFrame:
 
 def graded(grades: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Every grade of a known enrolment, with that enrolment's columns."""
-    return join_transactions(grades, enrollments, "id_krs")
+    return join_transactions(grades, enrollments, "id_krs", spread_by="id_nilai")
 
 
 def final_grades(grades: DataFrame, *marks: str) -> DataFrame:
@@ -30,9 +30,19 @@ def final_grades(grades: DataFrame, *marks: str) -> DataFrame:
     return last_per_key(grades.select("id_krs", *ENTRY_ORDER, *marks), ["id_krs"], ENTRY_ORDER)
 
 
+def finally_graded(grades: DataFrame, enrollments: DataFrame, *marks: str) -> DataFrame:
+    """Each graded enrolment with its final marks. The join has no hot key, and reuses the shuffle before it."""
+    return join_transactions(final_grades(grades, *marks), enrollments, "id_krs")
+
+
+def on_score_scale(grades: DataFrame) -> DataFrame:
+    """The grades whose score is neither missing nor out of range."""
+    return grades.where(is_real_mark(F.col("nilai_angka"), MAX_SCORE))
+
+
 def scores(grades: DataFrame, enrollments: DataFrame) -> DataFrame:
     """The grades of known enrolments whose score is on the scale, repeated ones included."""
-    return graded(grades.where(is_real_mark(F.col("nilai_angka"), MAX_SCORE)), enrollments)
+    return graded(on_score_scale(grades), enrollments)
 
 
 def latest_gpa(grades: DataFrame, enrollments: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from campusmart.operators.aggregates import summarize
 from campusmart.operators.joins import join_many_to_one
 from campusmart.operators.ordering import number_rows
 from campusmart.operators.projections import fill_defaults
-from campusmart.plans.records import ENTRY_ORDER, TERM_ORDER, approved, final_grades, graded, with_credits
+from campusmart.plans.records import ENTRY_ORDER, TERM_ORDER, approved, final_grades, finally_graded, with_credits
 
 
 def _passed() -> Column:
@@ -51,7 +51,7 @@ def term_snapshot(enrollments: DataFrame, grades: DataFrame, courses: DataFrame,
 
 def transcripts(students: DataFrame, enrollments: DataFrame, grades: DataFrame, courses: DataFrame) -> DataFrame:
     """Each student's totals over their best attempt at every course, and the courses still failed."""
-    attempts = graded(final_grades(grades, "bobot_nilai").dropna(subset="bobot_nilai"), approved(enrollments))
+    attempts = finally_graded(grades, approved(enrollments), "bobot_nilai").dropna(subset="bobot_nilai")
     results = summarize(attempts, ["id_mhs", "id_mk"], points=F.max("bobot_nilai"))
     totals = summarize(
         with_credits(results, courses),

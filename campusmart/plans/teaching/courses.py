@@ -7,7 +7,7 @@ from campusmart.functions.academic import PASSING_POINTS
 from campusmart.functions.numbers import exact_share
 from campusmart.operators.aggregates import summarize
 from campusmart.operators.ordering import top_per_group
-from campusmart.plans.records import approved, final_grades, graded
+from campusmart.plans.records import approved, final_grades, finally_graded
 
 # The letters that lecturers give on their own curves, from the best.
 LECTURER_LETTERS = ("A", "AB", "B", "BC", "C", "D", "E")
@@ -16,7 +16,7 @@ LECTURER_LETTERS = ("A", "AB", "B", "BC", "C", "D", "E")
 def hardest(enrollments: DataFrame, grades: DataFrame, courses: DataFrame, places: int, min_graded: int) -> DataFrame:
     """Each programme's courses with the highest failure rate, among those with enough graded enrolments."""
     results = summarize(
-        graded(final_grades(grades, "bobot_nilai"), approved(enrollments)),
+        finally_graded(grades, approved(enrollments), "bobot_nilai"),
         ["id_mk"],
         graded=F.count("bobot_nilai"),
         failed=F.count_if(F.col("bobot_nilai") < PASSING_POINTS),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from campusmart.functions.numbers import in_units
 from campusmart.operators.aggregates import distinct_per_group, summarize
 from campusmart.operators.joins import join_many_to_one
-from campusmart.plans.records import approved, final_grades, scores, with_credits
+from campusmart.plans.records import approved, finally_graded, on_score_scale, with_credits
 from campusmart.sources.scratch import save
 
 _LECTURER_TERM = ["id_dosen", "id_ta"]
@@ -49,7 +49,7 @@ def grading_bias(enrollments: DataFrame, grades: DataFrame) -> DataFrame:
     The colleagues' mean is the course's total less the lecturer's own, so no two enrolments are ever paired.
     """
     offering = ["id_mk", "id_ta"]
-    final_scores = scores(final_grades(grades, "nilai_angka"), approved(enrollments))
+    final_scores = on_score_scale(finally_graded(grades, approved(enrollments), "nilai_angka"))
     classes = summarize(final_scores, [*offering, "id_dosen"], n=F.count("*"), total=F.sum(in_units("nilai_angka", 2)))
     offerings = summarize(classes, offering, all_n=F.sum("n"), all_total=F.sum("total"))
     compared = join_many_to_one(classes, offerings, offering).where(F.col("all_n") > F.col("n"))

@@ -50,7 +50,7 @@ def rows_of_terms(fact: DataFrame, changes: DataFrame, *columns: str) -> tuple[l
 
 def grade_rows(grades: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Each grade of a known enrolment, with cleaned marks, its pass flag and the columns of ``enrollments``."""
-    return join_transactions(cleaned_grades(grades), enrollments, "id_krs").drop("id_krs")
+    return join_transactions(cleaned_grades(grades), enrollments, "id_krs", spread_by="id_nilai_sumber").drop("id_krs")
 
 
 def cleaned_grades(grades: DataFrame) -> DataFrame:

@@ -11,9 +11,11 @@ from campusmart.operators.joins import lookup
 from campusmart.plans.grades.queries import running_gpa
 from campusmart.plans.kpi import queries as kpi
 from campusmart.plans.kpi.indicators import KPIS, gpa_trend
+from campusmart.plans.records import graded
 from campusmart.plans.students import queries as students
 from campusmart.plans.teaching import queries as teaching
 from campusmart.plans.warehouse.extracts import FullExtract
+from campusmart.plans.warehouse.facts import grade_rows
 from campusmart.plans.warehouse.star_export import wide_grades_from_sources
 from campusmart.plans.warehouse.unstored import UnstoredStar
 from campusmart.sources.catalog import Sources
@@ -43,6 +45,20 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(cluster_like):
     assert "skew=true" in final_plan(spreads.agg(F.sum("spread")))
 
 
+def test_a_third_of_the_grades_on_one_enrolment_is_spread_without_adaptive_execution(cluster_like):
+    cluster_like.conf.set("spark.sql.adaptive.enabled", "false")
+    first = 2**40
+    marks = (f"1.0 AS {mark}" for mark in ("nilai_angka", "bobot_nilai", "ip_semester", "ipk_kumulatif"))
+    keys = "id AS id_nilai", f"{first} + if(id % 3 = 0, 0, nullif(id, 1)) AS id_krs"
+    grades = cluster_like.range(900_000).selectExpr(*keys, *marks, "'A' AS nilai_huruf")
+    enrollments = cluster_like.range(899_999).selectExpr(f"{first} + id AS id_krs", "id AS id_mhs")
+    for joined in (grade_rows(grades, enrollments), graded(grades, enrollments)):
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.col("id_mhs") == 0)).collect()
+        _, sizes, hot = zip(*tasks)
+        assert (sum(sizes), sum(hot)) == (899_998, 300_000)
+        assert max(sizes) < 0.15 * sum(sizes)
+
+
 @pytest.mark.parametrize(
     "query",
     [
