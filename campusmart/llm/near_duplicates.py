@@ -6,6 +6,8 @@ settles a bucket of near copies, however large, in linear time. ``contested`` fi
 """
 
 from collections.abc import Iterator
+from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusmart.llm.alignment import is_similar
-from campusmart.llm.arrays import to_binary
+from campusmart.llm.arrays import as_matrix, from_binary, run_starts, to_binary
 from campusmart.llm.classes import CONTENT_KEY, content_key, saved_as_nodes, with_class_ids
 from campusmart.llm.columns import id_or_last
 from campusmart.llm.contested import links_between_classes
@@ -25,12 +27,15 @@ from campusmart.operators.ordering import top_per_group
 from campusmart.session import shuffle_partitions
 from campusmart.sources.scratch import save
 
+_PART_BUCKETS = 1 << 20
+_LISTED_APART = -1
+
 
 def near_duplicate_classes(docs: DataFrame, sketch: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Add ``class_id``, the least ``doc_id`` that near-duplicate links lead to, and ``kept``, true for that document.
 
     Words are compared in lower case, whatever white space is between them. Null, empty and blank texts are all copies
-    of each other, a text shorter than a k-mer matches only the same words, and a long one is aligned whole. Repeated
+    of each other, a text too short for one edit matches only the same words, and a long one is aligned whole. Repeated
     rows get the same result. Rows without an id link like others, and are kept only in a class that has no id at all;
     rows that share one stay apart unless their texts link. Columns with a result's name are replaced, all others are
     kept, and no rows give no rows.
@@ -65,7 +70,7 @@ def _classified_nodes(rows: DataFrame, sketch: OrderMinHash) -> DataFrame:
     """One row per distinct text with its ``least_id`` and ``class_id``."""
     texts = rows.select("_id", *CONTENT_KEY, "text")
     nodes = _sketched_nodes(texts, sketch)
-    members = save(_bucket_members(nodes), "bucket-members").rows
+    members = save(_bucket_members(nodes, sketch.tables), "bucket-members").rows
     words = save(_words_of(nodes.join(members, "node", "left_semi"), texts), "candidate-words").rows
     followers = members.where(F.col("node") != F.col("pivot"))
     classes = save(connected_components(_links_to_pivots(followers, words, sketch)), "pivot-classes").rows
@@ -89,11 +94,44 @@ def _sketched_nodes(texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
     return saved_as_nodes(copies.groups(least_id=F.min("_id"), buckets=F.first("buckets")))
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` of each ``bucket`` that holds several, with the bucket's ``pivot``."""
-    by_bucket = Salted(nodes.select("node", F.explode("buckets").alias("bucket")), ["bucket"], spread_by="node")
-    buckets = by_bucket.groups(pivot=F.min("node"), last=F.max("node"))
-    return by_bucket.join(buckets.where(F.col("pivot") < F.col("last")).drop("last"))
+def _bucket_members(nodes: DataFrame, tables: int) -> DataFrame:
+    """Each ``node`` of each ``bucket`` that holds several, with the bucket's ``pivot``.
+
+    Most buckets hold one node, so they are shuffled packed, and only the others get rows of their own.
+    """
+    pack = partial(_pack_buckets, ceil(nodes.count() * tables / _PART_BUCKETS))
+    packed = nodes.select("node", "buckets").mapInArrow(pack, "part long, buckets binary, nodes binary")
+    shared = packed.groupBy("part").applyInArrow(_in_shared_buckets, "node long, bucket long")
+    by_bucket = Salted(save(shared, "shared-buckets").rows, ["bucket"], spread_by="node")
+    return by_bucket.join(by_bucket.groups(pivot=F.min("node")))
+
+
+def _pack_buckets(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each batch, one row per part of the hash range with its distinct buckets and their nodes.
+
+    Nodes that share a bucket within the batch are listed in a part of the batch's own, so no part gathers a hot bucket.
+    """
+    for batch in batches:
+        matrix = as_matrix(batch["buckets"]).view(np.uint64)
+        order = np.argsort(matrix, axis=None)
+        buckets, nodes = matrix.ravel()[order], batch["node"].to_numpy()[order // matrix.shape[1]]
+        is_first = run_starts(buckets)
+        is_shared = ~(is_first & np.append(is_first[1:], True))
+        columns = {
+            "buckets": np.append(buckets[is_first], buckets[is_shared]),
+            "nodes": np.append(np.where(is_shared, _LISTED_APART, nodes)[is_first], nodes[is_shared]),
+        }
+        numbers, firsts = np.unique((buckets[is_first] >> 32) * parts >> 32, return_index=True)
+        bounds = np.append(firsts, [is_first.sum(), len(columns["nodes"])])
+        cells = {name: to_binary(values, bounds) for name, values in columns.items()}
+        yield pa.record_batch({"part": np.append(numbers.astype(np.int64), -1 - nodes[0]), **cells})
+
+
+def _in_shared_buckets(part: pa.Table) -> pa.Table:
+    buckets, nodes = (from_binary(part[name], np.int64)[0] for name in ("buckets", "nodes"))
+    _, numbers, sizes = np.unique(buckets, return_inverse=True, return_counts=True)
+    is_member = (sizes[numbers] > 1) & (nodes != _LISTED_APART)
+    return pa.table({"node": nodes[is_member], "bucket": buckets[is_member]})
 
 
 def _words_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:

@@ -24,14 +24,17 @@ class OrderMinHash:
 
     Texts are candidates if one of ``tables`` lists of ``minima`` k-mers of ``shingle_words`` words is equal. They are
     near duplicates if one less their word edit distance, as a share of the longer text, reaches ``similarity``. Texts
-    that have the share J of all their k-mers in common, in order, are candidates with ``1 - (1 - J^minima)^tables``:
-    by default 99.9997% at J = 0.8, 96% at 0.6 and 4% at 0.2.
+    that have the share J of all their k-mers in common, in order, are candidates with ``1 - (1 - J^minima)^tables``.
+
+    The defaults are sized for the similarity. An edit spoils at most two word pairs, so at 0.8 J is at least 3/7
+    wherever the edits lie, which gives 99.96%; at 0.85 under one pair in a million is missed. Longer k-mers will not
+    do: changing every fifth word spoils all runs of five.
     """
 
     similarity: float = 0.8
-    shingle_words: int = 5
-    minima: int = 4
-    tables: int = 24
+    shingle_words: int = 2
+    minima: int = 3
+    tables: int = 96
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -40,7 +43,8 @@ class OrderMinHash:
 
     def buckets(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each text, by row, the hash of its list in each table. Text t has ``words[bounds[t]:bounds[t + 1]]``."""
-        kmers, bounds = labelled_kmers(words, bounds, self.shingle_words)
+        # The blanks at the edges leave even a text of five words enough k-mers that an edit does not touch.
+        kmers, bounds = labelled_kmers(words, bounds, self.shingle_words, edges=self.shingle_words - 1)
         places, sizes = np.arange(len(kmers), dtype=np.uint64), np.diff(bounds)
         buckets = np.empty((len(sizes), self.tables), np.uint64)
         for table in range(self.tables):

@@ -1,13 +1,13 @@
 """Near-duplicate classes equal those from aligning every pair of texts in a common bucket."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from campusmart.llm import contested
+from campusmart.llm import contested, near_duplicates
 from campusmart.llm.alignment import within_distance
 from campusmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from campusmart.llm.sketches import OrderMinHash, word_ids
@@ -78,6 +78,37 @@ def test_planted_copies_are_found_and_other_texts_left_alone(frame):
     assert [own for _, own in tuples(result, "doc_id", "class_id")] == [*range(61), *range(61), *range(122, 244)]
 
 
+def test_copies_with_scattered_edits_are_found_down_to_the_threshold(frame):
+    rng, texts = random.Random(4), []
+    # Made up for the test: copies corrupted at random places, or at even steps, which spoils the most k-mers.
+    shapes = [(5, 20), (10, 20), *product([20, 100, 400], [5, 10, 15, 20, 25])]
+    for (length, percent), evenly, kinds in product(shapes, [False, True], [[(0, 1)], [(0, 1), (1, 1), (0, 0)]]):
+        original, step = prose(rng, length), 100 // percent
+        places = range(step // 2, length, step) if evenly else sorted(rng.sample(range(length), length // step))
+        copy = list(original)
+        for at in reversed(places[: length * percent // 100]):
+            kept, added = rng.choice(kinds)
+            copy[at + kept : at + 1] = prose(rng, added)
+        texts.append((original, copy))
+    count = len(texts)
+    wanted = [own if is_similar(*pair) else count + own for own, pair in enumerate(texts)]
+
+    originals, copies = zip(*texts, strict=True)
+    result = near_duplicate_classes(frame(TEXTS, *enumerate(map(" ".join, originals + copies))))
+    assert [own for _, own in tuples(result, "doc_id", "class_id")] == [*range(count), *wanted]
+
+
+def test_buckets_are_matched_within_and_across_batches(frame, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_PART_BUCKETS", 100)
+    rng = random.Random(5)
+    stock = [rng.randrange(-(2**63), 2**63) for _ in range(400)]
+    nodes = [(node, [0, *rng.sample(stock, 3)]) for node in range(200)]
+    holders = {bucket: [node for node, own in nodes if bucket in own] for bucket in (0, *stock)}
+    wanted = sorted((node, bucket, own[0]) for bucket, own in holders.items() if len(own) > 1 for node in own)
+    rows = frame("node long, buckets array<long>", *nodes).repartition(5)
+    assert tuples(near_duplicates._bucket_members(rows, 4), "node", "bucket", "pivot") == wanted
+
+
 def test_odd_texts_and_ids(frame):
     rng = random.Random(3)
     twice, other, alone = sentence(rng, 30), sentence(rng, 30), sentence(rng, 30)
