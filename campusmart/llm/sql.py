@@ -62,7 +62,8 @@ cleaned AS (
            sum(len(line_words)) FILTER (boilerplate)::BIGINT AS lost_words
     FROM (
         SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normalised)
-                      > greatest(5, 0.005 * count(DISTINCT content) OVER (PARTITION BY source)) AS boilerplate
+                      > least(50, greatest(5, 0.005 * count(DISTINCT content) OVER (PARTITION BY source)))
+                      AS boilerplate
         FROM lines
     )
     GROUP BY doc_id

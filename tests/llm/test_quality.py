@@ -50,6 +50,14 @@ def test_lines_above_both_limits_of_their_host_go(frame):
     assert tuples(result, "doc_id", "text", "n_removed_lines", "n_removed_words", "kept") == wanted
 
 
+def test_a_line_above_the_ceiling_goes_however_large_its_host(frame):
+    rng = random.Random(4)
+    footers = ["\nFollow us"] * 51 + ["\nRead on"] * 50 + [""] * 11_000
+    docs = [(doc_id, sentence(rng, 3) + footer, "host") for doc_id, footer in enumerate(footers)]
+    cleaned = apply_quality_rules(frame(HOSTED, *docs)).where("n_removed_lines > 0")
+    assert tuples(cleaned, "doc_id") == list(zip(range(51)))
+
+
 def test_depleted_documents_are_rejected(frame):
     rng = random.Random(2)
     menu = sentence(rng, 70)
