@@ -49,16 +49,20 @@ class Level:
 
 @dataclass(frozen=True)
 class Recipe:
-    """What to mix. The budget is ``tokens`` or, without that, ``corpus_share`` times all tokens of the input."""
+    """What to mix. The budget is ``tokens`` or, without that, ``corpus_share`` times all tokens of the input.
+
+    With neither, it is the largest budget at which the top level's weights still hold: the node with the least supply
+    for its weight is used up, and the others give in proportion. Further down, siblings cover shortages as always.
+    """
 
     levels: Sequence[Level]
     tokens: int | None = None
-    corpus_share: float = 1.0
+    corpus_share: float | None = 1.0
     max_epochs: int = 1
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not self.levels or self.max_epochs < 1 or self.corpus_share < 0 or (self.tokens or 0) < 0:
+        if not self.levels or self.max_epochs < 1 or (self.corpus_share or 0) < 0 or (self.tokens or 0) < 0:
             raise ValueError("A recipe needs a level, an epoch and a budget that is not negative")
 
     @property
@@ -112,11 +116,16 @@ def _in_tree(given: Carried, recipe: Recipe) -> DataFrame:
 
 def _with_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     """Add each leaf's ``budget``, and leave out those with a weight of 0 on their path."""
-    leaves, path = save(leaves, "leaves").rows, recipe.path
-    wanted = F.sum("available") * recipe.corpus_share if recipe.tokens is None else F.lit(recipe.tokens)
-    whole_budget = leaves.agg(F.round(wanted).cast("long")).scalar()
+    all_leaves, path = save(leaves, "leaves").rows, recipe.path
     weights = [level.weight_of(path[: depth + 1]) for depth, level in enumerate(recipe.levels)]
-    leaves = leaves.where(F.array_min(F.array(*weights)) > 0)
+    leaves = all_leaves.where(F.array_min(F.array(*weights)) > 0)
+    if recipe.tokens is None and recipe.corpus_share is None:
+        supply = summarize(leaves, path[:1], capacity=F.sum("available") * recipe.max_epochs)
+        wanted = F.min(F.col("capacity") / weights[0]) * F.sum(weights[0])
+    else:
+        supply = all_leaves
+        wanted = F.sum("available") * recipe.corpus_share if recipe.tokens is None else F.lit(recipe.tokens)
+    whole_budget = supply.agg(F.round(wanted).cast("long")).scalar()
 
     parents = None
     for depth, weight in enumerate(weights):

@@ -20,8 +20,8 @@ from campusmart.sources.scratch import save
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
-# What has just been deduplicated is not repeated again, so the weights are approached by leaving some of it out.
-SINGLE_PASS_MIXTURE = replace(MIXTURE, corpus_share=0.75, max_epochs=1)
+# What has just been deduplicated is not repeated again, so the mixture is as large as the domain weights allow.
+SINGLE_PASS_MIXTURE = replace(MIXTURE, corpus_share=None, max_epochs=1)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,12 +37,20 @@ def test_each_stage_removes_what_it_is_there_for(spark, frame, token_ids, tmp_pa
     assert distinct == bodies | {QUOTING: without_lines[QUOTING]}
 
     tokens = {doc_id: len(token_ids(text)) for doc_id, text in distinct.items()}
-    assert mixed.items() <= distinct.items()
-    assert 0 <= sum(map(tokens.get, mixed)) - 0.75 * sum(tokens.values()) < max(tokens.values())
+    assert mixed == distinct
     packed = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length")
     assert dict(tuples(packed)) == {doc_id: tokens[doc_id] + 1 for doc_id in mixed}
 
 
+@pytest.mark.parametrize("supply", [(8, 5, 4, 3), (30, 5, 9, 3)], ids=["weights met", "two domains in surplus"])
+def test_mixing_leaves_out_only_what_the_weights_call_for(spark, frame, supply):
+    text, sources = sentence(random.Random(2), 30), ("site", "src1", "src5", "src8")
+    hosts = [source for source, count in zip(sources, supply, strict=True) for _ in range(count)]
+    docs = frame(DOCUMENTS, *((doc_id, text, "en", source, len(text)) for doc_id, source in enumerate(hosts)))
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+    assert tuples(mixed.groupBy("source").count()) == list(zip(sources, (8, 5, 4, 3), strict=True))
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [
