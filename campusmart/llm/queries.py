@@ -93,7 +93,10 @@ def mixture_of(counted: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without the runs of lines that an earlier place has too, and which runs those were."""
+    """Each document's text without the chunks of lines that an earlier place has too, and which chunks those were.
+
+    Only whole equal chunks go. Single lines stay, and so do most short repeated runs and the edges of longer ones.
+    """
     cut = remove_repeated_chunks(read_table(spark, folder, "documents"))
     return cut.select("doc_id", "text", "n_removed_lines", "removed_chunks")
 
