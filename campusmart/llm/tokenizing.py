@@ -1,26 +1,29 @@
 """Token ids and counts from a ``tokenizers`` file, for whole batches of texts."""
 
 import os
+from array import array
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
-from campusmart.llm.arrays import bounds_of, ranges
+from campusmart.llm.arrays import bounds_of, from_binary, to_binary
 from campusmart.llm.rows import Carried, share_library_path
-from campusmart.llm.words import Words, slices
+from campusmart.llm.words import slices, spaced_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# A worker remembers words in a table of fixed size: 64 MB of slots and 48 MB of ids.
-CACHE_SLOTS = 1 << 22
-CACHE_IDS = 12 << 20
+# A worker remembers words in bounded space: 32 MB of slots, 40 MB of ids, and about as much for their spellings.
+CACHE_SLOTS = 1 << 23
+CACHE_IDS = 10 << 20
 
-_PROBE_TEXT = " It's  1,024\tkm\r\nfrom the\x0bsea .\x0cÉtés\n\nof the "
+_PROBE_TEXT = " It's  1,024\tkm\r\nfrom the\x0bsea .\x0cÉtés.\n\nof the "
 
 
 def tokenizer_file(name: str = DEFAULT_TOKENIZER, folder: str | None = None) -> str:
@@ -28,64 +31,84 @@ def tokenizer_file(name: str = DEFAULT_TOKENIZER, folder: str | None = None) ->
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Cells:
+    """A growing list of binary values, far smaller than as Python objects. Number 0 is the empty value."""
+
+    def __init__(self) -> None:
+        self._bytes, self._offsets = bytearray(), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def size(self) -> int:
+        return len(self._bytes)
+
+    def extend(self, cells: pa.Array) -> None:
+        values, bounds = from_binary(cells, np.uint8)
+        self._offsets.extend((bounds[1:] + self.size).tolist())
+        self._bytes.extend(values.data)
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._bytes)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(numbers)
+
+
 class Encoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``; a null text has none.
 
-    A tokenizer that splits at white space and drops it encodes each word on its own. Most words of a corpus have been
-    seen before, so for such a tokenizer their ids are looked up by hash and only new words are encoded.
+    Most tokenizers never join a word to the white space after it, so each word can be encoded on its own with the
+    white space before it. Most words of a corpus have been seen before, and only new ones are then encoded. A hash
+    merely says where to look: remembered ids are used only if the remembered word has the same bytes.
     """
 
     def __init__(self, path: str, slots: int = CACHE_SLOTS, pool_size: int = CACHE_IDS) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._hashes = np.zeros(slots, np.uint64)
-        self._entries = np.zeros(slots, np.int64)
-        self._pool, self._pool_size, self._used = np.empty(pool_size, np.uint32), pool_size, 0
-        self._by_word = np.array_equal(self._encode_whole([_PROBE_TEXT])[0], self._encode_whole(_PROBE_TEXT.split())[0])
+        self._slot_count, self._most_bytes = slots, 4 * pool_size
+        self._forget()
+        probe = pa.array([_PROBE_TEXT])
+        self._by_word = np.array_equal(self._encode_whole(probe)[0], self._encode_whole(spaced_words(probe)[0])[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
         if not self._by_word:
-            return self._encode_whole(texts.fill_null("").to_pylist())
-        words = Words(texts)
-        firsts, counts = self._look_up(words)
-        return self._pool[ranges(firsts, counts)], bounds_of(counts)[words.bounds]
+            return self._encode_whole(texts)
+        words, text_bounds = spaced_words(texts)
+        coded = words.dictionary_encode()
+        ids, word_bounds = from_binary(self._look_up(coded.dictionary).take(coded.indices), np.uint32)
+        return ids, word_bounds[text_bounds]
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
-        if not self._by_word:
-            return np.diff(self.encode(texts)[1])
-        words = Words(texts)
-        return np.diff(bounds_of(self._look_up(words)[1])[words.bounds])
+        return np.diff(self.encode(texts)[1])
 
-    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        decoded = [text.decode(errors="replace") for text in _as_bytes(texts)]
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(np.fromiter(map(len, ids), np.int64))
 
-    def _look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Where each word's ids start in the pool, and how many they are. An entry holds both, 32 bits each."""
-        if self._used > 0.9 * self._pool_size:
-            self._hashes.fill(0)
-            self._used = 0
-        hashes = words.hashes()
-        slots = (hashes % len(self._hashes)).view(np.int64)
-        entries = self._entries[slots]
-        missed = np.flatnonzero(self._hashes[slots] != hashes)
-        _, firsts, same_as = np.unique(hashes[missed], return_index=True, return_inverse=True)
-        new = missed[firsts]
-        entries[missed] = self._add_to_pool(words.spelled(new))[same_as]
-        stored = new[np.unique(slots[new], return_index=True)[1]]
-        self._hashes[slots[stored]], self._entries[slots[stored]] = hashes[stored], entries[stored]
-        return entries >> 32, entries & 0xFFFFFFFF
-
-    def _add_to_pool(self, words: list[bytes]) -> np.ndarray:
-        ids, bounds = self._encode_whole([word.decode(errors="replace") for word in words])
-        first, self._used = self._used, self._used + len(ids)
-        if self._used > len(self._pool):
-            self._pool = np.resize(self._pool, self._used)
-        self._pool[first : self._used] = ids
-        return (first + bounds[:-1]) << 32 | np.diff(bounds)
+    def _forget(self) -> None:
+        self._slots, self._spellings, self._ids = np.zeros(self._slot_count, np.int32), _Cells(), _Cells()
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some different words, as one binary cell."""
+        if max(self._spellings.size, self._ids.size) > self._most_bytes:
+            self._forget()
+        slots = np.fromiter(map(xxh3_64_intdigest, _as_bytes(words)), np.uint64) % self._slot_count
+        entries = self._slots[slots]
+        missed = pc.indices_nonzero(pc.not_equal(self._spellings.take(entries), words)).to_numpy()
+        new_words = words.take(missed)
+        new_ids, first_entry = to_binary(*self._encode_whole(new_words)), len(self._spellings)
+        self._spellings.extend(new_words)
+        self._ids.extend(new_ids)
+        self._slots[slots[missed]] = entries[missed] = np.arange(first_entry, first_entry + len(missed))
+        return self._ids.take(entries)
+
+
+def _as_bytes(texts: pa.Array) -> np.ndarray:
+    return texts.cast(pa.binary()).fill_null(b"").to_numpy(zero_copy_only=False)
 
 
 @lru_cache(maxsize=1)
@@ -97,7 +120,10 @@ def encoder_for(path: str) -> Encoder:
 
 
 def with_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Add, or replace, ``n_tokens``: the number of ids of ``text``, 0 if it is null."""
+    """Add, or replace, ``n_tokens``: the number of ids of ``text``, 0 if it is null or empty.
+
+    A long text is counted whole, and each repeated row on its own. Other columns are kept; no rows give no rows.
+    """
 
     @F.arrow_udf("long")
     def count_tokens(texts: pa.Array) -> pa.Array:

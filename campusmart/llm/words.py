@@ -18,6 +18,18 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
 
 
+def _space_endings() -> np.ndarray:
+    """For each two bytes, whether they can end a character that some version of Unicode counts as white space."""
+    endings = np.zeros((256, 256), bool)
+    for space in [*filter(str.isspace, map(chr, range(0x3001))), "\N{MONGOLIAN VOWEL SEPARATOR}"]:
+        *leading, last = space.encode()
+        endings[leading[-1] if leading else slice(None), last] = True
+    return endings
+
+
+_ENDS_SPACE = _space_endings()
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts that take about ``SLICE_BYTES`` together, or more if their last text is long."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -25,14 +37,27 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(first, stop) for first, stop in pairwise([*firsts.tolist(), len(texts)]))
 
 
+def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut after each word, never within a run of white space, and each text's bounds among the parts."""
+    data, text_bounds = from_binary(texts.cast(pa.binary()).fill_null(b""), np.uint8)
+    spaces = np.flatnonzero(_is_space(data[1:])) + 1
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces[~_ENDS_SPACE[data[spaces - 2], data[spaces - 1]]]] = is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return to_binary(data, cuts), np.searchsorted(cuts, text_bounds)
+
+
+def _is_space(data: np.ndarray) -> np.ndarray:
+    return (data == 32) | (data - 9 < 5)
+
+
 class Words:
     """All words of some texts, numbered through. Text t has the words ``bounds[t]:bounds[t + 1]``; null has none."""
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray) -> None:
         padded = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", _PADDING)
         self._bytes, self._text_bounds = from_binary(padded, np.uint8)
-        is_space = (self._bytes == 32) | (self._bytes - 9 < 5)
-        edges = np.flatnonzero(np.diff(is_space, prepend=True))
+        edges = np.flatnonzero(np.diff(_is_space(self._bytes), prepend=True))
         self._starts, self._stops = edges[0::2].copy(), edges[1::2].copy()
         self.bounds = np.searchsorted(self._starts, self._text_bounds)
         self.counts = np.diff(self.bounds)

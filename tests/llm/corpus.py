@@ -13,6 +13,9 @@ TEXTS = "doc_id long, text string"
 # Made up for the tests: nothing, white space only, and spaces and letters beyond ASCII.
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n", "one", "a\xa0b　c d \x1c\x85 \U0001f600 ΟΔΟΣ é \x00 İ"]
 
+# Made up for the tests: two words to which ``Words.hashes`` gives the same hash.
+COLLIDING_WORDS = ("internationalise", "bwocxixrncDFFeck")
+
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = (
     "_id _row _text _host _salt _salts _carried_0 _carried_1 _size _draw _range _removed _tokens _level_0 _content_a "

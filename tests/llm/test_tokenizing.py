@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from campusmart.llm.token_trees import apply_edits, build_token_trees
 from campusmart.llm.tokenizing import Encoder, tokenizer_file, with_token_counts
-from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, sentence, with_clashing_columns
+from tests.llm.corpus import COLLIDING_WORDS, ODD_TEXTS, TEXTS, prose, sentence, with_clashing_columns
 from tests.support import tuples
 
 EDITS = "doc_id long, start long, length long, replacement string"
@@ -36,6 +36,15 @@ def edited(text: str | None, edits: list[tuple]) -> str | None:
     return "".join(parts) + (text or "")[done:] if edits else text
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+@pytest.mark.parametrize("slots", [1, 8, 1 << 20], ids=["no hash bits", "three hash bits", "many hash bits"])
+def test_words_that_share_a_hash_keep_their_own_ids(name, slots):
+    rng, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_file(name))
+    encoder = Encoder(tokenizer_file(name), slots)
+    for text in (*COLLIDING_WORDS, " ".join(COLLIDING_WORDS), *(jumble(rng, 100) for _ in range(20))):
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("name", TOKENIZERS)
 def test_ids_stay_right_while_a_small_cache_overflows(name):
     rng, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_file(name))
