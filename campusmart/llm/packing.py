@@ -26,8 +26,10 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _PLACES = pa.schema(dict.fromkeys(("_size", "_first_rank", "_stop_rank", "_first_sequence", "_copies"), pa.int64()))
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer: str, sequence_length: int, end_id: int) -> DataFrame:
-    """Tokenise each ``text``, append ``end_id``, and cut the ids into full sequences and one rest.
+def cut_into_pieces(
+    docs: DataFrame, tokenizer: str, sequence_length: int, end_id: int, rest_first: bool = False
+) -> DataFrame:
+    """Tokenise each ``text``, append ``end_id``, and cut the ids into full sequences and one rest, last or first.
 
     Returns per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``, and its
     ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text gives one piece that holds just ``end_id``.
@@ -35,16 +37,21 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, sequence_length: int, end_i
     """
     given = Carried(docs)
     texts = given.rows.select(given["doc_id"].cast("long").alias("doc_id"), given["text"].cast("string").alias("text"))
-    return map_texts(texts, partial(_cut_batch, tokenizer, sequence_length, end_id), _PIECES)
+    return map_texts(texts, partial(_cut_batch, tokenizer, sequence_length, end_id, rest_first), _PIECES)
 
 
-def _cut_batch(tokenizer: str, sequence_length: int, end_id: int, docs: pa.RecordBatch) -> pa.RecordBatch:
+def _cut_batch(
+    tokenizer: str, sequence_length: int, end_id: int, rest_first: bool, docs: pa.RecordBatch
+) -> pa.RecordBatch:
     ids, bounds = encoder_for(tokenizer).encode(docs["text"])
     doc_tokens = np.diff(bounds) + 1
     pieces = -(-doc_tokens // sequence_length)
     owners = np.repeat(np.arange(len(docs)), pieces)
-    starts = ranges(np.zeros_like(pieces), pieces) * sequence_length
-    lengths = np.minimum(doc_tokens[owners] - starts, sequence_length)
+    cuts = ranges(np.zeros_like(pieces), pieces) * sequence_length
+    if rest_first:
+        cuts -= -doc_tokens[owners] % sequence_length
+    starts = np.maximum(cuts, 0)
+    lengths = np.minimum(cuts + sequence_length, doc_tokens[owners]) - starts
     return pa.record_batch(
         {
             "doc_id": docs["doc_id"].take(owners),
