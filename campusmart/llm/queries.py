@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusmart.functions.text import map_labels
+from campusmart.llm.best_fit import Capacity, pack_best_fit
+from campusmart.llm.centroids import KMeans, cluster_vectors
 from campusmart.llm.embeddings import CosineSearch, embedding_near_duplicates
 from campusmart.llm.line_chunks import remove_repeated_chunks
 from campusmart.llm.mixing import Level, Recipe, mix_sources
 from campusmart.llm.near_duplicates import near_duplicate_classes
 from campusmart.llm.packing import cut_into_pieces, place_pieces
 from campusmart.llm.quality import TEXT_FIGURES, apply_quality_rules
+from campusmart.llm.search import rank_documents
 from campusmart.llm.sharding import shuffle_into_shards
 from campusmart.llm.substrings import remove_repeated_passages
 from campusmart.llm.tokenizing import tokenizer_file, with_token_counts
@@ -20,6 +23,7 @@ from campusmart.sources.scratch import save, scratch_folder
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 1
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 16
 SEED = 42
 
@@ -131,3 +135,31 @@ def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def order_minhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates, named by its least id, and whether it is the one to keep."""
     return near_duplicate_classes(read_table(spark, folder, "documents")).select("doc_id", "class_id", "kept")
+
+
+def centroid_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's place among 8 clusters after 10 rounds of k-means, with inertias and a digest of its centroid."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    found = cluster_vectors(vectors, KMeans(clusters=8, dimensions=64, rounds=10, seed=3))
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        found.clusters.agg(F.sum("inertia")).scalar().alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    described = found.assigned.join(F.broadcast(clusters), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by BM25 in whole numbers."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=50)
+
+
+def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies among the training sequences if only overlong ones are cut, with a checksum of ids."""
+    docs, tokenizer = read_table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER)
+    pieces = cut_into_pieces(docs, tokenizer, SEQUENCE_LENGTH, end_id=0, rest_first=True)
+    number = F.ceil(F.col("start") / SEQUENCE_LENGTH).cast("int")
+    listed = pieces.select("doc_id", number.alias("piece"), "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack_best_fit(listed, Capacity(tokens=SEQUENCE_LENGTH, documents=256, attention=SEQUENCE_LENGTH**2))

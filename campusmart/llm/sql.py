@@ -97,3 +97,63 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links, min(t
        vec_id = min(target) AS kept
 FROM reached GROUP BY vec_id
 """
+
+
+def _nearest(centroids: str) -> str:
+    return f"""(
+        SELECT vec_id, point, cluster,
+               list_sum([(p[1] - p[2]) * (p[1] - p[2]) FOR p IN list_zip(point, centre)]) AS distance
+        FROM points, {centroids} QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+    )"""
+
+
+def _moved(centroids: str) -> str:
+    return f"""(
+        SELECT cluster, coalesce(mean, centre) AS centre FROM {centroids} LEFT JOIN (
+            SELECT cluster, list(((total - (total % n + n) % n) // n)::BIGINT ORDER BY place) AS mean FROM (
+                SELECT cluster, place, sum(x) AS total, count(*) AS n
+                FROM (SELECT cluster, unnest(point) AS x, unnest(range(64)) AS place FROM {_nearest(centroids)})
+                GROUP BY ALL
+            ) GROUP BY cluster
+        ) USING (cluster)
+    )"""
+
+
+CENTROID_CLUSTERING = f"""
+WITH points AS MATERIALIZED (
+    SELECT vec_id, [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding] AS point FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+),
+after_0 AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY sha256('3:' || vec_id)) - 1 AS cluster, point AS centre
+    FROM points QUALIFY cluster < 8
+),
+{", ".join(f"after_{done + 1} AS MATERIALIZED {_moved(f'after_{done}')}" for done in range(10))}
+SELECT vec_id, cluster::INT AS cluster, distance::BIGINT AS distance,
+       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centre, ',')) AS centroid_sha256
+FROM {_nearest("after_10")} JOIN after_10 USING (cluster)
+"""
+
+_TERMS = r"""regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+)"""
+
+RANKED_SEARCH = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS length,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents) GROUP BY doc_id, term
+),
+corpus AS (SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings),
+scores AS (
+    SELECT item_id, doc_id,
+           sum(floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * length * n_documents // n_terms))))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, unnest({_TERMS}) AS term FROM benchmark) JOIN postings USING (term), corpus
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""

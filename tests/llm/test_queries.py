@@ -6,8 +6,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from campusmart.llm import queries, sql
+from campusmart.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, sentence
 from tests.support import assert_matches_sql, tuples
 
@@ -17,6 +19,7 @@ def odd_dir(frame, tmp_path) -> str:
     texts = [*ODD_TEXTS, *[sentence(random.Random(0), 300)] * 3]
     vectors = [None, [0.0, 0.0], [1.0, None], [1.0, 0.0], [1.0, 0.0], [1.0, 0.19], [1.0, 0.39], [0.0, 1.0]]
     tables = {
+        "benchmark": frame("item_id long, text string", *enumerate(texts)),
         "documents": frame(DOCUMENTS, *((number, text, None, None, None) for number, text in enumerate(texts))),
         "pages": frame("page_id long, html string, url string", *((*page, None) for page in enumerate(texts))),
         "embeddings": frame("vec_id long, embedding array<float>, label int", *((*v, 1) for v in enumerate(vectors))),
@@ -26,7 +29,7 @@ def odd_dir(frame, tmp_path) -> str:
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("name", ["substring_dedup", "warc_round_trip", "quality_rules", "embedding_near_dedup"])
+@pytest.mark.parametrize("name", [name.lower() for name in vars(sql) if name.isupper() and not name.startswith("_")])
 def test_query_matches_sql(spark, sample_dir, odd_dir, name):
     for folder in (sample_dir, odd_dir):
         assert_matches_sql(getattr(queries, name)(spark, folder), getattr(sql, name.upper()), folder)
@@ -47,6 +50,23 @@ def test_the_packing_manifest_covers_every_id_with_little_padding(spark, sample_
     assert max(filled.values()) == 2048 and len(filled) * 2048 < 1.005 * sum(filled.values())
 
 
+def test_best_fit_packing_cuts_only_overlong_documents_and_wastes_no_sequence(spark, sample_dir, odd_dir):
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER))
+    for folder in (sample_dir, odd_dir):
+        wanted, filled = [], defaultdict(int)
+        for doc_id, text in tuples(queries.read_table(spark, folder, "documents"), "doc_id", "text"):
+            ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+            starts = [0, *range(len(ids) % 2048 or 2048, len(ids), 2048)]
+            cut = enumerate(np.split(ids, starts[1:]))
+            wanted += [(doc_id, piece, starts[piece], len(own), zlib.crc32(own)) for piece, own in cut]
+        pieces = tuples(queries.best_fit_packing(spark, folder))
+        assert [piece[:5] for piece in pieces] == wanted
+        for *_, length, _, sequence_id, offset in sorted(pieces, key=lambda piece: piece[-1]):
+            assert offset == filled[sequence_id]
+            filled[sequence_id] += length
+        assert max(filled.values()) <= 2048 and len(filled) < sum(filled.values()) / 2048 + 2
+
+
 def test_the_shard_manifest_has_sizes_and_checksums(spark, odd_dir):
     docs = tuples(queries.read_table(spark, odd_dir, "documents"), "doc_id", "text")
     contents = [(doc_id, (text or "").encode()) for doc_id, text in docs]
