@@ -52,6 +52,12 @@ def among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return pc.is_in(pa.array(values), pa.array(wanted)).to_numpy(zero_copy_only=False)
 
 
+def seen_before(cells: pa.Array) -> np.ndarray:
+    """Whether each cell equals an earlier one."""
+    numbers = cells.dictionary_encode().indices.to_numpy()
+    return ~run_starts(np.maximum.accumulate(numbers))
+
+
 def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each number below ``count``, the least one that the links between ``a[i]`` and ``b[i]`` lead to."""
     roots = np.arange(count)

@@ -4,13 +4,15 @@ Every text is indexed by its non-overlapping blocks of half a window, so any win
 that window is then found by probing the index with the run of words at every position:
 
 1. *Index and probe.* Blocks and probes meet in buckets. A block that is probed from a second place is a hit.
-2. *Extend.* Each hit is extended to the left and right into the windows around it. A passage with n copies has n²
-   pairs of hits, so the extensions are not compared in pairs: equal ones meet under a fingerprint of 96 bits plus
-   those of their bucket, and all but the earliest are repeats.
+2. *Extend.* The words on both sides of each hit are sent to its bucket. Equal windows choose the same hit, so they meet
+   there, and are compared word for word: all but the earliest are repeats. That is linear in the number of copies.
 3. *Cut.* Repeated windows that overlap or touch are chained into maximal repeats, which are cut out.
 
-The texts are shuffled once, into shards of a few megabytes, which all three steps read. A shard sends each bucket one
-packed row in which no hash stands more than twice, so a passage in a third of all texts makes no bucket large.
+Hashes only decide where words meet. A collision costs a comparison and never changes the result.
+
+The texts are shuffled once, into shards of a few megabytes, which all three steps read. A shard settles its own repeats
+before it sends anything, and the windows around a very common hit are spread over all buckets, so a passage in a third
+of all texts makes no bucket large.
 """
 
 from collections.abc import Callable
@@ -20,24 +22,33 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusmart.llm.arrays import among, bounds_of, from_binary, rolling_hashes, run_starts, to_binary
+from campusmart.llm.arrays import bounds_of, ranges, rolling_hashes, run_starts, seen_before
+from campusmart.llm.routing import FAN_OUT, PARCELS, Router
 from campusmart.llm.rows import Carried, share_library_path
 from campusmart.llm.words import Words
 from campusmart.session import shuffle_partitions
 
+# About what a document takes beside its text, and what the words around one hit take.
 _ROW_BYTES = 64
+_PASSAGE_BYTES = 256
+
+# These stand where an anchor would, and sort after every real one.
+_COMMON, _NO_HIT = np.uint64(2**64 - 2), np.uint64(2**64 - 1)
 
-_PROBES = "bucket int, shard int, blocks binary, probes binary"
-_HITS = "shard int, bucket int, hits binary"
-_WINDOWS = "bucket int, shard int, prints binary, checks binary, doc_ids binary, positions binary, settled binary"
-_REPEATS = "shard int, positions binary, settled binary"
+_NODE = pa.int32()
+_PROBES = pa.schema({"to": _NODE, "shard": _NODE, "key": pa.uint32(), "times": pa.uint8(), "is_block": pa.bool_()})
+_HITS = pa.schema({"to": _NODE, "bucket": _NODE, "key": pa.uint32(), "is_common": pa.bool_()})
+_REPEATS = pa.schema({"to": _NODE, "position": pa.int32(), "windows": pa.int32()})
+_PASSAGES = pa.schema([*_REPEATS, ("shard", _NODE), ("doc_id", pa.int64()), ("words", pa.binary())])
 _RESULT = "doc_id long, text string, n_words long, n_removed long, spans array<struct<start: long, length: long>>"
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 20, shard_bytes: int = 6 << 20) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int = 20, shard_bytes: int = 6 << 20, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Cut out each word in a window of ``min_words`` words that also starts earlier, by ``doc_id`` and then by place.
 
     Returns one row per input row: ``doc_id``, the remaining ``text``, ``n_words`` before the cut, ``n_removed``, and
@@ -54,29 +65,33 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, shard_bytes:
     texts = given.rows.select(given["doc_id"].cast("long").alias("doc_id"), given["text"].cast("string").alias("text"))
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 1
     tasks = min(shuffle_partitions(spark), ceil(8 * size / shard_bytes))
-    search = _Search(min_words, shards=tasks * ceil(size / shard_bytes / tasks))
-
-    def by(rows: DataFrame, key: str) -> GroupedData:
-        return rows.repartitionById(tasks, key).groupBy(key)
+    shards = tasks * ceil(size / shard_bytes / tasks)
+    routers = (Router(columns, shards, tasks, fan_out) for columns in (_PROBES, _HITS, _PASSAGES, _REPEATS))
+    search = _Search(min_words, shard_bytes // _PASSAGE_BYTES, *routers)
 
     home = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
-    sharded = texts.withColumn("shard", F.pmod(home, F.lit(search.shards)).cast("int"))
+    sharded = texts.withColumn("node", F.pmod(home, F.lit(shards)).cast("int"))
 
-    def with_shards(answers: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        return by(sharded, "shard").cogroup(by(answers, "shard")).applyInArrow(lambda own, got: step(own, got), schema)
+    def at_shards(router: Router, parcels: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
+        together = router.by_node(sharded).cogroup(router.deliver(parcels))
+        return together.applyInArrow(lambda own, got: step(_Shard(own), router.receive(got)), schema)
 
-    probes = by(sharded, "shard").applyInArrow(lambda shard: search.index_and_probe(shard), _PROBES)
-    hits = by(probes, "bucket").applyInArrow(_find_hits, _HITS)
-    windows = with_shards(hits, search.extend_hits, _WINDOWS)
-    repeats = by(windows, "bucket").applyInArrow(_find_repeats, _REPEATS)
-    return with_shards(repeats, search.cut_repeats, _RESULT)
+    def at_buckets(router: Router, parcels: DataFrame, step: Callable[..., pa.Table]) -> DataFrame:
+        arrived = router.deliver(parcels)
+        return arrived.applyInArrow(lambda got: step(got["node"][0].as_py(), router.receive(got)), PARCELS)
+
+    probes = search.probes.by_node(sharded).applyInArrow(lambda own: search.index_and_probe(_Shard(own)), PARCELS)
+    hits = at_buckets(search.probes, probes, search.find_hits)
+    passages = at_shards(search.hits, hits, search.extend_hits, PARCELS)
+    repeats = at_buckets(search.passages, passages, search.find_repeats)
+    return at_shards(search.repeats, repeats, search.cut_repeats, _RESULT)
 
 
 class _Shard:
     """The documents of a shard in corpus order, so that a word has the same position in every step."""
 
     def __init__(self, docs: pa.Table) -> None:
-        self.number = docs["shard"][0].as_py()
+        self.number = docs["node"][0].as_py()
         self.docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.words = Words(self.docs["text"])
 
@@ -88,10 +103,17 @@ class _Shard:
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps that run on a shard. There are as many buckets as shards."""
+    """The steps that run on a shard or a bucket, and the routers between them. There are as many buckets as shards.
+
+    A hit is common from ``common_times`` occurrences on, when the words around them would fill a bucket by themselves.
+    """
 
     window: int
-    shards: int
+    common_times: int
+    probes: Router
+    hits: Router
+    passages: Router
+    repeats: Router
 
     @property
     def block(self) -> int:
@@ -99,56 +121,85 @@ class _Search:
 
     def _addresses(self, hashes: np.ndarray) -> np.ndarray:
         """The hashes with a bucket number in place of their upper half."""
-        return ((hashes >> 32) * self.shards & 0xFFFFFFFF00000000) | (hashes & 0xFFFFFFFF)
+        return ((hashes >> 32) * self.probes.nodes & 0xFFFFFFFF00000000) | (hashes & 0xFFFFFFFF)
 
-    def index_and_probe(self, docs: pa.Table) -> pa.Table:
-        shard = _Shard(docs)
+    def index_and_probe(self, shard: _Shard) -> pa.Table:
         anchors = self._addresses(rolling_hashes(shard.words.hashes(), self.block))
-        whole = shard.starts_window(self.block)
-        blocks = _at_most(1, np.sort(anchors[whole & (shard.words.places() % self.block == 0)]))
-        probes = _at_most(2, np.sort(anchors[whole]))
-        buckets = _at_most(1, probes >> 32)
-        cells = {
-            name: to_binary(values.astype(np.uint32), _bucket_bounds(values >> 32, buckets))
-            for name, values in (("blocks", blocks), ("probes", probes))
-        }
-        return _addressed(buckets, shard, cells)
-
-    def extend_hits(self, docs: pa.Table, hits: pa.Table) -> pa.Table:
-        shard = _Shard(docs)
-        hashes = shard.words.hashes()
-        positions = self._windows_around(shard, hashes, hits)
-        prints = rolling_hashes(hashes, self.window, seed=1)[positions]
-        checks = self._addresses(rolling_hashes(hashes, self.window, seed=2)[positions])
-
-        order = np.lexsort((prints, checks))
-        is_first = run_starts(prints[order], checks[order])
-        settled, sent = np.sort(positions[order[~is_first]]), np.sort(order[is_first])
-        sent = sent[np.argsort(checks[sent] >> 32, kind="stable")]
-        doc_ids = shard.docs["doc_id"].fill_null(0).to_numpy()[shard.words.text_of(positions)]
-
-        # Repeats within the shard are settled already. They only travel along, in the bucket that has its number.
-        buckets = np.union1d(_at_most(1, checks[sent] >> 32), np.array([shard.number], np.uint64))
-        bounds = _bucket_bounds(checks[sent] >> 32, buckets)
-        columns = {"prints": prints, "checks": checks.astype(np.uint32), "doc_ids": doc_ids, "positions": positions}
-        cells = {name: to_binary(values[sent], bounds) for name, values in columns.items()}
-        cells["settled"] = to_binary(settled, bounds_of((buckets == shard.number) * len(settled)))
-        return _addressed(buckets, shard, cells)
-
-    def _windows_around(self, shard: _Shard, hashes: np.ndarray, hits: pa.Table) -> np.ndarray:
-        """The positions of the windows that have a hit where their first whole block could be."""
-        keys, bounds = from_binary(hits["hits"], np.uint32)
-        wanted = np.repeat(hits["bucket"].to_numpy().astype(np.uint64) << 32, np.diff(bounds)) | keys
-        is_hit = among(self._addresses(rolling_hashes(hashes, self.block)), wanted)
-        hits_before = bounds_of(np.pad(is_hit, (0, self.block - 1)))
-        has_hit = hits_before[self.block :] > hits_before[: -self.block]
-        return np.flatnonzero(has_hit & shard.starts_window(self.window)).astype(np.uint32)
-
-    def cut_repeats(self, docs: pa.Table, repeats: pa.Table) -> pa.Table:
-        shard = _Shard(docs)
+        is_between_blocks = shard.words.places() % self.block > 0
+        marked = np.sort((anchors << 1 | is_between_blocks)[shard.starts_window(self.block)])
+        firsts = np.flatnonzero(run_starts(marked >> 1))
+        return self.probes.send(
+            shard.number,
+            to=(marked[firsts] >> 33).astype(np.int32),
+            shard=np.full(len(firsts), shard.number, np.int32),
+            key=(marked[firsts] >> 1).astype(np.uint32),
+            times=np.minimum(np.diff(firsts, append=len(marked)), 255),
+            is_block=marked[firsts] & 1 == 0,
+        )
+
+    def find_hits(self, bucket: int, probes: pa.Table) -> pa.Table:
+        """Tell each shard which of its probes equal a block. A block probes itself, so one probe alone is no hit."""
+        keys = probes["key"].combine_chunks().dictionary_encode().indices.to_numpy()
+        times, blocks = (np.bincount(keys, probes[name].to_numpy())[keys] for name in ("times", "is_block"))
+        found = probes.filter(is_hit := (blocks > 0) & (times > 1))
+        here, is_common = np.full(len(found), bucket), times[is_hit] >= self.common_times
+        return self.hits.send(bucket, to=found["shard"], bucket=here, key=found["key"], is_common=is_common)
+
+    def extend_hits(self, shard: _Shard, hits: pa.Table) -> pa.Table:
+        """Send each run of windows that meet in one bucket there, as a passage.
+
+        Repeats within the shard are settled already. They only travel along, as positions without words.
+        """
+        words, hashes = shard.words, shard.words.hashes()
+        anchors = self._least_hits(hashes, hits)
+        positions = np.flatnonzero((anchors != _NO_HIT) & shard.starts_window(self.window))
+        anchors = anchors[positions]
+        if (is_spread := anchors == _COMMON).any():
+            anchors[is_spread] = self._addresses(rolling_hashes(hashes, self.window)[positions[is_spread]])
+        is_settled = words.repeats(positions, self.window)
+        buckets = np.where(is_settled, shard.number, anchors >> 32).astype(np.int32)
+
+        owners = words.text_of(positions)
+        runs, windows = _runs(positions, buckets, is_settled, owners)
+        firsts = positions[runs]
+        passages = words.passages(firsts, firsts + np.where(is_settled[runs], 1, windows + self.window - 1))
+        return self.passages.send(
+            shard.number,
+            to=buckets[runs],
+            shard=np.full(len(runs), shard.number),
+            doc_id=shard.docs["doc_id"].take(owners[runs]),
+            position=firsts,
+            windows=windows,
+            words=pc.if_else(is_settled[runs], None, passages),
+        )
+
+    def _least_hits(self, hashes: np.ndarray, hits: pa.Table) -> np.ndarray:
+        """For each window, the least hit where its first whole block could be. That depends on its words alone."""
+        addresses = hits["bucket"].to_numpy().astype(np.uint64) << 32 | hits["key"].to_numpy()
+        numbers = pc.index_in(pa.array(self._addresses(rolling_hashes(hashes, self.block))), pa.array(addresses))
+        anchors = np.append(np.where(hits["is_common"].to_numpy(), _COMMON, addresses), _NO_HIT)
+        probed = anchors[numbers.fill_null(-1).to_numpy()]
+        least = probed.copy()
+        for ahead in range(1, self.block):
+            np.minimum(least[:-ahead], probed[ahead:], out=least[:-ahead])
+        return least
+
+    def find_repeats(self, bucket: int, passages: pa.Table) -> pa.Table:
+        """Tell each shard which of its windows an earlier place has too."""
+        passages = passages.sort_by([("doc_id", "ascending"), ("position", "ascending")])
+        texts, windows = passages["words"].combine_chunks(), passages["windows"].to_numpy()
+        is_copy = seen_before(texts.fill_null(b"")) | texts.is_null().to_numpy(zero_copy_only=False)
+        words, is_repeat = Words(texts.filter(~is_copy)), np.repeat(is_copy, windows)
+        is_repeat[~is_repeat] = words.repeats(np.flatnonzero(words.starts_window(self.window)), self.window)
+
+        shards = np.repeat(passages["shard"].to_numpy(), windows)[is_repeat]
+        positions = ranges(passages["position"].to_numpy(), windows)[is_repeat]
+        runs, lengths = _runs(positions, shards)
+        return self.repeats.send(bucket, to=shards[runs], position=positions[runs], windows=lengths)
+
+    def cut_repeats(self, shard: _Shard, repeats: pa.Table) -> pa.Table:
         words = shard.words
-        found = [from_binary(repeats[name], np.uint32)[0] for name in ("positions", "settled")]
-        positions = np.sort(np.concatenate(found)).astype(np.int64)
+        positions = np.sort(ranges(repeats["position"].to_numpy(), repeats["windows"].to_numpy()))
         opens = run_starts(words.text_of(positions)) | (np.diff(positions, prepend=0) > self.window)
         firsts, stops = positions[opens], positions[np.roll(opens, -1)] + self.window
 
@@ -166,36 +217,7 @@ class _Search:
         )
 
 
-def _find_hits(bucket: pa.Table) -> pa.Table:
-    """Tell each shard which of its probes equal a block. A block probes itself, so one probe alone is no hit."""
-    probes, bounds = from_binary(bucket["probes"], np.uint32)
-    ordered = np.sort(probes)
-    repeated = ordered[~run_starts(ordered)]
-    is_hit = among(probes, repeated[among(repeated, from_binary(bucket["blocks"], np.uint32)[0])])
-    hit_bounds = bounds_of(is_hit)[bounds]
-    answers = bucket.select(["shard", "bucket"]).append_column("hits", to_binary(probes[is_hit], hit_bounds))
-    return answers.filter(np.diff(hit_bounds) > 0)
-
-
-def _find_repeats(bucket: pa.Table) -> pa.Table:
-    """Tell each shard which of its windows an earlier document has too."""
-    positions, bounds = from_binary(bucket["positions"], np.uint32)
-    prints, checks = from_binary(bucket["prints"], np.uint64)[0], from_binary(bucket["checks"], np.uint32)[0]
-    order = np.lexsort((from_binary(bucket["doc_ids"], np.int64)[0], checks, prints))
-    is_repeat = np.empty(len(order), bool)
-    is_repeat[order] = ~run_starts(prints[order], checks[order])
-    repeats = to_binary(positions[is_repeat], bounds_of(is_repeat)[bounds])
-    return pa.table({"shard": bucket["shard"], "positions": repeats, "settled": bucket["settled"]})
-
-
-def _at_most(times: int, ordered: np.ndarray) -> np.ndarray:
-    return np.concatenate([ordered[:times], ordered[times:][ordered[times:] != ordered[:-times]]])
-
-
-def _bucket_bounds(ordered: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-    return np.append(np.searchsorted(ordered, buckets), len(ordered))
-
-
-def _addressed(buckets: np.ndarray, shard: _Shard, cells: dict[str, pa.Array]) -> pa.Table:
-    sender = np.full(len(buckets), shard.number, np.int32)
-    return pa.table({"bucket": buckets.astype(np.int32), "shard": sender, **cells})
+def _runs(positions: np.ndarray, *alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of consecutive positions starts, within which the other columns do not change, and its length."""
+    firsts = np.flatnonzero(run_starts(positions - np.arange(len(positions)), *alike))
+    return firsts, np.diff(firsts, append=len(positions))

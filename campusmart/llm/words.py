@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 
-from campusmart.llm.arrays import bounds_of, from_binary, mix, odd_constant, ranges, run_starts, to_binary
+from campusmart.llm.arrays import bounds_of, from_binary, mix, odd_constant, ranges, run_starts, seen_before, to_binary
 
 SLICE_BYTES = 1 << 20
 
@@ -78,7 +79,7 @@ class Words:
         return np.arange(len(self)) <= np.repeat(self.bounds[1:] - width, self.counts)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
+        """A fast 64-bit hash of each word. Collisions can be made up, so it may find matches but not prove them."""
         lengths = self._stops - self._starts
         eight_bytes = np.ndarray(max(len(self._bytes) - 7, 0), "<u8", self._bytes, strides=(1,))
         hashes, unfinished = lengths.astype(np.uint64) * odd_constant(0), slice(None)
@@ -94,6 +95,21 @@ class Words:
         starts = self._starts[words]
         return self._bytes[ranges(starts, self._stops[words] - starts + 1)].tobytes().split()
 
+    def passages(self, firsts: np.ndarray, stops: np.ndarray) -> pa.Array:
+        """The bytes from each first word up to the end of the word before its stop."""
+        data, spans = self._bytes.tobytes(), zip(self._starts[firsts].tolist(), self._stops[stops - 1].tolist())
+        return pa.array((data[start:stop] for start, stop in spans), pa.binary(), size=len(firsts))
+
+    def repeats(self, positions: np.ndarray, width: int) -> np.ndarray:
+        """For the windows at some ascending positions, whether an earlier one of them has the very same words."""
+        if not len(positions):
+            return np.zeros(0, bool)
+        further_words = np.minimum(np.diff(positions, append=positions[-1] + width), width)
+        with_gaps = to_binary(self._bytes, np.column_stack([self._starts, self._stops]).ravel())
+        numbers = with_gaps.take(2 * ranges(positions, further_words)).dictionary_encode().indices.to_numpy()
+        windows = sliding_window_view(numbers, width)[bounds_of(further_words)[:-1]]
+        return seen_before(to_binary(windows.ravel(), np.arange(len(windows) + 1) * width))
+
     def texts_without(self, firsts: np.ndarray, stops: np.ndarray) -> pa.Array:
         """The texts without the ascending word ranges ``first:stop`` and the white space that follows each."""
         text_stops = self._text_bounds[self.text_of(firsts) + 1] - len(_PADDING)

@@ -3,9 +3,21 @@
 import random
 
 import pytest
+from pyspark import cloudpickle
 
+from campusmart.llm import substrings
 from campusmart.llm.substrings import remove_repeated_passages
-from tests.llm.corpus import ODD_TEXTS, TEXTS, final_plan, prose, sentence, with_clashing_columns, words_of
+from campusmart.llm.words import Words
+from tests.llm.corpus import (
+    COLLIDING_WORDS,
+    ODD_TEXTS,
+    TEXTS,
+    final_plan,
+    prose,
+    sentence,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import tuples
 
 
@@ -50,6 +62,35 @@ def test_matches_brute_force_over_many_shards(frame, window, vocabulary):
         assert cut or row.text == text
 
 
+@pytest.mark.parametrize("shard_bytes", [100, 1 << 20], ids=["across shards", "within a shard"])
+def test_words_with_equal_hashes_are_no_repeat(frame, shard_bytes):
+    opening = sentence(random.Random(2), 19)
+    docs = frame(TEXTS, *enumerate(f"{opening} {word}" for word in COLLIDING_WORDS * 2))
+    result = remove_repeated_passages(docs, shard_bytes=shard_bytes)
+    assert tuples(result, "doc_id", "n_removed") == [(0, 0), (1, 0), (2, 20), (3, 20)]
+
+
+def test_the_result_stays_exact_with_a_word_hash_of_one_bit(frame, monkeypatch, request):
+    class CoarseWords(Words):
+        def hashes(self):
+            return super().hashes() & 1
+
+    monkeypatch.setattr(substrings, "Words", CoarseWords)
+    cloudpickle.register_pickle_by_value(substrings)
+    request.addfinalizer(lambda: cloudpickle.unregister_pickle_by_value(substrings))
+    texts = patchwork(random.Random(3), 300, 1000)
+    rows = sorted(remove_repeated_passages(frame(TEXTS, *enumerate(texts)), 12, shard_bytes=40_000).collect())
+    assert [words_of(row.text) for row in rows] == kept_words(texts, 12)
+
+
+def test_a_passage_in_a_third_of_all_texts_with_parcels_relayed_over_three_hops(frame):
+    rng = random.Random(4)
+    passage = sentence(rng, 40)
+    texts = [f"{sentence(rng, n % 10)} {passage if n % 3 == 0 else ''} {sentence(rng)}" for n in range(600)] * 2
+    result = remove_repeated_passages(frame(TEXTS, *enumerate(texts)), shard_bytes=10_000, fan_out=4)
+    assert [words_of(row.text) for row in sorted(result.collect())] == kept_words(texts, 20)
+
+
 def test_a_repeat_of_exactly_one_window_is_found_at_every_alignment(frame):
     rng, texts = random.Random(1), []
     for offset in range(21):
