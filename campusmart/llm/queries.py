@@ -113,12 +113,12 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def feistel_sharding(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot after a seeded shuffle into shards of equal row counts, with size and checksum."""
-    sharded = shuffle_into_shards(read_table(spark, folder, "documents"), SHARDS, SEED)
     content = F.coalesce("text", F.lit("")).cast("binary")
-    return sharded.select(
+    measures = (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
+    return shuffle_into_shards(read_table(spark, folder, "documents").select("doc_id", *measures), SHARDS, SEED).select(
         "doc_id",
-        (F.length(content).cast("long") + 1).alias("size"),
-        F.crc32(content).alias("text_crc32"),
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -1,10 +1,12 @@
 """The shuffle is a permutation that can be undone, and it fills the shards evenly."""
 
+import math
 import re
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from campusmart.llm import sharding
@@ -21,6 +23,28 @@ def test_every_size_is_permuted_and_undone(spark, size):
     assert sorted(places) == list(range(size)) and undone == numbers
 
 
+def plain_feistel_walk(number: int, size: int, seed: int) -> int:
+    height = math.ceil(math.sqrt(size))
+    extents = height, math.ceil(size / height)
+    while True:
+        point = list(divmod(number, extents[1]))
+        for turn in range(6):
+            # Spark hashes one value after the other, each seeded by the hash so far.
+            digest, moved = 42, turn % 2
+            for value, width in ((seed, 4), (turn, 4), (point[1 - moved], 8)):
+                digest = xxhash.xxh64_intdigest(value.to_bytes(width, "little"), digest)
+            point[moved] = (point[moved] + digest - (digest >> 63 << 64)) % extents[moved]
+        if (number := point[0] * extents[1] + point[1]) < size:
+            return number
+
+
+@pytest.mark.parametrize("size", [3, 17, 1001])
+def test_shards_and_slots_are_those_of_a_plain_feistel_walk(spark, size):
+    sharded = shuffle_into_shards(spark.range(size).select((F.col("id") * 7).alias("doc_id")), 4, seed=5)
+    wanted = [(number * 7, *divmod(plain_feistel_walk(number, size, 5), 4)) for number in range(size)]
+    assert tuples(sharded, "doc_id", "slot", "shard") == wanted
+
+
 def test_long_walks_end_where_short_ones_would(spark, monkeypatch):
     permutation = FeistelPermutation(10_001, seed=3)
     usual = permutation.forward(F.col("id"))
