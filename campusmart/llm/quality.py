@@ -25,18 +25,17 @@ class QualityRules:
 
     A text fails by itself with fewer than ``min_words`` words, or if over ``max_repeat_percent`` of them lie in
     windows of ``repeat_window`` words that it has more than once. A line is boilerplate if it is in more than
-    ``max_line_documents`` of a host's documents and also in more than ``max_line_share`` of them. In more than
-    ``line_documents_ceiling`` it is boilerplate whatever the host's size. A document that loses lines is depleted if
-    fewer than ``min_words``, or less than ``min_kept_share``, of its words are left.
+    ``max_line_documents`` of a host's documents, whatever the host's size. To spare large hosts, it can be asked to be
+    in more than ``max_line_share`` of them as well. A document that loses lines is depleted if fewer than
+    ``min_words``, or less than ``min_kept_share``, of its words are left.
     """
 
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
     max_line_documents: int = 5
-    max_line_share: float = 0.005
+    max_line_share: float | None = None
     min_kept_share: float = 0.3
-    line_documents_ceiling: int = 50
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
@@ -131,10 +130,10 @@ def _hashed_lines(rows: DataFrame, text: Column) -> DataFrame:
 def _boilerplate_by_document(lines: DataFrame, rules: QualityRules) -> DataFrame:
     """The lines ``_removed`` from each document that has boilerplate."""
     by_line = Salted(lines, ["_host", "hash"], spread_by="_id")
-    least_limit = min(rules.max_line_documents, rules.line_documents_ceiling)
-    frequent = by_line.groups(documents=F.count_distinct("_text")).where(F.col("documents") > least_limit)
-    hosts = summarize(lines, ["_host"], host_documents=F.count_distinct("_text"))
-    host_limit = F.least(F.col("host_documents") * rules.max_line_share, F.lit(rules.line_documents_ceiling))
-    widespread = F.col("documents") > host_limit
-    found = by_line.join(join_many_to_one(frequent, hosts, "_host", "left_semi", widespread), "left_semi")
+    frequent = by_line.groups(documents=F.count_distinct("_text")).where(F.col("documents") > rules.max_line_documents)
+    if rules.max_line_share is not None:
+        hosts = summarize(lines, ["_host"], host_documents=F.count_distinct("_text"))
+        widespread = F.col("documents") > F.col("host_documents") * rules.max_line_share
+        frequent = join_many_to_one(frequent, hosts, "_host", "left_semi", widespread)
+    found = by_line.join(frequent, "left_semi")
     return summarize(found, ["_id", "_text"], _removed=F.collect_set(F.struct("number", "words")))

@@ -50,12 +50,13 @@ def test_lines_above_both_limits_of_their_host_go(frame):
     assert tuples(result, "doc_id", "text", "n_removed_lines", "n_removed_words", "kept") == wanted
 
 
-def test_a_line_above_the_ceiling_goes_however_large_its_host(frame):
-    rng = random.Random(4)
-    footers = ["\nFollow us"] * 51 + ["\nRead on"] * 50 + [""] * 11_000
-    docs = [(doc_id, sentence(rng, 3) + footer, "host") for doc_id, footer in enumerate(footers)]
+def test_the_limit_is_the_same_for_a_small_and_a_large_host(frame):
+    rng, docs = random.Random(4), []
+    for host, size in (("small", 100), ("large", 11_000)):
+        footers = ["\nFollow us"] * 6 + ["\nRead on"] * 5 + [""] * size
+        docs += [(doc_id, sentence(rng, 3) + footer, host) for doc_id, footer in enumerate(footers)]
     cleaned = apply_quality_rules(frame(HOSTED, *docs)).where("n_removed_lines > 0")
-    assert tuples(cleaned, "doc_id") == list(zip(range(51)))
+    assert tuples(cleaned, "source", "doc_id") == [(host, doc_id) for host in ("large", "small") for doc_id in range(6)]
 
 
 def test_depleted_documents_are_rejected(frame):
