@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from campusmart.llm.rows import Carried, Salted, share_library_path
-from campusmart.llm.warc_records import Record, WarcError, gzip_record, labelled_digest, read_records
+from campusmart.llm.warc_records import MAX_RECORD_BYTES, Record, WarcError, gzip_record, labelled_digest, read_records
 from campusmart.operators.aggregates import summarize
 from campusmart.sources import files
 from campusmart.sources.scratch import save
@@ -90,18 +90,21 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("path")
 
 
-def read_archives(archives: DataFrame, strict: bool = True) -> DataFrame:
+def read_archives(archives: DataFrame, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """One row per record of the files in the column ``path``, each file read from start to end by one task.
 
     Returns ``path``, ``offset``, ``record_type``, ``record_id``, ``refers_to_record``, ``date``, ``url``, ``page_id``
     and ``payload``, which is null for a revisit. The gzip checksum, the framing and the digests are verified. A
     damaged record fails the job or, if not ``strict``, gives a row that names the ``damage``. Null paths are left
     out, a repeated path is read once, and an empty file has no records.
+
+    A record that inflates to more than ``max_record_bytes`` counts as damaged. By default that is only what no row
+    could hold; lower it to guard a task's memory against archives that are not trusted.
     """
     paths = save(archives.select("path").dropna().distinct(), "archive-paths")
     share_library_path(archives.sparkSession)
     dealt = paths.rows.repartition(max(paths.row_count, 1))
-    records = dealt.mapInArrow(partial(_read_files, strict), from_arrow_schema(_RECORDS))
+    records = dealt.mapInArrow(partial(_read_files, strict, max_record_bytes), from_arrow_schema(_RECORDS))
     return records.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
@@ -163,12 +166,12 @@ def _write_files(
         yield pa.record_batch({"path": [path]})
 
 
-def _read_files(strict: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(strict: bool, max_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
         file_system, location = _locate(path)
         with file_system.open_input_file(location) as file:
-            for offset, record in read_records(BufferedReader(file, _BUFFER_BYTES)):
+            for offset, record in read_records(BufferedReader(file, _BUFFER_BYTES), max_bytes):
                 if strict and isinstance(record, WarcError):
                     raise WarcError(f"{path} at byte {offset}: {record}")
                 rows.append({"path": path, "offset": offset, **_record_columns(record)})

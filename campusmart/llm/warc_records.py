@@ -8,7 +8,9 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 READ_BYTES = 1 << 15
-MAX_RECORD_BYTES = 1 << 30
+
+# Spark holds no larger value, so no record that was written from a DataFrame is beyond this.
+MAX_RECORD_BYTES = (1 << 31) + (1 << 20)
 
 _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"

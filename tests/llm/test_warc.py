@@ -109,3 +109,9 @@ def test_reading_goes_on_after_damage(damaged, message):
 def test_a_truncated_archive_is_reported():
     ((_, error),) = read_records(io.BytesIO(member(b"body")[:-3]))
     assert "truncated" in str(error)
+
+
+def test_the_largest_record_is_the_callers_choice(frame, tmp_path):
+    archives = write_archives(frame(PAGES, (1, None, "x" * 9000), (2, None, "y")), f"{tmp_path}/archives", CAPTURED)
+    guarded = read_archives(archives, strict=False, max_record_bytes=5000)
+    assert tuples(guarded, "page_id", "damage") == [(None, "record of more than 5000 bytes"), (2, None)]
