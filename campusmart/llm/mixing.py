@@ -51,8 +51,10 @@ class Level:
 class Recipe:
     """What to mix. The budget is ``tokens`` or, without that, ``corpus_share`` times all tokens of the input.
 
-    With neither, it is the largest budget at which the top level's weights still hold: the node with the least supply
-    for its weight is used up, and the others give in proportion. Further down, siblings cover shortages as always.
+    With neither, the budget only trims what is in surplus. Each top-level node has some supply per weight, and the
+    budget is what remains if none may exceed the mean of that over all tokens. Input that meets the weights is taken
+    whole. As every token has the same say, a scarce node cannot hold back the others, which cover for it: whatever the
+    input, at least three quarters of the supply are taken.
     """
 
     levels: Sequence[Level]
@@ -88,8 +90,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Null in a level's column is a node like any other. Rows whose count is null or not positive, such as empty texts,
     supply nothing and are not returned. Rows of a leaf that share an id, or have none, share their draw and are
-    taken or left together, which can exceed the budget. Columns with a result's name are replaced, all others are
-    kept, and no rows give no rows.
+    taken or left together, which can exceed the budget. A very long document is a row like any other, and may be the
+    whole prefix of its leaf. Columns with a result's name are replaced, all others are kept, and no rows give no rows.
     """
     given, leaf = Carried(docs), recipe.path
     by_leaf = Salted(_in_tree(given, recipe), leaf, spread_by=given["doc_id"])
@@ -109,6 +111,18 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return given.restore(drawn.where(is_whole | is_last), "epoch", "draw", tokens_taken=taken)
 
 
+def mixture_report(docs: DataFrame, mixed: DataFrame, recipe: Recipe) -> DataFrame:
+    """For each top-level node: its ``available_tokens``, those that its weight calls for, and those that it gave."""
+    top, unused = recipe.levels[0], F.lit(0)
+    offered = docs.where(F.col("n_tokens") > 0).select(top.column, F.col("n_tokens"), unused.alias("tokens_taken"))
+    both = offered.union(mixed.select(top.column, unused, "tokens_taken"))
+    totals = summarize(both, [top.column], available_tokens=F.sum("n_tokens"), taken_tokens=F.sum("tokens_taken"))
+    nodes = totals.withColumn("weight", top.weight_of([top.column]))
+    tokens_per_weight = nodes.agg(F.try_divide(F.sum("taken_tokens"), F.sum("weight"))).scalar()
+    target = F.round(F.col("weight") * tokens_per_weight).cast("long").alias("target_tokens")
+    return nodes.select(top.column, "available_tokens", target, "taken_tokens")
+
+
 def _in_tree(given: Carried, recipe: Recipe) -> DataFrame:
     nodes = {name: given[level.column] for name, level in zip(recipe.path, recipe.levels, strict=True)}
     return given.rows.withColumns(nodes | {"_tokens": given["n_tokens"].cast("long")}).where(F.col("_tokens") > 0)
@@ -120,8 +134,9 @@ def _with_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     weights = [level.weight_of(path[: depth + 1]) for depth, level in enumerate(recipe.levels)]
     leaves = all_leaves.where(F.array_min(F.array(*weights)) > 0)
     if recipe.tokens is None and recipe.corpus_share is None:
-        supply = summarize(leaves, path[:1], capacity=F.sum("available") * recipe.max_epochs)
-        wanted = F.min(F.col("capacity") / weights[0]) * F.sum(weights[0])
+        nodes = summarize(leaves, path[:1], capacity=(F.sum("available") * recipe.max_epochs).cast("double"))
+        mean_level = nodes.agg(F.sum(F.col("capacity") ** 2 / weights[0]) / F.sum("capacity")).scalar()
+        supply, wanted = nodes.select(F.least("capacity", mean_level * weights[0]).alias("taken")), F.sum("taken")
     else:
         supply = all_leaves
         wanted = F.sum("available") * recipe.corpus_share if recipe.tokens is None else F.lit(recipe.tokens)

@@ -17,9 +17,11 @@ from campusmart.llm.quality import TEXT_FIGURES, apply_quality_rules
 from campusmart.llm.search import rank_documents
 from campusmart.llm.sharding import shuffle_into_shards
 from campusmart.llm.substrings import remove_repeated_passages
+from campusmart.llm.token_trees import apply_edits, build_token_trees
 from campusmart.llm.tokenizing import tokenizer_file, with_token_counts
 from campusmart.llm.warc import read_archives, resolve_revisits, write_archives
 from campusmart.sources.scratch import save, scratch_folder
+from campusmart.sources.stored import StoredTable
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 1
@@ -76,24 +78,23 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     return packing_manifest(read_table(spark, folder, "documents"))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Pack documents into sequences of ``SEQUENCE_LENGTH``, and list the pieces with a CRC-32 in place of their ids."""
+def packing_manifest(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Pack documents into sequences of ``SEQUENCE_LENGTH``, and list the pieces with a CRC-32 of their ids."""
     pieces = cut_into_pieces(docs, tokenizer_file(), SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    listed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return place_pieces(listed, SEQUENCE_LENGTH)
+    listed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+    return place_pieces(listed if with_ids else listed.drop("ids"), SEQUENCE_LENGTH)
 
 
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a mixture as large as the corpus, once for each epoch that takes them."""
-    docs = with_token_counts(read_table(spark, folder, "documents"), tokenizer_file())
-    return mixture_of(docs.select("doc_id", "lang", "source", "n_tokens"), MIXTURE)
+    return mix_sources(ready_to_mix(read_table(spark, folder, "documents"), "doc_id", "lang", "source"), MIXTURE)
 
 
-def mixture_of(counted: DataFrame, recipe: Recipe) -> DataFrame:
-    """Mix documents that have their ``n_tokens``, with the ``domain`` that ``DOMAIN_SOURCES`` gives their source."""
+def ready_to_mix(docs: DataFrame, *kept: str) -> DataFrame:
+    """Save some columns of documents, with ``n_tokens`` and the ``domain`` that ``DOMAIN_SOURCES`` gives the source."""
     domains = {source: domain for domain, sources in DOMAIN_SOURCES.items() for source in sources}
-    docs = counted.withColumn("domain", F.coalesce(map_labels("source", domains), F.lit("web")))
-    return mix_sources(save(docs, "counted-documents").rows, recipe)
+    domain = F.coalesce(map_labels("source", domains), F.lit("web")).alias("domain")
+    return save(with_token_counts(docs, tokenizer_file()).select(*kept, "n_tokens", domain), "counted-documents").rows
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,6 +133,21 @@ def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return linked.select("vec_id", "n_links", "component_id", "kept")
 
 
+def token_counts_after_edits(docs: DataFrame, edits: DataFrame, tree_folder: str | None = None) -> DataFrame:
+    """Each document's tokens as it is (``n_tokens``) and after the edits, and the characters encoded again.
+
+    With a ``tree_folder`` the edited trees are stored there, and a later call edits those instead of ``docs``.
+    """
+    tokenizer = tokenizer_file()
+    edited = apply_edits(build_token_trees(docs, tokenizer), edits, tokenizer)
+    if tree_folder is not None:
+        stored = StoredTable(docs.sparkSession, tree_folder, edited.schema)
+        stored.full_refresh(apply_edits(stored.read(), edits, tokenizer) if stored.versions() else edited)
+        edited = stored.read()
+    before = (F.col("n_tokens") - F.col("token_change")).alias("n_tokens")
+    return edited.select("doc_id", before, F.col("n_tokens").alias("n_tokens_edited"), "n_encoded_chars")
+
+
 def order_minhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates, named by its least id, and whether it is the one to keep."""
     return near_duplicate_classes(read_table(spark, folder, "documents")).select("doc_id", "class_id", "kept")

@@ -50,7 +50,8 @@ def apply_edits(trees: DataFrame, edits: DataFrame, tokenizer: str, segment_char
     before any of these edits. A document's edits are applied in the order of those three columns; where they overlap,
     the later one starts after the earlier. Ranges are clamped to the text, null numbers count as 0, and null texts as
     empty. A repeated edit is applied each time. An edit applies to all rows with its ``doc_id``, and to none if that
-    is null or unknown. Rows without edits stay as they are. Other columns are ignored.
+    is null or unknown. Rows without edits stay as they are, and in a long text only the edits' surroundings are
+    encoded. Other columns are ignored; no trees give no rows.
     """
     offered, stored = Carried(edits), Carried(trees)
     edit = F.struct(

@@ -1,6 +1,8 @@
 """Budgets flow down the tree as worked out by hand, and each leaf takes exactly a prefix of its epochs."""
 
 import random
+from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +37,32 @@ def test_shortages_go_to_siblings_before_ancestors(frame, tokens, budgets):
     assert [row[-1] for row in tuples(leaves)] == budgets
 
 
+def plain_budgets(supply: dict[tuple, int], budget: float, path: tuple = ()) -> dict[tuple, float]:
+    """Offer each child its share, settle those that cannot take theirs, and offer the rest again."""
+    if len(path) == len(LEVELS):
+        return {path: budget}
+    level, capacities, shares = LEVELS[len(path)], Counter(), {}
+    for leaf, tokens in supply.items():
+        if leaf[: len(path)] == path:
+            capacities[leaf[: len(path) + 1]] += tokens
+    weights = {child: level.weights.get(child, level.weights.get(child[-1], level.default)) for child in capacities}
+    while waiting := capacities.keys() - shares.keys():
+        per_weight = (budget - sum(shares.values())) / sum(weights[child] for child in waiting)
+        short = {child: capacities[child] for child in waiting if capacities[child] < per_weight * weights[child]}
+        shares |= short or {child: per_weight * weights[child] for child in waiting}
+    return {leaf: own for child in shares for leaf, own in plain_budgets(supply, shares[child], child).items()}
+
+
+@pytest.mark.parametrize("share", [0.1, 0.5, 0.9])
+def test_budgets_are_those_of_a_plain_recursion(frame, share):
+    rng = random.Random(share)
+    leaves = product(["web", "books", "code", "news"], ["en", "de", "fr"], "abcd")
+    supply = {leaf: int(10 ** rng.uniform(1, 6)) for leaf in leaves if rng.random() < 0.7}
+    tokens = int(share * sum(supply.values()))
+    budgets = leaf_budgets(frame(COUNTED, *((0, *leaf, own) for leaf, own in supply.items())), Recipe(LEVELS, tokens))
+    assert {row[:3]: row[-1] for row in tuples(budgets)} == pytest.approx(plain_budgets(supply, tokens), abs=3)
+
+
 def test_each_leaf_takes_exactly_a_prefix_of_its_epochs(frame):
     rng, choices = random.Random(0), (["web", "books"], ["en", "de", None], "aaaaaab", range(1, 90))
     rows = frame(COUNTED, *((doc_id, *map(rng.choice, choices)) for doc_id in range(3000)))

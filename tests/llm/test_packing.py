@@ -21,6 +21,21 @@ def test_the_program_reaches_a_known_optimum():
     assert sum(plan_patterns(demand, 100).values()) == 453
 
 
+def fewest_bins(sizes: list[int], capacity: int) -> int:
+    """For every subset of the pieces, the fewest bins and then the emptiest last one."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(sizes)):
+        before = ((*best[subset ^ 1 << last], size) for last, size in enumerate(sizes) if subset >> last & 1)
+        best.append(min((n, used + size) if used + size <= capacity else (n + 1, size) for n, used, size in before))
+    return best[-1][0]
+
+
+def test_small_plans_are_at_most_one_bin_from_an_exhaustive_search():
+    orders = [random.Random(seed).choices(range(4, 30), k=11) for seed in range(40)]
+    excess = [sum(plan_patterns(Counter(sizes), 40).values()) - fewest_bins(sizes, 40) for sizes in orders]
+    assert set(excess) <= {0, 1} and sum(excess) <= len(orders) // 10
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_patterns_meet_the_demand_exactly(seed):
     rng = random.Random(seed)

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from campusmart.llm import queries, sql
 from campusmart.llm.tokenizing import tokenizer_file
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, sentence
+from tests.llm.corpus import COLLIDING_WORDS, DOCUMENTS, ODD_TEXTS, TEXTS, sentence
 from tests.support import assert_matches_sql, tuples
 
 
@@ -80,3 +80,15 @@ def test_the_mixture_meets_its_domain_weights(spark, sample_dir, token_ids):
     taken = dict(tuples(queries.source_mixing(spark, sample_dir).groupBy("domain").sum("tokens_taken")))
     wanted = {domain: corpus_tokens * weight / 100 for domain, weight in queries.MIXTURE.levels[0].weights.items()}
     assert taken == pytest.approx(wanted, abs=1) and sum(taken.values()) == corpus_tokens
+
+
+def test_later_edits_start_from_the_stored_trees(frame, token_ids, tmp_path):
+    texts, folder = [sentence(random.Random(1), 2000)], f"{tmp_path}/trees"
+    docs = frame(TEXTS, (1, texts[0]), (2, None))
+    for word in COLLIDING_WORDS:
+        texts.append(f"{word} {texts[-1]}")
+        edits = frame("doc_id long, start long, length long, replacement string", (1, 0, 0, f"{word} "))
+        (_, before, after, encoded_chars), untouched = tuples(queries.token_counts_after_edits(docs, edits, folder))
+        assert [before, after] == [len(token_ids(text)) for text in texts[-2:]]
+        assert encoded_chars < 1000 and untouched == (2, 0, 0, 0)
+        docs = frame(TEXTS)
