@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusmart.llm.line_chunks import remove_repeated_chunks
+from campusmart.llm.mixing import mix_sources, mixture_report
 from campusmart.llm.near_duplicates import drop_near_duplicates
+from campusmart.llm.packing import assemble_sequences
 from campusmart.llm.quality import apply_quality_rules
-from campusmart.llm.queries import MIXTURE, mixture_of, packing_manifest, read_table
-from campusmart.llm.tokenizing import tokenizer_file, with_token_counts
+from campusmart.llm.queries import MIXTURE, SEQUENCE_LENGTH, packing_manifest, read_table, ready_to_mix
 from campusmart.session import build_session
-from campusmart.sources.scratch import save
+from campusmart.sources.scratch import save, scratch_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
-# What has just been deduplicated is not repeated again, so the mixture is as large as the domain weights allow.
+# What has just been deduplicated is not repeated again, so by default the mixture only trims the domains in surplus.
 SINGLE_PASS_MIXTURE = replace(MIXTURE, corpus_share=None, max_epochs=1)
 
 
@@ -28,7 +29,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Remove each source's boilerplate lines, and the documents that the quality rules reject.
 
     Null and empty texts are rejected. Null or shared ids, null sources and repeated rows pass like any other row.
-    Extra columns are dropped, here and in the other stages, and no rows give no rows.
+    Here and in the other stages, a very long text is handled whole, extra columns are dropped and no rows give no rows.
     """
     return _documents(apply_quality_rules(docs.select(DOCUMENT_COLUMNS)).where("kept"))
 
@@ -37,7 +38,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the runs of lines that an earlier place has too, and the documents that this leaves without a word.
 
     Documents that lose nothing stay, also with a null or empty text. Rows without an id come last, and repeated rows
-    are cut alike.
+    are cut alike. A very long text only has more chunks.
     """
     cut = remove_repeated_chunks(docs.select(DOCUMENT_COLUMNS))
     return _documents(cut.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")))
@@ -46,27 +47,42 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each class of near duplicates; of repeated rows, one.
 
-    Null and empty texts form one class. A row without an id stays only if no document of its class has one.
+    Null and empty texts form one class. A row without an id stays only if no document of its class has one. A very
+    long text is sketched and aligned whole.
     """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
-def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents, whole and at most once, that the mixture takes by domain, language and source.
+def mix_to_weights(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, tokens: int | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the documents, whole and at most once, that a mixture of ``tokens`` takes by domain, language and source.
+
+    What a domain cannot supply, the others do. Without a budget, the domains in surplus are trimmed and at least three
+    quarters of the tokens stay. Each domain's target and actual tokens are stored as ``mixture`` in ``output_dir``.
 
     Texts without tokens go. A null language or source has the default weight, and rows of one source and language
-    that share an id stay or go together.
+    that share an id stay or go together. The text in which a budget ends stays whole, however long it is.
     """
-    counted = with_token_counts(docs.select(DOCUMENT_COLUMNS), tokenizer_file())
-    return mixture_of(counted, SINGLE_PASS_MIXTURE).select(DOCUMENT_COLUMNS)
+    counted = ready_to_mix(docs.select(DOCUMENT_COLUMNS), *DOCUMENT_COLUMNS)
+    recipe = replace(SINGLE_PASS_MIXTURE, tokens=tokens)
+    mixed = mix_sources(counted, recipe)
+    if output_dir:
+        mixture_report(counted, mixed, recipe).write.parquet(f"{output_dir}/mixture.parquet")
+    return mixed.select(DOCUMENT_COLUMNS)
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List where each piece of each document lies among the training sequences.
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List where each piece of each document lies among the training ``sequences``, and store those in ``output_dir``.
 
-    Every row is packed, whatever its id; a null or empty text is just the end-of-document token.
+    Every row is packed, whatever its id. A null or empty text is just the end-of-document token, and a very long one
+    fills several sequences.
     """
-    return packing_manifest(docs)
+    if not output_dir:
+        return packing_manifest(docs)
+    placed = save(packing_manifest(docs, with_ids=True), "placed-pieces").rows
+    assemble_sequences(placed, SEQUENCE_LENGTH).write.parquet(f"{output_dir}/sequences.parquet")
+    return placed.drop("ids")
 
 
 STAGES = [
@@ -78,11 +94,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each one's result is written to the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, tokens: int | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``, each to the Parquet files of the one before. Returns the manifest.
+
+    ``tokens`` is the budget of the mixture. A new ``output_dir`` gets the training ``sequences``, the ``documents``
+    that they were made from, the ``mixture`` by domain and, last, the ``manifest``. Without one the run is a dry run
+    that leaves nothing behind.
+    """
+    options = {"source_mixing": {"tokens": tokens, "output_dir": output_dir}, "packing": {"output_dir": output_dir}}
+    delivered = {"source_mixing": "documents", "packing": "manifest"} if output_dir else {}
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir), name).rows
+        folder = f"{output_dir}/{delivered[name]}.parquet" if name in delivered else scratch_folder(spark, name)
+        result = stage(spark, docs, sf_dir, **options.get(name, {}))
+        result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
 
 
@@ -90,9 +116,10 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Clean, mix and pack a corpus.")
     parser.add_argument("source", help="folder that holds documents.parquet")
-    parser.add_argument("output", help="new folder for the list of packed pieces")
+    parser.add_argument("output", help="new folder for the sequences, their documents and their manifest")
+    parser.add_argument("--tokens", type=int, help="size of the mixture; default: all but the domains' surplus")
     options = parser.parse_args()
-    run(build_session(), options.source).write.parquet(options.output)
+    run(build_session(), options.source, options.output, options.tokens)
 
 
 def _documents(rows: DataFrame) -> DataFrame:
