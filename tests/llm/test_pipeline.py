@@ -1,7 +1,11 @@
 """Each stage of the pipeline takes effect, and all of them take odd rows."""
 
 import random
+import zlib
+from pathlib import Path
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -38,17 +42,42 @@ def test_each_stage_removes_what_it_is_there_for(spark, frame, token_ids, tmp_pa
 
     tokens = {doc_id: len(token_ids(text)) for doc_id, text in distinct.items()}
     assert mixed == distinct
-    packed = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length")
+    packed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").groupBy("doc_id").sum("length")
     assert dict(tuples(packed)) == {doc_id: tokens[doc_id] + 1 for doc_id in mixed}
+    assert_is_training_data(tmp_path / "out", mixed, token_ids)
 
 
-@pytest.mark.parametrize("supply", [(8, 5, 4, 3), (30, 5, 9, 3)], ids=["weights met", "two domains in surplus"])
-def test_mixing_leaves_out_only_what_the_weights_call_for(spark, frame, supply):
+def assert_is_training_data(folder: Path, texts: dict[int, str], token_ids) -> None:
+    """A reader without Spark finds the texts, and their ids in the sequences where the manifest says."""
+    tables = {path.stem: pq.read_table(path).to_pylist() for path in folder.iterdir()}
+    assert {doc["doc_id"]: doc["text"] for doc in tables["documents"]} == texts
+    sequences = {own["sequence_id"]: np.frombuffer(own["ids"], "<u4") for own in tables["sequences"]}
+    assert {len(ids) for ids in sequences.values()} == {2048}
+    for piece in tables["manifest"]:
+        ids = sequences[piece["sequence_id"]][piece["offset"] :][: piece["length"]]
+        assert ids.tolist() == [*token_ids(texts[piece["doc_id"]]), 1][piece["start"] :][: piece["length"]]
+        assert zlib.crc32(ids) == piece["ids_crc32"]
+    total = sum(len(token_ids(text)) for text in texts.values())
+    assert [tuple(row.values()) for row in tables["mixture"]] == [("web", total, total, total)]
+
+
+@pytest.mark.parametrize(
+    ("supply", "budget", "kept"),
+    [
+        pytest.param((8, 5, 4, 3), None, (8, 5, 4, 3), id="weights met"),
+        pytest.param((30, 5, 9, 3), 20, (8, 5, 4, 3), id="a budget that all domains can serve"),
+        pytest.param((30, 5, 9, 3), 32, (16, 5, 8, 3), id="two domains cover for the short ones"),
+        pytest.param((30, 5, 9, 3), None, (24, 5, 9, 3), id="only the greatest surplus is trimmed"),
+        pytest.param((60, 0, 16, 12), None, (52, 0, 16, 12), id="no books"),
+        pytest.param((60, 1, 16, 12), None, (51, 1, 16, 12), id="a single book holds nothing back"),
+    ],
+)
+def test_mixing_leaves_out_only_what_the_weights_call_for(spark, frame, token_ids, supply, budget, kept):
     text, sources = sentence(random.Random(2), 30), ("site", "src1", "src5", "src8")
     hosts = [source for source, count in zip(sources, supply, strict=True) for _ in range(count)]
     docs = frame(DOCUMENTS, *((doc_id, text, "en", source, len(text)) for doc_id, source in enumerate(hosts)))
-    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
-    assert tuples(mixed.groupBy("source").count()) == list(zip(sources, (8, 5, 4, 3), strict=True))
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "", tokens=budget and budget * len(token_ids(text)))
+    assert tuples(mixed.groupBy("source").count()) == [pair for pair in zip(sources, kept, strict=True) if pair[1]]
 
 
 @pytest.mark.parametrize(
