@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from posixpath import basename, dirname
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def versions_of(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """The path, size and time of last change of each file that matches a pattern, hidden ones included, sorted."""
+    file_system, location = _locate(spark, pattern)
+    found = (status for status in file_system.globStatus(location) or () if status.isFile())
+    return sorted((status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in found)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, location = _locate(spark, path)
@@ -48,12 +56,6 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and those above it, unless it exists."""
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-
-
 def rename(spark: SparkSession, path: str, target: str) -> None:
     """Move a file or folder to a path that is free, in one step where the file system can."""
     file_system, destination = _locate(spark, target)
@@ -84,6 +86,23 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, draft, path)
 
 
+def write_text_first(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file together with its folder. Of writers that try at the same time, one gets True.
+
+    Some file systems let a moved file overwrite another. None lets a moved folder take the place of one with content.
+    """
+    folder = dirname(path)
+    with folder_for_block(spark, dirname(folder), "_draft") as draft:
+        write_text(spark, f"{draft}/{basename(path)}", text)
+        touch(spark, f"{draft}/{basename(draft)}.won")
+        try:
+            rename(spark, draft, folder)
+        except OSError:
+            if not exists(spark, path):
+                raise
+    return exists(spark, f"{folder}/{basename(draft)}.won")
+
+
 def _make_fresh_folder(spark: SparkSession, parent: str, prefix: str):
     file_system, location = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
     file_system.mkdirs(location)

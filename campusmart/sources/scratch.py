@@ -50,12 +50,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def write_measured(
-    rows: DataFrame, folder: str, partition_by: str | None = None, **totals: Column
+    rows: DataFrame, folder: str, partition_by: str | None = None, page_rows: int | None = None, **totals: Column
 ) -> tuple[int, dict[str, Any]]:
     """Write Parquet to a new folder. Returns the row count and the aggregates ``totals``, taken in the same pass."""
     observation = Observation()
     measures = (total.alias(name) for name, total in totals.items())
-    rows.observe(observation, F.count("*").alias("_rows"), *measures).write.parquet(folder, partitionBy=partition_by)
+    writer = rows.observe(observation, F.count("*").alias("_rows"), *measures).write
+    if page_rows:
+        writer = writer.option("parquet.page.row.count.limit", page_rows)
+    writer.parquet(folder, partitionBy=partition_by)
     measured = dict(observation.get)
     return measured.pop("_rows"), measured
 

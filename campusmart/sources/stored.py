@@ -10,23 +10,32 @@ numbered folder, and counts only once an empty marker file has been put in it::
 Nothing is ever deleted, so a reader keeps a whole table while a load runs. A table has one writer at a time.
 """
 
-from collections.abc import Collection, Sequence
+import json
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from posixpath import basename, dirname
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from campusmart.operators.key_filters import in_key_order
 from campusmart.operators.projections import conform
 from campusmart.sources import files
 from campusmart.sources.scratch import write_measured
 
+# A sorted table has small pages, as looking up a key decodes one page, and is compacted after this many appends.
+SORTED_PAGE_ROWS = 2000
+MAX_APPENDS = 32
+
 _MARKER = "_COMMITTED"
+_NOTE = "_note.json"
+_REPLACES = "_REPLACES"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+type Partitions = Collection[int | None]
+
 
 class Mode(StrEnum):
     """What a version does to the rows before it."""
@@ -34,6 +43,7 @@ class Mode(StrEnum):
     REPLACE = "replace"
     APPEND = "append"
     REPLACE_PARTITIONS = "partitions"
+    PATCH = "patch"
 
 
 class Version(NamedTuple):
@@ -73,12 +83,17 @@ class StoredTable:
 
     Each write returns the number of rows it stored. A write without rows changes nothing. A write that carries a
     ``label`` is skipped if that label has been committed before, which makes restarts and replays harmless.
+
+    With ``sort_by`` the files are kept in that order, ready for a ``KeyFilter``. With ``as_of`` the table is read as
+    those writes left it, whatever has been committed besides.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str | None = None
+    sort_by: Sequence[str] = ()
+    as_of: Sequence[Version] | None = None
 
     def versions(self) -> list[Version]:
         """The committed writes, oldest first."""
@@ -92,51 +107,108 @@ class StoredTable:
         """Whether a write with this label has been committed."""
         return self.labelled(label) is not None
 
-    def live_folders(self, versions: Sequence[Version] | None = None) -> list[str]:
-        """The folders that hold the rows after all writes, or after the given ones. Others may be expired."""
-        versions = since_last_refresh(self.versions() if versions is None else versions)
-        if all(version.mode != Mode.REPLACE_PARTITIONS for version in versions):
+    def live_versions(self) -> list[Version]:
+        """The writes that make up the table."""
+        return since_last_refresh(self.versions() if self.as_of is None else self.as_of)
+
+    def note(self) -> dict[str, Any]:
+        """What the last write noted down about the rows. It became visible together with them."""
+        notes = [f"{version.folder}/{_NOTE}" for version in self.live_versions()[-1:]]
+        return json.loads(files.read_text(self.spark, *notes)) if notes and files.exists(self.spark, *notes) else {}
+
+    def partition_folders(self) -> dict[int | None, list[str]]:
+        """The folders that hold the rows of each value of a whole-number partition column."""
+        live: dict[int | None, list[str]] = {}
+        for version in self.live_versions():
+            pattern = f"{version.folder}/{self.partition_by}=*"
+            marked = files.glob(self.spark, f"{pattern}/{_REPLACES}") if version.mode == Mode.PATCH else ()
+            for folder in files.glob(self.spark, pattern):
+                value = None if folder.endswith(_NULL_PARTITION) else int(folder.rpartition("=")[2])
+                replaces = version.mode == Mode.REPLACE_PARTITIONS or f"{folder}/{_REPLACES}" in marked
+                live[value] = [folder] if replaces else [*live.get(value, ()), folder]
+        return live
+
+    def live_folders(self, partitions: Partitions | None = None) -> list[str]:
+        """The folders that hold the rows, or those of some partitions."""
+        versions = self.live_versions()
+        if partitions is None and all(version.mode in (Mode.REPLACE, Mode.APPEND) for version in versions):
             return [version.folder for version in versions]
-        live: dict[str, list[str]] = {}
-        for version in versions:
-            for folder in files.glob(self.spark, f"{version.folder}/{self.partition_by}=*"):
-                kept = live.get(basename(folder), []) if version.mode == Mode.APPEND else []
-                live[basename(folder)] = [*kept, folder]
-        return [folder for folders in live.values() for folder in folders]
-
-    def read(self, versions: Sequence[Version] | None = None) -> DataFrame:
-        """The table as it stands now, or after the given writes; later ones do not change the returned rows."""
-        folders = self.live_folders(versions)
+        live = self.partition_folders()
+        return [folder for value in (live if partitions is None else set(partitions)) for folder in live.get(value, ())]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of replaced rows and of failed writes. They may be expired while no write is under way."""
+        if self.partition_by is None:
+            pattern, live = "version=*", [files.qualified(self.spark, folder) for folder in self.live_folders()]
+        else:
+            pattern = f"version=*/{{{self.partition_by}=*,_temporary}}"
+            live = self.live_folders(self.partition_folders())
+        return sorted(set(files.glob(self.spark, f"{self.path}/{pattern}")) - set(live))
+
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The table, or some partitions, whose files alone are listed. Later writes do not change the returned rows."""
+        folders = self.live_folders(partitions)
         if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*nulls).where(F.lit(False))
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema)
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*folders).selectExpr(*(f"`{name}`" for name in self.schema.names))
 
-    def full_refresh(self, rows: DataFrame, label: str | None = None, allow_empty: bool = False) -> int:
+    def full_refresh(
+        self, rows: DataFrame, label: str | None = None, allow_empty: bool = False, note: Mapping | None = None
+    ) -> int:
         """Replace all rows. Only with ``allow_empty`` does a write without rows empty the table."""
-        return self._write(rows, Mode.REPLACE, label, allow_empty)
+        return self._write(rows, Mode.REPLACE, label, allow_empty, note=note)
 
     def append_rows(self, rows: DataFrame, label: str | None = None) -> int:
-        """Add rows without touching the earlier ones. ``full_refresh(read())`` compacts many appends into one."""
+        """Add rows without touching the earlier ones. Now and then a sorted table is written anew with them instead."""
+        if self.sort_by and len(self.live_versions()) > MAX_APPENDS:
+            return self.full_refresh(self.read().unionByName(conform(rows, self.schema)), label)
         return self._write(rows, Mode.APPEND, label)
 
-    def replace_partitions(self, rows: DataFrame, label: str | None = None, also: Collection[int | None] = ()) -> int:
+    def replace_partitions(
+        self, rows: DataFrame, label: str | None = None, also: Partitions = (), note: Mapping | None = None
+    ) -> int:
         """Replace the partitions that occur in ``rows`` or ``also``, leaving the files of all others as they are."""
-        return self._write(rows, Mode.REPLACE_PARTITIONS, label, bool(also), also)
+        return self._write(rows, Mode.REPLACE_PARTITIONS, label, bool(also), also, note)
+
+    def patch(self, rows: DataFrame, replaced: Partitions, label: str | None = None) -> int:
+        """Empty the ``replaced`` partitions and add the rows, to those or any others, in one write."""
+        return self._write(rows, Mode.PATCH, label, bool(replaced), replaced)
 
     def _write(
-        self, rows: DataFrame, mode: Mode, label: str | None, allow_empty: bool = False, partitions: Collection = ()
+        self,
+        rows: DataFrame,
+        mode: Mode,
+        label: str | None,
+        allow_empty: bool = False,
+        replaced: Partitions = (),
+        note: Mapping | None = None,
+        gather: bool = True,
     ) -> int:
         if label is not None and self.has_label(label):
             return 0
-        folder, rows = next_version_folder(self.spark, self.path), conform(rows, self.schema)
-        if self.partition_by:
-            # Otherwise every task would write a small file into every partition.
-            rows = rows.hint("rebalance", self.partition_by)
-        row_count, _ = write_measured(rows, folder, self.partition_by)
-        for value in partitions:
-            files.make_folder(self.spark, f"{folder}/{self.partition_by}={_NULL_PARTITION if value is None else value}")
+        folder = next_version_folder(self.spark, self.path)
+        row_count, layout = self._store(conform(rows, self.schema), folder, mode, len(replaced), gather)
+        for value in replaced:
+            name = _NULL_PARTITION if value is None else value
+            files.touch(self.spark, f"{folder}/{self.partition_by}={name}/{_REPLACES}")
+        if noted := {**(note or {}), **layout}:
+            files.write_text(self.spark, f"{folder}/{_NOTE}", json.dumps(noted))
         if row_count or allow_empty:
             commit(self.spark, folder, mode, label)
         return row_count
+
+    def _store(self, rows: DataFrame, folder: str, mode: Mode, replaced: int, gather: bool) -> tuple[int, dict]:
+        """Fill a version folder. Returns the row count, and what a reader must know about the layout."""
+        return self._write_files(rows, folder, gather)
+
+    def _write_files(self, rows: DataFrame, folder: str, gather: bool, **totals: Column) -> tuple[int, dict]:
+        if self.partition_by and gather:
+            # Otherwise every task would write a small file into every partition.
+            rows = rows.hint("rebalance", self.partition_by)
+        if self.sort_by and self.partition_by:
+            rows = rows.sortWithinPartitions(self.partition_by, *self.sort_by)
+        elif self.sort_by:
+            rows = in_key_order(rows, *self.sort_by)
+        return write_measured(rows, folder, self.partition_by, SORTED_PAGE_ROWS if self.sort_by else None, **totals)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from campusmart.functions.numbers import in_units, round_quotient
 from campusmart.operators.aggregates import summarize
 from campusmart.operators.joins import lookup_in_history, star_join
+from campusmart.operators.key_filters import near_keys
 from campusmart.plans.kpi.indicators import GPA_TREND, PERIOD, filter_grades
 from campusmart.plans.warehouse.facts import Facts
 from campusmart.schemas import INT, LONG, TEXT, schema
@@ -16,7 +17,6 @@ from campusmart.sources.scratch import saved_for_block
 from campusmart.sources.stored import StoredTable
 from campusmart.streaming import feeds
 from campusmart.streaming.grade_fact import batch_grade_rows, prepared_enrollments
-from campusmart.streaming.state import in_key_order, touched_ranges
 
 _COUNTED = schema(tahun_akademik=INT, label_semester=TEXT, periode_label=TEXT, sk_mahasiswa=LONG)
 
@@ -72,11 +72,10 @@ class GpaTrendFeed:
         )
         counted = self._counted.read().withColumn("jumlah_mahasiswa", F.lit(0))
         with saved_for_block(per_student, "gpa-batch") as batch:
-            nearby = counted.where(touched_ranges(batch.rows, "sk_mahasiswa") | F.isnull("sk_mahasiswa"))
+            nearby = near_keys(counted, batch.rows, "sk_mahasiswa")
             changes = lookup_in_history(batch.rows, nearby, _COUNTED.names).fillna({"jumlah_mahasiswa": 1})
             self._kpi.full_refresh(_combined(self._kpi.read(), changes), label)
-            uncounted = changes.where(F.col("jumlah_mahasiswa") == 1)
-            self._counted.append_rows(in_key_order(uncounted, "sk_mahasiswa"), label)
+            self._counted.append_rows(changes.where(F.col("jumlah_mahasiswa") == 1), label)
 
     def result(self) -> DataFrame:
         """The KPI over all finished batches."""
@@ -89,4 +88,4 @@ class GpaTrendFeed:
 
     @property
     def _counted(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/counted_students", _COUNTED)
+        return StoredTable(self.spark, f"{self.folder}/counted_students", _COUNTED, sort_by=["sk_mahasiswa"])

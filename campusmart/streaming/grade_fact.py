@@ -6,22 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from campusmart.operators.key_filters import near_keys
 from campusmart.plans.warehouse.facts import Facts, grade_rows
 from campusmart.schemas import WAREHOUSE_SCHEMAS
-from campusmart.sources.scratch import save
+from campusmart.sources.scratch import scratch_folder
 from campusmart.sources.stored import StoredTable
 from campusmart.streaming import feeds
-from campusmart.streaming.state import in_key_order, touched_ranges
 
 
 def prepared_enrollments(context: DataFrame) -> DataFrame:
     """Store enrolments with the columns that their grades inherit, ready for ``batch_grade_rows``."""
-    return save(in_key_order(context, "id_krs"), "enrollment-context").rows
+    spark = context.sparkSession
+    table = StoredTable(spark, scratch_folder(spark, "enrollment-context"), context.schema, sort_by=["id_krs"])
+    table.full_refresh(context)
+    return table.read()
 
 
 def batch_grade_rows(grades: DataFrame, enrollments: DataFrame) -> DataFrame:
-    """The fact rows of a batch of grades. Only the stretches of prepared enrolments that it refers to are read."""
-    return grade_rows(grades, enrollments.where(touched_ranges(grades, "id_krs")))
+    """The fact rows of a batch of grades. Only about the prepared enrolments that it refers to are joined."""
+    return grade_rows(grades, near_keys(enrollments, grades, "id_krs"))
 
 
 @dataclass(frozen=True)

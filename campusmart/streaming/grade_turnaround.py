@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from campusmart.operators.joins import join_many_to_one, lookup_in_history
+from campusmart.operators.key_filters import near_keys
 from campusmart.schemas import DATE, INT, LONG, schema
 from campusmart.sources.scratch import saved_for_block
 from campusmart.sources.stored import StoredTable
 from campusmart.streaming import feeds
-from campusmart.streaming.state import in_key_order, touched_ranges
 
 _ENROLLMENTS = schema(id_krs=LONG, id_mhs=LONG, id_dosen=LONG, tanggal_krs=DATE)
 _WAITING = schema(id_nilai=LONG, id_krs=LONG, tgl_input=DATE)
@@ -44,17 +44,17 @@ class GradeTurnaroundFeed:
         All three tables only grow, by no more than the batch and the grades that it releases. The waiting grades are
         added last, so a replay after any stop sees the same input.
         """
-        known, waiting = self._table("enrollments", _ENROLLMENTS), self._table("waiting_grades", _WAITING)
+        known = self._table("enrollments", _ENROLLMENTS, "id_krs")
+        waiting = self._table("waiting_grades", _WAITING, "id_krs", "id_nilai")
         enrollments, grades = enrollments.select(_ENROLLMENTS.names), grades.select(_WAITING.names)
-        known.append_rows(in_key_order(enrollments, "id_krs"), label)
-        released = join_many_to_one(waiting.read().where(touched_ranges(enrollments, "id_krs")), enrollments, "id_krs")
-        nearby = known.read().where(touched_ranges(grades, "id_krs"))
+        known.append_rows(enrollments, label)
+        released = join_many_to_one(near_keys(waiting.read(), enrollments, "id_krs"), enrollments, "id_krs")
+        nearby = near_keys(known.read(), grades, "id_krs")
         with saved_for_block(lookup_in_history(grades, nearby, ["id_krs"]), "grade-batch") as looked_up:
             days = F.datediff("tgl_input", "tanggal_krs")
             in_time = looked_up.rows.unionByName(released).where(days.between(0, self.max_days))
             self._table("matches", _MATCHES).append_rows(in_time.withColumn("days_to_grade", days), label)
-            early = looked_up.rows.where(F.isnull("tanggal_krs"))
-            waiting.append_rows(in_key_order(early, "id_krs", "id_nilai"), label)
+            waiting.append_rows(looked_up.rows.where(F.isnull("tanggal_krs")), label)
 
     def result(self) -> DataFrame:
         """The matches of all finished batches."""
@@ -64,5 +64,5 @@ class GradeTurnaroundFeed:
         is_grade = F.col("id_nilai").isNotNull()
         self.match(batch.where(~is_grade), batch.where(is_grade), label)
 
-    def _table(self, name: str, columns: StructType) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", columns)
+    def _table(self, name: str, columns: StructType, *sort_by: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", columns, sort_by=sort_by)

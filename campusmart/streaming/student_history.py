@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from campusmart.operators.aggregates import last_per_key
+from campusmart.operators.key_filters import KeyFilter
 from campusmart.operators.merges import IS_CURRENT, VALID_FROM, VALID_TO
 from campusmart.plans.changes import MASTERS_DATE, logged_states, member_states, status_history
 from campusmart.schemas import DATE, INT, LONG, TEXT, schema
 from campusmart.sources.stored import StoredTable
 from campusmart.streaming import feeds
-from campusmart.streaming.state import in_key_order, touched_ranges
 
 _STATES = schema(id_mhs=LONG, tgl_ekstrak=DATE, id_perubahan=LONG, status_mhs=TEXT)
 _HISTORY = schema(id_mhs=LONG, version_no=INT, status_mhs=TEXT, **{VALID_FROM: DATE, VALID_TO: DATE, IS_CURRENT: INT})
@@ -42,11 +42,11 @@ class StudentHistoryFeed:
     def merge(self, changes: DataFrame, students: DataFrame, label: str) -> None:
         """Merge one batch of change log rows, by appending a new revision of its students' versions."""
         arrived = logged_states(changes, "mahasiswa", "status_mhs")
-        self._states.append_rows(in_key_order(arrived, "id_mhs"), label)
+        self._states.append_rows(arrived, label)
         if not self._states.has_label(label):
             return
-        touched, nearby = arrived.select("id_mhs").distinct(), touched_ranges(changes, "id_mhs")
-        theirs = (rows.where(nearby).join(touched, "id_mhs", "left_semi") for rows in (students, self._states.read()))
+        touched, nearby = arrived.select("id_mhs").distinct(), KeyFilter(changes, "id_mhs")
+        theirs = (nearby.narrow(rows).join(touched, "id_mhs", "left_semi") for rows in (students, self._states.read()))
         revision = F.lit(len(self._states.versions()))
         self._history.append_rows(self._versions(*theirs).withColumn("revision", revision), label)
 
@@ -65,7 +65,7 @@ class StudentHistoryFeed:
 
     @property
     def _states(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/delivered_states", _STATES)
+        return StoredTable(self.spark, f"{self.folder}/delivered_states", _STATES, sort_by=["id_mhs"])
 
     @property
     def _history(self) -> StoredTable:

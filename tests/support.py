@@ -2,13 +2,16 @@
 
 import csv
 import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from campusmart.schemas import SOURCE_SCHEMAS
@@ -40,6 +43,36 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=_sort_key)
 
 
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Counter]:
+    """Counts, once the block has ended, the rows that its jobs have ``read`` from files and ``shuffled``."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setJobGroup(group, "measured work")
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, scheduler = context.statusTracker(), context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    planned = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # Spark soon forgets the stages that it has skipped.
+    for stage in filter(tracker.getStageInfo, planned):
+        done = scheduler.statusStore().lastStageAttempt(stage)
+        work.update(read=done.inputRecords(), shuffled=done.shuffleWriteRecords())
+
+
+def in_splits_of(spark: SparkSession, split_bytes: str) -> SparkSession:
+    """A session that gives a task no more than so many bytes of a file."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    return session
+
+
+def files_below(folder: str | Path) -> set[Path]:
+    """Everything in a folder, to tell whether a step has written anything."""
+    return set(Path(folder).rglob("*"))
+
+
 def csv_lines(export: str) -> list[list[str]]:
     """The lines of a CSV file, or of the single one in a folder, as Python's own reader sees them."""
     given = Path(export.removeprefix("file:"))

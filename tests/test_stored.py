@@ -1,5 +1,6 @@
 """Stored tables, the scratch space and retries."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from campusmart.schemas import LONG, schema
-from campusmart.sources import files
+from campusmart.sources import files, stored
 from campusmart.sources.publishing import publication
 from campusmart.sources.retry import with_retries
 from campusmart.sources.scratch import save, saved_passes, shared_folder
@@ -64,6 +65,44 @@ def test_a_named_partition_is_emptied_if_no_row_is_left_for_it(spark, tmp_path,
     assert tuples(table.read()) == [(1, 5), (2, 2)]
 
 
+def test_a_patch_replaces_some_partitions_and_adds_to_others(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path), COLUMNS, partition_by="part")
+    table.full_refresh(rows((1, 1), (2, 2), (3, None)))
+    table.patch(rows((4, 1), (5, 2)), replaced=[1, None])
+    assert tuples(table.read()) == [(2, 2), (4, 1), (5, 2)]
+    assert tuples(table.read([2, 9])) == [(2, 2), (5, 2)]
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["part=1", "part=__HIVE_DEFAULT_PARTITION__"]
+
+
+def test_a_sorted_table_is_compacted_after_many_appends(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_APPENDS", 2)
+    table = StoredTable(spark, str(tmp_path), COLUMNS, sort_by=["id"])
+    for number in (0, 1, 2, 3, 3, 4):
+        table.append_rows(rows((number, 0)), f"batch-{number}")
+    assert tuples(table.read(), "id") == list(zip(range(5))) and len(table.live_folders()) == 2
+
+
+def test_a_publication_that_was_killed_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    def publish(folder: Path, **texts: str) -> None:
+        with publication(spark, str(folder)) as staging:
+            for name, text in texts.items():
+                Path(staging, name).write_text(text)
+
+    def rename_and_keep_a_copy(*arguments, rename=files.rename) -> None:
+        rename(*arguments)
+        left_behind.append(shutil.copytree(tmp_path / "live", tmp_path / f"killed-{len(left_behind)}"))
+
+    publish(tmp_path / "live", a="old", b="old")
+    left_behind = []
+    with monkeypatch.context() as patched:
+        patched.setattr(files, "rename", rename_and_keep_a_copy)
+        publish(tmp_path / "live", a="new", b="new")
+    assert len(left_behind) == 4
+    for folder in left_behind:
+        publish(folder, c="later")
+        assert [(folder / name).read_text() for name in "abc"] == ["new", "new", "later"]
+
+
 def test_a_loop_keeps_only_its_latest_pass(spark):
     numbers = spark.range(3)
     with saved_passes("doubling") as save_pass:

@@ -16,12 +16,10 @@ from campusmart.plans.warehouse.facts import Facts
 from campusmart.schemas import SOURCE_SCHEMAS
 from campusmart.sources import stored
 from campusmart.sources.catalog import Sources
-from campusmart.sources.scratch import save
 from campusmart.streaming.feeds import read_arrivals
 from campusmart.streaming.gpa_trend import GpaTrendFeed
 from campusmart.streaming.grade_fact import GradeFactFeed
 from campusmart.streaming.grade_turnaround import GradeTurnaroundFeed
-from campusmart.streaming.state import in_key_order, touched_ranges
 from campusmart.streaming.student_history import StudentHistoryFeed
 from campusmart.streaming.weekly_enrollments import WeeklyEnrollmentsFeed
 from tests.support import assert_matches_sql, tuples
@@ -158,11 +156,3 @@ def test_a_turnaround_batch_does_not_rewrite_the_waiting_grades(spark, frame, tm
     assert written == [1, 2, 3, 4, 5]
     feed.match(frame(SOURCE_SCHEMAS["krs"], (2, 1, 1, 1, 1, day, "Pending")), grades.limit(0), "last")
     assert tuples(feed.result(), "id_nilai", "days_to_grade") == [(2, 0)]
-
-
-def test_a_batch_reads_only_the_state_near_its_keys(spark, frame):
-    state = save(in_key_order(spark.range(2_000_000), "id"), "state").rows
-    nearby = state.where(touched_ranges(frame("id long", (5,), (7,), (None,), (1_999_000,)), "id"))
-    assert tuples(nearby) == [(5,), (6,), (7,), (1_999_000,)]
-    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() < 100_000
