@@ -62,11 +62,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def split_bytes(spark: SparkSession) -> int:
-    """The most bytes of a splittable file that the session gives to one task."""
-    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-
-
 def run_together[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -1,6 +1,6 @@
 """The operational tables and external files that every job starts from."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -36,7 +36,7 @@ DATABASE_TABLES = (
 SCHOOL_HEADINGS = {"Nama Sekolah": "nama_sekolah", "Akreditasi": "akreditasi"}
 
 # Where the columns of the province and faculty lists stand in the combined table ``referensi``.
-_COMBINED_LISTS = {
+COMBINED_LISTS = {
     "provinsi": {"kode": "kode_provinsi", "nama": "nama_provinsi"},
     "fakultas": {"id_ref": "id_fakultas", "kode": "kode_fakultas", "nama": "nama_fakultas"},
 }
@@ -73,7 +73,10 @@ class Sources:
         paths = [tables, *filter(None, (self.wage_csv, self.school_workbooks))]
         listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
         combined = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return str(listed.coalesce(self.spark.sparkContext.defaultParallelism).agg(combined).first()[0])
+        (visible,) = listed.coalesce(self.spark.sparkContext.defaultParallelism).agg(combined).first()
+        # Spark's listing skips names that start with an underscore or a dot, but workbooks are read under any name.
+        workbooks = self.school_workbooks or f"{self.folder}/akreditasi_sma.xlsx"
+        return repr([visible, *(files.versions_of(self.spark, at) for at in (workbooks, f"{workbooks}/[_.]*"))])
 
     def _open(self, name: str) -> DataFrame | None:
         spark, path, declared = self.spark, f"{self.folder}/{name}", SOURCE_SCHEMAS[name]
@@ -91,13 +94,37 @@ class Sources:
         return staged.read() if staged.versions() else None
 
     def _derive_list(self, name: str) -> DataFrame:
-        if name in _COMBINED_LISTS and (combined := self._open("referensi")) is not None:
-            return conform(combined.where(F.col("jenis") == name), SOURCE_SCHEMAS[name], _COMBINED_LISTS[name])
+        if name in COMBINED_LISTS and (combined := self._open("referensi")) is not None:
+            return list_within(combined, name)
         if name == "referensi":
             return _combine_lists(self["provinsi"], self["fakultas"])
         raise FileNotFoundError(f"There is no table {name} in {self.folder}")
 
 
+@dataclass(frozen=True)
+class Overlay:
+    """Sources in which some ``tables`` are replaced, each by what its function gives when the table is asked for."""
+
+    base: "Sources | Overlay"
+    tables: Mapping[str, Callable[[], DataFrame]]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.tables[name]() if name in self.tables else self.base[name]
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.base.spark
+
+    @property
+    def fingerprint(self) -> str:
+        return self.base.fingerprint
+
+
+def list_within(combined: DataFrame, name: str) -> DataFrame:
+    """The provinces or the faculties in the combined table."""
+    return conform(combined.where(F.col("jenis") == name), SOURCE_SCHEMAS[name], COMBINED_LISTS[name])
+
+
 def _combine_lists(provinces: DataFrame, faculties: DataFrame) -> DataFrame:
     """The two lists as one table. Provinces have no id of their own, so they get negative ones."""
     own_id = -1 - F.monotonically_increasing_id()

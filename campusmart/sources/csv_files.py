@@ -3,63 +3,83 @@
 import csv
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
-from functools import reduce
-from itertools import starmap
+from collections.abc import Collection, Sequence
 from posixpath import dirname
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from campusmart.operators.ordering import order_report
-from campusmart.session import split_bytes
+from campusmart.schemas import TEXT
 from campusmart.sources import files, stored
+from campusmart.sources.framing import FramedText
+from campusmart.sources.scanners import CSV_RECORDS
 
-_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
+_FIELDS = {
     "quote": '"',
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_DIALECT = {**_FIELDS, "header": True, "encoding": "UTF-8"}
 _READING = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
 _INFERRED_TYPES = ("long", "double", "string")
-_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
-_WHOLE_RECORD = rf"\A(?:{_FIELD}(?:,{_FIELD})++)?\z"
+
+# The character that ``from_csv`` takes for the end of a record.
+_RESERVED = "\uffff"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a file or a folder of files, each by its own header, with an empty field as null.
 
-    The schema's columns are found by heading, and others are ignored. A missing heading, or a value that does not fit
-    its type, raises an error. Without a schema all columns are read and numbers are recognised. A large file is
-    shared among tasks, unless one of its values spans lines: deliver a large table of that kind as many files.
+    The schema's columns are found by heading, and others are ignored. A missing heading, a value that does not fit its
+    type, or a quote that is never closed raises an error. Without a schema all columns are read and numbers are
+    recognised. Records end with LF, CRLF or CR in any mix, and empty lines are skipped. A large file is shared among
+    tasks, also if its values span lines.
     """
-    splittable, scans = _splittable_files(spark, path), defaultdict(list)
-    for headings, paths in files_by_headings(spark, path).items():
-        for file in paths:
-            scans[headings, file in splittable].append(file)
-
-    def scan(headings: Sequence[str], split: bool) -> DataFrame:
-        wanted = schema or StructType([StructField(name, StringType()) for name in headings])
-        rows = read_layout(spark, headings, scans[headings, split], wanted, split)
-        return rows.select(schema.names) if schema else rows
-
-    united = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), starmap(scan, scans))
-    return united if schema else _with_inferred_types(united)
-
-
-def _splittable_files(spark: SparkSession, path: str) -> set[str]:
-    """The files beyond one task's share in which every line is a whole record. Smaller files are not opened."""
-    lines = spark.read.text(path).where(F.col("_metadata.file_size") > split_bytes(spark))
-    line = F.col("value")
-    is_record = (line.contains(",") & ~line.contains('"')) | line.rlike(_WHOLE_RECORD)
-    checked = lines.groupBy("_metadata.file_path").agg(F.bool_and(is_record))
-    return {unquote(file) for file, all_whole in checked.collect() if all_whole}
+    found = CsvFiles(spark, path)
+    if schema is not None:
+        return found.read(schema).select("row.*")
+    names = dict.fromkeys(heading for headings in found.headings.values() for heading in headings)
+    texts = StructType([StructField(name, TEXT) for name in names])
+    return _with_inferred_types(found.read(texts, optional=names).select("row.*"))
+
+
+class CsvFiles:
+    """The files at a path. ``headings`` has those in each one's first line, in the order of the files' numbers."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._text = FramedText(spark, path, CSV_RECORDS)
+        self.headings = {file: tuple(*csv.reader([line or ""])) for file, line in self._text.first_lines.items()}
+        if not self.headings:
+            raise FileNotFoundError(f"There is no CSV file with a header at {path}")
+        if headless := [file for file, headings in self.headings.items() if not headings]:
+            raise ValueError(f"{headless[0]} has no headings in its first line")
+
+    def read(self, wanted: StructType, optional: Collection[str] = ()) -> DataFrame:
+        """Each record's ``file_no``, ``place`` and ``row``. An ``optional`` column is null where a file lacks it."""
+        layouts, stand_in = defaultdict(list), F.lit(uuid.uuid4().hex)
+        for file_no, (file, headings) in enumerate(self.headings.items()):
+            if missing := [name for name in wanted.names if name not in (*headings, *optional)]:
+                raise ValueError(f"{file} lacks the headings {missing}")
+            layouts[headings].append(str(file_no))
+
+        def fields(headings: Sequence[str]) -> Column:
+            types = {headings.index(own.name): own.dataType for own in wanted if own.name in headings}
+            layout = ", ".join(f"_{at} {types.get(at, TEXT).simpleString()}" for at in range(len(headings)))
+            parsed = F.from_csv(F.replace("record", F.lit(_RESERVED), stand_in), layout, _FIELDS | {"mode": "FAILFAST"})
+            return F.when(F.expr(f"file_no IN ({', '.join(layouts[headings])})"), parsed)
+
+        def value(own: StructField) -> Column:
+            places = (f"fields_{n}._{names.index(own.name)}" for n, names in enumerate(layouts) if own.name in names)
+            found = F.coalesce(*places, F.lit(None).cast(own.dataType))
+            return (F.replace(found, stand_in, F.lit(_RESERVED)) if own.dataType == TEXT else found).alias(own.name)
+
+        records = self._text.records().where(F.col("place") > 0)
+        split = records.withColumns({f"fields_{n}": fields(headings) for n, headings in enumerate(layouts)})
+        return split.select("file_no", "place", F.struct(*map(value, wanted)).alias("row"))
 
 
 def _with_inferred_types(texts: DataFrame) -> DataFrame:
@@ -72,33 +92,6 @@ def _with_inferred_types(texts: DataFrame) -> DataFrame:
     return texts.select(*(own.cast(kind) for own, kind in zip(columns, texts.agg(*fitting).first(), strict=True)))
 
 
-def files_by_headings(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The files at a path, grouped by the headings in their first line."""
-    first_blocks = spark.read.text(path).where("_metadata.file_block_start = 0")
-    lines = first_blocks.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
-    layouts = defaultdict(list)
-    for file, header in sorted(lines.groupBy("file_path").agg(F.min_by("value", "place")).collect()):
-        layouts[tuple(next(csv.reader([header.removeprefix("\ufeff")])))].append(unquote(file))
-    if not layouts:
-        raise FileNotFoundError(f"There is no CSV file with a header at {path}")
-    return layouts
-
-
-def read_layout(
-    spark: SparkSession, headings: Sequence[str], paths: Sequence[str], wanted: StructType, split: bool = False
-) -> DataFrame:
-    """One scan of files that have the same headings. Columns that are not wanted are text, under made-up names.
-
-    With ``split`` the files are cut at any line, so none of their values may span lines.
-    """
-    if missing := [name for name in wanted.names if name not in headings]:
-        raise ValueError(f"{paths[0]} lacks the headings {missing}")
-    placed = {headings.index(field.name): field for field in wanted}
-    fields = [placed.get(place, StructField(f"_unused_{place}", StringType())) for place in range(len(headings))]
-    reader = spark.read.schema(StructType(fields)).options(**_READING).option("multiLine", not split)
-    return reader.csv(list(map(files.literal, paths)))
-
-
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what was written here with exactly these columns. Unlike ``read_csv``, it keeps empty text."""
     return spark.read.schema(schema).options(**_READING, enforceSchema=False, nullValue=uuid.uuid4().hex).csv(path)

@@ -5,9 +5,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from campusmart.operators.aggregates import summarize, union_all
+from campusmart.operators.aggregates import summarize
 from campusmart.schemas import INT, LONG, TEXT, schema
-from campusmart.sources.csv_files import files_by_headings, read_layout
+from campusmart.sources.csv_files import CsvFiles
 from campusmart.sources.scratch import save
 from campusmart.sources.stored import StoredTable
 
@@ -23,23 +23,20 @@ def read_wage_releases(spark: SparkSession, path: str) -> tuple[DataFrame, list[
     A line has its ``release_no``, which counts the files from 0 by name with numbers in numeric order, its ``place``
     in the file, ``kode_provinsi``, ``nama_provinsi`` and ``wages`` by year. A file without the code raises an error.
     """
-    headed = {file: headings for headings, paths in files_by_headings(spark, path).items() for file in paths}
-    releases, all_years = [], set()
-    for release_no, file in enumerate(sorted(headed, key=_natural_order)):
-        years = {int(match[1]): match[0] for match in map(_WAGE_HEADING.fullmatch, headed[file]) if match}
-        named = {"nama_provinsi": TEXT} if "nama_provinsi" in headed[file] else {}
-        columns = schema(kode_provinsi=INT, **named, **dict.fromkeys(years.values(), LONG))
-        wages = F.create_map(*(part for year, heading in years.items() for part in (F.lit(year), F.col(heading))))
-        lines = read_layout(spark, headed[file], [file], columns).select(
-            F.lit(release_no).alias("release_no"),
-            F.monotonically_increasing_id().alias("place"),
-            "kode_provinsi",
-            (F.col("nama_provinsi") if named else F.lit(None).cast(TEXT)).alias("nama_provinsi"),
-            wages.cast("map<int, long>").alias("wages"),
-        )
-        releases.append(lines)
-        all_years.update(years)
-    return save(union_all(releases), "wage-lines").rows, sorted(all_years)
+    releases = CsvFiles(spark, path)
+    stated = [[int(m[1]) for m in map(_WAGE_HEADING.fullmatch, own) if m] for own in releases.headings.values()]
+    years, in_order = sorted({year for own in stated for year in own}), sorted(releases.headings, key=_natural_order)
+    columns = schema(kode_provinsi=INT, nama_provinsi=TEXT, **{f"ump_{year:04d}": LONG for year in years})
+    wages = F.create_map(*(part for year in years for part in (F.lit(year), F.col(f"row.ump_{year:04d}"))))
+    own_years = F.get(F.lit(stated).cast("array<array<int>>"), "file_no")
+    lines = releases.read(columns, optional=columns.names[1:]).select(
+        F.get(F.lit([in_order.index(file) for file in releases.headings]), "file_no").alias("release_no"),
+        "place",
+        "row.kode_provinsi",
+        "row.nama_provinsi",
+        F.map_filter(wages.cast("map<int, long>"), lambda year, _: F.array_contains(own_years, year)).alias("wages"),
+    )
+    return save(lines, "wage-lines").rows, years
 
 
 def wages_by_heading(spark: SparkSession, path: str) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from campusmart.schemas import BOOLEAN, DATE, INT, LONG, SCORE, TEXT, TIMESTAMP, schema
-from campusmart.sources.catalog import read_wage_lines
+from campusmart.sources.catalog import Sources, read_wage_lines
 from campusmart.sources.csv_files import export_csv, latest_export, read_csv, read_export, write_csv
-from campusmart.sources.sql_dump import read_insert_dump, restore_all_tables, restore_dump
+from campusmart.sources.sql_dump import read_insert_dump, restore_all_tables, restore_dump, restore_script
 from campusmart.sources.stored import StoredTable
 from campusmart.sources.wages import store_wage_history
 from campusmart.sources.workbooks import read_workbooks
-from tests.support import csv_lines, tuples
+from tests.support import csv_lines, in_splits_of, tuples
 from tests.workbooks import inline_rows, write_workbook
 
 SPARK_ERROR = PySparkException, Py4JJavaError
@@ -40,15 +40,21 @@ def test_csv_round_trip_keeps_any_text(spark, frame, tmp_path):
 
 
 @pytest.mark.parametrize("breaks", [[], ["\n"], ["\r"]], ids=["one line each", "line feeds", "carriage returns"])
-def test_a_large_csv_file_is_shared_among_tasks_unless_values_span_lines(spark, frame, tmp_path, breaks):
+def test_a_large_csv_file_is_shared_among_tasks_also_if_values_span_lines(spark, frame, tmp_path, breaks):
     columns = schema(a=TEXT, id=LONG, b=TEXT)
     rows = frame(columns, *odd_rows([*PIECES, *breaks]))
     write_csv(rows.coalesce(1), f"{tmp_path}/out")
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
-    read = read_csv(session, f"{tmp_path}/out", columns)
+    read = read_csv(in_splits_of(spark, "16k"), f"{tmp_path}/out", columns)
     assert tuples(read) == tuples(rows.replace("", None))
-    assert (read.select(F.spark_partition_id()).distinct().count() > 1) == (not breaks)
+    assert read.select(F.spark_partition_id()).distinct().count() > 3
+
+
+@pytest.mark.parametrize("split_bytes", ["7", "1g"])
+def test_mixed_line_ends_and_stray_quotes_are_read_alike_at_any_split_size(spark, tmp_path, split_bytes):
+    content = 'a,b\n1,y\r\n2,5" disk\r3,"\r\n\n4,""x""\n"\n\n5,\uffff\r\n6,3" tape'
+    (tmp_path / "t.csv").write_bytes(content.encode())
+    rows = read_csv(in_splits_of(spark, split_bytes), f"{tmp_path}/t.csv", schema(a=INT, b=TEXT))
+    assert tuples(rows) == [(1, "y"), (2, '5" disk'), (3, '\r\n\n4,"x"\n'), (5, "\uffff"), (6, '3" tape')]
 
 
 def test_csv_from_other_tools(spark, tmp_path):
@@ -64,7 +70,10 @@ def test_each_csv_file_is_read_by_its_own_headings(spark, tmp_path):
     assert tuples(read_csv(spark, str(tmp_path))) == [(1, 2, None), (3, 4, "x")]
 
 
-@pytest.mark.parametrize(("content", "error"), [("a,c\n1,2\n", ValueError), ("a,b\n1,x\n", SPARK_ERROR)])
+@pytest.mark.parametrize(
+    ("content", "error"),
+    [("a,c\n1,2\n", ValueError), ('a,b\n1,"2\n', ValueError), ("a,b\n1,x\n", SPARK_ERROR), ("a,b\n1\n", SPARK_ERROR)],
+)
 def test_csv_with_a_missing_heading_or_wrong_value_fails(spark, tmp_path, content, error):
     (tmp_path / "t.csv").write_text(content)
     with pytest.raises(error):
@@ -115,6 +124,14 @@ def test_every_workbook_is_read_whatever_its_name(spark, tmp_path):
     assert tuples(read_workbooks(spark, str(tmp_path), schema(Name=TEXT))) == [(name, 2, name) for name in names]
 
 
+def test_a_new_workbook_with_a_hidden_name_changes_the_fingerprint(spark, empty_dir, tmp_path):
+    fingerprints = set()
+    for name in ("a.xlsx", "_c.xlsx", ".d.xlsx"):
+        write_workbook(tmp_path / name, inline_rows(["Name"]))
+        fingerprints.add(Sources(spark, empty_dir, school_workbooks=str(tmp_path)).fingerprint)
+    assert len(fingerprints) == 3
+
+
 def test_a_workbook_without_a_heading_fails(spark, tmp_path):
     write_workbook(tmp_path / "one.xlsx", inline_rows(["Other"], ["x"]))
     with pytest.raises(SPARK_ERROR, match="one.xlsx lacks the headings"):
@@ -171,12 +188,47 @@ def test_dump_columns_follow_the_create_statement(spark, tmp_path):
         read_insert_dump(spark, dump, "t", schema(other=TEXT))
 
 
+@pytest.mark.parametrize("split_bytes", ["11", "1g"])
+def test_a_script_is_restored_whatever_its_layout(spark, tmp_path, split_bytes):
+    dump = write_dump(
+        tmp_path,
+        "\\connect registrar",
+        "create  table Public.T (id int not  null, Name text, ok boolean); /* it's;",
+        "INSERT INTO t VALUES (0, '', true); */ SET x = 'INSERT INTO t;'; insert into t values (1, 'a;",
+        "-- b', TRUE), (null, 'c', null) ,( 2 , null , False );Insert",
+        "  Into public . t (OK, id) -- don't; stop",
+        "  Values(true,3) on conflict do nothing;",
+        "CREATE FUNCTION f() RETURNS void AS $body$ SELECT 1; INSERT INTO t VALUES (0, ', true); $body$;",
+    )
+    (restored,) = restore_script(in_splits_of(spark, split_bytes), dump, f"{tmp_path}/out").values()
+    assert tuples(restored.rows) == [(1, "a;\r\n-- b", 1), (2, None, 0), (3, None, 1)]
+    assert restored.counts == (3, 1)
+
+
+def test_the_copy_data_of_another_table_is_skipped(spark, tmp_path):
+    dump = write_dump(tmp_path, "COPY other (a) FROM stdin;", "it's; /*", "\\.", "INSERT INTO t VALUES (1);")
+    assert tuples(read_insert_dump(spark, dump, "t", schema(a=INT))) == [(1,)]
+
+
+@pytest.mark.parametrize("ending", ["(1, 'cut off", "(1, 'a', 'cut off", "(1, 'a')", "(1, 'a'); /* cut off"])
+def test_a_script_that_ends_inside_a_statement_fails(spark, tmp_path, ending):
+    with pytest.raises(ValueError, match="dump.sql ends inside a statement"):
+        read_insert_dump(spark, write_dump(tmp_path, f"INSERT INTO t VALUES {ending}"), "t", schema(a=INT, b=TEXT))
+
+
 @pytest.mark.parametrize(
-    "values", ["(1);", "(1, 'a', 2);", "(1, 'cut off", "(1, 'a', 'cut off", "(1, 'a'), (2, 'b');", "('x', 'a');"]
+    "rest",
+    [
+        *(f"VALUES {rows};" for rows in ("(1)", "(1, 'a', 2)", "('x', 'a')", "(1, DEFAULT)", "(1, 'a') (2, 'b')")),
+        "VALUES (1, 'a'), (2);",
+        "VALUES (1, 'a'),;",
+        "(a, a) VALUES (1, 2);",
+        "SELECT 1, 'a';",
+    ],
 )
-def test_an_unreadable_insert_fails(spark, tmp_path, values):
+def test_an_unreadable_insert_fails(spark, tmp_path, rest):
     with pytest.raises(SPARK_ERROR):
-        dump = write_dump(tmp_path, f"INSERT INTO t VALUES {values}")
+        dump = write_dump(tmp_path, f"INSERT INTO t {rest}")
         read_insert_dump(spark, dump, "t", schema(a=INT, b=TEXT)).collect()
 
 
@@ -206,11 +258,14 @@ def test_a_dump_is_restored_by_its_own_definitions(spark, tmp_path):
         ");",
         "ALTER TABLE ONLY public.t",
         "    ADD CONSTRAINT later UNIQUE (name, active);",
-        "CREATE TABLE unused (day date PRIMARY KEY);",
+        "CREATE TABLE unused (day date NOT NULL);",
+        "CREATE TABLE keyed (day date PRIMARY KEY);",
+        "INSERT INTO keyed VALUES (NULL);",
         "INSERT INTO public.t VALUES (NULL, 1, true);",
         "INSERT INTO public.t VALUES ('NULL', 80.5, false);",
     )
     assert tuples(restore_all_tables(spark, dump, f"{tmp_path}/out")) == [
+        ("keyed", "day", 1, False, 1, 0, 0),
         ("t", "active", 3, False, 2, 1, 2),
         ("t", "name", 1, True, 2, 1, 2),
         ("t", "score", 2, False, 2, 1, 1),
@@ -225,7 +280,9 @@ def test_a_dump_is_restored_by_its_own_definitions(spark, tmp_path):
     ("line", "message"),
     [
         ("CREATE TABLE t (b int);", "twice"),
-        ("COPY public.t (a) FROM stdin;", "by COPY"),
+        ("COPY public.t (a) FROM stdin;\n1\n\\.", "by COPY"),
+        ("SET x = 1 INSERT INTO t VALUES (1);", "Unreadable INSERT"),
+        ("REPLACE INTO t VALUES (1);", "Unreadable INSERT"),
         ("INSERT INTO other VALUES (1);", "no CREATE TABLE statement for .'other'"),
     ],
 )
