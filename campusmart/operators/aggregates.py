@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 
 from campusmart.functions.numbers import round_quotient
 
+# How each of some columns is folded, by a function like sum that may be applied again to its own results.
+type Folds = Mapping[str, Callable[[str], Column]]
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)
 
 
-def summarize(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
+def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: Column) -> DataFrame:
     """One row per group with the named aggregates; exactly one row if there are no keys."""
     return rows.groupBy(*keys).agg(*(measure.alias(name) for name, measure in measures.items()))
 
 
-def roll_up(rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Callable[[str], Column]]) -> DataFrame:
-    """One row per group with each named column folded, by a function like sum that may be applied again later."""
+def roll_up(rows: DataFrame, keys: Sequence[str], folds: Folds) -> DataFrame:
+    """One row per group with each named column folded."""
     return summarize(rows, keys, **{name: fold(name) for name, fold in folds.items()})
 
 

@@ -1,13 +1,57 @@
 """Checks of the constraints that a database would enforce and files do not.
 
-Each returns one row per check, also when nothing is wrong, starting with ``table_name``, ``column_name`` and ``rule``.
+Each audit returns one row per check, also when nothing is wrong, starting with ``table_name``, ``column_name`` and
+``rule``. There is one for each kind of constraint, and ``audit_tables`` does all at once. ``screen_rows`` says which
+rows a database would have refused.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import batched
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from campusmart.operators.aggregates import roll_up, summarize, union_all
+from campusmart.operators.joins import flag_members, join_many_to_one
+
+# Why a row is refused, in the order in which that is checked.
+REASONS = ("not_null", "length", "range", "foreign_key", "unique")
+
+_RULES_PER_MASK = 63
+
+# A column's greatest length, or its range with both ends allowed.
+type Limit = int | tuple[int, int]
+
+
+class ConstraintViolation(ValueError):
+    """Data that breaks a constraint was kept from being published."""
+
+
+@dataclass(frozen=True)
+class Constraints:
+    """What a table's rows must meet. ``unique`` names each key's rule; a reference is to a table and its column."""
+
+    required: Sequence[str] = ()
+    limits: Mapping[str, Limit] = field(default_factory=dict)
+    references: Mapping[str, tuple[str, str]] = field(default_factory=dict)
+    unique: Mapping[str, Sequence[str]] = field(default_factory=dict)
+
+    def row_rules(self) -> Iterator[tuple[str, str, Column]]:
+        """The column, name and breach of each rule that can be told from a row alone."""
+        for column in self.required:
+            yield column, "not_null", F.isnull(column)
+        for column, limit in sorted(self.limits.items(), key=lambda item: isinstance(item[1], tuple)):
+            yield column, *_breach(column, limit)
+
+
+def _breach(column: str, limit: Limit) -> tuple[str, Column]:
+    if isinstance(limit, tuple):
+        return "range", ~F.col(column).between(*limit)
+    return "length", F.length(column) > limit
+
 
 def _check(table: str, column: str, rule: str) -> list[Column]:
     return [F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule")]
@@ -42,14 +86,115 @@ def audit_foreign_keys(child: DataFrame, table: str, column: str, parent_keys: D
     return orphans.agg(*_check(table, column, "foreign_key"), violations, F.count("*").alias("missing_keys"))
 
 
-def audit_types(rows: DataFrame, table: str, limits: Mapping[str, int | tuple[int, int]]) -> DataFrame:
-    """The rows that break each column's limit: a greatest length, or a range with both ends allowed."""
+def audit_types(rows: DataFrame, table: str, limits: Mapping[str, Limit]) -> DataFrame:
+    """The rows that break each column's limit."""
 
-    def finding(column: str, limit: int | tuple[int, int]) -> Column:
-        is_range = isinstance(limit, tuple)
-        broken = ~F.col(column).between(*limit) if is_range else F.length(column) > limit
-        check = _check(table, column, "range" if is_range else "length")
-        return F.struct(*check, F.count_if(broken).alias("violations"))
+    def finding(column: str, limit: Limit) -> Column:
+        rule, broken = _breach(column, limit)
+        return F.struct(*_check(table, column, rule), F.count_if(broken).alias("violations"))
 
     findings = F.array(*(finding(column, limit) for column, limit in limits.items()))
     return rows.agg(findings.alias("findings")).select(F.inline("findings"))
+
+
+class _Check(NamedTuple):
+    table_name: str
+    column_name: str
+    rule: str
+    is_key: bool = False
+
+
+def audit_tables(tables: Mapping[str, DataFrame], constraints: Mapping[str, Constraints]) -> DataFrame:
+    """All constraints of some tables, with the counts of the single audits, from one scan of each table.
+
+    A table is grouped by each of its keys, each reference and the rules that a row breaks, as grouping sets of one
+    aggregate. The values that references use then meet the keys that the same scans found, so no parent is read again.
+    ``surplus_rows`` is null but for keys, and ``missing_keys`` but for references.
+    """
+    checks: list[_Check] = []
+    targets = sorted({target for own in constraints.values() for target in own.references.values()})
+    names = dict.fromkeys([*constraints, *(table for table, _ in targets)])
+    suspects = union_all(
+        _suspect_values(tables[name], name, constraints.get(name, Constraints()), targets, checks) for name in names
+    )
+    is_provided = F.bool_or(F.isnull("check")).over(Window.partitionBy("target", "value"))
+    faults = suspects.withColumn("provided", is_provided).where("NOT provided").selectExpr("check", "1L AS n", "rows")
+    even_if_sound = faults.sparkSession.range(0, len(checks), 1, 1).selectExpr("int(id)", "0L", "0L")
+    counts = roll_up(faults.union(even_if_sound), ["check"], {"n": F.sum, "rows": F.sum})
+    labels = (F.get(F.lit(list(own)), "check").alias(name) for name, *own in zip(_Check._fields, *checks, strict=True))
+    return counts.select(*labels, "n", "rows").selectExpr(
+        *_Check._fields[:3],
+        "if(is_key, n, rows) AS violations",
+        "if(is_key, rows - n, NULL) AS surplus_rows",
+        "if(rule = 'foreign_key', n, NULL) AS missing_keys",
+    )
+
+
+def _suspect_values(
+    rows: DataFrame, table: str, own: Constraints, targets: Sequence[tuple[str, str]], checks: list[_Check]
+) -> DataFrame:
+    """Each ``value`` that fails a ``check``, or needs a ``target`` key, with its ``rows``. Adds to ``checks``.
+
+    The table's own keys that others refer to are listed too, without a check.
+    """
+    uses: dict[tuple[str, ...], list[str]] = defaultdict(list)
+
+    def use(columns: Sequence[str], condition: str, check: _Check | None, target: tuple | None = None) -> None:
+        numbers = len(checks) if check else "NULL", targets.index(target) if target else "NULL"
+        complete = " AND ".join(f"`{column}` IS NOT NULL" for column in columns)
+        uses[tuple(sorted(columns))].append(f"({complete} AND {condition}, int({numbers[0]}), int({numbers[1]}))")
+        checks.extend(filter(None, [check]))
+
+    for rule, columns in own.unique.items():
+        use(columns, "rows > 1", _Check(table, ",".join(columns), rule, is_key=True))
+    for column, target in own.references.items():
+        use([column], "true", _Check(table, column, "foreign_key"), target)
+    for target in targets:
+        if target[0] == table:
+            use(target[1:], "true", None, target)
+    for number, rules in enumerate(batched(own.row_rules(), _RULES_PER_MASK)):
+        mask, bits = f"_broken_{number}", []
+        for bit, (column, rule, broken) in enumerate(rules):
+            use([mask], f"getbit({mask}, {bit}) = 1", _Check(table, column, rule))
+            bits.append(F.when(broken, 1 << bit).otherwise(0).cast("long"))
+        rows = rows.withColumn(mask, sum(bits))
+
+    grouped_by = list(dict.fromkeys(column for columns in uses for column in columns))
+    groups = rows.groupingSets(list(uses), *grouped_by).agg(F.grouping_id().alias("_set"), F.count("*").alias("rows"))
+    cases = []
+    for columns, entries in uses.items():
+        grouping_id = sum(1 << bit for bit, column in enumerate(reversed(grouped_by)) if column not in columns)
+        cases.append(f"WHEN {grouping_id} THEN array({', '.join(entries)})")
+    used = groups.selectExpr(
+        f"inline(CASE _set {' '.join(cases)} END) AS (applies, check, target)",
+        f"concat_ws(',', {', '.join(f'string(`{column}`)' for column in grouped_by)}) AS value",
+        "rows",
+    )
+    return used.where("applies").drop("applies")
+
+
+def enforce(findings: DataFrame) -> None:
+    """Raise ``ConstraintViolation`` with a line for each check of an audit that has found something."""
+    broken = findings.where(F.col("violations") > 0).select("table_name", "column_name", "rule", "violations")
+    if lines := ["{}.{} breaks {} {} times".format(*finding) for finding in sorted(broken.collect())]:
+        raise ConstraintViolation("\n".join(lines))
+
+
+def screen_rows(rows: DataFrame, own: Constraints, parents: Mapping[str, DataFrame], order_by: str) -> DataFrame:
+    """Add the first of ``REASONS`` for which each row is refused, or null. A reference must be found in ``parents``.
+
+    Of the otherwise sound rows that share a unique value, the first by ``order_by`` is accepted. Several unique keys
+    are checked one after the other.
+    """
+    breaches = [F.when(broken, rule) for _, rule, broken in own.row_rules()]
+    flagged = rows
+    for column, (parent, key) in own.references.items():
+        flagged = flag_members(flagged, parents[parent].select(key).toDF(column), column, f"_has_{column}")
+        breaches.append(F.when(F.isnotnull(column) & ~F.col(f"_has_{column}"), "foreign_key"))
+    screened = flagged.select(*rows.columns, F.coalesce(*breaches, F.lit(None).cast("string")).alias("reason"))
+    for columns in own.unique.values():
+        sound = screened.where(F.isnull("reason")).dropna(subset=list(columns))
+        shared = summarize(sound, columns, _first=F.min(order_by), _rows=F.count("*")).where(F.col("_rows") > 1)
+        reason = F.coalesce("reason", F.when(F.col(order_by) > F.col("_first"), "unique"))
+        screened = join_many_to_one(screened, shared, columns, "left").select(*rows.columns, reason.alias("reason"))
+    return screened

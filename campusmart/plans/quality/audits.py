@@ -1,11 +1,20 @@
 """The constraints of the operational schema, checked over files."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusmart.functions.academic import MAX_POINTS, MAX_SCORE
 from campusmart.operators.aggregates import union_all
-from campusmart.operators.constraints import audit_foreign_keys, audit_not_null, audit_types, audit_unique
+from campusmart.operators.constraints import (
+    Constraints,
+    audit_foreign_keys,
+    audit_not_null,
+    audit_tables,
+    audit_types,
+    audit_unique,
+)
 from campusmart.schemas import SOURCE_SCHEMAS
 from campusmart.sources.catalog import Sources
 
@@ -93,6 +102,37 @@ VALUE_LIMITS = {
 }
 
 
+def _required(table: str) -> list[str]:
+    return [name for name in SOURCE_SCHEMAS[table].names if name not in OPTIONAL_COLUMNS.get(table, ())]
+
+
+# What the registrar's database enforces: all of the above but business keys and ranges.
+SCHEMA_CONSTRAINTS = {
+    table: Constraints(
+        required=_required(table),
+        limits={column: limit for column, limit in VALUE_LIMITS[table].items() if isinstance(limit, int)},
+        references={column: (to, SOURCE_SCHEMAS[to].names[0]) for of, column, to in FOREIGN_KEYS if of == table},
+        unique={"primary_key": SOURCE_SCHEMAS[table].names[:1]}
+        | ({"unique": UNIQUE_CODES[table]} if table in UNIQUE_CODES else {}),
+    )
+    for table in OPERATIONAL_TABLES
+}
+
+
+def schema_constraints(sources: Sources) -> DataFrame:
+    """The breaches of what the registrar's database enforces, from one scan of each table."""
+    return audit_tables(sources, SCHEMA_CONSTRAINTS)
+
+
+def all_constraints(sources: Sources) -> DataFrame:
+    """The findings of the four audits below on all tables but the change log, from one scan of each."""
+    wanted = {table: replace(own, limits=VALUE_LIMITS[table]) for table, own in SCHEMA_CONSTRAINTS.items()}
+    for table, columns in BUSINESS_KEYS.items():
+        own = wanted.get(table, Constraints())
+        wanted[table] = replace(own, unique={**own.unique, "business_key": columns})
+    return audit_tables(sources, wanted)
+
+
 def unique_keys(sources: Sources) -> DataFrame:
     """Repeated primary keys, unique codes and business keys."""
     rules = {
@@ -109,14 +149,10 @@ def unique_keys(sources: Sources) -> DataFrame:
 
 def required_columns(sources: Sources) -> DataFrame:
     """Missing values in required columns, in the tables and in their later extracts."""
-
-    def required(table: str) -> list[str]:
-        return [name for name in SOURCE_SCHEMAS[table].names if name not in OPTIONAL_COLUMNS.get(table, ())]
-
     log = sources["perubahan_master"]
-    findings = [audit_not_null(sources[table], table, required(table)) for table in OPERATIONAL_TABLES]
+    findings = [audit_not_null(sources[table], table, _required(table)) for table in OPERATIONAL_TABLES]
     findings += [
-        audit_not_null(log.where(F.col("nama_tabel") == table), f"perubahan_master.{table}", required(table))
+        audit_not_null(log.where(F.col("nama_tabel") == table), f"perubahan_master.{table}", _required(table))
         for table in AUDITED_IN_LOG
     ]
     return union_all(findings)

@@ -35,6 +35,11 @@ def audit_value_limits(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.value_limits(Sources(spark, source_dir))
 
 
+def audit_all_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys, required columns, references and limits of the source tables together, reading each table once."""
+    return audits.all_constraints(Sources(spark, source_dir))
+
+
 def quarantine_grades(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store sound and faulty grades apart, and list the faulty ones with all their reasons."""
     sources = Sources(spark, source_dir)

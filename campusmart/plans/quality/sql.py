@@ -60,6 +60,15 @@ AUDIT_VALUE_LIMITS = " UNION ALL ".join(
     _limit(table, column, limit) for table, limits in audits.VALUE_LIMITS.items() for column, limit in limits.items()
 )
 
+AUDIT_ALL_CONSTRAINTS = f"""
+SELECT table_name, column_name, rule, violations, surplus_rows, missing_keys
+FROM (
+    ({AUDIT_UNIQUE_KEYS}) UNION ALL BY NAME ({AUDIT_REQUIRED_COLUMNS})
+    UNION ALL BY NAME ({AUDIT_FOREIGN_KEYS}) UNION ALL BY NAME ({AUDIT_VALUE_LIMITS})
+)
+WHERE table_name NOT LIKE 'perubahan_master.%'
+"""
+
 QUARANTINE_GRADES = """
 SELECT * FROM (
     SELECT id_nilai, n.id_krs, list_filter([

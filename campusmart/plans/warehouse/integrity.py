@@ -1,10 +1,10 @@
 """The constraints of the stored star schema, which Parquet does not enforce."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from campusmart.operators.aggregates import union_all
-from campusmart.operators.constraints import audit_foreign_keys, audit_unique
-from campusmart.operators.merges import current_rows
+from campusmart.operators.constraints import Constraints, audit_tables
+from campusmart.operators.merges import IS_CURRENT
 from campusmart.plans.warehouse.model import DIMENSIONS, Star
 from campusmart.schemas import WAREHOUSE_SCHEMAS
 
@@ -16,15 +16,15 @@ def audit_star(star: Star) -> DataFrame:
     break the last rule while they are older than the student dimension, which is when KPI 4 loses students.
     """
     dimension_of = {kind.surrogate: name for name, kind in DIMENSIONS.items()}
-    findings = []
+    tables, constraints = {}, {}
     for name, columns in WAREHOUSE_SCHEMAS.items():
         own_key, *others = columns.names
-        findings.append(audit_unique(star[name], name, [own_key], "primary_key"))
+        tables[name], unique = star[name], {"primary_key": [own_key]}
         if name in DIMENSIONS:
-            findings.append(audit_unique(current_rows(star[name]), name, [DIMENSIONS[name].key], "one_current_row"))
-        findings += [
-            audit_foreign_keys(star[name], name, key, current_rows(star[dimension_of[key]]).select(key))
-            for key in others
-            if key in dimension_of
-        ]
-    return union_all(finding.select("table_name", "column_name", "rule", "violations") for finding in findings)
+            is_current = F.col(IS_CURRENT) == 1 if IS_CURRENT in others else F.lit(True)
+            member = DIMENSIONS[name].key
+            if_current = {"current_key": F.when(is_current, F.col(own_key)), member: F.when(is_current, F.col(member))}
+            tables[name], unique["one_current_row"] = tables[name].withColumns(if_current), [member]
+        references = {key: (dimension_of[key], "current_key") for key in others if key in dimension_of}
+        constraints[name] = Constraints(references=references, unique=unique)
+    return audit_tables(tables, constraints).select("table_name", "column_name", "rule", "violations")
