@@ -9,6 +9,8 @@ LONG = T.LongType()
 INT = T.IntegerType()
 DOUBLE = T.DoubleType()
 TEXT = T.StringType()
+TEXTS = T.ArrayType(TEXT)
+BYTES = T.BinaryType()
 DATE = T.DateType()
 BOOLEAN = T.BooleanType()
 TIMESTAMP = T.TimestampNTZType()
@@ -218,7 +220,7 @@ FACT_CHANGES = schema(
     table_name=TEXT,
     source_id=LONG,
     action=TEXT,
-    changed_columns=T.ArrayType(TEXT),
+    changed_columns=TEXTS,
     sk_waktu=LONG,
     sk_mahasiswa=LONG,
     sk_prodi=LONG,
