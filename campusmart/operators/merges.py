@@ -4,17 +4,22 @@ A merge takes the stored dimension and ``loads``: one row per member and load, d
 It returns the next state of the dimension, in which no row is deleted or renumbered. Several loads merged at once
 give exactly what they would give one after the other, but the dimension is rewritten only once. Loads count in
 the order in which they are merged: a row is applied even if it is dated before what is stored for its member.
+
+A merge has two steps, so that neither needs the whole dimension. ``plan`` compares the loads with the rows of their own
+members, and the plan is then applied to any part of the dimension that holds the members which change.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusmart.operators.aggregates import first_per_key, summarize
 from campusmart.operators.joins import new_members
+from campusmart.operators.key_filters import near_keys
 from campusmart.operators.ordering import duplicate_key_error, number_rows
 from campusmart.sources.scratch import save
 
@@ -44,15 +49,26 @@ def validity(start: Column, next_start: Column) -> dict[str, Column]:
     }
 
 
+def greatest_key(existing: DataFrame, surrogate: str) -> Column:
+    """The greatest key that has been given out, 0 without any."""
+    return existing.agg(F.coalesce(F.max(surrogate), F.lit(0))).scalar()
+
+
 def assign_surrogate_keys(
-    new: DataFrame, existing: DataFrame, surrogate: str, order_by: Sequence[str], row_count: int | None = None
+    new: DataFrame, greatest: Column | int, surrogate: str, order_by: Sequence[str], row_count: int | None = None
 ) -> DataFrame:
-    """Give the new rows the keys that follow the greatest existing one, without gaps, by ascending ``order_by``."""
-    greatest = existing.agg(F.coalesce(F.max(surrogate), F.lit(0))).scalar()
+    """Give the new rows the keys that follow the ``greatest`` existing one, without gaps, by ascending ``order_by``."""
     numbered = number_rows(new, order_by, surrogate, row_count=row_count)
     return numbered.withColumn(surrogate, F.col(surrogate) + greatest)
 
 
+class MergePlan(NamedTuple):
+    """The keys of the members that change, and the step from stored rows that include all of theirs to the new ones."""
+
+    members: DataFrame
+    apply: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class Type1:
     """A dimension with one row per member.
@@ -65,13 +81,18 @@ class Type1:
     surrogate: str
     overwritten: Sequence[str] | None = None
 
-    def first_load(self, load: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-        """The dimension after a single load into an empty table. ``keys`` is as in ``number_rows``."""
-        numbered = number_rows(load, [self.key], self.surrogate, keys)
+    def first_load(self, load: DataFrame, keys: DataFrame | None = None, row_count: int | None = None) -> DataFrame:
+        """The dimension after a single load into an empty table. The options are those of ``number_rows``."""
+        numbered = number_rows(load, [self.key], self.surrogate, keys, row_count)
         return numbered.withColumnRenamed(LOAD_DATE, FIRST_LOADED)
 
     def merge(self, stored: DataFrame, loads: DataFrame) -> DataFrame:
-        """The dimension after the loads; ``stored`` itself if they are empty."""
+        """The dimension after the loads; ``stored`` itself if they change nothing."""
+        planned = self.plan(stored, loads, greatest_key(stored, self.surrogate))
+        return planned.apply(stored) if planned else stored
+
+    def plan(self, stored: DataFrame, loads: DataFrame, greatest: Column | int) -> MergePlan | None:
+        """What the loads change, if anything. ``stored`` holds at least the rows of their members."""
         attributes = [name for name in loads.columns if name not in (self.key, LOAD_DATE)]
         overwritten = attributes if self.overwritten is None else self.overwritten
         once_per_load = F.count("*") == F.size(F.collect_set(LOAD_DATE))
@@ -79,19 +100,24 @@ class Type1:
         net_effect[FIRST_LOADED] = F.when(once_per_load, F.min(LOAD_DATE)).otherwise(duplicate_key_error([self.key]))
 
         is_new = F.col(self.surrogate).isNull()
-        known_keys = stored.select(self.key, self.surrogate)
-        members = summarize(loads, [self.key], **net_effect).join(known_keys, self.key, "left")
-        offered = save(members, "offered-members", new=F.count_if(is_new))
-        if not offered.row_count:
-            return stored
+        known = stored.select(self.key, self.surrogate, F.struct(*overwritten).alias("_stored"))
+        members = summarize(loads, [self.key], **net_effect).join(known, self.key, "left")
+        is_unchanged = F.isnotnull(FIRST_LOADED) & F.struct(*overwritten).eqNullSafe(F.col("_stored"))
+        changed = save(members.where(~is_unchanged).drop("_stored"), "changed-members", new=F.count_if(is_new))
+        if not changed.row_count:
+            return None
 
         inserted = assign_surrogate_keys(
-            offered.rows.where(is_new), stored, self.surrogate, [FIRST_LOADED, self.key], offered.totals["new"]
+            changed.rows.where(is_new), greatest, self.surrogate, [FIRST_LOADED, self.key], changed.totals["new"]
         )
-        updates = offered.rows.where(~is_new).select(self.key, F.struct(*overwritten).alias("_update"))
+        updates = changed.rows.where(~is_new).select(self.key, F.struct(*overwritten).alias("_update"))
         is_offered = F.col("_update").isNotNull()
         values = {name: F.when(is_offered, F.col(f"_update.{name}")).otherwise(F.col(name)) for name in overwritten}
-        return stored.join(updates, self.key, "left").withColumns(values).select(stored.columns).unionByName(inserted)
+
+        def apply(rows: DataFrame) -> DataFrame:
+            return rows.join(updates, self.key, "left").withColumns(values).select(rows.columns).unionByName(inserted)
+
+        return MergePlan(changed.rows.select(self.key), apply)
 
 
 @dataclass(frozen=True)
@@ -106,22 +132,32 @@ class Type2:
     surrogate: str
     tracked: Sequence[str]
 
-    def first_load(self, load: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-        """The dimension after a single load into an empty table. ``keys`` is as in ``number_rows``."""
-        numbered = number_rows(load, [self.key], self.surrogate, keys)
+    def first_load(self, load: DataFrame, keys: DataFrame | None = None, row_count: int | None = None) -> DataFrame:
+        """The dimension after a single load into an empty table. The options are those of ``number_rows``."""
+        numbered = number_rows(load, [self.key], self.surrogate, keys, row_count)
         return numbered.withColumns(validity(F.col(LOAD_DATE), F.lit(None))).drop(LOAD_DATE)
 
     def merge(self, stored: DataFrame, loads: DataFrame) -> DataFrame:
         """The dimension after the loads; ``stored`` itself if they open no version."""
+        planned = self.plan(stored, loads, greatest_key(stored, self.surrogate))
+        return planned.apply(stored) if planned else stored
+
+    def plan(self, stored: DataFrame, loads: DataFrame, greatest: Column | int) -> MergePlan | None:
+        """The versions that the loads close and open, if any. ``stored`` holds at least the rows of their members."""
         opened = save(self._opened_versions(stored, loads), "opened-versions")
         if not opened.row_count:
-            return stored
+            return None
 
-        inserted = assign_surrogate_keys(opened.rows, stored, self.surrogate, [VALID_FROM, self.key], opened.row_count)
+        order = [VALID_FROM, self.key]
+        inserted = assign_surrogate_keys(opened.rows, greatest, self.surrogate, order, opened.row_count)
         closings = summarize(opened.rows, [self.key], _closed_on=F.min(VALID_FROM))
         end = F.when(F.col(IS_CURRENT) == 1, F.col("_closed_on")).otherwise(F.col(VALID_TO))
-        kept = stored.join(closings, self.key, "left").withColumns(validity(F.col(VALID_FROM), end))
-        return kept.select(stored.columns).unionByName(inserted)
+
+        def apply(rows: DataFrame) -> DataFrame:
+            kept = rows.join(closings, self.key, "left").withColumns(validity(F.col(VALID_FROM), end))
+            return kept.select(rows.columns).unionByName(inserted)
+
+        return MergePlan(opened.rows.select(self.key), apply)
 
     def _opened_versions(self, stored: DataFrame, loads: DataFrame) -> DataFrame:
         state = F.struct(*self.tracked)
@@ -139,8 +175,11 @@ class Type2:
 def insert_or_ignore(
     stored: DataFrame, offered: DataFrame, key: str | None, required: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
-    """The offered rows to append: those with all ``required`` values and, if there is a key, the first of a new key."""
+    """The offered rows to append: those with all ``required`` values and, if there is a key, the first of a new key.
+
+    Only the stored keys that pass a Bloom filter of the offered ones are shuffled, and an exact join then decides.
+    """
     complete = offered.dropna(subset=list(required))
     if key is None:
         return complete
-    return new_members(first_per_key(complete, [key], order_by), stored, key)
+    return new_members(first_per_key(complete, [key], order_by), near_keys(stored.select(key), complete, key), key)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusmart.operators.joins import new_members
-from campusmart.operators.merges import assign_surrogate_keys, insert_or_ignore
+from campusmart.operators.key_filters import near_keys
+from campusmart.operators.merges import assign_surrogate_keys, greatest_key, insert_or_ignore
 from campusmart.plans.records import ENTRY_ORDER, finally_graded
 from campusmart.schemas import INT, LONG, SOURCE_SCHEMAS, schema
 from campusmart.sources.scratch import save
@@ -76,6 +77,7 @@ class EnrollmentKeys:
         """Give the enrolments that have no key yet the next ones, by ascending id. Returns their number."""
         stored, unkeyed, row_count = self.table.read(), enrollments.select("id_krs"), None
         if self.table.versions():
-            unkeyed, row_count, _ = save(new_members(unkeyed, stored, "id_krs"), "unkeyed-enrollments")
-        keyed = assign_surrogate_keys(unkeyed, stored, "sk_krs", ["id_krs"], row_count)
+            known = near_keys(stored, unkeyed, "id_krs")
+            unkeyed, row_count, _ = save(new_members(unkeyed, known, "id_krs"), "unkeyed-enrollments")
+        keyed = assign_surrogate_keys(unkeyed, greatest_key(stored, "sk_krs"), "sk_krs", ["id_krs"], row_count)
         return self.table.append_rows(keyed.withColumn("load_no", F.lit(load_no)))

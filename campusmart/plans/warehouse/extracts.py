@@ -1,24 +1,25 @@
 """What a load is offered: the master tables as they are, or the later extracts in the change log."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campusmart.operators.aggregates import union_all
 from campusmart.operators.joins import new_members
 from campusmart.operators.merges import LOAD_DATE
 from campusmart.plans import changes
 from campusmart.plans.records import wages_by_province
-from campusmart.schemas import LONG, member_schema, schema
-from campusmart.sources.catalog import Sources
+from campusmart.plans.warehouse.bookkeeping import RECEIPT
+from campusmart.schemas import MASTER_KEYS, member_schema
+from campusmart.sources.catalog import Overlay, Sources
+from campusmart.sources.scratch import Saved, save
 
-# What is kept of a loaded row of the change log, to recognise it when it is offered again.
-RECEIPT = schema(id_perubahan=LONG, row_hash=LONG)
 
-
-def _master(sources: Sources, table: str) -> DataFrame:
+def _master(sources: Sources | Overlay, table: str) -> DataFrame:
     return wages_by_province(sources[table]) if table == "ump_provinsi" else sources[table]
 
 
@@ -26,7 +27,7 @@ def _master(sources: Sources, table: str) -> DataFrame:
 class FullExtract:
     """Every member of the master tables, as one load."""
 
-    sources: Sources
+    sources: Sources | Overlay
     load_date: date = changes.MASTERS_DATE
 
     @property
@@ -34,6 +35,10 @@ class FullExtract:
         """A name that tells this extract from others."""
         return f"full-{self.load_date}"
 
+    def may_change(self, table: str) -> bool:
+        """Whether the extract may hold rows for a master table."""
+        return True
+
     def loads(self, table: str) -> DataFrame:
         """One dated row per member."""
         return self.latest(table).withColumn(LOAD_DATE, F.lit(self.load_date))
@@ -56,11 +61,12 @@ class ChangeExtracts:
     not offered again; every other row is, whatever its date.
     """
 
-    sources: Sources
+    sources: Sources | Overlay
     first: date | None = None
     last: date | None = None
     as_one_load_on: date | None = None
     loaded: Mapping[str, DataFrame] = field(default_factory=dict)
+    saved_rows: Saved | None = None
 
     @property
     def label(self) -> str:
@@ -68,6 +74,22 @@ class ChangeExtracts:
         kind = f"latest-{self.as_one_load_on}" if self.as_one_load_on else "each"
         return f"{kind}-from-{self.first or 'start'}-to-{self.last or 'end'}"
 
+    def with_saved_rows(self) -> Self:
+        """Find the new rows now, once for all their uses, against only the receipts in the range of their ids."""
+        log = self._log(self.first)
+        tables, least, greatest, complete = log.selectExpr(
+            "collect_set(nama_tabel)", "min(id_perubahan)", "max(id_perubahan)", "count(id_perubahan) = count(*)"
+        ).first()
+        in_range = F.col("id_perubahan").between(least, greatest) | F.lit(not complete)
+        narrowed = replace(self, loaded={table: receipts.where(in_range) for table, receipts in self.loaded.items()})
+        if not (new := [narrowed.new_rows(table) for table in MASTER_KEYS if table in tables]):
+            return replace(self, saved_rows=Saved(log.limit(0).withColumn("row_hash", F.lit(0)), 0, {"tables": []}))
+        return replace(self, saved_rows=save(union_all(new), "new-log-rows", tables=F.collect_set("nama_tabel")))
+
+    def may_change(self, table: str) -> bool:
+        """Whether the extracts may hold new rows for a master table."""
+        return self.saved_rows is None or table in self.saved_rows.totals["tables"]
+
     def loads(self, table: str) -> DataFrame:
         """One dated row per member and load."""
         if self.as_one_load_on:
@@ -86,6 +108,8 @@ class ChangeExtracts:
 
     def new_rows(self, table: str) -> DataFrame:
         """The log's rows for a table that have not been loaded yet, with the columns of their receipt."""
+        if self.saved_rows is not None:
+            return self.saved_rows.rows.where(F.col("nama_tabel") == table)
         content = F.to_json(F.struct("tgl_ekstrak", *member_schema(table).names))
         rows = self._log(self.first).where(F.col("nama_tabel") == table).withColumn("row_hash", F.xxhash64(content))
         return new_members(rows, self.loaded[table], RECEIPT.names) if table in self.loaded else rows

@@ -11,29 +11,29 @@ from datetime import datetime
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from campusmart.functions.academic import on_time_flag, pass_flag
 from campusmart.functions.numbers import nan_to_null, zero_to_null
 from campusmart.functions.text import to_flag
-from campusmart.operators.aggregates import roll_up
+from campusmart.operators.aggregates import Folds, roll_up
 from campusmart.operators.joins import join_many_to_one, join_transactions, lookup, lookup_chain
 from campusmart.operators.merges import current_rows
 from campusmart.operators.projections import conform, stamp_load
 from campusmart.plans.records import terms_enrolled
 from campusmart.plans.warehouse.extracts import Extract
-from campusmart.plans.warehouse.model import DIMENSIONS, FACT_PARTITION, LoadRules, Star
-from campusmart.schemas import POINTS, WAREHOUSE_SCHEMAS
+from campusmart.plans.warehouse.model import DIMENSIONS, FACT_PARTITION, MEMBER_IDS, LoadRules, Star
+from campusmart.schemas import LONG, POINTS, WAREHOUSE_SCHEMAS, schema
 from campusmart.sources.scratch import save
 
 # The columns that each fact takes from an enrolment's term, student, course and lecturer.
 ENROLLMENT_CONTEXT = ("sk_waktu", "sk_mahasiswa", "sk_mk", "sk_dosen", "sk_prodi", "sks_mk")
 GRADE_CONTEXT = (*ENROLLMENT_CONTEXT, "sk_demografi", "tepat_waktu_flag")
 
-# What to total over grades: a step that picks grades and adds their measures, and how each measure is folded.
+# What to total over grades: a step that picks grades and adds their measures.
 type Measured = Callable[[DataFrame], DataFrame]
-type Folds = Mapping[str, Callable[[str], Column]]
 
 
 def current_keys(star: Star, dimension: str, source_id: str, *more: str) -> DataFrame:
@@ -70,7 +70,8 @@ def cleaned_grades(grades: DataFrame) -> DataFrame:
 class Facts:
     """The facts of an extract's transactions, keyed against the dimensions of ``star``.
 
-    ``only`` narrows transaction tables to some of their rows, and the facts with them.
+    ``only`` narrows transaction tables to some of their rows, and the facts with them. ``traced`` facts also have
+    the ids that their keys were looked up by.
     """
 
     extract: Extract
@@ -78,10 +79,11 @@ class Facts:
     rules: LoadRules = LoadRules()
     only: Mapping[str, DataFrame] = field(default_factory=dict)
     saved_enrollments: DataFrame | None = None
+    traced: bool = False
 
     def with_saved_enrollments(self) -> Self:
         """Key the enrolments now, so that the enrolment fact and the grade fact share that work."""
-        keyed = self._keyed_enrollments(GRADE_CONTEXT).select("id_krs", "status_krs", *GRADE_CONTEXT)
+        keyed = self._keyed_enrollments(GRADE_CONTEXT).select("id_krs", "status_krs", *self._grade_context)
         return replace(self, saved_enrollments=save(keyed, "keyed-enrollments").rows)
 
     def table(self, name: str, run_time: datetime) -> DataFrame:
@@ -99,16 +101,17 @@ class Facts:
         keyed = lookup(applications, self._terms(), "id_ta", self._defaults("sk_waktu"))
         flagged = keyed.withColumn("status_diterima", to_flag(F.col("status_diterima")))
         stamped = stamp_load(flagged, "tgl_load", run_time, jumlah_pendaftar=1)
-        return conform(stamped, WAREHOUSE_SCHEMAS["fact_pendaftaran"], {"id_pendaftaran": "id_pendaftaran_sumber"})
+        return conform(stamped, self._columns("fact_pendaftaran"), {"id_pendaftaran": "id_pendaftaran_sumber"})
 
     def fact_enrollment(self, run_time: datetime) -> DataFrame:
         """One row per enrolment, whatever its status, booked on the course's programme."""
         stamped = stamp_load(self._keyed_enrollments(ENROLLMENT_CONTEXT), "tgl_load", run_time, jumlah_krs=1)
-        return conform(stamped, WAREHOUSE_SCHEMAS["fact_krs"], {"id_krs": "id_krs_sumber", "sks_mk": "sks_diambil"})
+        return conform(stamped, self._columns("fact_krs"), {"id_krs": "id_krs_sumber", "sks_mk": "sks_diambil"})
 
     def fact_grade(self, run_time: datetime) -> DataFrame:
         """One row per grade of a known enrolment. The GPAs are the registrar's own and are not recomputed."""
-        return conform(stamp_load(self.grades(), "tgl_load", run_time), WAREHOUSE_SCHEMAS["fact_kelulusan"])
+        stamped = stamp_load(self.grades(self._grade_context), "tgl_load", run_time)
+        return conform(stamped, self._columns("fact_kelulusan"))
 
     def grades(self, context: Collection[str] = GRADE_CONTEXT) -> DataFrame:
         """The rows of the grade fact with only some of its keys, which spares the joins for the others."""
@@ -163,6 +166,13 @@ class Facts:
                 members[member_id] = reduce(lambda left, right: left.join(right, member_id, "full"), needed)
         return members
 
+    @property
+    def _grade_context(self) -> tuple[str, ...]:
+        return GRADE_CONTEXT + (MEMBER_IDS["fact_kelulusan"] if self.traced else ())
+
+    def _columns(self, name: str) -> StructType:
+        return schema(WAREHOUSE_SCHEMAS[name], **dict.fromkeys(MEMBER_IDS[name] if self.traced else (), LONG))
+
     def _transactions(self, table: str) -> DataFrame:
         return self.only[table] if table in self.only else self.extract.sources[table]
 

@@ -10,21 +10,38 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campusmart.operators.constraints import enforce
+from campusmart.operators.joins import new_members
 from campusmart.operators.merges import FIRST_LOADED
 from campusmart.plans.warehouse.dimensions import member_ids, offered_rows
 from campusmart.plans.warehouse.extracts import ChangeExtracts, Extract, FullExtract
 from campusmart.plans.warehouse.facts import Facts
-from campusmart.plans.warehouse.model import DIMENSIONS, FACTS, LOGGED_TABLES, LoadRules, Warehouse
-from campusmart.schemas import WAREHOUSE_SCHEMAS
+from campusmart.plans.warehouse.model import (
+    DIMENSIONS,
+    FACTS,
+    GROWING_DIMENSIONS,
+    LOGGED_TABLES,
+    LoadRules,
+    Snapshot,
+    Star,
+    Warehouse,
+)
+from campusmart.schemas import SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
 from campusmart.session import run_together
+from campusmart.sources.bucketed import BucketedTable
+from campusmart.sources.catalog import Overlay, Sources
 from campusmart.sources.retry import with_retries
+from campusmart.sources.scratch import save
 from campusmart.sources.stored import StoredTable
 
 # Students, lecturers and courses need the programmes' keys. The tables of one stage are loaded side by side.
-DIMENSION_STAGES = (
-    ("dim_waktu", "dim_prodi", "dim_demografi_ekonomi"),
-    ("dim_mahasiswa", "dim_dosen", "dim_mata_kuliah"),
-)
+DIMENSION_STAGES = (("dim_waktu", "dim_prodi", "dim_demografi_ekonomi"), GROWING_DIMENSIONS)
+
+# The source tables with rows about a student, and the table whose id tells whom a row is about.
+PERSONAL_SOURCES = {
+    **dict.fromkeys(("mahasiswa", "perubahan_master", "pendaftaran", "krs"), "mahasiswa"),
+    "nilai_mahasiswa": "krs",
+}
 
 # Writes to a table under a label, and returns the number of rows.
 type Step = Callable[[StoredTable, str], int]
@@ -38,12 +55,16 @@ def build_warehouse(
     run_time: datetime,
     tables: Collection[str] = tuple(WAREHOUSE_SCHEMAS),
     rules: LoadRules = LoadRules(),
+    gate: Callable[[Star], DataFrame] | None = None,
 ) -> dict[str, int]:
     """Load an extract into an empty or existing warehouse, all tables or some. Returns the rows written to each.
 
     A table whose input is empty stays as it is. A step that still fails after its retries ends the run with an
     error, and readers go on seeing the run before. The arguments and the state of the source files identify the run:
     started again with the same ones, it takes over the tables that it has written and does the rest.
+
+    A ``gate`` is an audit that is given the new tables before anyone else sees them. If it finds a violation, the run
+    ends with ``ConstraintViolation``.
     """
     load = Load(extract, warehouse, run_time, tables, rules)
     if load.is_finished:
@@ -51,13 +72,25 @@ def build_warehouse(
     else:
         load.merge_dimensions()
         load.rebuild_facts()
+        if gate:
+            enforce(gate(load.draft))
         load.publish()
     return {name: load.written.get(name, 0) for name in tables}
 
 
-def replacing(rows: Callable[[], DataFrame | None]) -> Step:
-    """A step that replaces a table's rows, unless there are none."""
-    return lambda table, label: 0 if (found := rows()) is None else table.full_refresh(found, label)
+def without_erased(sources: Sources | Overlay, snapshot: Snapshot) -> Overlay:
+    """The sources without any row about a student who has been erased from the warehouse."""
+
+    def remaining(table: str, owner: str) -> DataFrame:
+        return new_members(sources[table], snapshot[f"erased/{owner}"], SOURCE_SCHEMAS[owner].names[0])
+
+    affected = {table: owner for table, owner in PERSONAL_SOURCES.items() if f"erased/{owner}" in snapshot}
+    return Overlay(sources, {table: partial(remaining, table, owner) for table, owner in affected.items()})
+
+
+def replacing(rows: Callable[[], DataFrame], allow_empty: bool = False) -> Step:
+    """A step that replaces a table's rows. If there are none, the old ones stay unless ``allow_empty``."""
+    return lambda table, label: table.full_refresh(rows(), label, allow_empty)
 
 
 def appending(rows: DataFrame) -> Step:
@@ -85,6 +118,8 @@ class Load:
         self.before, self.draft = warehouse.snapshot(), warehouse.snapshot()
         self.written: dict[str, int] = {}
         self.spark, self._run_time, self._tables, self._rules = warehouse.spark, run_time, tables, rules
+        self.draft.takes_increments = False
+        extract = replace(extract, sources=without_erased(extract.sources, self.before))
         if isinstance(extract, ChangeExtracts):
             receipts = {table: f"receipts/{name}" for name, table in LOGGED_TABLES.items()}
             extract = replace(extract, loaded={of: self.before[at] for of, at in receipts.items() if at in self.before})
@@ -98,8 +133,8 @@ class Load:
     def merge_dimensions(self) -> None:
         """Merge the extract into the dimensions, and keep a receipt for each row of the change log."""
         for stage in DIMENSION_STAGES:
-            names = [name for name in stage if name in self._tables]
-            steps = {name: replacing(partial(self._merged, name)) for name in names}
+            names = [name for name in stage if name in self._tables and self.extract.may_change(LOGGED_TABLES[name])]
+            steps = {name: partial(self._merge, name) for name in names}
             for name in names:
                 if isinstance(self.extract, ChangeExtracts):
                     steps[f"receipts/{name}"] = appending(self.extract.new_rows(LOGGED_TABLES[name]))
@@ -110,10 +145,11 @@ class Load:
 
     def rebuild_facts(self) -> None:
         """Replace the facts by those of all transactions, keyed against the draft's dimensions."""
-        facts, names = Facts(self.extract, self.draft, self._rules), [name for name in FACTS if name in self._tables]
+        facts = Facts(self.extract, self.draft, self._rules, traced=self.draft.takes_increments)
+        names = [name for name in FACTS if name in self._tables]
         if {"fact_krs", "fact_kelulusan"} <= {name for name in names if not self.draft.has_written(name, self.name)}:
             facts = with_retries(facts.with_saved_enrollments, "Keying the enrolments")
-        self.write({name: replacing(partial(facts.table, name, self._run_time)) for name in names})
+        self.write({name: replacing(partial(facts.table, name, self._run_time), facts.traced) for name in names})
 
     def write(self, steps: Mapping[str, Step]) -> None:
         """Run a step on each of some tables of the draft, side by side and with retries."""
@@ -129,15 +165,21 @@ class Load:
         """Let readers see the draft."""
         self.draft.publish(self.name)
 
-    def _merged(self, name: str) -> DataFrame | None:
-        """The dimension after the extract, or None if the extract leaves it as it is."""
-        star = {} if name in DIMENSION_STAGES[0] else {"dim_prodi": self._programs()}
+    def _merge(self, name: str, table: BucketedTable, label: str) -> int:
+        """Read the buckets of the offered members, and rewrite those in which one of them changes."""
+        kind, star = DIMENSIONS[name], {"dim_prodi": self._programs()} if name in GROWING_DIMENSIONS else {}
         offered = offered_rows(name, self.extract, star, self._rules)
         if isinstance(self.extract, FullExtract) and name not in self.before:
-            return DIMENSIONS[name].first_load(offered, member_ids(name, self.extract))
-        stored = self.before[name]
-        merged = DIMENSIONS[name].merge(stored, offered)
-        return None if merged is stored else merged
+            members = member_ids(name, self.extract)
+            row_count = members.count() if name in GROWING_DIMENSIONS else None
+            return table.sized_for(row_count or 0).full_refresh(kind.first_load(offered, members, row_count), label)
+        if name in GROWING_DIMENSIONS:
+            offered = save(offered, "offered-members").rows
+            stored = table.rows_of(offered.select(kind.key))
+        else:
+            stored = table.read()
+        planned = kind.plan(stored, offered, table.greatest)
+        return table.rewrite(planned.members, planned.apply, label) if planned else 0
 
     def _programs(self) -> DataFrame:
         """The programmes, dated only if this run has added them. Earlier runs came first, whatever their dates."""

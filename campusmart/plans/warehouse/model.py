@@ -1,8 +1,8 @@
 """The star schema: how each dimension changes, and where the tables are stored."""
 
 import json
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from posixpath import basename
 from typing import Protocol
 
@@ -13,9 +13,10 @@ from campusmart.functions.academic import DEFAULT_CREDITS, ON_TIME_TERMS, UNRATE
 from campusmart.operators.aggregates import summarize, union_all
 from campusmart.operators.merges import FIRST_LOADED, Type1, Type2
 from campusmart.plans.records import WAGE_YEAR
-from campusmart.plans.warehouse.extracts import RECEIPT
-from campusmart.schemas import DATE, FACT_CHANGES, SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS, schema
+from campusmart.plans.warehouse.bookkeeping import LEAST_BUCKETS, bookkeeping_table
+from campusmart.schemas import DATE, LONG, WAREHOUSE_SCHEMAS, schema
 from campusmart.sources import files
+from campusmart.sources.bucketed import BucketedTable
 from campusmart.sources.stored import StoredTable, Version, since_last_refresh
 
 # There is no "unknown" member: a fact whose member is missing is booked on the first real one.
@@ -51,19 +52,16 @@ LOGGED_TABLES = MASTER_TABLES | {"dim_demografi_ekonomi": "ump_provinsi"}
 FACTS = {"fact_pendaftaran": "pendaftaran", "fact_krs": "krs", "fact_kelulusan": "nilai_mahasiswa"}
 FACT_PARTITION = "sk_waktu"
 
-# Besides the star, a warehouse keeps receipts of the log rows that it has loaded, and what increments need.
-_STORED_SCHEMAS = {
-    **WAREHOUSE_SCHEMAS,
-    **{
-        name: schema(WAREHOUSE_SCHEMAS[name], **{FIRST_LOADED: DATE})
-        for name, kind in DIMENSIONS.items()
-        if isinstance(kind, Type1)
-    },
-    **{f"receipts/{name}": RECEIPT for name in DIMENSIONS},
-    **{f"sources/{name}": columns for name, columns in SOURCE_SCHEMAS.items()},
-    "fact_changes": FACT_CHANGES,
+# The ids by which each fact's keys are looked up. A warehouse that takes increments keeps them in the fact's files.
+MEMBER_IDS = {
+    "fact_pendaftaran": ("id_mhs", "id_ta"),
+    "fact_krs": ("id_mhs", "id_mk", "id_ta", "id_dosen"),
+    "fact_kelulusan": ("id_mhs", "id_mk", "id_ta", "id_dosen"),
 }
 
+# The dimensions that grow with the university. The others are short lists, kept in a single bucket.
+GROWING_DIMENSIONS = ("dim_mahasiswa", "dim_dosen", "dim_mata_kuliah")
+
 
 @dataclass(frozen=True)
 class LoadRules:
@@ -102,8 +100,14 @@ class Warehouse:
 
     def table(self, name: str) -> StoredTable:
         """Where a table's versions are, also those of runs that did not finish."""
-        partition = FACT_PARTITION if name in FACTS else None
-        return StoredTable(self.spark, f"{self.folder}/{name}", _STORED_SCHEMAS[name], partition)
+        path = f"{self.folder}/{name}"
+        if name in FACTS:
+            return StoredTable(self.spark, path, WAREHOUSE_SCHEMAS[name], FACT_PARTITION)
+        if name not in DIMENSIONS:
+            return bookkeeping_table(self.spark, path, name)
+        kind, buckets = DIMENSIONS[name], LEAST_BUCKETS if name in GROWING_DIMENSIONS else 1
+        columns = schema(WAREHOUSE_SCHEMAS[name], **({FIRST_LOADED: DATE} if isinstance(kind, Type1) else {}))
+        return BucketedTable(self.spark, path, columns, key=kind.key, serial=kind.surrogate, least_buckets=buckets)
 
     def published(self, name: str) -> DataFrame:
         """A table without its bookkeeping columns."""
@@ -131,20 +135,37 @@ class Warehouse:
 
 
 class Snapshot:
-    """The tables of one finished run. It is also the draft of the next: writes show only here until ``publish``."""
+    """The tables of one finished run. It is also the draft of the next: writes show only here until ``publish``.
+
+    ``takes_increments`` says that the facts and the bookkeeping are as increments need them. A run that does not keep
+    them so must clear it.
+    """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
-        runs = files.glob(warehouse.spark, f"{warehouse.folder}/runs/*.json")
-        self.runs = [basename(path).split(".")[1] for path in runs]
-        self._number = int(basename(runs[-1]).split(".")[0]) if runs else 0
-        self._listed = json.loads(files.read_text(warehouse.spark, runs[-1])) if runs else {}
+        finished = files.glob(warehouse.spark, f"{warehouse.folder}/runs/[0-9]*/run.json")
+        last = json.loads(files.read_text(warehouse.spark, finished[-1])) if finished else {}
+        self.runs: list[str] = last.get("runs", [])
+        self.takes_increments: bool = last.get("takes_increments", False)
+        self.has_writes = False
+        self._listed = last.get("tables", {})
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(list(self._listed))
 
     def __contains__(self, name: str) -> bool:
         return name in self._listed
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._warehouse.table(name).read(self._versions(name))
+        return replace(self._warehouse.table(name), as_of=self._versions(name)).read()
+
+    def table(self, name: str) -> StoredTable:
+        """A table as it stands here, with all the columns in its files."""
+        table = replace(self._warehouse.table(name), as_of=self._versions(name))
+        if name in FACTS and self.takes_increments:
+            traced = schema(table.schema, **dict.fromkeys(MEMBER_IDS[name], LONG))
+            return replace(table, schema=traced, sort_by=traced.names[:1])
+        return table
 
     def published(self, name: str) -> DataFrame:
         """A table without its bookkeeping columns."""
@@ -152,19 +173,20 @@ class Snapshot:
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that hold a table's rows, for other tools."""
-        return self._warehouse.table(name).live_folders(self._versions(name))
+        return self.table(name).live_folders()
 
     def has_written(self, name: str, run: str) -> bool:
         """Whether the same run, started from the same snapshot, has written a version of the table before."""
-        return self._warehouse.table(name).has_label(self._label(run))
+        return self.table(name).has_label(self._label(run))
 
     def write(self, name: str, run: str, step: Callable[[StoredTable, str], int]) -> int:
         """Let ``step`` write to a table under the label it is given, or take over the run's earlier write."""
-        table, label = self._warehouse.table(name), self._label(run)
+        table, label = self.table(name), self._label(run)
         row_count = 0 if self.has_written(name, run) else step(table, label)
         if (version := table.labelled(label)) and label not in (own.label for own in self._versions(name)):
             versions = since_last_refresh([*self._versions(name), version])
             self._listed[name] = [(basename(folder), *rest) for folder, *rest in versions]
+            self.has_writes = True
         return row_count
 
     def forget(self, name: str) -> None:
@@ -173,13 +195,13 @@ class Snapshot:
 
     def publish(self, run: str) -> None:
         """Make all writes visible at once. It fails if another run has finished since the snapshot was taken."""
-        spark, stem = self._warehouse.spark, f"{self._warehouse.folder}/runs/{self._number + 1:08d}"
-        if files.glob(spark, f"{stem}.*.json"):
-            raise RuntimeError(f"Another run has changed {self._warehouse.folder}; start this one again")
-        files.write_text(spark, f"{stem}.{run}.json", json.dumps(self._listed, indent=1, sort_keys=True))
+        spark, folder, runs = self._warehouse.spark, self._warehouse.folder, [*self.runs, run]
+        state = json.dumps({"runs": runs, "takes_increments": self.takes_increments, "tables": self._listed}, indent=1)
+        if not files.write_text_first(spark, f"{folder}/runs/{len(runs):08d}/run.json", state):
+            raise RuntimeError(f"Another run has changed {folder}; start this one again")
 
     def _label(self, run: str) -> str:
-        return f"{run}-after-{self._number}"
+        return f"{run}-after-{len(self.runs)}"
 
     def _versions(self, name: str) -> list[Version]:
         path = f"{self._warehouse.folder}/{name}"

@@ -33,6 +33,7 @@ def repair_enrollment_keys(sources: Sources, warehouse: Warehouse) -> DataFrame:
     are rewritten, so this is much cheaper than a reload.
     """
     draft = warehouse.snapshot()
+    draft.takes_increments = False
     fact = draft["fact_krs"]
     suspects = save(fact.where(_is_on_fallback()), "rows-on-fallback").rows
     found = save(find_stand_in_keys(suspects, sources, draft), "stand-in-keys", repaired=F.count_if("repaired"))

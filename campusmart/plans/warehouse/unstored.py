@@ -6,10 +6,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusmart.operators.aggregates import roll_up
+from campusmart.operators.aggregates import Folds, roll_up
 from campusmart.plans.warehouse.dimensions import member_ids, offered_rows
 from campusmart.plans.warehouse.extracts import FullExtract
-from campusmart.plans.warehouse.facts import Facts, Folds, Measured
+from campusmart.plans.warehouse.facts import Facts, Measured
 from campusmart.plans.warehouse.model import DIMENSIONS, MASTER_TABLES, Star
 from campusmart.session import fits_broadcast
 

@@ -1,6 +1,7 @@
 """The Spark session and the folders of source tables that the tests share."""
 
 import os
+import random
 import shutil
 import uuid
 
@@ -10,12 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from campusmart.plans.warehouse.model import Warehouse
-from campusmart.plans.warehouse.queries import load_warehouse
+from campusmart.plans.warehouse.extracts import FullExtract
+from campusmart.plans.warehouse.increments import start_increments
+from campusmart.plans.warehouse.model import FACTS, Warehouse
+from campusmart.plans.warehouse.queries import RUN_TIME, load_warehouse
 from campusmart.session import build_session
 from campusmart.sources import retry
+from campusmart.sources.catalog import Sources
 from campusmart.sources.database import Database
-from tests.awkward import awkward_tables
+from tests.awkward import EXTRACT_DATES, awkward_tables
 from tests.support import write_sources
 
 
@@ -54,6 +58,32 @@ def warehouse(spark, loaded_once, tmp_path) -> Warehouse:
     return Warehouse(spark, shutil.copytree(loaded_once, f"{tmp_path}/warehouse"))
 
 
+@pytest.fixture(scope="session")
+def deliveries(spark, tmp_path_factory) -> list[Sources]:
+    """The awkward masters with a third of the transactions, and two increments with the others and the change log."""
+    tables, rng = awkward_tables(), random.Random(0)
+    parts = [{name: rows for name, rows in tables.items() if name not in (*FACTS.values(), "perubahan_master")}, {}, {}]
+    for name in FACTS.values():
+        for row in tables[name]:
+            rng.choice(parts).setdefault(name, []).append(row)
+    for row in tables["perubahan_master"]:
+        parts[1 + (row["tgl_ekstrak"] > EXTRACT_DATES[2])].setdefault("perubahan_master", []).append(row)
+    return [Sources(spark, write_sources(tmp_path_factory.mktemp("delivery"), **part)) for part in parts]
+
+
+@pytest.fixture(scope="session")
+def started_once(spark, deliveries, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("started"))
+    start_increments(FullExtract(deliveries[0]), Warehouse(spark, folder), RUN_TIME)
+    return folder
+
+
+@pytest.fixture
+def started(spark, started_once, tmp_path) -> Warehouse:
+    """The test's own copy of a warehouse that has the first delivery and takes increments."""
+    return Warehouse(spark, shutil.copytree(started_once, f"{tmp_path}/started"))
+
+
 @pytest.fixture
 def frame(spark):
     """Builds a DataFrame from a schema and row tuples."""

@@ -1,7 +1,6 @@
 """Loads over several runs: order, repeats, failures, restarts and repairs."""
 
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,10 +14,10 @@ from campusmart.plans.warehouse.queries import RUN_TIME, load_dim_term
 from campusmart.plans.warehouse.repair import repair_enrollment_keys
 from campusmart.plans.warehouse.star_export import export_wide_grades, wide_grades
 from campusmart.schemas import WAREHOUSE_SCHEMAS
-from campusmart.sources import stored
+from campusmart.sources import files, stored
 from campusmart.sources.catalog import Sources
 from tests.awkward import EXTRACT_DATES
-from tests.support import assert_matches_sql, tuples, write_sources
+from tests.support import assert_matches_sql, files_below, tuples, write_sources
 
 LATER = datetime(2026, 9, 1)
 
@@ -33,10 +32,6 @@ def assert_tables(warehouse: Warehouse, opening: str, folder: str, names=tuple(W
         assert_matches_sql(warehouse.published(name), f"{opening} SELECT * FROM {name}", folder)
 
 
-def files(warehouse: Warehouse) -> set[Path]:
-    return set(Path(warehouse.folder).rglob("*"))
-
-
 def test_extracts_one_by_one_give_the_same_as_all_at_once(warehouse, sources):
     for day in EXTRACT_DATES:
         build_warehouse(ChangeExtracts(sources, day, day), warehouse, RUN_TIME, DIMENSIONS)
@@ -83,9 +78,9 @@ def test_a_run_that_fails_at_any_stage_shows_nothing_and_resumes(warehouse, sour
     assert [name for name, rows in written.items() if rows] == ["fact_kelulusan"]
     assert_tables(warehouse, sql.AFTER_ALL_LOADS, sources.folder)
 
-    finished = files(warehouse)
+    finished = files_below(warehouse.folder)
     build_warehouse(ChangeExtracts(sources), warehouse, RUN_TIME)
-    assert files(warehouse) == finished
+    assert files_below(warehouse.folder) == finished
 
 
 def test_a_changed_source_is_loaded_although_the_run_looks_the_same(spark, tmp_path):
@@ -101,6 +96,21 @@ def test_of_two_runs_from_one_snapshot_only_the_first_is_published(spark, tmp_pa
         other.publish("other")
 
 
+def test_of_two_runs_that_publish_at_the_same_moment_one_fails(spark, tmp_path, monkeypatch):
+    def rename_unchecked(spark, path: str, target: str) -> None:
+        """Moves as a process does that has looked at the target just before the other one got there."""
+        file_system, origin = files._locate(spark, path)
+        file_system.rename(origin, files._locate(spark, target)[1])
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    one, other = warehouse.snapshot(), warehouse.snapshot()
+    monkeypatch.setattr(files, "rename", rename_unchecked)
+    one.publish("one")
+    with pytest.raises(RuntimeError, match="Another run"):
+        other.publish("other")
+    assert warehouse.snapshot().runs == ["one"]
+
+
 def test_the_key_sum_holds_more_than_a_long(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     draft, blank = warehouse.snapshot(), dict.fromkeys(warehouse["dim_waktu"].columns, F.lit(None))
