@@ -31,12 +31,16 @@ def filter_grades(fact: DataFrame, passed: bool = False, has_gpa: bool = False)
     return fact.where(F.col("ipk_kumulatif").isNotNull()) if has_gpa else fact
 
 
-def _measured_gpas(grades: DataFrame) -> DataFrame:
-    """The grades that report a GPA, with their marks in units of the last digit, and a count of 1 for each."""
-    gpa, score = in_units("ipk_kumulatif", 3), in_units("nilai_angka", 2)
+def gpa_measures() -> dict[str, Column]:
+    """A grade's marks in units of their last digit, and a count of 1 for each. All are null if it reports no GPA."""
+    gpa = in_units("ipk_kumulatif", 3)
+    score = F.when(gpa.isNotNull(), in_units("nilai_angka", 2))
     marks = {"gpa_units": gpa, "least_gpa": gpa, "greatest_gpa": gpa, "score_units": score}
-    counts = {"gpas": F.lit(1), "scores": score.isNotNull().cast("int")}
-    return filter_grades(grades, has_gpa=True).withColumns(marks | counts)
+    return marks | {"gpas": F.when(gpa.isNotNull(), 1), "scores": F.when(score.isNotNull(), 1)}
+
+
+def _measured_gpas(grades: DataFrame) -> DataFrame:
+    return filter_grades(grades, has_gpa=True).withColumns(gpa_measures())
 
 
 def _gpa_totals(star: Star, grain: Sequence[str], **folds: Callable[[str], Column]) -> DataFrame:

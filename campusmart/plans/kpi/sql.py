@@ -33,17 +33,26 @@ by_school AS (
 )
 """
 
-# The end of a statement that lists the rows of all four.
-KPI_OVERVIEW = f"""{KPI_TABLES}
+_ALL_ROWS = """(
     SELECT 1 AS kpi, nama_prodi AS group_1, jenjang AS group_2, tahun_akademik::VARCHAR AS group_3,
-           rasio_tepat_waktu_pct AS measure, total_mahasiswa_lulus AS students
+           rasio_tepat_waktu_pct AS measure, total_mahasiswa_lulus AS students, NULL::DOUBLE AS ipk_min,
+           NULL::DOUBLE AS ipk_max, NULL::DOUBLE AS rata_rata_nilai
     FROM on_time
-    UNION ALL SELECT 2, tahun_akademik::VARCHAR, label_semester, periode_label, rata_rata_ipk, jumlah_mahasiswa
+    UNION ALL
+    SELECT 2, tahun_akademik::VARCHAR, label_semester, periode_label, rata_rata_ipk, jumlah_mahasiswa, ipk_min, ipk_max,
+           NULL
     FROM trend
-    UNION ALL SELECT 3, nama_provinsi, kategori_ekonomi, ump_terbaru::VARCHAR, rata_rata_ipk, jumlah_mahasiswa
+    UNION ALL
+    SELECT 3, nama_provinsi, kategori_ekonomi, ump_terbaru::VARCHAR, rata_rata_ipk, jumlah_mahasiswa, NULL, NULL, NULL
     FROM by_wage
-    UNION ALL SELECT 4, akreditasi_sma, nama_prodi, NULL, rata_rata_ipk, jumlah_mahasiswa FROM by_school
-"""
+    UNION ALL
+    SELECT 4, akreditasi_sma, nama_prodi, NULL, rata_rata_ipk, jumlah_mahasiswa, NULL, NULL, rata_rata_nilai
+    FROM by_school
+)"""
+
+# Ends of a statement that list the rows of all four, with all their figures or with the main ones.
+KPI_FIGURES = f"{KPI_TABLES} SELECT * FROM {_ALL_ROWS}"
+KPI_OVERVIEW = f"{KPI_TABLES} SELECT * EXCLUDE (ipk_min, ipk_max, rata_rata_nilai) FROM {_ALL_ROWS}"
 
 RESTATE_KPI_FILES = f"""
 SELECT kpi, group_1, group_2, group_3, max(measure) FILTER (NOT reloaded) AS measure_before,
