@@ -10,9 +10,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from campusmart.operators.constraints import ConstraintViolation, enforce
 from campusmart.plans.kpi import jobs
+from campusmart.plans.kpi.summaries import refresh_kpis
 from campusmart.plans.listing import library_queries
+from campusmart.plans.quality.audits import schema_constraints
+from campusmart.plans.warehouse.capture import capture_changes
 from campusmart.plans.warehouse.database_load import copy_to_database, load_into_database
+from campusmart.plans.warehouse.erasure import erase_students
 from campusmart.plans.warehouse.extracts import ChangeExtracts, Extract, FullExtract
 from campusmart.plans.warehouse.facts import Facts
 from campusmart.plans.warehouse.increments import load_increment, start_increments
@@ -21,10 +26,11 @@ from campusmart.plans.warehouse.load import build_warehouse
 from campusmart.plans.warehouse.model import LoadRules, Warehouse
 from campusmart.plans.warehouse.repair import repair_enrollment_keys
 from campusmart.plans.warehouse.star_export import export_wide_grades, wide_grades
+from campusmart.plans.warehouse.validation import load_validated
 from campusmart.schemas import SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
 from campusmart.session import build_session
 from campusmart.sources.catalog import DATABASE_TABLES, Sources, stage_database
-from campusmart.sources.csv_files import export_csv
+from campusmart.sources.csv_files import export_csv, read_csv
 from campusmart.sources.database import CONNECTIONS, Database
 from campusmart.sources.sql_dump import restore_all_tables
 from campusmart.sources.stored import StoredTable
@@ -63,11 +69,32 @@ def extract(spark: SparkSession, options: Options) -> None:
 
 def load(spark: SparkSession, options: Options) -> DataFrame:
     """Load the warehouse, for the first time or again. Repeat a stopped load with the same run time to resume it."""
-    warehouse = Warehouse(spark, options.warehouse)
-    build_warehouse(_extract(spark, options), warehouse, options.run_time, options.tables, _rules(options))
+    offered, warehouse = _extract(spark, options), Warehouse(spark, options.warehouse)
+    gate = {"source": lambda _: schema_constraints(offered.sources), "star": audit_star}.get(options.gate)
+    build_warehouse(offered, warehouse, options.run_time, options.tables, _rules(options), gate)
     return warehouse.control_totals()
 
 
+def load_valid(spark: SparkSession, options: Options) -> DataFrame:
+    """Load only the rows that meet the source's constraints, keep the others with their reason, and count both."""
+    offered, warehouse = _full_extract(spark, options), Warehouse(spark, options.warehouse)
+    return load_validated(offered, warehouse, options.run_time, options.strict, _rules(options))
+
+
+def capture(spark: SparkSession, options: Options) -> DataFrame:
+    """Store what differs between a complete extract and the one before, and version the changed students."""
+    offered = _full_extract(spark, options)
+    return capture_changes(offered.sources, Warehouse(spark, options.warehouse), offered.load_date, _rules(options))
+
+
+def erase(spark: SparkSession, options: Options) -> None:
+    """Erase students from the warehouse, and print the replaced folders, which you must remove to finish."""
+    students = read_csv(spark, options.students, SOURCE_SCHEMAS["mahasiswa"][:1])
+    sources, warehouse = Sources(spark, options.source), Warehouse(spark, options.warehouse)
+    for folder in erase_students(students, sources, warehouse, options.fallback_key):
+        print(folder)
+
+
 def load_database(spark: SparkSession, options: Options) -> None:
     """Load a warehouse that is kept in a database, for the first time or again."""
     load_into_database(_extract(spark, options), _database(options), options.run_time, _rules(options))
@@ -94,9 +121,7 @@ def wages(spark: SparkSession, options: Options) -> DataFrame:
 
 def check(spark: SparkSession, options: Options) -> None:
     """Check the keys of a stored warehouse, and fail with a list of the broken rules if there are any."""
-    broken = audit_star(Warehouse(spark, options.warehouse).snapshot()).where("violations > 0").collect()
-    if broken:
-        raise SystemExit("\n".join(f"{table}.{column} breaks {rule} {n} times" for table, column, rule, n in broken))
+    enforce(audit_star(Warehouse(spark, options.warehouse).snapshot()))
 
 
 def repair(spark: SparkSession, options: Options) -> DataFrame:
@@ -105,10 +130,13 @@ def repair(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def kpis(spark: SparkSession, options: Options) -> DataFrame:
-    """Export the four KPIs as CSV, from a warehouse or from a SQL dump of one."""
+    """Export the four KPIs as CSV: from a warehouse, from summaries of its terms, or from a SQL dump of one."""
     if options.dump:
         return jobs.kpi_overview(jobs.export_kpis_from_dump(spark, options.dump, options.output))
-    return jobs.kpi_overview(jobs.export_kpis(spark, Warehouse(spark, options.warehouse), options.output))
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.summaries:
+        return jobs.kpi_overview(refresh_kpis(warehouse, options.summaries, options.output, options.fallback_key).kpis)
+    return jobs.kpi_overview(jobs.export_kpis(spark, warehouse, options.output))
 
 
 def reports(spark: SparkSession, options: Options) -> DataFrame:
@@ -191,6 +219,12 @@ def _rules(options: Options) -> LoadRules:
     return LoadRules(**{name: getattr(options, name) for name in _RULE_OPTIONS})
 
 
+def _add_rules(option: Callable, *names: str) -> None:
+    for name in names:
+        usual, meaning = getattr(LoadRules, name), _RULE_OPTIONS[name]
+        option(f"--{name.replace('_', '-')}", type=type(usual), default=usual, help=f"{meaning}; default: {usual}")
+
+
 def _database(options: Options) -> Database:
     properties = json.loads(options.properties.read_text()) if options.properties else {}
     return Database(options.url, properties, options.connections)
@@ -224,24 +258,34 @@ def build_parser() -> argparse.ArgumentParser:
         option("--masters-date", type=date.fromisoformat, help="day of the master tables; default: that of the run")
         option("--wage-csv", help="file or folder of minimum wages")
         option("--school-workbooks", help="workbook or folder of school ratings")
-        for name, meaning in _RULE_OPTIONS.items():
-            usual = getattr(LoadRules, name)
-            option(f"--{name.replace('_', '-')}", type=type(usual), default=usual, help=f"{meaning}; default: {usual}")
-        if run is not increment:
+        _add_rules(option, *_RULE_OPTIONS)
+        if run in (load, load_database):
             option("--changes", choices=("each", "latest"), help="load the change log: each extract, or latest rows")
             option("--first", type=date.fromisoformat, help="with --changes: date of the first extract to load")
             option("--last", type=date.fromisoformat, help="with --changes: date of the last extract to load")
         return option
 
     some_tables = {"nargs": "+", "choices": WAREHOUSE_SCHEMAS, "default": tuple(WAREHOUSE_SCHEMAS), "metavar": "TABLE"}
-    loading(load, "warehouse")("--tables", **some_tables)
+    option = loading(load, "warehouse")
+    option("--tables", **some_tables)
+    option("--gate", choices=("source", "star"), help="publish nothing if these tables break one of their constraints")
+
+    option = command(erase, "source", "warehouse")
+    option("--students", required=True, help="CSV file or folder with the column id_mhs")
+    _add_rules(option, "fallback_key")
+
+    option = command(kpis, "output")
+    option("--summaries", help="with --warehouse: folder of term summaries, so that only changed terms are read")
+    _add_rules(option, "fallback_key")
+
+    loading(load_valid, "warehouse")("--strict", action="store_true", help="publish nothing if any row is refused")
+    loading(capture, "warehouse")
     loading(load_database, "url")
     loading(increment, "warehouse")("--start", action="store_true", help="load in full, ready for later increments")
     command(restore, "output")("--dump", required=True, help="file or folder of a SQL text dump")
     command(wages, "output")("--releases", required=True, help="folder of CSV files, named in order of release")
     command(check, "warehouse")
     command(repair, "source", "warehouse")
-    command(kpis, "output")
     command(reports, "output")("--kpis", required=True, help="folder of the KPI exports")
     command(export_star, "warehouse", "output")
     command(refresh_database, "warehouse", "url")("--tables", **some_tables)
@@ -269,6 +313,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = options.run(build_session(), options)
+    try:
+        result = options.run(build_session(), options)
+    except ConstraintViolation as violation:
+        raise SystemExit(str(violation)) from violation
     if result is not None:
         result.show(truncate=60)

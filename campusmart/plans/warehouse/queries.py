@@ -9,21 +9,27 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusmart.operators.aggregates import summarize
-from campusmart.operators.joins import lookup
+from campusmart.operators.aggregates import summarize, union_all
+from campusmart.operators.joins import flag_members, lookup
+from campusmart.operators.merges import current_rows
 from campusmart.plans.changes import CLOSING_DATE
+from campusmart.plans.warehouse.erasure import erase_students
 from campusmart.plans.warehouse.extracts import ChangeExtracts, FullExtract
 from campusmart.plans.warehouse.integrity import audit_star
 from campusmart.plans.warehouse.load import Load, build_warehouse
-from campusmart.plans.warehouse.model import DIMENSIONS, Warehouse
+from campusmart.plans.warehouse.model import DIMENSIONS, FACTS, Warehouse
 from campusmart.plans.warehouse.repair import repair_enrollment_keys
 from campusmart.plans.warehouse.star_export import export_wide_grades, wide_grades_from_sources
+from campusmart.plans.warehouse.validation import load_validated, row_outcomes
 from campusmart.schemas import WAREHOUSE_SCHEMAS
 from campusmart.sources.catalog import Sources
 from campusmart.sources.scratch import scratch_folder
 
 RUN_TIME = datetime.combine(CLOSING_DATE, time.min)
 
+# The records of graduates and dropouts who entered before this year are no longer kept.
+FIRST_RETAINED_COHORT = 2019
+
 _ENROLLMENT_DIMENSIONS = ("dim_waktu", "dim_prodi", "dim_mahasiswa", "dim_dosen", "dim_mata_kuliah")
 
 
@@ -68,6 +74,30 @@ def resume_warehouse_load(spark: SparkSession, source_dir: str, output_dir: str
     return lookup(versions, booked, "sk_mahasiswa", {"enrollments": 0})
 
 
+def load_validated_warehouse(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load only the rows that meet the source's constraints, and give each row's reason for refusal or its key."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, output_dir or scratch_folder(spark, "warehouse"))
+    load_validated(FullExtract(sources), warehouse, RUN_TIME)
+    return row_outcomes(sources, warehouse.snapshot())
+
+
+def erase_student_records(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Erase those who left from the oldest cohorts, and list every student version with the facts it still has."""
+    sources = Sources(spark, source_dir)
+    warehouse = _all_loads(sources, output_dir, WAREHOUSE_SCHEMAS)
+    is_expired = (F.col("tahun_masuk") < FIRST_RETAINED_COHORT) & F.col("status_mhs").isin("Lulus", "DO")
+    expired = current_rows(warehouse["dim_mahasiswa"]).where(is_expired)
+    erase_students(expired.select("id_mhs_sumber"), sources, warehouse)
+
+    after, counted = warehouse.snapshot(), dict(zip(("admissions", "enrollments", "grades"), FACTS, strict=True))
+    shown = "sk_mahasiswa", "id_mhs_sumber", "nim", "nama_mhs", "status_mhs", "is_current"
+    erased = after["erased/mahasiswa"].toDF("id_mhs_sumber")
+    versions = flag_members(after["dim_mahasiswa"].select(*shown), erased, "id_mhs_sumber", "erased")
+    facts = union_all(after[name].select("sk_mahasiswa", F.lit(name).alias("fact")) for name in FACTS)
+    counts = {column: F.count_if(F.col("fact") == name) for column, name in counted.items()}
+    return lookup(versions, summarize(facts, ["sk_mahasiswa"], **counts), "sk_mahasiswa", dict.fromkeys(counts, 0))
+
+
 def audit_warehouse_keys(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the warehouse, let only the dimensions take the later extracts, and check all keys of the result."""
     sources = Sources(spark, source_dir)

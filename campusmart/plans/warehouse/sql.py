@@ -1,5 +1,6 @@
 """The warehouse's tables stated in DuckDB SQL, directly from the whole history and without any merge."""
 
+from campusmart.plans.quality.audits import SCHEMA_CONSTRAINTS
 from campusmart.plans.sql import SCHOOL_RATING, SCHOOLS, STUDENT_STATES, TERMS_ENROLLED, WAGES, folded, states, stripped
 from campusmart.schemas import WAREHOUSE_SCHEMAS
 
@@ -203,3 +204,72 @@ booked AS (
 )
 SELECT versions.*, coalesce(n, 0) AS enrollments FROM versions LEFT JOIN booked ON sk = sk_mahasiswa
 """
+
+ERASE_STUDENT_RECORDS = f"""{AFTER_ALL_LOADS},
+listed AS (
+    SELECT id_mhs_sumber AS id_mhs FROM dim_mahasiswa
+    WHERE is_current = 1 AND tahun_masuk < 2019 AND status_mhs IN ('Lulus', 'DO')
+),
+booked AS (
+    SELECT 1 AS fact, id_mhs, sk_mahasiswa
+    FROM fact_pendaftaran JOIN pendaftaran ON id_pendaftaran = id_pendaftaran_sumber
+    UNION ALL SELECT 2, id_mhs, sk_mahasiswa FROM keyed JOIN krs USING (id_krs)
+    UNION ALL SELECT 3, id_mhs, sk_mahasiswa FROM keyed JOIN krs USING (id_krs) JOIN nilai_mahasiswa USING (id_krs)
+)
+SELECT sk_mahasiswa, id_mhs_sumber, if(erased, NULL, nim) AS nim, if(erased, NULL, nama_mhs) AS nama_mhs,
+       if(erased, NULL, status_mhs) AS status_mhs, is_current, erased, count(*) FILTER (fact = 1) AS admissions,
+       count(*) FILTER (fact = 2) AS enrollments, count(*) FILTER (fact = 3) AS grades
+FROM (SELECT *, id_mhs_sumber IN (FROM listed) AS erased FROM dim_mahasiswa)
+LEFT JOIN (FROM booked ANTI JOIN listed USING (id_mhs)) USING (sk_mahasiswa)
+GROUP BY ALL
+"""
+
+_ACCEPTED_KEYS = {
+    "provinsi": "SELECT kode FROM referensi WHERE jenis = 'provinsi'",
+    "fakultas": "SELECT id_ref FROM referensi WHERE jenis = 'fakultas'",
+}
+
+
+def _screened(table: str) -> str:
+    """A table with each row's reason for refusal, and then its accepted rows under the table's own name."""
+    own = SCHEMA_CONSTRAINTS[table]
+    (row_id,), code = own.unique["primary_key"], own.unique.get("unique", own.unique["primary_key"])
+    dangling = (
+        f"{column} IS NOT NULL AND {column} NOT IN ({_ACCEPTED_KEYS.get(parent, f'SELECT {key} FROM {parent}')})"
+        for column, (parent, key) in own.references.items()
+    )
+    return f"""
+    screened_{table} AS MATERIALIZED (
+        SELECT *, coalesce(fault, if(row_number() OVER (PARTITION BY fault, {", ".join(code)} ORDER BY {row_id}) > 1,
+                                     'unique', NULL)) AS reason
+        FROM (
+            SELECT *, CASE WHEN {" OR ".join(f"{column} IS NULL" for column in own.required)} THEN 'not_null'
+                           WHEN {" OR ".join(f"length({name}) > {most}" for name, most in own.limits.items())}
+                           THEN 'length' WHEN {" OR ".join(dangling) or "false"} THEN 'foreign_key' END AS fault
+            FROM main.{table}
+        )
+    ),
+    {table} AS (SELECT * EXCLUDE (fault, reason) FROM screened_{table} WHERE reason IS NULL)"""
+
+
+# Each checked table's id, the key that its rows get, and how they are found in the warehouse.
+_OUTCOMES = {
+    "referensi": ("id_ref", "sk_demografi", "dim_demografi_ekonomi ON jenis = 'provinsi' AND kode = kode_provinsi"),
+    "program_studi": ("id_prodi", "sk_prodi", "dim_prodi ON id_prodi = id_prodi_sumber"),
+    "tahun_akademik": ("id_ta", "sk_waktu", "dim_waktu ON id_ta = id_ta_sumber"),
+    "dosen": ("id_dosen", "sk_dosen", "dim_dosen ON id_dosen = id_dosen_sumber"),
+    "mata_kuliah": ("id_mk", "sk_mk", "dim_mata_kuliah ON id_mk = id_mk_sumber"),
+    "mahasiswa": ("id_mhs", "sk_mahasiswa", "dim_mahasiswa ON id_mhs = id_mhs_sumber"),
+    "pendaftaran": ("id_pendaftaran", "sk_mahasiswa", "fact_pendaftaran ON id_pendaftaran = id_pendaftaran_sumber"),
+    "krs": ("id_krs", "sk_mahasiswa", "fact_krs ON id_krs = id_krs_sumber"),
+    "nilai_mahasiswa": ("id_nilai", "sk_mahasiswa", "fact_kelulusan ON id_nilai = id_nilai_sumber"),
+}
+_ALL_OUTCOMES = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, {row_id} AS source_id, reason, if(reason IS NULL, {key}, NULL) AS warehouse_key
+        FROM screened_{table} LEFT JOIN {stored}"""
+    for table, (row_id, key, stored) in _OUTCOMES.items()
+)
+
+LOAD_VALIDATED_WAREHOUSE = f"""
+WITH {", ".join(map(_screened, SCHEMA_CONSTRAINTS))} FROM ({AFTER_FIRST_LOAD} {_ALL_OUTCOMES})
+"""
