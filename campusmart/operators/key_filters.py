@@ -5,16 +5,19 @@ Two filters work together, and neither ever drops a row whose key is in the batc
 * A few key ranges reach the Parquet scan. If the table is stored in key order, the files and pages between them are
   skipped by their statistics and never decoded.
 * A split-block Bloom filter drops nearly all other rows in the scanning task, however scattered the keys are. It is an
-  ordinary table of blocks, a few bytes per key, so it can be broadcast long after the keys themselves cannot.
+  ordinary table of blocks, a few bytes per key, so it can be broadcast long after the keys themselves cannot. Keys that
+  are below the session's broadcast threshold serve as their own filter.
 """
 
-from itertools import pairwise
 from math import ceil
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from campusmart.session import fits_broadcast
+
 MAX_RANGES = 64
 
 # A block is eight longs, in each of which a key sets one bit. With this many keys, one stranger in 1,000 gets through.
@@ -29,11 +32,11 @@ _SLICE_BITS = 12
 
 def in_key_order(rows: DataFrame, *keys: str) -> DataFrame:
     """The rows as a table should be written for ``KeyFilter``. A further key spreads one that has very many rows."""
-    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return (rows.repartition(1) if fits_broadcast(rows) else rows.repartitionByRange(*keys)).sortWithinPartitions(*keys)
 
 
 class KeyFilter:
-    """The keys in one column of a batch, null included. The batch is read three times: save it if it is costly.
+    """The keys in one column of a batch, null included. The batch is read up to three times: save a costly one.
 
     With ``range_bits``, a value n of the batch stands for all keys k with ``k >> range_bits == n``.
     """
@@ -41,9 +44,12 @@ class KeyFilter:
     def __init__(self, batch: DataFrame, key: str, range_bits: int = 0) -> None:
         self._key, self._range_bits, self._keys = key, range_bits, batch.select(key).toDF("_key")
         self._type = self._keys.schema[0].dataType
-        figures = "approx_count_distinct(_key)", "min(_key)", "max(_key)", "count_if(_key IS NULL) > 0"
-        self._distinct, least, greatest, self._has_null = self._keys.selectExpr(*figures).first()
-        self._ranges = self._cover(least, greatest) if isinstance(self._type, IntegralType) else None
+        self._listed: DataFrame | None = None
+        self._ranges: list[tuple[int, int]] | None = None
+        if fits_broadcast(self._keys):
+            self._list_keys()
+        else:
+            self._survey_keys()
 
     def ranges(self, key: str) -> Column:
         """A condition of at most ``MAX_RANGES`` ranges that every key of the batch meets."""
@@ -58,28 +64,43 @@ class KeyFilter:
         A batch so large that the biggest Bloom filter would let most rows through is served by the ranges alone.
         """
         nearby = stored.where(self.ranges(self._key))
+        own = f"shiftright(`{self._key}`, {self._range_bits})" if self._range_bits else f"`{self._key}`"
+        own = f"try_cast({own} AS {self._type.simpleString()})"
+        if self._listed is not None:
+            return nearby.join(F.broadcast(self._listed), F.expr(f"{own} <=> _key"), "left_semi")
         blocks = max(1, ceil(self._distinct / KEYS_PER_BLOCK))
         if blocks > 4 * MAX_BLOCKS:
             return nearby
-        own = f"shiftright(`{self._key}`, {self._range_bits})" if self._range_bits else f"`{self._key}`"
-        probed = _hashed(nearby, f"try_cast({own} AS {self._type.simpleString()})", min(blocks, MAX_BLOCKS))
+        probed = _hashed(nearby, own, min(blocks, MAX_BLOCKS))
         words = (F.expr(f"bit_or({_bit(word)})").alias(f"_word_{word}") for word in _WORDS)
         bloom = _hashed(self._keys, "_key", min(blocks, MAX_BLOCKS)).groupBy(F.col("_block").alias("_of")).agg(*words)
         all_set = F.expr(" AND ".join(["_block = _of", *(f"_word_{word} & {_bit(word)} <> 0" for word in _WORDS)]))
         return probed.join(F.broadcast(bloom), all_set, "left_semi").drop("_hash", "_block")
 
-    def _cover(self, least: int | None, greatest: int | None) -> list[tuple[int, int]]:
-        """Take the keys' extremes in a few thousand slices, and leave out the widest gaps between them."""
-        if least is None:
-            return []
-        is_few = self._distinct < 1 << _SLICE_BITS
-        coarseness = 0 if is_few else max(0, (greatest - least).bit_length() - _SLICE_BITS)
-        slices = self._keys.dropna().groupBy(F.shiftright("_key", coarseness)).agg(F.min("_key"), F.max("_key"))
-        gaps = [(low[2], high[1]) for low, high in pairwise(sorted(slices.collect())) if high[0] > low[0] + 1]
-        widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1])
-        bounds = [least, *(bound for gap in widest for bound in gap), greatest]
-        spans = zip(bounds[::2], bounds[1::2], strict=True)
-        return [(first << self._range_bits, ((last + 1) << self._range_bits) - 1) for first, last in spans]
+    def _list_keys(self) -> None:
+        listed = self._keys.coalesce(1).distinct().toArrow()
+        self._listed = self._keys.sparkSession.createDataFrame(listed, self._keys.schema)
+        self._distinct, self._has_null = len(listed), listed["_key"].null_count > 0
+        if isinstance(self._type, IntegralType):
+            self._cover(*[np.sort(listed["_key"].drop_null().to_numpy())] * 3)
+
+    def _survey_keys(self) -> None:
+        """Count the keys roughly, and take their extremes in a few thousand slices of equal width."""
+        figures = "approx_count_distinct(_key)", "min(_key)", "max(_key)", "count_if(_key IS NULL) > 0"
+        self._distinct, least, greatest, self._has_null = self._keys.selectExpr(*figures).first()
+        if isinstance(self._type, IntegralType):
+            is_few = self._distinct < 1 << _SLICE_BITS
+            number = F.shiftright("_key", 0 if is_few else max(0, (greatest - least).bit_length() - _SLICE_BITS))
+            slices = self._keys.dropna().groupBy(number.alias("slice")).agg(F.min("_key"), F.max("_key"))
+            self._cover(*(column.to_numpy() for column in slices.toArrow().sort_by("slice").columns))
+
+    def _cover(self, slices: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> None:
+        """Join the ascending slices that have keys into ranges, leaving out the widest gaps between them."""
+        gaps = np.diff(slices.astype(np.uint64))
+        widest = np.argsort(gaps)[::-1][: MAX_RANGES - 1]
+        cuts, bits = np.sort(widest[gaps[widest] > 1]) + 1, self._range_bits
+        spans = zip(np.split(firsts, cuts), np.split(lasts, cuts), strict=True) if len(slices) else ()
+        self._ranges = [(int(low[0]) << bits, ((int(high[-1]) + 1) << bits) - 1) for low, high in spans]
 
 
 def near_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

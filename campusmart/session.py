@@ -62,6 +62,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def in_one_task_if_small(rows: DataFrame) -> DataFrame:
+    """Rows that could be broadcast in a single partition, where grouping them takes no shuffle; others as they are."""
+    return rows.coalesce(1) if fits_broadcast(rows) else rows
+
+
 def run_together[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusmart.session import fits_broadcast
+from campusmart.session import fits_broadcast, in_one_task_if_small
 from campusmart.sources.stored import Mode, StoredTable
 
 # A table gets enough buckets for this many rows in each.
@@ -67,7 +67,7 @@ class BucketedTable(StoredTable):
     def _buckets_of(self, keys: DataFrame) -> list[int]:
         if (buckets := self.buckets) == 1:
             return [0]
-        return [bucket for (bucket,) in keys.select(self._bucket(buckets)).distinct().collect()]
+        return [bucket for (bucket,) in in_one_task_if_small(keys).select(self._bucket(buckets)).distinct().collect()]
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(F.col(self.key).cast(self.schema[self.key].dataType)), F.lit(buckets))

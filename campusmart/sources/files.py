@@ -9,8 +9,13 @@ from posixpath import basename, dirname
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    """Asked for by its whole name, a class takes one call to the JVM instead of one for each part."""
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -67,7 +72,7 @@ def rename(spark: SparkSession, path: str, target: str) -> None:
 def copy(spark: SparkSession, path: str, target: str) -> None:
     """Copy a file, also to another file system."""
     ends = *_locate(spark, path), *_locate(spark, target)
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
+    _java_class(spark, "org.apache.hadoop.fs.FileUtil").copy(*ends, False, spark._jsc.hadoopConfiguration())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -172,9 +172,12 @@ class StoredTable:
         """Replace the partitions that occur in ``rows`` or ``also``, leaving the files of all others as they are."""
         return self._write(rows, Mode.REPLACE_PARTITIONS, label, bool(also), also, note)
 
-    def patch(self, rows: DataFrame, replaced: Partitions, label: str | None = None) -> int:
-        """Empty the ``replaced`` partitions and add the rows, to those or any others, in one write."""
-        return self._write(rows, Mode.PATCH, label, bool(replaced), replaced)
+    def patch(self, rows: DataFrame, replaced: Partitions, label: str | None = None, gather: bool = True) -> int:
+        """Empty the ``replaced`` partitions and add the rows, to those or any others, in one write.
+
+        Rows that each task has from only a few partitions anyway need no shuffle to ``gather`` them.
+        """
+        return self._write(rows, Mode.PATCH, label, bool(replaced), replaced, gather=gather)
 
     def _write(
         self,

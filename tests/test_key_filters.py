@@ -48,7 +48,9 @@ def test_a_batch_beyond_the_largest_filter_loses_no_row(stored, monkeypatch, max
     ("stored_type", "batch_type", "keys"),
     [("long", "long", [None, -(2**63), -1, 2**63 - 1]), ("long", "int", [-5, 7]), ("string", "string", [None, ""])],
 )
-def test_extreme_null_and_text_keys(frame, stored_type, batch_type, keys):
+@pytest.mark.parametrize("is_small", [True, False], ids=["listed keys", "Bloom filter"])
+def test_extreme_null_and_text_keys(frame, monkeypatch, is_small, stored_type, batch_type, keys):
+    monkeypatch.setattr(key_filters, "fits_broadcast", lambda _: is_small)
     rows = frame(f"k {stored_type}", *zip(keys)).union(frame("k int", (99,)).select(F.col("k").cast(stored_type)))
     assert tuples(near_keys(rows, frame(f"k {batch_type}", *zip(keys)), "k")) == list(zip(keys))
     assert near_keys(rows, frame(f"k {batch_type}"), "k").isEmpty()

@@ -39,9 +39,10 @@ def extract(spark, tmp_path_factory):
 def test_all_constraints_take_one_scan_of_each_table(spark, sample_dir):
     sources = Sources(spark, sample_dir)
     with measured_work(spark) as work:
-        schema_constraints(sources).collect()
-    # The provinces and the faculties are two further tables within ``referensi``.
-    assert work["read"] == sum(sources[table].count() for table in [*SCHEMA_CONSTRAINTS, "referensi", "referensi"])
+        checks = schema_constraints(sources).collect()
+    # The provinces and the faculties are two further tables within ``referensi``. Spark counts the list of checks too.
+    tables = [*SCHEMA_CONSTRAINTS, "referensi", "referensi"]
+    assert work["read"] == sum(sources[table].count() for table in tables) + len(checks)
 
 
 def test_more_rules_than_one_mask_holds(spark):
