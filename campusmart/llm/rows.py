@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from campusmart.llm.words import slices
 from campusmart.operators.aggregates import summarize
 from campusmart.operators.joins import join_many_to_one
+from campusmart.session import shuffle_partitions
 
-# One bit of a long stands for each salt.
-SALTS = 64
+MIN_SALTS = 64
 
 
 class Carried:
@@ -49,22 +49,23 @@ class Carried:
 class Salted:
     """Rows that are joined to figures about their own group, where one group may hold a large part of them.
 
-    Each row gets a salt from ``spread_by``. A group notes which salts occur in it and is repeated for those alone, so
-    a hot group is spread over many tasks while a small one costs next to nothing. Null keys form a group too.
+    Each row gets a salt from ``spread_by``, of which there are as many as shuffle partitions. A group notes which salts
+    occur in it and is repeated for those alone. So its size decides over how many tasks it is spread, up to the whole
+    cluster, and a small one costs next to nothing. Null keys form a group too.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: Column | str) -> None:
-        self._rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+        salts = max(MIN_SALTS, shuffle_partitions(rows.sparkSession))
+        self._rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
         self._keys = list(keys)
 
     def groups(self, **figures: Column) -> DataFrame:
         """One row per group with the aggregates, combined before the shuffle. Filter or extend it, then ``join``."""
-        return summarize(self._rows, self._keys, **figures, _salts=F.bit_or(F.expr("shiftleft(1L, _salt)")))
+        return summarize(self._rows, self._keys, **figures, _salts=F.collect_set("_salt"))
 
     def join(self, groups: DataFrame, how: str = "inner") -> DataFrame:
         """The rows with the columns of their group."""
-        salts = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda salt: F.bit_get("_salts", salt) == 1)
-        repeated = groups.withColumn("_salt", F.explode(salts)).drop("_salts")
+        repeated = groups.withColumn("_salt", F.explode("_salts")).drop("_salts")
         return join_many_to_one(self._rows, repeated, [*self._keys, "_salt"], how).drop("_salt")
 
 
