@@ -7,6 +7,7 @@
    and only pairs within that bound are aligned, until their classes are linked.
 """
 
+from dataclasses import replace
 from functools import partial
 from math import ceil
 
@@ -16,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusmart.llm.alignment import allowed_edits, is_similar
-from campusmart.llm.arrays import as_matrix, from_binary, run_starts, to_binary
+from campusmart.llm.arrays import as_matrix, from_binary, mix, run_starts
+from campusmart.llm.routing import PARCELS, Router
 from campusmart.llm.rows import Salted, map_texts
 from campusmart.llm.sketches import labelled_kmers
 from campusmart.operators.aggregates import summarize
@@ -33,6 +35,8 @@ _MATRIX_COLUMNS = 2048
 # A word pair that more texts of one batch have is sent once, as shared. That can only keep more texts in the search.
 _MOST_LISTED_HOLDERS = 16
 _SHARED = -1
+_PRIVATE_COUNTS = pa.schema({"to": pa.int32(), "node": pa.int64(), "private": pa.int32()})
+_HELD_GRAMS = pa.schema({"to": pa.int32(), "gram": pa.uint64(), "component": pa.int64(), "node": pa.int64()})
 
 
 def links_between_classes(members: DataFrame, classes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -58,36 +62,47 @@ def _in_mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _with_shared_content(texts: Saved, similarity: float) -> DataFrame:
     """The texts in which no more than ``2 * (1 - similarity) * length`` word pairs are private to their class."""
-    parts = ceil((texts.totals["words"] or 1) / _PART_GRAMS)
+    router = Router.sized(texts.rows.sparkSession, _HELD_GRAMS, ceil((texts.totals["words"] or 1) / _PART_GRAMS))
     words = texts.rows.select("node", "component", F.col("words").alias("text"))
-    packed = map_texts(words, partial(_pack_grams, parts), "part long, grams binary, components binary, nodes binary")
-    counts = packed.groupBy("part").applyInArrow(_count_private_grams, "node long, private long")
-    counted = texts.rows.join(summarize(counts, ["node"], private=F.sum("private")), "node", "left")
+    parts = router.deliver(map_texts(words, partial(_send_grams, router), PARCELS))
+    back = replace(router, columns=_PRIVATE_COUNTS)
+    answers = parts.applyInArrow(lambda part: _count_private_grams(router.receive(part), back), PARCELS)
+    totals = back.deliver(answers).applyInArrow(lambda own: _summed(back.receive(own)), "node long, private long")
+    counted = texts.rows.join(totals, "node", "left")
     return counted.where(F.coalesce("private", F.lit(0)) <= 2 * (1 - similarity) * F.col("length") + 1e-6)
 
 
-def _pack_grams(parts: int, texts: pa.RecordBatch) -> pa.RecordBatch:
-    """One row per part of the hash range with the batch's labelled word pairs and their holders."""
+def _send_grams(router: Router, texts: pa.RecordBatch) -> pa.RecordBatch:
+    """Send the batch's labelled word pairs, with their holders, to the part for their stretch of the hash range."""
     grams, bounds = labelled_kmers(*from_binary(texts["text"], np.uint32), width=2, edges=1)
     order = np.argsort(grams)
     grams, holders = grams[order], np.repeat(np.arange(len(texts)), np.diff(bounds))[order]
     runs = np.cumsum(run_starts(grams)) - 1
     is_common = np.bincount(runs)[runs] > _MOST_LISTED_HOLDERS
     components = np.where(is_common, _SHARED, texts["component"].to_numpy()[holders])
-    columns = {"grams": grams, "components": components, "nodes": texts["node"].to_numpy()[holders]}
-
     sent = ~is_common | run_starts(grams)
-    numbers, firsts = np.unique((grams[sent] >> 32) * parts >> 32, return_index=True)
-    cells = {name: to_binary(values[sent], np.append(firsts, sent.sum())) for name, values in columns.items()}
-    return pa.record_batch({"part": numbers.astype(np.int64), **cells})
+    parcels = router.send(
+        router.node_for(texts["node"][0].as_py()),
+        to=router.node_of(grams[sent]),
+        gram=grams[sent],
+        component=components[sent],
+        node=texts["node"].take(holders[sent]),
+    )
+    return pa.record_batch([column.combine_chunks() for column in parcels.columns], schema=parcels.schema)
 
 
-def _count_private_grams(part: pa.Table) -> pa.Table:
-    grams, components, nodes = (from_binary(part[name], np.int64)[0] for name in ("grams", "components", "nodes"))
+def _count_private_grams(part: pa.Table, back: Router) -> pa.Table:
+    """A text has a few word pairs in each of many parts, so these counts too are sent in parcels."""
+    grams, components, nodes = (part[name].to_numpy() for name in ("gram", "component", "node"))
     _, firsts, numbers = np.unique(grams, return_index=True, return_inverse=True)
     is_shared = np.bincount(numbers, (components != components[firsts][numbers]) | (components == _SHARED)) > 0
     holders, counts = np.unique(nodes[~is_shared[numbers]], return_counts=True)
-    return pa.table({"node": holders, "private": counts})
+    return back.send(part["to"][0].as_py(), to=back.node_of(mix(holders.view(np.uint64))), node=holders, private=counts)
+
+
+def _summed(counts: pa.Table) -> pa.Table:
+    holders, numbers = np.unique(counts["node"].to_numpy(), return_inverse=True)
+    return pa.table({"node": holders, "private": np.bincount(numbers, counts["private"].to_numpy()).astype(np.int64)})
 
 
 def _in_tiles(texts: DataFrame) -> DataFrame:

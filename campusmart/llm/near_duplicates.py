@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusmart.llm.alignment import is_similar
-from campusmart.llm.arrays import as_matrix, from_binary, run_starts, to_binary
+from campusmart.llm.arrays import as_matrix, run_starts, to_binary
 from campusmart.llm.classes import CONTENT_KEY, content_key, saved_as_nodes, with_class_ids
 from campusmart.llm.columns import id_or_last
 from campusmart.llm.contested import links_between_classes
+from campusmart.llm.routing import PARCELS, Router
 from campusmart.llm.rows import Carried, Salted, map_texts
 from campusmart.llm.sketches import OrderMinHash, word_ids
 from campusmart.operators.components import connected_components
@@ -29,6 +30,7 @@ from campusmart.sources.scratch import save
 
 _PART_BUCKETS = 1 << 20
 _LISTED_APART = -1
+_HELD_BUCKETS = pa.schema({"to": pa.int32(), "bucket": pa.int64(), "node": pa.int64()})
 
 
 def near_duplicate_classes(docs: DataFrame, sketch: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -99,17 +101,18 @@ def _bucket_members(nodes: DataFrame, tables: int) -> DataFrame:
 
     Most buckets hold one node, so they are shuffled packed, and only the others get rows of their own.
     """
-    pack = partial(_pack_buckets, ceil(nodes.count() * tables / _PART_BUCKETS))
-    packed = nodes.select("node", "buckets").mapInArrow(pack, "part long, buckets binary, nodes binary")
-    shared = packed.groupBy("part").applyInArrow(_in_shared_buckets, "node long, bucket long")
+    router = Router.sized(nodes.sparkSession, _HELD_BUCKETS, ceil(nodes.count() * tables / _PART_BUCKETS))
+    packed = nodes.select("node", "buckets").mapInArrow(partial(_send_buckets, router), PARCELS)
+    parts = router.deliver(packed)
+    shared = parts.applyInArrow(lambda part: _in_shared_buckets(router.receive(part)), "node long, bucket long")
     by_bucket = Salted(save(shared, "shared-buckets").rows, ["bucket"], spread_by="node")
     return by_bucket.join(by_bucket.groups(pivot=F.min("node")))
 
 
-def _pack_buckets(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch, one row per part of the hash range with its distinct buckets and their nodes.
+def _send_buckets(router: Router, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send each batch's distinct buckets, with their nodes, to the part that has their stretch of the hash range.
 
-    Nodes that share a bucket within the batch are listed in a part of the batch's own, so no part gathers a hot bucket.
+    Nodes that share a bucket within the batch all go to a part of the batch's own, so no part gathers a hot bucket.
     """
     for batch in batches:
         matrix = as_matrix(batch["buckets"]).view(np.uint64)
@@ -117,18 +120,17 @@ def _pack_buckets(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         buckets, nodes = matrix.ravel()[order], batch["node"].to_numpy()[order // matrix.shape[1]]
         is_first = run_starts(buckets)
         is_shared = ~(is_first & np.append(is_first[1:], True))
-        columns = {
-            "buckets": np.append(buckets[is_first], buckets[is_shared]),
-            "nodes": np.append(np.where(is_shared, _LISTED_APART, nodes)[is_first], nodes[is_shared]),
-        }
-        numbers, firsts = np.unique((buckets[is_first] >> 32) * parts >> 32, return_index=True)
-        bounds = np.append(firsts, [is_first.sum(), len(columns["nodes"])])
-        cells = {name: to_binary(values, bounds) for name, values in columns.items()}
-        yield pa.record_batch({"part": np.append(numbers.astype(np.int64), -1 - nodes[0]), **cells})
+        own = router.node_for(nodes[0])
+        yield from router.send(
+            own,
+            to=np.append(router.node_of(buckets[is_first]), np.full(is_shared.sum(), own)),
+            bucket=np.append(buckets[is_first], buckets[is_shared]).view(np.int64),
+            node=np.append(np.where(is_shared, _LISTED_APART, nodes)[is_first], nodes[is_shared]),
+        ).to_batches()
 
 
 def _in_shared_buckets(part: pa.Table) -> pa.Table:
-    buckets, nodes = (from_binary(part[name], np.int64)[0] for name in ("buckets", "nodes"))
+    buckets, nodes = part["bucket"].to_numpy(), part["node"].to_numpy()
     _, numbers, sizes = np.unique(buckets, return_inverse=True, return_counts=True)
     is_member = (sizes[numbers] > 1) & (nodes != _LISTED_APART)
     return pa.table({"node": nodes[is_member], "bucket": buckets[is_member]})

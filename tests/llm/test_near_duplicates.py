@@ -68,6 +68,16 @@ def test_no_link_within_a_bucket_is_lost(frame, monkeypatch, sketch):
     assert tuples(result, "doc_id", "class_id", "kept") == [(own, least, own == least) for own, least in wanted.items()]
 
 
+def test_classes_are_those_of_aligning_all_pairs(frame):
+    rng = random.Random(5)
+    texts = [prose(rng, rng.randint(5, 45)) for _ in range(15)]
+    for _ in range(85):
+        texts.append(mutated(rng, rng.choice(texts), rng.randrange(10)))
+    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if is_similar(texts[a], texts[b])]
+    result = near_duplicate_classes(frame(TEXTS, *enumerate(map(" ".join, texts))))
+    assert dict(tuples(result, "doc_id", "class_id")) == least_reachable(range(len(texts)), links)
+
+
 def test_planted_copies_are_found_and_other_texts_left_alone(frame):
     rng = random.Random(2)
     originals = [prose(rng, length) for length in [60, 150, 400] * 20 + [60_000]]
