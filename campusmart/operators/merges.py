@@ -102,6 +102,7 @@ class Type1:
         is_new = F.col(self.surrogate).isNull()
         known = stored.select(self.key, self.surrogate, F.struct(*overwritten).alias("_stored"))
         members = summarize(loads, [self.key], **net_effect).join(known, self.key, "left")
+        # Looking at the first date makes a repeated key fail even where nothing changes.
         is_unchanged = F.isnotnull(FIRST_LOADED) & F.struct(*overwritten).eqNullSafe(F.col("_stored"))
         changed = save(members.where(~is_unchanged).drop("_stored"), "changed-members", new=F.count_if(is_new))
         if not changed.row_count:

@@ -75,6 +75,6 @@ class BucketedTable(StoredTable):
     def _store(self, rows: DataFrame, folder: str, mode: Mode, replaced: int, gather: bool) -> tuple[int, dict]:
         buckets = self.least_buckets if mode == Mode.REPLACE else self.buckets
         placed = rows.withColumn(self.partition_by, self._bucket(buckets))
-        row_count, seen = self._write_files(placed, folder, gather, greatest=F.max(self.serial))
+        row_count, seen = self._write_files(placed, folder, gather and buckets > 1, greatest=F.max(self.serial))
         greatest, rows_per_bucket = max(self.greatest, seen["greatest"] or 0), row_count // (replaced or buckets)
         return row_count, {"buckets": buckets, "greatest": greatest, "rows_per_bucket": rows_per_bucket}

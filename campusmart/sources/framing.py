@@ -19,7 +19,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -44,7 +44,8 @@ class _Entry(NamedTuple):
     begun_in: int | None
 
 
-_Entries = Mapping[tuple[str, int], _Entry]
+# Each split's entry by its file and first byte: a few dozen bytes each, less than Spark itself holds to plan the scan.
+_Entries = Broadcast[Mapping[tuple[str, int], tuple]]
 
 
 class FramedText:
@@ -56,13 +57,13 @@ class FramedText:
 
     def __init__(self, spark: SparkSession, path: str, scanner: Scanner) -> None:
         self._scanner, self._lines = scanner, _lines_in_fixed_splits(spark, path)
-        self._entries: dict[tuple[str, int], _Entry] = {}
         self.first_lines: dict[str, str | None] = {}
+        entries = {}
         surveyed = self._lines.mapInArrow(partial(_survey, scanner), from_arrow_schema(_SURVEY)).collect()
         for file, (first, *others) in groupby(sorted(surveyed), attrgetter("file")):
             entry = _Entry(len(self.first_lines), 0, None)
             for split in (first, *others):
-                self._entries[file, split.start] = entry
+                entries[file, split.start] = tuple(entry)
                 state, ends_record, has_rest = split.steps[entry.state]
                 if ends_record or entry.begun_in is None:
                     entry = entry._replace(begun_in=split.start if has_rest else None)
@@ -70,6 +71,8 @@ class FramedText:
             if entry.state or entry.begun_in is not None:
                 raise ValueError(f"{unquote(file)} ends inside a {scanner.record}")
             self.first_lines[unquote(file)] = first.first_line and first.first_line.decode(errors="replace")
+        self._entries = spark.sparkContext.broadcast(entries)
+        self._has_crossings = any(entry.begun_in is not None for entry in entries.values())
 
     def records(self) -> DataFrame:
         """Each ``record`` that is not blank, with its ``file_no`` and a ``place`` that rises from 0 along the file."""
@@ -79,7 +82,7 @@ class FramedText:
             return rows.withColumn("record", F.col("record").cast("string"))
 
         within_splits = scan(_whole_records, _RECORDS)
-        if all(entry.begun_in is None for entry in self._entries.values()):
+        if not self._has_crossings:
             return within_splits
         text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "record")))["record"], "")
         crossing = summarize(scan(_edge_parts, _PARTS), ["file_no", "begun_in"], place=F.min("place"), record=text)
@@ -138,7 +141,7 @@ def _pieces(scanner: Scanner, chunks: Iterable[bytes], state: int) -> Iterator[t
 
 def _whole_records(scanner: Scanner, entries: _Entries, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for split, chunks in _splits(batches):
-        entry, place = entries[split], split[1]
+        entry, place = _Entry(*entries.value[split]), split[1]
         skipped = int(entry.begun_in is not None)
         for pieces, are_finished in _pieces(scanner, chunks, entry.state):
             records = scanner.records_among(pieces[skipped:]) if are_finished else []
@@ -149,7 +152,7 @@ def _whole_records(scanner: Scanner, entries: _Entries, batches: Iterable[pa.Rec
 
 def _edge_parts(scanner: Scanner, entries: _Entries, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for split, chunks in _splits(batches):
-        (file_no, state, begun_in), place = entries[split], split[1]
+        (file_no, state, begun_in), place = entries.value[split], split[1]
         for pieces, are_finished in _pieces(scanner, chunks, state):
             if begun_in is not None:
                 yield pa.record_batch([[file_no], [place], [pieces.pop(0)], [begun_in]], schema=_PARTS)

@@ -145,3 +145,22 @@ def test_a_feed_catches_up_and_stops(spark, awkward_dir, tmp_path):
     Sources(spark, awkward_dir)["krs"].write.parquet(f"{tmp_path}/inbox/krs")
     run(f"stream weekly-enrollments --source {awkward_dir} --inbox {tmp_path}/inbox --output {tmp_path}/feed")
     assert WeeklyEnrollmentsFeed(spark, f"{tmp_path}/feed").result().count() > 0
+
+
+def test_students_are_captured_refused_summarised_and_erased(spark, tmp_path, capsys):
+    source = write_sources(tmp_path / "source", mahasiswa=[{"id_mhs": 7, "nama_mhs": "Ana"}])
+    folders, warehouse = f"--source {source} --warehouse {tmp_path}/dw", Warehouse(spark, f"{tmp_path}/dw")
+    run(f"capture {folders}")
+    with pytest.raises(SystemExit, match="mahasiswa: 1 rows refused for not_null"):
+        run(f"load-valid {folders} --strict")
+    with pytest.raises(SystemExit, match="mahasiswa.nim breaks not_null 1 times"):
+        run(f"load {folders} --tables dim_waktu --gate source")
+    assert len(warehouse.snapshot().runs) == 1
+
+    run(f"kpis --warehouse {warehouse.folder} --summaries {tmp_path}/terms --output {tmp_path}/kpi")
+    assert len(list(tmp_path.glob("kpi/*.csv"))) == 4
+
+    (tmp_path / "list.csv").write_text("id_mhs\n7\n")
+    run(f"erase {folders} --students {tmp_path}/list.csv")
+    assert "captured/mahasiswa/version=00000001" in capsys.readouterr().out
+    assert tuples(warehouse["dim_mahasiswa"], "nama_mhs") == [(None,)] and warehouse["captured/mahasiswa"].isEmpty()
