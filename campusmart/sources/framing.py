@@ -72,7 +72,7 @@ class FramedText:
                 raise ValueError(f"{unquote(file)} ends inside a {scanner.record}")
             self.first_lines[unquote(file)] = first.first_line and first.first_line.decode(errors="replace")
         self._entries = spark.sparkContext.broadcast(entries)
-        self._has_crossings = any(entry.begun_in is not None for entry in entries.values())
+        self._has_crossings = any(begun_in is not None for *_, begun_in in entries.values())
 
     def records(self) -> DataFrame:
         """Each ``record`` that is not blank, with its ``file_no`` and a ``place`` that rises from 0 along the file."""
