@@ -61,9 +61,7 @@ cleaned AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines, count(*) FILTER (boilerplate) AS lost_lines,
            sum(len(line_words)) FILTER (boilerplate)::BIGINT AS lost_words
     FROM (
-        SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normalised)
-                      > least(50, greatest(5, 0.005 * count(DISTINCT content) OVER (PARTITION BY source)))
-                      AS boilerplate
+        SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normalised) > 5 AS boilerplate
         FROM lines
     )
     GROUP BY doc_id
