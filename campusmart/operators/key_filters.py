@@ -95,10 +95,14 @@ class KeyFilter:
             self._cover(*(column.to_numpy() for column in slices.toArrow().sort_by("slice").columns))
 
     def _cover(self, slices: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> None:
-        """Join the ascending slices that have keys into ranges, leaving out the widest gaps between them."""
+        """Join the ascending slices that have keys into ranges, leaving out the widest gaps between them.
+
+        Every range costs each row a comparison, so a gap must spare a fair part of what the narrower ones still cover.
+        """
         gaps = np.diff(slices.astype(np.uint64))
-        widest = np.argsort(gaps)[::-1][: MAX_RANGES - 1]
-        cuts, bits = np.sort(widest[gaps[widest] > 1]) + 1, self._range_bits
+        ascending = np.argsort(gaps)
+        is_worth_it = gaps[ascending] > np.maximum(np.cumsum(gaps[ascending]) // MAX_RANGES, 1)
+        cuts, bits = np.sort(ascending[is_worth_it][1 - MAX_RANGES :]) + 1, self._range_bits
         spans = zip(np.split(firsts, cuts), np.split(lasts, cuts), strict=True) if len(slices) else ()
         self._ranges = [(int(low[0]) << bits, ((int(high[-1]) + 1) << bits) - 1) for low, high in spans]
 
