@@ -82,7 +82,8 @@ class KeyFilter:
         self._listed = self._keys.sparkSession.createDataFrame(listed, self._keys.schema)
         self._distinct, self._has_null = len(listed), listed["_key"].null_count > 0
         if isinstance(self._type, IntegralType):
-            self._cover(*[np.sort(listed["_key"].drop_null().to_numpy())] * 3)
+            keys = np.sort(listed["_key"].drop_null().to_numpy())
+            self._cover(slices=keys, firsts=keys, lasts=keys)
 
     def _survey_keys(self) -> None:
         """Count the keys roughly, and take their extremes in a few thousand slices of equal width."""
