@@ -9,6 +9,7 @@ Two filters work together, and neither ever drops a row whose key is in the batc
   are below the session's broadcast threshold serve as their own filter.
 """
 
+from collections.abc import Callable
 from math import ceil
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from campusmart.operators.joins import join_many_to_one
 from campusmart.session import fits_broadcast
 
 MAX_RANGES = 64
@@ -63,19 +65,27 @@ class KeyFilter:
 
         A batch so large that the biggest Bloom filter would let most rows through is served by the ranges alone.
         """
-        nearby = stored.where(self.ranges(self._key))
+        return self._prober()(stored.where(self.ranges(self._key)), "left_semi")
+
+    def split(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that may have a key of the batch, and all the others. Each is a scan without a shuffle."""
+        probe = self._prober()
+        return probe(stored, "left_semi"), probe(stored, "left_anti")
+
+    def _prober(self) -> Callable[[DataFrame, str], DataFrame]:
+        """A semi or anti join with the broadcast filter."""
         own = f"shiftright(`{self._key}`, {self._range_bits})" if self._range_bits else f"`{self._key}`"
         own = f"try_cast({own} AS {self._type.simpleString()})"
         if self._listed is not None:
-            return nearby.join(F.broadcast(self._listed), F.expr(f"{own} <=> _key"), "left_semi")
+            return lambda rows, how: rows.join(F.broadcast(self._listed), F.expr(f"{own} <=> _key"), how)
         blocks = max(1, ceil(self._distinct / KEYS_PER_BLOCK))
         if blocks > 4 * MAX_BLOCKS:
-            return nearby
-        probed = _hashed(nearby, own, min(blocks, MAX_BLOCKS))
+            return lambda rows, how: rows.where(F.lit(how == "left_semi"))
+        blocks = min(blocks, MAX_BLOCKS)
         words = (F.expr(f"bit_or({_bit(word)})").alias(f"_word_{word}") for word in _WORDS)
-        bloom = _hashed(self._keys, "_key", min(blocks, MAX_BLOCKS)).groupBy(F.col("_block").alias("_of")).agg(*words)
+        bloom = _hashed(self._keys, "_key", blocks).groupBy(F.col("_block").alias("_of")).agg(*words)
         all_set = F.expr(" AND ".join(["_block = _of", *(f"_word_{word} & {_bit(word)} <> 0" for word in _WORDS)]))
-        return probed.join(F.broadcast(bloom), all_set, "left_semi").drop("_hash", "_block")
+        return lambda rows, how: _hashed(rows, own, blocks).join(F.broadcast(bloom), all_set, how).select(rows.columns)
 
     def _list_keys(self) -> None:
         listed = self._keys.coalesce(1).distinct().toArrow()
@@ -113,6 +123,11 @@ def near_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return KeyFilter(batch, key).narrow(stored)
 
 
+def rows_with_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Exactly the stored rows that have one of the batch's keys. Few others reach the join."""
+    return join_many_to_one(near_keys(stored, batch, key), batch.select(key), key, "left_semi")
+
+
 def _hashed(rows: DataFrame, key: str, blocks: int) -> DataFrame:
     return rows.selectExpr("*", f"xxhash64({key}) AS _hash", f"pmod(xxhash64({key}, 1), {blocks}) AS _block")
 

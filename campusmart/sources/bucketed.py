@@ -8,6 +8,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campusmart.operators.key_filters import KeyFilter, near_keys
+from campusmart.operators.projections import conform
 from campusmart.session import fits_broadcast, in_one_task_if_small
 from campusmart.sources.stored import Mode, StoredTable
 
@@ -47,13 +49,15 @@ class BucketedTable(StoredTable):
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The rows that have one of the one-column ``keys``, from their buckets alone. Save the keys first."""
         keys = keys.toDF(self.key)
-        return self.read(self._buckets_of(keys)).join(keys, self.key, "left_semi")
+        stored = self.read(self._buckets_of(keys))
+        return (stored if fits_broadcast(keys) else near_keys(stored, keys, self.key)).join(keys, self.key, "left_semi")
 
     def rewrite(self, keys: DataFrame, edit: Callable[[DataFrame], DataFrame], label: str | None = None) -> int:
         """Replace the buckets of the one-column ``keys`` by what ``edit`` makes of their rows.
 
-        The edit may change, drop and add rows of those keys. If they are few enough to be broadcast, each stored row
-        goes from its old file to its new one within a task, without a shuffle.
+        The edit may change, drop and add rows of those keys. The other rows go from their old file to their new one
+        within a task, without a shuffle: where the keys are too many to be broadcast, a Bloom filter keeps those rows
+        away from the edit.
         """
         rows_per_bucket = self.note().get("rows_per_bucket", 0)
         if not self.live_versions() or rows_per_bucket > _TOLERANCE * BUCKET_ROWS:
@@ -61,8 +65,13 @@ class BucketedTable(StoredTable):
             return resized.full_refresh(edit(self.read()), label, allow_empty=True)
         touched = self._buckets_of(keys.toDF(self.key))
         stored = self.read(touched)
-        in_place = fits_broadcast(keys) and len(stored.inputFiles()) < _TOLERANCE * len(touched)
-        return self._write(edit(stored), Mode.REPLACE_PARTITIONS, label, bool(touched), touched, gather=not in_place)
+        is_scattered = len(stored.inputFiles()) >= _TOLERANCE * len(touched)
+        if is_scattered or fits_broadcast(keys):
+            rows = edit(stored)
+        else:
+            near, others = KeyFilter(keys.toDF(self.key), self.key).split(stored)
+            rows = others.unionByName(conform(edit(near), self.schema).repartition(self._bucket(self.buckets)))
+        return self._write(rows, Mode.REPLACE_PARTITIONS, label, bool(touched), touched, gather=is_scattered)
 
     def _buckets_of(self, keys: DataFrame) -> list[int]:
         if (buckets := self.buckets) == 1:

@@ -41,6 +41,21 @@ def test_one_changed_member_rewrites_one_bucket_without_a_shuffle(spark, tmp_pat
     assert stored.greatest == MEMBERS + keys - 1
 
 
+def test_keys_too_many_to_broadcast_shuffle_only_their_own_rows(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = BucketedTable(session, str(tmp_path), schema(id=LONG, mark=LONG), key="id", serial="id", least_buckets=4)
+    table.full_refresh(session.range(200_000).selectExpr("id", "0 AS mark"))
+    keys = session.range(0, 210_000, 100)
+
+    with measured_work(session) as work:
+        assert table.rows_of(keys).count() == 2000
+        table.rewrite(keys, lambda rows: rows.join(keys, "id", "left_anti").union(keys.selectExpr("id", "1")))
+    assert work["shuffled"] < 8 * 2100
+    totals = table.read().groupBy("mark").agg(F.count("*"), F.count_distinct("id"), F.count_if(F.expr("id % 100 = 0")))
+    assert tuples(totals) == [(0, 198_000, 198_000, 0), (1, 2100, 2100, 2100)]
+
+
 def test_a_table_that_outgrows_its_buckets_gets_more(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(bucketed, "BUCKET_ROWS", 10)
     table, buckets = BucketedTable(spark, str(tmp_path), schema(id=LONG), key="id", serial="id", least_buckets=2), []
