@@ -20,6 +20,7 @@ from campusmart.plans.warehouse.database_load import copy_to_database, load_into
 from campusmart.plans.warehouse.erasure import erase_students
 from campusmart.plans.warehouse.extracts import ChangeExtracts, Extract, FullExtract
 from campusmart.plans.warehouse.facts import Facts
+from campusmart.plans.warehouse.following import follow_extract
 from campusmart.plans.warehouse.increments import load_increment, start_increments
 from campusmart.plans.warehouse.integrity import audit_star
 from campusmart.plans.warehouse.load import build_warehouse
@@ -87,6 +88,13 @@ def capture(spark: SparkSession, options: Options) -> DataFrame:
     return capture_changes(offered.sources, Warehouse(spark, options.warehouse), offered.load_date, _rules(options))
 
 
+def follow(spark: SparkSession, options: Options) -> DataFrame | None:
+    """Bring the warehouse to a complete extract by applying only what was inserted, updated or deleted."""
+    offered, folders = _full_extract(spark, options), (options.state, options.warehouse)
+    state, warehouse = (Warehouse(spark, folder) for folder in folders)
+    return follow_extract(offered.sources, state, warehouse, offered.load_date, _rules(options))
+
+
 def erase(spark: SparkSession, options: Options) -> None:
     """Erase students from the warehouse, and print the replaced folders, which you must remove to finish."""
     students = read_csv(spark, options.students, SOURCE_SCHEMAS["mahasiswa"][:1])
@@ -280,6 +288,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     loading(load_valid, "warehouse")("--strict", action="store_true", help="publish nothing if any row is refused")
     loading(capture, "warehouse")
+    loading(follow, "warehouse")("--state", required=True, help="folder of the change capture, beside the warehouse")
     loading(load_database, "url")
     loading(increment, "warehouse")("--start", action="store_true", help="load in full, ready for later increments")
     command(restore, "output")("--dump", required=True, help="file or folder of a SQL text dump")

@@ -118,7 +118,7 @@ class Load:
         self.before, self.draft = warehouse.snapshot(), warehouse.snapshot()
         self.written: dict[str, int] = {}
         self.spark, self._run_time, self._tables, self._rules = warehouse.spark, run_time, tables, rules
-        self.draft.takes_increments = False
+        self.draft.takes_increments, self.draft.capture = False, None
         extract = replace(extract, sources=without_erased(extract.sources, self.before))
         if isinstance(extract, ChangeExtracts):
             receipts = {table: f"receipts/{name}" for name, table in LOGGED_TABLES.items()}

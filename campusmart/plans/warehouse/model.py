@@ -4,7 +4,7 @@ import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from posixpath import basename
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from campusmart.plans.warehouse.bookkeeping import LEAST_BUCKETS, bookkeeping_ta
 from campusmart.schemas import DATE, LONG, WAREHOUSE_SCHEMAS, schema
 from campusmart.sources import files
 from campusmart.sources.bucketed import BucketedTable
-from campusmart.sources.stored import StoredTable, Version, since_last_refresh
+from campusmart.sources.stored import StoredTable, Version
 
 # There is no "unknown" member: a fact whose member is missing is booked on the first real one.
 FALLBACK_KEY = 1
@@ -74,6 +74,13 @@ class LoadRules:
     wage_year: int = WAGE_YEAR
 
 
+class Capture(NamedTuple):
+    """The last ``run`` of change capture that a warehouse has taken in, if there was one, and its extract's ``day``."""
+
+    run: str | None
+    day: str
+
+
 class Star(Protocol):
     """Anything that gives the warehouse's tables by name, a plain dictionary included."""
 
@@ -137,8 +144,8 @@ class Warehouse:
 class Snapshot:
     """The tables of one finished run. It is also the draft of the next: writes show only here until ``publish``.
 
-    ``takes_increments`` says that the facts and the bookkeeping are as increments need them. A run that does not keep
-    them so must clear it.
+    ``takes_increments`` says that the facts and the bookkeeping are as increments need them, and ``capture`` which
+    captured extract the tables show. A run that does not keep them so must clear them.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -147,6 +154,7 @@ class Snapshot:
         last = json.loads(files.read_text(warehouse.spark, finished[-1])) if finished else {}
         self.runs: list[str] = last.get("runs", [])
         self.takes_increments: bool = last.get("takes_increments", False)
+        self.capture = Capture(*last["capture"]) if last.get("capture") else None
         self.has_writes = False
         self._listed = last.get("tables", {})
 
@@ -184,7 +192,7 @@ class Snapshot:
         table, label = self.table(name), self._label(run)
         row_count = 0 if self.has_written(name, run) else step(table, label)
         if (version := table.labelled(label)) and label not in (own.label for own in self._versions(name)):
-            versions = since_last_refresh([*self._versions(name), version])
+            versions = replace(table, as_of=[*self._versions(name), version]).needed_versions()
             self._listed[name] = [(basename(folder), *rest) for folder, *rest in versions]
             self.has_writes = True
         return row_count
@@ -196,7 +204,8 @@ class Snapshot:
     def publish(self, run: str) -> None:
         """Make all writes visible at once. It fails if another run has finished since the snapshot was taken."""
         spark, folder, runs = self._warehouse.spark, self._warehouse.folder, [*self.runs, run]
-        state = json.dumps({"runs": runs, "takes_increments": self.takes_increments, "tables": self._listed}, indent=1)
+        noted = {"takes_increments": self.takes_increments, "capture": self.capture}
+        state = json.dumps({"runs": runs, **noted, "tables": self._listed}, indent=1)
         if not files.write_text_first(spark, f"{folder}/runs/{len(runs):08d}/run.json", state):
             raise RuntimeError(f"Another run has changed {folder}; start this one again")
 

@@ -25,8 +25,10 @@ from campusmart.operators.projections import conform
 from campusmart.sources import files
 from campusmart.sources.scratch import write_measured
 
-# A sorted table has small pages, as looking up a key decodes one page, and is compacted after this many appends.
+# A sorted table has small pages, as looking up a key decodes one page.
 SORTED_PAGE_ROWS = 2000
+
+# A sorted table, or a partition that is patched, is compacted after this many appends.
 MAX_APPENDS = 32
 
 _MARKER = "_COMMITTED"
@@ -128,6 +130,20 @@ class StoredTable:
                 live[value] = [folder] if replaces else [*live.get(value, ()), folder]
         return live
 
+    def crowded_partitions(self) -> list[int | None]:
+        """The partitions that have been added to so often that the next patch should write them anew."""
+        if len(self.live_versions()) <= MAX_APPENDS:
+            return []
+        return [value for value, folders in self.partition_folders().items() if len(folders) > MAX_APPENDS]
+
+    def needed_versions(self) -> list[Version]:
+        """The live writes, without those whose partitions have all been replaced since. They give the same table."""
+        versions = self.live_versions()
+        if self.partition_by is None or len(versions) < 2:
+            return versions
+        in_use = {basename(dirname(folder)) for folders in self.partition_folders().values() for folder in folders}
+        return [*(version for version in versions[:-1] if basename(version.folder) in in_use), versions[-1]]
+
     def live_folders(self, partitions: Partitions | None = None) -> list[str]:
         """The folders that hold the rows, or those of some partitions."""
         versions = self.live_versions()
