@@ -50,6 +50,11 @@ class KMeans:
         if min(self.clusters, self.dimensions) < 1 or self.rounds < 0 or not 1 <= self.bits <= 8:
             raise ValueError("k-means needs a cluster, a dimension, no negative rounds, and from 1 to 8 bits")
 
+    @property
+    def component_limit(self) -> int:
+        """The largest scaled component with which every squared distance fits in a long."""
+        return isqrt(2**60 // self.dimensions)
+
 
 class Clustering(NamedTuple):
     """The rows with their ``cluster`` and squared ``distance``, and each cluster's ``centroid``, ``size``, ``inertia``.
@@ -62,13 +67,16 @@ class Clustering(NamedTuple):
     fetched: list[int]
 
 
-def cluster_vectors(vectors: DataFrame, settings: KMeans) -> Clustering:
+def cluster_vectors(vectors: DataFrame, settings: KMeans, start: DataFrame | None = None) -> Clustering:
     """Cluster the rows by their ``embedding``, with the same result as Lloyd's algorithm in whole numbers.
 
     The first centroids are the vectors with the least SHA-256 of ``<seed>:<vec_id>``, in that order; rows without an id
     come last, and rows that share one are ordered by their components. A vector goes to the nearest centroid, the
     first of equals. A centroid moves to its vectors' mean, rounded down, and stays if it has none.
 
+    The ``clusters`` of an earlier result, as ``start``, give the first centroids instead. That continues a clustering,
+    or with no rounds assigns new vectors to it.
+
     A vector that is null, has another length, or holds a null or non-finite component is left out. Each repeated row
     counts. With fewer vectors than clusters, there are as many clusters as vectors. Columns with a result's name are
     replaced, all others are kept, and no rows give no rows. Components so large that a squared distance would not fit
@@ -76,9 +84,8 @@ def cluster_vectors(vectors: DataFrame, settings: KMeans) -> Clustering:
     """
     spark, given = vectors.sparkSession, Carried(vectors)
     points = _as_points(given, settings)
-    draw = F.sha2(F.concat(F.lit(f"{settings.seed}:"), given["vec_id"].cast("string")), 256)
-    seeds = points.orderBy(draw.asc_nulls_last(), "_point").limit(settings.clusters).select("_point").toArrow()
-    if not seeds.num_rows:
+    seeds = _drawn_seeds(points, given, settings) if start is None else _given_seeds(start, settings)
+    if not len(seeds) or (start is not None and points.isEmpty()):
         no_clusters = spark.createDataFrame([], "cluster int, centroid array<long>, size long, inertia long")
         return Clustering(given.restore(points, cluster=F.lit(0), distance=F.lit(0).cast("long")), no_clusters, [])
 
@@ -86,7 +93,7 @@ def cluster_vectors(vectors: DataFrame, settings: KMeans) -> Clustering:
     grid = _grid_for(points, settings)
     approximate = F.arrow_udf(lambda batch: grid.approximate(as_matrix(batch)), "binary")
     va_file = save(points.withColumn("_cells", approximate("_point")), "va-file").rows
-    centroids, fetched = _iterate(va_file, grid, as_matrix(seeds["_point"]), settings.rounds)
+    centroids, fetched = _iterate(va_file, grid, as_matrix(seeds), settings.rounds)
 
     measure = F.arrow_udf(lambda cells, batch: _measured(grid, centroids, cells, batch), "cluster int, distance long")
     measured = va_file.withColumn("_nearest", measure("_cells", "_point")).select(*given.rows.columns, "_nearest.*")
@@ -106,12 +113,26 @@ def _as_points(given: Carried, settings: KMeans) -> DataFrame:
     return usable.withColumn("_point", F.transform(vector, lambda component: F.floor(component * settings.scale)))
 
 
+def _drawn_seeds(points: DataFrame, given: Carried, settings: KMeans) -> pa.ChunkedArray:
+    draw = F.sha2(F.concat(F.lit(f"{settings.seed}:"), given["vec_id"].cast("string")), 256)
+    return points.orderBy(draw.asc_nulls_last(), "_point").limit(settings.clusters).select("_point").toArrow()[0]
+
+
+def _given_seeds(clusters: DataFrame, settings: KMeans) -> pa.ChunkedArray:
+    limit, centroid = settings.component_limit, F.col("centroid").cast("array<long>")
+    is_usable = (F.size(centroid) == settings.dimensions) & F.forall(centroid, lambda x: x.between(-limit, limit))
+    seeds = clusters.orderBy("cluster").limit(settings.clusters + 1).select(F.when(is_usable, centroid)).toArrow()[0]
+    if seeds.null_count or not 1 <= len(seeds) <= settings.clusters:
+        raise ValueError(f"The centroids to start from do not fit {settings}")
+    return seeds
+
+
 def _grid_for(points: DataFrame, settings: KMeans) -> Grid:
     components = points.select(F.posexplode("_point").alias("dimension", "x"))
     figures = {"least": F.min("x"), "greatest": F.max("x"), "mean": F.avg("x"), "deviation": F.stddev_pop("x")}
     table = summarize(components, ["dimension"], **figures).toArrow().sort_by("dimension")
     least, greatest, mean, deviation = (table[name].to_numpy() for name in figures)
-    limit = isqrt(2**60 // settings.dimensions)
+    limit = settings.component_limit
     if least.min() < -limit or greatest.max() > limit:
         raise ValueError(f"A component times the scale is beyond {limit}, too large for exact distances")
     return Grid.around(least, greatest, mean, deviation, settings.bits)

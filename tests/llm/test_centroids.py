@@ -52,6 +52,21 @@ def test_the_result_is_that_of_plain_lloyd_iterations(frame, settings):
     assert tuples(found.clusters) == [(n, centroids[n], len(own), sum(own)) for n, own in enumerate(distances)]
 
 
+def test_a_stored_clustering_is_continued_and_takes_in_new_vectors(spark, frame, tmp_path):
+    rows = blobs(400, 0.8)
+    cluster_vectors(frame(VECTORS, *rows), KMeans(5, 6, 1)).clusters.write.parquet(f"{tmp_path}/clusters")
+    continued = cluster_vectors(frame(VECTORS, *rows), KMeans(5, 6, 2), spark.read.parquet(f"{tmp_path}/clusters"))
+    assigned, _ = plain_k_means(rows, KMeans(5, 6, 3))
+    assert tuples(continued.assigned, "vec_id", "cluster", "distance") == assigned
+
+    placed = cluster_vectors(frame(VECTORS, *rows[:3]), KMeans(5, 6, 0), continued.clusters).assigned
+    assert tuples(placed, "vec_id", "cluster", "distance") == assigned[:3]
+    assert cluster_vectors(frame(VECTORS), KMeans(5, 6, 0), continued.clusters).assigned.isEmpty()
+    for other in (KMeans(4, 6), KMeans(5, 7)):
+        with pytest.raises(ValueError, match="do not fit"):
+            cluster_vectors(frame(VECTORS, *rows), other, continued.clusters)
+
+
 def test_vectors_that_provably_stay_are_not_fetched(frame):
     fetched = cluster_vectors(frame(VECTORS, *blobs(2000, 0.2)), KMeans(5, 6, 5)).fetched
     assert fetched[0] == 2000 and fetched[-1] < 500
