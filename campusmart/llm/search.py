@@ -8,12 +8,15 @@ Items are taken in blocks of bounded size. For each block:
    documents by the mask of terms that they match, and scores the groups by descending ceiling until none can improve
    on the best that the task has. Spark then merges the tasks' lists.
 
+The search starts with a pilot: about the square root of the index's files. An item's k-th best document there is a bar
+that all other tasks start from. They score fewer masks, and send on about k documents per pilot task, not per task.
+
 Neither texts nor postings are shuffled, so a term that is in every document makes no task larger than another.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
@@ -30,7 +33,7 @@ from campusmart.llm.rows import Carried, map_texts
 from campusmart.operators.aggregates import summarize
 from campusmart.operators.ordering import top_per_group
 from campusmart.session import shuffle_partitions
-from campusmart.sources.scratch import saved_for_block, scratch_folder
+from campusmart.sources.scratch import save, saved_for_block, scratch_folder
 from campusmart.sources.stored import StoredTable
 
 # A term is a run of ASCII letters and digits and of any characters beyond ASCII. Only A to Z are lower-cased.
@@ -43,6 +46,7 @@ _TERM_BYTES = bytes(byte if byte >= 0x80 or bytes([byte]).isalnum() else 0 for b
 _SEGMENT_BYTES = 1 << 24
 
 _INDEX = "doc_id long, length long, terms binary, counts binary"
+_HITS = "item_id long, doc_id long, score long"
 _RESULT = "item_id long, rank int, doc_id long, score long"
 
 
@@ -96,7 +100,7 @@ def rank_documents(
             holders = _document_frequencies(matching, len(block.vocabulary))
             weights = np.array([scoring.weight(count, index.totals["documents"]) for count in holders.tolist()])
             search = _Search(block, k, scoring, weights, **index.totals)
-            results.append_rows(_merged(matching.mapInArrow(search, "item_id long, doc_id long, score long"), k))
+            results.append_rows(_merged(_candidates(matching, search), k))
     return results.read()
 
 
@@ -162,7 +166,10 @@ def _count_holders(vocabulary: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 @dataclass(frozen=True)
 class _Search:
-    """One task's search. Its best documents carry over from segment to segment, so later ones score fewer masks."""
+    """One task's search. Its best documents carry over from segment to segment, so later ones score fewer masks.
+
+    ``bars`` has, for some items, the score and id of a document that is known to be no better than their k-th.
+    """
 
     block: _Block
     k: int
@@ -170,17 +177,18 @@ class _Search:
     weights: np.ndarray
     documents: int
     total_length: int
+    bars: Mapping[int | None, tuple[int, int | None]] = field(default_factory=dict)
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bests = [Best(self.k, name_length=2) for _ in self.block.item_terms]
+        bests = [self._starting_list(item_id) for item_id in self.block.item_ids.to_pylist()]
         bytes_per_document = max(len(self.weights) // 8, 8 * max(map(len, self.block.item_terms)))
         size = max(64, _SEGMENT_BYTES // bytes_per_document)
         for docs in (batch[first : first + size] for batch in batches for first in range(0, len(batch), size)):
             segment, ids = self._segment(docs), docs["doc_id"]
-            names = np.vstack([ids.is_null().cast(pa.int64()), ids.fill_null(0)])
+            names = np.vstack([ids.is_null().cast(pa.int64()), ids.fill_null(0), np.zeros(len(ids), np.int64)])
             for terms, best in zip(self.block.item_terms, bests, strict=True):
                 segment.search(terms, names, best)
-        is_null, doc_ids = np.hstack([best.names for best in bests])
+        is_null, doc_ids, is_bar = np.hstack([best.names for best in bests])
         items = np.repeat(np.arange(len(bests)), [len(best.scores) for best in bests])
         yield pa.record_batch(
             {
@@ -188,7 +196,15 @@ class _Search:
                 "doc_id": pa.array(doc_ids, mask=is_null > 0),
                 "score": np.concatenate([best.scores for best in bests]),
             }
-        )
+        ).filter(is_bar == 0)
+
+    def _starting_list(self, item_id: int | None) -> Best:
+        """No documents, or k stand-ins for the item's bar. A name is: has no id, the id, is a stand-in."""
+        best = Best(self.k, name_length=3)
+        if item_id in self.bars:
+            score, doc_id = self.bars[item_id]
+            best.offer(np.full(self.k, score), np.tile([[doc_id is None], [doc_id or 0], [1]], self.k))
+        return best
 
     def _segment(self, docs: pa.RecordBatch) -> Segment:
         terms, bounds = from_binary(docs["terms"], np.uint32)
@@ -199,6 +215,18 @@ class _Search:
         return Segment(len(docs), len(self.weights), owners, terms, impacts)
 
 
+def _candidates(index: DataFrame, search: _Search) -> DataFrame:
+    """Each item's best documents in the pilot's files, and those of the other files that reach its bar."""
+    stride = math.isqrt(len(index.inputFiles()))
+    if stride < 2:
+        return index.mapInArrow(search, _HITS)
+    in_pilot = F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("long") % stride == 0
+    leaders = save(_merged(index.where(in_pilot).mapInArrow(search, _HITS), search.k), "pilot-hits").rows
+    last = leaders.where(F.col("rank") == search.k).collect()
+    barred = replace(search, bars={hit.item_id: (hit.score, hit.doc_id) for hit in last})
+    return index.where(~in_pilot).mapInArrow(barred, _HITS).unionByName(leaders.drop("rank"))
+
+
 def _merged(hits: DataFrame, k: int) -> DataFrame:
     """The best of all tasks' lists. They meet in two steps, as the tasks grow in number with the corpus."""
     order = [F.desc("score"), F.asc_nulls_last("doc_id")]

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from campusmart.llm import search
 from campusmart.llm.presence_masks import Best, Segment
 from campusmart.llm.search import TERM, rank_documents
 from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, sentence, with_clashing_columns
@@ -53,6 +54,24 @@ def test_the_ranking_is_that_of_scoring_every_document(frame, k, block_terms):
     assert tuples(ranked) == plain_search(docs, items, k)
 
 
+def test_a_pilot_keeps_most_tasks_from_sending_their_own_best(frame, monkeypatch):
+    def counted(index, own_search):
+        hits = candidates(index, own_search)
+        sent.append((len(index.inputFiles()), hits.count()))
+        return hits
+
+    rng, sent, candidates = random.Random(0), [], search._candidates
+    monkeypatch.setattr(search, "_candidates", counted)
+    copied = " ".join(prose(rng, 9, 30))
+    docs = [(n - 5, " ".join(prose(rng, 1 + n % 40, 30)) if n % 3 else copied) for n in range(4000)]
+    docs += [(None, copied), (-5, copied)] * 3
+    items = [(None, copied), *((n, " ".join(prose(rng, 4, 30))) for n in range(5))]
+    ranked = rank_documents(frame(TEXTS, *docs).repartition(100), frame(ITEMS, *items), 10)
+    assert tuples(ranked) == plain_search(docs, items, 10)
+    ((files, hits),) = sent
+    assert files == 100 and hits < 0.25 * files * len(items) * 10
+
+
 def test_odd_rows(frame):
     long_text = sentence(random.Random(0), 60_000)
     docs = [*enumerate(ODD_TEXTS), (None, "One"), (7, "one"), (7, "one"), (8, long_text), (9, "É K k")]
