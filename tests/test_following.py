@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from campusmart.cli import main
 from campusmart.plans.warehouse import following
 from campusmart.plans.warehouse.extracts import FullExtract
 from campusmart.plans.warehouse.following import follow_extract
@@ -112,6 +113,13 @@ def test_a_deleted_enrolment_takes_its_grade_along_and_shortens_the_studies(spar
     assert tuples(warehouse["fact_kelulusan"], "id_nilai_sumber", "tepat_waktu_flag") == [(1, 0), (9, 0), (10, 0)]
 
 
+def test_the_command_captures_and_loads_a_first_extract(awkward_dir, folders):
+    state, warehouse, _ = folders
+    main(["follow", "--source", awkward_dir, "--state", state.folder, "--warehouse", warehouse.folder])
+    assert warehouse["fact_krs"].count() == state["captured/krs"].count() == len(awkward_tables()["krs"])
+    assert warehouse.snapshot().capture.run == state.snapshot().runs[-1]
+
+
 def test_the_capture_cannot_share_the_folder_of_the_warehouse(spark, empty_dir, folders):
     with pytest.raises(ValueError, match="folder of its own"):
         follow_extract(Sources(spark, empty_dir), folders[0], folders[0], date(2026, 1, 1))
