@@ -1,7 +1,7 @@
 """Spark session defaults, and running independent Spark jobs side by side."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from math import ceil
 
@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
 MIN_TASK_ROWS = 25_000
 MAX_TASK_ROWS = 100_000_000
 
+_SIDE_JOBS = 32
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
@@ -67,6 +69,24 @@ def in_one_task_if_small(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1) if fits_broadcast(rows) else rows
 
 
+@contextmanager
+def side_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """A function that starts a job with some arguments beside the block. A job may wait for any started before it.
+
+    The block ends only when all jobs have. Unless it has failed itself, it then raises the first job's failure.
+    """
+    started: list[Future] = []
+    with ThreadPoolExecutor(_SIDE_JOBS) as pool:
+
+        def start(job: Callable, *arguments) -> Future:
+            started.append(future := pool.submit(inheritable_thread_target(spark)(job), *arguments))
+            return future
+
+        yield start
+    for future in started:
+        future.result()
+
+
 def run_together[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from campusmart.operators.key_filters import in_key_order
 from campusmart.operators.projections import conform
+from campusmart.session import run_together
 from campusmart.sources import files
 from campusmart.sources.scratch import write_measured
 
@@ -209,15 +210,21 @@ class StoredTable:
             return 0
         folder = next_version_folder(self.spark, self.path)
         row_count, layout = self._store(conform(rows, self.schema), folder, mode, len(replaced), gather)
-        for value in replaced:
-            name = _NULL_PARTITION if value is None else value
-            files.touch(self.spark, f"{folder}/{self.partition_by}={name}/{_REPLACES}")
+        if replaced:
+            self._mark_replaced(folder, mode, replaced)
         if noted := {**(note or {}), **layout}:
             files.write_text(self.spark, f"{folder}/{_NOTE}", json.dumps(noted))
         if row_count or allow_empty:
             commit(self.spark, folder, mode, label)
         return row_count
 
+    def _mark_replaced(self, folder: str, mode: Mode, replaced: Partitions) -> None:
+        """Leave a marker in each replaced partition. Except in a patch, one that has new rows needs none."""
+        names = {f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in replaced}
+        if mode != Mode.PATCH:
+            names -= set(map(basename, files.glob(self.spark, f"{folder}/{self.partition_by}=*")))
+        run_together(self.spark, lambda name: files.touch(self.spark, f"{folder}/{name}/{_REPLACES}"), names)
+
     def _store(self, rows: DataFrame, folder: str, mode: Mode, replaced: int, gather: bool) -> tuple[int, dict]:
         """Fill a version folder. Returns the row count, and what a reader must know about the layout."""
         return self._write_files(rows, folder, gather)
