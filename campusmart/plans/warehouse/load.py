@@ -133,15 +133,19 @@ class Load:
     def merge_dimensions(self) -> None:
         """Merge the extract into the dimensions, and keep a receipt for each row of the change log."""
         for stage in DIMENSION_STAGES:
-            names = [name for name in stage if name in self._tables and self.extract.may_change(LOGGED_TABLES[name])]
-            steps = {name: partial(self._merge, name) for name in names}
-            for name in names:
-                if isinstance(self.extract, ChangeExtracts):
-                    steps[f"receipts/{name}"] = appending(self.extract.new_rows(LOGGED_TABLES[name]))
-                elif f"receipts/{name}" in self.draft and not member_ids(name, self.extract).isEmpty():
-                    # The masters undo what the log has changed, so its rows may be loaded on top of them again.
-                    self.draft.forget(f"receipts/{name}")
-            self.write(steps)
+            self.merge_together(*stage)
+
+    def merge_together(self, *dimensions: str) -> None:
+        """Merge some dimensions of one stage. Those of the stage before must have been merged."""
+        names = [name for name in dimensions if name in self._tables and self.extract.may_change(LOGGED_TABLES[name])]
+        steps = {name: partial(self._merge, name) for name in names}
+        for name in names:
+            if isinstance(self.extract, ChangeExtracts):
+                steps[f"receipts/{name}"] = appending(self.extract.new_rows(LOGGED_TABLES[name]))
+            elif f"receipts/{name}" in self.draft and not member_ids(name, self.extract).isEmpty():
+                # The masters undo what the log has changed, so its rows may be loaded on top of them again.
+                self.draft.forget(f"receipts/{name}")
+        self.write(steps)
 
     def rebuild_facts(self) -> None:
         """Replace the facts by those of all transactions, keyed against the draft's dimensions."""

@@ -52,6 +52,14 @@ class BucketedTable(StoredTable):
         stored = self.read(self._buckets_of(keys))
         return (stored if fits_broadcast(keys) else near_keys(stored, keys, self.key)).join(keys, self.key, "left_semi")
 
+    def added_since(self, earlier: Self) -> DataFrame:
+        """The rows with a new ``serial``, if the table has been written at most once since it stood as ``earlier``.
+
+        Only the buckets of that write are read.
+        """
+        written = [] if self.greatest == earlier.greatest else self.live_versions()[-1:]
+        return replace(self, as_of=written).read().where(F.col(self.serial) > earlier.greatest)
+
     def rewrite(self, keys: DataFrame, edit: Callable[[DataFrame], DataFrame], label: str | None = None) -> int:
         """Replace the buckets of the one-column ``keys`` by what ``edit`` makes of their rows.
 

@@ -1,5 +1,8 @@
 """A change of a few members costs only their buckets."""
 
+from dataclasses import replace
+from posixpath import dirname
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +68,23 @@ def test_a_table_that_outgrows_its_buckets_gets_more(spark, tmp_path, monkeypatc
     assert buckets == [2, 2, 13] and table.greatest == 124
     assert tuples(table.read()) == list(zip(range(125)))
     assert tuples(table.rows_of(spark.range(5, 200, 58).selectExpr("int(id)"))) == [(5,), (63,), (121,)]
+
+
+def test_rows_added_by_a_write_are_read_from_its_buckets_alone(spark, tmp_path):
+    columns = schema(member=LONG, number=LONG)
+    table = BucketedTable(spark, f"{tmp_path}/table", columns, key="member", serial="number", least_buckets=8)
+    table.full_refresh(spark.range(1, 101).selectExpr("id AS member", "id AS number"))
+    earlier = replace(table, as_of=table.versions())
+    assert table.added_since(earlier).isEmpty()
+
+    newcomer = spark.sql("SELECT 500L AS member, 101L AS number")
+    table.rewrite(newcomer.select("member"), lambda stored: stored.union(newcomer))
+    added = table.added_since(earlier)
+    assert tuples(added) == [(500, 101)] and len(set(map(dirname, added.inputFiles()))) == 1
+
+
+def test_a_bucket_that_loses_all_its_rows_is_empty(spark, tmp_path):
+    table = BucketedTable(spark, f"{tmp_path}/table", schema(id=LONG), key="id", serial="id", least_buckets=8)
+    table.full_refresh(spark.range(40))
+    table.rewrite(spark.range(40), lambda stored: stored.where("id = 7"))
+    assert tuples(table.read()) == [(7,)]
