@@ -12,13 +12,13 @@ of the sums, and a lost task is simply run again.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import isqrt
+from math import inf, isqrt, nan
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusmart.llm.arrays import as_matrix
@@ -83,20 +83,21 @@ def cluster_vectors(vectors: DataFrame, settings: KMeans, start: DataFrame | Non
     in a long raise ``ValueError``.
     """
     spark, given = vectors.sparkSession, Carried(vectors)
-    points = _as_points(given, settings)
-    seeds = _drawn_seeds(points, given, settings) if start is None else _given_seeds(start, settings)
-    if not len(seeds) or (start is not None and points.isEmpty()):
+    usable = _usable(given, settings.dimensions)
+    seeds = _drawn_seeds(usable, given, settings) if start is None else _given_seeds(start, settings)
+    if not len(seeds) or (start is not None and usable.isEmpty()):
         no_clusters = spark.createDataFrame([], "cluster int, centroid array<long>, size long, inertia long")
-        return Clustering(given.restore(points, cluster=F.lit(0), distance=F.lit(0).cast("long")), no_clusters, [])
+        return Clustering(given.restore(usable, cluster=F.lit(0), distance=F.lit(0).cast("long")), no_clusters, [])
 
     share_library_path(spark)
-    grid = _grid_for(points, settings)
-    approximate = F.arrow_udf(lambda batch: grid.approximate(as_matrix(batch)), "binary")
-    va_file = save(points.withColumn("_cells", approximate("_point")), "va-file").rows
+    grid = _grid_for(usable, settings)
+    encode = F.arrow_udf(lambda batch: _encoded(grid, batch, settings.scale), "_cells binary, _vector binary")
+    encoded = usable.withColumn("_encoded", encode("_given")).select(*given.rows.columns, "_encoded.*")
+    va_file = save(encoded, "va-file").rows
     centroids, fetched = _iterate(va_file, grid, as_matrix(seeds), settings.rounds)
 
     measure = F.arrow_udf(lambda cells, batch: _measured(grid, centroids, cells, batch), "cluster int, distance long")
-    measured = va_file.withColumn("_nearest", measure("_cells", "_point")).select(*given.rows.columns, "_nearest.*")
+    measured = va_file.withColumn("_nearest", measure("_cells", "_vector")).select(*given.rows.columns, "_nearest.*")
     assigned = save(measured, "assigned-vectors").rows
     listed = pa.table({"cluster": np.arange(len(centroids), dtype=np.int32), "centroid": list(centroids)})
     totals = summarize(assigned, ["cluster"], size=F.count("*"), inertia=F.sum("distance"))
@@ -104,18 +105,20 @@ def cluster_vectors(vectors: DataFrame, settings: KMeans, start: DataFrame | Non
     return Clustering(given.restore(assigned, "cluster", "distance"), save(clusters, "clusters").rows, fetched)
 
 
-def _as_points(given: Carried, settings: KMeans) -> DataFrame:
-    def is_finite(component: Column) -> Column:
-        return F.coalesce(F.abs(component) < float("inf"), F.lit(False))
+def _usable(given: Carried, dimensions: int) -> DataFrame:
+    """The rows with a sound vector, as ``_given``. Spark compiles these tests, where it would interpret a lambda."""
+    vector = F.col("_given")
+    # The search for NaN gives null, and so drops the row, if a component is null.
+    is_finite = ~F.array_contains(vector, nan) & (F.array_min(vector) > -inf) & (F.array_max(vector) < inf)
+    rows = given.rows.withColumn("_given", given["embedding"].cast("array<double>"))
+    return rows.where((F.size(vector) == dimensions) & is_finite)
 
-    vector = given["embedding"].cast("array<double>")
-    usable = given.rows.where((F.size(vector) == settings.dimensions) & F.forall(vector, is_finite))
-    return usable.withColumn("_point", F.transform(vector, lambda component: F.floor(component * settings.scale)))
 
-
-def _drawn_seeds(points: DataFrame, given: Carried, settings: KMeans) -> pa.ChunkedArray:
+def _drawn_seeds(usable: DataFrame, given: Carried, settings: KMeans) -> pa.ChunkedArray:
     draw = F.sha2(F.concat(F.lit(f"{settings.seed}:"), given["vec_id"].cast("string")), 256)
-    return points.orderBy(draw.asc_nulls_last(), "_point").limit(settings.clusters).select("_point").toArrow()[0]
+    drawn = usable.select(draw.alias("draw"), "_given").orderBy(F.asc_nulls_last("draw"), "_given")
+    point = F.transform("_given", lambda component: F.floor(component * settings.scale))
+    return drawn.limit(settings.clusters).select(point).toArrow()[0]
 
 
 def _given_seeds(clusters: DataFrame, settings: KMeans) -> pa.ChunkedArray:
@@ -127,8 +130,9 @@ def _given_seeds(clusters: DataFrame, settings: KMeans) -> pa.ChunkedArray:
     return seeds
 
 
-def _grid_for(points: DataFrame, settings: KMeans) -> Grid:
-    components = points.select(F.posexplode("_point").alias("dimension", "x"))
+def _grid_for(usable: DataFrame, settings: KMeans) -> Grid:
+    exploded = usable.select(F.posexplode("_given").alias("dimension", "x"))
+    components = exploded.withColumn("x", F.floor(F.col("x") * settings.scale))
     figures = {"least": F.min("x"), "greatest": F.max("x"), "mean": F.avg("x"), "deviation": F.stddev_pop("x")}
     table = summarize(components, ["dimension"], **figures).toArrow().sort_by("dimension")
     least, greatest, mean, deviation = (table[name].to_numpy() for name in figures)
@@ -138,6 +142,12 @@ def _grid_for(points: DataFrame, settings: KMeans) -> Grid:
     return Grid.around(least, greatest, mean, deviation, settings.bits)
 
 
+def _encoded(grid: Grid, vectors: pa.Array, scale: int) -> pa.Array:
+    """Both forms are binary values, which Spark scans and skips whole, where it decodes an array number by number."""
+    points = np.floor(as_matrix(vectors) * scale).astype(np.int64)
+    return pa.StructArray.from_arrays([grid.approximate(points), grid.pack(points)], ["_cells", "_vector"])
+
+
 def _iterate(va_file: DataFrame, grid: Grid, centroids: np.ndarray, rounds: int) -> tuple[np.ndarray, list[int]]:
     """The centroids after all rounds, or after one that moved none of them, as the rest would not either."""
     # One row per cluster: the sums of its components and then its size, as Python numbers, which cannot overflow.
@@ -145,7 +155,7 @@ def _iterate(va_file: DataFrame, grid: Grid, centroids: np.ndarray, rounds: int)
     previous, fetched = None, []
     while len(fetched) < rounds and not np.array_equal(centroids, previous):
         stages = [centroids] if previous is None else [centroids, previous]
-        changes = _changes_of_sums(_fetch_doubtful(va_file, grid, stages), stages).collect()
+        changes = _changes_of_sums(_fetch_doubtful(va_file, grid, stages), grid, stages).collect()
         for cluster, place, change, _ in changes:
             sums[cluster, place] += int(change)
         fetched.append(sum(change.fetched for change in changes))
@@ -159,7 +169,7 @@ def _fetch_doubtful(va_file: DataFrame, grid: Grid, stages: list[np.ndarray]) ->
     """The vectors that may have changed cluster, with their contenders among the present and the previous centroids."""
 
     def screen(cells: pa.Array) -> pa.Array:
-        now, *before = (grid.contenders(cells, centroids) for centroids in stages)
+        now, *before = grid.contenders(cells, *stages)
         stays = (now.sum(axis=1) == 1) & (now == before[0]).all(axis=1) if before else np.zeros(len(now), bool)
         return pc.if_else(stays, None, pack_flags(np.hstack([now, *before])))
 
@@ -168,29 +178,30 @@ def _fetch_doubtful(va_file: DataFrame, grid: Grid, stages: list[np.ndarray]) ->
         return pa.concat_arrays([screen(cells[part]) for part in _parts(len(cells), stages[0])])
 
     # Spark would otherwise call the function once for the filter and again for the column.
-    screened = va_file.select("_point", contenders.asNondeterministic()("_cells").alias("_contenders"))
+    screened = va_file.select("_vector", contenders.asNondeterministic()("_cells").alias("_contenders"))
     return screened.where(F.isnotnull("_contenders"))
 
 
-def _changes_of_sums(doubtful: DataFrame, stages: list[np.ndarray]) -> DataFrame:
-    by_task = doubtful.mapInArrow(partial(_move_vectors, stages), "cluster long, place long, change long, fetched long")
+def _changes_of_sums(doubtful: DataFrame, grid: Grid, stages: list[np.ndarray]) -> DataFrame:
+    move = partial(_move_vectors, grid, stages)
+    by_task = doubtful.mapInArrow(move, "cluster long, place long, change long, fetched long")
     change = F.sum(F.col("change").cast("decimal(28,0)"))
     return summarize(by_task, ["cluster", "place"], change=change, fetched=F.sum("fetched"))
 
 
-def _move_vectors(stages: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _move_vectors(grid: Grid, stages: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add each vector to the sum of its present cluster, and take it from that of its previous one."""
     clusters, dimensions = stages[0].shape
     changes, fetched = np.zeros((2, clusters, dimensions + 1), np.int64)
     for batch in (batch[part] for batch in batches for part in _parts(len(batch), stages[0])):
-        points = as_matrix(batch["_point"])
-        counted = np.column_stack([points, np.ones(len(points), np.int64)])
+        points = grid.unpack(batch["_vector"])
         contenders = np.hsplit(unpack_flags(batch["_contenders"], clusters * len(stages)), len(stages))
         now, *before = (nearest(points, *stage)[0] for stage in zip(stages, contenders, strict=True))
         moved = now != before[0] if before else slice(None)
-        np.add.at(changes, now[moved], counted[moved])
+        counted = np.pad(points[moved], [(0, 0), (0, 1)], constant_values=1)
+        np.add.at(changes, now[moved], counted)
         if before:
-            np.subtract.at(changes, before[0][moved], counted[moved])
+            np.subtract.at(changes, before[0][moved], counted)
         fetched[:, -1] += np.bincount(now, minlength=clusters)
     cluster, place = cells = np.nonzero(changes | fetched)
     yield pa.record_batch({"cluster": cluster, "place": place, "change": changes[cells], "fetched": fetched[cells]})
@@ -198,7 +209,7 @@ def _move_vectors(stages: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -
 
 def _measured(grid: Grid, centroids: np.ndarray, cells: pa.Array, points: pa.Array) -> pa.Array:
     found = (
-        nearest(as_matrix(points[part]), centroids, grid.contenders(cells[part], centroids))
+        nearest(grid.unpack(points[part]), centroids, *grid.contenders(cells[part], centroids))
         for part in _parts(len(cells), centroids)
     )
     clusters, distances = map(np.concatenate, zip(*found, strict=True))

@@ -36,7 +36,15 @@ class Grid:
         """The cell numbers of each vector, packed into one binary value."""
         cells = [np.searchsorted(edges, own, "right") - 1 for edges, own in zip(self.edges, vectors.T, strict=True)]
         digits = np.unpackbits(np.column_stack(cells).astype(np.uint8)[..., None], -1, self.bits, "little")
-        return pack_flags(digits.reshape(len(vectors), -1))
+        return _rows_as_binary(np.packbits(digits.reshape(len(vectors), -1), axis=1, bitorder="little"))
+
+    def pack(self, vectors: np.ndarray) -> pa.Array:
+        """Each full vector as one binary value, in the narrowest whole numbers that hold all of the grid."""
+        return _rows_as_binary(vectors.astype(self._component_type))
+
+    def unpack(self, packed: pa.Array) -> np.ndarray:
+        """The vectors that ``pack`` was given."""
+        return from_binary(packed, self._component_type)[0].reshape(-1, len(self.edges)).astype(np.int64)
 
     def intervals(self, approximations: pa.Array, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least and greatest squared distance that each vector can have to each centroid, less that to their mean.
@@ -45,21 +53,38 @@ class Grid:
         its cell a vector lies is common to them too, and goes with it. What is left is linear within a cell, so the
         lookup table of a dimension needs only the two ends of each cell.
         """
-        dimensions = len(self.edges)
-        digits = unpack_flags(approximations, dimensions * self.bits).reshape(-1, dimensions, self.bits)
-        cells = digits.view(np.uint8) @ (1 << np.arange(self.bits, dtype=np.uint8))
         middle = centroids.sum(axis=0) // len(centroids)
-        bounds = np.zeros((len(cells), 2, len(centroids)), np.int64)
-        for edges, own, at, mean in zip(self.edges, cells.T, centroids.T, middle, strict=True):
-            ends = np.column_stack([edges[:-1], edges[1:] - 1])[..., None]
-            table = np.sort((ends - at) ** 2 - (ends - mean) ** 2, axis=1)
+        bounds = np.zeros((len(approximations), 2, len(centroids)), self._distance_type(centroids))
+        for edges, own, at, mean in zip(self.edges, self._cells(approximations), centroids.T, middle, strict=True):
+            first, last = ((ends - at) ** 2 - (ends - mean) ** 2 for ends in (edges[:-1, None], edges[1:, None] - 1))
+            table = np.stack([np.minimum(first, last), np.maximum(first, last)], axis=1).astype(bounds.dtype)
             bounds += table.take(own, axis=0)
         return bounds[:, 0], bounds[:, 1]
 
-    def contenders(self, approximations: pa.Array, centroids: np.ndarray) -> np.ndarray:
-        """For each vector and centroid, whether its interval overlaps the one that ends first. The nearest does."""
-        lower, upper = self.intervals(approximations, centroids)
-        return lower <= upper.min(axis=1, keepdims=True)
+    def contenders(self, approximations: pa.Array, *stages: np.ndarray) -> np.ndarray:
+        """For each vector and centroid, whether its interval overlaps the one that ends first. The nearest does.
+
+        Several sets of equally many centroids take one pass. Each competes within itself and gets a matrix of its own.
+        """
+        both = self.intervals(approximations, np.vstack(stages))
+        lower, upper = (ends.reshape(len(ends), len(stages), -1) for ends in both)
+        return (lower <= upper.min(axis=2, keepdims=True)).swapaxes(0, 1)
+
+    @property
+    def _component_type(self) -> np.dtype:
+        return np.min_scalar_type(min(int(self.edges.min()), -int(self.edges.max()), -1)).newbyteorder("<")
+
+    def _distance_type(self, centroids: np.ndarray) -> type:
+        """No bound exceeds the squared diagonal of the box around the cells and the centroids."""
+        sides = np.ptp(np.vstack([self.edges[:, 0] - 1, self.edges[:, -1], centroids]), axis=0)
+        return np.int32 if sides @ sides < 2**31 else np.int64
+
+    def _cells(self, approximations: pa.Array) -> np.ndarray:
+        """The cell numbers, a row per dimension. Each lies within two neighbouring bytes."""
+        data = from_binary(approximations, np.uint8)[0].reshape(len(approximations), -1).T.astype(np.uint16, "C")
+        data[:-1] |= data[1:] << 8
+        byte, shift = np.divmod(np.arange(len(self.edges)) * self.bits, 8)
+        return data[byte] >> shift[:, None].astype(np.uint16) & (1 << self.bits) - 1
 
 
 def nearest(vectors: np.ndarray, centroids: np.ndarray, contenders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,10 +98,13 @@ def nearest(vectors: np.ndarray, centroids: np.ndarray, contenders: np.ndarray)
 
 def pack_flags(flags: np.ndarray) -> pa.Array:
     """Each row of a matrix of bits as one binary value."""
-    packed = np.packbits(flags, axis=1)
-    return to_binary(packed.ravel(), np.arange(len(packed) + 1) * packed.shape[1])
+    return _rows_as_binary(np.packbits(flags, axis=1))
 
 
 def unpack_flags(packed: pa.Array, width: int) -> np.ndarray:
     """The boolean matrix that ``pack_flags`` was given."""
     return np.unpackbits(from_binary(packed, np.uint8)[0].reshape(len(packed), -1), axis=1, count=width).view(bool)
+
+
+def _rows_as_binary(matrix: np.ndarray) -> pa.Array:
+    return to_binary(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])

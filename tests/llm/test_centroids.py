@@ -84,6 +84,29 @@ def test_every_interval_holds_the_true_distance(bits):
     assert len(approximations[0].as_py()) == math.ceil(5 * bits / 8)
 
 
+@pytest.mark.parametrize("bits", range(1, 9))
+@pytest.mark.parametrize("reach", [3, 10_000, 10_400, 2**27], ids=["ties", "ints just do", "ints just fail", "huge"])
+def test_the_nearest_centroid_of_each_set_is_a_contender(bits, reach):
+    points = np.random.default_rng(bits).integers(-reach, reach, (400, 5), endpoint=True)
+    points[:2] = [[-reach], [reach]]
+    grid = Grid.around(points.min(0), points.max(0), points.mean(0), points.std(0), bits)
+    stages = points[:6], points[6:12]
+    for centroids, contenders in zip(stages, grid.contenders(grid.approximate(points), *stages), strict=True):
+        distances = ((points[:, None] - centroids) ** 2).sum(2)
+        assert contenders[distances == distances.min(1, keepdims=True)].all()
+        assert bits < 6 or contenders.sum() < 1.5 * len(points)
+
+
+@pytest.mark.parametrize(
+    ("least", "greatest", "width"), [(0, 0, 1), (-128, 127, 1), (0, 128, 2), (-129, -5, 2), (1, 2**15, 4)]
+)
+def test_full_vectors_are_stored_exactly_in_the_fewest_bytes(least, greatest, width):
+    points = np.array([[least, greatest, least], [greatest, least, least]])
+    grid = Grid.around(points.min(0), points.max(0), points.mean(0), points.std(0), 4)
+    packed = grid.pack(points)
+    assert len(packed[0].as_py()) == 3 * width and (grid.unpack(packed[1:]) == points[1:]).all()
+
+
 def test_odd_rows(frame):
     unusable = [None, [], [1.0], [1.0, 2.0, 3.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = frame(VECTORS, *enumerate(unusable), (None, [-0.5, 0.0]), *[(10, [1.0, 1.0])] * 2)
