@@ -5,8 +5,8 @@ Two filters work together, and neither ever drops a row whose key is in the batc
 * A few key ranges reach the Parquet scan. If the table is stored in key order, the files and pages between them are
   skipped by their statistics and never decoded.
 * A split-block Bloom filter drops nearly all other rows in the scanning task, however scattered the keys are. It is an
-  ordinary table of blocks, a few bytes per key, so it can be broadcast long after the keys themselves cannot. Keys that
-  are below the session's broadcast threshold serve as their own filter.
+  ordinary table of blocks, a few bytes per key, so it can be broadcast long after the keys themselves cannot. A few
+  keys serve as their own filter.
 """
 
 from collections.abc import Callable
@@ -22,6 +22,9 @@ from campusmart.session import fits_broadcast
 
 MAX_RANGES = 64
 
+# A file below the broadcast threshold can hold millions of keys, so they are fetched only up to this number.
+MAX_LISTED_KEYS = 100_000
+
 # A block is eight longs, in each of which a key sets one bit. With this many keys, one stranger in 1,000 gets through.
 KEYS_PER_BLOCK = 32
 
@@ -38,7 +41,7 @@ def in_key_order(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 class KeyFilter:
-    """The keys in one column of a batch, null included. The batch is read up to three times: save a costly one.
+    """The keys in one column of a batch, null included. The batch is read up to four times: save a costly one.
 
     With ``range_bits``, a value n of the batch stands for all keys k with ``k >> range_bits == n``.
     """
@@ -48,7 +51,7 @@ class KeyFilter:
         self._type = self._keys.schema[0].dataType
         self._listed: DataFrame | None = None
         self._ranges: list[tuple[int, int]] | None = None
-        if fits_broadcast(self._keys):
+        if fits_broadcast(self._keys) and self._keys.coalesce(1).count() <= MAX_LISTED_KEYS:
             self._list_keys()
         else:
             self._survey_keys()

@@ -77,7 +77,8 @@ class EnrollmentKeys:
         """Give the enrolments that have no key yet the next ones, by ascending id. Returns their number."""
         stored, unkeyed, row_count = self.table.read(), enrollments.select("id_krs"), None
         if self.table.versions():
-            known = near_keys(stored, unkeyed, "id_krs")
+            # Stored keys compress so well that Spark would broadcast millions of them.
+            known = near_keys(stored, unkeyed, "id_krs").hint("merge")
             unkeyed, row_count, _ = save(new_members(unkeyed, known, "id_krs"), "unkeyed-enrollments")
         keyed = assign_surrogate_keys(unkeyed, greatest_key(stored, "sk_krs"), "sk_krs", ["id_krs"], row_count)
         return self.table.append_rows(keyed.withColumn("load_no", F.lit(load_no)))

@@ -45,7 +45,10 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 @contextmanager
 def measured_work(spark: SparkSession) -> Iterator[Counter]:
-    """Counts, once the block has ended, the rows that its jobs have ``read`` from files and ``shuffled``."""
+    """Counts, once the block has ended, the rows that its jobs have ``read`` from files and ``shuffled``.
+
+    Also the ``shuffled_bytes``, the bytes ``returned`` by tasks, and the tasks of the ``widest`` stage.
+    """
     context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setJobGroup(group, "measured work")
     try:
@@ -59,6 +62,8 @@ def measured_work(spark: SparkSession) -> Iterator[Counter]:
     for stage in filter(tracker.getStageInfo, planned):
         done = scheduler.statusStore().lastStageAttempt(stage)
         work.update(read=done.inputRecords(), shuffled=done.shuffleWriteRecords())
+        work.update(shuffled_bytes=done.shuffleWriteBytes(), returned=done.resultSize())
+        work["widest"] = max(work["widest"], done.numCompleteTasks())
 
 
 def in_splits_of(spark: SparkSession, split_bytes: str) -> SparkSession:

@@ -9,7 +9,8 @@ from campusmart.plans.grades.ledgers import EnrollmentKeys, FinalGrades, FirstGr
 from campusmart.plans.quality.quarantine import screen_grades
 from campusmart.schemas import SOURCE_SCHEMAS
 from campusmart.sources.catalog import Sources
-from tests.support import tuples
+from campusmart.sources.scratch import save
+from tests.support import measured_work, tuples
 
 
 @pytest.fixture
@@ -51,3 +52,13 @@ def test_every_grade_lands_whole_in_exactly_one_table(spark, awkward_dir, tmp_pa
     accepted, quarantined = screen_grades(sources["nilai_mahasiswa"], sources, str(tmp_path))
     assert accepted.count() and quarantined.count()
     assert tuples(accepted.unionByName(quarantined.drop("reasons"))) == tuples(sources["nilai_mahasiswa"])
+
+
+def test_many_ids_in_a_small_file_get_their_keys_without_being_fetched(spark, tmp_path):
+    enrollments = save(spark.range(1_000_000).toDF("id_krs"), "enrollments").rows
+    keys = EnrollmentKeys(spark, str(tmp_path))
+    keys.register(enrollments.where("id_krs < 900000"), 1)
+    with measured_work(spark) as work:
+        assert keys.register(enrollments, 2) == 100_000
+    assert work["returned"] < 4_000_000
+    assert keys.table.read().where("sk_krs = id_krs + 1").count() == 1_000_000
