@@ -183,4 +183,6 @@ def insert_or_ignore(
     complete = offered.dropna(subset=list(required))
     if key is None:
         return complete
-    return new_members(first_per_key(complete, [key], order_by), near_keys(stored.select(key), complete, key), key)
+    # Stored keys compress so well that Spark would broadcast millions of them.
+    taken = near_keys(stored.select(key), complete, key).hint("merge")
+    return new_members(first_per_key(complete, [key], order_by), taken, key)

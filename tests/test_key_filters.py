@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from campusmart.operators import key_filters
 from campusmart.operators.key_filters import KeyFilter, near_keys
 from campusmart.operators.merges import insert_or_ignore
+from campusmart.sources.scratch import save
 from campusmart.sources.stored import SORTED_PAGE_ROWS, StoredTable
 from tests.support import measured_work, tuples
 
@@ -59,3 +60,10 @@ def test_extreme_null_and_text_keys(frame, monkeypatch, is_small, stored_type, b
 def test_a_batch_of_ranges_stands_for_all_their_keys(spark, frame):
     nearby = KeyFilter(frame("id long", (-1,), (5,)), "id", range_bits=2).narrow(spark.range(-50, 50))
     assert tuples(nearby) == list(zip([*range(-4, 0), *range(20, 24)]))
+
+
+def test_an_insert_fetches_neither_the_offered_nor_the_stored_keys(spark):
+    offered = save(spark.range(1_000_000).withColumn("n", F.lit(1)), "offered").rows
+    with measured_work(spark) as work:
+        assert tuples(insert_or_ignore(offered.where("id <> 7"), offered, "id", [], ["n"]), "id") == [(7,)]
+    assert work["returned"] < 4_000_000
