@@ -73,6 +73,13 @@ def in_splits_of(spark: SparkSession, split_bytes: str) -> SparkSession:
     return session
 
 
+def without_broadcasts(spark: SparkSession) -> SparkSession:
+    """A session in which no table counts as small."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 def files_below(folder: str | Path) -> set[Path]:
     """Everything in a folder, to tell whether a step has written anything."""
     return set(Path(folder).rglob("*"))
