@@ -45,7 +45,7 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 @contextmanager
 def measured_work(spark: SparkSession) -> Iterator[Counter]:
-    """Counts, once the block has ended, the rows that its jobs have ``read`` from files and ``shuffled``.
+    """Counts, once the block has ended, the rows that its jobs have ``read`` from files, ``written`` and ``shuffled``.
 
     Also the ``shuffled_bytes``, the bytes ``returned`` by tasks, and the tasks of the ``widest`` stage.
     """
@@ -61,7 +61,7 @@ def measured_work(spark: SparkSession) -> Iterator[Counter]:
     # Spark soon forgets the stages that it has skipped.
     for stage in filter(tracker.getStageInfo, planned):
         done = scheduler.statusStore().lastStageAttempt(stage)
-        work.update(read=done.inputRecords(), shuffled=done.shuffleWriteRecords())
+        work.update(read=done.inputRecords(), written=done.outputRecords(), shuffled=done.shuffleWriteRecords())
         work.update(shuffled_bytes=done.shuffleWriteBytes(), returned=done.resultSize())
         work["widest"] = max(work["widest"], done.numCompleteTasks())
 

@@ -7,13 +7,14 @@ from decimal import Decimal
 import pytest
 
 from campusmart.plans.kpi import summaries
+from campusmart.plans.warehouse.capture import capture_changes
 from campusmart.plans.warehouse.extracts import FullExtract
 from campusmart.plans.warehouse.load import build_warehouse
 from campusmart.plans.warehouse.model import FACT_PARTITION, Warehouse
 from campusmart.plans.warehouse.queries import RUN_TIME
 from campusmart.sources.catalog import Sources
 from campusmart.sources.stored import StoredTable
-from tests.support import measured_work, write_sources
+from tests.support import measured_work, tuples, write_sources
 
 STUDENTS, TERMS = 400, 25
 ROWS = STUDENTS * TERMS
@@ -53,3 +54,10 @@ def test_the_three_kinds_of_summary_share_one_shuffle(spark, own, tmp_path):
     with measured_work(spark) as work:
         assert len(summaries.TermSummaries(table, own.snapshot()).renew()) == TERMS
     assert work["shuffled"] < 2.2 * ROWS
+
+
+def test_a_first_extract_is_written_once(spark, sources, tmp_path):
+    with measured_work(spark) as work:
+        changes = capture_changes(sources, Warehouse(sources.spark, str(tmp_path)), RUN_TIME.date())
+    assert tuples(changes.groupBy("action", "changed_columns").count()) == [("inserted", [], 2 * ROWS + STUDENTS)]
+    assert work["written"] < 3 * ROWS
