@@ -5,16 +5,19 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from campusmart.plans.kpi import summaries
+from campusmart.plans.warehouse import increments
 from campusmart.plans.warehouse.capture import capture_changes
 from campusmart.plans.warehouse.extracts import FullExtract
 from campusmart.plans.warehouse.load import build_warehouse
 from campusmart.plans.warehouse.model import FACT_PARTITION, Warehouse
 from campusmart.plans.warehouse.queries import RUN_TIME
 from campusmart.sources.catalog import Sources
+from campusmart.sources.scratch import save
 from campusmart.sources.stored import StoredTable
-from tests.support import measured_work, tuples, write_sources
+from tests.support import measured_work, tuples, without_broadcasts, write_sources
 
 STUDENTS, TERMS = 400, 25
 ROWS = STUDENTS * TERMS
@@ -61,3 +64,13 @@ def test_a_first_extract_is_written_once(spark, sources, tmp_path):
         changes = capture_changes(sources, Warehouse(sources.spark, str(tmp_path)), RUN_TIME.date())
     assert tuples(changes.groupBy("action", "changed_columns").count()) == [("inserted", [], 2 * ROWS + STUDENTS)]
     assert work["written"] < 3 * ROWS
+
+
+def test_many_changes_do_not_shuffle_the_other_rows_of_their_terms(spark, own):
+    table = Warehouse(without_broadcasts(spark), own.folder).table("fact_krs")
+    updated = table.read().where("id_krs_sumber % 20 = 0").withColumns({"sk_mk": F.lit(9), "action": F.lit("updated")})
+    changes = save(updated, "changes", rewritten=F.collect_set(F.struct(FACT_PARTITION)))
+    with measured_work(spark) as work:
+        increments._store_changes(changes, table, "update")
+    assert tuples(table.read(), "id_krs_sumber", "sk_mk") == [(n, 1 if n % 20 else 9) for n in range(ROWS)]
+    assert work["shuffled"] < ROWS / 4
