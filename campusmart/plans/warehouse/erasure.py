@@ -9,6 +9,7 @@ hold the erased rows, so the erasure is complete only once the folders that it r
 """
 
 import uuid
+from collections.abc import Callable
 from functools import partial
 from operator import call
 
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 
 from campusmart.operators.aggregates import union_all
 from campusmart.operators.joins import flag_members, join_many_to_one, new_members
+from campusmart.operators.key_filters import rows_without_keys
 from campusmart.operators.merges import IS_CURRENT, VALID_FROM, VALID_TO
 from campusmart.plans.warehouse.load import Step, appending
 from campusmart.plans.warehouse.model import FACT_PARTITION, FACTS, FALLBACK_KEY, Snapshot, Warehouse
-from campusmart.session import run_together
+from campusmart.session import fits_broadcast, run_together
 from campusmart.sources.bucketed import BucketedTable
 from campusmart.sources.catalog import Sources
 from campusmart.sources.scratch import Saved, save
@@ -50,7 +52,8 @@ def erase_students(
 
 def _steps(draft: Snapshot, versions: DataFrame, sources: Sources, fallback_key: int | None) -> dict[str, Step]:
     students = versions.select("id_mhs").distinct()
-    own_keys = versions.where(~F.col("sk_mahasiswa").eqNullSafe(fallback_key))
+    on_fallback = F.col("sk_mahasiswa").eqNullSafe(fallback_key)
+    own_keys = versions.where(~on_fallback)
     theirs = {own: join_many_to_one(sources[own], students, "id_mhs", "left_semi") for own in ("pendaftaran", "krs")}
     theirs["nilai_mahasiswa"] = join_many_to_one(sources["nilai_mahasiswa"], theirs["krs"], "id_krs", "left_semi")
 
@@ -62,13 +65,21 @@ def _steps(draft: Snapshot, versions: DataFrame, sources: Sources, fallback_key:
         else:
             in_source = theirs[FACTS[name]].select(own_id.removesuffix("_sumber")).toDF(own_id)
             keyed = flag_members(fact, own_keys, "sk_mahasiswa", "by_key")
-            suspects = keyed.where(F.col("by_key") | F.col("sk_mahasiswa").eqNullSafe(fallback_key))
+            suspects = keyed.where(F.col("by_key") | on_fallback)
             rows = flag_members(suspects, in_source, own_id, "by_source").where("by_key OR by_source")
-        return save(rows.select(own_id, FACT_PARTITION), "erased-facts", terms=F.collect_set(F.struct(FACT_PARTITION)))
+        found = rows.select(own_id, FACT_PARTITION, on_fallback.alias("on_fallback"))
+        return save(found, "erased-facts", terms=F.collect_set(F.struct(FACT_PARTITION)))
+
+    def remaining(fact: DataFrame, erased: DataFrame) -> DataFrame:
+        """Students are far fewer than their facts, so only the facts on the fallback key are dropped by their ids."""
+        if "id_mhs" in fact.columns:
+            return rows_without_keys(fact, students, "id_mhs")
+        of_strangers = fact.where(on_fallback).join(erased.where("on_fallback"), fact.columns[0], "left_anti")
+        return rows_without_keys(fact.where(~on_fallback), own_keys, "sk_mahasiswa").unionByName(of_strangers)
 
     facts = run_together(versions.sparkSession, find_facts, FACTS)
     enrollments = theirs["krs"].select("id_krs").union(facts["fact_krs"].rows.select("id_krs_sumber")).distinct()
-    steps = {name: partial(_delete_facts, erased) for name, erased in facts.items() if erased.row_count}
+    steps = {name: partial(_delete_facts, erased, remaining) for name, erased in facts.items() if erased.row_count}
     for name in draft:
         if name.partition("/")[0] in ("waiting", "captured", "rejected"):
             columns = draft.table(name).schema.names
@@ -94,9 +105,12 @@ def _blank_versions(students: DataFrame, table: BucketedTable, label: str) -> in
     return table.rewrite(students, blank, label)
 
 
-def _delete_facts(erased: Saved, table: StoredTable, label: str) -> int:
-    terms, own_id = [term for (term,) in erased.totals["terms"]], table.schema.names[0]
-    return table.patch(table.read(terms).join(erased.rows.select(own_id), own_id, "left_anti"), terms, label)
+def _delete_facts(
+    erased: Saved, remaining: Callable[[DataFrame, DataFrame], DataFrame], table: StoredTable, label: str
+) -> int:
+    terms = [term for (term,) in erased.totals["terms"]]
+    stored = table.read(terms)
+    return table.patch(remaining(stored, erased.rows), terms, label, gather=fits_broadcast(stored))
 
 
 def _delete_profiles(students: DataFrame, table: BucketedTable, label: str) -> int:

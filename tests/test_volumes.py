@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from campusmart.plans.kpi import summaries
 from campusmart.plans.warehouse import increments
 from campusmart.plans.warehouse.capture import capture_changes
+from campusmart.plans.warehouse.erasure import erase_students
 from campusmart.plans.warehouse.extracts import FullExtract
 from campusmart.plans.warehouse.load import build_warehouse
 from campusmart.plans.warehouse.model import FACT_PARTITION, Warehouse
@@ -74,3 +75,11 @@ def test_many_changes_do_not_shuffle_the_other_rows_of_their_terms(spark, own):
         increments._store_changes(changes, table, "update")
     assert tuples(table.read(), "id_krs_sumber", "sk_mk") == [(n, 1 if n % 20 else 9) for n in range(ROWS)]
     assert work["shuffled"] < ROWS / 4
+
+
+def test_an_erasure_does_not_shuffle_the_facts_that_stay(spark, sources, own):
+    with measured_work(spark) as work:
+        erase_students(own.spark.range(0, STUDENTS, 40), sources, own)
+    assert tuples(own["fact_krs"], "id_krs_sumber") == [(n,) for n in range(ROWS) if n % 40]
+    assert tuples(own["fact_kelulusan"], "id_nilai_sumber") == [(n,) for n in range(ROWS) if n % 40]
+    assert work["shuffled"] < 1.5 * ROWS
