@@ -59,10 +59,10 @@ _QUOTES = (
     _Span(b"", b"'", rb"'(?<!\b[eE]')", rb"[^']*+'"),
     _Span(b"", b'"', rb'"', rb'[^"]*+"'),
     _Span(b"E", b"'", rb"'(?<=\b[eE]')", rb"(?:[^'\\]++|\\.|'')*+'"),
-    _Span(b"", b"$$", rb"(?<!\w)" + _DOLLARS, rb".*?" + _DOLLARS),
+    _Span(b"", b"$$", rb"(?<!\w)" + _DOLLARS, rb"(?:[^$]++|(?!%b)\$)*+%b" % (_DOLLARS, _DOLLARS)),
 )
-_BLOCK_COMMENT = _Span(b"", b"/*", rb"/\*", rb".*?\*/")
-_COPY_DATA = _Span(b" stdin", b";\n", rb"(?<=\s(?i:stdin));", rb".*?\n\\\.\r?\n")
+_BLOCK_COMMENT = _Span(b"", b"/*", rb"/\*", rb"(?:[^*]++|\*(?!/))*+\*/")
+_COPY_DATA = _Span(b" stdin", b";\n", rb"(?<=\s(?i:stdin));", rb"(?:[^\\]++|(?!(?<=\n)\\\.\r?\n)\\)*+\\\.\r?\n")
 _SPANS = (*_QUOTES, _BLOCK_COMMENT, _COPY_DATA)
 
 # Code with its closed quotes, and then an end, a span that stays open, a comment, a psql command, or nothing more.
@@ -79,9 +79,14 @@ _SQL_STEP = re.compile(
 )
 _CODE, _END = 1, 2
 
+# Text in which every semicolon ends a statement and nothing is left out, as in the bulk of a dump.
+_PLAIN_SQL = re.compile(rb"""(?:[^;'"$/\\-]++|'(?<!\b[eE]')[^';]*+'|-(?!-)|;(?<!\s(?i:stdin);))*+""")
+
 
 def _cut_sql(text: bytes, state: int) -> tuple[list[bytes], int]:
     """Each comment becomes a space, and the rows that follow a COPY statement are left out."""
+    if not state and _PLAIN_SQL.fullmatch(text):
+        return text.split(b";"), 0
     resumed = _SPANS[state - 1] if state else _Span(b"", b"", b"", b"")
     pieces, parts, state = [], [], 0
     for step in _SQL_STEP.finditer(resumed.lead + resumed.opener + text):

@@ -1,6 +1,7 @@
 """Plain INSERT lines take the short way through a restore. All statements here are made up for the tests."""
 
 from campusmart.schemas import INT, TEXT, schema
+from campusmart.sources import scanners
 from campusmart.sources.sql_dump import read_insert_dump
 from tests.support import tuples
 
@@ -12,3 +13,9 @@ def test_names_are_matched_only_for_statements_that_list_them(spark, tmp_path, c
     assert tuples(rows) == [(-1, "null"), (0, None), (1, ".5")]
     rows.explain()
     assert "THEN [0,1] ELSE" in capsys.readouterr().out
+
+
+def test_plain_lines_are_cut_without_stepping_through_them(monkeypatch):
+    monkeypatch.setattr(scanners, "_SQL_STEP", None)
+    line = b"INSERT INTO t VALUES (-1, 'E', 'it''s -- $$ /*')"
+    assert scanners.SQL_STATEMENTS.cut(line + b";\n" + line + b";\n", 0) == ([line, b"\n" + line, b"\n"], 0)
