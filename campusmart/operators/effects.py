@@ -2,24 +2,26 @@
 
 The model is ``value = mean + a[row] + b[column]``, with a penalty on all squared effects. Eliminating the row effects
 leaves a positive definite system in the column effects, which conjugate gradients, scaled by the system's diagonal,
-solve in about twenty passes. All vectors stay distributed. The observations are partitioned once for each factor, so
-a pass shuffles only vectors and partial sums. A level with very many observations is cut into slices that lie in
-different tasks.
+solve in about twenty passes. All vectors stay distributed. Both factors' levels are cut into slices, and the
+observations are partitioned once, into a tile for each pair of slices. A level then lies in about the square root of
+the tiles, so a pass shuffles a few numbers for each level and none for an observation.
 """
 
 from dataclasses import dataclass
+from math import ceil, sqrt
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusmart.operators.aggregates import summarize
-from campusmart.operators.joins import join_many_to_one
-from campusmart.session import tasks_for
-from campusmart.sources.scratch import save, saved_passes
+from campusmart.sources.scratch import Saved, save, saved_passes
 
 MAX_PASSES = 1_000
-MIN_SLICE_CELLS = 1_000
-_SLICES_PER_TASK = 16
+
+# More tiles mean larger shuffles, so there is one for each core unless that makes them too small or too large.
+MIN_TILE_CELLS = 1_000
+MAX_TILE_CELLS = 20_000_000
 
 
 def column_effects(
@@ -32,78 +34,77 @@ def column_effects(
     """
     renamed = observations.select(row, column, F.col(value).cast("double")).toDF("row", "column", "value")
     cells = summarize(renamed, ["row", "column"], n=F.count("*"), total=F.sum("value"))
-    cells, cell_count, totals = save(cells, "cells", mean=F.try_divide(F.sum("total"), F.sum("n")))
-    mean, tasks = totals["mean"] or 0.0, tasks_for(cells.sparkSession, cell_count)
-
-    def levels(factor: str) -> DataFrame:
-        measures = {
-            "n": F.sum("n"),
-            "excess": F.sum("total") - mean * F.sum("n"),
-            "weight": F.sum("n") + float(penalty),
-            "slices": F.ceil(F.count("*") / max(MIN_SLICE_CELLS, cell_count // (tasks * _SLICES_PER_TASK))),
-        }
-        return save(summarize(cells, [factor], **{f"{factor}_{k}": v for k, v in measures.items()}), "levels").rows
-
-    rows, columns = levels("row"), levels("column")
-    described = join_many_to_one(join_many_to_one(cells, rows, "row"), columns, "column")
-    by_column = _Counts.partitioned(described, "column", ["row", "row_weight", "row_slices"], tasks)
-    by_row = _Counts.partitioned(described, "row", ["column"], tasks)
+    level_counts = {factor: F.approx_count_distinct(factor) for factor in ("row", "column")}
+    cells = save(cells, "cells", mean=F.try_divide(F.sum("total"), F.sum("n")), **level_counts)
+    mean, counts = cells.totals["mean"] or 0.0, _Counts.tiled(cells, float(penalty))
     try:
-        effects = _solve(_reduced_system(described, columns), by_column, by_row, tolerance)
+        # Spark relies on the partitioning of a cache only once it is filled.
+        counts.cells.count()
+        system = _reduced_system(counts, mean)
+        effects = _solve(system.drop("n", "total"), counts, tolerance)
     finally:
-        by_column.cells.unpersist()
-        by_row.cells.unpersist()
-    return effects.join(columns, "column").select(
+        counts.cells.unpersist()
+    return effects.join(system.select("column", "n", "total"), "column").select(
         F.col("column").alias(column),
-        F.col("column_n").alias("observations"),
-        (mean + F.col("column_excess") / F.col("column_n")).alias("raw_mean"),
+        F.col("n").alias("observations"),
+        (mean + (F.col("total") - mean * F.col("n")) / F.col("n")).alias("raw_mean"),
         (mean + F.col("effect")).alias("adjusted_mean"),
     )
 
 
 @dataclass(frozen=True)
 class _Counts:
-    """The matrix of observation counts, cached in slices of one factor's levels. A lost part is simply read again."""
+    """The matrix of observation counts, cached with a partition for each ``tile``. A lost one is simply read again."""
 
     cells: DataFrame
-    factor: str
-    other: list[str]
+    tiles: int
+    penalty: float
 
     @classmethod
-    def partitioned(cls, cells: DataFrame, factor: str, other: list[str], tasks: int) -> "_Counts":
-        """``other`` names the second factor, followed by those of its columns that products should carry."""
-        slice_no = F.pmod(F.xxhash64(other[0]), F.col(f"{factor}_slices"))
-        sliced = cells.select(factor, slice_no.alias("slice"), "n", *other)
-        placed = sliced.repartition(tasks, factor, "slice").sortWithinPartitions(factor, "slice")
-        return cls(placed.persist(), factor, other)
-
-    def times(self, vector: DataFrame, value: str) -> DataFrame:
-        """The product with the expression ``value`` of a vector over the factor: a vector over the other factor."""
-        every_slice = f"explode(sequence(0, {self.factor}_slices - 1)) AS slice"
-        copies = vector.selectExpr(f"`{self.factor}`", f"{value} AS value", every_slice)
-        return summarize(self.cells.join(copies, [self.factor, "slice"]), self.other, value=F.expr("sum(n * value)"))
-
-
-def _reduced_system(cells: DataFrame, columns: DataFrame) -> DataFrame:
+    def tiled(cls, cells: Saved, penalty: float) -> Self:
+        """The factor with more levels gets more slices, so that each of them lies in fewer tiles."""
+        cores = cells.rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(1, min(cores, cells.row_count // MIN_TILE_CELLS), ceil(cells.row_count / MAX_TILE_CELLS))
+        across = min(tasks, max(1, round(sqrt(tasks * cells.totals["column"] / max(cells.totals["row"], 1)))))
+        down = tasks // across
+        tile = F.expr(f"int(pmod(xxhash64(`row`), {down}) * {across} + pmod(xxhash64(`column`), {across}))")
+        placed = cells.rows.withColumn("tile", tile).repartitionById(down * across, "tile")
+        return cls(placed.persist(), down * across, penalty)
+
+    def with_vector(self, vector: DataFrame, factor: str) -> DataFrame:
+        """The cells, unmoved, with the columns of a vector that has a row for each level in each of its tiles."""
+        dealt = vector.repartitionById(self.tiles, "tile").hint("shuffle_hash")
+        return self.cells.join(dealt, ["tile", factor], "left")
+
+    def with_row_effects(self, cells: DataFrame, excess: str) -> DataFrame:
+        """The cells with their ``row_weight``, and with the ``row_effect`` that best explains a cell's ``excess``."""
+        parts = summarize(cells, ["tile", "row"], row_n=F.sum("n"), excess=F.expr(f"sum({excess})"))
+        whole_row = Window.partitionBy("row")
+        weight = F.sum("row_n").over(whole_row) + self.penalty
+        fitted = parts.withColumns({"row_weight": weight, "row_effect": F.sum("excess").over(whole_row) / weight})
+        return self.with_vector(fitted.drop("row_n", "excess"), "row")
+
+
+def _reduced_system(counts: _Counts, mean: float) -> DataFrame:
     """The start of the search: no effects, so the ``residual`` is the right-hand side. Also the ``diagonal``."""
-    taken_by_rows = summarize(
-        cells,
-        ["column"],
-        excess=F.expr("sum(n * row_excess / row_weight)"),
-        weight=F.expr("sum(n / row_weight * n)"),
+    sums = {"n": "n", "total": "total", "taken": "n * row_effect", "weight": "n / row_weight * n"}
+    parts = summarize(
+        counts.with_row_effects(counts.cells, f"total - double('{mean!r}') * n"),
+        ["tile", "column"],
+        **{name: F.expr(f"coalesce(sum({term}), 0)") for name, term in sums.items()},
     )
-    system = columns.join(taken_by_rows, "column").selectExpr(
-        "`column`",
-        "column_weight",
-        "column_slices",
-        "column_weight - weight AS diagonal",
-        "0D AS effect",
-        "column_excess - excess AS residual",
+    columns = summarize(parts, ["column"], tiles=F.collect_list("tile"), **{name: F.sum(name) for name in sums})
+    system = columns.withColumn("column_weight", F.col("n") + counts.penalty).withColumns(
+        {
+            "diagonal": F.col("column_weight") - F.col("weight"),
+            "effect": F.lit(0.0),
+            "residual": F.col("total") - mean * F.col("n") - F.col("taken"),
+        }
     )
-    return save(system.withColumn("direction", F.expr("residual / diagonal")), "effects").rows
+    return save(system.drop("taken", "weight").withColumn("direction", F.expr("residual / diagonal")), "effects").rows
 
 
-def _solve(state: DataFrame, by_column: _Counts, by_row: _Counts, tolerance: float) -> DataFrame:
+def _solve(state: DataFrame, counts: _Counts, tolerance: float) -> DataFrame:
     """Each pass applies the system to the search ``direction``, which gives its ``image``, and then takes a step."""
     measures = {
         "error": F.expr("sum(residual * residual / diagonal)"),
@@ -114,7 +115,9 @@ def _solve(state: DataFrame, by_column: _Counts, by_row: _Counts, tolerance: flo
     }
     with saved_passes("effects") as save_pass:
         for _ in range(MAX_PASSES):
-            taken_by_rows = by_row.times(by_column.times(state, "direction"), "value / row_weight")
+            copies = state.select("column", "direction", F.explode("tiles").alias("tile"))
+            fitted = counts.with_row_effects(counts.with_vector(copies, "column"), "n * direction")
+            taken_by_rows = summarize(fitted, ["column"], value=F.expr("coalesce(sum(n * row_effect), 0)"))
             image = F.expr("column_weight * direction - value").alias("image")
             imaged = state.join(taken_by_rows, "column").select(*state.drop("image").columns, image)
             state, _, sums = save_pass(imaged, **measures)
