@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusmart.functions.text import strip
-from campusmart.operators.aggregates import last_per_key
+from campusmart.operators.aggregates import last_per_key, union_all
+from campusmart.operators.ordering import KeyRanges
 from campusmart.operators.projections import fill_defaults
-from campusmart.session import fits_broadcast, shuffle_partitions, tasks_for
+from campusmart.session import fits_broadcast, shuffle_partitions, sorting_tasks_for, tasks_for
 
 _ROWS_PER_SAMPLED_KEY = 1000
 
@@ -95,20 +96,42 @@ def enrich_external(master: DataFrame, external: DataFrame, on: str) -> DataFram
     return denormalize(master.withColumn(on, as_text), external.withColumn(on, as_text), on)
 
 
-def join_transactions(detail: DataFrame, header: DataFrame, on: str, spread_by: str | None = None) -> DataFrame:
+def join_ranges(on: str, *tables: DataFrame) -> KeyRanges:
+    """Ranges of a key in each of which the tables have as many rows as a task can sort. The keys are read twice."""
+    return KeyRanges.balanced(union_all(rows.select(on) for rows in tables), [on], how_many=sorting_tasks_for)
+
+
+def join_transactions(
+    detail: DataFrame,
+    header: DataFrame,
+    on: str,
+    spread_by: str | None = None,
+    ranges: KeyRanges | None = None,
+    how: str = "inner",
+) -> DataFrame:
     """Attach each detail row to its header. Details without a header are left out.
 
     Where one header may have very many details, name their own id in ``spread_by``. They are then dealt to several
-    tasks by it and the header is repeated for each, whatever the session's adaptive settings are.
+    tasks by it and the header is repeated for each, whatever the session's adaptive settings are. A ``right`` join
+    also keeps the headers, and such repeats, that get no detail.
+
+    With ``ranges`` each task joins one of them. That bounds its memory, and rows with near keys stay together, so that
+    whatever they have in common is compressed in the shuffle and in the files written from it.
     """
-    hot = _tasks_of_hot_keys(detail.select(on)) if spread_by else {}
-    if not hot:
-        return detail.join(header, on)
-    tasks_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    tasks = F.when(F.col(on).isin(*hot), F.element_at(tasks_by_key, F.col(on))).otherwise(1)
-    dealt = detail.withColumn("_salt", F.pmod(F.hash(spread_by), tasks))
-    repeated = header.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return dealt.join(repeated, [on, "_salt"]).drop("_salt")
+    keys, salt = [on], F.lit(0)
+    if hot := _tasks_of_hot_keys(detail.select(on)) if spread_by else {}:
+        tasks_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+        tasks = F.when(F.col(on).isin(*hot), F.element_at(tasks_by_key, F.col(on))).otherwise(1)
+        detail = detail.withColumn("_salt", F.pmod(F.hash(spread_by), tasks))
+        header = header.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+        keys, salt = [on, "_salt"], F.col("_salt")
+    if ranges and ranges.starts:
+        # Were the task nullable, Spark would search the ranges once more to filter out nulls.
+        task = F.coalesce((ranges.search(header.select(on).schema) + salt) % len(ranges), F.lit(0))
+        dealt = (rows.withColumn("_task", task).repartitionById(len(ranges), "_task") for rows in (detail, header))
+        detail, header = (rows.hint("merge") for rows in dealt)
+        keys = [*keys, "_task"]
+    return detail.join(header, keys, how).drop(*keys[1:])
 
 
 def _tasks_of_hot_keys(keys: DataFrame) -> dict[Any, int]:

@@ -4,14 +4,14 @@ A window puts each of its groups in one task. Numbering and running sums therefo
 about equal size, work inside each range, and add what the earlier ranges contribute.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
 from operator import or_
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -35,13 +35,19 @@ class KeyRanges:
     starts: Sequence[Row]
 
     @classmethod
-    def balanced(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> Self:
+    def balanced(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        row_count: int | None = None,
+        how_many: Callable[[SparkSession, int], int] = tasks_for,
+    ) -> Self:
         """Ranges of about equal size, however the keys are spread, from a few sampled keys per range."""
         if row_count is None:
             if estimated_bytes(rows.select(*keys)) < SMALL_KEY_BYTES:
                 return cls(keys, [])
             row_count = rows.count()
-        wanted = tasks_for(rows.sparkSession, row_count)
+        wanted = how_many(rows.sparkSession, row_count)
         if wanted == 1:
             return cls(keys, [])
         share = min(1.0, wanted * SAMPLES_PER_RANGE / row_count)
@@ -54,10 +60,11 @@ class KeyRanges:
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of each row's range, from 0, found by binary search. A null in the key raises an error."""
         null_error = F.when(reduce(or_, map(F.isnull, self.keys)), F.raise_error(f"Null in the key {self.keys}"))
-        searched = [self._search(rows.select(*self.keys).schema)] if self.starts else []
+        searched = [self.search(rows.select(*self.keys).schema)] if self.starts else []
         return rows.withColumn(name, F.coalesce(null_error, *searched, F.lit(0)))
 
-    def _search(self, key_type: StructType) -> Column:
+    def search(self, key_type: StructType) -> Column:
+        """The number of a row's range, of which there must be several. Nulls sort first."""
         starts = F.array(*(F.struct(*map(F.lit, start)) for start in self.starts)).cast(ArrayType(key_type))
         strides = F.lit([2**power for power in reversed(range(len(self.starts).bit_length()))])
 

@@ -19,8 +19,9 @@ from campusmart.functions.academic import on_time_flag, pass_flag
 from campusmart.functions.numbers import nan_to_null, zero_to_null
 from campusmart.functions.text import to_flag
 from campusmart.operators.aggregates import Folds, roll_up
-from campusmart.operators.joins import join_many_to_one, join_transactions, lookup, lookup_chain
+from campusmart.operators.joins import join_many_to_one, join_ranges, join_transactions, lookup, lookup_chain
 from campusmart.operators.merges import current_rows
+from campusmart.operators.ordering import KeyRanges
 from campusmart.operators.projections import conform, stamp_load
 from campusmart.plans.records import terms_enrolled
 from campusmart.plans.warehouse.extracts import Extract
@@ -48,9 +49,9 @@ def rows_of_terms(fact: DataFrame, changes: DataFrame, *columns: str) -> tuple[l
     return terms, fact.where(F.col(FACT_PARTITION).isin(terms) | (F.isnull(FACT_PARTITION) & F.lit(None in terms)))
 
 
-def grade_rows(grades: DataFrame, enrollments: DataFrame) -> DataFrame:
+def grade_rows(grades: DataFrame, enrollments: DataFrame, ranges: KeyRanges | None = None) -> DataFrame:
     """Each grade of a known enrolment, with cleaned marks, its pass flag and the columns of ``enrollments``."""
-    return join_transactions(cleaned_grades(grades), enrollments, "id_krs", spread_by="id_nilai_sumber").drop("id_krs")
+    return join_transactions(cleaned_grades(grades), enrollments, "id_krs", "id_nilai_sumber", ranges).drop("id_krs")
 
 
 def cleaned_grades(grades: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ class Facts:
 
     def grades(self, context: Collection[str] = GRADE_CONTEXT) -> DataFrame:
         """The rows of the grade fact with only some of its keys, which spares the joins for the others."""
-        return grade_rows(self._transactions("nilai_mahasiswa"), self.enrollment_context(context))
+        return grade_rows(self._transactions("nilai_mahasiswa"), self.enrollment_context(context), self._ranges())
 
     def enrollment_context(self, context: Collection[str] = GRADE_CONTEXT) -> DataFrame:
         """Each ``id_krs`` with the columns that its grades inherit."""
@@ -176,6 +177,9 @@ class Facts:
     def _transactions(self, table: str) -> DataFrame:
         return self.only[table] if table in self.only else self.extract.sources[table]
 
+    def _ranges(self) -> KeyRanges:
+        return join_ranges("id_krs", self._transactions("nilai_mahasiswa"), self._transactions("krs"))
+
     def _keyed_enrollments(self, context: Collection[str]) -> DataFrame:
         if self.saved_enrollments is not None:
             return self.saved_enrollments

@@ -27,7 +27,7 @@ from campusmart.plans.warehouse.model import (
     Warehouse,
 )
 from campusmart.schemas import SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
-from campusmart.session import run_together
+from campusmart.session import fits_broadcast, run_together, sorting_tasks_for, temporary_settings
 from campusmart.sources.bucketed import BucketedTable
 from campusmart.sources.catalog import Overlay, Sources
 from campusmart.sources.retry import with_retries
@@ -46,6 +46,9 @@ PERSONAL_SOURCES = {
 # Writes to a table under a label, and returns the number of rows.
 type Step = Callable[[StoredTable, str], int]
 
+# A task that only sorts has room for this many times the rows of one that also joins and groups.
+_ROOM_WITHOUT_JOIN = 3
+
 _log = logging.getLogger(__name__)
 
 
@@ -98,6 +101,14 @@ def appending(rows: DataFrame) -> Step:
     return lambda table, label: table.append_rows(rows, label)
 
 
+def _sortable_splits(saved: DataFrame | None) -> dict[str, str]:
+    """Settings under which a task reads no more of the saved rows than it can sort by term in memory."""
+    if saved is None or fits_broadcast(saved):
+        return {}
+    tasks = sorting_tasks_for(saved.sparkSession, saved.count() // _ROOM_WITHOUT_JOIN)
+    return {"spark.sql.files.minPartitionNum": str(tasks)} if tasks > 1 else {}
+
+
 class Load:
     """One run of ``build_warehouse``, phase by phase. It works on a ``draft`` that others see only once published."""
 
@@ -153,7 +164,14 @@ class Load:
         names = [name for name in FACTS if name in self._tables]
         if {"fact_krs", "fact_kelulusan"} <= {name for name in names if not self.draft.has_written(name, self.name)}:
             facts = with_retries(facts.with_saved_enrollments, "Keying the enrolments")
-        self.write({name: replacing(partial(facts.table, name, self._run_time), facts.traced) for name in names})
+
+        def rebuild(name: str, table: StoredTable, label: str) -> int:
+            # Terms are few, so the tasks of a large fact fill their files without a further shuffle.
+            is_small = fits_broadcast(self.extract.sources[FACTS[name]])
+            return table.full_refresh(facts.table(name, self._run_time), label, facts.traced, gather=is_small)
+
+        with temporary_settings(self.spark, _sortable_splits(facts.saved_enrollments)):
+            self.write({name: partial(rebuild, name) for name in names})
 
     def write(self, steps: Mapping[str, Step]) -> None:
         """Run a step on each of some tables of the draft, side by side and with retries."""

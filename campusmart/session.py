@@ -21,6 +21,10 @@ DEFAULT_SETTINGS = {
 MIN_TASK_ROWS = 25_000
 MAX_TASK_ROWS = 100_000_000
 
+# Sorting, joining and grouping this many narrow rows takes a task a few hundred MB.
+SORTED_TASK_ROWS = 1_000_000
+
+_MOST_SORTING_TASKS = 4096
 _SIDE_JOBS = 32
 
 
@@ -54,6 +58,12 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     return max(1, min(enough, ceil(row_count / MIN_TASK_ROWS)))
 
 
+def sorting_tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks can sort the rows in memory, even with few shuffle partitions. Several use all cores."""
+    needed = min(ceil(row_count / SORTED_TASK_ROWS), max(_MOST_SORTING_TASKS, shuffle_partitions(spark)))
+    return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else 1
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size by which Spark would decide on a broadcast. It comes from file sizes, and is very high after a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

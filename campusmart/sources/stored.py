@@ -172,10 +172,18 @@ class StoredTable:
         return reader.parquet(*folders).selectExpr(*(f"`{name}`" for name in self.schema.names))
 
     def full_refresh(
-        self, rows: DataFrame, label: str | None = None, allow_empty: bool = False, note: Mapping | None = None
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        allow_empty: bool = False,
+        note: Mapping | None = None,
+        gather: bool = True,
     ) -> int:
-        """Replace all rows. Only with ``allow_empty`` does a write without rows empty the table."""
-        return self._write(rows, Mode.REPLACE, label, allow_empty, note=note)
+        """Replace all rows. Only with ``allow_empty`` does a write without rows empty the table.
+
+        Tasks that each have enough rows of a partition for a file need no shuffle to ``gather`` them.
+        """
+        return self._write(rows, Mode.REPLACE, label, allow_empty, note=note, gather=gather)
 
     def append_rows(self, rows: DataFrame, label: str | None = None) -> int:
         """Add rows without touching the earlier ones. Now and then a sorted table is written anew with them instead."""

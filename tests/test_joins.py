@@ -2,7 +2,11 @@
 
 from datetime import date, datetime
 
+import pytest
+from pyspark.sql import Row
+
 from campusmart.operators import joins
+from campusmart.operators.ordering import KeyRanges
 from campusmart.operators.projections import conform, stamp_load
 from campusmart.schemas import INT, TEXT, schema
 from tests.support import tuples
@@ -40,6 +44,16 @@ def test_orphans_vanish_from_inner_joins(frame):
     assert tuples(joins.star_join(fact, {"k": dimension})) == [(1, 5, "a")]
 
 
+@pytest.mark.parametrize("hot", [{}, {5: 4}], ids=["even", "a hot key"])
+def test_a_join_in_ranges_keeps_every_match_and_every_header(frame, monkeypatch, hot):
+    monkeypatch.setattr(joins, "_tasks_of_hot_keys", lambda _: hot)
+    detail = frame("id long, k long", *enumerate([None, -9, 3, 4, 8, 8, 99, *[5] * 40]))
+    header = frame("k long, name string", (None, "n"), (-9, "a"), (3, "b"), (5, "c"), (7, "d"), (8, "e"), (8, "f"))
+    for how in ("inner", "right"):
+        ranged = joins.join_transactions(detail, header, "k", "id", KeyRanges(["k"], [Row(k=3), Row(k=8)]), how)
+        assert tuples(ranged) == tuples(detail.join(header, "k", how))
+
+
 def test_new_and_changed_members(frame):
     known = frame("k long, status string", (1, "a"), (2, "a"), (3, None), (4, None))
     source = frame("k long, status string", (1, "a"), (2, None), (3, None), (4, "a"), (5, "a"))

@@ -7,13 +7,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from campusmart import session
 from campusmart.plans.kpi import summaries
 from campusmart.plans.warehouse import increments
 from campusmart.plans.warehouse.capture import capture_changes
 from campusmart.plans.warehouse.erasure import erase_students
 from campusmart.plans.warehouse.extracts import FullExtract
 from campusmart.plans.warehouse.load import build_warehouse
-from campusmart.plans.warehouse.model import FACT_PARTITION, Warehouse
+from campusmart.plans.warehouse.model import FACT_PARTITION, FACTS, Warehouse
 from campusmart.plans.warehouse.queries import RUN_TIME
 from campusmart.sources.catalog import Sources
 from campusmart.sources.scratch import save
@@ -27,8 +28,8 @@ ROWS = STUDENTS * TERMS
 @pytest.fixture(scope="module")
 def sources(spark, tmp_path_factory) -> Sources:
     """Every student has one graded enrolment in every term."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "32k")
+    sparing = spark.newSession()
+    sparing.conf.set("spark.sql.autoBroadcastJoinThreshold", "32k")
     course = {"id_mk": 1, "id_dosen": 1, "status_krs": "Disetujui"}
     marks = {"ipk_kumulatif": Decimal("3.125"), "tgl_input": date(2025, 1, 1)}
     folder = write_sources(
@@ -38,7 +39,7 @@ def sources(spark, tmp_path_factory) -> Sources:
         krs=[{"id_krs": n, "id_mhs": n % STUDENTS, "id_ta": n // STUDENTS, **course} for n in range(ROWS)],
         nilai_mahasiswa=[{"id_nilai": n, "id_krs": n, "bobot_nilai": Decimal(n % 3), **marks} for n in range(ROWS)],
     )
-    return Sources(session, folder)
+    return Sources(sparing, folder)
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +84,12 @@ def test_an_erasure_does_not_shuffle_the_facts_that_stay(spark, sources, own):
     assert tuples(own["fact_krs"], "id_krs_sumber") == [(n,) for n in range(ROWS) if n % 40]
     assert tuples(own["fact_kelulusan"], "id_nilai_sumber") == [(n,) for n in range(ROWS) if n % 40]
     assert work["shuffled"] < 1.5 * ROWS
+
+
+def test_large_facts_are_not_shuffled_once_more_to_be_stored(spark, sources, loaded, own, monkeypatch):
+    monkeypatch.setattr(session, "SORTED_TASK_ROWS", ROWS // 4)
+    with measured_work(spark) as work:
+        build_warehouse(FullExtract(sources), own, RUN_TIME, FACTS)
+    assert all(tuples(own[name]) == tuples(loaded[name]) for name in FACTS)
+    # Grades and enrolments once each for their join, and the enrolments once to count each student's terms.
+    assert work["shuffled"] < 4 * ROWS
