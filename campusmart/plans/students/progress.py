@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from campusmart.functions.academic import PASSING_POINTS, SEMESTER_LABELS
 from campusmart.functions.numbers import in_units
 from campusmart.operators.aggregates import summarize
-from campusmart.operators.joins import join_many_to_one
+from campusmart.operators.joins import join_many_to_one, join_ranges, join_transactions
 from campusmart.operators.ordering import number_rows
 from campusmart.operators.projections import fill_defaults
-from campusmart.plans.records import ENTRY_ORDER, TERM_ORDER, approved, final_grades, finally_graded, with_credits
+from campusmart.plans.records import ENTRY_ORDER, TERM_ORDER, approved, finally_graded, with_credits
 
 
 def _passed() -> Column:
@@ -31,8 +31,10 @@ def _weighted_points() -> Column:
 
 def _courses_taken(enrollments: DataFrame, grades: DataFrame) -> DataFrame:
     """One row per student, term and course, however often it was filed, with the ``points`` of its latest grade."""
-    marked = approved(enrollments).join(final_grades(grades, "bobot_nilai"), "id_krs", "left")
-    return summarize(marked, ["id_mhs", "id_ta", "id_mk"], points=F.max_by("bobot_nilai", F.struct(*ENTRY_ORDER)))
+    taken, marks = approved(enrollments), grades.select("id_krs", *ENTRY_ORDER, "bobot_nilai")
+    marked = join_transactions(marks, taken, "id_krs", "id_nilai", join_ranges("id_krs", marks, taken), how="right")
+    latest = F.max(F.struct(*ENTRY_ORDER, "bobot_nilai"))
+    return summarize(marked, ["id_mhs", "id_ta", "id_mk"], points=latest["bobot_nilai"])
 
 
 def term_snapshot(enrollments: DataFrame, grades: DataFrame, courses: DataFrame, terms: DataFrame) -> DataFrame:
@@ -68,12 +70,13 @@ def transcripts(students: DataFrame, enrollments: DataFrame, grades: DataFrame,
 def retakes(enrollments: DataFrame, grades: DataFrame, terms: DataFrame) -> DataFrame:
     """For each student and course failed at the first attempt: how often they tried, and when they passed."""
     attempts = join_many_to_one(_courses_taken(enrollments, grades).dropna(subset="points"), terms, "id_ta")
-    numbered = attempts.withColumn(
-        "attempt", F.row_number().over(Window.partitionBy("id_mhs", "id_mk").orderBy(*TERM_ORDER))
+    in_order = Window.partitionBy("id_mhs", "id_mk").orderBy(*TERM_ORDER)
+    numbered = attempts.withColumns(
+        {"attempt": F.row_number().over(in_order), "passed_at_once": F.first(_passed()).over(in_order)}
     )
     passing = F.when(_passed(), F.col("attempt"))
-    histories = summarize(
-        numbered,
+    return summarize(
+        numbered.where(~F.col("passed_at_once")),
         ["id_mhs", "id_mk"],
         first_term=F.min_by("id_ta", "attempt"),
         attempts=F.count("*"),
@@ -81,7 +84,6 @@ def retakes(enrollments: DataFrame, grades: DataFrame, terms: DataFrame) -> Data
         passing_term=F.min_by("id_ta", passing),
         best_points=F.max("points"),
     )
-    return histories.where(~F.col("passing_attempt").eqNullSafe(1))
 
 
 def breaks(enrollments: DataFrame, terms: DataFrame) -> DataFrame:

@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from campusmart import session
+from campusmart.operators import ordering
 from campusmart.plans.kpi import summaries
+from campusmart.plans.students.queries import course_retakes
+from campusmart.plans.students.sql import COURSE_RETAKES
 from campusmart.plans.warehouse import increments
 from campusmart.plans.warehouse.capture import capture_changes
 from campusmart.plans.warehouse.erasure import erase_students
@@ -19,7 +22,7 @@ from campusmart.plans.warehouse.queries import RUN_TIME
 from campusmart.sources.catalog import Sources
 from campusmart.sources.scratch import save
 from campusmart.sources.stored import StoredTable
-from tests.support import measured_work, tuples, without_broadcasts, write_sources
+from tests.support import assert_matches_sql, measured_work, tuples, without_broadcasts, write_sources
 
 STUDENTS, TERMS = 400, 25
 ROWS = STUDENTS * TERMS
@@ -54,6 +57,14 @@ def own(loaded, tmp_path) -> Warehouse:
     return Warehouse(loaded.spark, shutil.copytree(loaded.folder, f"{tmp_path}/warehouse"))
 
 
+@pytest.fixture
+def small_tasks(monkeypatch) -> int:
+    """Lets a task sort so few rows that grades and enrolments need this many tasks."""
+    monkeypatch.setattr(session, "SORTED_TASK_ROWS", ROWS // 20)
+    monkeypatch.setattr(ordering, "SMALL_KEY_BYTES", 0)
+    return 40
+
+
 def test_the_three_kinds_of_summary_share_one_shuffle(spark, own, tmp_path):
     table = StoredTable(own.spark, f"{tmp_path}/summaries", summaries._SUMMARIES, FACT_PARTITION)
     with measured_work(spark) as work:
@@ -86,10 +97,15 @@ def test_an_erasure_does_not_shuffle_the_facts_that_stay(spark, sources, own):
     assert work["shuffled"] < 1.5 * ROWS
 
 
-def test_large_facts_are_not_shuffled_once_more_to_be_stored(spark, sources, loaded, own, monkeypatch):
-    monkeypatch.setattr(session, "SORTED_TASK_ROWS", ROWS // 4)
+def test_large_facts_are_not_shuffled_once_more_to_be_stored(spark, sources, loaded, own, small_tasks):
     with measured_work(spark) as work:
         build_warehouse(FullExtract(sources), own, RUN_TIME, FACTS)
     assert all(tuples(own[name]) == tuples(loaded[name]) for name in FACTS)
-    # Grades and enrolments once each for their join, and the enrolments once to count each student's terms.
-    assert work["shuffled"] < 4 * ROWS
+    # Grades and enrolments once each for their join, and the enrolments to meet their students and to count terms.
+    assert work["shuffled"] < 4.5 * ROWS
+
+
+def test_retakes_take_more_tasks_for_more_rows(spark, sources, small_tasks):
+    with measured_work(spark) as work:
+        assert_matches_sql(course_retakes(sources.spark, sources.folder), COURSE_RETAKES, sources.folder)
+    assert work["widest"] >= small_tasks
