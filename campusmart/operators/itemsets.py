@@ -1,7 +1,10 @@
 """Exact frequent itemsets, level by level (Agrawal and Srikant, "Fast algorithms for mining association rules").
 
-A set is only ever built from two frequent sets that share a basket and all but their last item. Two measures keep
-very large baskets from exploding that step, and neither changes a count:
+A set is only built from a frequent one. For each of its items, a small basket sends the greater ones to that item's
+task. All sets that start with the item are built and counted there, so a set that fails is never shuffled. An item in
+very many baskets has several tasks, whose counts are added up.
+
+Two measures keep large baskets from exploding that step, and neither changes a count:
 
 * The largest baskets, fewer than the minimum support, are set aside. No set is frequent through them alone, so they
   need not propose sets; each item remembers in a bit mask which of them hold it, and the masks complete the counts.
@@ -9,18 +12,20 @@ very large baskets from exploding that step, and neither changes a count:
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from math import prod
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campusmart.operators.aggregates import summarize, union_all
+from campusmart.operators.aggregates import collect_members, roll_up, summarize, union_all
 from campusmart.operators.joins import join_many_to_one
-from campusmart.session import tasks_for
+from campusmart.session import sorting_tasks_for, tasks_for
 from campusmart.sources.scratch import Saved, save
 
 _MASK_BITS = 63
+_SLICES_PER_TASK = 4
+
+# What a set takes over from the frequent set that it lengthens.
+_INHERITED = ("slices", "mask", "expected_share")
 
 
 def frequent_itemsets(
@@ -30,21 +35,29 @@ def frequent_itemsets(
 
     The lift is the set's share of all baskets over the product of its single items' shares.
     """
-    members = save(rows.select(*basket, F.col(item).alias("item")).distinct(), "basket-items").rows
+    members, member_count, _ = save(rows.select(*basket, F.col(item).alias("item")).distinct(), "basket-items")
     sizes = save(summarize(members, basket, size=F.count("*")), "basket-sizes")
     members = _with_tiles_and_bit(members, sizes.rows, basket, min(min_baskets - 1, _MASK_BITS), tile_items)
 
-    counted = summarize(members, ["item"], share=F.count("*"), mask=F.coalesce(F.bit_or("bit"), F.lit(0)))
-    singles = counted.where(F.col("share") >= min_baskets).withColumn("share", F.col("share") / sizes.row_count)
+    counted = summarize(members, ["item"], baskets=F.count("*"), mask=F.coalesce(F.bit_or("bit"), F.lit(0)))
+    singles = counted.where(F.col("baskets") >= min_baskets).withColumn("share", F.col("baskets") / sizes.row_count)
     singles = save(singles, "frequent-items").rows
 
-    occurrences = members.where(F.isnull("bit")).select(*basket, "tiles", F.col("item").alias("item_1"))
-    frequent, levels = singles.withColumnRenamed("item", "item_1"), []
+    lists = _item_lists(members.where(F.col("tiles") == 1), basket)
+    tasks = max(count(rows.sparkSession, int(lists.totals["pairs"] or 0)) for count in (tasks_for, sorting_tasks_for))
+    slices = F.least(F.ceil(F.col("baskets") * tasks * _SLICES_PER_TASK / member_count), F.lit(tasks))
+    frequent = singles.select("item", slices, "mask", "share").toDF("item_1", *_INHERITED)
+    of_small, levels = _by_first_item(lists.rows, frequent, tasks), []
+    of_large = members.where("tiles > 1 AND bit IS NULL").select(*basket, "tiles", F.col("item").alias("item_1"))
     for count in range(2, max_items + 1):
         items = [f"item_{place}" for place in range(1, count + 1)]
-        promising = join_many_to_one(occurrences, frequent.select(items[:-1]), items[:-1], "left_semi")
-        occurrences = _extended(save(promising, "occurrences"), basket, items)
-        frequent = save(_supported(occurrences, singles, items, min_baskets), "frequent-sets").rows
+        in_all_slices = _dealt(frequent, F.explode(F.sequence(F.lit(0), F.col("slices") - 1)), tasks)
+        shorter = in_all_slices.select("task", *items[:-1], *_INHERITED)
+        promising = join_many_to_one(of_large, frequent.select(items[:-1]), items[:-1], "left_semi")
+        of_large = _extended(save(promising, "occurrences"), basket, items)
+        of_small = _lengthened(of_small, shorter, items)
+        counts = _counts_by_task(of_small, of_large, shorter, items, tasks)
+        frequent = save(_supported(counts, singles, items, min_baskets), "frequent-sets").rows
         lift = F.col("baskets") / sizes.row_count / F.col("expected_share")
         levels.append(frequent.select(F.array(*items).alias("items"), "baskets", lift.alias("lift")))
     return union_all(levels)
@@ -58,7 +71,8 @@ def _with_tiles_and_bit(
     by_size = [F.desc("size"), *basket]
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.row_number().over(Window.orderBy(*by_size)) - 1)
     largest = large.orderBy(*by_size).limit(set_aside).select(*basket, bit.alias("bit"))
-    marked = join_many_to_one(members, large.join(largest, list(basket), "left"), basket, "left")
+    large = save(large.join(largest, list(basket), "left"), "large-baskets").rows
+    marked = join_many_to_one(members, large, basket, "left")
     return marked.withColumn("tiles", F.coalesce(F.ceil(F.col("size") / tile_items), F.lit(1))).drop("size")
 
 
@@ -88,12 +102,54 @@ def _extended(shorter: Saved, basket: Sequence[str], items: Sequence[str]) -> Da
     return met.drop("task", "tile")
 
 
-def _supported(occurrences: DataFrame, singles: DataFrame, items: Sequence[str], min_baskets: int) -> DataFrame:
+def _item_lists(members: DataFrame, basket: Sequence[str]) -> Saved:
+    """The ascending ``items`` of each basket, with a ``salt``."""
+    proposing = members.dropna(subset=list(basket))
+    lists = collect_members(proposing, basket, "item", "items").select("items", F.hash(*basket).alias("salt"))
+    return save(lists, "baskets", pairs=F.expr("sum(size(items) / 2 * (size(items) - 1))"))
+
+
+def _by_first_item(lists: DataFrame, frequent: DataFrame, tasks: int) -> DataFrame:
+    """Each ``item_1`` of each basket in one of its tasks. The greater items are those of ``rest`` after ``place``."""
+    firsts = lists.select("*", F.posexplode("items").alias("at", "item_1")).where("at + 1 < size(items)")
+    rests = firsts.selectExpr("item_1", "salt", "slice(items, at + 2, size(items)) AS rest")
+    # There are at most a few such items for each task.
+    sliced = F.broadcast(frequent.where(F.col("slices") > 1).select("item_1", "slices"))
+    dealt = _dealt(rests.join(sliced, "item_1", "left"), F.pmod("salt", F.coalesce("slices", F.lit(1))), tasks)
+    return dealt.select("task", "item_1", "rest", F.lit(-1).alias("place"))
+
+
+def _dealt(sets: DataFrame, slice_no: Column, tasks: int) -> DataFrame:
+    """The sets in the ``task`` for that slice of their first item."""
+    task = F.pmod(F.hash("item_1").cast("long") + F.col("slice"), F.lit(tasks)).cast("int")
+    return sets.withColumn("slice", slice_no).withColumn("task", task).repartitionById(tasks, "task")
+
+
+def _lengthened(shorter: DataFrame, frequent: DataFrame, items: Sequence[str]) -> DataFrame:
+    """Lengthen each frequent set by every greater item of its basket, within the task that holds both."""
+    keys = ["task", *items[:-1]]
+    promising = shorter.join(frequent.select(keys).hint("shuffle_hash"), keys)
+    greater = promising.withColumn("rest", F.slice("rest", F.col("place") + 2, F.size("rest"))).drop("place")
+    return greater.select("*", F.posexplode_outer("rest").alias("place", items[-1])).where(F.isnotnull("place"))
+
+
+def _counts_by_task(
+    of_small: DataFrame, of_large: DataFrame, shorter: DataFrame, items: Sequence[str], tasks: int
+) -> DataFrame:
+    """Each set's ``baskets`` in each of its tasks. The large baskets count in the first."""
+    small = summarize(of_small, ["task", *items], small=F.count("*"))
+    large = _dealt(summarize(of_large, items, large=F.count("*")), F.lit(0), tasks)
+    small, large = (own.join(shorter.hint("shuffle_hash"), ["task", *items[:-1]]) for own in (small, large))
+    both = small.join(large.hint("shuffle_hash"), ["task", *items, *_INHERITED], "full")
+    return both.withColumn("baskets", F.expr("coalesce(small, 0) + coalesce(large, 0)"))
+
+
+def _supported(in_task: DataFrame, singles: DataFrame, items: Sequence[str], min_baskets: int) -> DataFrame:
     """The sets that reach the minimum once the baskets set aside are counted too."""
-    sets = summarize(occurrences, items, baskets=F.count("*"))
-    for item in items:
-        sets = join_many_to_one(sets, singles.toDF(item, f"share_{item}", f"mask_{item}"), item)
-    set_aside = F.bit_count(reduce(lambda a, b: a.bitwiseAND(b), (F.col(f"mask_{item}") for item in items)))
-    expected = prod(F.col(f"share_{item}") for item in items)
-    complete = sets.select(*items, (F.col("baskets") + set_aside).alias("baskets"), expected.alias("expected_share"))
-    return complete.where(F.col("baskets") >= min_baskets)
+    folds, support = {"baskets": F.sum, **dict.fromkeys(_INHERITED, F.max)}, F.col("baskets") + F.bit_count("mask")
+    hopeful = roll_up(in_task.where((F.col("slices") > 1) | (support >= min_baskets)), items, folds)
+    added = singles.select("item", "share", "mask").toDF(items[-1], "share", "added_mask")
+    sets = join_many_to_one(hopeful, added, items[-1]).withColumns(
+        {"mask": F.expr("mask & added_mask"), "expected_share": F.expr("expected_share * share")}
+    )
+    return sets.select(*items, *_INHERITED, support.alias("baskets")).where(F.col("baskets") >= min_baskets)

@@ -1,12 +1,17 @@
 """How much the iterating and pairing operators shuffle and fetch."""
 
+import random
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from campusmart import session
 from campusmart.operators.effects import column_effects
-from tests.support import measured_work, without_broadcasts
+from campusmart.operators.itemsets import frequent_itemsets
+from tests.support import measured_work, tuples, without_broadcasts
 
 
 def test_a_pass_over_the_effects_shuffles_less_than_the_observations(spark, monkeypatch):
@@ -19,3 +24,16 @@ def test_a_pass_over_the_effects_shuffles_less_than_the_observations(spark, monk
     assert list(found.adjusted_mean) == pytest.approx([50] * 200)
     # Equal values settle in one pass. Before it, the observations are counted and dealt to their tiles.
     assert work["shuffled"] < 3 * len(data)
+
+
+def test_itemsets_are_counted_without_shuffling_their_pairs(spark, monkeypatch):
+    monkeypatch.setattr(session, "MIN_TASK_ROWS", 100)
+    rng = random.Random(0)
+    # Item 0 is in every basket, and so in several tasks.
+    baskets = [[0, *sorted(rng.sample(range(1, 16), 11))] for _ in range(1_000)]
+    members = pd.DataFrame([(number, item) for number, own in enumerate(baskets) for item in own], columns=["b", "i"])
+    with measured_work(spark) as work:
+        found = frequent_itemsets(without_broadcasts(spark).createDataFrame(members), ["b"], "i", 365, 3)
+    counts = Counter(items for own in baskets for size in (2, 3) for items in combinations(own, size))
+    assert tuples(found, "items", "baskets") == sorted((list(items), n) for items, n in counts.items() if n >= 365)
+    assert work["shuffled"] < 9 * len(members)
