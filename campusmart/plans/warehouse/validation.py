@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from campusmart.operators.aggregates import union_all
 from campusmart.operators.constraints import REASONS, ConstraintViolation, screen_rows
-from campusmart.operators.joins import lookup
 from campusmart.plans.quality.audits import SCHEMA_CONSTRAINTS
 from campusmart.plans.warehouse.bookkeeping import VALIDATION_REPORT
 from campusmart.plans.warehouse.extracts import FullExtract
@@ -123,7 +122,8 @@ def row_outcomes(sources: Sources, snapshot: Snapshot) -> DataFrame:
         else:
             keys = current_keys(snapshot, name, own_id)
         judged = rows.join(snapshot[f"rejected/{table}"].select(own_id, "reason"), own_id, "left")
-        keyed = lookup(judged.withColumn("known_as", known_as), keys.toDF("known_as", "key"), "known_as")
+        # Ids are unique, so neither join meets a hot key and both can share one shuffle.
+        keyed = judged.withColumn("known_as", known_as).join(keys.toDF("known_as", "key"), "known_as", "left")
         key = F.when(F.isnull("reason"), F.col("key")).alias("warehouse_key")
         return keyed.select(F.lit(table).alias("table_name"), F.col(own_id).alias("source_id"), "reason", key)
 

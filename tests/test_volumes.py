@@ -16,9 +16,10 @@ from campusmart.plans.warehouse import increments
 from campusmart.plans.warehouse.capture import capture_changes
 from campusmart.plans.warehouse.erasure import erase_students
 from campusmart.plans.warehouse.extracts import FullExtract
-from campusmart.plans.warehouse.load import build_warehouse
+from campusmart.plans.warehouse.load import appending, build_warehouse
 from campusmart.plans.warehouse.model import FACT_PARTITION, FACTS, Warehouse
 from campusmart.plans.warehouse.queries import RUN_TIME
+from campusmart.plans.warehouse.validation import row_outcomes
 from campusmart.sources.catalog import Sources
 from campusmart.sources.scratch import save
 from campusmart.sources.stored import StoredTable
@@ -109,3 +110,15 @@ def test_retakes_take_more_tasks_for_more_rows(spark, sources, small_tasks):
     with measured_work(spark) as work:
         assert_matches_sql(course_retakes(sources.spark, sources.folder), COURSE_RETAKES, sources.folder)
     assert work["widest"] >= small_tasks
+
+
+def test_outcomes_shuffle_each_id_and_each_fact_once(spark, sources, own):
+    large = without_broadcasts(spark)
+    given, snapshot = Sources(large, sources.folder), Warehouse(large, own.folder).snapshot()
+    refused = given["krs"].where("id_krs = 0").withColumn("reason", F.lit("range"))
+    snapshot.write("rejected/krs", "refusal", appending(refused))
+    outcomes = row_outcomes(given, snapshot)
+    with measured_work(spark) as work:
+        keys = tuples(outcomes.where("table_name = 'krs'"), "source_id", "warehouse_key")
+    assert keys == [(n, n % STUDENTS + 1 if n else None) for n in range(ROWS)]
+    assert work["shuffled"] < 2.5 * ROWS
