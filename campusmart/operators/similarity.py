@@ -36,7 +36,8 @@ def near_texts(wanted: DataFrame, listed: DataFrame, pairs_per_text: int = 50) -
         probes, entries = _into_blocks(probes, _edit_patterns()), _into_blocks(entries, _unedited_patterns())
         crowded = save(_crowded_blocks(probes, entries, pairs_per_text), "crowded-blocks")
         compared = probes.join(crowded.rows, "block", "left_anti") if crowded.row_count else probes
-        candidates.append(join_many_to_one(compared, entries, "block").select("wanted_id", "listed_id"))
+        # Spark takes the many rows of a text for one, and would broadcast them all.
+        candidates.append(join_many_to_one(compared, entries.hint("merge"), "block").select("wanted_id", "listed_id"))
         if not crowded.row_count:
             break
         probes, entries = (
@@ -104,7 +105,8 @@ def _into_blocks(texts: DataFrame, patterns: list[tuple[int, int, int, int]]) ->
 def _crowded_blocks(probes: DataFrame, entries: DataFrame, pairs_per_text: int) -> DataFrame:
     """A rest of two characters cannot be split further, but then the alphabet bounds the block."""
     full = summarize(entries.where(F.col("size") > MAX_EDITS), ["block"], entries=F.count("*"))
-    probed = join_many_to_one(probes, full.where(F.col("entries") > pairs_per_text), "block")
-    sizes = summarize(probed, ["block", "entries"], probes=F.count("*").cast("double"))
+    full = save(full.where(F.col("entries") > pairs_per_text), "full-blocks").rows
+    probed = join_many_to_one(probes, full, "block", "left_semi")
+    sizes = summarize(probed, ["block"], probes=F.count("*").cast("double")).join(full, "block")
     pairs, texts = F.col("probes") * F.col("entries"), F.col("probes") + F.col("entries")
     return sizes.where(pairs > texts * pairs_per_text).select("block")

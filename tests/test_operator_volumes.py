@@ -11,6 +11,7 @@ import pytest
 from campusmart import session
 from campusmart.operators.effects import column_effects
 from campusmart.operators.itemsets import frequent_itemsets
+from campusmart.operators.similarity import near_texts
 from tests.support import measured_work, tuples, without_broadcasts
 
 
@@ -37,3 +38,11 @@ def test_itemsets_are_counted_without_shuffling_their_pairs(spark, monkeypatch):
     counts = Counter(items for own in baskets for size in (2, 3) for items in combinations(own, size))
     assert tuples(found, "items", "baskets") == sorted((list(items), n) for items, n in counts.items() if n >= 365)
     assert work["shuffled"] < 9 * len(members)
+
+
+def test_the_blocks_of_near_texts_are_not_broadcast(spark):
+    listed = spark.range(6_000).selectExpr("md5(string(id)) AS name")
+    wanted = spark.range(3_000).selectExpr("concat(md5(string(id)), 'x') AS name")
+    with measured_work(spark) as work:
+        assert tuples(near_texts(wanted, listed).groupBy("distance").count()) == [(1, 3_000)]
+    assert work["returned"] < 2_000_000
