@@ -27,6 +27,7 @@ from campusmart.plans.records import terms_enrolled
 from campusmart.plans.warehouse.extracts import Extract
 from campusmart.plans.warehouse.model import DIMENSIONS, FACT_PARTITION, MEMBER_IDS, LoadRules, Star
 from campusmart.schemas import LONG, POINTS, WAREHOUSE_SCHEMAS, schema
+from campusmart.session import fits_broadcast, shuffle_partitions
 from campusmart.sources.scratch import save
 
 # The columns that each fact takes from an enrolment's term, student, course and lecturer.
@@ -129,7 +130,11 @@ class Facts:
         and again as soon as the course has given its programme.
         """
         per_enrollment = roll_up(measured(cleaned_grades(self._transactions("nilai_mahasiswa"))), ["id_krs"], folds)
-        rows = join_transactions(per_enrollment, self._transactions("krs"), "id_krs")
+        enrollments = self._transactions("krs")
+        if not fits_broadcast(enrollments):
+            # Spark would merge these partitions by their compressed size, a small part of the memory that they take.
+            enrollments = enrollments.repartition(shuffle_partitions(enrollments.sparkSession), "id_krs")
+        rows = join_transactions(per_enrollment, enrollments, "id_krs")
         members = self.members(grain)
         if "id_mk" in members:
             rows = self._with_member(rows, "id_mk", members.pop("id_mk"))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from campusmart import session
 from campusmart.operators import ordering
 from campusmart.plans.kpi import summaries
+from campusmart.plans.kpi.queries import report_gpa_overall
+from campusmart.plans.kpi.sql import REPORT_GPA_OVERALL
 from campusmart.plans.students.queries import course_retakes
 from campusmart.plans.students.sql import COURSE_RETAKES
 from campusmart.plans.warehouse import increments
@@ -122,3 +124,11 @@ def test_outcomes_shuffle_each_id_and_each_fact_once(spark, sources, own):
         keys = tuples(outcomes.where("table_name = 'krs'"), "source_id", "warehouse_key")
     assert keys == [(n, n % STUDENTS + 1 if n else None) for n in range(ROWS)]
     assert work["shuffled"] < 2.5 * ROWS
+
+
+def test_grade_totals_take_more_tasks_for_more_rows(spark, sources, small_tasks):
+    large = without_broadcasts(spark)
+    large.conf.set("spark.sql.shuffle.partitions", small_tasks)
+    with measured_work(spark) as work:
+        assert_matches_sql(report_gpa_overall(large, sources.folder), REPORT_GPA_OVERALL, sources.folder)
+    assert work["widest"] >= small_tasks
