@@ -53,9 +53,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, defaults: Mapping[str, An
 def lookup_in_history(batch: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join a batch to a far larger table that holds each key once. Null matches null.
 
-    A left join cannot broadcast its left side. So the history is first cut down to the batch's keys, which for a
-    small batch takes a scan but no shuffle. The rebalance keeps the two joins from sharing their shuffles.
+    A left join cannot broadcast its left side. So for a small batch the history is first cut down to the batch's keys,
+    which takes a scan but no shuffle. The rebalance keeps the two joins from sharing their shuffles. For a large batch
+    that cut would itself shuffle both sides, so there is only the one join.
     """
+    if not fits_broadcast(batch):
+        return join_many_to_one(batch, history.hint("merge"), on, "left")
     relevant = join_many_to_one(history, batch.select(*on).distinct(), on, "left_semi")
     return join_many_to_one(batch, relevant.hint("rebalance"), on, "left")
 

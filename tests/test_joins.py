@@ -9,7 +9,7 @@ from campusmart.operators import joins
 from campusmart.operators.ordering import KeyRanges
 from campusmart.operators.projections import conform, stamp_load
 from campusmart.schemas import INT, TEXT, schema
-from tests.support import tuples
+from tests.support import measured_work, tuples, without_broadcasts
 
 
 def test_lookup_keeps_every_row_and_defaults_misses(frame):
@@ -18,6 +18,15 @@ def test_lookup_keeps_every_row_and_defaults_misses(frame):
     assert tuples(joins.lookup(rows, table, "k", {"v": 3})) == [(None, 3), (1, 10), (1, 10), (2, 3), (3, 3)]
 
 
+def test_a_large_batch_and_its_history_are_shuffled_once(spark):
+    large = without_broadcasts(spark)
+    batch, history = large.range(1000), large.range(0, 2000, 2).selectExpr("id", "-id AS v")
+    with measured_work(spark) as work:
+        found = tuples(joins.lookup_in_history(batch, history, ["id"]))
+    assert found == [(n, None if n % 2 else -n) for n in range(1000)]
+    assert work["shuffled"] <= 2000
+
+
 def test_lookup_chain_defaults_a_miss_at_either_hop(frame):
     hops = [(frame("k long, code string", (1, "a"), (2, "b")), "k"), (frame("code string, key int", ("a", 7)), "code")]
     found = joins.lookup_chain(frame("k long", (1,), (2,), (3,)), hops, {"key": 1})
