@@ -74,8 +74,9 @@ class GpaTrendFeed:
         with saved_for_block(per_student, "gpa-batch") as batch:
             nearby = near_keys(counted, batch.rows, "sk_mahasiswa")
             changes = lookup_in_history(batch.rows, nearby, _COUNTED.names).fillna({"jumlah_mahasiswa": 1})
-            self._kpi.full_refresh(_combined(self._kpi.read(), changes), label)
-            self._counted.append_rows(changes.where(F.col("jumlah_mahasiswa") == 1), label)
+            with saved_for_block(changes, "gpa-changes") as found:
+                self._kpi.full_refresh(_combined(self._kpi.read(), found.rows), label)
+                self._counted.append_rows(found.rows.where(F.col("jumlah_mahasiswa") == 1), label)
 
     def result(self) -> DataFrame:
         """The KPI over all finished batches."""

@@ -25,6 +25,7 @@ from campusmart.plans.warehouse.validation import row_outcomes
 from campusmart.sources.catalog import Sources
 from campusmart.sources.scratch import save
 from campusmart.sources.stored import StoredTable
+from campusmart.streaming.gpa_trend import GpaTrendFeed
 from tests.support import assert_matches_sql, measured_work, tuples, without_broadcasts, write_sources
 
 STUDENTS, TERMS = 400, 25
@@ -132,3 +133,15 @@ def test_grade_totals_take_more_tasks_for_more_rows(spark, sources, small_tasks)
     with measured_work(spark) as work:
         assert_matches_sql(report_gpa_overall(large, sources.folder), REPORT_GPA_OVERALL, sources.folder)
     assert work["widest"] >= small_tasks
+
+
+def test_a_batch_of_the_trend_looks_up_its_students_once(spark, tmp_path):
+    large = without_broadcasts(spark)
+    period = "2020 AS tahun_akademik", "'Ganjil' AS label_semester", "'Ganjil 2020' AS periode_label"
+    batch = large.range(ROWS).selectExpr("id AS sk_mahasiswa", "3.125 AS ipk_kumulatif", *period)
+    feed = GpaTrendFeed(large, str(tmp_path))
+    feed.add(batch, "first")
+    with measured_work(spark) as work:
+        feed.add(batch, "second")
+    assert tuples(feed.result(), "rata_rata_ipk", "jumlah_mahasiswa") == [(3.125, ROWS)]
+    assert work["shuffled"] < 4 * ROWS
