@@ -2,18 +2,21 @@
 
 1. An edit spoils at most two pairs of adjacent words. A text with too many pairs that no other class has can match
    nothing and drops out. That removes, in linear time, the texts that merely share a common passage.
-2. In each bucket, the texts outside its largest class seek partners, tile by tile. So a large class is never compared
+2. Similar texts have similar lengths. A text leaves each bucket in which no other class has a length within its
+   reach, and a bucket falls into sections wherever its lengths have a wider gap. So large classes of longer and
+   shorter versions of one text are never compared.
+3. In each section, the texts outside its largest class seek partners, tile by tile. So a large class is never compared
    with itself, and no task holds more than two tiles. The words that two texts have in common bound their distance,
    and only pairs within that bound are aligned, until their classes are linked.
 """
 
 from dataclasses import replace
 from functools import partial
-from math import ceil
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusmart.llm.alignment import allowed_edits, is_similar
@@ -32,6 +35,9 @@ TILE_WORDS = 1 << 18
 _PART_GRAMS = 1 << 20
 _MATRIX_COLUMNS = 2048
 
+# Lengths are compared by their logarithms, in this many steps to the unit.
+_LENGTH_STEPS = 200
+
 # A word pair that more texts of one batch have is sent once, as shared. That can only keep more texts in the search.
 _MOST_LISTED_HOLDERS = 16
 _SHARED = -1
@@ -46,8 +52,9 @@ def links_between_classes(members: DataFrame, classes: DataFrame, texts: DataFra
     """
     contested = _in_mixed_buckets(members, classes).join(texts, "node").withColumn("length", F.length("words") / 4)
     hopeful = save(_with_shared_content(save(contested, "contested", words=F.sum("length")), similarity), "hopeful")
-    task = ["bucket", "seeker_tile", "member_tile"]
-    dealt = _in_tiles(hopeful.rows).repartition(shuffle_partitions(texts.sparkSession), *task).groupBy(*task)
+    task = ["bucket", "section", "seeker_tile", "member_tile"]
+    tiled = _in_tiles(hopeful.rows, _sections(hopeful.rows, similarity))
+    dealt = tiled.repartition(shuffle_partitions(texts.sparkSession), *task).groupBy(*task)
     return dealt.applyInArrow(lambda tiles: _link_tiles(tiles, similarity), "a long, b long")
 
 
@@ -105,17 +112,38 @@ def _summed(counts: pa.Table) -> pa.Table:
     return pa.table({"node": holders, "private": np.bincount(numbers, counts["private"].to_numpy()).astype(np.int64)})
 
 
-def _in_tiles(texts: DataFrame) -> DataFrame:
-    """Each bucket's members once for every tile of seekers, and its seekers once more for every tile of members."""
-    members = texts.withColumn("bucket", F.explode("mixed")).drop("mixed")
+def _by_bucket_and_length(texts: DataFrame) -> DataFrame:
+    step = F.floor(_LENGTH_STEPS * F.log(F.greatest("length", F.lit(1))))
+    return texts.withColumn("step", step).withColumn("bucket", F.explode("mixed")).drop("mixed")
+
+
+def _sections(texts: DataFrame, similarity: float) -> DataFrame:
+    """Each ``bucket`` and ``step`` of length at which two classes may link, with its ``section`` and its tiles."""
     weight = F.greatest(F.lit(TILE_WORDS // TILE_TEXTS), F.least(F.col("length").cast("long"), F.lit(TILE_WORDS)))
-    buckets = summarize(
-        summarize(members, ["bucket", "component"], weight=F.sum(weight)),
-        ["bucket"],
+    weights = summarize(_by_bucket_and_length(texts), ["bucket", "step", "component"], weight=F.sum(weight))
+    weights = save(weights, "class-weights").rows
+
+    reach = ceil(-_LENGTH_STEPS * log(max(similarity, 1e-9))) + 1
+    in_order = Window.partitionBy("bucket").orderBy("step")
+    nearby, follows_gap = in_order.rangeBetween(-reach, reach), F.col("step") - F.lag("step").over(in_order) > reach
+    steps = summarize(weights, ["bucket", "step"], least=F.min("component"), greatest=F.max("component"))
+    steps = steps.withColumn("is_mixed", F.min("least").over(nearby) < F.max("greatest").over(nearby)).where("is_mixed")
+    steps = steps.withColumn("gap", follows_gap).withColumn("section", F.count_if("gap").over(in_order))
+    steps = steps.select("bucket", "step", "section")
+
+    placed, section = join_many_to_one(weights, steps, ["bucket", "step"]), ["bucket", "section"]
+    sections = summarize(
+        summarize(placed, [*section, "component"], weight=F.sum("weight")),
+        section,
         largest=F.max_by("component", F.struct("weight", "component")),
         member_tiles=F.ceil(F.sum("weight") / TILE_WORDS),
         seeker_tiles=F.ceil((F.sum("weight") - F.max("weight")) / TILE_WORDS),
     )
+    return steps.join(sections.where(F.col("seeker_tiles") > 0), section)
+
+
+def _in_tiles(texts: DataFrame, sections: DataFrame) -> DataFrame:
+    """Each section's members once for every tile of seekers, and its seekers once more for every tile of members."""
 
     def places(own_side: str, other_side: str) -> Column:
         def place(other: Column) -> Column:
@@ -126,7 +154,7 @@ def _in_tiles(texts: DataFrame) -> DataFrame:
         return F.transform(F.sequence(F.lit(0), F.col(f"{other_side}_tiles") - 1), place)
 
     as_seeker = F.when(F.col("component") != F.col("largest"), places("seeker", "member")).otherwise(F.array())
-    sized = join_many_to_one(members, buckets.where(F.col("seeker_tiles") > 0), "bucket")
+    sized = join_many_to_one(_by_bucket_and_length(texts), sections, ["bucket", "step"])
     return sized.select("*", F.inline(F.concat(places("member", "seeker"), as_seeker)))
 
 

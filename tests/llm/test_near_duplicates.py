@@ -12,7 +12,7 @@ from campusmart.llm.alignment import within_distance
 from campusmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from campusmart.llm.sketches import OrderMinHash, word_ids
 from tests.llm.corpus import TEXTS, edit_distance, least_reachable, prose, sentence, with_clashing_columns
-from tests.support import tuples
+from tests.support import measured_work, tuples
 
 
 def mutated(rng: random.Random, words: list[str], edits: int, vocabulary: int = 50_000, run: int = 1) -> list[str]:
@@ -119,6 +119,20 @@ def test_buckets_are_matched_within_and_across_batches(frame, monkeypatch):
     assert tuples(near_duplicates._bucket_members(rows, 4), "node", "bucket", "pivot") == wanted
 
 
+def test_large_classes_of_different_lengths_are_not_compared(spark, frame, monkeypatch):
+    monkeypatch.setattr(contested, "TILE_TEXTS", 8)
+    # Three classes in one bucket: a text and its two parts. One more text is just long enough to match the whole.
+    versions = [range(100), range(60), range(60, 100)]
+    words = {node: versions[node % 3] for node in range(600)} | {600: range(80)}
+    texts = ((node, [7], np.array(own, np.uint32).tobytes()) for node, own in words.items())
+    texts = frame("node long, buckets array<long>, words binary", *texts)
+    classes = frame("node long, component long", *((node, node % 3) for node in range(600)))
+    with measured_work(spark) as work:
+        links = tuples(contested.links_between_classes(texts.selectExpr("node", "7L AS bucket"), classes, texts, 0.8))
+    assert set(links) == {(600, 0)}
+    assert work["shuffled"] < 15 * len(words)
+
+
 def test_odd_texts_and_ids(frame):
     rng = random.Random(3)
     twice, other, alone = sentence(rng, 30), sentence(rng, 30), sentence(rng, 30)
