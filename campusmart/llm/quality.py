@@ -96,7 +96,10 @@ def text_figures(text: Column, rules: QualityRules) -> Column:
 
 
 def _repeated_words(words: Column, width: int) -> Column:
-    """The number of words in windows that occur more than once. Only texts that have such a window are sorted."""
+    """The number of words in windows that occur more than once.
+
+    Windows are spelled out, sorted and compared only in a text where two of them have the same hash.
+    """
     firsts = F.sequence(F.lit(1), F.size(words) - width + 1)
     windows = F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, width)))
 
@@ -109,12 +112,23 @@ def _repeated_words(words: Column, width: int) -> Column:
     def covered(starts: Column) -> Column:
         return total(F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(width))))
 
-    def count(texts: Column) -> Column:
-        entries = F.transform(texts, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        exact = let(let(F.sort_array(entries), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(texts)) < F.size(texts), exact).otherwise(0)
+    entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
+    exact = let(let(F.sort_array(entries), repeated_starts), covered)
+    all_differ = F.size(F.array_distinct(_window_hashes(words, width))) > F.size(words) - width
+    return F.when(F.size(words) <= width, 0).when(all_differ, 0).otherwise(exact).cast("long")
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of each window, made from those of two windows of half the width. There must be at least one."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    half, count = (width + 1) // 2, F.size(words) - width + 1
+
+    def combined(halves: Column) -> Column:
+        firsts, lasts = F.slice(halves, 1, count), F.slice(halves, 1 + width - half, count)
+        return F.zip_with(firsts, lasts, lambda first, last: F.shiftleft(first, half).bitwiseXOR(last))
 
-    return F.when(F.size(words) > width, let(windows, count)).otherwise(0).cast("long")
+    return let(_window_hashes(words, half), combined)
 
 
 def _hashed_lines(rows: DataFrame, text: Column) -> DataFrame:

@@ -4,6 +4,10 @@ import random
 import re
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
+from campusmart.llm import quality
 from campusmart.llm.quality import TEXT_FIGURES, QualityRules, apply_quality_rules
 from tests.llm.corpus import ODD_TEXTS, final_plan, prose, sentence, with_clashing_columns, words_of
 from tests.support import tuples
@@ -36,6 +40,14 @@ def test_figures_match_a_plain_count(frame):
     assert not re.search("Python|Arrow|Pandas", final_plan(result))
 
 
+@pytest.mark.parametrize("width", [1, 3, 5, 8])
+def test_windows_have_equal_hashes_just_if_they_have_equal_words(frame, width):
+    words = random.Random(width).choices("abc", k=300)
+    (hashes,) = frame("words array<string>", (words,)).select(quality._window_hashes(F.col("words"), width)).first()
+    windows = [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
+    assert list(map(hashes.index, hashes)) == list(map(windows.index, windows))
+
+
 def test_lines_above_both_limits_of_their_host_go(frame):
     rng = random.Random(1)
     hosts = {"busy": (6, 0), None: (6, 0), "few": (5, 0), "large": (6, 60)}
