@@ -109,7 +109,7 @@ class Warehouse:
         """Where a table's versions are, also those of runs that did not finish."""
         path = f"{self.folder}/{name}"
         if name in FACTS:
-            return StoredTable(self.spark, path, WAREHOUSE_SCHEMAS[name], FACT_PARTITION)
+            return StoredTable(self.spark, path, WAREHOUSE_SCHEMAS[name], FACT_PARTITION, compact=True)
         if name not in DIMENSIONS:
             return bookkeeping_table(self.spark, path, name)
         kind, buckets = DIMENSIONS[name], LEAST_BUCKETS if name in GROWING_DIMENSIONS else 1

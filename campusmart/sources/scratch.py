@@ -50,22 +50,32 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def write_measured(
-    rows: DataFrame, folder: str, partition_by: str | None = None, page_rows: int | None = None, **totals: Column
+    rows: DataFrame,
+    folder: str,
+    partition_by: str | None = None,
+    page_rows: int | None = None,
+    compact: bool = False,
+    **totals: Column,
 ) -> tuple[int, dict[str, Any]]:
-    """Write Parquet to a new folder. Returns the row count and the aggregates ``totals``, taken in the same pass."""
+    """Write Parquet to a new folder. Returns the row count and the aggregates ``totals``, taken in the same pass.
+
+    ``compact`` files hold ids as differences and are compressed harder, which about halves a table of keys.
+    """
     observation = Observation()
     measures = (total.alias(name) for name, total in totals.items())
     writer = rows.observe(observation, F.count("*").alias("_rows"), *measures).write
     if page_rows:
         writer = writer.option("parquet.page.row.count.limit", page_rows)
+    if compact:
+        writer = writer.option("compression", "zstd").option("parquet.writer.version", "v2")
     writer.parquet(folder, partitionBy=partition_by)
     measured = dict(observation.get)
     return measured.pop("_rows"), measured
 
 
-def save(rows: DataFrame, purpose: str, **totals: Column) -> Saved:
+def save(rows: DataFrame, purpose: str, compact: bool = False, **totals: Column) -> Saved:
     """Compute the rows once, so that later steps read them instead of repeating their plan."""
-    return _save_in(scratch_folder(rows.sparkSession, purpose), rows, **totals)
+    return _save_in(scratch_folder(rows.sparkSession, purpose), rows, compact, **totals)
 
 
 @contextmanager
@@ -88,6 +98,6 @@ def saved_passes(purpose: str) -> Iterator[Callable[..., Saved]]:
         yield save_pass
 
 
-def _save_in(folder: str, rows: DataFrame, **totals: Column) -> Saved:
-    row_count, measured = write_measured(rows, folder, **totals)
+def _save_in(folder: str, rows: DataFrame, compact: bool = False, **totals: Column) -> Saved:
+    row_count, measured = write_measured(rows, folder, compact=compact, **totals)
     return Saved(rows.sparkSession.read.schema(rows.schema).parquet(folder), row_count, measured)

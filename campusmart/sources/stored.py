@@ -88,7 +88,7 @@ class StoredTable:
     ``label`` is skipped if that label has been committed before, which makes restarts and replays harmless.
 
     With ``sort_by`` the files are kept in that order, ready for a ``KeyFilter``. With ``as_of`` the table is read as
-    those writes left it, whatever has been committed besides.
+    those writes left it, whatever has been committed besides. A large table of keys should have ``compact`` files.
     """
 
     spark: SparkSession
@@ -97,6 +97,7 @@ class StoredTable:
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
     as_of: Sequence[Version] | None = None
+    compact: bool = False
 
     def versions(self) -> list[Version]:
         """The committed writes, oldest first."""
@@ -245,4 +246,5 @@ class StoredTable:
             rows = rows.sortWithinPartitions(self.partition_by, *self.sort_by)
         elif self.sort_by:
             rows = in_key_order(rows, *self.sort_by)
-        return write_measured(rows, folder, self.partition_by, SORTED_PAGE_ROWS if self.sort_by else None, **totals)
+        page_rows = SORTED_PAGE_ROWS if self.sort_by else None
+        return write_measured(rows, folder, self.partition_by, page_rows, self.compact, **totals)
