@@ -6,6 +6,8 @@ otherwise; ``join_many_to_one`` makes sure that a very frequent key is then spli
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
+from math import ceil, prod
 from operator import and_
 from typing import Any
 
@@ -15,9 +17,13 @@ from pyspark.sql import functions as F
 from campusmart.functions.text import strip
 from campusmart.operators.aggregates import last_per_key, union_all
 from campusmart.operators.ordering import KeyRanges
+from campusmart.operators.parcels import Parcels
 from campusmart.operators.projections import fill_defaults
 from campusmart.session import fits_broadcast, shuffle_partitions, sorting_tasks_for, tasks_for
 
+# A task of ``lookup_all`` gets about this many rows, and holds no more than this many of the tables.
+LOOKUP_TASK_ROWS = 2_000_000
+
 _ROWS_PER_SAMPLED_KEY = 1000
 
 
@@ -50,6 +56,56 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, defaults: Mapping[str, An
     return fill_defaults(found, defaults) if defaults else found
 
 
+def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: str) -> DataFrame:
+    """A ``lookup`` in each of some narrow tables, given under their key's name, that shuffles the rows only once.
+
+    Tasks form a grid with one axis per table. A row goes to the cell that its keys hash to, and each slice of a table
+    to all cells that may need it. Crowded cells are split by the rows' own id ``spread_by``. Only tables whose slices
+    do not fit in a task together take further shuffles. Everything is read several times: save what is costly.
+    """
+    sizes = {on: table.count() for on, table in tables.items() if not fits_broadcast(table)}
+    needed = ceil(max(rows.count(), *sizes.values()) / LOOKUP_TASK_ROWS) if sizes else 1
+    cells, found = max(needed, rows.sparkSession.sparkContext.defaultParallelism), rows
+    waiting = sorted(sizes, key=sizes.get)
+    while waiting:
+        grids = (_grid({on: sizes[on] for on in waiting[:count]}, cells) for count in range(len(waiting), 0, -1))
+        slices = next(grid for grid in grids if sum(sizes[on] / grid[on] for on in grid) <= LOOKUP_TASK_ROWS)
+        found, waiting = _lookup_in_grid(found, rows, tables, slices, spread_by), waiting[len(slices) :]
+    return lookup_chain(found, [(table, on) for on, table in tables.items() if on not in sizes])
+
+
+def _grid(sizes: Mapping[str, int], cells: int) -> dict[str, int]:
+    """Into how many slices to cut each table, so that slices are about equal and form at least so many cells."""
+    slices = dict.fromkeys(sizes, 1)
+    while prod(slices.values()) < cells:
+        slices[max(slices, key=lambda on: sizes[on] / slices[on])] += 1
+    return slices
+
+
+def _lookup_in_grid(
+    rows: DataFrame, keys: DataFrame, tables: Mapping[str, DataFrame], slices: Mapping[str, int], spread_by: str
+) -> DataFrame:
+    """``keys`` has the keys of the rows, and is cheaper to read. A cell gets tasks for its share of them."""
+    strides = {on: prod(list(slices.values())[:axis]) for axis, on in enumerate(slices)}
+    slice_of = {on: F.pmod(F.xxhash64(on, F.lit(on)), F.lit(count)).cast("int") for on, count in slices.items()}
+    cell, cells = sum(slice_of[on] * strides[on] for on in slices), prod(slices.values())
+    counts = dict(keys.groupBy(cell).count().collect())
+    even_share = max(1, sum(counts.values()) / cells)
+    splits = [max(1, round(counts.get(number, 0) / even_share)) for number in range(cells)]
+    bounds = F.lit(list(accumulate(splits, initial=0)))
+
+    def copies(on: str) -> Parcels:
+        table = tables[on].withColumn(on, F.col(on).try_cast(rows.schema[on].dataType)).dropna(subset=on)
+        numbers = F.sequence(F.lit(0), F.lit(cells - 1))
+        crossed = F.filter(numbers, lambda number: F.floor(number / strides[on]) % slices[on] == F.col("task"))
+        tasks = F.flatten(F.transform(crossed, lambda number: F.sequence(bounds[number], bounds[number + 1] - 1)))
+        return Parcels.of(table.withColumn("_task", slice_of[on]), "_task").copied_to(tasks)
+
+    task = bounds[cell] + F.pmod(F.hash(spread_by), bounds[cell + 1] - bounds[cell])
+    dealt = Parcels.of(rows.withColumn("_task", task), "_task")
+    return dealt.join([(copies(on), [on]) for on in slices], sum(splits), "left")
+
+
 def lookup_in_history(batch: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join a batch to a far larger table that holds each key once. Null matches null.
 
@@ -111,6 +167,7 @@ def join_transactions(
     spread_by: str | None = None,
     ranges: KeyRanges | None = None,
     how: str = "inner",
+    in_parcels: bool = False,
 ) -> DataFrame:
     """Attach each detail row to its header. Details without a header are left out.
 
@@ -119,7 +176,8 @@ def join_transactions(
     also keeps the headers, and such repeats, that get no detail.
 
     With ``ranges`` each task joins one of them. That bounds its memory, and rows with near keys stay together, so that
-    whatever they have in common is compressed in the shuffle and in the files written from it.
+    whatever they have in common is compressed in the shuffle and in the files written from it. For an inner join of
+    which all columns are used, sending the ranges ``in_parcels`` takes far less space still.
     """
     keys, salt = [on], F.lit(0)
     if hot := _tasks_of_hot_keys(detail.select(on)) if spread_by else {}:
@@ -129,14 +187,26 @@ def join_transactions(
         header = header.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
         keys, salt = [on, "_salt"], F.col("_salt")
     if ranges and ranges.starts:
-        # Were the task nullable, Spark would search the ranges once more to filter out nulls.
-        task = F.coalesce((ranges.search(header.select(on).schema) + salt) % len(ranges), F.lit(0))
-        dealt = (rows.withColumn("_task", task).repartitionById(len(ranges), "_task") for rows in (detail, header))
-        detail, header = (rows.hint("merge") for rows in dealt)
+        detail, header = (_with_task(rows, on, ranges, salt) for rows in (detail, header))
+        if in_parcels:
+            headers = Parcels.of(header.dropna(subset=on), "_task")
+            return Parcels.of(detail, "_task").join([(headers, keys)], len(ranges), how).drop(*keys[1:])
+        detail, header = (rows.repartitionById(len(ranges), "_task").hint("merge") for rows in (detail, header))
         keys = [*keys, "_task"]
     return detail.join(header, keys, how).drop(*keys[1:])
 
 
+def _with_task(rows: DataFrame, on: str, ranges: KeyRanges, salt: Column) -> DataFrame:
+    """Add ``_task``, the key's range moved on by the salt. Each step of the search is a column, to be compiled."""
+    starts, reached = F.lit([start for (start,) in ranges.starts]), F.col("_task")
+    rows = rows.withColumn("_task", F.lit(0))
+    for power in reversed(range(len(ranges.starts).bit_length())):
+        is_beyond = F.col(on) >= F.get(starts, reached + (2**power - 1))
+        rows = rows.withColumn("_task", F.when(is_beyond, reached + 2**power).otherwise(reached))
+    # Were the task nullable, Spark would search the ranges once more to filter out nulls.
+    return rows.withColumn("_task", F.coalesce((reached + salt) % len(ranges), F.lit(0)))
+
+
 def _tasks_of_hot_keys(keys: DataFrame) -> dict[Any, int]:
     """The keys with rows for more than one task, as estimated from a sample that decides the plan and nothing else.
 

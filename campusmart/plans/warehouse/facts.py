@@ -19,15 +19,22 @@ from campusmart.functions.academic import on_time_flag, pass_flag
 from campusmart.functions.numbers import nan_to_null, zero_to_null
 from campusmart.functions.text import to_flag
 from campusmart.operators.aggregates import Folds, roll_up
-from campusmart.operators.joins import join_many_to_one, join_ranges, join_transactions, lookup, lookup_chain
+from campusmart.operators.joins import (
+    join_many_to_one,
+    join_ranges,
+    join_transactions,
+    lookup,
+    lookup_all,
+    lookup_chain,
+)
 from campusmart.operators.merges import current_rows
 from campusmart.operators.ordering import KeyRanges
-from campusmart.operators.projections import conform, stamp_load
+from campusmart.operators.projections import conform, fill_defaults, stamp_load
 from campusmart.plans.records import terms_enrolled
 from campusmart.plans.warehouse.extracts import Extract
 from campusmart.plans.warehouse.model import DIMENSIONS, FACT_PARTITION, MEMBER_IDS, LoadRules, Star
 from campusmart.schemas import LONG, POINTS, WAREHOUSE_SCHEMAS, schema
-from campusmart.session import fits_broadcast, shuffle_partitions
+from campusmart.session import fits_broadcast, run_together, shuffle_partitions
 from campusmart.sources.scratch import save
 
 # The columns that each fact takes from an enrolment's term, student, course and lecturer.
@@ -50,9 +57,13 @@ def rows_of_terms(fact: DataFrame, changes: DataFrame, *columns: str) -> tuple[l
     return terms, fact.where(F.col(FACT_PARTITION).isin(terms) | (F.isnull(FACT_PARTITION) & F.lit(None in terms)))
 
 
-def grade_rows(grades: DataFrame, enrollments: DataFrame, ranges: KeyRanges | None = None) -> DataFrame:
+def grade_rows(
+    grades: DataFrame, enrollments: DataFrame, ranges: KeyRanges | None = None, in_parcels: bool = False
+) -> DataFrame:
     """Each grade of a known enrolment, with cleaned marks, its pass flag and the columns of ``enrollments``."""
-    return join_transactions(cleaned_grades(grades), enrollments, "id_krs", "id_nilai_sumber", ranges).drop("id_krs")
+    cleaned = cleaned_grades(grades)
+    joined = join_transactions(cleaned, enrollments, "id_krs", "id_nilai_sumber", ranges, in_parcels=in_parcels)
+    return joined.drop("id_krs")
 
 
 def cleaned_grades(grades: DataFrame) -> DataFrame:
@@ -73,7 +84,8 @@ class Facts:
     """The facts of an extract's transactions, keyed against the dimensions of ``star``.
 
     ``only`` narrows transaction tables to some of their rows, and the facts with them. ``traced`` facts also have
-    the ids that their keys were looked up by.
+    the ids that their keys were looked up by. Large facts that are stored whole are best built ``in_parcels``, which
+    shuffles far less, but keeps Spark from skipping the rows and columns that a later step does not use.
     """
 
     extract: Extract
@@ -82,11 +94,12 @@ class Facts:
     only: Mapping[str, DataFrame] = field(default_factory=dict)
     saved_enrollments: DataFrame | None = None
     traced: bool = False
+    in_parcels: bool = False
 
     def with_saved_enrollments(self) -> Self:
         """Key the enrolments now, so that the enrolment fact and the grade fact share that work."""
         keyed = self._keyed_enrollments(GRADE_CONTEXT).select("id_krs", "status_krs", *self._grade_context)
-        return replace(self, saved_enrollments=save(keyed, "keyed-enrollments").rows)
+        return replace(self, saved_enrollments=save(keyed, "keyed-enrollments", compact=True).rows)
 
     def table(self, name: str, run_time: datetime) -> DataFrame:
         """A whole fact table by its name."""
@@ -117,7 +130,8 @@ class Facts:
 
     def grades(self, context: Collection[str] = GRADE_CONTEXT) -> DataFrame:
         """The rows of the grade fact with only some of its keys, which spares the joins for the others."""
-        return grade_rows(self._transactions("nilai_mahasiswa"), self.enrollment_context(context), self._ranges())
+        grades = self._transactions("nilai_mahasiswa")
+        return grade_rows(grades, self.enrollment_context(context), self._ranges(), self.in_parcels)
 
     def enrollment_context(self, context: Collection[str] = GRADE_CONTEXT) -> DataFrame:
         """Each ``id_krs`` with the columns that its grades inherit."""
@@ -188,8 +202,12 @@ class Facts:
     def _keyed_enrollments(self, context: Collection[str]) -> DataFrame:
         if self.saved_enrollments is not None:
             return self.saved_enrollments
-        enrollments = self._transactions("krs")
-        for member_id, columns in self.members(context).items():
+        enrollments, members = self._transactions("krs"), self.members(context)
+        if self.in_parcels:
+            saved = run_together(enrollments.sparkSession, lambda key: save(members[key], "member-keys").rows, members)
+            keyed = lookup_all(enrollments.select("id_krs", "status_krs", *MEMBER_IDS["fact_krs"]), saved, "id_krs")
+            return fill_defaults(keyed, self._defaults(*keyed.drop(*enrollments.columns).columns))
+        for member_id, columns in members.items():
             enrollments = self._with_member(enrollments, member_id, columns)
         return enrollments
 

@@ -46,6 +46,8 @@ PERSONAL_SOURCES = {
 # Writes to a table under a label, and returns the number of rows.
 type Step = Callable[[StoredTable, str], int]
 
+_ENROLLMENT_FACTS = ("fact_krs", "fact_kelulusan")
+
 # A task that only sorts has room for this many times the rows of one that also joins and groups.
 _ROOM_WITHOUT_JOIN = 3
 
@@ -162,7 +164,11 @@ class Load:
         """Replace the facts by those of all transactions, keyed against the draft's dimensions."""
         facts = Facts(self.extract, self.draft, self._rules, traced=self.draft.takes_increments)
         names = [name for name in FACTS if name in self._tables]
-        if {"fact_krs", "fact_kelulusan"} <= {name for name in names if not self.draft.has_written(name, self.name)}:
+        is_due = [name in names and not self.draft.has_written(name, self.name) for name in _ENROLLMENT_FACTS]
+        if any(is_due):
+            enrollments = with_retries(lambda: self.extract.sources["krs"].count(), "Counting the enrolments")
+            facts = replace(facts, in_parcels=sorting_tasks_for(self.spark, enrollments) > 1)
+        if all(is_due):
             facts = with_retries(facts.with_saved_enrollments, "Keying the enrolments")
 
         def rebuild(name: str, table: StoredTable, label: str) -> int:
