@@ -2,8 +2,8 @@
 
 A tree of checksums covers the key space: a leaf is a narrow range of keys, and each node above it 64 nodes. Two trees
 are compared from the top, descending only where they differ, and only the rows of differing leaves need to be joined.
-A node's checksum is the XOR of its rows' salted SHA-256 digests, so it does not depend on their order and is combined
-within each task. Without the salt, nobody can make up rows that cancel out.
+A node has two checksums, each the XOR of a randomly salted 64-bit hash of its rows. So they do not depend on the order
+of the rows and are combined within each task.
 """
 
 import secrets
@@ -14,6 +14,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from campusmart.operators.aggregates import summarize
 from campusmart.operators.key_filters import KeyFilter
@@ -29,6 +30,10 @@ _LEVELS = 3
 _FAN_OUT_BITS = 6
 _QUANTILES = 64
 
+# The values that fit in eight bytes.
+_WORD_TYPES = (T.IntegralType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+_WORD_DIGITS = 18
+
 
 @dataclass(frozen=True)
 class ChecksumTree:
@@ -50,11 +55,11 @@ class ChecksumTree:
 
     def nodes(self, rows: DataFrame) -> DataFrame:
         """All nodes that have rows, from one scan. Every column counts, and null equals only null."""
-        digest = F.sha2(F.concat(F.lit(self.salt), F.to_json(F.struct(*rows.columns))), 256)
-        digested = rows.select(F.col(self.key).cast("long").alias("key"), digest.alias("digest"))
-        parts = {f"checksum_{n}": F.conv(F.substring("digest", 15 * n, 15), 16, 10).cast("long") for n in (1, 2)}
+        values = [value for field in rows.schema for value in (F.isnull(field.name), *_to_hash(field, self.salt))]
+        parts = {f"checksum_{n}": F.xxhash64(F.lit(f"{n}:{self.salt}"), *values) for n in (1, 2)}
+        hashed = rows.select(F.col(self.key).cast("long"), *parts.values()).toDF("key", *parts)
         path = F.array(*(F.shiftright("key", self.leaf_bits + level * _FAN_OUT_BITS) for level in range(_LEVELS)))
-        placed = digested.withColumns(parts).select(*parts, F.posexplode(path).alias("level", "node"))
+        placed = hashed.select(*parts, F.posexplode(path).alias("level", "node"))
         return summarize(placed, ["level", "node"], row_count=F.count("*"), **{name: F.bit_xor(name) for name in parts})
 
     def differing_leaves(self, nodes: DataFrame, other_nodes: DataFrame) -> KeyFilter | None:
@@ -72,6 +77,21 @@ class ChecksumTree:
         return KeyFilter(differing.toDF(self.key), self.key, self.leaf_bits)
 
 
+def _to_hash(field: T.StructField, salt: str) -> list[Column]:
+    """What stands for a value in its row's hash.
+
+    Texts of more than eight bytes can be made up to share an xxHash under many salts. So a short text is hashed eight
+    bytes at a time, and a longer one by its salted SHA-256 digest.
+    """
+    kind, value = field.dataType, F.col(field.name)
+    if isinstance(kind, _WORD_TYPES) or (isinstance(kind, T.DecimalType) and kind.precision <= _WORD_DIGITS):
+        return [value]
+    text = (value if isinstance(kind, T.StringType) else F.to_json(F.struct(value))).cast("binary")
+    digest = F.sha2(F.concat(F.lit(salt.encode()), text), 256).cast("binary")
+    rest = F.when(F.length(text) > 16, digest).otherwise(F.substring(text, 9, 8))
+    return [F.length(text), F.substring(text, 1, 8), rest]
+
+
 def differing_columns(before: Column, after: Column, names: list[str]) -> Column:
     """The ascending names of the fields in which two structs differ. Null equals only null."""
     return F.array_compact(F.array(*(F.when(~before[name].eqNullSafe(after[name]), name) for name in sorted(names))))

@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from campusmart.operators import checksums
 from campusmart.operators.checksums import LEAF_ROWS, ChecksumTree, row_changes
 from campusmart.plans.warehouse.capture import capture_changes
 from campusmart.plans.warehouse.model import Snapshot, Warehouse
@@ -80,3 +81,15 @@ def test_successive_extracts_with_a_failure_and_a_repeat(spark, tmp_path, monkey
     written = files_below(state.folder)
     assert capture(3, second) == [] and files_below(state.folder) == written
     assert capture(4, first) == [(1, "updated", None), (2, "updated", 102), (3, "inserted", None)]
+
+
+def test_every_byte_of_a_text_and_every_digit_of_a_time_counts(spark):
+    text = "abcdefghijklmnopqrstuvwx"
+    texts = [None, *(text[:size] + end for size in range(len(text)) for end in ("", "\0", "é", f"-{text[size + 1 :]}"))]
+    times = spark.range(2).select(F.timestamp_micros("id").alias("at"))
+    rows = spark.tvf.explode(F.lit(texts)).crossJoin(times).withColumn("id", F.lit(1))
+    tree = ChecksumTree("id", 0, "salt")
+    values = [value for field in rows.schema for value in checksums._to_hash(field, tree.salt)]
+    assert rows.select(F.xxhash64(*values)).distinct().count() == 2 * len(texts)
+    earlier, later = (rows.where(F.isnull("col") & (F.unix_micros("at") == micros)) for micros in (0, 1))
+    assert tuples(tree.nodes(earlier)) != tuples(tree.nodes(later))
