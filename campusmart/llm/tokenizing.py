@@ -1,9 +1,12 @@
 """Token ids and counts from a ``tokenizers`` file, for whole batches of texts."""
 
+import json
 import os
+import re
 from array import array
 from functools import lru_cache
 from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,15 @@ CACHE_IDS = 10 << 20
 
 _PROBE_TEXT = " It's  1,024\tkm\r\nfrom the\x0bsea .\x0cÉtés.\n\nof the "
 
+# Punctuation that most tokenizers never join to the letter before it.
+_MARKS = '!"#$%&()*,./:;?'
+
+# A plain word is a space and Latin letters. Most tokenizers respell it letter by letter and pass it whole to the model.
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f" [{_LETTERS}]+")
+_PROBE_WORDS = [" the", " The", " THE", " iPhone", " Straße", f" {_LETTERS * 9}", *(f" {one}" for one in _LETTERS)]
+_LETTERWISE_NORMALIZERS = ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")
+
 
 def tokenizer_file(name: str = DEFAULT_TOKENIZER, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default ``$TOKENIZER_DIR``. Every executor must have it there."""
@@ -60,6 +72,9 @@ class Encoder:
     Most tokenizers never join a word to the white space after it, so each word can be encoded on its own with the
     white space before it. Most words of a corpus have been seen before, and only new ones are then encoded. A hash
     merely says where to look: remembered ids are used only if the remembered word has the same bytes.
+
+    Where the tokenizer allows it, punctuation is remembered apart from the word before it, and a new plain word goes
+    straight to the tokenizer's model, as normalising and splitting it would take most of the time.
     """
 
     def __init__(self, path: str, slots: int = CACHE_SLOTS, pool_size: int = CACHE_IDS) -> None:
@@ -68,14 +83,18 @@ class Encoder:
         self._tokenizer.no_padding()
         self._slot_count, self._most_bytes = slots, 4 * pool_size
         self._forget()
-        probe = pa.array([_PROBE_TEXT])
-        self._by_word = np.array_equal(self._encode_whole(probe)[0], self._encode_whole(spaced_words(probe)[0])[0])
+        self._by_word = self._may_cut(_PROBE_TEXT)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        marks = "".join(mark for mark in _MARKS if mark not in "".join(added))
+        marked = "".join(f" the{mark} End{mark * 3}\na{mark}'s{mark}b" for mark in marks)
+        self._respelling = _respelling(self._tokenizer)
+        self._marks = marks.encode() if self._respelling and self._may_cut(marked, marks.encode()) else b""
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
         if not self._by_word:
             return self._encode_whole(texts)
-        words, text_bounds = spaced_words(texts)
+        words, text_bounds = spaced_words(texts, self._marks)
         coded = words.dictionary_encode()
         ids, word_bounds = from_binary(self._look_up(coded.dictionary).take(coded.indices), np.uint32)
         return ids, word_bounds[text_bounds]
@@ -84,10 +103,27 @@ class Encoder:
         """The number of ids of each text."""
         return np.diff(self.encode(texts)[1])
 
+    def _may_cut(self, text: str, marks: bytes = b"") -> bool:
+        probe = pa.array([text])
+        return np.array_equal(self._encode_whole(probe)[0], self._encode_whole(spaced_words(probe, marks)[0])[0])
+
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        decoded = [text.decode(errors="replace") for text in _as_bytes(texts)]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(np.fromiter(map(len, ids), np.int64))
+        return _end_to_end(self._ids_of(_decoded(texts)))
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if not self._respelling:
+            return self._encode_whole(words)
+        decoded, tokenize = _decoded(words), self._tokenizer.model.tokenize
+        others = [word for word in decoded if not _PLAIN_WORD.fullmatch(word)]
+        known = dict(zip(others, self._ids_of(others), strict=True))
+
+        def plain_ids(word: str) -> list[int]:
+            return [token.id for token in tokenize(word.translate(self._respelling))]
+
+        return _end_to_end([known[word] if word in known else plain_ids(word) for word in decoded])
+
+    def _ids_of(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
         self._slots, self._spellings, self._ids = np.zeros(self._slot_count, np.int32), _Cells(), _Cells()
@@ -100,13 +136,50 @@ class Encoder:
         entries = self._slots[slots]
         missed = pc.indices_nonzero(pc.not_equal(self._spellings.take(entries), words)).to_numpy()
         new_words = words.take(missed)
-        new_ids, first_entry = to_binary(*self._encode_whole(new_words)), len(self._spellings)
+        new_ids, first_entry = to_binary(*self._encode_words(new_words)), len(self._spellings)
         self._spellings.extend(new_words)
         self._ids.extend(new_ids)
         self._slots[slots[missed]] = entries[missed] = np.arange(first_entry, first_entry + len(missed))
         return self._ids.take(entries)
 
 
+def _respelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What the model is given for each character of a plain word, or None if that depends on the other characters."""
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(token.single_word or set(token.content) <= {" ", *_LETTERS} for token in added):
+        return None
+    if not tokenizer.pre_tokenizer or not _is_letterwise(json.loads(tokenizer.to_str())["normalizer"]):
+        return None
+    lead = "".join(pieces(" a"))
+    table = {ord(letter): "".join(pieces(f" a{letter}")).removeprefix(lead) for letter in _LETTERS}
+    table[ord(" ")] = lead.removesuffix(table[ord("a")])
+    is_whole = all(pieces(word) == [word.translate(table)] for word in _PROBE_WORDS)
+    return table if is_whole and all(pieces(f" a{mark}")[0] == lead for mark in _MARKS) else None
+
+
+def _is_letterwise(normalizer: dict | None) -> bool:
+    """Whether a normalizer, as a tokenizer's file describes it, treats each Latin letter on its own."""
+    match normalizer:
+        case {"type": "Sequence", "normalizers": steps}:
+            return all(map(_is_letterwise, steps))
+        case None | {"type": "Replace", "pattern": {"Regex": r"\s+"}}:
+            return True
+    return normalizer["type"] in _LETTERWISE_NORMALIZERS
+
+
+def _end_to_end(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(np.fromiter(map(len, ids), np.int64))
+
+
+def _decoded(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in _as_bytes(texts)]
+
+
 def _as_bytes(texts: pa.Array) -> np.ndarray:
     return texts.cast(pa.binary()).fill_null(b"").to_numpy(zero_copy_only=False)
 

@@ -38,12 +38,19 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(first, stop) for first, stop in pairwise([*firsts.tolist(), len(texts)]))
 
 
-def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut after each word, never within a run of white space, and each text's bounds among the parts."""
+def spaced_words(texts: pa.Array, marks: bytes = b"") -> tuple[pa.Array, np.ndarray]:
+    """The texts cut after each word, never within a run of white space, and each text's bounds among the parts.
+
+    They are also cut between an ASCII letter and any of the ``marks``.
+    """
     data, text_bounds = from_binary(texts.cast(pa.binary()).fill_null(b""), np.uint8)
     spaces = np.flatnonzero(_is_space(data[1:])) + 1
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[~_ENDS_SPACE[data[spaces - 2], data[spaces - 1]]]] = is_cut[text_bounds] = True
+    if marks:
+        is_mark = data[1:].tobytes().translate(bytes(byte in marks for byte in range(256)))
+        before = np.flatnonzero(np.frombuffer(is_mark, bool))
+        is_cut[before[(data[before] | 32) - ord("a") < 26] + 1] = True
     cuts = np.flatnonzero(is_cut)
     return to_binary(data, cuts), np.searchsorted(cuts, text_bounds)
 

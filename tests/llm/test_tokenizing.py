@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from campusmart.llm.token_trees import apply_edits, build_token_trees
 from campusmart.llm.tokenizing import Encoder, tokenizer_file, with_token_counts
@@ -57,6 +57,35 @@ def test_ids_stay_right_while_a_small_cache_overflows(name):
         assert encoder.count(pa.array(texts, pa.string())).tolist() == list(map(len, wanted))
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_new_plain_words_are_not_normalised_and_split_one_by_one(name, monkeypatch):
+    rng, encoder, asked = random.Random(0), Encoder(tokenizer_file(name)), []
+    words = ("".join(rng.choices("aeHnrSstéßÜÿ", k=rng.randint(1, 14))) for _ in range(3000))
+    text = "".join(f" {word}{rng.choice(['', 'e,', 's.', 't?!'])}" for word in words)
+    ids_of = encoder._ids_of
+    monkeypatch.setattr(encoder, "_ids_of", lambda texts: asked.extend(texts) or ids_of(texts))
+    wanted = Tokenizer.from_file(tokenizer_file(name)).encode(text, add_special_tokens=False).ids
+    assert encoder.encode(pa.array([text]))[0].tolist() == wanted
+    assert sorted(asked) == [",", ".", "?!"]
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: tokenizer.add_tokens(["ack"]),
+        lambda tokenizer: tokenizer.add_tokens(["e.g"]),
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.Replace("ck", "k")),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()),
+    ],
+    ids=["added letters", "added mark", "replaced letters", "marks within words"],
+)
+def test_a_tokenizer_that_looks_across_letters_and_marks_keeps_its_ids(tmp_path, change):
+    tokenizer, text = Tokenizer.from_file(tokenizer_file()), " they pack, e.g. the black sacks."
+    change(tokenizer)
+    tokenizer.save(path := f"{tmp_path}/changed.json")
+    assert Encoder(path).encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_counts_are_added_to_any_rows(frame, token_ids):
     docs = with_clashing_columns(frame(TEXTS, *enumerate(ODD_TEXTS)))
     counts = [(doc_id, len(token_ids(text))) for doc_id, text in enumerate(ODD_TEXTS)]
