@@ -123,10 +123,12 @@ def _window_hashes(words: Column, width: int) -> Column:
     if width == 1:
         return F.transform(words, lambda word: F.xxhash64(word))
     half, count = (width + 1) // 2, F.size(words) - width + 1
+    # Each level shifts by another power of two, or a word that lies in both halves could cancel out.
+    shift = 1 << (half - 1).bit_length()
 
     def combined(halves: Column) -> Column:
         firsts, lasts = F.slice(halves, 1, count), F.slice(halves, 1 + width - half, count)
-        return F.zip_with(firsts, lasts, lambda first, last: F.shiftleft(first, half).bitwiseXOR(last))
+        return F.zip_with(firsts, lasts, lambda first, last: F.shiftleft(first, shift).bitwiseXOR(last))
 
     return let(_window_hashes(words, half), combined)
 
